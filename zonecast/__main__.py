@@ -1,4 +1,4 @@
-"""Entry point of `python -m zonecast` and of `spark-submit`."""
+"""Entry point of `python -m zonecast`."""
 
 import sys
 

@@ -7,7 +7,7 @@ finite values in all term columns.
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import accumulate, product
+from itertools import product
 from operator import and_
 
 import numpy as np
@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from zonecast.estimation import newton
 from zonecast.estimation.likelihoods import poisson
-from zonecast.functions.basics import column, is_finite
+from zonecast.functions.basics import array_literal, column, is_finite
 from zonecast.operators.relational import literal_table, skew_join
 from zonecast.sources.scratch import materialize
 from zonecast.specification import Specification, Term
 
-# A household is drawn more often than this in fewer than one of a billion replicates.
-_MOST_DRAWS = 12
+_DRAW_RESOLUTION = 8192
 _REPLICATE_TOLERANCE = 1e-7
 
 
@@ -139,10 +138,11 @@ def _fit_on_all(rows: DataFrame, terms: Sequence[str]) -> newton.Fit | None:
 
 
 def _draws(digest: Column) -> Column:
-    """A Poisson(1) count from a 64-bit hash, by inverting the distribution function."""
-    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(_MOST_DRAWS))
-    cases = [F.when(digest < int((p - 0.5) * 2**64), count) for count, p in enumerate(cumulative)]
-    return F.coalesce(*cases, F.lit(_MOST_DRAWS))
+    """A Poisson(1) count from a hash, looked up in a table of evenly spaced quantiles."""
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(20)])
+    quantiles = np.searchsorted(cumulative, (np.arange(_DRAW_RESOLUTION) + 0.5) / _DRAW_RESOLUTION)
+    table = array_literal(quantiles.tolist(), "array<int>")
+    return F.get(table, F.pmod(digest, _DRAW_RESOLUTION).cast("int"))
 
 
 def _stored(training: DataFrame, terms: Sequence[str], *others: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """How far zone totals could move, given that the model was fitted on a sample."""
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import column, nan_to_null, total
+from zonecast.functions.basics import array_literal, column, nan_to_null, total
 from zonecast.functions.categories import capped_class
 from zonecast.functions.poisson import rounded_mean, weighted_sum
 
@@ -21,11 +20,11 @@ def total_intervals(
 ) -> DataFrame:
     """Per zone and vehicle class: `households` under the first fit, and the others' spread.
 
-    Households that agree in zone and terms are merged before each meets every fit, and the
-    products are summed before they are shuffled. The bounds are bootstrap percentiles.
+    Households that agree in zone and terms are merged before each meets every fit. Rebalancing
+    brings a zone's rows together, yet splits a crowded zone, so that the products add up within
+    their tasks. The bounds are bootstrap percentiles.
     """
-    as_text = F.lit(json.dumps([coefficients.tolist() for coefficients in fits]))
-    each_fit = F.posexplode(F.from_json(as_text, "array<array<double>>")).alias("fit", "slopes")
+    table = array_literal([coefficients.tolist() for coefficients in fits], "array<array<double>>")
     slopes = [F.get("slopes", place) for place in range(len(terms) + 1)]
     vehicles = nan_to_null(rounded_mean(weighted_sum(slopes[0], zip(terms, slopes[1:]))))
     class_totals = [
@@ -37,7 +36,8 @@ def total_intervals(
     return (
         weighted.groupBy(*map(column, dict.fromkeys(["taz", *terms])))
         .agg(F.sum("area_fct").alias("area_fct"))
-        .select("*", each_fit)
+        .hint("rebalance", "taz")
+        .select("*", F.posexplode(table).alias("fit", "slopes"))
         .withColumn("vehicles", vehicles)
         .withColumn("vehicle_class", capped_class("vehicles", top_class))
         .groupBy("taz", "fit")

@@ -1,5 +1,6 @@
 """Small expressions for names, missing values and sums."""
 
+import json
 import math
 
 from pyspark.sql import Column
@@ -16,6 +17,11 @@ def column(value: Column | str) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def array_literal(values: list, kind: str) -> Column:
+    """A long or nested constant array, sent to the JVM in one piece and not value by value."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def nan_to_null(value: Column | str) -> Column:
     """Null in place of NaN, which Spark would otherwise treat as the largest number."""
     return F.nanvl(column(value), F.lit(None))

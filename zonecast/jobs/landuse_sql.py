@@ -8,8 +8,8 @@ def population_of(households: str) -> str:
     """Households, people and workers per zone for any table of households."""
     return f"""
     SELECT taz, coalesce(sum({no_nan("area_fct")}), 0) AS households,
-           coalesce(sum({no_nan("persons * area_fct")}), 0) AS hh_pop,
-           coalesce(sum({no_nan("workers * area_fct")}), 0) AS hh_workers
+           coalesce(sum(persons * {no_nan("area_fct")}), 0) AS hh_pop,
+           coalesce(sum(workers * {no_nan("area_fct")}), 0) AS hh_workers
     FROM ({households}) JOIN block_crosswalk USING (block_id)
     WHERE taz IS NOT NULL GROUP BY taz
     """

@@ -2,8 +2,12 @@
 
 
 def no_nan(value: str) -> str:
-    """Null in place of NaN. `nullif` will not do: DuckDB misses the NaN of Parquet columns."""
-    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+    """Null in place of NaN.
+
+    The test is on the text because DuckDB concludes from Parquet statistics, which leave NaN
+    out, that a column has none, and then skips `isnan` and comparisons with NaN.
+    """
+    return f"CASE WHEN ({value})::VARCHAR NOT LIKE '%nan' THEN {value} END"
 
 
 def half_even(value: str) -> str:

@@ -68,8 +68,8 @@ EXPORT_HOUSEHOLDS = HOUSEHOLD_RECORDS
 FORECAST_PERSONS = households_sql.FORECAST_PERSONS
 
 POPULATION_PIECES = f"""
-SELECT block_id, taz, area_fct, {no_nan("n * area_fct")} AS households,
-       {no_nan("people * area_fct")} AS hh_pop, {no_nan("working * area_fct")} AS hh_workers
+SELECT block_id, taz, area_fct, n * {no_nan("area_fct")} AS households,
+       people * {no_nan("area_fct")} AS hh_pop, working * {no_nan("area_fct")} AS hh_workers
 FROM block_crosswalk JOIN (
     SELECT block_id, count(*) AS n, sum(coalesce(persons, 0)) AS people,
            sum(coalesce(workers, 0)) AS working

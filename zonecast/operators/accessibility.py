@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.basics import column, or_zero, total
-from zonecast.functions.travel import decay_weight, reach_flags
+from zonecast.functions.travel import decay_weight, is_within, reach_flags
 from zonecast.modes import MODES, PAIR, Metric
 from zonecast.operators.relational import fan_out, skew_join
+from zonecast.operators.skims import by_mode
 
 # For each direction: the end of a cell that holds the jobs, and the end that is measured.
 _ENDS = {"inbound": ("origin", "destination"), "outbound": ("destination", "origin")}
@@ -51,7 +52,7 @@ def reachable_jobs(
     jobs: DataFrame,
     weights: Mapping[str, Column],
     direction: str = "inbound",
-    layers: Mapping[str, Sequence[str]] | None = None,
+    layers: Mapping[str, Sequence] | None = None,
 ) -> DataFrame:
     """For every row of `jobs`, the sum of weight times jobs over its cells; 0 without cells.
 
@@ -62,10 +63,9 @@ def reachable_jobs(
     layers = layers or {}
     zones = jobs.drop("emp")
     for name, values in layers.items():
-        zones = zones.withColumn(name, F.explode(F.lit(list(values)).cast("array<string>")))
-    counting = times.where(reduce(or_, (weight != 0 for weight in weights.values())))
+        zones = zones.withColumn(name, F.explode(F.lit(list(values))))
     reached = (
-        cells_with_jobs(counting, jobs, direction)
+        cells_with_jobs(_counting(times, weights), jobs, direction)
         .groupBy(*zones.columns)
         .agg(*(F.sum(weight * F.col("emp")).alias(name) for name, weight in weights.items()))
     )
@@ -92,7 +92,7 @@ def employment_accessibility(
     jobs: DataFrame,
     metrics: Sequence[Metric],
     direction: str = "inbound",
-    layers: Mapping[str, Sequence[str]] | None = None,
+    layers: Mapping[str, Sequence] | None = None,
 ) -> DataFrame:
     """Each zone's share of regional jobs within every threshold; see `reachable_jobs`."""
     reached = reachable_jobs(times, jobs, reach_flags(metrics), direction, layers)
@@ -102,15 +102,18 @@ def employment_accessibility(
 def accessibility_curve(
     times: DataFrame, jobs: DataFrame, thresholds: Sequence[int], direction: str = "inbound"
 ) -> DataFrame:
-    """Reachable jobs and their share, in one row per zone, mode and threshold."""
-    metrics = [Metric(mode, minutes) for mode in MODES for minutes in thresholds]
-    reached = reachable_jobs(times, jobs, reach_flags(metrics), direction)
-    points = fan_out(
-        {"travel_mode": m.mode.name, "threshold": m.minutes, "jobs": column(m.name)}
-        for m in metrics
-    )
+    """Reachable jobs and their share, in one row per zone, mode and threshold.
+
+    A cell is counted once, at the lowest threshold that it meets; the rest is a running sum.
+    """
+    steps = sorted(set(thresholds))
+    lowest = F.coalesce(*(F.when(F.col("minutes") <= step, step) for step in steps))
+    trips = by_mode(times).where(is_within("minutes", steps[-1])).withColumn("threshold", lowest)
+    layers = {"travel_mode": [mode.name for mode in MODES], "threshold": steps}
+    rising = Window.partitionBy("taz", "travel_mode").orderBy("threshold")
+    added = reachable_jobs(trips, jobs, {"jobs": F.lit(1)}, direction, layers)
     return (
-        with_regional_jobs(reached.select("taz", points), jobs)
+        with_regional_jobs(added.withColumn("jobs", F.sum("jobs").over(rising)), jobs)
         .withColumn("share", F.try_divide("jobs", "regional_jobs"))
         .drop("regional_jobs")
     )
@@ -143,7 +146,7 @@ def scenario_changes(
     pair, zone = Window.partitionBy(*PAIR), Window.partitionBy("taz", "metric")
     kept = {f"kept_{n}": f * F.max(F.when(in_base, f)).over(pair) for n, f in flags.items()}
     reached = reachable_jobs(
-        times.withColumns(kept),
+        _counting(times, flags).withColumns(kept),
         jobs,
         {**flags, **{name: column(name) for name in kept}},
         direction,
@@ -164,3 +167,8 @@ def scenario_changes(
         F.try_divide("jobs", "regional_jobs").alias("share"),
         F.try_divide(F.col("jobs") - F.col("base_jobs"), "regional_jobs").alias("share_change"),
     )
+
+
+def _counting(times: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
+    """The cells with any weight; the others need not be joined or sorted."""
+    return times.where(reduce(or_, (weight != 0 for weight in weights.values())))

@@ -86,7 +86,7 @@ def allocate_whole(households: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """
     homes = households.select("hid", "block_id").dropna().distinct()
     ranked = numbered(homes, order=["hid"], by=["block_id"])
-    sizes = ranked.where(F.col("rank") == 1).select("block_id", "group_size")
+    sizes = ranked.groupBy("block_id").agg(F.count("*").alias("group_size"))
 
     in_order = Window.partitionBy("block_id").orderBy("taz")
     whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import holds, nan_to_null, total
+from zonecast.functions.basics import nan_to_null, total
 from zonecast.operators.relational import skew_join
 from zonecast.sources.schemas import HOUSEHOLD_VALUES
 
@@ -19,39 +19,62 @@ _FAULTS = ("no_head", "size_mismatch", "worker_mismatch", "values_differ")
 def audit_rosters(persons: DataFrame) -> DataFrame:
     """The households that keeping person 1 would lose, double or describe wrongly."""
     is_head = F.col("person_num") == 1
-    has_head = F.bool_or(is_head)
+    lowest = {f"lowest_{name}": F.col(name) for name in HOUSEHOLD_VALUES}
+    highest = {
+        **{f"highest_{name}": F.col(name) for name in HOUSEHOLD_VALUES},
+        **{f"lacks_{name}": F.isnull(name) for name in HOUSEHOLD_VALUES},
+        "has_head": is_head,
+        "stated_members": F.when(is_head, F.col("persons")),
+        "stated_working": F.when(is_head, F.col("workers")),
+    }
+    pages = _member_pages(
+        persons,
+        F.count("*").alias("rows"),
+        *(F.min(value).alias(name) for name, value in lowest.items()),
+        *(F.max(value).alias(name) for name, value in highest.items()),
+    )
 
-    def head_misstates(name: str, actual: Column) -> Column:
-        return has_head & ~F.max(F.when(is_head, F.col(name))).eqNullSafe(actual)
+    def misstated(who: str) -> Column:
+        return F.max("has_head") & ~F.max(f"stated_{who}").eqNullSafe(_distinct(who))
 
     def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | holds(F.min(name) != F.max(name))
+        low, high = F.min(f"lowest_{name}"), F.max(f"highest_{name}")
+        return high.isNotNull() & (F.max(f"lacks_{name}") | (low != high))
 
-    rosters = _members(persons).groupBy("hid")
-    return rosters.agg(
-        F.count("*").alias("members"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        (~has_head).alias("no_head"),
-        head_misstates("persons", F.count("*")).alias("size_mismatch"),
-        head_misstates("workers", F.count_if("is_worker")).alias("worker_mismatch"),
-        reduce(or_, map(varies, HOUSEHOLD_VALUES)).alias("values_differ"),
-    ).where(reduce(or_, map(F.col, _FAULTS), F.col("repeated_rows") > 0))
+    return (
+        pages.groupBy("hid")
+        .agg(
+            _distinct("members").alias("members"),
+            (F.sum("rows") - _distinct("members")).alias("repeated_rows"),
+            (~F.max("has_head")).alias("no_head"),
+            misstated("members").alias("size_mismatch"),
+            misstated("working").alias("worker_mismatch"),
+            reduce(or_, map(varies, HOUSEHOLD_VALUES)).alias("values_differ"),
+        )
+        .where(reduce(or_, map(F.col, _FAULTS), F.col("repeated_rows") > 0))
+    )
 
 
 def rebuild_households(persons: DataFrame) -> DataFrame:
     """One record per household: members are counted, and the first who knows gives the rest."""
-
-    def first_known(name: str, given: str) -> Column:
-        return F.min_by(name, F.when(F.col(given).isNotNull(), F.col("person_num"))).alias(name)
-
-    rosters = _members(persons).groupBy("hid")
-    return rosters.agg(
-        first_known("blockgroup_id", given="block_id"),
-        first_known("block_id", given="block_id"),
-        F.count("*").cast("int").alias("persons"),
-        F.count_if("is_worker").cast("int").alias("workers"),
-        first_known("hh_inc", given="hh_inc"),
+    informants = {
+        "knows_home": F.when(F.isnotnull("block_id"), F.col("person_num")),
+        "knows_income": F.when(F.isnotnull("hh_inc"), F.col("person_num")),
+    }
+    asked = {"blockgroup_id": "knows_home", "block_id": "knows_home", "hh_inc": "knows_income"}
+    pages = _member_pages(
+        persons,
+        *(F.min(number).alias(who) for who, number in informants.items()),
+        *(F.min_by(name, informants[who]).alias(name) for name, who in asked.items()),
+    )
+    return (
+        pages.groupBy("hid")
+        .agg(
+            _distinct("members").cast("int").alias("persons"),
+            _distinct("working").cast("int").alias("workers"),
+            *(F.min_by(name, who).alias(name) for name, who in asked.items()),
+        )
+        .select("hid", *HOUSEHOLD_VALUES)
     )
 
 
@@ -87,8 +110,23 @@ def attrition(
     )
 
 
-def _members(persons: DataFrame) -> DataFrame:
-    """One row per member with its number of `copies`, which merge before they are shuffled."""
-    rows = persons.withColumn("hh_inc", nan_to_null("hh_inc"))
-    values = [F.first(name).alias(name) for name in (*HOUSEHOLD_VALUES, "is_worker")]
-    return rows.groupBy("hid", "person_num").agg(*values, F.count("*").alias("copies"))
+def _member_pages(persons: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per household and run of 64 person numbers, with `members` and `working` as bits.
+
+    Bits ignore repeats, so a household's rows merge ahead of the shuffle. A distinct count
+    would send every person through it.
+    """
+    bit = F.expr("shiftleft(1L, person_num & 63)")
+    return (
+        persons.withColumn("hh_inc", nan_to_null("hh_inc"))
+        .groupBy("hid", F.shiftright("person_num", 6).alias("page"))
+        .agg(
+            F.bit_or(bit).alias("members"),
+            F.bit_or(F.when(F.col("is_worker"), bit)).alias("working"),
+            *aggregates,
+        )
+    )
+
+
+def _distinct(bits: str) -> Column:
+    return total(F.bit_count(bits))

@@ -22,7 +22,7 @@ class PersonStore:
 
     def load(self, delivered: DataFrame) -> None:
         """Take in those of the `delivered` files that are new."""
-        number = self._finished_loads()
+        number = self.finished_loads()
         if number:
             delivered = skew_join(delivered, self.ledger(), "file_id", "left_anti")
         lines = person_files.parse_lines(delivered).persist()
@@ -49,7 +49,8 @@ class PersonStore:
         """One row per file with what it gave."""
         return self._read("ledger")
 
-    def _finished_loads(self) -> int:
+    def finished_loads(self) -> int:
+        """How many loads count."""
         names = files.entries(self.spark, files.child(self.folder, "ledger"))
         begun = sum(name.startswith("load=") for name in names)
         if begun and not files.is_complete(self.spark, self._path("ledger", begun - 1)):
@@ -63,7 +64,7 @@ class PersonStore:
         rows.write.mode("overwrite").parquet(self._path(table, number))
 
     def _read(self, table: str) -> DataFrame:
-        if not (finished := self._finished_loads()):
+        if not (finished := self.finished_loads()):
             raise InputError(f"no person files have been loaded into {self.folder}")
         rows = self.spark.read.parquet(files.child(self.folder, table))
         return rows.where(F.col("load") < finished).drop("load")

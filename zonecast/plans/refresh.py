@@ -12,6 +12,7 @@ from zonecast.sources.parquet import write_once
 from zonecast.sources.snapshots import Snapshot
 
 TOTALS = "zone_totals"
+CHANGED_ZONES = "changed_zones"
 
 
 def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) -> DataFrame:
@@ -41,7 +42,7 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
     def refresh(updates: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
         store.merge(updates, previous, draft)
         moved = store.changes(previous, draft).select("block_id").distinct()
-        zones = draft.write("changed_zones", _tied(ties, moved, "block_id", "taz"))
+        zones = draft.write(CHANGED_ZONES, _tied(ties, moved, "block_id", "taz"))
         blocks = _tied(ties, zones, "taz", "block_id")
         affected = fixed.using(
             households=skew_join(store.households(draft), blocks, "block_id", "left_semi"),

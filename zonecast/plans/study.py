@@ -11,6 +11,7 @@ from zonecast.errors import SettingsError
 from zonecast.modes import MODES, PAIR, Mode
 from zonecast.operators import accessibility, allocation, households, landuse, scoring, skims
 from zonecast.operators.relational import union_parts
+from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.inputs import InputFolder
 from zonecast.sources.model_inputs import model_input_types
@@ -197,7 +198,8 @@ class Study:
 
     def measure_zones(self) -> DataFrame:
         """Accessibility and density of the region's zones."""
-        return self.accessibility.join(self.density, "taz", "left")
+        shares, density = together(self.spark, lambda: self.accessibility, lambda: self.density)
+        return shares.join(density, "taz", "left")
 
     @cached_property
     def zone_measures(self) -> DataFrame:

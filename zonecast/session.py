@@ -17,6 +17,10 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for each expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The plan is described anew after every adaptive stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
+    # The JVM interprets methods beyond this size, so Spark should not fuse a stage into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One run generates several hundred classes, and its stages and batches share most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import InputError
+from zonecast.functions.basics import nan_to_null
 from zonecast.sources import files
 
 _DIALECT = {"header": True, "escape": '"'}
-_MISSING_VALUE_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
+_SPELLINGS = {"nullValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
+# Spark's reader rejects `17.0` as a whole number. A double holds any int exactly; an id needs text.
+_READ_AS = {"int": "double", "bigint": "string"}
 _PART_NUMBER = re.compile(r"part-\d+(?=-[0-9a-f-]{36}[^/]*$)")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -38,9 +41,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 class CsvFiles:
     """CSV files, or folders of them, that together hold one table.
 
-    Spark applies a schema by position. Files from other tools come in any column order and
-    often write whole numbers as `17.0`, so the headers are looked at first, and fields are
-    read as text and converted strictly: a malformed value fails the job and never becomes null.
+    Spark applies a schema by position, but files from other tools come in any column order, so
+    the headers are looked at first. Whole numbers may end in `.0`. Empty fields, `NA` and `NaN`
+    are null; any other value that does not fit its type fails the job.
     """
 
     def __init__(self, spark: SparkSession, *paths: str) -> None:
@@ -79,14 +82,12 @@ class CsvFiles:
     def _read_layout(
         self, header: Header, positions: Iterable[int], columns: Mapping[str, str], multiline: bool
     ) -> DataFrame:
-        schema = ", ".join(f"field{position} string" for position in range(len(header)))
-        fields = self._spark.read.csv(
-            self._layouts[header], schema, mode="FAILFAST", multiLine=multiline, **_DIALECT
-        )
-        typed = zip(positions, columns.items(), strict=True)
-        return fields.select(
-            [parse_field(f"field{at}", kind, name).alias(name) for at, (name, kind) in typed]
-        )
+        wanted = dict(zip(positions, columns.items(), strict=True))
+        read_as = {at: _READ_AS.get(kind, kind) for at, (_, kind) in wanted.items()}
+        schema = ", ".join(f"field{at} {read_as.get(at, 'string')}" for at in range(len(header)))
+        options = {**_DIALECT, **_SPELLINGS, "mode": "FAILFAST", "multiLine": multiline}
+        fields = self._spark.read.csv(self._layouts[header], schema, **options)
+        return fields.select([_typed(F.col(f"field{at}"), *field) for at, field in wanted.items()])
 
 
 def locate_columns(header: Sequence[str], wanted: Iterable[str], source: str) -> list[int]:
@@ -100,16 +101,17 @@ def locate_columns(header: Sequence[str], wanted: Iterable[str], source: str) ->
     return [names.index(name.lower()) for name in uses]
 
 
-def parse_field(field: str, kind: str, label: str) -> Column:
-    """Convert the text column `field` to the type `kind`, or fail the job, naming `label`."""
-    text = digits = F.col(field)
-    if kind == "string":
-        return text
-    if kind in ("int", "bigint"):
-        digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-    complaint = F.concat(F.lit(f"{label} holds a value that is no {kind}: "), text)
-    is_given = F.expr(f"{field} NOT IN {_MISSING_VALUE_WORDS}")
-    return F.when(is_given, F.coalesce(digits.try_cast(kind), F.raise_error(complaint)))
+def _typed(field: Column, name: str, kind: str) -> Column:
+    """Kept short, because the JVM does not compile a generated method beyond 8000 bytes."""
+    if kind not in _READ_AS:
+        return (nan_to_null(field) if kind == "double" else field).alias(name)
+    complaint = F.raise_error(f"{name} holds a value that is no {kind}")
+    if kind == "int":
+        number = field.try_cast(kind)
+        is_exact = number.eqNullSafe(nan_to_null(field))
+        return F.when(is_exact, number).otherwise(complaint).alias(name)
+    digits = F.when(field.endswith(".0"), F.left(field, F.length(field) - 2)).otherwise(field)
+    return F.when(field.isNotNull(), F.coalesce(digits.try_cast(kind), complaint)).alias(name)
 
 
 def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header, list[str]]:

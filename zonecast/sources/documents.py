@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from zonecast.errors import SettingsError
 from zonecast.settings import Settings
 from zonecast.sources import files
-from zonecast.specification import Specification
+from zonecast.specification import DEFAULT_SPECIFICATION, Specification
 
 try:
     import yaml
@@ -53,9 +53,15 @@ def load_specification(spark: SparkSession, path: str) -> Specification:
 
 
 def load_settings(spark: SparkSession, path: str) -> Settings:
-    """Read a settings file. Its `specification` is inline or names a file relative to it."""
+    """Read a settings file.
+
+    Its `specification` is "default", is given inline, or names a file relative to this one.
+    """
     document = read_document(spark, path)
-    if isinstance(location := document.get("specification"), str):
+    location = document.get("specification")
+    if location == "default":
+        document["specification"] = DEFAULT_SPECIFICATION
+    elif isinstance(location, str):
         beside = files.resolve(posixpath.dirname(path), location)
         document["specification"] = load_specification(spark, beside)
     return Settings.from_document(document)

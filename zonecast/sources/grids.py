@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import InputError
-from zonecast.functions.basics import holds
-from zonecast.sources.csv_files import CsvFiles, parse_field
+from zonecast.functions.basics import holds, nan_to_null
+from zonecast.sources.csv_files import CsvFiles
 
 INDEX_COLUMNS = {"grid": "string", "position": "int", "taz": "bigint"}
 
@@ -42,7 +42,10 @@ def read_grid_cells(spark: SparkSession, path: str, index: DataFrame, time: str)
         names = [row.grid for row in faulty]
         raise InputError(f"grids are not square or do not match their index, among them {names}")
     cells = lines.select("grid", "row_pos", F.posexplode("times").alias("col_pos", "text"))
-    return cells.withColumn(time, parse_field("text", "double", "a grid")).drop("text")
+    text = F.col("text")
+    complaint = F.raise_error(F.format_string("grid %s holds the time '%s'", "grid", text))
+    minutes = F.when(text != "", F.coalesce(text.try_cast("double"), complaint))
+    return cells.withColumn(time, nan_to_null(minutes)).drop("text")
 
 
 def _faulty_grids(lines: DataFrame, index: DataFrame) -> DataFrame:

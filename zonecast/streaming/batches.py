@@ -2,13 +2,36 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonecast.functions.basics import column
 from zonecast.sources.files import child
 from zonecast.sources.snapshots import BatchStep, SnapshotStore
 
 
+def batch_stamp() -> Column:
+    """A value that differs from batch to batch and is the same when a batch is replayed."""
+    return F.current_timestamp()
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Of rows that are copies by `key`, the first to arrive. Needs the "update" output mode.
+
+    Unlike a stream's `dropDuplicates`, an aggregation merges copies ahead of the shuffle, so
+    a flood of them does not fall to one task.
+    """
+    values = [F.first(column(name)).alias(name) for name in stream.columns if name != key]
+    return (
+        stream.withColumn("_arrived", batch_stamp())
+        .groupBy(key)
+        .agg(*values, F.min("_arrived").alias("_first"), F.max("_arrived").alias("_last"))
+        .where(F.col("_first") == F.col("_last"))
+        .select(*map(column, stream.columns))
+    )
+
+
 def for_each_batch(
     stream: DataFrame,
     action: Callable[[DataFrame, int], None],

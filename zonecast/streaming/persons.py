@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.operators import allocation
-from zonecast.operators.households import each_once, household_records
+from zonecast.operators.households import household_records
 from zonecast.operators.relational import add_up, literal_table, union_parts
 from zonecast.plans.deliveries import PersonStore
 from zonecast.plans.study import Study
@@ -14,7 +14,7 @@ from zonecast.sources.model_inputs import counted_types
 from zonecast.sources.parquet import write_once
 from zonecast.sources.schemas import ddl
 from zonecast.sources.snapshots import Snapshot, SnapshotStore
-from zonecast.streaming.batches import fold_into, for_each_batch
+from zonecast.streaming.batches import first_arrivals, fold_into, for_each_batch
 
 TOTALS = "zone_totals"
 SCORES = "household_scores"
@@ -27,6 +27,8 @@ def load_files(
     delivered: DataFrame, store: PersonStore, interval: str | None = None
 ) -> StreamingQuery:
     """Load person files as they arrive. The store's ledger turns repeats and replays away."""
+    if not store.finished_loads():
+        store.load(literal_table(store.spark, [], dict(delivered.dtypes)))
     return for_each_batch(delivered, lambda batch, _: store.load(batch), store.folder, interval)
 
 
@@ -49,7 +51,8 @@ def score_households(
         target = child(out_dir, SCORES, f"batch={batch_id}")
         scored.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(target)
 
-    return for_each_batch(each_once(household_records(persons)), append, out_dir, interval)
+    new_households = first_arrivals(household_records(persons), "hid")
+    return for_each_batch(new_households, append, out_dir, interval, "update")
 
 
 def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from zonecast.settings import Settings
 from zonecast.sources.files import child
 from zonecast.sources.parquet import write_once
 from zonecast.sources.snapshots import Snapshot, SnapshotStore
-from zonecast.streaming.batches import fold_into
+from zonecast.streaming.batches import batch_stamp, fold_into
 
 ACCESSIBILITY = "accessibility"
 
@@ -57,11 +57,10 @@ def keep_accessibility(
 def _reach_changes(cells: Mapping[Mode, DataFrame], settings: Settings) -> DataFrame:
     """Per touched pair and measure: 1 if the batch brings it within reach, -1 if out, else 0.
 
-    In a stream, `current_timestamp` is the batch's own stamp, and is the same in a replay.
-    It tells the cells of this batch from those that the pair already had.
+    The flags are taken twice: with all the pair's cells, and without those stamped in this batch.
     """
     arrivals = union_parts(
-        rows.withColumn(f"{mode.name}_stamp", F.current_timestamp()) for mode, rows in cells.items()
+        rows.withColumn(f"{mode.name}_stamp", batch_stamp()) for mode, rows in cells.items()
     ).where((F.col("scenario") == settings.scenario) & F.col("peak").isin(*PEAKS))
     stamps = [
         F.min(F.when(F.col("peak") == peak, F.col(f"{mode.name}_stamp"))).alias(mode.name + peak)
@@ -69,7 +68,7 @@ def _reach_changes(cells: Mapping[Mode, DataFrame], settings: Settings) -> DataF
         for peak in PEAKS
     ]
     earlier_times = {
-        name: F.when(F.col(mode.name + peak) != F.current_timestamp(), F.col(name))
+        name: F.when(F.col(mode.name + peak) != batch_stamp(), F.col(name))
         for mode in MODES
         for name, (peak, _) in mode.peak_columns.items()
     }

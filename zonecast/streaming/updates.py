@@ -9,7 +9,7 @@ from zonecast.operators.relational import add_up, literal_table, replace_rows, s
 from zonecast.operators.updates import daily_counts
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.sources.snapshots import Snapshot, SnapshotStore
-from zonecast.streaming.batches import fold_into
+from zonecast.streaming.batches import first_arrivals, fold_into
 
 POPULATION = "zone_population"
 DAILY_COUNTS = "daily_counts"
@@ -56,4 +56,4 @@ def keep_daily_counts(
         counts = daily_counts(draft.write("new_updates", batch), lookup)
         draft.write(DAILY_COUNTS, add_up([previous.read(DAILY_COUNTS), counts], "change_date"))
 
-    return fold_into(store, updates.dropDuplicates(["update_id"]), add, interval)
+    return fold_into(store, first_arrivals(updates, "update_id"), add, interval, "update")
