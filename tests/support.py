@@ -58,6 +58,8 @@ def write_inputs(folder: Path, **tables: Sequence[Sequence]) -> str:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, and DuckDB would otherwise assume that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
@@ -80,6 +82,11 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), f"nulls of {name} differ"
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+        elif name == "vehicles":
+            # Libraries differ in the last bit of `exp`. Below 2**52 this demands equal counts.
+            assert got.is_null().equals(wanted.is_null()), "nulls of vehicles differ"
+            got, wanted = got.drop_null().to_numpy(), wanted.drop_null().to_numpy()
+            assert (abs(got - wanted) <= np.spacing(wanted.astype(float))).all(), "vehicles differ"
         else:
             assert got.equals(wanted), f"values of {name} differ"
 
