@@ -94,9 +94,9 @@ def test_a_model_needs_its_columns_a_rule_and_flags(spark):
 
 def test_totals_round_to_even_and_skip_null_keys(spark):
     rows = [("a", 0.5), ("b", 1.5), ("c", 2), ("c", 0.5), ("d", None), (None, 9)]
-    totals = allocation.totals(frame(spark, "tract string, x double", rows), "tract", ["x"])
+    sums = allocation.sum_by(frame(spark, "tract string, x double", rows), ["tract"], ["x"])
 
-    assert [tuple(row) for row in totals.collect()] == [("a", 0), ("b", 2), ("c", 2), ("d", 0)]
+    assert rows_of(allocation.round_totals(sums, ["x"])) == [("a", 0), ("b", 2), ("c", 2), ("d", 0)]
 
 
 def test_employment_may_not_repeat_a_zone_of_the_region(spark):

@@ -40,9 +40,9 @@ def test_a_repaired_crosswalk_neither_loses_nor_invents_households(spark, pieces
     zones = frame(spark, "taz bigint", [(1,), (2,), (3,)])
     lookup = frame(spark, "block_id bigint, taz bigint", [(block, 1) for block in range(1, 5)])
     delivered = frame(spark, "block_id bigint, taz bigint, area_fct double", pieces)
-    repaired = crosswalk.repair(crosswalk.judge_pieces(delivered, zones), lookup, zones)
+    repaired = crosswalk.repair(crosswalk.check_pieces(delivered, zones), lookup, zones)
 
-    weights = dict(rows_of(allocation.block_weights(repaired)))
+    weights = dict(rows_of(allocation.summed_factors(repaired, ["block_id"])))
     assert weights == pytest.approx(dict.fromkeys(range(1, 5), 1))
 
 

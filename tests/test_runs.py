@@ -31,7 +31,7 @@ def stop(*_):
 def test_a_run_resumes_and_repeats_only_what_is_out_of_date(spark, village, tmp_path, monkeypatch):
     study, out = Study.open(spark, village), str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(runs.allocation, "totals", stop)
+        patch.setattr(runs, "write_totals", stop)
         runs.run_model(study, out)
 
     assert runs.run_model(study, out) == ["model"]
@@ -103,7 +103,7 @@ def test_scenarios_resume_and_are_replaced_one_by_one(spark, tmp_path, monkeypat
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(forecasts, "_scenario_totals", stop_at_tram)
         jobs.scenario_batch_run(spark, data, out, scenarios_per_pass=1)
-    assert forecasts.run_scenarios(study, out, None, replace=False, per_pass=4) == ["tram"]
+    assert forecasts.run_scenarios(study, out, None, rerun=False, per_pass=4) == ["tram"]
     expected = run_sql(data, runs_sql.SCENARIO_BATCH_RUN)
     assert_same_table(forecasts.scenario_results(study, out), expected)
 

@@ -53,6 +53,8 @@ JOBS: dict[str, Job] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_SET_BY_FLAGS = {"spark", "data_dir", "out_dir", "settings", "specification"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
@@ -121,7 +123,7 @@ def _run(args: argparse.Namespace) -> None:
         raise SettingsError(f"there is no job {args.job!r}; see `zonecast list`")
     job = JOBS[args.job]
     parameters = inspect.signature(job).parameters
-    own_options = sorted(parameters.keys() - {"spark", "data_dir", "out_dir", "settings"})
+    own_options = sorted(parameters.keys() - _SET_BY_FLAGS)
     options = dict(args.option)
     if unknown := sorted(options.keys() - own_options):
         raise SettingsError(f"{args.job} has no options {unknown}; it takes {own_options}")

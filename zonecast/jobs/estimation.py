@@ -11,7 +11,7 @@ from zonecast.estimation.choice import ChoiceModel
 from zonecast.estimation.income import predict_income
 from zonecast.functions.categories import below_flag, flagged_class
 from zonecast.operators.households import category_flags, each_once, is_surveyed, with_zone
-from zonecast.operators.relational import literal_table
+from zonecast.operators.relational import empty_table, literal_table
 from zonecast.operators.scoring import prepare
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
@@ -101,7 +101,7 @@ def fit_vehicle_class_model(
         model = ChoiceModel.fit(training, settings.specification.columns, top_class)
         if model is None:
             chances = dict.fromkeys(names, "double")
-            return literal_table(spark, [], {"hid": "bigint", "taz": "bigint", **chances})
+            return empty_table(spark, {"hid": "bigint", "taz": "bigint", **chances})
         model.save(spark, output_path(spark, out_dir, CHOICE_MODEL_FILE))
     everyone = _model_rows(study, each_once(study.households))
     return model.with_probabilities(everyone, names).select("hid", "taz", *names)

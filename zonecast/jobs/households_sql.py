@@ -36,7 +36,7 @@ def _value(name: str) -> str:
 _MISNAMED = " OR ".join(f"len([n FOR n IN names IF n = '{name}']) <> 1" for name in _FIELDS)
 _MALFORMED = " OR ".join(f"({n} IS NULL AND {_text(n)} NOT IN ('', 'NA'))" for n in _FIELDS)
 
-JUDGED_LINES = f"""
+CHECKED_LINES = f"""
 WITH delivery AS (
     SELECT file_id, file_name,
            string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS lines
@@ -58,11 +58,12 @@ FROM typed
 """
 
 PERSON_FILES_INGEST = f"""
-SELECT file_id, line_no, {", ".join(_FIELDS)} FROM ({JUDGED_LINES}) WHERE reason IS NULL
+SELECT file_id, line_no, {", ".join(_FIELDS)} FROM ({CHECKED_LINES}) WHERE reason IS NULL
 """
 
 PERSON_FILES_QUARANTINE = f"""
-SELECT file_id, line_no, file_name, line_text, reason FROM ({JUDGED_LINES}) WHERE reason IS NOT NULL
+SELECT file_id, line_no, file_name, line_text, reason
+FROM ({CHECKED_LINES}) WHERE reason IS NOT NULL
 """
 
 FORECAST_PERSONS = f"""

@@ -71,12 +71,12 @@ def crosswalk_repair(
 ) -> DataFrame:
     """Write a crosswalk whose factors sum to one per block, and set the unusable pieces aside."""
     study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
-    judged = crosswalk.judge_pieces(study.crosswalk, study.zones())
-    repaired = crosswalk.repair(judged, study.lookup, study.zones())
+    checked = crosswalk.check_pieces(study.crosswalk, study.zones())
+    repaired = crosswalk.repair(checked, study.lookup, study.zones())
     stored, _ = together(
         spark,
         lambda: write_table(repaired, child(folder, REPAIRED_TABLE)),
-        lambda: write_table(judged.dropna(subset="reason"), child(folder, UNUSABLE_TABLE)),
+        lambda: write_table(checked.dropna(subset="reason"), child(folder, UNUSABLE_TABLE)),
     )
     return stored
 

@@ -66,7 +66,8 @@ def zone_totals(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write each zone's households by size, workers, income and vehicles, for the travel model."""
-    return _write_totals(Study.open(spark, data_dir, settings), out_dir, runs.TOTALS_FILE)
+    study = Study.open(spark, data_dir, settings)
+    return runs.write_totals(study, output_path(spark, out_dir, runs.TOTALS_FILE))
 
 
 def zone_totals_reallocated(
@@ -77,7 +78,7 @@ def zone_totals_reallocated(
 ) -> DataFrame:
     """Write the totals with each block piece counted in the zone that it really lies in."""
     study = Study.open(spark, data_dir, replace(settings, zone_from="crosswalk"))
-    return _write_totals(study, out_dir, REALLOCATED_FILE)
+    return runs.write_totals(study, output_path(spark, out_dir, REALLOCATED_FILE))
 
 
 def blockgroup_totals(
@@ -88,7 +89,7 @@ def blockgroup_totals(
 ) -> DataFrame:
     """Write the totals by census block group, for comparison with census tables."""
     study = Study.open(spark, data_dir, replace(settings, totals_key="blockgroup_id"))
-    return _write_totals(study, out_dir, BLOCKGROUP_FILE)
+    return runs.write_totals(study, output_path(spark, out_dir, BLOCKGROUP_FILE))
 
 
 def zone_totals_refresh(
@@ -132,8 +133,3 @@ def whole_household_allocation(
     """Assign each household whole to one zone, in proportion to its block's area shares."""
     study = Study.open(spark, data_dir, settings)
     return allocation.allocate_whole(study.households, study.crosswalk)
-
-
-def _write_totals(study: Study, out_dir: str | None, name: str) -> DataFrame:
-    ordered = study.totals.orderBy(study.settings.totals_key)
-    return write_csv(ordered, output_path(study.spark, out_dir, name))

@@ -1,6 +1,7 @@
 """Whole runs of the model and of its stages."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.csv_files import write_csv
 from zonecast.sources.files import child
 from zonecast.sources.scratch import output_folder
+from zonecast.specification import Specification
 
 
 def ownership_run(
@@ -60,11 +62,15 @@ def model_run(
     out_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     model_inputs: str | None = None,
+    specification: Specification | None = None,
 ) -> DataFrame:
-    """Apply the settings' specification to a model-input file and report the outputs per zone.
+    """Apply a specification to a stored model-input file and report the outputs per zone.
 
     The file is read from `model_inputs`; without that path it is assembled and stored first.
+    The specification is that of the settings unless another is given.
     """
+    if specification is not None:
+        settings = replace(settings, specification=specification)
     study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
     if model_inputs is None:
         study.require_model_columns()
@@ -99,18 +105,18 @@ def scenario_batch_run(
     out_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     scenarios: Sequence[str] | None = None,
-    replace: bool | None = None,
+    rerun: bool | None = None,
     scenarios_per_pass: int = 4,
 ) -> DataFrame:
     """Run the model for all network scenarios, or the chosen ones, into one results table.
 
     By default, scenarios chosen by name are run again and replaced, while a run of all does
-    only those not yet stored, which makes it a restart. `replace` overrides either.
+    only those not yet stored, which makes it a restart. `rerun` overrides either.
     """
     study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
-    if replace is None:
-        replace = scenarios is not None
-    forecasts.run_scenarios(study, folder, scenarios, replace, scenarios_per_pass)
+    if rerun is None:
+        rerun = scenarios is not None
+    forecasts.run_scenarios(study, folder, scenarios, rerun, scenarios_per_pass)
     return forecasts.scenario_results(study, folder)
 
 

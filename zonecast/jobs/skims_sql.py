@@ -80,7 +80,7 @@ WITH cell AS (
     SELECT scenario, peak, origin, destination, 'total_ivtt', total_ivtt FROM transit_skims
     UNION ALL
     SELECT scenario, peak, origin, destination, 'total_ovtt', total_ovtt FROM transit_skims
-), judged AS (
+), checked AS (
     SELECT c.*, back.origin IS NULL AS one_way, o.id IS NULL OR d.id IS NULL AS stray,
            CASE WHEN isfinite(c.t) AND c.t > 0 THEN c.t END AS usable
     FROM cell c
@@ -96,7 +96,7 @@ SELECT scenario, peak, core, count(*) AS cells,
        count(*) FILTER (stray) AS unknown_cells,
        count(*) FILTER (one_way) AS one_way_cells,
        min(usable) AS min_minutes, avg(usable) AS mean_minutes, max(usable) AS max_minutes
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL
 """
 
 SKIM_ASYMMETRY = f"""

@@ -7,7 +7,7 @@ _BOUND_TERMS = f"""
 WITH placed AS (
     SELECT *, term_no = min(term_no) OVER spec AS leads, count(input_column) OVER spec > 0 AS mapped
     FROM model_specs WINDOW spec AS (PARTITION BY spec_name)
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN leads THEN NULL WHEN mapped THEN input_column ELSE term END AS bound_column,
            CASE WHEN coefficient IS NULL OR NOT isfinite(coefficient) THEN 'no_coefficient'
                 WHEN leads THEN 'intercept'
@@ -17,7 +17,7 @@ WITH placed AS (
     FROM placed
 )
 SELECT *, bool_and(status IN ('intercept', 'ok')) OVER (PARTITION BY spec_name) AS usable
-FROM judged
+FROM checked
 """
 
 SPECIFICATION_CHECK = f"""

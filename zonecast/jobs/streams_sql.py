@@ -1,7 +1,7 @@
 """What the streams hold in the end under the default settings, in DuckDB's SQL."""
 
 from zonecast.jobs.accessibility_sql import EMPLOYMENT_ACCESSIBILITY
-from zonecast.jobs.households_sql import HOUSEHOLD_UPDATES_MERGE, JUDGED_LINES
+from zonecast.jobs.households_sql import HOUSEHOLD_UPDATES_MERGE, CHECKED_LINES
 from zonecast.jobs.landuse_sql import population_of
 from zonecast.jobs.ownership_sql import RESIDENT_SCORES, ZONE_TOTALS
 
@@ -11,7 +11,7 @@ SELECT file_id, file_name, count(line_no) - count(reason) AS loaded_rows,
        count(*) FILTER (reason IS NULL AND person_num = 1) AS households,
        coalesce(sum(persons) FILTER (reason IS NULL AND person_num = 1), 0)::BIGINT AS people
 FROM (SELECT DISTINCT file_id, file_name FROM person_files)
-LEFT JOIN ({JUDGED_LINES}) USING (file_id, file_name)
+LEFT JOIN ({CHECKED_LINES}) USING (file_id, file_name)
 GROUP BY file_id, file_name
 """
 

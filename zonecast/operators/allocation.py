@@ -14,12 +14,9 @@ from zonecast.operators.relational import fan_out, skew_join
 _RANKS_PER_PAGE = 1024
 
 
-def block_weights(crosswalk: DataFrame) -> DataFrame:
-    """One row per block, whose `area_fct` is the sum over its pieces.
-
-    A sum over household fragments equals the sum over households weighted by this.
-    """
-    return crosswalk.groupBy("block_id").agg(total(nan_to_null("area_fct")).alias("area_fct"))
+def summed_factors(crosswalk: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The crosswalk with the pieces that agree in `by` merged into one."""
+    return crosswalk.groupBy(*by).agg(total(nan_to_null("area_fct")).alias("area_fct"))
 
 
 def fragments(scored: DataFrame, crosswalk: DataFrame, zone_from: str = "household") -> DataFrame:
@@ -56,11 +53,6 @@ def round_totals(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
     return sums.withColumns({name: F.bround(column(name)) for name in measures})
 
 
-def totals(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """Rounded sums of weighted measures per `key`, in ascending order."""
-    return round_totals(sum_by(rows, [key], measures), measures).orderBy(key)
-
-
 def controlled_rounding(sums: DataFrame, key: str, groups: Sequence[Sequence[str]]) -> DataFrame:
     """Round by largest remainders, so that each group of columns keeps its rounded total."""
     cells = fan_out(

@@ -72,7 +72,7 @@ def audit_blocks(crosswalk: DataFrame, lookup: DataFrame, blocks: DataFrame) ->
     )
 
 
-def judge_pieces(crosswalk: DataFrame, zones: DataFrame) -> DataFrame:
+def check_pieces(crosswalk: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the `reason` why a piece cannot be used; null for usable pieces."""
     known = zones.select("taz", F.lit(True).alias("known"))
     reason = (
@@ -83,13 +83,13 @@ def judge_pieces(crosswalk: DataFrame, zones: DataFrame) -> DataFrame:
     return skew_join(crosswalk, known, "taz", "left").withColumn("reason", reason).drop("known")
 
 
-def repair(judged: DataFrame, lookup: DataFrame, zones: DataFrame) -> DataFrame:
-    """A crosswalk whose factors sum to 1 per block, from the rows of `judge_pieces`.
+def repair(checked: DataFrame, lookup: DataFrame, zones: DataFrame) -> DataFrame:
+    """A crosswalk whose factors sum to 1 per block, from the rows of `check_pieces`.
 
     Usable pieces are merged per zone and rescaled. A block without any goes whole to its
     lookup zone, if that is known.
     """
-    shares = zone_shares(judged.where(F.col("reason").isNull()).drop("reason").distinct())
+    shares = zone_shares(checked.where(F.col("reason").isNull()).drop("reason").distinct())
     covered = shares.groupBy("block_id").agg(F.sum("area_share").alias("covered"))
     rescaled = skew_join(shares, covered, "block_id").select(
         "block_id",

@@ -10,7 +10,7 @@ from zonecast.errors import SpecificationError
 from zonecast.functions.basics import column, is_finite
 from zonecast.functions.categories import capped_class
 from zonecast.operators.households import category_flags
-from zonecast.operators.relational import fan_out, literal_table
+from zonecast.operators.relational import add_up, fan_out, literal_table
 from zonecast.operators.scoring import score
 from zonecast.settings import Settings
 from zonecast.specification import Specification
@@ -85,13 +85,13 @@ def confusion_matrix(surveyed: DataFrame, top_class: int) -> DataFrame:
         "observed_class": capped_class("survey_vehicles", top_class),
         "predicted_class": capped_class("vehicles", top_class),
     }
-    counts = surveyed.withColumns(classes).groupBy(*classes).agg(F.count("*").alias("households"))
-    levels = product(range(top_class + 1), repeat=2)
-    pairs = literal_table(surveyed.sparkSession, levels, dict.fromkeys(classes, "int"))
+    counted = surveyed.withColumns(classes).select(*classes, F.lit(1).alias("households"))
+    levels = range(top_class + 1)
+    zeros = literal_table(surveyed.sparkSession, product(levels, levels, [0]), dict(counted.dtypes))
     shares = {
         f"share_of_{side}": F.try_divide(
             "households", F.sum("households").over(Window.partitionBy(f"{side}_class"))
         )
         for side in ("observed", "predicted")
     }
-    return pairs.join(counts, list(classes), "left").fillna(0).withColumns(shares)
+    return add_up([zeros, counted], *classes).withColumns(shares)

@@ -24,12 +24,14 @@ def running_total(
     sliced = materialize(
         rows.withColumn("_weight", column(weight))
         .repartitionByRange(*by, *order)
-        .withColumn("_slice", F.spark_partition_id())
+        .withColumns({"_slice": F.spark_partition_id(), "_sole_group": F.lit(True)})
     )
-    piece = [*by, "_slice"]
-    group = Window.partitionBy(*by)
+    keys = list(by) or ["_sole_group"]
+    piece = [*keys, "_slice"]
+    group = Window.partitionBy(*keys)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first and last group can reach beyond it: two rows per slice at most.
+    # These windows see one subtotal per slice. Only a slice's first and last group can reach
+    # beyond it, so what is broadcast has two rows per slice at most.
     carried = (
         sliced.groupBy(*piece)
         .agg(F.sum("_weight").alias("_weight"))

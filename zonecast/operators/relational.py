@@ -60,12 +60,17 @@ def literal_table(
     return spark.createDataFrame(pa.table(values), ddl(columns))
 
 
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A table with the given columns and no rows."""
+    return literal_table(spark, [], columns)
+
+
 def replace_rows(stored: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFrame:
     """`stored` with the rows of `keys` replaced by `fresh`; keys without a fresh row vanish."""
     return stored.join(keys, keys.columns, "left_anti").unionByName(fresh)
 
 
-def add_up(parts: Sequence[DataFrame], key: str) -> DataFrame:
+def add_up(parts: Sequence[DataFrame], *keys: str) -> DataFrame:
     """Add tables of sums row by row."""
-    sums = [total(name).alias(name) for name in parts[0].columns if name != key]
-    return union_parts(parts).groupBy(key).agg(*sums)
+    sums = [total(name).alias(name) for name in parts[0].columns if name not in keys]
+    return union_parts(parts).groupBy(*keys).agg(*sums)

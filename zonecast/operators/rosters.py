@@ -6,12 +6,13 @@ Rows that share `hid` and `person_num` are taken to be copies.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.basics import nan_to_null, total
 from zonecast.operators.relational import skew_join
 from zonecast.sources.schemas import HOUSEHOLD_VALUES
+from zonecast.sources.scratch import materialize
 
 _FAULTS = ("no_head", "size_mismatch", "worker_mismatch", "values_differ")
 
@@ -100,14 +101,14 @@ def attrition(
         .when(F.col("in_crosswalk").isNull(), "not_in_crosswalk")
         .otherwise("kept")
     )
-    seven_outcomes = Window.partitionBy()
-    return (
+    outcomes = materialize(
         blocks.join(homes.withColumn("in_lookup", found), "block_id", "left")
         .join(split, "block_id", "left")
         .groupBy(outcome.alias("outcome"))
         .agg(F.sum("households").alias("households"), F.sum("people").alias("people"))
-        .withColumn("share", F.col("households") / F.sum("households").over(seven_outcomes))
     )
+    everyone = outcomes.select(F.sum("households")).scalar()
+    return outcomes.withColumn("share", F.col("households") / everyone)
 
 
 def _member_pages(persons: DataFrame, *aggregates: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from zonecast.functions.poisson import class_probabilities, linear_predictor, ve
 from zonecast.settings import Settings
 from zonecast.specification import Specification
 
+# A rule may be evaluated more than once, so it must give the same row the same result.
 ScoringRule = Callable[[DataFrame, Settings], DataFrame]
 
 

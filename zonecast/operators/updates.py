@@ -35,9 +35,8 @@ def apply_updates(households: DataFrame, winners: DataFrame) -> DataFrame:
     return union_parts([households.join(winners, "hid", "left_anti"), revised])
 
 
-def household_changes(households: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The records that leave (`sign` -1) and enter (`sign` 1) between two sets of winners."""
-    effective = after.join(before, ["hid", "update_id"], "left_anti")
+def household_changes(households: DataFrame, before: DataFrame, effective: DataFrame) -> DataFrame:
+    """The records that leave (`sign` -1) and enter (1) as new winners replace those `before`."""
     touched = effective.select("hid")
     leaving = apply_updates(
         households.join(touched, "hid", "left_semi"), before.join(touched, "hid", "left_semi")

@@ -7,6 +7,7 @@ from zonecast.errors import InputError
 from zonecast.operators.relational import skew_join
 from zonecast.session import together
 from zonecast.sources import files, person_files
+from zonecast.sources.parquet import write_table
 
 
 class PersonStore:
@@ -25,17 +26,16 @@ class PersonStore:
         number = self.finished_loads()
         if number:
             delivered = skew_join(delivered, self.ledger(), "file_id", "left_anti")
-        lines = person_files.parse_lines(delivered).persist()
-        try:
-            if lines.count() or not number:
-                together(
-                    self.spark,
-                    lambda: self._write("persons", number, person_files.loaded_persons(lines)),
-                    lambda: self._write("quarantine", number, person_files.rejected_lines(lines)),
-                )
-                self._write("ledger", number, person_files.file_ledger(lines))
-        finally:
-            lines.unpersist()
+        staging = files.child(self.folder, "latest_lines")
+        lines = write_table(person_files.parse_lines(delivered), staging)
+        if number and lines.isEmpty():
+            return
+        together(
+            self.spark,
+            lambda: self._write("persons", number, person_files.loaded_persons(lines)),
+            lambda: self._write("quarantine", number, person_files.rejected_lines(lines)),
+        )
+        self._write("ledger", number, person_files.file_ledger(lines))
 
     def persons(self) -> DataFrame:
         """Every good line, typed, with its file and line number."""

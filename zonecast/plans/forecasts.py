@@ -12,12 +12,11 @@ from zonecast.modes import MODES
 from zonecast.operators import allocation, skims
 from zonecast.operators.accessibility import employment_accessibility
 from zonecast.operators.households import household_records
-from zonecast.operators.relational import literal_table, skew_join, union_parts
+from zonecast.operators.relational import empty_table, skew_join, union_parts
 from zonecast.plans.deliveries import PersonStore
-from zonecast.plans.runs import TOTALS_FILE
+from zonecast.plans.runs import TOTALS_FILE, write_totals
 from zonecast.plans.study import Study
 from zonecast.session import together
-from zonecast.sources.csv_files import write_csv
 from zonecast.sources.files import child, exists
 from zonecast.sources.parquet import read_parts, write_parts
 from zonecast.sources.schemas import PERSON, ddl
@@ -47,8 +46,8 @@ def forecast_growth(study: Study, delivered: DataFrame, out_dir: str) -> DataFra
     key, flags = study.settings.totals_key, study.settings.vehicle_flags
     before, after = together(
         study.spark,
-        lambda: write_csv(base.totals.orderBy(key), child(out_dir, TOTALS_FILE)),
-        lambda: write_csv(grown.totals.orderBy(key), child(out_dir, FORECAST_TOTALS_FILE)),
+        lambda: write_totals(base, child(out_dir, TOTALS_FILE)),
+        lambda: write_totals(grown, child(out_dir, FORECAST_TOTALS_FILE)),
     )
     before = before.select(key, F.struct(*map(column, flags)).alias("before"))
     changes = [
@@ -71,18 +70,18 @@ def run_all_regions(study: Study, out_dir: str) -> DataFrame:
 
 
 def run_scenarios(
-    study: Study, out_dir: str, scenarios: Sequence[str] | None, replace: bool, per_pass: int
+    study: Study, out_dir: str, scenarios: Sequence[str] | None, rerun: bool, per_pass: int
 ) -> list[str]:
     """Store the totals of the chosen scenarios, or of all; returns those that were run.
 
-    Scenarios that are already stored are skipped unless `replace` is set. `per_pass` scenarios
+    Scenarios that are already stored are skipped unless `rerun` is set. `per_pass` scenarios
     share one reading of the households, and are stored before the next pass begins.
     """
     available = study.scenario_names()
     pending = available if scenarios is None else list(dict.fromkeys(scenarios))
     if unknown := [name for name in pending if name not in available]:
         raise SettingsError(f"the skims have no scenarios named {unknown}")
-    if not replace:
+    if not rerun:
         stored = scenario_results(study, out_dir).select("scenario").distinct().collect()
         pending = [name for name in pending if (name,) not in stored]
     if len(pending) > per_pass:
@@ -99,7 +98,7 @@ def scenario_results(study: Study, out_dir: str) -> DataFrame:
     columns = {"scenario": "string", "taz": "bigint", **measures}
     path = child(out_dir, SCENARIO_TABLE)
     if not exists(study.spark, path):
-        return literal_table(study.spark, [], columns)
+        return empty_table(study.spark, columns)
     return read_parts(study.spark, path, schema=StructType.fromDDL(ddl(columns)))
 
 

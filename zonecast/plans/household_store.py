@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.operators import updates as revisions
 from zonecast.operators.households import each_once
-from zonecast.operators.relational import literal_table, union_parts
+from zonecast.operators.relational import empty_table, union_parts
 from zonecast.sources.files import child
 from zonecast.sources.parquet import write_once
 from zonecast.sources.schemas import declared_types
@@ -37,10 +37,16 @@ class HouseholdStore:
         candidates = union_parts([self._winners(previous), updates])
         draft.write(_WINNERS, revisions.winning_updates(candidates))
 
-    def changes(self, previous: Snapshot | None, merged: Snapshot) -> DataFrame:
-        """The household records that left and entered between two snapshots."""
-        before, after = self._winners(previous), self._winners(merged)
-        return revisions.household_changes(self.starting, before, after)
+    def changes(self, previous: Snapshot | None, draft: Snapshot) -> DataFrame:
+        """The household records that left and entered by the merge into `draft`.
+
+        The updates that took effect are stored first. Spark then knows when they are few, and
+        finds their households without shuffling the population.
+        """
+        before = self._winners(previous)
+        effective = self._winners(draft).join(before, ["hid", "update_id"], "left_anti")
+        stored = draft.write("effective_updates", effective)
+        return revisions.household_changes(self.starting, before, stored)
 
     def take_in(self, feed: DataFrame, batches: int, step: BatchStep | None = None) -> None:
         """Work off what is new in `feed` in `batches` equal spans of `received_at`.
@@ -76,4 +82,4 @@ class HouseholdStore:
         if snapshot and _WINNERS in snapshot.schemas:
             return snapshot.read(_WINNERS)
         columns = declared_types("household_updates", revisions.REVISION_COLUMNS)
-        return literal_table(self.snapshots.spark, [], columns)
+        return empty_table(self.snapshots.spark, columns)

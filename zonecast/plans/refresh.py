@@ -14,6 +14,8 @@ from zonecast.sources.snapshots import Snapshot
 TOTALS = "zone_totals"
 CHANGED_ZONES = "changed_zones"
 
+_INDEPENDENT_OF_HOUSEHOLDS = ("zone_attributes", "streets", "crosswalk", "blank_rows_count")
+
 
 def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) -> DataFrame:
     """Take in the feed and return the stored totals, which equal a full run on its outcome.
@@ -32,9 +34,8 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
         lambda: write_once(spark, child(out_dir, "accessibility"), lambda: study.accessibility),
         lambda: write_once(spark, child(out_dir, "block_zones"), both_maps.dropna().distinct),
     )
-    fixed = study.using(
-        accessibility=accessibility, zone_attributes=study.zone_attributes, streets=study.streets
-    )
+    unaffected = {step: getattr(study, step) for step in _INDEPENDENT_OF_HOUSEHOLDS}
+    fixed = study.using(accessibility=accessibility, **unaffected)
     if store.snapshots.latest() is None:
         with store.snapshots.draft(None) as first:
             first.write(TOTALS, fixed.using(households=store.starting).totals)
@@ -44,8 +45,9 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
         moved = store.changes(previous, draft).select("block_id").distinct()
         zones = draft.write(CHANGED_ZONES, _tied(ties, moved, "block_id", "taz"))
         blocks = _tied(ties, zones, "taz", "block_id")
+        residents = skew_join(store.households(draft), blocks, "block_id", "left_semi")
         affected = fixed.using(
-            households=skew_join(store.households(draft), blocks, "block_id", "left_semi"),
+            households=draft.write("affected_households", residents),
             accessibility=accessibility.join(zones, "taz", "left_semi"),
         )
         draft.write(TOTALS, replace_rows(previous.read(TOTALS), affected.totals, zones))

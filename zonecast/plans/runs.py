@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from zonecast.errors import InputError
 from zonecast.modes import MODES, PAIR, Mode
-from zonecast.operators import allocation, scoring
+from zonecast.operators import scoring
 from zonecast.operators.relational import union_parts
 from zonecast.plans.study import Study
 from zonecast.session import together
@@ -130,16 +130,20 @@ def apply_model(
 
 
 def write_results(study: Study, scored: DataFrame, out_dir: str) -> ModelResults:
-    """Split scored households, write them and, if the settings ask for it, their totals."""
-    settings = study.settings
-    households = write_csv(study.split(scored), child(out_dir, RESULTS_FILE))
+    """Write scored households, split by area, and their totals if the settings ask for them."""
+    split = partial(write_csv, study.split(scored), child(out_dir, RESULTS_FILE))
     totals_path = child(out_dir, TOTALS_FILE)
-    if settings.aggregate:
-        totals = allocation.totals(households, settings.totals_key, settings.counted_columns)
-        return ModelResults(households, write_csv(totals, totals_path))
+    if study.settings.aggregate:
+        totals = partial(write_totals, study.using(sums=study.add_up(scored)), totals_path)
+        return ModelResults(*together(study.spark, split, totals))
     if files.exists(study.spark, totals_path):
         log.warning("aggregation is off, so %s is still that of an earlier run", totals_path)
-    return ModelResults(households, None)
+    return ModelResults(split(), None)
+
+
+def write_totals(study: Study, path: str) -> DataFrame:
+    """Write the study's totals as CSV, in ascending order of their key."""
+    return write_csv(study.totals.orderBy(study.settings.totals_key), path)
 
 
 def run_model(study: Study, out_dir: str) -> list[str]:

@@ -30,7 +30,7 @@ class Study:
         self.spark = inputs.spark
         self.inputs = inputs
         self.settings = settings
-        self._replaced: dict[str, DataFrame] = {}
+        self._replaced: dict[str, DataFrame | bool] = {}
 
     @classmethod
     def open(
@@ -41,7 +41,7 @@ class Study:
             raise SettingsError("settings are missing; make them with Settings or load_settings")
         return cls(InputFolder(spark, data_dir, settings.files), settings)
 
-    def using(self, **steps: DataFrame) -> Study:
+    def using(self, **steps: DataFrame | bool) -> Study:
         """A study in which the named steps are the given tables and later steps follow suit."""
         for name in steps:
             if not isinstance(getattr(Study, name, None), cached_property):
@@ -237,40 +237,38 @@ class Study:
         pieces = allocation.fragments(scored, self.crosswalk, self.settings.zone_from)
         return allocation.weigh(pieces, self.settings.counted_columns)
 
-    def with_weights(self, records: DataFrame) -> DataFrame:
-        """Scored household `records` with an `area_fct`, for taking sums over their fragments.
+    @cached_property
+    def blank_rows_count(self) -> bool:
+        """Whether a block has the id 0 that blank rows are filled with, so that they are split.
 
-        Fragments that stay in their household's zone need not be made: the block's summed
-        factor travels with the lookup, which also saves a join of the households.
+        Hardly any data has one, and knowing that spares the totals a search for empty zones.
         """
-        if self.settings.zone_from == "crosswalk":
-            return allocation.fragments(self.score(records), self.crosswalk, "crosswalk")
-        lookup = self.lookup.join(allocation.block_weights(self.crosswalk), "block_id")
-        return scoring.score(self.locate(records, lookup), self.settings)
-
-    def weighted_blank_rows(self) -> list[DataFrame]:
-        """The fragments of blank rows, which exist only if a block has their filled-in id 0."""
-        if self.crosswalk.where(F.col("block_id") == 0).isEmpty():
-            return []
-        blank = materialize(union_parts([self.features.limit(0), self.blank_rows]))
-        scored = scoring.score(blank, self.settings)
-        return [allocation.fragments(scored, self.crosswalk, self.settings.zone_from)]
+        return not self.crosswalk.where(F.col("block_id") == 0).isEmpty()
 
     @cached_property
     def weighted(self) -> DataFrame:
-        """Everything that the totals count, scored and with its `area_fct`."""
-        return union_parts([self.with_weights(self.households), *self.weighted_blank_rows()])
+        """Scored rows with the `area_fct` that they have in their zone, for sums over fragments.
 
-    def add_up(self, weighted: DataFrame) -> DataFrame:
-        """The unrounded totals of some weighted rows."""
-        counted = self.settings.counted_columns
-        rows = allocation.weigh(weighted, counted)
-        return allocation.sum_by(rows, [self.settings.totals_key], counted)
+        Fragments that stay in their household's zone need not be made: the block's summed
+        factor travels with the lookup, which also saves a join of the households.
+        """
+        if self.settings.zone_from == "crosswalk" or self.blank_rows_count:
+            pieces = allocation.summed_factors(self.crosswalk, ["block_id", "taz"])
+            return allocation.fragments(self.scored, pieces, self.settings.zone_from)
+        weights = allocation.summed_factors(self.crosswalk, ["block_id"])
+        located = self.locate(self.households, self.lookup.join(weights, "block_id"))
+        return scoring.score(located, self.settings)
+
+    def add_up(self, scored: DataFrame) -> DataFrame:
+        """The unrounded totals of scored rows. Blocks are summed first and then split."""
+        key, counted = self.settings.totals_key, self.settings.counted_columns
+        blocks = allocation.sum_by(scored, list(dict.fromkeys(["block_id", key])), counted)
+        return allocation.sum_by(self.split(blocks), [key], counted)
 
     @cached_property
     def sums(self) -> DataFrame:
         """The unrounded totals."""
-        return self.add_up(self.weighted)
+        return self.add_up(self.scored if self.blank_rows_count else self.score(self.households))
 
     @cached_property
     def totals(self) -> DataFrame:

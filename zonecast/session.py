@@ -9,31 +9,47 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SESSION_OPTIONS = {
+STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution broadcasts by measured size and splits the partitions of crowded keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for each expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The plan is described anew after every adaptive stage; the short form is much cheaper.
-    "spark.sql.ui.explainMode": "simple",
-    # The JVM interprets methods beyond this size, so Spark should not fuse a stage into one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One run generates several hundred classes, and its stages and batches share most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+TUNING_DEFAULTS = {
+    # A shuffled household takes about a dozen bytes, so Spark's own limits would leave a task
+    # with twenty million of a crowded block before splitting it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # The JVM interprets methods beyond this size, so Spark should not fuse a stage into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The plan is described anew after every adaptive stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
+    # Streams remember every household or zone pair, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; without `master`, the choice is left to `spark-submit`."""
+    """Start or join a session, and tune the options that nobody has set.
+
+    Without `master`, the choice is left to `spark-submit`.
+    """
     builder = SparkSession.builder.appName("zonecast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_OPTIONS, **(options or {})}).getOrCreate()
+    for name, value in TUNING_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

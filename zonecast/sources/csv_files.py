@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import InputError
-from zonecast.functions.basics import nan_to_null
+from zonecast.functions.basics import column, nan_to_null
 from zonecast.sources import files
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -82,12 +82,12 @@ class CsvFiles:
     def _read_layout(
         self, header: Header, positions: Iterable[int], columns: Mapping[str, str], multiline: bool
     ) -> DataFrame:
-        wanted = dict(zip(positions, columns.items(), strict=True))
-        read_as = {at: _READ_AS.get(kind, kind) for at, (_, kind) in wanted.items()}
+        kinds = dict(zip(positions, columns.values(), strict=True))
+        read_as = {at: _READ_AS.get(kind, kind) for at, kind in kinds.items()}
         schema = ", ".join(f"field{at} {read_as.get(at, 'string')}" for at in range(len(header)))
         options = {**_DIALECT, **_SPELLINGS, "mode": "FAILFAST", "multiLine": multiline}
         fields = self._spark.read.csv(self._layouts[header], schema, **options)
-        return fields.select([_typed(F.col(f"field{at}"), *field) for at, field in wanted.items()])
+        return _typed(fields.select([f"field{at}" for at in kinds]).toDF(*columns), columns)
 
 
 def locate_columns(header: Sequence[str], wanted: Iterable[str], source: str) -> list[int]:
@@ -101,17 +101,33 @@ def locate_columns(header: Sequence[str], wanted: Iterable[str], source: str) ->
     return [names.index(name.lower()) for name in uses]
 
 
-def _typed(field: Column, name: str, kind: str) -> Column:
-    """Kept short, because the JVM does not compile a generated method beyond 8000 bytes."""
-    if kind not in _READ_AS:
-        return (nan_to_null(field) if kind == "double" else field).alias(name)
-    complaint = F.raise_error(f"{name} holds a value that is no {kind}")
-    if kind == "int":
-        number = field.try_cast(kind)
-        is_exact = number.eqNullSafe(nan_to_null(field))
-        return F.when(is_exact, number).otherwise(complaint).alias(name)
-    digits = F.when(field.endswith(".0"), F.left(field, F.length(field) - 2)).otherwise(field)
-    return F.when(field.isNotNull(), F.coalesce(digits.try_cast(kind), complaint)).alias(name)
+def _typed(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Fields as they were read, with their declared types.
+
+    Whole numbers are converted in one loop per type. Spelt out for each column of a wide file,
+    the checks make a generated method too large for the JVM to compile.
+    """
+    typed = {name: nan_to_null(name) for name, kind in columns.items() if kind == "double"}
+    for kind, convert in (("int", _exact_int), ("bigint", _exact_bigint)):
+        if names := [name for name in columns if columns[name] == kind]:
+            values = F.zip_with(F.array(*map(column, names)), F.lit(names), convert)
+            fields = fields.withColumn(f"_{kind}s", values)
+            typed.update({name: F.get(f"_{kind}s", place) for place, name in enumerate(names)})
+    return fields.withColumns(typed).select(*map(column, columns))
+
+
+def _exact_int(number: Column, name: Column) -> Column:
+    whole = number.try_cast("int")
+    return F.when(whole.eqNullSafe(nan_to_null(number)), whole).otherwise(_fault(number, name))
+
+
+def _exact_bigint(text: Column, name: Column) -> Column:
+    digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return F.when(text.isNotNull(), F.coalesce(digits.try_cast("bigint"), _fault(text, name)))
+
+
+def _fault(value: Column, name: Column) -> Column:
+    return F.raise_error(F.format_string("%s holds a value that does not fit: %s", name, value))
 
 
 def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header, list[str]]:

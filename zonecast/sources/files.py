@@ -36,7 +36,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+    """The names in a folder, or the name of a file; none if the path does not exist."""
     system, target = _locate(spark, folder)
     if not system.exists(target):
         return []
@@ -75,6 +75,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a table that this application made for itself removed when the application ends."""
+    system, target = _locate(spark, path)
+    system.deleteOnExit(target)
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target

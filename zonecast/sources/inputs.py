@@ -84,6 +84,9 @@ class InputFolder:
         if _is_csv(path):
             raise InputError(f"only Parquet tables can be read as a stream: {path}")
         types = declared_types(table, columns)
+        if any(not name.startswith((".", "_")) for name in files.entries(self.spark, path)):
+            # A declared schema would read a missing column as null; the first files can tell.
+            self.read(table, *columns)
         if files.is_file(self.spark, path):
             # The file source watches a folder or a pattern, never a plain file name.
             folder, name = posixpath.split(path)

@@ -21,10 +21,10 @@ _LOADED, _SKIPPED = "loaded", "skipped"
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each distinct file, with its typed fields and its `verdict`.
+    """One row per line of each distinct file, with its typed fields and its `outcome`.
 
     The header and empty lines are "skipped". Any other line is "loaded" or gets the first
-    reason that applies: "header", "field_count", "number" or "no_key".
+    reason that applies: "header", "field_count", "number" or "no_key". Only those keep their text.
     """
     header = F.col("header")
     named_once = [F.size(header) - F.size(F.array_remove(header, name)) == 1 for name in PERSON]
@@ -49,7 +49,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .withColumns({name: _number(F.col(f"{name}_text"), kind) for name, kind in PERSON.items()})
     )
     malformed = [F.col(name).isNull() & ~F.col(f"{name}_text").isin("", "NA") for name in PERSON]
-    verdict = (
+    outcome = (
         F.when((F.col("offset") == 0) | (F.col("line_text") == ""), _SKIPPED)
         .when(~F.col("header_ok"), "header")
         .when(F.size("fields") != F.col("width"), "field_count")
@@ -57,27 +57,31 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(F.col("hid").isNull() | F.col("person_num").isNull(), "no_key")
         .otherwise(_LOADED)
     )
-    line_no = (F.col("offset") + 1).alias("line_no")
-    return lines.select(
-        "file_id", line_no, "file_name", "line_text", *PERSON, verdict.alias("verdict")
+    return lines.withColumn("outcome", outcome).select(
+        "file_id",
+        (F.col("offset") + 1).alias("line_no"),
+        "file_name",
+        F.when(_is_rejected(), F.col("line_text")).alias("line_text"),
+        *PERSON,
+        "outcome",
     )
 
 
 def loaded_persons(lines: DataFrame) -> DataFrame:
     """The good lines as typed person rows."""
-    return lines.where(F.col("verdict") == _LOADED).select("file_id", "line_no", *PERSON)
+    return lines.where(F.col("outcome") == _LOADED).select("file_id", "line_no", *PERSON)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The bad lines as delivered, each with its `reason`."""
     return lines.where(_is_rejected()).select(
-        "file_id", "line_no", "file_name", "line_text", F.col("verdict").alias("reason")
+        "file_id", "line_no", "file_name", "line_text", F.col("outcome").alias("reason")
     )
 
 
 def file_ledger(lines: DataFrame) -> DataFrame:
     """What each file gave, empty files included."""
-    loaded = F.col("verdict") == _LOADED
+    loaded = F.col("outcome") == _LOADED
     head = loaded & (F.col("person_num") == 1)
     return lines.groupBy("file_id", "file_name").agg(
         F.count_if(loaded).alias("loaded_rows"),
@@ -88,7 +92,7 @@ def file_ledger(lines: DataFrame) -> DataFrame:
 
 
 def _is_rejected() -> Column:
-    return ~F.col("verdict").isin(_LOADED, _SKIPPED)
+    return ~F.col("outcome").isin(_LOADED, _SKIPPED)
 
 
 def _number(text: Column, kind: str) -> Column:

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.errors import SettingsError
-from zonecast.sources.files import child
+from zonecast.sources.files import child, delete_at_exit
 from zonecast.sources.parquet import write_table
 
 
@@ -43,9 +43,12 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a table in the shared folder.
+    """Compute `rows` once, into a table in the shared folder that lasts as long as the run.
 
     Later steps then survive the loss of executors without recomputing it, and Spark knows
     its true size when it decides whether to broadcast it.
     """
-    return write_table(rows, fresh_folder(rows.sparkSession, "scratch"))
+    own_table = fresh_folder(rows.sparkSession, "scratch")
+    stored = write_table(rows, own_table)
+    delete_at_exit(rows.sparkSession, own_table)
+    return stored

@@ -5,14 +5,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.operators import allocation
 from zonecast.operators.households import household_records
-from zonecast.operators.relational import add_up, literal_table, union_parts
+from zonecast.operators.relational import add_up, empty_table, union_parts
+from zonecast.operators.scoring import score
 from zonecast.plans.deliveries import PersonStore
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.sources.files import child, exists
-from zonecast.sources.model_inputs import counted_types
+from zonecast.sources.model_inputs import counted_types, model_input_types
 from zonecast.sources.parquet import write_once
 from zonecast.sources.schemas import ddl
+from zonecast.sources.scratch import materialize
 from zonecast.sources.snapshots import Snapshot, SnapshotStore
 from zonecast.streaming.batches import first_arrivals, fold_into, for_each_batch
 
@@ -28,7 +30,7 @@ def load_files(
 ) -> StreamingQuery:
     """Load person files as they arrive. The store's ledger turns repeats and replays away."""
     if not store.finished_loads():
-        store.load(literal_table(store.spark, [], dict(delivered.dtypes)))
+        store.load(empty_table(store.spark, dict(delivered.dtypes)))
     return for_each_batch(delivered, lambda batch, _: store.load(batch), store.folder, interval)
 
 
@@ -59,7 +61,7 @@ def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """The households that `score_households` has scored so far."""
     path = child(out_dir, SCORES)
     if not exists(spark, path):
-        return literal_table(spark, [], SCORE_COLUMNS)
+        return empty_table(spark, SCORE_COLUMNS)
     return spark.read.schema(ddl(SCORE_COLUMNS)).parquet(path).select(*SCORE_COLUMNS)
 
 
@@ -76,16 +78,24 @@ def keep_zone_totals(
 
     if store.latest() is None:
         with store.draft(None) as first:
-            nothing = literal_table(study.spark, [], counted_types(settings, [settings.totals_key]))
-            publish(first, union_parts([nothing, *map(fixed.add_up, fixed.weighted_blank_rows())]))
+            publish(first, _starting_sums(fixed))
 
     def add(households: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
-        sums = [previous.read(_SUMS), fixed.add_up(fixed.with_weights(households))]
+        sums = [previous.read(_SUMS), fixed.add_up(fixed.score(households))]
         publish(draft, add_up(sums, settings.totals_key))
 
     return fold_into(store, household_records(persons), add, interval)
 
 
+def _starting_sums(study: Study) -> DataFrame:
+    """What the totals hold without any household: nothing, unless blank rows count."""
+    settings = study.settings
+    if not study.blank_rows_count:
+        return empty_table(study.spark, counted_types(settings, [settings.totals_key]))
+    blank = union_parts([empty_table(study.spark, model_input_types(settings)), study.blank_rows])
+    return study.add_up(score(materialize(blank), settings))
+
+
 def _with_fixed_measures(study: Study, out_dir: str) -> Study:
     """The study with its location measures stored, so that a restart scores by the same ones."""
     spark = study.spark

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.operators.landuse import block_population, zone_population
-from zonecast.operators.relational import add_up, literal_table, replace_rows, skew_join
+from zonecast.operators.relational import add_up, empty_table, replace_rows, skew_join
 from zonecast.operators.updates import daily_counts
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.sources.snapshots import Snapshot, SnapshotStore
@@ -49,7 +49,7 @@ def keep_daily_counts(
     """Keep the feed's counts per day current. The stream's state turns repeats away."""
     if store.latest() is None:
         with store.draft(None) as first:
-            nothing = literal_table(store.spark, [], dict(updates.dtypes))
+            nothing = empty_table(store.spark, dict(updates.dtypes))
             first.write(DAILY_COUNTS, daily_counts(nothing, lookup))
 
     def add(batch: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
