@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, frame, rows_of, run_sql, session_options
 from zonecast import Settings, Study
 from zonecast.jobs import accessibility, accessibility_sql, reports, reports_sql
+from zonecast.jobs.skims_sql import ROAD_SKIM_COMPOSITE
+from zonecast.modes import ROAD
 from zonecast.operators import allocation
+from zonecast.operators.joins import crowded_keys, salted_join, skew_join
 from zonecast.operators.ranking import numbered, running_total
-from zonecast.operators.relational import skew_join
 
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,6 +54,27 @@ def test_a_crowded_key_is_split_even_between_aggregations_on_it(cluster, plan_of
     assert "skew=true" in plan and "skew=true" not in plain_plan
 
 
+def test_crowded_and_null_keys_are_salted_without_adaptive_execution(cluster):
+    block = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END").alias("block_id")
+    homes = cluster.range(30_000).select(F.col("id").alias("hid"), block)
+    pieces = cluster.range(600).select((F.col("id") % 400).alias("block_id"), "id")
+
+    with session_options(cluster, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(homes, pieces, "block_id", crowded_keys(homes, "block_id"), "left")
+        tasks = joined.select(F.spark_partition_id().alias("task")).toPandas().task
+        assert_same_table(joined, homes.join(pieces, "block_id", "left").select(joined.columns))
+    assert tasks.value_counts(normalize=True).max() < 0.15
+
+
+def test_a_region_too_large_to_broadcast_gives_the_same_results(cluster, awkward, monkeypatch):
+    monkeypatch.setattr("zonecast.plans.study.MAX_BROADCAST_ZONES", 3)
+    study = Study.open(cluster, awkward)
+
+    assert_same_table(study.composite(ROAD), run_sql(awkward, ROAD_SKIM_COMPOSITE))
+    expected = run_sql(awkward, accessibility_sql.EMPLOYMENT_ACCESSIBILITY)
+    assert_same_table(study.accessibility, expected)
+
+
 def test_text_keys_join_and_null_keys_never_match(spark):
     homes = frame(spark, "block string, hid int", [("a", 1), (None, 2), ("A", 3)])
     lookup = frame(spark, "id string, taz int", [("a", 10), (None, 20)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.basics import is_positive, or_zero
 from zonecast.functions.categories import capped_class
-from zonecast.operators.relational import skew_join
+from zonecast.operators.joins import CrowdedKeys, salted_join, skew_join
 from zonecast.sources.scratch import materialize
 
 # Each effect is a mean residual, shrunk as if this many average households had been added.
@@ -16,7 +16,9 @@ _PRIOR_HOUSEHOLDS = {"worker_group": 0, "size_group": 25, "blockgroup_id": 25}
 _LOG_LIMIT = math.floor(math.log(sys.float_info.max)) - 1
 
 
-def predict_income(households: DataFrame, may_train: Column) -> DataFrame:
+def predict_income(
+    households: DataFrame, may_train: Column, crowded: CrowdedKeys | None = None
+) -> DataFrame:
     """Add `predicted_inc`, learnt from the positive incomes of the rows where `may_train` holds.
 
     Log income is the overall mean plus effects of workers, size and block group, each fitted
@@ -38,8 +40,8 @@ def predict_income(households: DataFrame, may_train: Column) -> DataFrame:
     for key, prior in _PRIOR_HOUSEHOLDS.items():
         effect = (F.sum("residual") / (F.sum("size") + prior)).alias("effect")
         effects = materialize(groups.groupBy(key).agg(effect))
-        groups = _shift(groups, effects, key, "residual", -F.col("size"))
-        rows = _shift(rows, effects, key, "log_income", F.lit(1))
+        groups = _shift(skew_join(groups, effects, key, "left"), "residual", -F.col("size"))
+        rows = _shift(salted_join(rows, effects, key, crowded, "left"), "log_income", F.lit(1))
 
     log_income = F.col("log_income")
     representable = F.signum(log_income) * F.least(F.abs(log_income), F.lit(_LOG_LIMIT))
@@ -50,6 +52,5 @@ def _group(count: str, top: int) -> Column:
     return F.coalesce(capped_class(count, top).cast("string"), F.lit("unknown"))
 
 
-def _shift(rows: DataFrame, effects: DataFrame, key: str, name: str, times: Column) -> DataFrame:
-    joined = skew_join(rows, effects, key, "left")
-    return joined.withColumn(name, F.col(name) + times * or_zero("effect")).drop("effect")
+def _shift(rows: DataFrame, name: str, times: Column) -> DataFrame:
+    return rows.withColumn(name, F.col(name) + times * or_zero("effect")).drop("effect")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.basics import or_zero
-from zonecast.operators.relational import skew_join
+from zonecast.operators.joins import skew_join
 
 
 def rake(

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from zonecast.estimation import newton
 from zonecast.estimation.likelihoods import poisson
 from zonecast.functions.basics import array_literal, column, is_finite
-from zonecast.operators.relational import literal_table, skew_join
+from zonecast.operators.joins import skew_join
+from zonecast.operators.relational import literal_table
 from zonecast.sources.scratch import materialize
 from zonecast.specification import Specification, Term
 

@@ -10,7 +10,7 @@ from zonecast.estimation.area_types import area_types
 from zonecast.estimation.choice import ChoiceModel
 from zonecast.estimation.income import predict_income
 from zonecast.functions.categories import below_flag, flagged_class
-from zonecast.operators.households import category_flags, each_once, is_surveyed, with_zone
+from zonecast.operators.households import category_flags, each_once, is_surveyed
 from zonecast.operators.relational import empty_table, literal_table
 from zonecast.operators.scoring import prepare
 from zonecast.plans.study import Study
@@ -54,7 +54,7 @@ def fit_regional_models(
     """Fit a small model for each planning region, to see whether one specification suits all."""
     study = Study.open(spark, data_dir, settings)
     zones = study.zones("rpa").dropna().join(study.density, "taz")
-    households = with_zone(study.surveyed, study.lookup, zones).withColumn(
+    households = study.place(study.surveyed, zones).withColumn(
         "dum_income", below_flag("hh_inc", settings.low_income_cutoff)
     )
     training = regression.with_finite_terms(households, REGIONAL_TERMS)
@@ -151,7 +151,7 @@ def survey_raking(
 
     def classified(households: DataFrame) -> DataFrame:
         known = households.withColumns(classes).dropna(subset=list(classes))
-        return with_zone(known, study.lookup, study.zones("rpa").dropna())
+        return study.place(known, study.zones("rpa").dropna())
 
     population = classified(each_once(study.households))
     return raking.rake(population, classified(study.surveyed), list(classes), sweeps)
@@ -164,8 +164,8 @@ def impute_income(
 
     Households whose `hid` divides by `hold_out` do not train, so they show the model's accuracy.
     """
-    households = each_once(Study.open(spark, data_dir, settings).households)
-    return predict_income(households, may_train=F.col("hid") % hold_out != 0).select(
+    study, may_train = Study.open(spark, data_dir, settings), F.col("hid") % hold_out != 0
+    return predict_income(each_once(study.households), may_train, study.crowded).select(
         "hid",
         "hh_inc",
         "predicted_inc",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.basics import is_finite
 from zonecast.operators import profiling, rosters
-from zonecast.operators.households import category_totals, with_zone
+from zonecast.operators.households import category_totals
 from zonecast.plans.deliveries import PersonStore
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.plans.study import Study
@@ -111,7 +111,7 @@ def income_break_quantiles(
     """Estimate household income quartiles per planning region, for choosing income breaks."""
     study = Study.open(spark, data_dir, settings)
     earning = study.households.where(is_finite("hh_inc") & (F.col("hh_inc") >= 0))
-    incomes = with_zone(earning, study.lookup, study.zones("rpa").dropna()).select(
+    incomes = study.place(earning, study.zones("rpa").dropna()).select(
         "rpa", F.col("hh_inc").alias("income_break")
     )
     return profiling.approximate_percentiles(

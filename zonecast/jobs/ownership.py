@@ -56,7 +56,7 @@ def split_households(
 ) -> DataFrame:
     """Write the household results: one row per block piece, with counts weighted by its area."""
     study = Study.open(spark, data_dir, settings)
-    return write_csv(study.split(study.scored), output_path(spark, out_dir, runs.RESULTS_FILE))
+    return write_csv(study.results, output_path(spark, out_dir, runs.RESULTS_FILE))
 
 
 def zone_totals(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.operators import diagnostics, profiling, reports, sampling
-from zonecast.operators.households import each_once, with_zone
+from zonecast.operators.households import each_once
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.model_inputs import model_input_types
@@ -126,7 +126,7 @@ def sampled_vehicle_shares(
 ) -> DataFrame:
     """Score and write a sample of each zone's households, and expand it to regional shares."""
     study = Study.open(spark, data_dir, settings)
-    population = with_zone(each_once(study.households), study.lookup, study.region)
+    population = study.place(each_once(study.households), study.region)
     drawn = sampling.draw_sample(population, one_in, seed).drop("taz")
     sample = write_table(study.score(drawn), output_path(spark, out_dir, SAMPLE_TABLE))
     return sampling.expanded_shares(sample, settings.top_vehicle_class)

@@ -72,11 +72,13 @@ def model_run(
     if specification is not None:
         settings = replace(settings, specification=specification)
     study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
+    crowded = None
     if model_inputs is None:
         study.require_model_columns()
         model_inputs = child(folder, runs.MODEL_INPUTS_FILE)
         write_csv(study.features, model_inputs)
-    results = runs.apply_model(study, model_inputs, folder)
+        crowded = study.crowded
+    results = runs.apply_model(study, model_inputs, folder, crowded=crowded)
     key = settings.totals_key
     report = results.households.groupBy(key).agg(
         F.count("*").alias("result_rows"),

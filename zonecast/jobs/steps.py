@@ -10,8 +10,9 @@ from zonecast.functions.landuse import FOUR_WAY_KINDS, INTERSECTION_KINDS, inter
 from zonecast.functions.travel import reach_flags
 from zonecast.modes import MODES, PAIR, ROAD, TRANSIT
 from zonecast.operators import accessibility, allocation, landuse, scoring, skims
-from zonecast.operators.households import empty_zones, with_zone
-from zonecast.operators.relational import skew_join, union_parts
+from zonecast.operators.households import empty_zones
+from zonecast.operators.joins import salted_join
+from zonecast.operators.relational import union_parts
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources import person_files
@@ -74,7 +75,7 @@ def export_travel_times(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write the peak and average times of both modes, statewide, as one table of cells."""
-    times = Study.open(spark, data_dir, settings).travel_times
+    times = Study.open(spark, data_dir, settings).average_times(*MODES)
     return write_table(times, output_path(spark, out_dir, "travel_times.parquet"))
 
 
@@ -261,7 +262,8 @@ def household_zones(
 ) -> DataFrame:
     """Show each household's whole-block zone, null where it has none."""
     study = Study.open(spark, data_dir, settings)
-    return skew_join(study.households.select("hid", "block_id"), study.lookup, "block_id", "left")
+    homes = study.households.select("hid", "block_id")
+    return salted_join(homes, study.lookup, "block_id", study.crowded, "left")
 
 
 def household_streets(
@@ -270,7 +272,7 @@ def household_streets(
     """Show the street connectivity of each household's block group, null where it is unknown."""
     study = Study.open(spark, data_dir, settings)
     homes = study.households.select("hid", "blockgroup_id")
-    return skew_join(homes, study.streets, "blockgroup_id", "left")
+    return salted_join(homes, study.streets, "blockgroup_id", study.crowded, "left")
 
 
 def household_accessibility(
@@ -279,9 +281,7 @@ def household_accessibility(
     """Show the accessibility of each household of the region, and of zones without any."""
     study = Study.open(spark, data_dir, settings)
     homes, shares = study.households.select("hid", "block_id"), materialize(study.accessibility)
-    return union_parts(
-        [with_zone(homes, study.lookup, shares), empty_zones(shares, homes, study.lookup)]
-    )
+    return union_parts([study.place(homes, shares), empty_zones(shares, homes, study.lookup)])
 
 
 def household_density(
@@ -290,7 +290,7 @@ def household_density(
     """Show the density around each household of the region, null where its zone has none."""
     study = Study.open(spark, data_dir, settings)
     zones = study.region.join(study.density, "taz", "left")
-    return with_zone(study.households.select("hid", "block_id"), study.lookup, zones)
+    return study.place(study.households.select("hid", "block_id"), zones)
 
 
 def filled_inputs(
@@ -341,7 +341,7 @@ def household_fragments(
 ) -> DataFrame:
     """Pair each scored household with the pieces of its block, before anything is weighted."""
     study = Study.open(spark, data_dir, settings)
-    pieces = allocation.fragments(study.scored, study.crosswalk, settings.zone_from)
+    pieces = allocation.fragments(study.scored, study.crosswalk, settings.zone_from, study.crowded)
     return pieces.select("hid", "block_id", "taz", "vehicles", "area_fct")
 
 
@@ -350,7 +350,7 @@ def fragment_counts(
 ) -> DataFrame:
     """Show what each fragment adds to the totals of its zone."""
     study = Study.open(spark, data_dir, settings)
-    return study.split(study.scored).select("hid", "taz", *map(column, settings.counted_columns))
+    return study.results.select("hid", "taz", *map(column, settings.counted_columns))
 
 
 def unrounded_totals(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import column, or_zero, total
 from zonecast.functions.travel import decay_weight, is_within, reach_flags
 from zonecast.modes import MODES, PAIR, Metric
-from zonecast.operators.relational import fan_out, skew_join
+from zonecast.operators.joins import skew_join
+from zonecast.operators.relational import fan_out
 from zonecast.operators.skims import by_mode
 
 # For each direction: the end of a cell that holds the jobs, and the end that is measured.

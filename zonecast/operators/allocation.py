@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from zonecast.errors import SettingsError
 from zonecast.functions.basics import column, flag, nan_to_null, total
 from zonecast.operators.crosswalk import zone_shares
+from zonecast.operators.joins import CrowdedKeys, salted_join
 from zonecast.operators.ranking import numbered
-from zonecast.operators.relational import fan_out, skew_join
+from zonecast.operators.relational import fan_out
 
 _RANKS_PER_PAGE = 1024
 
@@ -19,7 +20,12 @@ def summed_factors(crosswalk: DataFrame, by: Sequence[str]) -> DataFrame:
     return crosswalk.groupBy(*by).agg(total(nan_to_null("area_fct")).alias("area_fct"))
 
 
-def fragments(scored: DataFrame, crosswalk: DataFrame, zone_from: str = "household") -> DataFrame:
+def fragments(
+    scored: DataFrame,
+    crosswalk: DataFrame,
+    zone_from: str = "household",
+    crowded: CrowdedKeys | None = None,
+) -> DataFrame:
     """One row per household and piece of its block, with the piece's `area_fct`.
 
     With `zone_from="household"` a fragment stays in the household's whole-block zone; with
@@ -28,7 +34,7 @@ def fragments(scored: DataFrame, crosswalk: DataFrame, zone_from: str = "househo
     pieces = crosswalk.select(
         "block_id", nan_to_null("area_fct").alias("area_fct"), F.col("taz").alias("piece_taz")
     )
-    joined = skew_join(scored, pieces, "block_id")
+    joined = salted_join(scored, pieces, "block_id", crowded)
     if zone_from == "crosswalk":
         joined = joined.withColumn("taz", F.col("piece_taz"))
     return joined.drop("piece_taz")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.travel import decay_weight, is_within
 from zonecast.modes import PAIR
 from zonecast.operators.accessibility import reachable_jobs
-from zonecast.operators.relational import skew_join
+from zonecast.operators.joins import skew_join
 from zonecast.sources.scratch import materialize
 
 _SWEEPS_PER_PLAN = 3

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.basics import holds, is_positive, nan_to_null, or_zero, total
-from zonecast.operators.relational import skew_join, union_parts
+from zonecast.operators.joins import skew_join
+from zonecast.operators.relational import union_parts
 
 FACTOR_SUM_TOLERANCE = 0.000001
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.basics import is_positive, nan_to_null
 from zonecast.modes import MATRIX, PAIR
-from zonecast.operators.relational import skew_join, union_parts
+from zonecast.operators.joins import skew_join
+from zonecast.operators.relational import union_parts
 from zonecast.sources.scratch import materialize
 
 _CELL = [*MATRIX, *PAIR]

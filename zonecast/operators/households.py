@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.basics import column, holds, nan_to_null
 from zonecast.functions.categories import band_flags, below_flag, count_flags, flagged_class
-from zonecast.operators.relational import skew_join
+from zonecast.operators.joins import CrowdedKeys, salted_join, skew_join
 from zonecast.settings import Settings
 
 
@@ -25,13 +25,15 @@ def is_surveyed() -> Column:
     return holds(F.col("survey_vehicles") >= 0)
 
 
-def with_zone(households: DataFrame, lookup: DataFrame, zones: DataFrame) -> DataFrame:
+def with_zone(
+    households: DataFrame, lookup: DataFrame, zones: DataFrame, crowded: CrowdedKeys | None = None
+) -> DataFrame:
     """The households that live in one of `zones`, with its `taz` and its other columns.
 
     The zones are attached to the block lookup first, so that the households, by far the
     largest table, meet a single join.
     """
-    return skew_join(households, skew_join(lookup, zones, "taz"), "block_id")
+    return salted_join(households, skew_join(lookup, zones, "taz"), "block_id", crowded)
 
 
 def income_band(settings: Settings) -> Column:
@@ -56,17 +58,18 @@ def locate(
     streets: DataFrame,
     zone_measures: DataFrame,
     settings: Settings,
+    crowded: CrowdedKeys | None = None,
 ) -> DataFrame:
     """Model inputs of the households that live in one of the measured zones.
 
     Further columns of any input are carried along.
     """
     flags = category_flags(settings)
-    with_streets = skew_join(households, streets, "blockgroup_id", "left")
+    with_streets = salted_join(households, streets, "blockgroup_id", crowded, "left")
     names = dict.fromkeys(
         [*households.columns, *lookup.columns, *flags, *streets.columns, *zone_measures.columns]
     )
-    return with_zone(with_streets, lookup, zone_measures).select(
+    return with_zone(with_streets, lookup, zone_measures, crowded).select(
         [flags[name].alias(name) if name in flags else column(name) for name in names]
     )
 

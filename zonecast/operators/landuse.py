@@ -11,7 +11,7 @@ from zonecast.functions.landuse import (
     intersections,
     job_population_balance,
 )
-from zonecast.operators.relational import skew_join
+from zonecast.operators.joins import skew_join
 
 POPULATION_COUNTS = ("households", "hh_pop", "hh_workers")
 

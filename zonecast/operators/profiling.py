@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.basics import column, holds, is_finite, nan_to_null
-from zonecast.operators.relational import fan_out, literal_table, skew_join, union_parts
+from zonecast.operators.joins import skew_join
+from zonecast.operators.relational import fan_out, literal_table, union_parts
 
 # Percentiles are off by at most 1/5000 in rank.
 PERCENTILE_ACCURACY = 5000

@@ -1,4 +1,4 @@
-"""General building blocks: joins on crowded keys, unions and small literal tables."""
+"""General building blocks: unions, small literal tables and merges of stored sums."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -12,34 +12,6 @@ from zonecast.functions.basics import total
 from zonecast.sources.schemas import ddl
 
 
-def skew_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str | Sequence[str] | Mapping[str, str],
-    how: str = "inner",
-) -> DataFrame:
-    """An equi-join in which one key may hold any share of `facts`.
-
-    `on` names the key columns, or maps those of `facts` to those of `dimension`. The result
-    has the columns of `facts`, then the other columns of `dimension`. Null keys never match.
-
-    Nothing is broadcast by hint: Spark broadcasts a side that it finds small enough. Otherwise
-    adaptive execution cuts a crowded key's partition into as many tasks as its size calls for,
-    but only if the join shares its partitioning with no neighbouring join or aggregation. So
-    the join runs on private copies of the keys, which the optimizer cannot trace to the
-    originals.
-    """
-    names = [on] if isinstance(on, str) else list(on)
-    partners = list(on.values()) if isinstance(on, Mapping) else names
-    copies = [f"_join_{name}" for name in names]
-
-    def with_copies(side: DataFrame, keys: list[str]) -> DataFrame:
-        return side.withColumns({copy: F.greatest(key, key) for copy, key in zip(copies, keys)})
-
-    attributes = with_copies(dimension, partners).drop(*partners)
-    return with_copies(facts, names).join(attributes, copies, how).drop(*copies)
-
-
 def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats. Columns that a part lacks are null."""
     return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)

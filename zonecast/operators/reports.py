@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import column, total
 from zonecast.functions.categories import flagged_class
 from zonecast.operators.households import income_band
+from zonecast.operators.joins import skew_join
 from zonecast.operators.ranking import lower_median, running_total
-from zonecast.operators.relational import fan_out, skew_join
+from zonecast.operators.relational import fan_out
 from zonecast.settings import Settings
 
 

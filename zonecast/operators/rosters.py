@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.basics import nan_to_null, total
-from zonecast.operators.relational import skew_join
+from zonecast.operators.joins import skew_join
 from zonecast.sources.schemas import HOUSEHOLD_VALUES
 from zonecast.sources.scratch import materialize
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import is_positive, nan_to_null, total
 from zonecast.functions.travel import peak_time
 from zonecast.modes import MATRIX, PAIR, Mode
+from zonecast.operators.joins import skew_join
 from zonecast.operators.profiling import approximate_percentiles
-from zonecast.operators.relational import fan_out, skew_join
+from zonecast.operators.relational import fan_out
 from zonecast.operators.skims import by_mode
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import nan_to_null
 from zonecast.functions.travel import peak_average
 from zonecast.modes import MODES, PAIR, PEAKS, Mode
+from zonecast.operators.joins import skew_join
 from zonecast.operators.ranking import numbered
-from zonecast.operators.relational import fan_out, skew_join
+from zonecast.operators.relational import fan_out
 
 POSITIONS = ("row_pos", "col_pos")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import InputError
-from zonecast.operators.relational import skew_join
+from zonecast.operators.joins import skew_join
 from zonecast.session import together
 from zonecast.sources import files, person_files
 from zonecast.sources.parquet import write_table

@@ -12,7 +12,8 @@ from zonecast.modes import MODES
 from zonecast.operators import allocation, skims
 from zonecast.operators.accessibility import employment_accessibility
 from zonecast.operators.households import household_records
-from zonecast.operators.relational import empty_table, skew_join, union_parts
+from zonecast.operators.joins import skew_join
+from zonecast.operators.relational import empty_table, union_parts
 from zonecast.plans.deliveries import PersonStore
 from zonecast.plans.runs import TOTALS_FILE, write_totals
 from zonecast.plans.study import Study

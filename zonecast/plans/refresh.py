@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from zonecast.errors import SettingsError
-from zonecast.operators.relational import replace_rows, skew_join, union_parts
+from zonecast.operators.joins import skew_join
+from zonecast.operators.relational import replace_rows, union_parts
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.plans.study import Study
 from zonecast.session import together
@@ -14,7 +15,7 @@ from zonecast.sources.snapshots import Snapshot
 TOTALS = "zone_totals"
 CHANGED_ZONES = "changed_zones"
 
-_INDEPENDENT_OF_HOUSEHOLDS = ("zone_attributes", "streets", "crosswalk", "blank_rows_count")
+_SHARED_BY_BATCHES = ("zone_attributes", "streets", "crosswalk", "crowded", "blank_rows_count")
 
 
 def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) -> DataFrame:
@@ -34,8 +35,7 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
         lambda: write_once(spark, child(out_dir, "accessibility"), lambda: study.accessibility),
         lambda: write_once(spark, child(out_dir, "block_zones"), both_maps.dropna().distinct),
     )
-    unaffected = {step: getattr(study, step) for step in _INDEPENDENT_OF_HOUSEHOLDS}
-    fixed = study.using(accessibility=accessibility, **unaffected)
+    fixed = study.using(accessibility=accessibility, **study.build(*_SHARED_BY_BATCHES))
     if store.snapshots.latest() is None:
         with store.snapshots.draft(None) as first:
             first.write(TOTALS, fixed.using(households=store.starting).totals)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from zonecast.errors import InputError
 from zonecast.modes import MODES, PAIR, Mode
 from zonecast.operators import scoring
+from zonecast.operators.joins import CrowdedKeys
 from zonecast.operators.relational import union_parts
 from zonecast.plans.study import Study
 from zonecast.session import together
@@ -92,14 +93,7 @@ def export_skims(study: Study, out_dir: str, modes: Sequence[Mode] = MODES) -> l
 
 def require_land_use_inputs(study: Study) -> None:
     """Open every land-use input, so that a missing file or column shows before any work."""
-    together(
-        study.spark,
-        lambda: study.jobs,
-        lambda: study.zone_attributes,
-        lambda: study.population,
-        lambda: study.streets,
-        lambda: study.lookup,
-    )
+    study.build("jobs", "zone_attributes", "population", "streets", "lookup")
 
 
 def preprocess(study: Study, skim_dir: str, out_dir: str) -> Preprocessed:
@@ -122,16 +116,18 @@ def apply_model(
     model_inputs: str,
     out_dir: str,
     rule: scoring.ScoringRule = scoring.rounded_mean_rule,
+    crowded: CrowdedKeys | None = None,
 ) -> ModelResults:
-    """Score the stored model-input CSV and write the results."""
+    """Score the stored model-input CSV and write the results. Needs no input but the crosswalk."""
     required = ("hid", "block_id", "taz", study.settings.totals_key)
     features = read_model_inputs(study.spark, model_inputs, study.settings, required)
-    return write_results(study, scoring.score(features, study.settings, rule), out_dir)
+    scored = scoring.score(features, study.settings, rule)
+    return write_results(study.using(crowded=crowded), scored, out_dir)
 
 
 def write_results(study: Study, scored: DataFrame, out_dir: str) -> ModelResults:
     """Write scored households, split by area, and their totals if the settings ask for them."""
-    split = partial(write_csv, study.split(scored), child(out_dir, RESULTS_FILE))
+    split = partial(write_csv, study.split(scored, study.crowded), child(out_dir, RESULTS_FILE))
     totals_path = child(out_dir, TOTALS_FILE)
     if study.settings.aggregate:
         totals = partial(write_totals, study.using(sums=study.add_up(scored)), totals_path)
@@ -195,7 +191,7 @@ def _stages(study: Study, out_dir: str) -> list[Stage]:
         ),
         Stage(
             "model",
-            lambda: apply_model(study, model_inputs, out_dir),
+            lambda: apply_model(study, model_inputs, out_dir, crowded=study.crowded),
             settings=all_settings,
             inputs=[model_inputs, *delivered("block_crosswalk")],
             outputs=stored(RESULTS_FILE, *totals),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from zonecast.errors import SettingsError
 from zonecast.modes import MODES, PAIR, Mode
 from zonecast.operators import accessibility, allocation, households, landuse, scoring, skims
+from zonecast.operators.joins import CrowdedKeys, crowded_keys
 from zonecast.operators.relational import union_parts
 from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
@@ -18,6 +20,8 @@ from zonecast.sources.model_inputs import model_input_types
 from zonecast.sources.schemas import PERSON
 from zonecast.sources.scratch import materialize
 
+MAX_BROADCAST_ZONES = 1_000_000
+
 
 class Study:
     """Wires the operators together; each step is a DataFrame that is built on first use.
@@ -30,7 +34,7 @@ class Study:
         self.spark = inputs.spark
         self.inputs = inputs
         self.settings = settings
-        self._replaced: dict[str, DataFrame | bool] = {}
+        self._replaced: dict[str, Any] = {}
 
     @classmethod
     def open(
@@ -41,7 +45,7 @@ class Study:
             raise SettingsError("settings are missing; make them with Settings or load_settings")
         return cls(InputFolder(spark, data_dir, settings.files), settings)
 
-    def using(self, **steps: DataFrame | bool) -> Study:
+    def using(self, **steps: Any) -> Study:
         """A study in which the named steps are the given tables and later steps follow suit."""
         for name in steps:
             if not isinstance(getattr(Study, name, None), cached_property):
@@ -51,6 +55,11 @@ class Study:
         vars(other).update(other._replaced)
         return other
 
+    def build(self, *steps: str) -> dict[str, Any]:
+        """Build steps side by side, which also opens and checks the inputs behind them."""
+        built = together(self.spark, *(partial(getattr, self, step) for step in steps))
+        return dict(zip(steps, built))
+
     def require_model_columns(self) -> None:
         """Reject a specification that needs a column which preprocessing does not make."""
         self.settings.specification.require_columns(model_input_types(self.settings))
@@ -117,18 +126,26 @@ class Study:
         """Peak-averaged times of the modes between all zones."""
         return skims.composite(self.scenario_cells(*modes), modes, self.settings.missing_times)
 
+    @cached_property
+    def region_is_small(self) -> bool:
+        """Whether the ids of the region's zones may be broadcast."""
+        return self.region.count() <= MAX_BROADCAST_ZONES
+
     def composite(self, *modes: Mode) -> DataFrame:
         """Peak-averaged times within the region.
 
-        Spark moves the cut ahead of the averaging when it can broadcast the region's zones.
-        Otherwise the cut needs shuffles, and is cheaper on the fewer averaged rows.
+        A small region is cut out of the stored cells as they are read. A large one takes
+        shuffles to cut out, which are cheaper on the fewer averaged rows.
         """
-        return skims.within_zones(self.average_times(*modes), self.region)
+        if not self.region_is_small:
+            return skims.within_zones(self.average_times(*modes), self.region)
+        cells = skims.within_zones(self.scenario_cells(*modes), F.broadcast(self.region))
+        return skims.composite(cells, modes, self.settings.missing_times)
 
     @cached_property
     def travel_times(self) -> DataFrame:
-        """The road and transit times behind the accessibility measures."""
-        return self.average_times(*MODES)
+        """The times behind the accessibility measures, cut to the region only if that is cheap."""
+        return self.composite(*MODES) if self.region_is_small else self.average_times(*MODES)
 
     @cached_property
     def accessibility(self) -> DataFrame:
@@ -198,8 +215,8 @@ class Study:
 
     def measure_zones(self) -> DataFrame:
         """Accessibility and density of the region's zones."""
-        shares, density = together(self.spark, lambda: self.accessibility, lambda: self.density)
-        return shares.join(density, "taz", "left")
+        self.build("accessibility", "density")
+        return self.accessibility.join(self.density, "taz", "left")
 
     @cached_property
     def zone_measures(self) -> DataFrame:
@@ -208,10 +225,22 @@ class Study:
 
     # Model inputs, scores and totals
 
+    @cached_property
+    def crowded(self) -> CrowdedKeys:
+        """The blocks and block groups whose households are salted in joins."""
+        return crowded_keys(self.households, "block_id", "blockgroup_id")
+
+    def place(self, records: DataFrame, zones: DataFrame) -> DataFrame:
+        """Those of the household `records` that live in one of `zones`, with its columns."""
+        return households.with_zone(records, self.lookup, zones, self.crowded)
+
     def locate(self, records: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
         """Model inputs of those of the household `records` that live in the region."""
+        self.build("zone_measures", "crowded", "streets", "lookup")
         lookup = self.lookup if lookup is None else lookup
-        return households.locate(records, lookup, self.streets, self.zone_measures, self.settings)
+        return households.locate(
+            records, lookup, self.streets, self.zone_measures, self.settings, self.crowded
+        )
 
     def score(self, records: DataFrame) -> DataFrame:
         """Predictions for those of the household `records` that live in the region."""
@@ -232,11 +261,16 @@ class Study:
         """The zero-filled model inputs with their predicted vehicles."""
         return scoring.score(self.features, self.settings)
 
-    def split(self, scored: DataFrame) -> DataFrame:
-        """One row per scored household and piece of its block, with weighted counts."""
-        pieces = allocation.fragments(scored, self.crosswalk, self.settings.zone_from)
+    def split(self, scored: DataFrame, crowded: CrowdedKeys | None = None) -> DataFrame:
+        """One row per scored row and piece of its block, with weighted counts."""
+        pieces = allocation.fragments(scored, self.crosswalk, self.settings.zone_from, crowded)
         return allocation.weigh(pieces, self.settings.counted_columns)
 
+    @cached_property
+    def results(self) -> DataFrame:
+        """The household results: the scored model inputs, split by area."""
+        return self.split(self.scored, self.crowded)
+
     @cached_property
     def blank_rows_count(self) -> bool:
         """Whether a block has the id 0 that blank rows are filled with, so that they are split.
@@ -254,7 +288,7 @@ class Study:
         """
         if self.settings.zone_from == "crosswalk" or self.blank_rows_count:
             pieces = allocation.summed_factors(self.crosswalk, ["block_id", "taz"])
-            return allocation.fragments(self.scored, pieces, self.settings.zone_from)
+            return allocation.fragments(self.scored, pieces, self.settings.zone_from, self.crowded)
         weights = allocation.summed_factors(self.crosswalk, ["block_id"])
         located = self.locate(self.households, self.lookup.join(weights, "block_id"))
         return scoring.score(located, self.settings)

@@ -18,11 +18,6 @@ STARTUP_OPTIONS = {
 }
 
 TUNING_DEFAULTS = {
-    # A shuffled household takes about a dozen bytes, so Spark's own limits would leave a task
-    # with twenty million of a crowded block before splitting it.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The JVM interprets methods beyond this size, so Spark should not fuse a stage into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The plan is described anew after every adaptive stage; the short form is much cheaper.

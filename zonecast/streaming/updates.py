@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonecast.operators.joins import skew_join
 from zonecast.operators.landuse import block_population, zone_population
-from zonecast.operators.relational import add_up, empty_table, replace_rows, skew_join
+from zonecast.operators.relational import add_up, empty_table, replace_rows
 from zonecast.operators.updates import daily_counts
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.sources.snapshots import Snapshot, SnapshotStore
