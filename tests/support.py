@@ -1,5 +1,6 @@
 """Helpers for building small inputs and for comparing results."""
 
+import csv
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -55,6 +56,12 @@ def write_inputs(folder: Path, **tables: Sequence[Sequence]) -> str:
     return str(folder)
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The lines of a written CSV table, in the order of its part files."""
+    parts = sorted(folder.glob("part-*"))
+    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

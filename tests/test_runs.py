@@ -1,14 +1,12 @@
 """Staged runs: their files, their checks and their restarts."""
 
-import csv
 from dataclasses import replace
-from pathlib import Path
 
 import pyarrow.csv
 import pytest
 
 from tests import samples
-from tests.support import arrow_table, assert_same_table, rows_of, run_sql, write_inputs
+from tests.support import arrow_table, assert_same_table, csv_rows, rows_of, run_sql, write_inputs
 from zonecast import InputError, Settings, SettingsError, Specification, SpecificationError, Study
 from zonecast.jobs import runs as jobs
 from zonecast.jobs import runs_sql
@@ -19,11 +17,6 @@ from zonecast.sources.schemas import TABLES
 ALWAYS_FOUR = Settings(specification=Specification(intercept=1.5))
 
 
-def csv_rows(folder: Path) -> list[dict[str, str]]:
-    parts = sorted(folder.glob("part-*"))
-    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-
-
 def stop(*_):
     raise InterruptedError
 

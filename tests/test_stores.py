@@ -5,7 +5,7 @@ import pytest
 from tests import samples
 from tests.samples import PERSON_HEADER, day
 from tests.support import assert_same_table, frame, rows_of, run_sql, write_inputs
-from zonecast import Study
+from zonecast import Settings, SettingsError, Study
 from zonecast.jobs import households, ownership
 from zonecast.jobs.households_sql import HOUSEHOLD_UPDATES_MERGE
 from zonecast.jobs.ownership_sql import ZONE_TOTALS_REFRESH
@@ -73,7 +73,7 @@ def test_a_later_run_takes_in_only_a_feed_that_has_grown(spark, tmp_path):
     assert 1 not in merged(removal)
     assert 1 not in merged(removal, older_but_late)
     merged(removal, older_but_late)
-    assert SnapshotStore(spark, str(tmp_path / "out")).latest().number == 1
+    assert SnapshotStore(spark, str(tmp_path / "out" / households.MERGE_STORE)).latest().number == 1
     assert merged(removal, older_but_late, backdated_delivery)[99] == 3
 
 
@@ -90,10 +90,12 @@ def test_refresh_survives_a_stop_rescores_neighbours_and_drops_emptied_zones(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "replace_rows", stop_at_call(2, refresh.replace_rows))
         ownership.zone_totals_refresh(spark, data, out, batches=2)
-    halfway = SnapshotStore(spark, str(out))
+    halfway = SnapshotStore(spark, str(out / ownership.REFRESH_STORE))
     assert rows_of(halfway.read(refresh.CHANGED_ZONES)) == [(10,)]
     assert rows_of(halfway.read(refresh.TOTALS), "taz", "hh_veh0") == [(10, 3), (20, 2)]
 
     totals = ownership.zone_totals_refresh(spark, data, out, batches=2)
     assert rows_of(totals, "taz") == [(10,)]
     assert_same_table(totals, run_sql(data, ZONE_TOTALS_REFRESH))
+    with pytest.raises(SettingsError, match="started with other .'low_income_cutoff'."):
+        ownership.zone_totals_refresh(spark, data, out, Settings(low_income_cutoff=1))

@@ -11,6 +11,7 @@ from tests import samples
 from tests.support import assert_same_table, rows_of, run_sql, session_options, write_inputs
 from zonecast import Settings, Study
 from zonecast.jobs import streams, streams_sql
+from zonecast.plans.deliveries import PersonStore
 from zonecast.sources.schemas import PERSON
 from zonecast.sources.snapshots import SnapshotStore
 from zonecast.streaming import persons
@@ -34,13 +35,14 @@ class Arrivals:
             order = np.random.default_rng(0).permutation(rows.num_rows)
             for piece in pieces:
                 target = self.folder / f"{table}.parquet" / f"{piece}.parquet"
-                pq.write_table(rows.take(order[piece::3]), target)
+                pq.write_table(rows.take(order[piece::3]), target.with_name("_arriving"))
+                target.with_name("_arriving").rename(target)
         return str(self.folder)
 
 
 def forget_last_commit(out: Path) -> None:
     """As if the stream had stopped just after storing its last batch, which is then replayed."""
-    commits = out / "checkpoint" / "commits"
+    (commits,) = out.rglob("commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -112,3 +114,20 @@ def test_days_are_utc_in_any_session_time_zone(spark, awkward):
     with session_options(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         counts = streams.stream_update_counts(spark, awkward)
         assert_same_table(counts, run_sql(awkward, streams_sql.STREAM_UPDATE_COUNTS))
+
+
+def test_an_endless_stream_picks_up_later_files(spark, awkward, tmp_path):
+    arrivals = Arrivals(awkward, tmp_path / "in", "person_files")
+    store = PersonStore(spark, str(tmp_path / "out"))
+    delivered = Study.open(spark, arrivals.deliver(0)).stream("person_files")
+    query = persons.load_files(delivered, store, interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        arrivals.deliver(1, 2)
+        # The first wait can end on a look at the folder that began before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert_same_table(store.ledger(), run_sql(awkward, streams_sql.STREAM_PERSON_FILES))

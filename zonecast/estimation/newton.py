@@ -65,12 +65,11 @@ def evaluate(
         )
         .groupBy("model", "slot")
         .agg(F.sum("value").alias("value"))
-        .toArrow()
-        .sort_by([("model", "ascending"), ("slot", "ascending")])
+        .groupBy("model")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "value")))["value"])
     )
-    models, starts = np.unique(sums["model"].to_numpy(), return_index=True)
     fits = {}
-    for model, values in zip(models.tolist(), np.split(sums["value"].to_numpy(), starts[1:])):
+    for model, values in sorted(sums.collect()):
         size = len(trials[model])
         (rows, loss), gradient, curvature = np.split(values, [2, 2 + size])
         hessian = curvature.reshape(size, size)

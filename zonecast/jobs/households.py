@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import is_finite
 from zonecast.operators import profiling, rosters
 from zonecast.operators.households import category_totals
-from zonecast.plans.deliveries import PersonStore
+from zonecast.plans.deliveries import PERSON_STORE, PersonStore
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
@@ -18,7 +18,9 @@ from zonecast.sources.parquet import write_table
 from zonecast.sources.schemas import PERSON
 from zonecast.sources.scratch import output_folder, output_path
 
-HOUSEHOLD_TABLE = "households.parquet"
+REBUILT_TABLE = "rebuilt_households.parquet"
+MERGED_TABLE = "merged_households.parquet"
+MERGE_STORE = "household_store"
 
 FINER_CATEGORIES = replace(
     DEFAULT_SETTINGS,
@@ -67,7 +69,7 @@ def household_rebuild(
     """Write exactly one record per household, also where person 1 is missing or repeated."""
     inputs = Study.open(spark, data_dir, settings).inputs
     rebuilt = rosters.rebuild_households(inputs.read("person_records", *PERSON, "is_worker"))
-    return write_table(rebuilt, output_path(spark, out_dir, HOUSEHOLD_TABLE))
+    return write_table(rebuilt, output_path(spark, out_dir, REBUILT_TABLE))
 
 
 def household_attrition(
@@ -89,9 +91,9 @@ def household_updates_merge(
 ) -> DataFrame:
     """Merge additions, revisions and removals into the stored household table."""
     study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
-    store = HouseholdStore(study.households, folder)
+    store = HouseholdStore(study.households, child(folder, MERGE_STORE))
     store.take_in(study.inputs.read("household_updates"), batches)
-    return write_table(store.households(store.snapshots.latest()), child(folder, HOUSEHOLD_TABLE))
+    return write_table(store.households(store.snapshots.latest()), child(folder, MERGED_TABLE))
 
 
 def custom_category_totals(
@@ -129,6 +131,6 @@ def distinct_households_estimate(
 
 
 def _load_deliveries(study: Study, out_dir: str | None) -> PersonStore:
-    store = PersonStore(study.spark, output_folder(study.spark, out_dir))
+    store = PersonStore(study.spark, output_path(study.spark, out_dir, PERSON_STORE))
     store.load(study.person_files)
     return store

@@ -15,6 +15,7 @@ from zonecast.sources.scratch import output_folder, output_path
 
 REALLOCATED_FILE = "zone_totals_reallocated.csv"
 BLOCKGROUP_FILE = "blockgroup_totals.csv"
+REFRESH_STORE = "refreshed_totals"
 
 
 def household_features(
@@ -102,7 +103,7 @@ def zone_totals_refresh(
     """Bring stored zone totals up to date with the household updates, batch by batch."""
     study = Study.open(spark, data_dir, settings)
     feed = study.inputs.read("household_updates")
-    return refresh.refresh_totals(study, feed, output_folder(spark, out_dir), batches)
+    return refresh.refresh_totals(study, feed, output_path(spark, out_dir, REFRESH_STORE), batches)
 
 
 def custom_model_totals(

@@ -1,4 +1,4 @@
-"""Streaming jobs. Each returns the table that it keeps current.
+"""Streaming jobs. Each keeps a table current in its own subfolder of `out_dir`, and returns it.
 
 Without an `interval` a job works off the files that have arrived and ends; run again on the
 same `out_dir`, it goes on from there. With an `interval` such as "1 minute" it keeps running.
@@ -7,12 +7,13 @@ same `out_dir`, it goes on from there. With an `interval` such as "1 minute" it
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.modes import MODES
-from zonecast.plans.deliveries import PersonStore
+from zonecast.plans.deliveries import PERSON_STORE, PersonStore
 from zonecast.plans.household_store import HouseholdStore
+from zonecast.plans.provenance import hold_fixed
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.schemas import PERSON
-from zonecast.sources.scratch import output_folder
+from zonecast.sources.scratch import output_path
 from zonecast.sources.snapshots import SnapshotStore
 from zonecast.streaming import persons, skims, updates
 
@@ -26,7 +27,7 @@ def stream_person_files(
 ) -> DataFrame:
     """Load person files as they are delivered, with a quarantine and a ledger of each file."""
     delivered = Study.open(spark, data_dir, settings).stream("person_files")
-    store = PersonStore(spark, output_folder(spark, out_dir))
+    store = PersonStore(spark, output_path(spark, out_dir, PERSON_STORE))
     persons.load_files(delivered, store, interval).awaitTermination()
     return store.ledger()
 
@@ -39,7 +40,8 @@ def stream_score_households(
     interval: str | None = None,
 ) -> DataFrame:
     """Score households as their person rows arrive, by location measures fixed at the start."""
-    study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
+    study = Study.open(spark, data_dir, settings)
+    folder = output_path(spark, out_dir, "streamed_scores")
     arriving = study.stream("person_records", *PERSON, *settings.extra_columns)
     persons.score_households(arriving, study, folder, interval).awaitTermination()
     return persons.read_scores(spark, folder)
@@ -54,7 +56,7 @@ def stream_zone_totals(
 ) -> DataFrame:
     """Keep running zone totals while a large person file is still arriving."""
     study = Study.open(spark, data_dir, settings)
-    store = SnapshotStore(spark, output_folder(spark, out_dir))
+    store = SnapshotStore(spark, output_path(spark, out_dir, "streamed_totals"))
     arriving = study.stream("person_records", *PERSON, *settings.extra_columns)
     persons.keep_zone_totals(arriving, study, store, interval).awaitTermination()
     return store.read(persons.TOTALS)
@@ -69,7 +71,7 @@ def stream_accessibility(
 ) -> DataFrame:
     """Keep job accessibility current while skim cells arrive, peak by peak and in any order."""
     study = Study.open(spark, data_dir, settings)
-    store = SnapshotStore(spark, output_folder(spark, out_dir))
+    store = SnapshotStore(spark, output_path(spark, out_dir, "streamed_accessibility"))
     cells = {mode: study.stream(mode.table) for mode in MODES}
     skims.keep_accessibility(cells, study, store, interval).awaitTermination()
     return store.read(skims.ACCESSIBILITY)
@@ -84,7 +86,8 @@ def stream_zone_population(
 ) -> DataFrame:
     """Keep each zone's households, people and workers current as households move, come and go."""
     study = Study.open(spark, data_dir, settings)
-    store = HouseholdStore(study.households, output_folder(spark, out_dir))
+    store = HouseholdStore(study.households, output_path(spark, out_dir, "streamed_population"))
+    hold_fixed(study, store.snapshots.folder, "block_crosswalk")
     feed = study.stream("household_updates")
     updates.keep_zone_population(feed, store, study.crosswalk, interval).awaitTermination()
     return store.snapshots.read(updates.POPULATION)
@@ -99,7 +102,7 @@ def stream_update_counts(
 ) -> DataFrame:
     """Monitor the update feed per day: volume, removals, late arrivals and unplaced homes."""
     study = Study.open(spark, data_dir, settings)
-    store = SnapshotStore(spark, output_folder(spark, out_dir))
+    store = SnapshotStore(spark, output_path(spark, out_dir, "streamed_counts"))
     columns = ("update_id", "changed_at", "received_at", "removed", "block_id")
     feed = study.stream("household_updates", *columns)
     updates.keep_daily_counts(feed, study.lookup, store, interval).awaitTermination()

@@ -86,6 +86,7 @@ def allocate_whole(households: DataFrame, crosswalk: DataFrame) -> DataFrame:
     ranked = numbered(homes, order=["hid"], by=["block_id"])
     sizes = ranked.groupBy("block_id").agg(F.count("*").alias("group_size"))
 
+    # This window sees a block's zones, one row each, and never its households.
     in_order = Window.partitionBy("block_id").orderBy("taz")
     whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("area_share")

@@ -25,13 +25,9 @@ def minutes_to_jobs(times: DataFrame, jobs: DataFrame, targets: Sequence[int]) -
     met = (
         running_total(steps, "emp", order=["minutes"], by=trip)
         .withColumn("target_jobs", each_target)
-        .where(F.col("target_jobs").between(F.col("running") - F.col("emp") + 1, F.col("running")))
-        .select(
-            *trip,
-            "target_jobs",
-            F.col("minutes").alias("minutes_needed"),
-            F.col("running").alias("jobs_reached"),
-        )
+        .where(F.col("running") >= F.col("target_jobs"))
+        .groupBy(*trip, "target_jobs")
+        .agg(F.min("minutes").alias("minutes_needed"), F.min("running").alias("jobs_reached"))
     )
     return (
         jobs.select("taz", F.explode(F.lit([mode.name for mode in MODES])).alias("travel_mode"))

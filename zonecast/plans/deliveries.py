@@ -9,6 +9,8 @@ from zonecast.session import together
 from zonecast.sources import files, person_files
 from zonecast.sources.parquet import write_table
 
+PERSON_STORE = "delivered_persons"
+
 
 class PersonStore:
     """Three tables that grow by one partition, `load=<number>`, with every load.

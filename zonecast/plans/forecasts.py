@@ -96,7 +96,7 @@ def run_scenarios(
 def scenario_results(study: Study, out_dir: str) -> DataFrame:
     """The stored totals of all scenarios."""
     measures = dict.fromkeys([*study.settings.vehicle_flags, "expected_vehicles"], "double")
-    columns = {"scenario": "string", "taz": "bigint", **measures}
+    columns = study.settings.retyped({"scenario": "string", "taz": "bigint", **measures})
     path = child(out_dir, SCENARIO_TABLE)
     if not exists(study.spark, path):
         return empty_table(study.spark, columns)

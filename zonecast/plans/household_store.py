@@ -82,4 +82,4 @@ class HouseholdStore:
         if snapshot and _WINNERS in snapshot.schemas:
             return snapshot.read(_WINNERS)
         columns = declared_types("household_updates", revisions.REVISION_COLUMNS)
-        return empty_table(self.snapshots.spark, columns)
+        return empty_table(self.snapshots.spark, {**columns, **dict(self.starting.dtypes)})

@@ -6,10 +6,12 @@ from zonecast.errors import SettingsError
 from zonecast.operators.joins import skew_join
 from zonecast.operators.relational import replace_rows, union_parts
 from zonecast.plans.household_store import HouseholdStore
+from zonecast.plans.provenance import hold_fixed
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.sources.files import child
 from zonecast.sources.parquet import write_once
+from zonecast.sources.schemas import GEOGRAPHY_TABLES, SKIM_TABLES
 from zonecast.sources.snapshots import Snapshot
 
 TOTALS = "zone_totals"
@@ -29,13 +31,15 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
         raise SettingsError("only totals by the household's own zone can be refreshed")
     spark = study.spark
     both_maps = union_parts([study.lookup, study.crosswalk]).select("block_id", "taz")
+    shared = study.build(*_SHARED_BY_BATCHES)
+    hold_fixed(study, out_dir, *SKIM_TABLES, *GEOGRAPHY_TABLES)
     store, accessibility, ties = together(
         spark,
         lambda: HouseholdStore(study.households, out_dir),
         lambda: write_once(spark, child(out_dir, "accessibility"), lambda: study.accessibility),
         lambda: write_once(spark, child(out_dir, "block_zones"), both_maps.dropna().distinct),
     )
-    fixed = study.using(accessibility=accessibility, **study.build(*_SHARED_BY_BATCHES))
+    fixed = study.using(accessibility=accessibility, **shared)
     if store.snapshots.latest() is None:
         with store.snapshots.draft(None) as first:
             first.write(TOTALS, fixed.using(households=store.starting).totals)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from zonecast.modes import MODES, PAIR, Mode
 from zonecast.operators import scoring
 from zonecast.operators.joins import CrowdedKeys
 from zonecast.operators.relational import union_parts
+from zonecast.plans.provenance import RESULT_SETTINGS, basis
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.sources import files
@@ -21,6 +22,7 @@ from zonecast.sources.documents import read_receipt, write_document
 from zonecast.sources.files import child
 from zonecast.sources.model_inputs import counted_types, read_model_inputs
 from zonecast.sources.parquet import write_table
+from zonecast.sources.schemas import GEOGRAPHY_TABLES, SKIM_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -31,17 +33,6 @@ MODEL_INPUTS_FILE = "model_inputs.csv"
 RESULTS_FILE = "household_results.csv"
 TOTALS_FILE = "zone_totals.csv"
 
-_SKIM_TABLES = ("zones", "road_skims", "transit_skims")
-_LAND_USE_TABLES = (
-    "zones",
-    "land_area",
-    "employment",
-    "group_quarters",
-    "person_records",
-    "block_lookup",
-    "block_crosswalk",
-    "block_groups",
-)
 _SKIM_SETTINGS = ("scenario", "region", "missing_times")
 _MODEL_ONLY_SETTINGS = (
     "specification",
@@ -91,6 +82,11 @@ def export_skims(study: Study, out_dir: str, modes: Sequence[Mode] = MODES) -> l
     return together(study.spark, *writes)
 
 
+def require_skim_inputs(study: Study) -> None:
+    """Open both skim tables, so that a missing file or column shows before any work."""
+    study.cells(*MODES)
+
+
 def require_land_use_inputs(study: Study) -> None:
     """Open every land-use input, so that a missing file or column shows before any work."""
     study.build("jobs", "zone_attributes", "population", "streets", "lookup")
@@ -105,8 +101,9 @@ def preprocess(study: Study, skim_dir: str, out_dir: str) -> Preprocessed:
         STREETS_FILE: study.streets,
     }
     writes = [partial(write_csv, rows, child(out_dir, name)) for name, rows in measures.items()]
-    accessibility, density, streets = together(study.spark, *writes)
-    stored = study.using(zone_measures=accessibility.join(density, "taz", "left"), streets=streets)
+    accessibility, density, streets, crowded = together(study.spark, *writes, lambda: study.crowded)
+    zone_measures = accessibility.join(density, "taz", "left")
+    stored = study.using(zone_measures=zone_measures, streets=streets, crowded=crowded)
     features = write_csv(stored.features, child(out_dir, MODEL_INPUTS_FILE))
     return Preprocessed(accessibility, density, streets, features)
 
@@ -149,9 +146,9 @@ def run_model(study: Study, out_dir: str) -> list[str]:
     It is reused only while all of these are unchanged, so half-written output never is, and a
     new specification repeats the last stage alone. A failing stage ends the run with its error.
     """
-    study.cells(*MODES)
-    require_land_use_inputs(study)
     study.require_model_columns()
+    require_land_use_inputs(study)
+    require_skim_inputs(study)
     return [stage.name for stage in _stages(study, out_dir) if _update(study, stage, out_dir)]
 
 
@@ -167,10 +164,6 @@ def _stages(study: Study, out_dir: str) -> list[Stage]:
     def stored(*names: str) -> list[str]:
         return [child(out_dir, name) for name in names]
 
-    def delivered(*tables: str) -> list[str]:
-        return [path for path in map(study.inputs.find, tables) if path]
-
-    all_settings = [setting.name for setting in fields(study.settings)]
     composites = [composite_path(out_dir, mode) for mode in MODES]
     model_inputs = child(out_dir, MODEL_INPUTS_FILE)
     totals = [TOTALS_FILE] if study.settings.aggregate else []
@@ -179,21 +172,21 @@ def _stages(study: Study, out_dir: str) -> list[Stage]:
             "skims",
             lambda: export_skims(study, out_dir),
             settings=_SKIM_SETTINGS,
-            inputs=delivered(*_SKIM_TABLES),
+            inputs=study.inputs.paths("zones", *SKIM_TABLES),
             outputs=composites,
         ),
         Stage(
             "preprocess",
             lambda: preprocess(study, out_dir, out_dir),
-            settings=[name for name in all_settings if name not in _MODEL_ONLY_SETTINGS],
-            inputs=[*composites, *delivered(*_LAND_USE_TABLES)],
+            settings=[name for name in RESULT_SETTINGS if name not in _MODEL_ONLY_SETTINGS],
+            inputs=[*composites, *study.inputs.paths("person_records", *GEOGRAPHY_TABLES)],
             outputs=stored(ACCESSIBILITY_FILE, DENSITY_FILE, STREETS_FILE, MODEL_INPUTS_FILE),
         ),
         Stage(
             "model",
             lambda: apply_model(study, model_inputs, out_dir, crowded=study.crowded),
-            settings=all_settings,
-            inputs=[model_inputs, *delivered("block_crosswalk")],
+            settings=RESULT_SETTINGS,
+            inputs=[model_inputs, *study.inputs.paths("block_crosswalk")],
             outputs=stored(RESULTS_FILE, *totals),
         ),
     ]
@@ -204,12 +197,9 @@ def _update(study: Study, stage: Stage, out_dir: str) -> bool:
     spark = study.spark
     receipt_path = child(out_dir, "receipts", f"{stage.name}.json")
     receipt = read_receipt(spark, receipt_path)
-    basis = {
-        "settings": {name: repr(getattr(study.settings, name)) for name in stage.settings},
-        "inputs": files.signature(spark, stage.inputs),
-    }
+    made_from = basis(study, stage.settings, stage.inputs)
     if (
-        receipt.get("basis") == basis
+        receipt.get("basis") == made_from
         and all(files.exists(spark, path) for path in stage.outputs)
         and receipt["outputs"] == files.signature(spark, stage.outputs)
     ):
@@ -218,7 +208,7 @@ def _update(study: Study, stage: Stage, out_dir: str) -> bool:
     log.info("running stage %s", stage.name)
     stage.run()
     outputs = files.signature(spark, stage.outputs)
-    write_document(spark, receipt_path, {"basis": basis, "outputs": outputs})
+    write_document(spark, receipt_path, {"basis": made_from, "outputs": outputs})
     return True
 
 

@@ -43,7 +43,7 @@ class Study:
         """A study of the tables in `data_dir`."""
         if not isinstance(settings, Settings):
             raise SettingsError("settings are missing; make them with Settings or load_settings")
-        return cls(InputFolder(spark, data_dir, settings.files), settings)
+        return cls(InputFolder(spark, data_dir, settings), settings)
 
     def using(self, **steps: Any) -> Study:
         """A study in which the named steps are the given tables and later steps follow suit."""
@@ -277,7 +277,7 @@ class Study:
 
         Hardly any data has one, and knowing that spares the totals a search for empty zones.
         """
-        return not self.crosswalk.where(F.col("block_id") == 0).isEmpty()
+        return not self.crosswalk.where(F.col("block_id") == "0").isEmpty()
 
     @cached_property
     def weighted(self) -> DataFrame:

@@ -17,6 +17,7 @@ from zonecast.specification import DEFAULT_SPECIFICATION, Specification
 OPTIONAL_IN_FILES = frozenset(
     {
         "files",
+        "column_types",
         "missing_times",
         "direction",
         "extra_columns",
@@ -26,6 +27,7 @@ OPTIONAL_IN_FILES = frozenset(
     }
 )
 
+_COLUMN_TYPES = ("int", "bigint", "double", "string", "boolean")
 _CHOICES = {
     "missing_times": ("zero", "propagate"),
     "direction": ("inbound", "outbound"),
@@ -36,6 +38,7 @@ _VALUE_TYPES = {
     "region": str,
     "state": int,
     "files": Mapping,
+    "column_types": Mapping,
     "low_income_cutoff": Real,
     "specification": Specification,
     "split_factor": str,
@@ -65,6 +68,8 @@ class Settings:
         region: Planning region (`zones.rpa`) that is modelled.
         state: State (`block_groups.sfips`) whose street statistics are used.
         files: Path of each input that is not stored under its table name.
+        column_types: Other types for input columns, such as "double" for fractional job counts
+            or "string" for ids that are not numbers.
         missing_times: Whether a missing peak time counts as "zero" in the average or is left
             to "propagate" and blank the cell.
         road_thresholds: Minutes of each road accessibility measure.
@@ -92,6 +97,7 @@ class Settings:
     region: str = "METRO"
     state: int = 25
     files: Mapping[str, str] = field(default_factory=dict)
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
     missing_times: str = "zero"
     road_thresholds: tuple[float, ...] = (10, 30)
@@ -157,6 +163,10 @@ class Settings:
         """The vehicle count from which on households fall in the last, open-ended class."""
         return len(self.vehicle_flags) - 1
 
+    def retyped(self, columns: Mapping[str, str]) -> dict[str, str]:
+        """Declared columns with the types that `column_types` gives them."""
+        return {name: self.column_types.get(name, kind) for name, kind in columns.items()}
+
     def _type_problems(self) -> Iterator[str]:
         for name, choices in _CHOICES.items():
             if getattr(self, name) not in choices:
@@ -170,6 +180,8 @@ class Settings:
                 yield f"{name} is missing or not a list of {kind.__name__}"
 
     def _value_problems(self) -> Iterator[str]:
+        if not all(kind in _COLUMN_TYPES for kind in self.column_types.values()):
+            yield f"column_types must be among {_COLUMN_TYPES}"
         if not self.metrics:
             yield "road_thresholds and transit_thresholds are both empty"
         if not all(self.flag_groups):

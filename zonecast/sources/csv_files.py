@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import InputError
-from zonecast.functions.basics import column, nan_to_null
+from zonecast.functions.basics import column, nan_to_null, quoted
 from zonecast.sources import files
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -84,10 +84,13 @@ class CsvFiles:
     ) -> DataFrame:
         kinds = dict(zip(positions, columns.values(), strict=True))
         read_as = {at: _READ_AS.get(kind, kind) for at, kind in kinds.items()}
-        schema = ", ".join(f"field{at} {read_as.get(at, 'string')}" for at in range(len(header)))
+        names = list(map(quoted, header))
+        if len({name.lower() for name in header if name}) < len(header):
+            names = [f"field{at}" for at in range(len(header))]
+        schema = ", ".join(f"{name} {read_as.get(at, 'string')}" for at, name in enumerate(names))
         options = {**_DIALECT, **_SPELLINGS, "mode": "FAILFAST", "multiLine": multiline}
         fields = self._spark.read.csv(self._layouts[header], schema, **options)
-        return _typed(fields.select([f"field{at}" for at in kinds]).toDF(*columns), columns)
+        return _typed(fields.select([names[at] for at in kinds]).toDF(*columns), columns)
 
 
 def locate_columns(header: Sequence[str], wanted: Iterable[str], source: str) -> list[int]:

@@ -45,6 +45,8 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
 
 def signature(spark: SparkSession, paths: Sequence[str]) -> int | None:
     """A digest of the names, sizes and times of all files at `paths`; no content is read."""
+    if not paths:
+        return None
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 

@@ -1,12 +1,12 @@
 """The folder of input tables, each stored as Parquet or CSV."""
 
 import posixpath
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.errors import InputError, SettingsError
 from zonecast.functions.basics import quoted
+from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources import files
 from zonecast.sources.csv_files import CsvFiles, locate_columns
 from zonecast.sources.schemas import TABLES, ddl, declared_types
@@ -19,15 +19,16 @@ class InputFolder:
     """Reads input tables with their declared types and rejects those that lack a column.
 
     A table is the file or folder `<table>.parquet`, `<table>.csv` or `<table>.csv.gz`,
-    unless `locations` gives it another path. Only the columns asked for have to exist.
+    unless the `files` setting gives it another path. Only the columns asked for have to exist.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None
+        self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
     ) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self._locations = dict(locations or {})
+        self._locations = settings.files
+        self._retyped = settings.retyped
         self._opened: dict[str, DataFrame] = {}
         if unknown := sorted(self._locations.keys() - TABLES.keys()):
             raise SettingsError(f"files are given for unknown tables: {unknown}")
@@ -47,9 +48,13 @@ class InputFolder:
             return path
         raise InputError(f"no input {self._locations.get(table, table)!r} in {self.folder}")
 
+    def paths(self, *tables: str) -> list[str]:
+        """Where those of the tables that exist are stored."""
+        return [path for path in map(self.find, tables) if path]
+
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all declared ones."""
-        types = declared_types(table, columns)
+        types = self._retyped(declared_types(table, columns))
         if table not in self._opened:
             path = self.path(table)
             if _is_csv(path):
@@ -66,7 +71,7 @@ class InputFolder:
 
         In a CSV file these are the first two columns, whatever their headers.
         """
-        leading = dict(list(TABLES[table].items())[:2])
+        leading = self._retyped(dict(list(TABLES[table].items())[:2]))
         path = self.path(table)
         if _is_csv(path):
             return CsvFiles(self.spark, path).read_leading(leading).toDF("taz", name)
@@ -83,7 +88,7 @@ class InputFolder:
         path = self.path(table)
         if _is_csv(path):
             raise InputError(f"only Parquet tables can be read as a stream: {path}")
-        types = declared_types(table, columns)
+        types = self._retyped(declared_types(table, columns))
         if any(not name.startswith((".", "_")) for name in files.entries(self.spark, path)):
             # A declared schema would read a missing column as null; the first files can tell.
             self.read(table, *columns)

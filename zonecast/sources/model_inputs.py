@@ -13,12 +13,13 @@ def model_input_types(settings: Settings) -> dict[str, str]:
     """The columns of the model inputs, in order, with their types."""
     flags = [*settings.size_flags, *settings.worker_flags, "dum_income", *settings.income_flags]
     measures = ["intden", "pct4way", *(m.name for m in settings.metrics), "actden", "jobpop"]
-    return {
+    columns = {
         **declared_types("person_records", [*HOUSEHOLD, *settings.extra_columns]),
         "taz": "bigint",
         **dict.fromkeys(flags, "int"),
         **dict.fromkeys(measures, "double"),
     }
+    return settings.retyped(columns)
 
 
 def counted_types(settings: Settings, keys: Iterable[str]) -> dict[str, str]:

@@ -76,6 +76,17 @@ TABLES = {
     },
 }
 
+SKIM_TABLES = ("road_skims", "transit_skims")
+BLOCK_TABLES = ("block_lookup", "block_crosswalk")
+GEOGRAPHY_TABLES = (
+    "zones",
+    "land_area",
+    "employment",
+    "group_quarters",
+    "block_groups",
+    *BLOCK_TABLES,
+)
+
 
 def declared_types(table: str, columns: Sequence[str] = ()) -> dict[str, str]:
     """The types of the named columns, or of all. Columns that are not declared are doubles."""

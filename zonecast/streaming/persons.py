@@ -8,12 +8,13 @@ from zonecast.operators.households import household_records
 from zonecast.operators.relational import add_up, empty_table, union_parts
 from zonecast.operators.scoring import score
 from zonecast.plans.deliveries import PersonStore
+from zonecast.plans.provenance import hold_fixed
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.sources.files import child, exists
 from zonecast.sources.model_inputs import counted_types, model_input_types
 from zonecast.sources.parquet import write_once
-from zonecast.sources.schemas import ddl
+from zonecast.sources.schemas import BLOCK_TABLES
 from zonecast.sources.scratch import materialize
 from zonecast.sources.snapshots import Snapshot, SnapshotStore
 from zonecast.streaming.batches import first_arrivals, fold_into, for_each_batch
@@ -46,7 +47,7 @@ def score_households(
 
     def append(households: DataFrame, batch_id: int) -> None:
         # Stateful streams run without adaptive execution. Read back by the ordinary session,
-        # the batch gets it again, and with it the splitting of crowded blocks.
+        # the batch gets it again, and with it the choice of joins by measured size.
         staged = child(out_dir, "latest_batch")
         households.write.mode("overwrite").parquet(staged)
         scored = fixed.score(study.spark.read.schema(households.schema).parquet(staged))
@@ -62,7 +63,7 @@ def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     path = child(out_dir, SCORES)
     if not exists(spark, path):
         return empty_table(spark, SCORE_COLUMNS)
-    return spark.read.schema(ddl(SCORE_COLUMNS)).parquet(path).select(*SCORE_COLUMNS)
+    return spark.read.parquet(path).select(*SCORE_COLUMNS)
 
 
 def keep_zone_totals(
@@ -99,6 +100,8 @@ def _starting_sums(study: Study) -> DataFrame:
 def _with_fixed_measures(study: Study, out_dir: str) -> Study:
     """The study with its location measures stored, so that a restart scores by the same ones."""
     spark = study.spark
+    study.require_model_columns()
+    hold_fixed(study, out_dir, *BLOCK_TABLES)
     zone_measures, streets = together(
         spark,
         lambda: write_once(spark, child(out_dir, "zone_measures"), study.measure_zones),

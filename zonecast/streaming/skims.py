@@ -12,6 +12,7 @@ from zonecast.modes import MODES, PAIR, PEAKS, Mode
 from zonecast.operators.accessibility import job_shares, reachable_jobs
 from zonecast.operators.relational import add_up, union_parts
 from zonecast.operators.skims import peak_times
+from zonecast.plans.provenance import hold_fixed
 from zonecast.plans.study import Study
 from zonecast.settings import Settings
 from zonecast.sources.files import child
@@ -34,6 +35,7 @@ def keep_accessibility(
     counted on one peak alone are thus withdrawn if the other peak lifts the average too high.
     """
     settings = study.settings
+    hold_fixed(study, store.folder)
     jobs = write_once(study.spark, child(store.folder, "zone_jobs"), lambda: study.jobs)
 
     def publish(draft: Snapshot, reached: DataFrame) -> None:
