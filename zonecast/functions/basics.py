@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,3 +57,8 @@ def or_zero(value: Column | str) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, where there is nothing to add."""
     return or_zero(F.sum(column(value)))
+
+
+def totals(names: Iterable[str]) -> list[Column]:
+    """The `total` of each named column under its own name, in one JVM call each."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in map(quoted, names)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
-from zonecast.functions.basics import column, flag, nan_to_null, total
+from zonecast.functions.basics import column, flag, nan_to_null, total, totals
 from zonecast.operators.crosswalk import zone_shares
 from zonecast.operators.joins import CrowdedKeys, salted_join
 from zonecast.operators.ranking import numbered
@@ -50,8 +50,7 @@ def weigh(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Unrounded sums of the measures. Rows with a null key are left out."""
     _require_columns(rows, [*keys, *measures])
-    sums = [total(name).alias(name) for name in measures]
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*sums)
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*totals(measures))
 
 
 def round_totals(sums: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import column, holds, nan_to_null
+from zonecast.functions.basics import column, holds, nan_to_null, totals
 from zonecast.functions.categories import band_flags, below_flag, count_flags, flagged_class
 from zonecast.operators.joins import CrowdedKeys, salted_join, skew_join
 from zonecast.settings import Settings
@@ -90,5 +90,5 @@ def category_totals(households: DataFrame, lookup: DataFrame, settings: Settings
     return (
         blocks.join(lookup.where(F.col("taz").isNotNull()), "block_id")
         .groupBy("taz")
-        .agg(*(F.sum(column(name)).alias(name) for name in counted))
+        .agg(*totals(counted))
     )

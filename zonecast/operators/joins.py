@@ -35,7 +35,7 @@ def skew_join(
     copies = [f"_join_{name}" for name in names]
 
     def with_copies(side: DataFrame, keys: list[str]) -> DataFrame:
-        return side.withColumns({copy: F.greatest(key, key) for copy, key in zip(copies, keys)})
+        return side.selectExpr("*", *(f"greatest({k}, {k}) AS {c}" for k, c in zip(keys, copies)))
 
     attributes = with_copies(dimension, partners).drop(*partners)
     return with_copies(facts, names).join(attributes, copies, how).drop(*copies)

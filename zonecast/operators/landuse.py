@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import nan_to_null, total
+from zonecast.functions.basics import nan_to_null, total, totals
 from zonecast.functions.landuse import (
     FOUR_WAY_KINDS,
     INTERSECTION_KINDS,
@@ -36,8 +36,7 @@ def population_pieces(blocks: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def zone_population(blocks: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Block populations allocated to zones by area share, unrounded."""
-    sums = [total(name).alias(name) for name in POPULATION_COUNTS]
-    return population_pieces(blocks, crosswalk).groupBy("taz").agg(*sums)
+    return population_pieces(blocks, crosswalk).groupBy("taz").agg(*totals(POPULATION_COUNTS))
 
 
 def zone_attributes(

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import total
+from zonecast.functions.basics import totals
 from zonecast.sources.schemas import ddl
 
 
@@ -44,5 +44,5 @@ def replace_rows(stored: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFr
 
 def add_up(parts: Sequence[DataFrame], *keys: str) -> DataFrame:
     """Add tables of sums row by row."""
-    sums = [total(name).alias(name) for name in parts[0].columns if name not in keys]
+    sums = totals(name for name in parts[0].columns if name not in keys)
     return union_parts(parts).groupBy(*keys).agg(*sums)
