@@ -1,10 +1,17 @@
-"""Fixtures: one Spark session, and the folders of input tables that the tests run on."""
+"""Fixtures: one Spark session, folders of input tables, and the jobs' results on them."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
 
 from tests import samples
 from tests.support import data_folder, write_inputs
 from zonecast import start_session
+from zonecast.cli import JOBS
 
 TEST_OPTIONS = {
     "spark.sql.shuffle.partitions": "4",
@@ -15,6 +22,11 @@ TEST_OPTIONS = {
 }
 
 
+class JobRun(NamedTuple):
+    table: pa.Table
+    out_dir: Path
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = start_session("local[*]", TEST_OPTIONS)
@@ -44,3 +56,25 @@ def prepared():
 def tables(request):
     """Each of the two table sets that jobs are checked on."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def job_runs(request, spark, tables, tmp_path_factory):
+    """The jobs of all selected tests, run side by side: on small tables they mostly wait."""
+    markers = (item.get_closest_marker("job") for item in request.session.items)
+    names = dict.fromkeys(marker.args[0] for marker in markers if marker)
+    outputs = tmp_path_factory.mktemp("outputs")
+
+    def run(name):
+        writes = "out_dir" in inspect.signature(JOBS[name]).parameters
+        options = {"out_dir": outputs / name} if writes else {}
+        return JobRun(JOBS[name](spark, tables, **options).toArrow(), outputs / name)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def run(request, job_runs):
+    """What the job named by the test's `job` marker gave on the current `tables`."""
+    return job_runs[request.node.get_closest_marker("job").args[0]].result()

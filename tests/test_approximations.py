@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, rows_of, run_sql
-from zonecast.jobs import households, reports, skims
+from zonecast.jobs import reports
 from zonecast.jobs.ownership_sql import RESIDENT_SCORES
 from zonecast.operators.sampling import draw_sample
 
@@ -22,28 +22,31 @@ def assert_ranks_within_half_a_point(estimates, groups, percents):
         assert (members <= estimate).sum() >= size * (percent - 0.5) / 100
 
 
-def test_travel_time_percentiles(spark, tables):
+@pytest.mark.job("travel_time_quantiles")
+def test_travel_time_percentiles(run, tables):
     sql = """
         SELECT travel_mode, scenario, peak, list(t) FROM (
             SELECT 'road' AS travel_mode, scenario, peak, congtime AS t FROM road_skims
             UNION ALL SELECT 'transit', scenario, peak, total_ivtt + total_ovtt FROM transit_skims
         ) WHERE isfinite(t) AND t > 0 GROUP BY ALL
     """
-    estimates = skims.travel_time_quantiles(spark, tables)
+    estimates = run.table
     assert_ranks_within_half_a_point(estimates, run_sql(tables, sql), (10, 25, 50, 75, 90, 99))
 
 
-def test_income_quartiles(spark, tables):
+@pytest.mark.job("income_break_quantiles")
+def test_income_quartiles(run, tables):
     sql = """
         SELECT rpa, list(hh_inc)
         FROM person_records JOIN block_lookup USING (block_id) JOIN zones ON id = taz
         WHERE person_num = 1 AND isfinite(hh_inc) AND hh_inc >= 0 AND rpa IS NOT NULL GROUP BY rpa
     """
-    estimates = households.income_break_quantiles(spark, tables)
+    estimates = run.table
     assert_ranks_within_half_a_point(estimates, run_sql(tables, sql), (25, 50, 75))
 
 
-def test_distinct_households_are_within_five_percent(spark, tables):
+@pytest.mark.job("distinct_households_estimate")
+def test_distinct_households_are_within_five_percent(run, tables):
     sql = """
         SELECT level, name, count(DISTINCT hid), count(DISTINCT block_id) FROM (
             SELECT hid, block_id, unnest(['town', 'region']) AS level, unnest([town, rpa]) AS name
@@ -54,14 +57,15 @@ def test_distinct_households_are_within_five_percent(spark, tables):
         (level, name, pytest.approx(homes, rel=0.05, abs=3), blocks)
         for level, name, homes, blocks in rows_of(run_sql(tables, sql))
     ]
-    assert rows_of(households.distinct_households_estimate(spark, tables)) == expected
+    assert rows_of(run.table) == expected
 
 
-def test_sample_takes_a_tenth_of_each_zone_and_expands_to_the_region(spark, tables, tmp_path):
+@pytest.mark.job("sampled_vehicle_shares")
+def test_sample_takes_a_tenth_of_each_zone_and_expands_to_the_region(spark, run, tables):
     sql = f"SELECT DISTINCT hid, taz, vehicles FROM ({RESIDENT_SCORES})"
     everyone = run_sql(tables, sql).to_pandas()
-    shares = reports.sampled_vehicle_shares(spark, tables, tmp_path).toPandas()
-    sample = spark.read.parquet(str(tmp_path / reports.SAMPLE_TABLE)).toPandas()
+    shares = run.table.to_pandas()
+    sample = spark.read.parquet(str(run.out_dir / reports.SAMPLE_TABLE)).toPandas()
 
     sizes = everyone.groupby("taz").size()
     assert sample.hid.is_unique and len(sample.merge(everyone)) == len(sample)

@@ -90,24 +90,26 @@ def lowest_log_loss(rows, terms):
     return -np.mean(np.log((chances * chosen).sum(axis=1)))
 
 
-def test_poisson_fit_is_the_best_and_is_saved_as_a_specification(spark, tables, tmp_path):
+@pytest.mark.job("fit_poisson_model")
+def test_poisson_fit_is_the_best_and_is_saved_as_a_specification(spark, run, tables):
     rows = training_rows(tables)
-    fit = estimation.fit_poisson_model(spark, tables, tmp_path).toPandas().sort_values("term_no")
+    fit = run.table.to_pandas().sort_values("term_no")
 
     assert list(fit.term) == ["intercept", *TERMS]
     assert set(fit.training_rows) == {len(rows)}
     reached = deviance(rows, TERMS, fit.coefficient.to_numpy())
     assert list(fit.mean_deviance) == pytest.approx([reached] * 15)
     assert reached == pytest.approx(lowest_deviance(rows, TERMS), rel=1e-7)
-    saved = load_specification(spark, str(tmp_path / estimation.FITTED_SPECIFICATION_FILE))
+    saved = load_specification(spark, str(run.out_dir / estimation.FITTED_SPECIFICATION_FILE))
     assert [saved.intercept, *(t.coefficient for t in saved.terms)] == list(fit.coefficient)
 
 
-def test_regional_fits_are_the_best_for_each_large_region(spark, tables):
+@pytest.mark.job("fit_regional_models")
+def test_regional_fits_are_the_best_for_each_large_region(run, tables):
     terms = list(estimation.REGIONAL_TERMS)
     rows = statewide(tables).assign(dum_income=lambda rows: rows.hh_inc < 35000)
     regions = dict(list(finite(rows, [*terms, "survey_vehicles"]).groupby("rpa")))
-    fits = rows_of(estimation.fit_regional_models(spark, tables))
+    fits = rows_of(run.table)
 
     assert [fit[0] for fit in fits] == sorted(n for n, rows in regions.items() if len(rows) >= 50)
     for name, count, *coefficients, reported in fits:
@@ -116,10 +118,11 @@ def test_regional_fits_are_the_best_for_each_large_region(spark, tables):
         assert reported == pytest.approx(lowest_deviance(regions[name], terms), rel=1e-7)
 
 
-def test_cross_validation_equals_separate_fits(spark, tables):
+@pytest.mark.job("cross_validate_model")
+def test_cross_validation_equals_separate_fits(run, tables):
     rows = training_rows(tables)
     term_sets = {"constant": [], "household": TERMS[:8], "full": TERMS}
-    results = rows_of(estimation.cross_validate_model(spark, tables))
+    results = rows_of(run.table)
 
     assert len(results) == 15
     for name, fold, train_rows, test_rows, train_deviance, test_deviance in results:
@@ -154,8 +157,9 @@ def test_nothing_is_fitted_without_a_reported_vehicle(spark):
     assert rows_of(regression.cross_validate(training, {"flat": []}, 5), "fold") == [(0,), (1,)]
 
 
-def test_choice_model_reaches_the_lowest_log_loss(spark, tables):
-    chances = estimation.fit_vehicle_class_model(spark, tables).toPandas().set_index("hid")
+@pytest.mark.job("fit_vehicle_class_model")
+def test_choice_model_reaches_the_lowest_log_loss(run, tables):
+    chances = run.table.to_pandas().set_index("hid")
     rows = training_rows(tables)
 
     assert sorted(chances.index) == sorted(finite(residents(tables), TERMS).hid)
@@ -224,10 +228,11 @@ def test_uncertainty_is_centred_on_the_totals_of_the_best_fit(spark, prepared):
     assert (got.upper_bound > got.lower_bound).mean() > 0.5
 
 
-def test_calibration_finds_the_smallest_sufficient_shift(spark, tables):
+@pytest.mark.job("calibrate_intercept")
+def test_calibration_finds_the_smallest_sufficient_shift(run, tables):
     rows = residents(tables)
     bands = dict(list(rows.groupby(sum(n * rows[f"hhinc_cat{n}"] for n in range(1, 5)))))
-    results = rows_of(estimation.calibrate_intercept(spark, tables))
+    results = rows_of(run.table)
 
     assert [r[0] for r in results] == [n for n, b in bands.items() if b.survey_vehicles.count()]
     for band, target, before, shift, after in results:
@@ -249,7 +254,8 @@ def test_calibration_at_the_ends_of_the_range(spark):
     ]
 
 
-def test_raking_equals_row_by_row_fitting(spark, tables):
+@pytest.mark.job("survey_raking")
+def test_raking_equals_row_by_row_fitting(run, tables):
     rows = statewide(tables).query("persons >= 1 and workers >= 0 and 0 <= hh_inc < 9999999")
     rows = rows.assign(
         members=rows.persons.clip(upper=5),
@@ -262,15 +268,16 @@ def test_raking_equals_row_by_row_fitting(spark, tables):
         weight = (weight * peers.transform("size") / peers.transform("sum")).fillna(0)
     expected = rows.assign(weight=weight).dropna(subset="survey_vehicles").sort_values("hid")
 
-    got = estimation.survey_raking(spark, tables).toPandas().sort_values("hid")
+    got = run.table.to_pandas().sort_values("hid")
     assert (list(got.hid), list(got.rpa)) == (list(expected.hid), list(expected.rpa))
     np.testing.assert_allclose(got.weight, expected.weight, rtol=1e-9)
 
 
-def test_imputed_income_is_as_accurate_as_the_mean_by_workers(spark, tables):
+@pytest.mark.job("impute_income")
+def test_imputed_income_is_as_accurate_as_the_mean_by_workers(run, tables):
     sql = f"SELECT DISTINCT * FROM ({HOUSEHOLD_RECORDS}) ORDER BY hid"
     homes = run_sql(tables, sql).to_pandas()
-    got = estimation.impute_income(spark, tables).orderBy("hid").toPandas()
+    got = run.table.sort_by("hid").to_pandas()
 
     assert list(got.hid) == list(homes.hid)
     assert (np.isfinite(got.predicted_inc) & (got.predicted_inc > 0)).all()
@@ -294,13 +301,14 @@ def test_held_out_incomes_do_not_shape_the_prediction(spark):
     assert rows_of(predict_income(homes, F.lit(False)), "predicted_inc") == [(None,)] * 3
 
 
-def test_area_types_are_settled_and_tighter_than_density_slices(spark, tables):
+@pytest.mark.job("zone_area_types")
+def test_area_types_are_settled_and_tighter_than_density_slices(run, tables):
     zones = run_sql(tables, f"FROM ({ZONE_MEASURES}) WHERE actden >= 0 ORDER BY actden, taz")
     zones = zones.to_pandas().set_index("taz").assign(density=lambda rows: np.log1p(rows.actden))
     features = ["density", "jobpop", "pctemp30a", "pctemp30t"]
     points = finite(zones, features)[features]
     points = (points - points.mean()) / points.std(ddof=0)
-    types = pd.Series(dict(rows_of(estimation.zone_area_types(spark, tables))))
+    types = pd.Series(dict(rows_of(run.table)))
 
     assert sorted(types.index) == sorted(points.index)
     types = types[points.index].to_numpy()

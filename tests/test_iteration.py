@@ -7,7 +7,6 @@ from itertools import count
 import pytest
 
 from tests.support import frame, rows_of, run_sql
-from zonecast.jobs import accessibility, skims
 from zonecast.jobs.landuse_sql import ZONE_POPULATION
 from zonecast.jobs.skims_sql import ROAD_SKIM_COMPOSITE
 from zonecast.operators.gap_fill import fill_gaps
@@ -30,10 +29,11 @@ def filled_by_loops(cells):
         gaps.update({key: (time, number) for key, time in found.items()})
 
 
-def test_gap_fill_equals_a_search_through_all_zones(spark, tables):
+@pytest.mark.job("road_skim_gap_fill")
+def test_gap_fill_equals_a_search_through_all_zones(run, tables):
     cells = run_sql(tables, "SELECT scenario, peak, origin, destination, congtime FROM road_skims")
 
-    assert rows_of(skims.road_skim_gap_fill(spark, tables)) == filled_by_loops(rows_of(cells))
+    assert rows_of(run.table) == filled_by_loops(rows_of(cells))
 
 
 def test_filled_gaps_serve_later_passes_and_are_never_revised(spark):
@@ -53,7 +53,8 @@ def test_filled_gaps_serve_later_passes_and_are_never_revised(spark):
     ]
 
 
-def test_balanced_accessibility_equals_ten_plain_sweeps(spark, tables):
+@pytest.mark.job("balanced_accessibility")
+def test_balanced_accessibility_equals_ten_plain_sweeps(run, tables):
     sql = f"""
         SELECT origin, destination, pow(0.5, congtime / 15), hh_workers, tot_emp
         FROM ({ROAD_SKIM_COMPOSITE})
@@ -72,5 +73,5 @@ def test_balanced_accessibility_equals_ten_plain_sweeps(spark, tables):
     residents = {link[0]: link[3] for link in links}
     mean = sum(access[zone] * residents[zone] for zone in access) / sum(residents.values())
 
-    got = dict(rows_of(accessibility.balanced_accessibility(spark, tables)))
+    got = dict(rows_of(run.table))
     assert got == pytest.approx({zone: value / mean for zone, value in access.items()}, rel=1e-9)

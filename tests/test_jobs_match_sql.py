@@ -1,6 +1,5 @@
 """Every job whose result SQL can state returns what DuckDB gets from that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -18,23 +17,6 @@ def sql_of(job):
 STATED = {name: sql for name, job in JOBS.items() if (sql := sql_of(job))}
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, tables):
-    """The selected jobs, started side by side: on small tables they mostly wait for planning."""
-    selected = dict.fromkeys(
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.originalname == test_job_matches_its_sql.__name__
-    )
-
-    def run(name):
-        return JOBS[name](spark, tables).toArrow()
-
-    with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(run, name) for name in selected}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(results, tables, name):
-    assert_same_table(results[name].result(), run_sql(tables, STATED[name]))
+@pytest.mark.parametrize("name", [pytest.param(n, marks=pytest.mark.job(n)) for n in STATED])
+def test_job_matches_its_sql(run, tables, name):
+    assert_same_table(run.table, run_sql(tables, STATED[name]))
