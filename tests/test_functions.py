@@ -99,6 +99,13 @@ def test_totals_round_to_even_and_skip_null_keys(spark):
     assert rows_of(allocation.round_totals(sums, ["x"])) == [("a", 0), ("b", 2), ("c", 2), ("d", 0)]
 
 
+def test_an_infinite_factor_does_not_spoil_the_other_categories(spark):
+    rows = frame(spark, "taz int, a int, b int, area_fct double", [(1, 1, 0, INF), (1, 0, 1, 0.5)])
+    sums = allocation.sum_by(allocation.weigh(rows, ["a", "b"]), ["taz"], ["a", "b"])
+
+    assert rows_of(sums) == [(1, INF, 0.5)]
+
+
 def test_employment_may_not_repeat_a_zone_of_the_region(spark):
     region = frame(spark, "taz bigint", [(1,), (2,)])
 

@@ -65,7 +65,7 @@ def scores_of(features: str) -> str:
 
 def fragments_of(scores: str, zone: str = "s.taz") -> str:
     """Scored rows split over the pieces of their blocks."""
-    weighted = ", ".join(f"{name} * factor AS {name}" for name in COUNTED)
+    weighted = ", ".join(no_nan(f"{name} * factor") + f" AS {name}" for name in COUNTED)
     return f"""
     SELECT s.* REPLACE ({zone} AS taz, {weighted}), factor AS area_fct
     FROM ({scores}) s

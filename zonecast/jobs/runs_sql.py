@@ -60,7 +60,7 @@ _CLASS_TOTALS = ", ".join(
 
 SCENARIO_BATCH_RUN = f"""
 SELECT scenario, taz, {_CLASS_TOTALS},
-       coalesce(sum(exp(log_veh) * area_fct), 0) AS expected_vehicles
+       coalesce(sum({no_nan("exp(log_veh) * area_fct")}), 0) AS expected_vehicles
 FROM ({fragments_of(scores_of(features_of(HOUSEHOLD_RECORDS, _ACCESSIBILITY_BY_SCENARIO)))})
 GROUP BY scenario, taz
 """

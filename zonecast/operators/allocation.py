@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
-from zonecast.functions.basics import column, flag, nan_to_null, total, totals
+from zonecast.functions.basics import column, flag, nan_to_null, quoted, total, totals
 from zonecast.operators.crosswalk import zone_shares
 from zonecast.operators.joins import CrowdedKeys, salted_join
 from zonecast.operators.ranking import numbered
@@ -41,10 +41,10 @@ def fragments(
 
 
 def weigh(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Multiply the measures by `area_fct`; all other columns keep their values."""
+    """Multiply the measures by `area_fct`. An undefined product is null, so sums skip it."""
     _require_columns(rows, measures)
-    factor = F.col("area_fct")
-    return rows.withColumns({name: column(name) * factor for name in measures})
+    products = {name: F.expr(f"nanvl({quoted(name)} * area_fct, NULL)") for name in measures}
+    return rows.withColumns(products)
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

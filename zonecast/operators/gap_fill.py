@@ -28,7 +28,7 @@ def fill_gaps(road: DataFrame) -> DataFrame:
     ).select(*_CELL, F.when(time > 0, time).alias("congtime"))
     gaps = materialize(_with_cheaper_end(cells))
 
-    routes = materialize(_routes(gaps, cells))
+    routes = materialize(_worth_keeping(_routes(gaps, cells)))
     filled = []
     for fill_round in count(1):
         fastest = materialize(
@@ -69,6 +69,16 @@ def _routes(gaps: DataFrame, cells: DataFrame) -> DataFrame:
     return union_parts(closed).drop("from_origin")
 
 
+def _worth_keeping(routes: DataFrame) -> DataFrame:
+    """Each gap's routes that wait for a leg, and of its complete ones only the fastest time."""
+    whole = F.col("first") + F.col("second")
+    waiting = whole.isNull()
+    return routes.groupBy(*_CELL, F.when(waiting, F.col("via")).alias("via")).agg(
+        F.min(F.coalesce(whole, "first")).alias("first"),
+        F.min(F.when(waiting, F.col("second")).otherwise(0)).alias("second"),
+    )
+
+
 def _remaining_routes(routes: DataFrame, filled: DataFrame) -> DataFrame:
     """The routes of gaps that are still open, with the newly filled times entered."""
     routes = skew_join(routes, filled, _CELL, "left_anti")
