@@ -56,7 +56,8 @@ def test_a_crowded_key_is_split_even_between_aggregations_on_it(cluster, plan_of
 
 def test_crowded_and_null_keys_are_salted_without_adaptive_execution(cluster):
     block = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END").alias("block_id")
-    homes = cluster.range(30_000).select(F.col("id").alias("hid"), block)
+    copies = F.expr("CASE id % 6 WHEN 0 THEN 0 ELSE id END").alias("hid")
+    homes = cluster.range(0, 30_000, numPartitions=32).select(copies, block)
     pieces = cluster.range(600).select((F.col("id") % 400).alias("block_id"), "id")
 
     with session_options(cluster, {"spark.sql.adaptive.enabled": "false"}):

@@ -25,9 +25,8 @@ def predict_income(
     to what the earlier ones leave. A group without training rows has no effect. All fitting
     is done on group totals, which take one pass over the households.
     """
-    rows = households.withColumns(
-        {"worker_group": _group("workers", top=3), "size_group": _group("persons", top=5)}
-    )
+    classes = {"worker_group": _group("workers", top=3), "size_group": _group("persons", top=5)}
+    rows = households.withColumns(classes)
     groups = materialize(
         rows.where(may_train & is_positive("hh_inc"))
         .groupBy(*_PRIOR_HOUSEHOLDS)
@@ -40,6 +39,8 @@ def predict_income(
     for key, prior in _PRIOR_HOUSEHOLDS.items():
         effect = (F.sum("residual") / (F.sum("size") + prior)).alias("effect")
         effects = materialize(groups.groupBy(key).agg(effect))
+        if key in classes:
+            effects = F.broadcast(effects)
         groups = _shift(skew_join(groups, effects, key, "left"), "residual", -F.col("size"))
         rows = _shift(salted_join(rows, effects, key, crowded, "left"), "log_income", F.lit(1))
 
@@ -49,7 +50,8 @@ def predict_income(
 
 
 def _group(count: str, top: int) -> Column:
-    return F.coalesce(capped_class(count, top).cast("string"), F.lit("unknown"))
+    """One of `top` + 3 classes: a capped count, -1 if it is negative and -2 if it is unknown."""
+    return F.coalesce(F.when(F.col(count) < 0, -1), capped_class(count, top), F.lit(-2))
 
 
 def _shift(rows: DataFrame, name: str, times: Column) -> DataFrame:

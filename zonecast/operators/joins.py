@@ -67,8 +67,10 @@ def salted_join(
     values = [value for value in crowded[key] if value is not None]
     listed = array_literal(values, f"array<{dict(households.dtypes)[key]}>")
     salts = F.when(~F.array_contains(listed, F.col(key)), 1).otherwise(SALTS)
+    # The partition number parts the copies of one household, and is the same in a retried task.
+    spread = F.hash("hid", F.spark_partition_id())
     return skew_join(
-        households.withColumn("_salt", F.pmod(F.hash("hid"), salts)),
+        households.withColumn("_salt", F.pmod(spread, salts)),
         dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
         [key, "_salt"],
         how,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from zonecast.errors import SettingsError
-from zonecast.operators.joins import skew_join
+from zonecast.operators.joins import salted_join, skew_join
 from zonecast.operators.relational import replace_rows, union_parts
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.plans.provenance import hold_fixed
@@ -49,7 +49,8 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
         moved = store.changes(previous, draft).select("block_id").distinct()
         zones = draft.write(CHANGED_ZONES, _tied(ties, moved, "block_id", "taz"))
         blocks = _tied(ties, zones, "taz", "block_id")
-        residents = skew_join(store.households(draft), blocks, "block_id", "left_semi")
+        current = store.households(draft)
+        residents = salted_join(current, blocks, "block_id", fixed.crowded, "left_semi")
         affected = fixed.using(
             households=draft.write("affected_households", residents),
             accessibility=accessibility.join(zones, "taz", "left_semi"),
