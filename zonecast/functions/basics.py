@@ -30,7 +30,7 @@ def nan_to_null(value: Column | str) -> Column:
 
 def is_finite(value: Column | str) -> Column:
     """True for numbers other than NaN and the infinities; null for null."""
-    return F.abs(column(value)) < math.inf
+    return F.abs(column(value).cast("double")) < math.inf
 
 
 def is_positive(value: Column | str) -> Column:

@@ -17,10 +17,10 @@ from zonecast.plans.provenance import RESULT_SETTINGS, basis
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.sources import files
-from zonecast.sources.csv_files import CsvFiles, locate_columns, write_csv
+from zonecast.sources.csv_files import CsvFiles, locate_columns, read_written_csv, write_csv
 from zonecast.sources.documents import read_receipt, write_document
 from zonecast.sources.files import child
-from zonecast.sources.model_inputs import counted_types, read_model_inputs
+from zonecast.sources.model_inputs import counted_types, model_input_types, read_model_inputs
 from zonecast.sources.parquet import write_table
 from zonecast.sources.schemas import GEOGRAPHY_TABLES, SKIM_TABLES
 
@@ -164,6 +164,10 @@ def _stages(study: Study, out_dir: str) -> list[Stage]:
     def stored(*names: str) -> list[str]:
         return [child(out_dir, name) for name in names]
 
+    def score_and_write() -> None:
+        features = read_written_csv(study.spark, model_inputs, model_input_types(study.settings))
+        write_results(study, scoring.score(features, study.settings), out_dir)
+
     composites = [composite_path(out_dir, mode) for mode in MODES]
     model_inputs = child(out_dir, MODEL_INPUTS_FILE)
     totals = [TOTALS_FILE] if study.settings.aggregate else []
@@ -184,7 +188,7 @@ def _stages(study: Study, out_dir: str) -> list[Stage]:
         ),
         Stage(
             "model",
-            lambda: apply_model(study, model_inputs, out_dir, crowded=study.crowded),
+            score_and_write,
             settings=RESULT_SETTINGS,
             inputs=[model_inputs, *study.inputs.paths("block_crosswalk")],
             outputs=stored(RESULTS_FILE, *totals),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from zonecast.errors import InputError
 from zonecast.functions.basics import column, nan_to_null, quoted
 from zonecast.sources import files
+from zonecast.sources.schemas import ddl
 
 _DIALECT = {"header": True, "escape": '"'}
 _SPELLINGS = {"nullValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
@@ -32,10 +33,14 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows.write.csv(path, mode="overwrite", **_DIALECT, **untrimmed)
-    has_text = any(kind == "string" for _, kind in rows.dtypes)
-    return rows.sparkSession.read.csv(
-        path, rows.schema, mode="FAILFAST", multiLine=has_text, **_DIALECT
-    )
+    return read_written_csv(rows.sparkSession, path, dict(rows.dtypes))
+
+
+def read_written_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read what `write_csv` stored with just these columns; about twice as fast as `CsvFiles`."""
+    has_text = "string" in columns.values()
+    checks = {"mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.csv(path, ddl(columns), multiLine=has_text, **checks, **_DIALECT)
 
 
 class CsvFiles:
