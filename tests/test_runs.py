@@ -83,6 +83,14 @@ def test_stages_run_alone_and_aggregation_can_be_switched_off(spark, village, tm
     assert (tmp_path / "on" / runs.TOTALS_FILE).exists()
     assert not (tmp_path / "off" / runs.TOTALS_FILE).exists()
 
+    own = replace(ALWAYS_FOUR, totals_key="blockgroup_id", totals_columns=("vehicles", "persons"))
+    report = jobs.model_run(spark, village, tmp_path / "on", own, stored)
+    assert rows_of(report) == [(1, 5, 3, 12), (2, 3, 3, 12)]
+    assert csv_rows(tmp_path / "on" / runs.TOTALS_FILE) == [
+        {"blockgroup_id": "1", "vehicles": "12.0", "persons": "6.0"},
+        {"blockgroup_id": "2", "vehicles": "12.0", "persons": "16.0"},
+    ]
+
 
 def test_scenarios_resume_and_are_replaced_one_by_one(spark, tmp_path, monkeypatch):
     tables = samples.village()

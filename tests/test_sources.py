@@ -62,6 +62,27 @@ def test_malformed_csv_values_fail_the_job(spark, tmp_path, line):
         source.read({"id": "bigint", "n": "int", "x": "double"}).collect()
 
 
+def test_wide_files_are_converted_as_strictly(spark, tmp_path):
+    columns = {f"{kind}{number}": kind for kind in ("int", "bigint") for number in range(5)}
+
+    def read(line):
+        folder = write_files(tmp_path, {"a.csv": f"{','.join(columns)}\n{line}\n"})
+        return rows_of(CsvFiles(spark, folder).read(columns))
+
+    assert read(f"1,2.0,,NA,-3,{LONG_ID}.0,5,,NA,-6.0") == [
+        (1, 2, None, None, -3, LONG_ID, 5, None, None, -6)
+    ]
+    with pytest.raises(Exception, match="int3 holds a value that does not fit: 0.5"):
+        read("1,1,1,0.5,1,1,1,1,1,1")
+
+
+def test_a_half_written_folder_is_not_read(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+
+    with pytest.raises(InputError, match="has not finished"):
+        CsvFiles(spark, write_files(tmp_path, {"part-00000.csv": "id\n1\n"}))
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     write_files(tmp_path, {"block_lookup.csv": "block_id,zone\n1,2\n"})
     frame(spark, "id int", [(1,)]).write.parquet(str(tmp_path / "zones.parquet"))

@@ -65,7 +65,7 @@ def scores_of(features: str) -> str:
 
 def fragments_of(scores: str, zone: str = "s.taz") -> str:
     """Scored rows split over the pieces of their blocks."""
-    weighted = ", ".join(no_nan(f"{name} * factor") + f" AS {name}" for name in COUNTED)
+    weighted = ", ".join(f"{name} * factor AS {name}" for name in COUNTED)
     return f"""
     SELECT s.* REPLACE ({zone} AS taz, {weighted}), factor AS area_fct
     FROM ({scores}) s
@@ -76,7 +76,7 @@ def fragments_of(scores: str, zone: str = "s.taz") -> str:
 
 def sums_of(fragments: str, key: str = "taz") -> str:
     """The unrounded totals of fragments."""
-    sums = ", ".join(f"coalesce(sum({name}), 0) AS {name}" for name in COUNTED)
+    sums = ", ".join(f"coalesce(sum({no_nan(name)}), 0) AS {name}" for name in COUNTED)
     return f"SELECT {key}, {sums} FROM ({fragments}) WHERE {key} IS NOT NULL GROUP BY {key}"
 
 

@@ -78,16 +78,7 @@ def model_run(
         model_inputs = child(folder, runs.MODEL_INPUTS_FILE)
         write_csv(study.features, model_inputs)
         crowded = study.crowded
-    results = runs.apply_model(study, model_inputs, folder, crowded=crowded)
-    key = settings.totals_key
-    report = results.households.groupBy(key).agg(
-        F.count("*").alias("result_rows"),
-        F.count_distinct("hid").alias("households"),
-        total(F.col("vehicles") * F.col("area_fct")).alias("fleet"),
-    )
-    if results.totals is None:
-        return report
-    return report.join(results.totals.select(key, *map(column, settings.vehicle_flags)), key)
+    return _report_results(runs.apply_model(study, model_inputs, folder, crowded=crowded), settings)
 
 
 def growth_forecast_run(
@@ -131,3 +122,17 @@ def all_regions_run(
     """Run the model for every planning region at once, each with its own cells and jobs."""
     study = Study.open(spark, data_dir, settings)
     return forecasts.run_all_regions(study, output_folder(spark, out_dir))
+
+
+def _report_results(results: runs.ModelResults, settings: Settings) -> DataFrame:
+    key, counted = settings.totals_key, settings.counted_columns
+    weight_still_due = 1 if "vehicles" in counted else F.col("area_fct")
+    report = results.households.groupBy(key).agg(
+        F.count("*").alias("result_rows"),
+        F.count_distinct("hid").alias("households"),
+        total(F.col("vehicles") * weight_still_due).alias("fleet"),
+    )
+    if results.totals is None:
+        return report
+    classes = [column(name) for name in settings.vehicle_flags if name in counted]
+    return report.join(results.totals.select(key, *classes), key)

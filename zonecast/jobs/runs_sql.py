@@ -55,7 +55,7 @@ FROM ({SCENARIO_SHARES}) GROUP BY ALL
 """
 
 _CLASS_TOTALS = ", ".join(
-    half_even(f"coalesce(sum({name}), 0)") + f" AS {name}" for name in VEHICLE_CLASSES
+    half_even(f"coalesce(sum({no_nan(name)}), 0)") + f" AS {name}" for name in VEHICLE_CLASSES
 )
 
 SCENARIO_BATCH_RUN = f"""

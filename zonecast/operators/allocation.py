@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
-from zonecast.functions.basics import column, flag, nan_to_null, quoted, total, totals
+from zonecast.functions.basics import column, flag, nan_to_null, quoted, total
 from zonecast.operators.crosswalk import zone_shares
 from zonecast.operators.joins import CrowdedKeys, salted_join
 from zonecast.operators.ranking import numbered
@@ -41,16 +41,17 @@ def fragments(
 
 
 def weigh(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Multiply the measures by `area_fct`. An undefined product is null, so sums skip it."""
+    """Multiply the measures by `area_fct`; all other columns keep their values."""
     _require_columns(rows, measures)
-    products = {name: F.expr(f"nanvl({quoted(name)} * area_fct, NULL)") for name in measures}
-    return rows.withColumns(products)
+    factor = F.col("area_fct")
+    return rows.withColumns({name: column(name) * factor for name in measures})
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Unrounded sums of the measures. Rows with a null key are left out."""
+    """Unrounded sums of the measures, skipping null and NaN. Rows with a null key are left out."""
     _require_columns(rows, [*keys, *measures])
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*totals(measures))
+    sums = [F.expr(f"coalesce(sum(nanvl({m}, NULL)), 0) AS {m}") for m in map(quoted, measures)]
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*sums)
 
 
 def round_totals(sums: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -218,8 +218,8 @@ def _update(study: Study, stage: Stage, out_dir: str) -> bool:
 
 def _read_composite(study: Study, skim_dir: str, mode: Mode) -> DataFrame:
     path = composite_path(skim_dir, mode)
-    if not files.exists(study.spark, path):
-        raise InputError(f"no composite skim at {path}")
+    if not files.exists(study.spark, path) or files.is_half_written(study.spark, path):
+        raise InputError(f"no composite skim has been completed at {path}")
     cells = study.spark.read.parquet(path)
     locate_columns(cells.columns, [*PAIR, mode.time], path)
     return cells.select(*PAIR, mode.time)

@@ -19,6 +19,7 @@ _DIALECT = {"header": True, "escape": '"'}
 _SPELLINGS = {"nullValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
 # Spark's reader rejects `17.0` as a whole number. A double holds any int exactly; an id needs text.
 _READ_AS = {"int": "double", "bigint": "string"}
+_MOST_CHECKS_SPELT_OUT = 3
 _PART_NUMBER = re.compile(r"part-\d+(?=-[0-9a-f-]{36}[^/]*$)")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -54,6 +55,8 @@ class CsvFiles:
     def __init__(self, spark: SparkSession, *paths: str) -> None:
         if absent := [path for path in paths if not files.exists(spark, path)]:
             raise InputError(f"missing input files: {absent}")
+        if unfinished := [path for path in paths if files.is_half_written(spark, path)]:
+            raise InputError(f"the job that writes {unfinished} has not finished")
         self._spark = spark
         self._layouts = _group_by_header(spark, paths)
         if not self._layouts:
@@ -112,12 +115,15 @@ def locate_columns(header: Sequence[str], wanted: Iterable[str], source: str) ->
 def _typed(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Fields as they were read, with their declared types.
 
-    Whole numbers are converted in one loop per type. Spelt out for each column of a wide file,
-    the checks make a generated method too large for the JVM to compile.
+    The whole numbers of a wide file are converted in a loop. Spelt out column by column, their
+    checks would make a generated method too large for the JVM to compile.
     """
     typed = {name: nan_to_null(name) for name, kind in columns.items() if kind == "double"}
     for kind, convert in (("int", _exact_int), ("bigint", _exact_bigint)):
-        if names := [name for name in columns if columns[name] == kind]:
+        names = [name for name in columns if columns[name] == kind]
+        if len(names) <= _MOST_CHECKS_SPELT_OUT:
+            typed.update({name: convert(column(name), F.lit(name)) for name in names})
+        else:
             values = F.zip_with(F.array(*map(column, names)), F.lit(names), convert)
             fields = fields.withColumn(f"_{kind}s", values)
             typed.update({name: F.get(f"_{kind}s", place) for place, name in enumerate(names)})

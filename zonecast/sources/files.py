@@ -35,6 +35,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, child(path, "_SUCCESS"))
 
 
+def is_half_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job is still writing to `path`, or was stopped while it did."""
+    return exists(spark, child(path, "_temporary"))
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, or the name of a file; none if the path does not exist."""
     system, target = _locate(spark, folder)

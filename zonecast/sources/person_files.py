@@ -26,24 +26,9 @@ def parse_lines(files: DataFrame) -> DataFrame:
     The header and empty lines are "skipped". Any other line is "loaded" or gets the first
     reason that applies: "header", "field_count", "number" or "no_key". Only those keep their text.
     """
-    header = F.col("header")
-    named_once = [F.size(header) - F.size(F.array_remove(header, name)) == 1 for name in PERSON]
-    layouts = (
-        files.select("file_id", "file_name", "csv_text")
-        .dropDuplicates(["file_id"])
-        .withColumn("lines", F.split("csv_text", r"\r?\n"))
-        .withColumn("header", F.split(F.get("lines", 0), ","))
-        .select(
-            "file_id",
-            "file_name",
-            "lines",
-            reduce(and_, named_once).alias("header_ok"),
-            F.size(header).alias("width"),
-            *((F.array_position(header, n) - 1).cast("int").alias(f"{n}_at") for n in PERSON),
-        )
-    )
     lines = (
-        layouts.select("*", F.posexplode("lines").alias("offset", "line_text"))
+        _with_layout(files)
+        .select("*", F.posexplode("lines").alias("offset", "line_text"))
         .withColumn("fields", F.split("line_text", ","))
         .withColumns({f"{name}_text": F.get("fields", f"{name}_at") for name in PERSON})
         .withColumns({name: _number(F.col(f"{name}_text"), kind) for name, kind in PERSON.items()})
@@ -91,6 +76,26 @@ def file_ledger(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Each distinct file's lines, and where its header puts each field."""
+    header = F.col("header")
+    named_once = [F.size(header) - F.size(F.array_remove(header, name)) == 1 for name in PERSON]
+    return (
+        files.select("file_id", "file_name", "csv_text")
+        .dropDuplicates(["file_id"])
+        .withColumn("lines", F.split("csv_text", r"\r?\n"))
+        .withColumn("header", F.split(F.get("lines", 0), ","))
+        .select(
+            "file_id",
+            "file_name",
+            "lines",
+            reduce(and_, named_once).alias("header_ok"),
+            F.size(header).alias("width"),
+            *((F.array_position(header, n) - 1).cast("int").alias(f"{n}_at") for n in PERSON),
+        )
+    )
+
+
 def _is_rejected() -> Column:
     return ~F.col("outcome").isin(_LOADED, _SKIPPED)
 
