@@ -124,7 +124,9 @@ def bootstrap(
         F.sequence(F.lit(1), F.lit(replicates)),
         lambda number: F.array_repeat(number, _draws(F.xxhash64(F.lit(seed), "hid", number))),
     )
-    resampled = materialize(_examples(rows, F.flatten(uses), terms))
+    # Each row is about to serve every replicate, so even a small sample deserves all cores.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "hid")
+    resampled = materialize(_examples(spread, F.flatten(uses), terms))
     starts = dict.fromkeys(range(1, replicates + 1), overall.coefficients)
     fits = newton.fit(resampled, poisson, starts, tolerance=_REPLICATE_TOLERANCE)
     return [overall.coefficients, *(fitted.coefficients for fitted in fits.values())]
