@@ -114,6 +114,18 @@ def test_a_crowded_block_is_shared_out_in_proportion(cluster):
     assert rows_of(zones.agg(F.min("hid"), F.count("*"))) == [(10, 0, 3333), (30, 3333, 6667)]
 
 
+def test_a_block_in_very_many_zones_places_every_household_once(cluster):
+    homes = cluster.range(5000).select(F.col("id").alias("hid"), F.lit(1).alias("block_id"))
+    shares = {taz: 0.1 * (1 + taz % 7) for taz in range(3000)}
+    pieces = [(1, taz, share) for taz, share in shares.items()]
+    crosswalk = frame(cluster, "block_id int, taz bigint, area_fct double", pieces)
+    placed = allocation.allocate_whole(homes, crosswalk).toPandas()
+
+    assert sorted(placed.hid) == list(range(5000))
+    counts, per_share = placed.taz.value_counts(), 5000 / sum(shares.values())
+    assert all(abs(counts.get(taz, 0) - share * per_share) <= 1 for taz, share in shares.items())
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

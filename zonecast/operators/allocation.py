@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from zonecast.errors import SettingsError
 from zonecast.functions.basics import column, flag, nan_to_null, quoted, total
 from zonecast.operators.crosswalk import zone_shares
-from zonecast.operators.joins import CrowdedKeys, salted_join
-from zonecast.operators.ranking import numbered
+from zonecast.operators.joins import CrowdedKeys, salted_join, skew_join
+from zonecast.operators.ranking import numbered, running_total
 from zonecast.operators.relational import fan_out
 
 _RANKS_PER_PAGE = 1024
+_UNITS_PER_BLOCK = 2.0**52
 
 
 def summed_factors(crosswalk: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -86,37 +87,43 @@ def allocate_whole(households: DataFrame, crosswalk: DataFrame) -> DataFrame:
     ranked = numbered(homes, order=["hid"], by=["block_id"])
     sizes = ranked.groupBy("block_id").agg(F.count("*").alias("group_size"))
 
-    # This window sees a block's zones, one row each, and never its households.
-    in_order = Window.partitionBy("block_id").orderBy("taz")
-    whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.sum("area_share")
-    due = F.col("group_size") * share.over(in_order) / share.over(whole_block)
-
     def page(rank: str) -> Column:
         return F.floor(F.col(rank) / _RANKS_PER_PAGE)
 
-    runs = (
-        zone_shares(crosswalk)
-        .join(sizes, "block_id")
-        .withColumn("last", F.floor(due + 0.5))
-        .withColumn("first", F.lag("last", default=0).over(in_order) + 1)
-        .where(F.col("first") <= F.col("last"))
-        .select(
-            "block_id",
-            "taz",
-            "first",
-            "last",
-            F.explode(F.sequence(page("first"), page("last"))).alias("page"),
-        )
-    )
+    runs = _runs_of_ranks(zone_shares(crosswalk), sizes)
+    pages = runs.withColumn("page", F.explode(F.sequence(page("first"), page("last"))))
     return (
         ranked.withColumn("page", page("rank"))
-        .join(runs, ["block_id", "page"])
+        .join(pages, ["block_id", "page"])
         .where(F.col("rank").between(F.col("first"), F.col("last")))
         .select("hid", "block_id", "taz")
     )
 
 
+def _runs_of_ranks(shares: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The `first` and `last` household number that each zone of a block takes, if it takes any.
+
+    Shares are scaled by a power of two to whole numbers. Their sums are then exact, so that
+    each run starts just where the one before it ends.
+    """
+    blocks = shares.groupBy("block_id").agg(F.sum("area_share").alias("covered"))
+    scale = F.pow(2.0, F.ceil(F.log2("covered")))
+    pieces = skew_join(shares, blocks.join(sizes, "block_id"), "block_id").withColumn(
+        "units", F.rint(F.col("area_share") / scale * _UNITS_PER_BLOCK).cast("bigint")
+    )
+
+    def ranks_taken(units: Column) -> Column:
+        return F.floor(units.cast("double") * F.col("group_size") / F.col("group_total") + 0.5)
+
+    return (
+        running_total(pieces, "units", order=["taz"], by=["block_id"])
+        .withColumn("first", ranks_taken(F.col("running") - F.col("units")) + 1)
+        .withColumn("last", ranks_taken(F.col("running")))
+        .where(F.col("first") <= F.col("last"))
+        .select("block_id", "taz", "first", "last")
+    )
+
+
 def _require_columns(rows: DataFrame, names: Sequence[str]) -> None:
     if missing := [name for name in names if name not in rows.columns]:
         raise SettingsError(f"the scored households lack the columns {missing}")
