@@ -4,7 +4,7 @@ import pytest
 
 from tests import samples
 from tests.samples import PERSON_HEADER, day
-from tests.support import assert_same_table, frame, rows_of, run_sql, write_inputs
+from tests.support import assert_same_table, frame, rows_of, run_sql, session_options, write_inputs
 from zonecast import Settings, SettingsError, Study
 from zonecast.jobs import households, ownership
 from zonecast.jobs.households_sql import HOUSEHOLD_UPDATES_MERGE
@@ -36,7 +36,8 @@ def test_a_file_is_loaded_once_however_often_it_comes(spark, tmp_path, monkeypat
         return frame(spark, "file_id bigint, file_name string, csv_text string", rows)
 
     store = PersonStore(spark, str(tmp_path))
-    store.load(delivery(1, 1, 2))
+    with session_options(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        store.load(delivery(1, 1, 2))
     store.load(delivery(2))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(person_files, "file_ledger", stop_at_call(1, person_files.file_ledger))

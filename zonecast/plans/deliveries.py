@@ -63,7 +63,7 @@ class PersonStore:
         return files.child(self.folder, table, f"load={number}")
 
     def _write(self, table: str, number: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._path(table, number))
+        write_table(rows, self._path(table, number))
 
     def _read(self, table: str) -> DataFrame:
         if not (finished := self.finished_loads()):

@@ -17,7 +17,7 @@ from zonecast.sources.snapshots import Snapshot
 TOTALS = "zone_totals"
 CHANGED_ZONES = "changed_zones"
 
-_SHARED_BY_BATCHES = ("zone_attributes", "streets", "crosswalk", "crowded", "blank_rows_count")
+_SHARED_BY_BATCHES = ("zone_attributes", "streets", "crosswalk", "crowded", "has_block_zero")
 
 
 def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) -> DataFrame:

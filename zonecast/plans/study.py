@@ -272,7 +272,7 @@ class Study:
         return self.split(self.scored, self.crowded)
 
     @cached_property
-    def blank_rows_count(self) -> bool:
+    def has_block_zero(self) -> bool:
         """Whether a block has the id 0 that blank rows are filled with, so that they are split.
 
         Hardly any data has one, and knowing that spares the totals a search for empty zones.
@@ -286,7 +286,7 @@ class Study:
         Fragments that stay in their household's zone need not be made: the block's summed
         factor travels with the lookup, which also saves a join of the households.
         """
-        if self.settings.zone_from == "crosswalk" or self.blank_rows_count:
+        if self.settings.zone_from == "crosswalk" or self.has_block_zero:
             pieces = allocation.summed_factors(self.crosswalk, ["block_id", "taz"])
             return allocation.fragments(self.scored, pieces, self.settings.zone_from, self.crowded)
         weights = allocation.summed_factors(self.crosswalk, ["block_id"])
@@ -302,7 +302,7 @@ class Study:
     @cached_property
     def sums(self) -> DataFrame:
         """The unrounded totals."""
-        return self.add_up(self.scored if self.blank_rows_count else self.score(self.households))
+        return self.add_up(self.scored if self.has_block_zero else self.score(self.households))
 
     @cached_property
     def totals(self) -> DataFrame:

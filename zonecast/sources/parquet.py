@@ -9,11 +9,13 @@ from pyspark.sql.types import StructType
 from zonecast.sources.files import is_complete
 
 _LABEL = "part"
+# Some clusters turn the `_SUCCESS` marker off, but restarts rely on it.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write or replace a table and return what is stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -91,7 +91,7 @@ def keep_zone_totals(
 def _starting_sums(study: Study) -> DataFrame:
     """What the totals hold without any household: nothing, unless blank rows count."""
     settings = study.settings
-    if not study.blank_rows_count:
+    if not study.has_block_zero:
         return empty_table(study.spark, counted_types(settings, [settings.totals_key]))
     blank = union_parts([empty_table(study.spark, model_input_types(settings)), study.blank_rows])
     return study.add_up(score(materialize(blank), settings))
