@@ -48,10 +48,14 @@ def test_income_quartiles(run, tables):
 @pytest.mark.job("distinct_households_estimate")
 def test_distinct_households_are_within_five_percent(run, tables):
     sql = """
-        SELECT level, name, count(DISTINCT hid), count(DISTINCT block_id) FROM (
-            SELECT hid, block_id, unnest(['town', 'region']) AS level, unnest([town, rpa]) AS name
+        WITH touch AS (
             FROM person_records JOIN block_crosswalk USING (block_id) JOIN zones ON id = taz
-        ) WHERE name IS NOT NULL GROUP BY ALL
+        )
+        SELECT 'town', town, count(DISTINCT hid), count(DISTINCT block_id)
+        FROM touch WHERE town IS NOT NULL GROUP BY town
+        UNION ALL
+        SELECT 'region', rpa, count(DISTINCT hid), count(DISTINCT block_id)
+        FROM touch WHERE rpa IS NOT NULL GROUP BY rpa
     """
     expected = [
         (level, name, pytest.approx(homes, rel=0.05, abs=3), blocks)
