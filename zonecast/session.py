@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,6 +48,24 @@ def start_session(
     return spark
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give a value to those of the session's `options` that have none."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's tail does not idle the cluster.
 

@@ -77,9 +77,26 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     system, target = _locate(spark, path)
     with closing(system.create(target, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a URI that names its file system."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a scratch table that this application made for itself and no longer needs."""
+    system, target = _locate(spark, path)
+    system.delete(target, True)
 
 
 def delete_at_exit(spark: SparkSession, path: str) -> None:

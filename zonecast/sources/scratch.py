@@ -1,29 +1,20 @@
 """Working space in the folder that the cluster shares, `spark.checkpoint.dir`."""
 
-import atexit
-import re
-import shutil
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.errors import SettingsError
 from zonecast.sources.files import child, delete_at_exit
 from zonecast.sources.parquet import write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without naming one."""
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="zonecast-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, if it names none, its warehouse, which is shared too."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
