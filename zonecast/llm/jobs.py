@@ -4,13 +4,21 @@ The jobs report counts and digests, which are small enough to compare between ru
 operators themselves for the texts, spans and tokens.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.byte_bpe import BytePairCodec
+from zonecast.llm.co_training import co_train
 from zonecast.llm.html_extraction import extract_main_text
+from zonecast.llm.jaccard_join import similarity_classes
 from zonecast.llm.mixing import mix_sources
+from zonecast.llm.personal_data import KINDS
 from zonecast.llm.quality_rules import apply_quality_rules
+from zonecast.llm.sanitisation import sanitise
+from zonecast.llm.shingle_sets import Similarity
+from zonecast.llm.substring_dedup import remove_repeated_passages
+from zonecast.llm.suffix_arrays import remove_repeated_strings
+from zonecast.llm.support.expressions import or_empty
 from zonecast.sources.files import child
 
 
@@ -34,12 +42,30 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document all strings of 400 bytes that occur anywhere else."""
+    return remove_repeated_strings(read_table(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article from every web page."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-train a quality classifier on the labels, and score every document with it."""
+    docs = read_table(spark, data_dir)
+    scored = co_train(docs, read_table(spark, data_dir, "labels")).score(docs)
+    return scored.select("doc_id", "quality_score", "kept", "content_score", "metadata_score")
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by limits that suit its language and source."""
     docs = read_table(spark, data_dir).select("doc_id", "text", "lang", "source")
@@ -56,6 +82,40 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document all passages of 20 words that occurred earlier."""
+    return remove_repeated_passages(read_table(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect the documents that share 90% of their three-word shingles."""
+    classes = similarity_classes(read_table(spark, data_dir), Similarity(words=3, percent=90))
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the protected entities in every document, and the terms that disclose them."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        def entry(span: Column) -> Column:
+            return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+        return F.concat_ws(",", F.transform(spans, entry))
+
+    names = [kind.name for kind in KINDS]
+    return sanitise(read_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in names),
+        F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again."""
     codec = BytePairCodec(spark)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import column
 
 WORD = r"[^\x20\x09-\x0D]+"
-_SUM_BLOCK = 256
+SPANS = "array<struct<start: long, end: long>>"
+_SCAN_BLOCK = 64
 
 
 def or_empty(text: Column | str) -> Column:
@@ -52,32 +53,63 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda done, number: done + number)
 
 
-def prefix_sums(numbers: Column) -> Column:
-    """For each element, the sum of those before it.
+def prefix_scan(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element, all before it combined, starting from 0: their sum, say, or greatest.
 
-    Appending to an array copies it, so the sums run within short blocks and over their totals.
+    Appending to an array copies it, so the scan runs within short blocks and over their totals.
     """
+    zero = F.lit(0).cast("long")
 
     def scan(values: Column, start: Column) -> Column:
-        def extend(sums: Column, value: Column) -> Column:
-            return F.concat(sums, F.array(F.element_at(sums, -1) + value))
+        def extend(done: Column, value: Column) -> Column:
+            return F.concat(done, F.array(combine(F.element_at(done, -1), value)))
 
         return F.slice(F.aggregate(values, F.array(start), extend), 1, F.size(values))
 
     def in_blocks(values: Column) -> Column:
         def block(first: Column) -> Column:
-            length = F.least(F.size(values) - first, F.lit(_SUM_BLOCK))
+            length = F.least(F.size(values) - first, F.lit(_SCAN_BLOCK))
             return F.transform(indices(length), lambda place: values[first + place])
 
-        return F.transform(indices(F.size(values), _SUM_BLOCK), block)
+        return F.transform(indices(F.size(values), _SCAN_BLOCK), block)
+
+    def whole(block: Column) -> Column:
+        return F.aggregate(block, zero, lambda done, value: combine(done, value))
 
     def joined(blocks: Column) -> Column:
-        starts = let(F.transform(blocks, array_sum), lambda sums: scan(sums, F.lit(0).cast("long")))
+        starts = let(F.transform(blocks, whole), lambda totals: scan(totals, zero))
         return F.flatten(F.zip_with(blocks, starts, scan))
 
     return let(let(numbers, in_blocks), joined)
 
 
+def span(start: Column, end: Column) -> Column:
+    """A range of places from `start` up to, but without, `end`."""
+    return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
+
+
+def merged_spans(spans: Column) -> Column:
+    """The maximal runs that an array of spans covers, in order."""
+
+    def merge(ordered: Column) -> Column:
+        def runs(reach: Column) -> Column:
+            def opens(place: Column) -> Column:
+                return (place == 0) | (ordered[place]["start"] > reach[place])
+
+            def closed(heads: Column) -> Column:
+                def run(head: Column, number: Column) -> Column:
+                    end = F.coalesce(reach[F.get(heads, number + 1)], F.array_max(ordered["end"]))
+                    return span(ordered[head]["start"], end)
+
+                return F.transform(heads, run)
+
+            return let(F.filter(indices(F.size(ordered)), opens), closed)
+
+        return let(prefix_scan(ordered["end"], F.greatest), runs)
+
+    return let(F.sort_array(spans), merge)
+
+
 def private_name() -> str:
     """A name for a working column that no caller's table has."""
     return f"_{uuid.uuid4().hex}"

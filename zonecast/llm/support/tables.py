@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.basics import column, total
-from zonecast.llm.support.expressions import private_name
+from zonecast.llm.support.expressions import digest, or_empty, private_name
 from zonecast.operators.joins import skew_join
 from zonecast.session import with_defaults
 from zonecast.sources.files import delete_at_exit, delete_own
@@ -66,13 +66,26 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**options)
 
 
+def is_small(stored: DataFrame, row_bytes: Column | int) -> bool:
+    """Whether the rows of a stored table measure `MAX_BROADCAST_BYTES` at most."""
+    return stored.agg(total(F.lit(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Mark a stored table for broadcast if its rows measure `MAX_BROADCAST_BYTES` at most.
+    """Mark a small table for broadcast. A larger one is joined by shuffle, with the same result."""
+    return F.broadcast(stored) if is_small(stored, row_bytes) else stored
+
+
+def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the `text` and its number of `copies` to a stored table with one row per `digest`.
 
-    A larger table is joined by shuffle, with the same result.
+    Copies collapse before the shuffle, so any number of them is harmless.
     """
-    size = stored.agg(total(F.lit(row_bytes))).first()[0]
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    texts = docs.select(digest("text").alias("digest"), or_empty("text").alias("text"))
+    if is_small(wanted, 48):
+        texts = texts.join(F.broadcast(wanted.select("digest")), "digest", "left_semi")
+    texts = texts.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    return texts.join(wanted, "digest")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import functools
 import io
+import itertools
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -87,15 +88,17 @@ def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by `key` anew, so that no group straddles two of them."""
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], key: str, rows: int = 512
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by `key` into blocks of about `rows` that split no group."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pa.concat_batches([rest, batch])
-        last = run_starts(batch[key].to_numpy())[-1]
-        if last:
-            yield batch[:last]
-        rest = batch[last:]
+        groups = run_starts(batch[key].to_numpy())
+        cuts = groups[run_starts(groups // rows)].tolist()
+        yield from (batch[start:end] for start, end in itertools.pairwise(cuts))
+        rest = batch[cuts[-1] :]
     if rest is not None:
         yield rest
 
