@@ -1,6 +1,12 @@
 """Household vehicle ownership forecasts for travel demand models, on Apache Spark."""
 
-from zonecast.errors import InputError, SettingsError, SpecificationError, ZonecastError
+from zonecast.errors import (
+    ConvergenceError,
+    InputError,
+    SettingsError,
+    SpecificationError,
+    ZonecastError,
+)
 from zonecast.plans.study import Study
 from zonecast.session import start_session
 from zonecast.settings import Settings
@@ -8,6 +14,7 @@ from zonecast.sources.documents import load_settings, load_specification
 from zonecast.specification import Specification
 
 __all__ = [
+    "ConvergenceError",
     "InputError",
     "Settings",
     "SettingsError",

@@ -15,3 +15,7 @@ class SpecificationError(ZonecastError):
 
 class InputError(ZonecastError):
     """An input is absent, lacks columns or is malformed."""
+
+
+class ConvergenceError(ZonecastError):
+    """A fit or clustering was still changing when its passes were used up."""

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from zonecast.errors import ConvergenceError
 from zonecast.estimation.regression import with_finite_terms
 from zonecast.functions.basics import column
 from zonecast.operators.ranking import numbered
@@ -22,7 +23,8 @@ def area_types(zones: DataFrame, measures: Sequence[str], types: int) -> DataFra
     """Each zone's `area_type`, from 1 for the least dense, by log density and `measures`.
 
     Zones with a negative density or a value that is not finite are left out. Passes end once
-    at most `SETTLED_SHARE` of the zones would still change cluster.
+    at most `SETTLED_SHARE` of the zones would still change cluster; it is an error if that
+    takes more than `MAX_PASSES`.
     """
     features = ["log_density", *measures]
     usable = zones.where(F.col("actden") >= 0).withColumn("log_density", F.log1p("actden"))
@@ -56,6 +58,8 @@ def area_types(zones: DataFrame, measures: Sequence[str], types: int) -> DataFra
         if passes and not seeds and moved <= SETTLED_SHARE * sum(c.zones for c in clusters):
             break
         assignment, clusters = nearest, successors
+    else:
+        raise ConvergenceError(f"the area types were still changing after {MAX_PASSES} passes")
 
     by_density = [cluster.cluster for cluster in sorted(clusters, key=lambda c: c.centre)]
     area_type = F.array_position(F.lit(by_density), assignment).cast("int")

@@ -5,7 +5,6 @@ of them take as many passes as one. Only the summed gradients and Hessians leave
 their size depends on the number of terms, not of rows.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,12 +13,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.errors import ConvergenceError
 from zonecast.estimation import likelihoods
 from zonecast.estimation.likelihoods import Likelihood, partition_sums
 from zonecast.functions.basics import column
 
-log = logging.getLogger(__name__)
-
 # The likelihoods travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(likelihoods)
 
@@ -88,7 +86,7 @@ def fit(
 
     `free` marks the coefficients that may move; by default all do. A step that does not lower
     the loss is halved. A model is done when a further step promises to lower its loss by less
-    than the fraction `tolerance`.
+    than the fraction `tolerance`. It is an error if one is not done within `MAX_PASSES`.
     """
     best: dict[int, Fit] = {}
     trials = dict(starts)
@@ -106,8 +104,7 @@ def fit(
                 trials[model] = current.coefficients + step
         if not trials:
             return best
-    log.warning("%d models were still improving after %d passes", len(trials), MAX_PASSES)
-    return best
+    raise ConvergenceError(f"{len(trials)} models were still improving after {MAX_PASSES} passes")
 
 
 def _newton_step(point: Fit, free: np.ndarray | bool) -> np.ndarray:

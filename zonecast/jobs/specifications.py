@@ -34,8 +34,8 @@ def custom_specification(
     study = Study.open(spark, data_dir, settings)
     bound = _bound_terms(study)
     report = output_path(spark, out_dir, OFFENDING_TERMS_FILE)
-    for row in write_csv(specifications.offending_terms(bound), report).collect():
-        log.warning("unusable specification %r, term %r: %s", row.spec_name, row.term, row.status)
+    if not write_csv(specifications.offending_terms(bound), report).isEmpty():
+        log.warning("some specifications cannot run; %s lists their offending terms", report)
     usable = specifications.usable_specifications(bound)
     scored = specifications.score_under_each(scoring.fill_missing(study.features), usable)
     return scored.select("spec_name", "hid", "taz", "log_veh", "vehicles")
