@@ -25,6 +25,16 @@ class Mode:
     time: str
     suffix: str
 
+    @property
+    def peak_files(self) -> dict[str, str]:
+        """For each peak, the name under which the `files` setting gives it a file of its own."""
+        return {peak: f"{self.name}_{peak.lower()}" for peak in PEAKS}
+
+    @property
+    def composite_file(self) -> str:
+        """The name of the mode's composite skim, as an input and as an output."""
+        return f"{self.name}_composite"
+
     @property
     def peak_columns(self) -> dict[str, tuple[str, str]]:
         """The peak and core behind each per-peak column of a composite, such as `am_ivtt`."""

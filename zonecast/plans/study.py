@@ -159,7 +159,8 @@ class Study:
     def households_with(self, *columns: str) -> DataFrame:
         """The households of the person file, with further columns of their person 1."""
         names = (*PERSON, *self.settings.extra_columns, *columns)
-        return households.household_records(self.inputs.read("person_records", *names))
+        heads = self.inputs.read("person_records", *names, person_num=1)
+        return households.household_records(heads)
 
     @cached_property
     def households(self) -> DataFrame:
@@ -206,7 +207,8 @@ class Study:
     @cached_property
     def block_groups(self) -> DataFrame:
         """The street statistics of the study's state."""
-        return landuse.in_state(self.inputs.read("block_groups"), self.settings.state)
+        state = self.settings.state
+        return landuse.in_state(self.inputs.read("block_groups", sfips=state), state)
 
     @cached_property
     def streets(self) -> DataFrame:

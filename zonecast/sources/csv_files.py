@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +17,13 @@ from zonecast.sources import files
 from zonecast.sources.schemas import ddl
 
 _DIALECT = {"header": True, "escape": '"'}
-_SPELLINGS = {"nullValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
+_SPELLINGS = {"nanValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
 # Spark's reader rejects `17.0` as a whole number. A double holds any int exactly; an id needs text.
-_READ_AS = {"int": "double", "bigint": "string"}
+_READ_AS = {"int": "double", "bigint": "string", "boolean": "string"}
 _MOST_CHECKS_SPELT_OUT = 3
+# Opening this many files costs less than starting a job to do it.
+_FEW_FILES = 16
+_ONE_TASK_PER_FILE = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 _PART_NUMBER = re.compile(r"part-\d+(?=-[0-9a-f-]{36}[^/]*$)")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -63,32 +67,45 @@ class CsvFiles:
             raise InputError(f"no CSV header found in {list(paths)}")
 
     @property
-    def shared_columns(self) -> set[str]:
-        """The names that every file has in its header."""
-        return set.intersection(*map(set, self._layouts))
-
-    def read(self, columns: Mapping[str, str], multiline: bool = False) -> DataFrame:
-        """The named columns with the given types, bound by each file's own header.
+    def shared_columns(self) -> list[str]:
+        """The names that every file has in its header, as the first file spells and orders them."""
+        folded = [{name.lower() for name in header} for header in self._layouts]
+        first = next(iter(self._layouts))
+        return [name for name in first if name and all(name.lower() in names for names in folded)]
+
+    def read(
+        self,
+        columns: Mapping[str, str],
+        multiline: bool = False,
+        where: Mapping[str, int] | None = None,
+        exact_text: bool = False,
+    ) -> DataFrame:
+        """The named columns with the given types, bound by each file's own header in any case.
 
-        `multiline` allows line breaks in quoted text, at the price of one task per file.
+        `multiline` allows line breaks in quoted text, at the price of one task per file. `where`
+        gives columns the value that rows must have; the scan skips other rows before it converts
+        their fields. With `exact_text`, `NA` in a text column is text.
         """
-        parts = [
-            self._read_layout(header, locate_columns(header, columns, paths[0]), columns, multiline)
-            for header, paths in self._layouts.items()
-        ]
+        options = {"multiLine": multiline, "nullValue": "" if exact_text else "NA"}
+        parts = []
+        for header, paths in self._layouts.items():
+            fields = self._fields(header, locate_columns(header, columns, paths[0]), columns, options)
+            for name, value in (where or {}).items():
+                fields = fields.where(column(name) == value)
+            parts.append(_typed(fields, columns))
         return reduce(DataFrame.unionByName, parts)
 
     def read_leading(self, columns: Mapping[str, str]) -> DataFrame:
         """The first columns as `columns`, whatever their headers say and whatever follows."""
-        parts = []
+        parts, options = [], {"multiLine": True, "nullValue": "NA"}
         for header, paths in self._layouts.items():
             if len(header) < len(columns):
                 raise InputError(f"{paths[0]} has fewer than {len(columns)} columns")
-            parts.append(self._read_layout(header, range(len(columns)), columns, multiline=True))
+            parts.append(_typed(self._fields(header, range(len(columns)), columns, options), columns))
         return reduce(DataFrame.unionByName, parts)
 
-    def _read_layout(
-        self, header: Header, positions: Iterable[int], columns: Mapping[str, str], multiline: bool
+    def _fields(
+        self, header: Header, positions: Iterable[int], columns: Mapping[str, str], options: dict
     ) -> DataFrame:
         kinds = dict(zip(positions, columns.values(), strict=True))
         read_as = {at: _READ_AS.get(kind, kind) for at, kind in kinds.items()}
@@ -96,9 +113,9 @@ class CsvFiles:
         if len({name.lower() for name in header if name}) < len(header):
             names = [f"field{at}" for at in range(len(header))]
         schema = ", ".join(f"{name} {read_as.get(at, 'string')}" for at, name in enumerate(names))
-        options = {**_DIALECT, **_SPELLINGS, "mode": "FAILFAST", "multiLine": multiline}
+        options = {**_DIALECT, **_SPELLINGS, "mode": "FAILFAST", **options}
         fields = self._spark.read.csv(self._layouts[header], schema, **options)
-        return _typed(fields.select([names[at] for at in kinds]).toDF(*columns), columns)
+        return fields.select([names[at] for at in kinds]).toDF(*columns)
 
 
 def locate_columns(header: Sequence[str], wanted: Iterable[str], source: str) -> list[int]:
@@ -119,6 +136,8 @@ def _typed(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     checks would make a generated method too large for the JVM to compile.
     """
     typed = {name: nan_to_null(name) for name, kind in columns.items() if kind == "double"}
+    for name in (name for name, kind in columns.items() if kind == "boolean"):
+        typed[name] = F.when(column(name) != "NA", column(name).cast("boolean"))
     for kind, convert in (("int", _exact_int), ("bigint", _exact_bigint)):
         names = [name for name in columns if columns[name] == kind]
         if len(names) <= _MOST_CHECKS_SPELT_OUT:
@@ -137,7 +156,7 @@ def _exact_int(number: Column, name: Column) -> Column:
 
 def _exact_bigint(text: Column, name: Column) -> Column:
     digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-    return F.when(text.isNotNull(), F.coalesce(digits.try_cast("bigint"), _fault(text, name)))
+    return F.when(text != "NA", F.coalesce(digits.try_cast("bigint"), _fault(text, name)))
 
 
 def _fault(value: Column, name: Column) -> Column:
@@ -149,9 +168,28 @@ def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header,
     by_writer = defaultdict(list)
     for uri in sorted(spark.read.text(list(paths)).inputFiles()):
         by_writer[_PART_NUMBER.sub("part", uri)].append(unquote(uri))
+    lines = _first_lines(spark, [members[0] for members in by_writer.values()])
     by_header = defaultdict(list)
-    for members in by_writer.values():
-        if line := files.first_line(spark, members[0]):
+    for members, line in zip(by_writer.values(), lines):
+        if line:
             header = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
             by_header[tuple(header)] += members
     return dict(by_header)
+
+
+def _first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """Each file's first non-blank line. Of many files, each is opened by a task that stops early."""
+    if len(paths) <= _FEW_FILES:
+        return [files.first_line(spark, path) for path in paths]
+    session = spark.newSession()
+    for option in _ONE_TASK_PER_FILE:
+        session.conf.set(option, 1 << 40)
+    lines = session.read.text(list(paths)).where(F.col("value").rlike(r"\S"))
+    lines = lines.select("_metadata.file_path", "value")
+    heads = lines.mapInArrow(lambda batches: (b[:1] for b in islice(batches, 1)), lines.schema)
+
+    def plain(path: str) -> str:
+        return re.sub("/+", "/", path)
+
+    found = {plain(unquote(uri)): line for uri, line in heads.collect()}
+    return [found.get(plain(path)) for path in paths]

@@ -1,15 +1,17 @@
 """The folder of input tables, each stored as Parquet or CSV."""
 
 import posixpath
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.errors import InputError, SettingsError
-from zonecast.functions.basics import quoted
+from zonecast.functions.basics import column, nan_to_null, quoted
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources import files
 from zonecast.sources.csv_files import CsvFiles, locate_columns
-from zonecast.sources.schemas import TABLES, ddl, declared_types
+from zonecast.sources.schemas import SKIM_FILES, TABLES, ddl, declared_types
 
 _CSV_ENDINGS = (".csv", ".csv.gz")
 _FREE_TEXT_TABLES = ("zones", "person_files", "model_specs")
@@ -30,13 +32,15 @@ class InputFolder:
         self._locations = settings.files
         self._retyped = settings.retyped
         self._opened: dict[str, DataFrame] = {}
-        if unknown := sorted(self._locations.keys() - TABLES.keys()):
+        if unknown := sorted(self._locations.keys() - {*TABLES, *SKIM_FILES}):
             raise SettingsError(f"files are given for unknown tables: {unknown}")
 
     def find(self, table: str) -> str | None:
         """Where a table is stored, or None if it is absent."""
         if table in self._locations:
             names = [self._locations[table]]
+        elif table in SKIM_FILES:
+            return None
         else:
             names = [table + ending for ending in (".parquet", *_CSV_ENDINGS)]
         paths = (files.resolve(self.folder, name) for name in names)
@@ -52,19 +56,21 @@ class InputFolder:
         """Where those of the tables that exist are stored."""
         return [path for path in map(self.find, tables) if path]
 
-    def read(self, table: str, *columns: str) -> DataFrame:
-        """The named columns of a table, or all declared ones."""
+    def read(self, table: str, *columns: str, **where: int) -> DataFrame:
+        """The named columns of a table, or all declared ones.
+
+        `where` gives columns the value that rows must have. It reaches the scan in both formats.
+        """
         types = self._retyped(declared_types(table, columns))
         if table not in self._opened:
             path = self.path(table)
-            if _is_csv(path):
-                return CsvFiles(self.spark, path).read(types, multiline=table in _FREE_TEXT_TABLES)
+            if is_csv(path):
+                return CsvFiles(self.spark, path).read(types, table in _FREE_TEXT_TABLES, where)
             self._opened[table] = self.spark.read.parquet(path)
-        stored = self._opened[table]
-        locate_columns(stored.columns, types, table)
-        return stored.selectExpr(
-            *(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items())
-        )
+        rows = with_types(self._opened[table], types, table)
+        for name, value in where.items():
+            rows = rows.where(column(name) == value)
+        return rows
 
     def zone_values(self, table: str, name: str) -> DataFrame:
         """The zone and the main value of a zone table, as `taz` and `name`.
@@ -73,7 +79,7 @@ class InputFolder:
         """
         leading = self._retyped(dict(list(TABLES[table].items())[:2]))
         path = self.path(table)
-        if _is_csv(path):
+        if is_csv(path):
             return CsvFiles(self.spark, path).read_leading(leading).toDF("taz", name)
         return self.read(table, *leading).toDF("taz", name)
 
@@ -86,7 +92,7 @@ class InputFolder:
     def stream(self, table: str, *columns: str, files_per_batch: int) -> DataFrame:
         """A Parquet table as a stream of the files that arrive in it, with declared types."""
         path = self.path(table)
-        if _is_csv(path):
+        if is_csv(path):
             raise InputError(f"only Parquet tables can be read as a stream: {path}")
         types = self._retyped(declared_types(table, columns))
         if any(not name.startswith((".", "_")) for name in files.entries(self.spark, path)):
@@ -100,5 +106,22 @@ class InputFolder:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _is_csv(path: str) -> bool:
+def is_csv(path: str) -> bool:
+    """Whether a table's name says that it is stored as CSV rather than Parquet."""
     return path.lower().rstrip("/").endswith(_CSV_ENDINGS)
+
+
+def with_types(stored: DataFrame, types: Mapping[str, str], source: str) -> DataFrame:
+    """The named columns in their declared types. A fraction in a whole number fails the job."""
+    held = [stored.dtypes[at][1] for at in locate_columns(stored.columns, types, source)]
+    return stored.select(*map(_converted, types, held, types.values()))
+
+
+def _converted(name: str, held: str, kind: str) -> Column:
+    if kind not in ("int", "bigint") or not held.startswith(("double", "float", "decimal")):
+        return F.expr(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}")
+    number = column(name) if held.startswith("decimal") else nan_to_null(name)
+    complaint = "%s holds a value that does not fit: %s; column_types can give it another type"
+    fault = F.raise_error(F.format_string(complaint, F.lit(name), number))
+    whole = number.try_cast(kind)
+    return F.when(whole.eqNullSafe(number), whole).otherwise(fault).alias(name)

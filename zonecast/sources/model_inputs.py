@@ -34,12 +34,26 @@ def read_model_inputs(
 ) -> DataFrame:
     """Read model inputs from CSV by header name, with declared types.
 
-    Columns that the file lacks are left out unless `required`, so that a file need hold only
-    what its model uses. Further columns that the specification names are read as doubles.
+    Headers match in any case. Columns that the file lacks are left out unless `required`, so
+    that a file need hold only what its model uses. All its further columns follow: as doubles
+    if the model or the totals compute with them, and else as exact text.
     """
     source = CsvFiles(spark, path)
-    types = model_input_types(settings)
-    for name in (*settings.specification.columns, *required):
-        types.setdefault(name, "double")
-    wanted = source.shared_columns | set(required)
-    return source.read({name: kind for name, kind in types.items() if name in wanted})
+    declared = model_input_types(settings)
+    numbers = [*settings.specification.columns, *settings.totals_columns]
+    spellings = {name.lower(): name for name in (*numbers, *required, *declared)}
+    present = [h if h in numbers else spellings.get(h.lower(), h) for h in source.shared_columns]
+    wanted = dict.fromkeys([*present, *required])
+    further = {name: "double" if name in numbers else "string" for name in wanted}
+    types = {name: kind for name, kind in declared.items() if name in wanted}
+    types |= {name: kind for name, kind in settings.retyped(further).items() if name not in types}
+    return source.read(types, multiline="string" in types.values(), exact_text=True)
+
+
+def read_measures(spark: SparkSession, path: str, key: str, settings: Settings) -> DataFrame:
+    """Read a stored CSV of location measures: its `key`, and every other column as a number."""
+    source = CsvFiles(spark, path)
+    spellings = {name.lower(): name for name in model_input_types(settings)}
+    names = [spellings.get(header.lower(), header) for header in source.shared_columns]
+    measures = {name: "double" for name in names if name != key}
+    return source.read(settings.retyped({key: "bigint", **measures}))

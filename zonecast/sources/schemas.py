@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from zonecast.functions.basics import quoted
+from zonecast.modes import MODES
 
 _CELL = {"origin": "bigint", "destination": "bigint", "scenario": "string", "peak": "string"}
 
@@ -76,7 +77,9 @@ TABLES = {
     },
 }
 
-SKIM_TABLES = ("road_skims", "transit_skims")
+# Other forms of the skims, which are inputs only where the `files` setting names them.
+SKIM_FILES = tuple(name for m in MODES for name in (*m.peak_files.values(), m.composite_file))
+SKIM_TABLES = ("road_skims", "transit_skims", *SKIM_FILES)
 BLOCK_TABLES = ("block_lookup", "block_crosswalk")
 GEOGRAPHY_TABLES = (
     "zones",
