@@ -9,13 +9,14 @@ from zonecast.errors import (
 )
 from zonecast.plans.study import Study
 from zonecast.session import start_session
-from zonecast.settings import Settings
+from zonecast.settings import OutputFiles, Settings
 from zonecast.sources.documents import load_settings, load_specification
 from zonecast.specification import Specification
 
 __all__ = [
     "ConvergenceError",
     "InputError",
+    "OutputFiles",
     "Settings",
     "SettingsError",
     "Specification",

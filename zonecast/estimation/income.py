@@ -16,14 +16,13 @@ _PRIOR_HOUSEHOLDS = {"worker_group": 0, "size_group": 25, "blockgroup_id": 25}
 _LOG_LIMIT = math.floor(math.log(sys.float_info.max)) - 1
 
 
-def predict_income(
-    households: DataFrame, may_train: Column, crowded: CrowdedKeys | None = None
-) -> DataFrame:
+def predict_income(households: DataFrame, may_train: Column, crowded: CrowdedKeys) -> DataFrame:
     """Add `predicted_inc`, learnt from the positive incomes of the rows where `may_train` holds.
 
     Log income is the overall mean plus effects of workers, size and block group, each fitted
     to what the earlier ones leave. A group without training rows has no effect. All fitting
-    is done on group totals, which take one pass over the households.
+    is done on group totals, which take one pass over the households. `crowded` has the block
+    groups to salt.
     """
     classes = {"worker_group": _group("workers", top=3), "size_group": _group("persons", top=5)}
     rows = households.withColumns(classes)
@@ -42,7 +41,8 @@ def predict_income(
         if key in classes:
             effects = F.broadcast(effects)
         groups = _shift(skew_join(groups, effects, key, "left"), "residual", -F.col("size"))
-        rows = _shift(salted_join(rows, effects, key, crowded, "left"), "log_income", F.lit(1))
+        salts = {} if key in classes else crowded
+        rows = _shift(salted_join(rows, effects, key, salts, "left"), "log_income", F.lit(1))
 
     log_income = F.col("log_income")
     representable = F.signum(log_income) * F.least(F.abs(log_income), F.lit(_LOG_LIMIT))

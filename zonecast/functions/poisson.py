@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import column
 from zonecast.specification import Specification
 
+NO_COUNT = "no 64-bit vehicle count"
+
 _BIGINT_LIMIT = 2.0**63
 
 
@@ -38,7 +40,7 @@ def try_vehicle_count(log_mean: Column | str) -> Column:
 
 def vehicle_count(log_mean: Column | str) -> Column:
     """The rounded mean as a whole number; fails the job where there is no such number."""
-    message = F.format_string("no 64-bit vehicle count for a log mean of %s", column(log_mean))
+    message = F.format_string(f"{NO_COUNT} for a log mean of %s", column(log_mean))
     return F.coalesce(try_vehicle_count(log_mean), F.raise_error(message))
 
 

@@ -10,7 +10,6 @@ from zonecast.functions.travel import peak_time
 from zonecast.modes import MODES, PAIR, PEAKS, ROAD
 from zonecast.operators import accessibility, competition, proximity, skims
 from zonecast.operators.relational import fan_out
-from zonecast.plans.runs import ACCESSIBILITY_FILE
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.csv_files import write_csv
@@ -27,7 +26,7 @@ def employment_accessibility(
 ) -> DataFrame:
     """Write each zone's share of regional jobs within the road and transit thresholds."""
     shares = Study.open(spark, data_dir, settings).accessibility
-    return write_csv(shares, output_path(spark, out_dir, ACCESSIBILITY_FILE))
+    return write_csv(shares, output_path(spark, out_dir, settings.outputs.accessibility))
 
 
 def outbound_accessibility(

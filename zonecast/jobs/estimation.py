@@ -165,7 +165,8 @@ def impute_income(
     Households whose `hid` divides by `hold_out` do not train, so they show the model's accuracy.
     """
     study, may_train = Study.open(spark, data_dir, settings), F.col("hid") % hold_out != 0
-    return predict_income(each_once(study.households), may_train, study.crowded).select(
+    crowded = study.crowded_by("blockgroup_id")
+    return predict_income(each_once(study.households), may_train, crowded).select(
         "hid",
         "hh_inc",
         "predicted_inc",

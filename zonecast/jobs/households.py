@@ -11,6 +11,7 @@ from zonecast.operators import profiling, rosters
 from zonecast.operators.households import category_totals
 from zonecast.plans.deliveries import PERSON_STORE, PersonStore
 from zonecast.plans.household_store import HouseholdStore
+from zonecast.plans.provenance import hold_fixed
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.files import child
@@ -91,6 +92,7 @@ def household_updates_merge(
 ) -> DataFrame:
     """Merge additions, revisions and removals into the stored household table."""
     study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
+    hold_fixed(study, child(folder, MERGE_STORE), "person_records")
     store = HouseholdStore(study.households, child(folder, MERGE_STORE))
     store.take_in(study.inputs.read("household_updates"), batches)
     return write_table(store.households(store.snapshots.latest()), child(folder, MERGED_TABLE))

@@ -118,17 +118,23 @@ SELECT outcome, count(*) AS households, sum(coalesce(persons, 0))::BIGINT AS peo
 FROM fate GROUP BY outcome
 """
 
-HOUSEHOLD_UPDATES_MERGE = f"""
-WITH winner AS (
-    FROM household_updates
-    QUALIFY row_number() OVER (PARTITION BY hid ORDER BY changed_at DESC, update_id DESC) = 1
-)
-SELECT DISTINCT *, NULL::BIGINT AS last_update_id FROM ({HOUSEHOLD_RECORDS})
-WHERE hid NOT IN (SELECT hid FROM winner)
-UNION ALL
-SELECT hid, blockgroup_id, block_id, persons, workers, {no_nan("hh_inc")}, update_id
-FROM winner WHERE NOT removed
-"""
+
+def merged_with(updates: str) -> str:
+    """The households, each once, after those updates that meet a condition."""
+    return f"""
+    WITH winner AS (
+        FROM household_updates WHERE {updates}
+        QUALIFY row_number() OVER (PARTITION BY hid ORDER BY changed_at DESC, update_id DESC) = 1
+    )
+    SELECT DISTINCT *, NULL::BIGINT AS last_update_id FROM ({HOUSEHOLD_RECORDS})
+    WHERE hid NOT IN (SELECT hid FROM winner)
+    UNION ALL
+    SELECT hid, blockgroup_id, block_id, persons, workers, {no_nan("hh_inc")}, update_id
+    FROM winner WHERE NOT removed
+    """
+
+
+HOUSEHOLD_UPDATES_MERGE = merged_with("true")
 
 CUSTOM_CATEGORY_TOTALS = f"""
 SELECT taz, count(*) AS households,

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import is_positive
 from zonecast.modes import MODES, PAIR
 from zonecast.operators import crosswalk, profiling
-from zonecast.plans.runs import DENSITY_FILE, STREETS_FILE
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
@@ -26,8 +25,9 @@ def activity_density(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write each zone's people plus jobs per unit of land, and its job-population balance."""
-    density = Study.open(spark, data_dir, settings).density
-    return write_csv(density, output_path(spark, out_dir, DENSITY_FILE))
+    study = Study.open(spark, data_dir, settings)
+    density = study.unstored(study.households).density
+    return write_csv(density, output_path(spark, out_dir, settings.outputs.density))
 
 
 def intersection_density(
@@ -38,14 +38,15 @@ def intersection_density(
 ) -> DataFrame:
     """Write the street connectivity of the block groups of one state."""
     streets = Study.open(spark, data_dir, settings).streets
-    return write_csv(streets, output_path(spark, out_dir, STREETS_FILE))
+    return write_csv(streets, output_path(spark, out_dir, settings.outputs.streets))
 
 
 def zone_population(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Allocate households, people and workers from blocks to zones by area share, statewide."""
-    return Study.open(spark, data_dir, settings).population
+    study = Study.open(spark, data_dir, settings)
+    return study.unstored(study.households).population
 
 
 def zone_attributes(

@@ -5,12 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.operators import allocation, scoring
+from zonecast.operators.households import household_records
 from zonecast.plans import refresh, runs
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.csv_files import write_csv
 from zonecast.sources.files import resolve
-from zonecast.sources.model_inputs import read_model_inputs
+from zonecast.sources.model_inputs import read_measures, read_model_inputs
+from zonecast.sources.schemas import PERSON
 from zonecast.sources.scratch import output_folder, output_path
 
 REALLOCATED_FILE = "zone_totals_reallocated.csv"
@@ -26,17 +28,44 @@ def household_features(
 ) -> DataFrame:
     """Write the model inputs: each household with its zone, flags and location measures."""
     features = Study.open(spark, data_dir, settings).features
-    return write_csv(features, output_path(spark, out_dir, runs.MODEL_INPUTS_FILE))
+    return write_csv(features, output_path(spark, out_dir, settings.outputs.model_inputs))
+
+
+def assemble_model_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    measure_dir: str | None = None,
+    persons: DataFrame | None = None,
+    lookup: DataFrame | None = None,
+) -> DataFrame:
+    """Write the model inputs of a population from stored measure files, without any skims.
+
+    The three files have the names of `settings.outputs`, and lie in `measure_dir` or else among
+    the inputs. `persons` and `lookup` replace the input tables.
+    """
+    study, names = Study.open(spark, data_dir, settings), settings.outputs
+    keys = {names.accessibility: "taz", names.density: "taz", names.streets: "blockgroup_id"}
+    folder = str(measure_dir or data_dir)
+    measures = [read_measures(spark, resolve(folder, n), key, settings) for n, key in keys.items()]
+    if persons is not None:
+        records = household_records(persons.select(*PERSON, *settings.extra_columns))
+        study = study.using(households=records)
+    if lookup is not None:
+        study = study.using(lookup=lookup.select("block_id", "taz"))
+    return runs.assemble(study, *measures, output_path(spark, out_dir, names.model_inputs))
 
 
 def load_model_inputs(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
-    file: str = runs.MODEL_INPUTS_FILE,
+    file: str | None = None,
 ) -> DataFrame:
     """Load a model-input CSV from any tool, check that the model fits it and fill its gaps."""
-    inputs = read_model_inputs(spark, resolve(data_dir, file), settings)
+    path = resolve(data_dir, file or settings.outputs.model_inputs)
+    inputs = scoring.fill_missing_text(read_model_inputs(spark, path, settings))
     return scoring.prepare(inputs, settings.specification)
 
 
@@ -57,7 +86,7 @@ def split_households(
 ) -> DataFrame:
     """Write the household results: one row per block piece, with counts weighted by its area."""
     study = Study.open(spark, data_dir, settings)
-    return write_csv(study.results, output_path(spark, out_dir, runs.RESULTS_FILE))
+    return write_csv(study.results, output_path(spark, out_dir, settings.outputs.results))
 
 
 def zone_totals(
@@ -68,7 +97,7 @@ def zone_totals(
 ) -> DataFrame:
     """Write each zone's households by size, workers, income and vehicles, for the travel model."""
     study = Study.open(spark, data_dir, settings)
-    return runs.write_totals(study, output_path(spark, out_dir, runs.TOTALS_FILE))
+    return runs.write_totals(study, output_path(spark, out_dir, settings.outputs.totals))
 
 
 def zone_totals_reallocated(
@@ -116,8 +145,7 @@ def custom_model_totals(
     """Write results and totals under another scoring rule, by default class probabilities."""
     scoring.require_rule(rule)
     study = Study.open(spark, data_dir, replace(settings, aggregate=True))
-    scored = scoring.score(study.features, settings, rule)
-    return runs.write_results(study, scored, output_folder(spark, out_dir)).totals
+    return runs.write_results(study, study.features, output_folder(spark, out_dir), rule).totals
 
 
 def controlled_rounding(

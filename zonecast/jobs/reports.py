@@ -4,15 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.operators import diagnostics, profiling, reports, sampling
+from zonecast.operators import diagnostics, profiling, reports, sampling, updates
 from zonecast.operators.households import each_once
 from zonecast.plans.study import Study
+from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.model_inputs import model_input_types
 from zonecast.sources.parquet import write_table
-from zonecast.sources.scratch import output_path
+from zonecast.sources.scratch import materialize, output_path
 
 SEGMENT_TABLE = "market_segments.parquet"
+PERSON_TABLE = "person_results.parquet"
 SAMPLE_TABLE = "sampled_households.parquet"
 
 
@@ -42,6 +44,41 @@ def vehicle_sufficiency(
     return reports.vehicle_sufficiency(Study.open(spark, data_dir, settings).weighted)
 
 
+def person_results(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Write each resident with the household's vehicles, and count the carless by zone and age."""
+    study = Study.open(spark, data_dir, settings)
+    persons = study.inputs.read("person_records", "hid", "person_num", "age", "is_worker")
+    residents = reports.residents(persons, study.score(each_once(study.households)))
+    stored = write_table(residents, output_path(spark, out_dir, PERSON_TABLE))
+    return reports.carless_residents(stored)
+
+
+def fleet_change_causes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Explain how the household updates change each zone's vehicles, cause by cause."""
+    study = Study.open(spark, data_dir, settings)
+    before, winners, accessibility = together(
+        spark,
+        lambda: materialize(each_once(study.households)),
+        lambda: materialize(updates.winning_updates(study.inputs.read("household_updates"))),
+        lambda: materialize(study.accessibility),
+    )
+    causes = materialize(updates.change_causes(before, winners, study.lookup))
+
+    def scored(households: DataFrame) -> DataFrame:
+        explained = households.join(causes, "hid", "left").fillna({"cause": "unchanged"})
+        return study.using(households=households, accessibility=accessibility).score(explained)
+
+    after = updates.apply_updates(before, winners)
+    return updates.fleet_changes(*together(spark, lambda: scored(before), lambda: scored(after)))
+
+
 def ownership_by_density(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the reports return under the default settings, in DuckDB's SQL."""
 
 from zonecast.jobs.accessibility_sql import EMPLOYMENT_ACCESSIBILITY
+from zonecast.jobs.households_sql import merged_with
 from zonecast.jobs.numbers_sql import no_nan
 from zonecast.jobs.ownership_sql import (
     MEASURES,
@@ -9,6 +10,7 @@ from zonecast.jobs.ownership_sql import (
     SCORE_HOUSEHOLDS,
     SPLIT_HOUSEHOLDS,
     VEHICLE_CLASSES,
+    features_of,
     scores_of,
 )
 from zonecast.specification import DEFAULT_SPECIFICATION
@@ -48,6 +50,49 @@ SELECT taz, coalesce(sum(area_fct) FILTER (vehicles = 0), 0) AS no_vehicle,
 FROM ({SPLIT_HOUSEHOLDS}) GROUP BY taz
 """
 
+PERSON_RESULTS = f"""
+SELECT taz,
+       CASE WHEN age BETWEEN 0 AND 17 THEN 'child' WHEN age BETWEEN 18 AND 64 THEN 'adult'
+            WHEN age >= 65 THEN 'senior' ELSE 'unknown' END AS age_group,
+       count(*) AS residents, count(*) FILTER (vehicles = 0) AS carless,
+       count(*) FILTER (vehicles = 0 AND is_worker) AS carless_workers,
+       carless / residents AS carless_share
+FROM (SELECT DISTINCT hid, person_num, age, is_worker FROM person_records)
+JOIN (SELECT DISTINCT hid, taz, vehicles FROM ({RESIDENT_SCORES})) USING (hid)
+GROUP BY 1, 2
+"""
+
+
+def _zoned_and_scored(households: str) -> str:
+    scores = scores_of(f"FROM ({features_of(households)}) WHERE hid IS NOT NULL")
+    return f"""
+    SELECT hid, taz, row(blockgroup_id, block_id, persons, workers, hh_inc) AS record, vehicles
+    FROM ({households})
+    LEFT JOIN block_lookup USING (block_id)
+    LEFT JOIN (SELECT hid, vehicles FROM ({scores})) USING (hid)
+    """
+
+
+FLEET_CHANGE_CAUSES = f"""
+WITH compared AS MATERIALIZED (
+    SELECT CASE WHEN b.hid IS NULL THEN 'added' WHEN a.hid IS NULL THEN 'removed'
+                WHEN b.taz IS DISTINCT FROM a.taz THEN 'moved'
+                WHEN b.record IS DISTINCT FROM a.record THEN 'revised' ELSE 'unchanged' END AS cause,
+           b.taz AS old_taz, a.taz AS new_taz, b.vehicles AS had, a.vehicles AS has
+    FROM ({_zoned_and_scored(merged_with("false"))}) b
+    FULL JOIN ({_zoned_and_scored(merged_with("true"))}) a ON a.hid = b.hid
+)
+SELECT taz, cause, count(had) AS households_before, count(has) AS households_after,
+       coalesce(sum(had), 0)::BIGINT AS fleet_before, coalesce(sum(has), 0)::BIGINT AS fleet_after,
+       fleet_after - fleet_before AS fleet_change
+FROM (
+    SELECT old_taz AS taz, cause, had FROM compared WHERE had IS NOT NULL
+    UNION ALL BY NAME
+    SELECT new_taz AS taz, cause, has FROM compared WHERE has IS NOT NULL
+)
+GROUP BY taz, cause
+"""
+
 OWNERSHIP_BY_DENSITY = f"""
 SELECT decile, count(*) AS households, min(actden) AS min_actden, max(actden) AS max_actden,
        avg(vehicles) AS mean_vehicles, avg(hh_veh0) AS carless_share

@@ -1,18 +1,24 @@
 """Whole runs of the model and of its stages."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.errors import SettingsError
 from zonecast.functions.basics import column, total
-from zonecast.plans import forecasts, runs
+from zonecast.operators import updates
+from zonecast.operators.households import each_once
+from zonecast.operators.relational import union_parts
+from zonecast.plans import forecasts, runs, years
 from zonecast.plans.study import Study
+from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.csv_files import write_csv
 from zonecast.sources.files import child
-from zonecast.sources.scratch import output_folder
+from zonecast.sources.scratch import materialize, output_folder
 from zonecast.specification import Specification
 
 
@@ -67,18 +73,58 @@ def model_run(
     """Apply a specification to a stored model-input file and report the outputs per zone.
 
     The file is read from `model_inputs`; without that path it is assembled and stored first.
+    All its columns reach the household results, and any of them can be the key or be summed.
     The specification is that of the settings unless another is given.
     """
     if specification is not None:
         settings = replace(settings, specification=specification)
     study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
-    crowded = None
     if model_inputs is None:
         study.require_model_columns()
-        model_inputs = child(folder, runs.MODEL_INPUTS_FILE)
-        write_csv(study.features, model_inputs)
-        crowded = study.crowded
-    return _report_results(runs.apply_model(study, model_inputs, folder, crowded=crowded), settings)
+        features = write_csv(study.features, child(folder, settings.outputs.model_inputs))
+        return _report_results(runs.write_results(study, features, folder), settings)
+    return _report_results(runs.apply_model(study, model_inputs, folder), settings)
+
+
+def forecast_years_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    populations: Mapping[str, str] | None = None,
+    only: Sequence[str] | None = None,
+    midpoint: str = "2024-03-15 00:00:00Z",
+) -> DataFrame:
+    """Run several forecast years into one folder, sharing accessibility and street measures.
+
+    `populations` names each year's person file. By default the years are the households before
+    any update ("start"), with the changes before `midpoint` ("middle") and with all ("end").
+    `only` runs just some years again. The report covers every year that the folder then holds.
+    """
+    by_zone = replace(settings, aggregate=True, totals_key="taz", totals_columns=())
+    study, folder = Study.open(spark, data_dir, by_zone), output_folder(spark, out_dir)
+    changes = {
+        "start": F.lit(False),
+        "middle": F.col("changed_at") < F.lit(midpoint).cast("timestamp"),
+        "end": F.lit(True),
+    }
+
+    def households(forecast: str) -> DataFrame:
+        if populations:
+            own = {**settings.files, "person_records": populations[forecast]}
+            return Study.open(spark, data_dir, replace(settings, files=own)).households
+        feed = study.inputs.read("household_updates").where(changes[forecast])
+        merged = updates.apply_updates(each_once(study.households), updates.winning_updates(feed))
+        return materialize(merged.drop("last_update_id"))
+
+    known = list(populations or changes)
+    chosen = list(dict.fromkeys(only or known))
+    if unknown := [forecast for forecast in chosen if forecast not in known]:
+        raise SettingsError(f"there are no forecast years named {unknown}")
+    records = together(spark, *(partial(households, forecast) for forecast in chosen))
+    years.run_years(study, dict(zip(chosen, records)), folder)
+    stored = [forecast for forecast in known if years.is_stored(study, forecast, folder)]
+    return union_parts(years.year_report(study, forecast, folder) for forecast in stored)
 
 
 def growth_forecast_run(

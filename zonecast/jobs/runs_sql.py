@@ -1,7 +1,7 @@
 """What the whole runs return under the default settings, in DuckDB's SQL."""
 
 from zonecast.jobs.accessibility_sql import SCENARIO_SHARES
-from zonecast.jobs.households_sql import FORECAST_PERSONS, HOUSEHOLD_RECORDS
+from zonecast.jobs.households_sql import FORECAST_PERSONS, HOUSEHOLD_RECORDS, merged_with
 from zonecast.jobs.numbers_sql import half_even, no_nan
 from zonecast.jobs.ownership_sql import (
     HOUSEHOLD_FEATURES,
@@ -32,6 +32,27 @@ FROM (
 ) r JOIN ({ZONE_TOTALS}) USING (taz)
 """
 
+
+def _forecast_year(name: str, updates: str) -> str:
+    return f"""(
+    WITH inputs AS MATERIALIZED ({features_of(merged_with(updates))}),
+         results AS MATERIALIZED ({fragments_of(scores_of("FROM inputs"))})
+    SELECT '{name}' AS forecast, taz, actden, households, fleet, {", ".join(VEHICLE_CLASSES)}
+    FROM ({totals_of("FROM results")})
+    JOIN (SELECT taz, actden, count(hid) AS households FROM inputs GROUP BY ALL) USING (taz)
+    JOIN (SELECT taz, coalesce(sum(vehicles * area_fct), 0) AS fleet FROM results GROUP BY taz)
+    USING (taz)
+    )"""
+
+
+FORECAST_YEARS_RUN = " UNION ALL ".join(
+    [
+        _forecast_year("start", "false"),
+        _forecast_year("middle", "epoch(changed_at) < epoch(TIMESTAMP '2024-03-15')"),
+        _forecast_year("end", "true"),
+    ]
+)
+
 _GROWN_HOUSEHOLDS = f"""
 SELECT * REPLACE ({no_nan("hh_inc")} AS hh_inc) FROM ({FORECAST_PERSONS}) WHERE person_num = 1
 """

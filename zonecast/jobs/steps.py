@@ -10,8 +10,7 @@ from zonecast.functions.landuse import FOUR_WAY_KINDS, INTERSECTION_KINDS, inter
 from zonecast.functions.travel import reach_flags
 from zonecast.modes import MODES, PAIR, ROAD, TRANSIT
 from zonecast.operators import accessibility, allocation, landuse, scoring, skims
-from zonecast.operators.households import empty_zones
-from zonecast.operators.joins import salted_join
+from zonecast.operators.households import HOME, at_home, empty_zones, with_streets, with_zone
 from zonecast.operators.relational import union_parts
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
@@ -262,8 +261,8 @@ def household_zones(
 ) -> DataFrame:
     """Show each household's whole-block zone, null where it has none."""
     study = Study.open(spark, data_dir, settings)
-    homes = study.households.select("hid", "block_id")
-    return salted_join(homes, study.lookup, "block_id", study.crowded, "left")
+    zones = with_zone(study.homes.select(*HOME), study.lookup)
+    return at_home(study.households, zones, study.crowded).select("hid", "block_id", "taz")
 
 
 def household_streets(
@@ -271,8 +270,8 @@ def household_streets(
 ) -> DataFrame:
     """Show the street connectivity of each household's block group, null where it is unknown."""
     study = Study.open(spark, data_dir, settings)
-    homes = study.households.select("hid", "blockgroup_id")
-    return salted_join(homes, study.streets, "blockgroup_id", study.crowded, "left")
+    streets = with_streets(study.homes.select(*HOME), study.streets)
+    return at_home(study.households, streets, study.crowded).select("hid", *study.streets.columns)
 
 
 def household_accessibility(
@@ -280,8 +279,9 @@ def household_accessibility(
 ) -> DataFrame:
     """Show the accessibility of each household of the region, and of zones without any."""
     study = Study.open(spark, data_dir, settings)
-    homes, shares = study.households.select("hid", "block_id"), materialize(study.accessibility)
-    return union_parts([study.place(homes, shares), empty_zones(shares, homes, study.lookup)])
+    shares = materialize(study.accessibility)
+    placed = study.place(study.households.select("hid", "block_id"), shares)
+    return union_parts([placed, empty_zones(shares, study.homes, study.lookup)])
 
 
 def household_density(
@@ -341,8 +341,7 @@ def household_fragments(
 ) -> DataFrame:
     """Pair each scored household with the pieces of its block, before anything is weighted."""
     study = Study.open(spark, data_dir, settings)
-    pieces = allocation.fragments(study.scored, study.crosswalk, settings.zone_from, study.crowded)
-    return pieces.select("hid", "block_id", "taz", "vehicles", "area_fct")
+    return study.fragments(study.crosswalk).select("hid", "block_id", "taz", "vehicles", "area_fct")
 
 
 def fragment_counts(

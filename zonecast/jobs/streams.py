@@ -86,8 +86,9 @@ def stream_zone_population(
 ) -> DataFrame:
     """Keep each zone's households, people and workers current as households move, come and go."""
     study = Study.open(spark, data_dir, settings)
-    store = HouseholdStore(study.households, output_path(spark, out_dir, "streamed_population"))
-    hold_fixed(study, store.snapshots.folder, "block_crosswalk")
+    folder = output_path(spark, out_dir, "streamed_population")
+    hold_fixed(study, folder, "person_records", "block_crosswalk")
+    store = HouseholdStore(study.households, folder)
     feed = study.stream("household_updates")
     updates.keep_zone_population(feed, store, study.crosswalk, interval).awaitTermination()
     return store.snapshots.read(updates.POPULATION)
@@ -103,6 +104,7 @@ def stream_update_counts(
     """Monitor the update feed per day: volume, removals, late arrivals and unplaced homes."""
     study = Study.open(spark, data_dir, settings)
     store = SnapshotStore(spark, output_path(spark, out_dir, "streamed_counts"))
+    hold_fixed(study, store.folder, "block_lookup")
     columns = ("update_id", "changed_at", "received_at", "removed", "block_id")
     feed = study.stream("household_updates", *columns)
     updates.keep_daily_counts(feed, study.lookup, store, interval).awaitTermination()

@@ -21,36 +21,44 @@ def summed_factors(crosswalk: DataFrame, by: Sequence[str]) -> DataFrame:
     return crosswalk.groupBy(*by).agg(total(nan_to_null("area_fct")).alias("area_fct"))
 
 
+def packed_pieces(crosswalk: DataFrame, zone_from: str = "household") -> DataFrame:
+    """Per piece of a block, what it gives a household, as a struct that the zero fill skips.
+
+    With `zone_from="household"` a fragment stays in the household's whole-block zone; with
+    `"crosswalk"` it moves to the zone of its piece. Factors are never rescaled.
+    """
+    zone = ["taz"] if zone_from == "crosswalk" else []
+    piece = F.struct(*zone, nan_to_null("area_fct").alias("area_fct"))
+    return crosswalk.select("block_id", piece.alias("_piece"))
+
+
+def unpack_pieces(rows: DataFrame) -> DataFrame:
+    """Give rows that carry one of the `packed_pieces` its factor and, if it has one, its zone."""
+    fields = rows.schema["_piece"].dataType.names
+    return rows.withColumns({name: F.col("_piece")[name] for name in fields}).drop("_piece")
+
+
 def fragments(
     scored: DataFrame,
     crosswalk: DataFrame,
     zone_from: str = "household",
     crowded: CrowdedKeys | None = None,
 ) -> DataFrame:
-    """One row per household and piece of its block, with the piece's `area_fct`.
-
-    With `zone_from="household"` a fragment stays in the household's whole-block zone; with
-    `"crosswalk"` it moves to the zone of its piece. Factors are never rescaled.
-    """
-    pieces = crosswalk.select(
-        "block_id", nan_to_null("area_fct").alias("area_fct"), F.col("taz").alias("piece_taz")
-    )
-    joined = salted_join(scored, pieces, "block_id", crowded)
-    if zone_from == "crosswalk":
-        joined = joined.withColumn("taz", F.col("piece_taz"))
-    return joined.drop("piece_taz")
+    """One row per household and piece of its block, with the piece's `area_fct`."""
+    pieces = packed_pieces(crosswalk, zone_from)
+    return unpack_pieces(salted_join(scored, pieces, "block_id", crowded or {}))
 
 
 def weigh(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Multiply the measures by `area_fct`; all other columns keep their values."""
-    _require_columns(rows, measures)
+    require_columns(rows, measures)
     factor = F.col("area_fct")
     return rows.withColumns({name: column(name) * factor for name in measures})
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Unrounded sums of the measures, skipping null and NaN. Rows with a null key are left out."""
-    _require_columns(rows, [*keys, *measures])
+    require_columns(rows, [*keys, *measures])
     sums = [F.expr(f"coalesce(sum(nanvl({m}, NULL)), 0) AS {m}") for m in map(quoted, measures)]
     return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*sums)
 
@@ -124,6 +132,7 @@ def _runs_of_ranks(shares: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def _require_columns(rows: DataFrame, names: Sequence[str]) -> None:
+def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
+    """Reject a key or measure that the scored rows do not have."""
     if missing := [name for name in names if name not in rows.columns]:
         raise SettingsError(f"the scored households lack the columns {missing}")

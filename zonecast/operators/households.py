@@ -8,6 +8,10 @@ from zonecast.functions.categories import band_flags, below_flag, count_flags, f
 from zonecast.operators.joins import CrowdedKeys, salted_join, skew_join
 from zonecast.settings import Settings
 
+# Households that agree in these columns have all their location measures in common.
+HOME = ("block_id", "blockgroup_id")
+COHORT_SIZE = "cohort_size"
+
 
 def household_records(persons: DataFrame) -> DataFrame:
     """The rows of person 1, who stands for the household. Repeated rows stay repeated."""
@@ -25,15 +29,31 @@ def is_surveyed() -> Column:
     return holds(F.col("survey_vehicles") >= 0)
 
 
-def with_zone(
-    households: DataFrame, lookup: DataFrame, zones: DataFrame, crowded: CrowdedKeys | None = None
-) -> DataFrame:
-    """The households that live in one of `zones`, with its `taz` and its other columns.
+def home_key() -> Column:
+    """A household's home as one value, in which unknown block groups are equal."""
+    return F.struct(*HOME)
+
+
+def with_zone(homes: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add each home's whole-block zone, null where it has none."""
+    return skew_join(homes, lookup, "block_id", "left")
+
+
+def with_streets(homes: DataFrame, streets: DataFrame) -> DataFrame:
+    """Add the street measures of each home's block group, null where they are unknown."""
+    return skew_join(homes, streets, "blockgroup_id", "left")
+
+
+def at_home(households: DataFrame, places: DataFrame, crowded: CrowdedKeys) -> DataFrame:
+    """Each household with every row that `places` has for its home.
 
-    The zones are attached to the block lookup first, so that the households, by far the
-    largest table, meet a single join.
+    Whatever depends on the location is attached to the homes first, so that the households, by
+    far the largest table, meet this one join.
     """
-    return salted_join(households, skew_join(lookup, zones, "taz"), "block_id", crowded)
+    keyed = places.withColumn("_home", home_key()).drop(*HOME)
+    return salted_join(households.withColumn("_home", home_key()), keyed, "_home", crowded).drop(
+        "_home"
+    )
 
 
 def income_band(settings: Settings) -> Column:
@@ -53,30 +73,42 @@ def category_flags(settings: Settings) -> dict[str, Column]:
 
 
 def locate(
-    households: DataFrame,
-    lookup: DataFrame,
-    streets: DataFrame,
-    zone_measures: DataFrame,
-    settings: Settings,
-    crowded: CrowdedKeys | None = None,
+    households: DataFrame, places: DataFrame, settings: Settings, crowded: CrowdedKeys
 ) -> DataFrame:
-    """Model inputs of the households that live in one of the measured zones.
-
-    Further columns of any input are carried along.
-    """
+    """Model inputs of the households whose home is among `places`, with all columns of both."""
     flags = category_flags(settings)
-    with_streets = salted_join(households, streets, "blockgroup_id", crowded, "left")
-    names = dict.fromkeys(
-        [*households.columns, *lookup.columns, *flags, *streets.columns, *zone_measures.columns]
-    )
-    return with_zone(with_streets, lookup, zone_measures, crowded).select(
+    names = dict.fromkeys([*households.columns, "taz", *flags, *places.columns])
+    return at_home(households, places, crowded).select(
         [flags[name].alias(name) if name in flags else column(name) for name in names]
     )
 
 
-def empty_zones(zones: DataFrame, households: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The rows of `zones` in which no household lives."""
-    blocks = households.select("block_id").distinct()
+def distinguishing_columns(households: DataFrame, settings: Settings) -> list[str]:
+    """The household columns, beyond home, size and workers, that the model or totals read raw."""
+    read = {*settings.specification.columns, *settings.counted_columns, settings.totals_key}
+    read -= {*HOME, "persons", "workers"}
+    return [name for name in households.columns if name in read]
+
+
+def cohorts(households: DataFrame, settings: Settings, weight: Column | int = 1) -> DataFrame:
+    """One record, with its `cohort_size`, for all households that the model cannot tell apart.
+
+    Unless the model reads incomes raw, each is replaced by the lower edge of its class. A block
+    then has a bounded number of cohorts, however crowded it is.
+    """
+    edges = sorted({0, settings.low_income_cutoff, *settings.income_breaks}, reverse=True)
+    income = F.col("hh_inc")
+    floors = [F.when(income >= edge, float(edge)) for edge in edges]
+    keys = {name: column(name) for name in (*HOME, "persons", "workers")}
+    keys["hh_inc"] = F.coalesce(*floors, F.when(income.isNotNull(), edges[-1] - 1.0))
+    keys |= {name: column(name) for name in distinguishing_columns(households, settings)}
+    groups = households.groupBy(*(value.alias(name) for name, value in keys.items()))
+    return groups.agg(F.sum(F.lit(weight)).alias(COHORT_SIZE)).where(F.col(COHORT_SIZE) != 0)
+
+
+def empty_zones(zones: DataFrame, homes: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The rows of `zones` in which none of the inhabited `homes` lies."""
+    blocks = homes.select("block_id").distinct()
     inhabited = lookup.join(blocks, "block_id", "left_semi").select("taz").distinct()
     return zones.join(inhabited, "taz", "left_anti")
 

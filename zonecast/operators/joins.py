@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import array_literal
+from zonecast.functions.basics import column
+from zonecast.operators.relational import literal_table
+from zonecast.session import shuffle_partitions
 
-CROWDED_SHARE = 0.02
-SALTS = 64
+# A salted key is cut into parts of at most this share of a mean task.
+PART_OF_A_TASK = 0.5
 
-CrowdedKeys = Mapping[str, Sequence]
+# The number of salts of each crowded key, by the key's hash.
+CrowdedKeys = Mapping[int, int]
 
 
 def skew_join(
@@ -41,37 +44,45 @@ def skew_join(
     return with_copies(facts, names).join(attributes, copies, how).drop(*copies)
 
 
-def crowded_keys(rows: DataFrame, *keys: str) -> CrowdedKeys:
-    """For each key, every value that holds more than `CROWDED_SHARE` of the rows.
+def crowded_keys(rows: DataFrame, key: Column | str, weight: Column | int = 1) -> CrowdedKeys:
+    """The keys that need salts, by an exact count in which each row stands for `weight` rows.
 
-    This takes one scan and lists at most `1 / CROWDED_SHARE` values, some of them needlessly.
+    The salts follow from a key's share and the number of shuffle partitions. Each such key holds
+    more than `PART_OF_A_TASK`, so there are fewer than two per partition.
     """
-    return dict(zip(keys, rows.freqItems(keys, CROWDED_SHARE).first()))
+    amount = F.sum(F.lit(weight))
+    counts = rows.groupBy(F.xxhash64(key).alias("key")).agg(amount.alias("rows"))
+    parts = shuffle_partitions(rows.sparkSession) / PART_OF_A_TASK
+    salts = F.ceil(parts * F.col("rows") / rows.agg(amount).scalar())
+    return dict(counts.select("key", salts.alias("salts")).where(F.col("salts") > 1).collect())
 
 
 def salted_join(
-    households: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    crowded: CrowdedKeys | None,
-    how: str = "inner",
+    households: DataFrame, dimension: DataFrame, key: str, crowded: CrowdedKeys, how: str = "inner"
 ) -> DataFrame:
-    """A `skew_join` that also deals the households of `crowded` keys out over `SALTS` tasks.
+    """A `skew_join` that also deals the households of `crowded` keys out over many tasks.
 
     A shuffled household takes about a dozen bytes, so adaptive execution alone lets millions
     gather in one task before it steps in. Only the dimension rows of crowded keys are repeated.
     The result is the same whichever keys are listed.
     """
-    if key not in (crowded or {}):
+    if not crowded:
         return skew_join(households, dimension, key, how)
-    values = [value for value in crowded[key] if value is not None]
-    listed = array_literal(values, f"array<{dict(households.dtypes)[key]}>")
-    salts = F.when(~F.array_contains(listed, F.col(key)), 1).otherwise(SALTS)
+    types = {"_crowd": "bigint", "_salts": "int"}
+    listed = F.broadcast(literal_table(households.sparkSession, crowded.items(), types))
+    crowd = F.xxhash64(column(key).cast(households.schema[key].dataType))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        known = side.join(listed, crowd == F.col("_crowd"), "left")
+        return known.select(*map(column, side.columns), salt.alias("_salt"))
+
     # The partition number parts the copies of one household, and is the same in a retried task.
-    spread = F.hash("hid", F.spark_partition_id())
+    identity = ["hid"] if "hid" in households.columns else households.columns
+    spread = F.hash(*map(column, identity), F.spark_partition_id())
     return skew_join(
-        households.withColumn("_salt", F.pmod(spread, salts)),
-        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        salted(households, F.pmod(spread, salts)),
+        salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1))),
         [key, "_salt"],
         how,
     ).drop("_salt")

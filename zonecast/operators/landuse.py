@@ -1,5 +1,7 @@
 """Population, activity density and street connectivity."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,17 @@ from zonecast.operators.joins import skew_join
 POPULATION_COUNTS = ("households", "hh_pop", "hh_workers")
 
 
-def block_population(households: DataFrame, weight: Column | int = 1) -> DataFrame:
-    """Households, people and workers per block. A `weight` of -1 withdraws a household."""
+def population_by(households: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """Households, people and workers per group. A `weight` of -1 withdraws a household."""
     amounts = (F.lit(1), F.col("persons"), F.col("workers"))
     sums = [total(a.cast("bigint") * weight).alias(n) for n, a in zip(POPULATION_COUNTS, amounts)]
-    return households.where(F.col("block_id").isNotNull()).groupBy("block_id").agg(*sums)
+    return households.groupBy(*keys).agg(*sums)
+
+
+def block_population(populations: DataFrame) -> DataFrame:
+    """Rows of `population_by` added up per block."""
+    located = populations.where(F.col("block_id").isNotNull())
+    return located.groupBy("block_id").agg(*totals(POPULATION_COUNTS))
 
 
 def population_pieces(blocks: DataFrame, crosswalk: DataFrame) -> DataFrame:

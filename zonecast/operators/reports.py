@@ -66,6 +66,24 @@ def vehicle_sufficiency(weighted: DataFrame) -> DataFrame:
     )
 
 
+def residents(persons: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each member of a scored household once, with the household's `taz` and `vehicles`."""
+    members = persons.dropDuplicates(["hid", "person_num"])
+    return skew_join(members, scored.select("hid", "taz", "vehicles"), "hid")
+
+
+def carless_residents(residents: DataFrame) -> DataFrame:
+    """Per zone and age group: the residents, and those whose household has no vehicle."""
+    age, carless = F.col("age"), F.col("vehicles") == 0
+    group = F.when(age >= 65, "senior").when(age >= 18, "adult").when(age >= 0, "child")
+    return residents.groupBy("taz", group.otherwise("unknown").alias("age_group")).agg(
+        F.count("*").alias("residents"),
+        F.count_if(carless).alias("carless"),
+        F.count_if(carless & F.col("is_worker")).alias("carless_workers"),
+        (F.count_if(carless) / F.count("*")).alias("carless_share"),
+    )
+
+
 def ownership_by_density(scored: DataFrame) -> DataFrame:
     """Predicted ownership by decile of activity density. Equal densities share a decile."""
     densities = scored.groupBy("actden").agg(

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.errors import SpecificationError
+from zonecast.functions.basics import column
 from zonecast.functions.categories import count_flags
-from zonecast.functions.poisson import class_probabilities, linear_predictor, vehicle_count
+from zonecast.functions.poisson import (
+    class_probabilities,
+    linear_predictor,
+    try_vehicle_count,
+    vehicle_count,
+)
 from zonecast.settings import Settings
 from zonecast.specification import Specification
 
@@ -20,6 +26,12 @@ def fill_missing(inputs: DataFrame) -> DataFrame:
     return inputs.fillna(0)
 
 
+def fill_missing_text(inputs: DataFrame) -> DataFrame:
+    """Replace null and empty text by "0", as the gaps of a file whose columns have no types."""
+    texts = [name for name, kind in inputs.dtypes if kind == "string"]
+    return inputs.withColumns({n: F.when(column(n) != "", column(n)).otherwise("0") for n in texts})
+
+
 def prepare(inputs: DataFrame, specification: Specification) -> DataFrame:
     """Check that every model term has a column, without starting a job, and fill the gaps."""
     specification.require_columns(inputs.columns)
@@ -63,6 +75,15 @@ def score(
     return scored
 
 
+def unscorable(inputs: DataFrame, specification: Specification) -> DataFrame:
+    """Each `taz` with rows that get no vehicle count, and the `term` that adds most to them."""
+    effects = [(F.lit(specification.intercept), "intercept")]
+    effects += [(column(term.column) * term.coefficient, term.name) for term in specification.terms]
+    named = [F.struct(effect.alias("effect"), F.lit(name).alias("term")) for effect, name in effects]
+    failing = fill_missing(inputs).where(try_vehicle_count(linear_predictor(specification)).isNull())
+    return failing.select("taz", F.array_max(F.array(*named))["term"].alias("term")).distinct()
+
+
 def _require_flags(scored: DataFrame, flags: Sequence[str]) -> None:
     if missing := [name for name in flags if name not in scored.columns]:
         raise SpecificationError(f"the scoring rule does not set {missing}")

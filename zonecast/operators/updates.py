@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import nan_to_null
+from zonecast.functions.basics import nan_to_null, totals
 from zonecast.operators.joins import skew_join
 from zonecast.operators.relational import union_parts
-from zonecast.sources.schemas import HOUSEHOLD
+from zonecast.sources.schemas import HOUSEHOLD, HOUSEHOLD_VALUES
 
 REVISION_COLUMNS = ("update_id", "changed_at", "removed", *HOUSEHOLD)
 
@@ -42,13 +42,51 @@ def household_changes(households: DataFrame, before: DataFrame, effective: DataF
     leaving = apply_updates(
         households.join(touched, "hid", "left_semi"), before.join(touched, "hid", "left_semi")
     )
-    entering = effective.where(~F.col("removed"))
+    entering = effective.where(~F.col("removed")).select(*HOUSEHOLD)
     return union_parts(
-        rows.select(*HOUSEHOLD, F.lit(sign).alias("sign"))
-        for rows, sign in ((leaving, -1), (entering, 1))
+        rows.withColumn("sign", F.lit(sign))
+        for rows, sign in ((leaving.drop("last_update_id"), -1), (entering, 1))
     )
 
 
+def change_causes(households: DataFrame, winners: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The first `cause` that applies to each `hid` with a winning update.
+
+    It was "added", "removed", "moved" to another zone, "revised" in any other value, or left
+    "unchanged", as are all households without an update.
+    """
+
+    def side(records: DataFrame, name: str) -> DataFrame:
+        zoned = skew_join(records, lookup, "block_id", "left")
+        return zoned.select("hid", F.struct("taz", *HOUSEHOLD_VALUES).alias(name))
+
+    before, after = F.col("before"), F.col("after")
+    cause = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when(~before["taz"].eqNullSafe(after["taz"]), "moved")
+        .when(before != after, "revised")
+        .otherwise("unchanged")
+    )
+    earlier = side(households.join(winners, "hid", "left_semi"), "before")
+    later = side(winners.where(~F.col("removed")), "after")
+    return earlier.join(later, "hid", "full").select("hid", cause.alias("cause"))
+
+
+def fleet_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Households and vehicles per zone and `cause` in two tables of scored households."""
+
+    def counted(scored: DataFrame, side: str) -> DataFrame:
+        return scored.groupBy("taz", "cause").agg(
+            F.count("*").alias(f"households_{side}"), F.sum("vehicles").alias(f"fleet_{side}")
+        )
+
+    names = ["households_before", "households_after", "fleet_before", "fleet_after"]
+    both = union_parts([counted(before, "before"), counted(after, "after")])
+    sums = both.groupBy("taz", "cause").agg(*totals(names))
+    return sums.withColumn("fleet_change", F.col("fleet_after") - F.col("fleet_before"))
+
+
 def daily_counts(updates: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per UTC day of change: updates, removals, late arrivals and homes without a zone.
 

@@ -1,10 +1,10 @@
 """The model run for other futures and places: growth, network scenarios and all regions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from zonecast.errors import SettingsError
 from zonecast.functions.basics import column, or_zero
@@ -15,18 +15,21 @@ from zonecast.operators.households import household_records
 from zonecast.operators.joins import skew_join
 from zonecast.operators.relational import empty_table, union_parts
 from zonecast.plans.deliveries import PersonStore
-from zonecast.plans.runs import TOTALS_FILE, write_totals
+from zonecast.plans.provenance import RESULT_SETTINGS, basis
+from zonecast.plans.runs import write_totals
 from zonecast.plans.study import Study
 from zonecast.session import together
-from zonecast.sources.files import child, exists
-from zonecast.sources.parquet import read_parts, write_parts
-from zonecast.sources.schemas import PERSON, ddl
+from zonecast.sources.documents import read_receipt, write_document
+from zonecast.sources.files import child, entries
+from zonecast.sources.parquet import part_path, write_parts, write_table
+from zonecast.sources.schemas import GEOGRAPHY_TABLES, PERSON, SKIM_TABLES, ddl
 from zonecast.sources.scratch import materialize
 
-FORECAST_TOTALS_FILE = "forecast_zone_totals.csv"
 SCENARIO_TABLE = "scenario_totals.parquet"
 REGION_TABLE = "region_results.parquet"
 
+_RECEIPT = "_receipt.json"
+
 
 def forecast_growth(study: Study, delivered: DataFrame, out_dir: str) -> DataFrame:
     """Write the totals without and with the delivered persons; returns each zone's change.
@@ -45,10 +48,11 @@ def forecast_growth(study: Study, delivered: DataFrame, out_dir: str) -> DataFra
     grown = base.using(households=union_parts([study.households, household_records(added)]))
 
     key, flags = study.settings.totals_key, study.settings.vehicle_flags
+    names = study.settings.outputs
     before, after = together(
         study.spark,
-        lambda: write_totals(base, child(out_dir, TOTALS_FILE)),
-        lambda: write_totals(grown, child(out_dir, FORECAST_TOTALS_FILE)),
+        lambda: write_totals(base, child(out_dir, names.totals)),
+        lambda: write_totals(grown, child(out_dir, names.of_forecast("forecast").totals)),
     )
     before = before.select(key, F.struct(*map(column, flags)).alias("before"))
     changes = [
@@ -66,7 +70,8 @@ def run_all_regions(study: Study, out_dir: str) -> DataFrame:
     statewide = study.using(region=study.zones("rpa").dropna())
     shares = [column(metric.name) for metric in study.settings.metrics]
     totals = statewide.totals.select("taz", *map(column, study.settings.vehicle_flags))
-    results = statewide.zone_measures.select("taz", "rpa", *shares).join(totals, "taz", "left")
+    zones = statewide.grouped.zone_measures.select("taz", "rpa", *shares)
+    results = zones.join(totals, "taz", "left")
     return write_parts(results, child(out_dir, REGION_TABLE), by="rpa")
 
 
@@ -75,32 +80,48 @@ def run_scenarios(
 ) -> list[str]:
     """Store the totals of the chosen scenarios, or of all; returns those that were run.
 
-    Scenarios that are already stored are skipped unless `rerun` is set. `per_pass` scenarios
-    share one reading of the households, and are stored before the next pass begins.
+    Unless `rerun` is set, a scenario is skipped if it is stored from the same settings and
+    inputs. A run of all also empties stored scenarios that the skims no longer have. `per_pass`
+    scenarios are scored together, and are stored before the next pass begins.
     """
-    available = study.scenario_names()
-    pending = available if scenarios is None else list(dict.fromkeys(scenarios))
-    if unknown := [name for name in pending if name not in available]:
+    spark, available = study.spark, study.scenario_names()
+    stored = _finished_scenarios(study, out_dir)
+    if unknown := [name for name in scenarios or () if name not in available]:
         raise SettingsError(f"the skims have no scenarios named {unknown}")
-    if not rerun:
-        stored = scenario_results(study, out_dir).select("scenario").distinct().collect()
-        pending = [name for name in pending if (name,) not in stored]
+    inputs = study.inputs.paths("person_records", *SKIM_TABLES, *GEOGRAPHY_TABLES)
+    made_from = basis(study, RESULT_SETTINGS, inputs)
+    chosen = dict.fromkeys([*available, *stored] if scenarios is None else scenarios)
+    pending = [name for name in chosen if rerun or stored.get(name) != made_from]
+
+    def store(totals: DataFrame, name: str) -> None:
+        folder = part_path(child(out_dir, SCENARIO_TABLE), name)
+        write_table(totals.where((F.col("scenario") == name) & (name in available)), folder)
+        write_document(spark, child(folder, _RECEIPT), {"scenario": name, "basis": made_from})
+
     if len(pending) > per_pass:
-        study = study.using(density=materialize(study.density))
+        study = study.using(cohorts=study.cohorts, density=materialize(study.grouped.density))
     for start in range(0, len(pending), per_pass):
-        totals = _scenario_totals(study, pending[start : start + per_pass])
-        write_parts(totals, child(out_dir, SCENARIO_TABLE), by="scenario", keep_others=True)
+        names = pending[start : start + per_pass]
+        totals = materialize(_scenario_totals(study, names))
+        together(spark, *(partial(store, totals, name) for name in names))
     return pending
 
 
 def scenario_results(study: Study, out_dir: str) -> DataFrame:
-    """The stored totals of all scenarios."""
+    """The stored totals of all finished scenarios."""
     measures = dict.fromkeys([*study.settings.vehicle_flags, "expected_vehicles"], "double")
     columns = study.settings.retyped({"scenario": "string", "taz": "bigint", **measures})
-    path = child(out_dir, SCENARIO_TABLE)
-    if not exists(study.spark, path):
-        return empty_table(study.spark, columns)
-    return read_parts(study.spark, path, schema=StructType.fromDDL(ddl(columns)))
+    table = child(out_dir, SCENARIO_TABLE)
+    if folders := [part_path(table, name) for name in _finished_scenarios(study, out_dir)]:
+        return study.spark.read.schema(ddl(columns)).parquet(*folders)
+    return empty_table(study.spark, columns)
+
+
+def _finished_scenarios(study: Study, out_dir: str) -> dict[str, dict]:
+    """What each scenario with a receipt was made from. Rewriting a part removes its receipt."""
+    spark, table = study.spark, child(out_dir, SCENARIO_TABLE)
+    receipts = (read_receipt(spark, child(table, part, _RECEIPT)) for part in entries(spark, table))
+    return {receipt["scenario"]: receipt["basis"] for receipt in receipts if receipt}
 
 
 def _scenario_totals(study: Study, names: Sequence[str]) -> DataFrame:

@@ -12,12 +12,13 @@ from zonecast.sources.schemas import declared_types
 from zonecast.sources.snapshots import BatchStep, Snapshot, SnapshotStore
 
 _WINNERS = "winning_updates"
+_BATCH = "batch_winners"
 
 
 class HouseholdStore:
     """The starting households, written once, and the winning update of each revised one.
 
-    A batch rewrites only the winners, so its cost follows the feed and not the population.
+    A batch only appends to the log of winners, so what it writes follows its own size.
     Merging keeps the newest update per household, which makes it insensitive to order and
     to repetition.
     """
@@ -30,21 +31,24 @@ class HouseholdStore:
 
     def households(self, snapshot: Snapshot | None) -> DataFrame:
         """The household table as of a snapshot."""
-        return revisions.apply_updates(self.starting, self._winners(snapshot))
+        winners = revisions.winning_updates(self._log(snapshot))
+        return revisions.apply_updates(self.starting, winners)
 
     def merge(self, updates: DataFrame, previous: Snapshot | None, draft: Snapshot) -> None:
-        """Put the winners among `previous` and `updates` into `draft`."""
-        candidates = union_parts([self._winners(previous), updates])
-        draft.write(_WINNERS, revisions.winning_updates(candidates))
+        """Add the winners among `updates` to those that `draft` has from `previous`."""
+        winners = draft.write(_BATCH, revisions.winning_updates(updates))
+        draft.append(_WINNERS, winners, revisions.winning_updates)
 
     def changes(self, previous: Snapshot | None, draft: Snapshot) -> DataFrame:
         """The household records that left and entered by the merge into `draft`.
 
-        The updates that took effect are stored first. Spark then knows when they are few, and
-        finds their households without shuffling the population.
+        The batch and the updates that took effect are stored first. Spark then knows when they
+        are few, and finds their households without shuffling the population or the log.
         """
-        before = self._winners(previous)
-        effective = self._winners(draft).join(before, ["hid", "update_id"], "left_anti")
+        batch = draft.read(_BATCH)
+        before = revisions.winning_updates(self._log(previous).join(batch, "hid", "left_semi"))
+        after = revisions.winning_updates(union_parts([before, batch]))
+        effective = after.join(before, ["hid", "update_id"], "left_anti")
         stored = draft.write("effective_updates", effective)
         return revisions.household_changes(self.starting, before, stored)
 
@@ -78,8 +82,8 @@ class HouseholdStore:
                 step(updates, previous, draft)
             previous = draft
 
-    def _winners(self, snapshot: Snapshot | None) -> DataFrame:
-        if snapshot and _WINNERS in snapshot.schemas:
-            return snapshot.read(_WINNERS)
+    def _log(self, snapshot: Snapshot | None) -> DataFrame:
+        if snapshot and (layers := snapshot.layers(_WINNERS)):
+            return union_parts(layers)
         columns = declared_types("household_updates", revisions.REVISION_COLUMNS)
         return empty_table(self.snapshots.spark, {**columns, **dict(self.starting.dtypes)})

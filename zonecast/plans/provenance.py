@@ -10,7 +10,8 @@ from zonecast.settings import Settings
 from zonecast.sources import files
 from zonecast.sources.documents import read_receipt, write_document
 
-RESULT_SETTINGS = tuple(f.name for f in fields(Settings) if f.name != "files_per_batch")
+_WITHOUT_EFFECT = ("files_per_batch", "outputs")
+RESULT_SETTINGS = tuple(f.name for f in fields(Settings) if f.name not in _WITHOUT_EFFECT)
 
 
 def basis(study: Study, settings: Iterable[str], paths: Sequence[str]) -> dict[str, Any]:

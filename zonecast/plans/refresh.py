@@ -1,9 +1,11 @@
 """Keeping stored zone totals in step with household updates."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
-from zonecast.operators.joins import salted_join, skew_join
+from zonecast.operators.households import COHORT_SIZE, cohorts
+from zonecast.operators.joins import skew_join
 from zonecast.operators.relational import replace_rows, union_parts
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.plans.provenance import hold_fixed
@@ -17,7 +19,8 @@ from zonecast.sources.snapshots import Snapshot
 TOTALS = "zone_totals"
 CHANGED_ZONES = "changed_zones"
 
-_SHARED_BY_BATCHES = ("zone_attributes", "streets", "crosswalk", "crowded", "has_block_zero")
+_MOVES = "cohort_changes"
+_SHARED_BY_BATCHES = ("zone_attributes", "streets", "crosswalk", "has_block_zero")
 
 
 def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) -> DataFrame:
@@ -25,14 +28,15 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
 
     A household counts in its lookup zone and adds to the density of its crosswalk zones. Each
     batch recomputes just the zones tied in either way to a block that a household left or
-    entered. Totals and households advance in the same snapshot, so they never disagree.
+    entered. It does so from cohorts: those at the start, and a log of signed changes to them.
+    Totals and households advance in the same snapshot, so they never disagree.
     """
     if (study.settings.totals_key, study.settings.zone_from) != ("taz", "household"):
         raise SettingsError("only totals by the household's own zone can be refreshed")
     spark = study.spark
     both_maps = union_parts([study.lookup, study.crosswalk]).select("block_id", "taz")
     shared = study.build(*_SHARED_BY_BATCHES)
-    hold_fixed(study, out_dir, *SKIM_TABLES, *GEOGRAPHY_TABLES)
+    hold_fixed(study, out_dir, "person_records", *SKIM_TABLES, *GEOGRAPHY_TABLES)
     store, accessibility, ties = together(
         spark,
         lambda: HouseholdStore(study.households, out_dir),
@@ -40,19 +44,25 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
         lambda: write_once(spark, child(out_dir, "block_zones"), both_maps.dropna().distinct),
     )
     fixed = study.using(accessibility=accessibility, **shared)
+    settings, path = study.settings, child(out_dir, "starting_cohorts")
+    starting = write_once(spark, path, lambda: cohorts(store.starting, settings))
     if store.snapshots.latest() is None:
         with store.snapshots.draft(None) as first:
-            first.write(TOTALS, fixed.using(households=store.starting).totals)
+            first.write(TOTALS, fixed.using(cohorts=starting).totals)
+
+    def netted(parts: DataFrame) -> DataFrame:
+        return cohorts(parts, settings, F.col(COHORT_SIZE))
 
     def refresh(updates: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
         store.merge(updates, previous, draft)
-        moved = store.changes(previous, draft).select("block_id").distinct()
-        zones = draft.write(CHANGED_ZONES, _tied(ties, moved, "block_id", "taz"))
+        moves = draft.write(_MOVES, cohorts(store.changes(previous, draft), settings, F.col("sign")))
+        draft.append(_MOVES, moves, netted)
+        zones = draft.write(CHANGED_ZONES, _tied(ties, moves.select("block_id"), "block_id", "taz"))
         blocks = _tied(ties, zones, "taz", "block_id")
-        current = store.households(draft)
-        residents = salted_join(current, blocks, "block_id", fixed.crowded, "left_semi")
+        everyone = union_parts([starting, *draft.layers(_MOVES)])
+        residents = netted(skew_join(everyone, draft.write("blocks", blocks), "block_id", "left_semi"))
         affected = fixed.using(
-            households=draft.write("affected_households", residents),
+            cohorts=draft.write("affected_cohorts", residents),
             accessibility=accessibility.join(zones, "taz", "left_semi"),
         )
         draft.write(TOTALS, replace_rows(previous.read(TOTALS), affected.totals, zones))

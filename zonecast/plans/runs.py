@@ -1,39 +1,39 @@
 """The model run in three stages that hand over through files, and its restart after a stop."""
 
 import logging
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from zonecast.errors import InputError
-from zonecast.modes import MODES, PAIR, Mode
-from zonecast.operators import scoring
-from zonecast.operators.joins import CrowdedKeys
-from zonecast.operators.relational import union_parts
+from zonecast.errors import InputError, SpecificationError
+from zonecast.functions.basics import column
+from zonecast.functions.poisson import NO_COUNT
+from zonecast.modes import MODES, Mode
+from zonecast.operators import allocation, scoring
+from zonecast.operators.joins import crowded_keys
+from zonecast.operators.relational import empty_table, union_parts
 from zonecast.plans.provenance import RESULT_SETTINGS, basis
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.sources import files
-from zonecast.sources.csv_files import CsvFiles, locate_columns, read_written_csv, write_csv
+from zonecast.sources.csv_files import CsvFiles, read_written_csv, write_csv
 from zonecast.sources.documents import read_receipt, write_document
 from zonecast.sources.files import child
 from zonecast.sources.model_inputs import counted_types, model_input_types, read_model_inputs
-from zonecast.sources.parquet import write_table
 from zonecast.sources.schemas import GEOGRAPHY_TABLES, SKIM_TABLES
+from zonecast.sources.scratch import materialize
+from zonecast.sources.skim_files import read_composite, write_composite
 
 log = logging.getLogger(__name__)
 
-ACCESSIBILITY_FILE = "employment_accessibility.csv"
-DENSITY_FILE = "activity_density.csv"
-STREETS_FILE = "intersection_density.csv"
-MODEL_INPUTS_FILE = "model_inputs.csv"
-RESULTS_FILE = "household_results.csv"
-TOTALS_FILE = "zone_totals.csv"
-
-_SKIM_SETTINGS = ("scenario", "region", "missing_times")
+_ZONES_NAMED = 50
+_SKIM_SETTINGS = ("scenario", "region", "missing_times", "core_names", "composite_names")
 _MODEL_ONLY_SETTINGS = (
     "specification",
     "vehicle_flags",
@@ -42,6 +42,7 @@ _MODEL_ONLY_SETTINGS = (
     "totals_key",
     "totals_columns",
 )
+PREPROCESS_SETTINGS = tuple(name for name in RESULT_SETTINGS if name not in _MODEL_ONLY_SETTINGS)
 
 
 class Preprocessed(NamedTuple):
@@ -71,41 +72,74 @@ class Stage:
     outputs: Sequence[str]
 
 
-def composite_path(folder: str, mode: Mode) -> str:
-    """Where a mode's composite skim is stored."""
-    return child(folder, f"{mode.name}_composite.parquet")
+def composite_path(study: Study, folder: str, mode: Mode) -> str:
+    """Where a mode's composite skim is: ready among the inputs, or else in the output `folder`."""
+    if mode in _modes_to_average(study):
+        return child(folder, getattr(study.settings.outputs, mode.composite_file))
+    return study.inputs.path(mode.composite_file)
+
+
+def stored_composite(study: Study, folder: str, mode: Mode) -> DataFrame:
+    """The averaged times at `composite_path`."""
+    return read_composite(study.spark, composite_path(study, folder, mode), mode, study.settings)
 
 
 def export_skims(study: Study, out_dir: str, modes: Sequence[Mode] = MODES) -> list[DataFrame]:
-    """Write the region's peak-averaged skim of each mode."""
-    writes = [partial(write_table, study.composite(m), composite_path(out_dir, m)) for m in modes]
-    return together(study.spark, *writes)
+    """Write the region's peak-averaged skim of each mode. A ready one is left where it is."""
+
+    def export(mode: Mode) -> DataFrame:
+        if mode not in _modes_to_average(study):
+            return study.composite(mode)
+        path = composite_path(study, out_dir, mode)
+        return write_composite(study.composite(mode), path, study.settings)
+
+    study.build("region_is_small")
+    return together(study.spark, *(partial(export, mode) for mode in modes))
 
 
 def require_skim_inputs(study: Study) -> None:
-    """Open both skim tables, so that a missing file or column shows before any work."""
-    study.cells(*MODES)
+    """Open every skim input, so that a missing file or core shows before any work."""
+    for mode in MODES:
+        if mode in _modes_to_average(study):
+            study.cells(mode)
+        else:
+            stored_composite(study, study.inputs.folder, mode)
 
 
 def require_land_use_inputs(study: Study) -> None:
     """Open every land-use input, so that a missing file or column shows before any work."""
-    study.build("jobs", "zone_attributes", "population", "streets", "lookup")
+    study.build("jobs", "zone_attributes", "households", "crosswalk", "streets", "lookup")
 
 
 def preprocess(study: Study, skim_dir: str, out_dir: str) -> Preprocessed:
     """Write the location measures and the model inputs, from the composites in `skim_dir`."""
-    times = union_parts(_read_composite(study, skim_dir, mode) for mode in MODES)
-    measures = {
-        ACCESSIBILITY_FILE: study.using(travel_times=times, jobs=study.jobs).accessibility,
-        DENSITY_FILE: study.density,
-        STREETS_FILE: study.streets,
-    }
-    writes = [partial(write_csv, rows, child(out_dir, name)) for name, rows in measures.items()]
-    accessibility, density, streets, crowded = together(study.spark, *writes, lambda: study.crowded)
+    names = study.settings.outputs
+    times = union_parts(stored_composite(study, skim_dir, mode) for mode in MODES)
+    reach = study.using(travel_times=times, jobs=study.jobs)
+    measures = together(
+        study.spark,
+        lambda: write_csv(reach.accessibility, child(out_dir, names.accessibility)),
+        lambda: write_csv(study.density, child(out_dir, names.density)),
+        lambda: write_csv(study.streets, child(out_dir, names.streets)),
+    )
+    return Preprocessed(*measures, assemble(study, *measures, child(out_dir, names.model_inputs)))
+
+
+def assemble(
+    study: Study, accessibility: DataFrame, density: DataFrame, streets: DataFrame, path: str
+) -> DataFrame:
+    """Write the model inputs from stored measures, whose own further columns come last.
+
+    Of the study's inputs only the households and the lookup are read. The zones of
+    `accessibility` are the region.
+    """
+    measured = [name.lower() for rows in (accessibility, density, streets) for name in rows.columns]
+    if repeated := sorted({name for name in measured if measured.count(name) > 1} - {"taz"}):
+        raise InputError(f"more than one measure file has the columns {repeated}")
     zone_measures = accessibility.join(density, "taz", "left")
-    stored = study.using(zone_measures=zone_measures, streets=streets, crowded=crowded)
-    features = write_csv(stored.features, child(out_dir, MODEL_INPUTS_FILE))
-    return Preprocessed(accessibility, density, streets, features)
+    features = study.using(homes=study.homes, zone_measures=zone_measures, streets=streets).features
+    usual = [name for name in model_input_types(study.settings) if name in features.columns]
+    return write_csv(features.select(*map(column, dict.fromkeys(usual + features.columns))), path)
 
 
 def apply_model(
@@ -113,24 +147,36 @@ def apply_model(
     model_inputs: str,
     out_dir: str,
     rule: scoring.ScoringRule = scoring.rounded_mean_rule,
-    crowded: CrowdedKeys | None = None,
 ) -> ModelResults:
     """Score the stored model-input CSV and write the results. Needs no input but the crosswalk."""
-    required = ("hid", "block_id", "taz", study.settings.totals_key)
+    required = ("hid", "block_id", "taz")
     features = read_model_inputs(study.spark, model_inputs, study.settings, required)
-    scored = scoring.score(features, study.settings, rule)
-    return write_results(study.using(crowded=crowded), scored, out_dir)
+    return write_results(study, scoring.fill_missing_text(features), out_dir, rule)
+
 
+def write_results(
+    study: Study,
+    features: DataFrame,
+    out_dir: str,
+    rule: scoring.ScoringRule = scoring.rounded_mean_rule,
+) -> ModelResults:
+    """Score model inputs once, and write them split by area and, if asked for, as totals.
+
+    With aggregation off, the totals of an earlier run are replaced by a table without rows.
+    """
+    spark, settings = study.spark, study.settings
+    scored = _stored_scores(study, features, rule)
 
-def write_results(study: Study, scored: DataFrame, out_dir: str) -> ModelResults:
-    """Write scored households, split by area, and their totals if the settings ask for them."""
-    split = partial(write_csv, study.split(scored, study.crowded), child(out_dir, RESULTS_FILE))
-    totals_path = child(out_dir, TOTALS_FILE)
-    if study.settings.aggregate:
+    def split() -> DataFrame:
+        results = study.split(scored, crowded_keys(scored, "block_id"))
+        return write_csv(results, child(out_dir, settings.outputs.results))
+
+    totals_path = child(out_dir, settings.outputs.totals)
+    if settings.aggregate:
         totals = partial(write_totals, study.using(sums=study.add_up(scored)), totals_path)
-        return ModelResults(*together(study.spark, split, totals))
-    if files.exists(study.spark, totals_path):
-        log.warning("aggregation is off, so %s is still that of an earlier run", totals_path)
+        return ModelResults(*together(spark, split, totals))
+    if files.exists(spark, totals_path):
+        write_csv(empty_table(spark, counted_types(settings, [settings.totals_key])), totals_path)
     return ModelResults(split(), None)
 
 
@@ -149,77 +195,95 @@ def run_model(study: Study, out_dir: str) -> list[str]:
     study.require_model_columns()
     require_land_use_inputs(study)
     require_skim_inputs(study)
-    return [stage.name for stage in _stages(study, out_dir) if _update(study, stage, out_dir)]
+    return [stage.name for stage in _stages(study, out_dir) if update(study, stage, out_dir)]
 
 
 def read_final_output(study: Study, out_dir: str) -> DataFrame:
     """The stored totals or, with aggregation off, the same columns of the household results."""
     settings = study.settings
     keys = [settings.totals_key] if settings.aggregate else ["hid", settings.totals_key]
-    name = TOTALS_FILE if settings.aggregate else RESULTS_FILE
+    name = settings.outputs.totals if settings.aggregate else settings.outputs.results
     return CsvFiles(study.spark, child(out_dir, name)).read(counted_types(settings, keys))
 
 
+def update(study: Study, stage: Stage, out_dir: str) -> bool:
+    """Run a stage unless its receipt still holds; returns whether it ran.
+
+    Runs that share a folder under other file names have receipts of their own.
+    """
+    spark = study.spark
+    names = zlib.crc32("\n".join(stage.outputs).encode())
+    receipt_path = child(out_dir, "receipts", f"{stage.name}-{names:08x}.json")
+    receipt = read_receipt(spark, receipt_path)
+    made_from = basis(study, stage.settings, stage.inputs)
+    if (
+        receipt.get("basis") == made_from
+        and all(files.exists(spark, path) for path in stage.outputs)
+        and receipt["outputs"] == files.signature(spark, stage.outputs)
+    ):
+        log.info("stage %s is up to date", stage.name)
+        return False
+    log.info("running stage %s", stage.name)
+    stage.run()
+    outputs = files.signature(spark, stage.outputs)
+    write_document(spark, receipt_path, {"basis": made_from, "outputs": outputs})
+    return True
+
+
 def _stages(study: Study, out_dir: str) -> list[Stage]:
     def stored(*names: str) -> list[str]:
         return [child(out_dir, name) for name in names]
 
     def score_and_write() -> None:
         features = read_written_csv(study.spark, model_inputs, model_input_types(study.settings))
-        write_results(study, scoring.score(features, study.settings), out_dir)
+        write_results(study, features, out_dir)
 
-    composites = [composite_path(out_dir, mode) for mode in MODES]
-    model_inputs = child(out_dir, MODEL_INPUTS_FILE)
-    totals = [TOTALS_FILE] if study.settings.aggregate else []
-    return [
+    names, averaged = study.settings.outputs, _modes_to_average(study)
+    composites = {mode: composite_path(study, out_dir, mode) for mode in MODES}
+    model_inputs = child(out_dir, names.model_inputs)
+    totals = [names.totals] if study.settings.aggregate else []
+    stages = [
         Stage(
             "skims",
-            lambda: export_skims(study, out_dir),
+            lambda: export_skims(study, out_dir, averaged),
             settings=_SKIM_SETTINGS,
             inputs=study.inputs.paths("zones", *SKIM_TABLES),
-            outputs=composites,
+            outputs=[composites[mode] for mode in averaged],
         ),
         Stage(
             "preprocess",
             lambda: preprocess(study, out_dir, out_dir),
-            settings=[name for name in RESULT_SETTINGS if name not in _MODEL_ONLY_SETTINGS],
-            inputs=[*composites, *study.inputs.paths("person_records", *GEOGRAPHY_TABLES)],
-            outputs=stored(ACCESSIBILITY_FILE, DENSITY_FILE, STREETS_FILE, MODEL_INPUTS_FILE),
+            settings=PREPROCESS_SETTINGS,
+            inputs=[*composites.values(), *study.inputs.paths("person_records", *GEOGRAPHY_TABLES)],
+            outputs=stored(names.accessibility, names.density, names.streets, names.model_inputs),
         ),
         Stage(
             "model",
             score_and_write,
             settings=RESULT_SETTINGS,
             inputs=[model_inputs, *study.inputs.paths("block_crosswalk")],
-            outputs=stored(RESULTS_FILE, *totals),
+            outputs=stored(names.results, *totals),
         ),
     ]
+    return [stage for stage in stages if stage.outputs]
 
 
-def _update(study: Study, stage: Stage, out_dir: str) -> bool:
-    """Run a stage unless its receipt still holds; returns whether it ran."""
-    spark = study.spark
-    receipt_path = child(out_dir, "receipts", f"{stage.name}.json")
-    receipt = read_receipt(spark, receipt_path)
-    made_from = basis(study, stage.settings, stage.inputs)
-    if (
-        receipt.get("basis") == made_from
-        and all(files.exists(spark, path) for path in stage.outputs)
-        and receipt["outputs"] == files.signature(spark, stage.outputs)
-    ):
-        log.info("stage %s is up to date", stage.name)
-        return False
-    log.info("running stage %s", stage.name)
-    stage.run()
-    outputs = files.signature(spark, stage.outputs)
-    write_document(spark, receipt_path, {"basis": made_from, "outputs": outputs})
-    return True
+def _modes_to_average(study: Study) -> list[Mode]:
+    return [mode for mode in MODES if mode.composite_file not in study.settings.files]
 
 
-def _read_composite(study: Study, skim_dir: str, mode: Mode) -> DataFrame:
-    path = composite_path(skim_dir, mode)
-    if not files.exists(study.spark, path) or files.is_half_written(study.spark, path):
-        raise InputError(f"no composite skim has been completed at {path}")
-    cells = study.spark.read.parquet(path)
-    locate_columns(cells.columns, [*PAIR, mode.time], path)
-    return cells.select(*PAIR, mode.time)
+def _stored_scores(study: Study, features: DataFrame, rule: scoring.ScoringRule) -> DataFrame:
+    """Score into a scratch table. If rows get no vehicle count, say where they are and why."""
+    settings = study.settings
+    scored = scoring.score(features, settings, rule)
+    allocation.require_columns(scored, [settings.totals_key, *settings.counted_columns])
+    try:
+        return materialize(scored)
+    except (PySparkException, Py4JJavaError) as error:
+        if NO_COUNT not in str(error):
+            raise
+        faults = materialize(scoring.unscorable(features, settings.specification))
+        named = [f"zone {taz} by {term}" for taz, term in faults.sort("taz").take(_ZONES_NAMED)]
+        raise SpecificationError(
+            f"{NO_COUNT} for households in {', '.join(named)} ({faults.count()} in all)"
+        ) from error

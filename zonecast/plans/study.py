@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
+from zonecast.functions.basics import column
 from zonecast.modes import MODES, PAIR, Mode
 from zonecast.operators import accessibility, allocation, households, landuse, scoring, skims
-from zonecast.operators.joins import CrowdedKeys, crowded_keys
+from zonecast.operators.households import COHORT_SIZE, HOME
+from zonecast.operators.joins import CrowdedKeys, crowded_keys, salted_join, skew_join
 from zonecast.operators.relational import union_parts
 from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
+from zonecast.sources import skim_files
 from zonecast.sources.inputs import InputFolder
 from zonecast.sources.model_inputs import model_input_types
 from zonecast.sources.schemas import PERSON
@@ -22,6 +25,17 @@ from zonecast.sources.scratch import materialize
 
 MAX_BROADCAST_ZONES = 1_000_000
 
+# Steps that no household has any effect on.
+_GEOGRAPHY = (
+    "accessibility",
+    "crosswalk",
+    "has_block_zero",
+    "lookup",
+    "region",
+    "streets",
+    "zone_attributes",
+)
+
 
 class Study:
     """Wires the operators together; each step is a DataFrame that is built on first use.
@@ -109,9 +123,7 @@ class Study:
 
     def cells(self, *modes: Mode) -> DataFrame:
         """The stored cells of the modes, for all scenarios and peaks."""
-        return union_parts(
-            self.inputs.read(mode.table, *PAIR, "scenario", "peak", *mode.cores) for mode in modes
-        )
+        return union_parts(skim_files.read_cells(self.inputs, m, self.settings) for m in modes)
 
     def scenario_cells(self, *modes: Mode) -> DataFrame:
         """The stored cells of the modes under the study's scenario."""
@@ -135,17 +147,25 @@ class Study:
         """Peak-averaged times within the region.
 
         A small region is cut out of the stored cells as they are read. A large one takes
-        shuffles to cut out, which are cheaper on the fewer averaged rows.
+        shuffles to cut out, which are cheaper on the fewer averaged rows. The rows are the same
+        either way. A ready composite that the settings name is used instead of the peaks.
         """
+        region = F.broadcast(self.region) if self.region_is_small else self.region
+        if any(mode.composite_file in self.settings.files for mode in modes):
+            if len(modes) > 1:
+                return reduce(lambda a, b: a.join(b, list(PAIR), "full"), map(self.composite, modes))
+            path = self.inputs.path(modes[0].composite_file)
+            ready = skim_files.read_composite(self.spark, path, modes[0], self.settings)
+            return skims.within_zones(ready, region)
         if not self.region_is_small:
-            return skims.within_zones(self.average_times(*modes), self.region)
-        cells = skims.within_zones(self.scenario_cells(*modes), F.broadcast(self.region))
+            return skims.within_zones(self.average_times(*modes), region)
+        cells = skims.within_zones(self.scenario_cells(*modes), region)
         return skims.composite(cells, modes, self.settings.missing_times)
 
     @cached_property
     def travel_times(self) -> DataFrame:
-        """The times behind the accessibility measures, cut to the region only if that is cheap."""
-        return self.composite(*MODES) if self.region_is_small else self.average_times(*MODES)
+        """The times within the region that are behind the accessibility measures."""
+        return self.composite(*MODES)
 
     @cached_property
     def accessibility(self) -> DataFrame:
@@ -178,10 +198,23 @@ class Study:
         """The delivered files of persons that a growth forecast adds."""
         return self.inputs.read("person_files", "file_id", "file_name", "csv_text")
 
+    @cached_property
+    def homes(self) -> DataFrame:
+        """Households, people and workers per block and block group, stored on first use.
+
+        This one pass gives the population, the inhabited zones and the crowded keys.
+        """
+        return materialize(landuse.population_by(self.households, HOME))
+
+    def unstored(self, records: DataFrame) -> Study:
+        """The study of the household `records`, for a single use: it stores nothing of them."""
+        homes = landuse.population_by(records, HOME)
+        return self._same_geography(households=records, homes=homes)
+
     @cached_property
     def blocks(self) -> DataFrame:
         """Households, people and workers per block."""
-        return landuse.block_population(self.households)
+        return landuse.block_population(self.homes)
 
     @cached_property
     def population(self) -> DataFrame:
@@ -229,29 +262,38 @@ class Study:
 
     @cached_property
     def crowded(self) -> CrowdedKeys:
-        """The blocks and block groups whose households are salted in joins."""
-        return crowded_keys(self.households, "block_id", "blockgroup_id")
+        """The homes whose households are salted in joins."""
+        return crowded_keys(self.homes, households.home_key(), F.col("households"))
+
+    def crowded_by(self, key: str) -> CrowdedKeys:
+        """The same for a join on the block or the block group alone."""
+        return crowded_keys(self.homes, key, F.col("households"))
+
+    @cached_property
+    def places(self) -> DataFrame:
+        """Every inhabited home in the region, with its zone and all its location measures."""
+        self._build_with_geography("homes")
+        self.build("zone_measures", "crowded")
+        homes = households.with_streets(self.homes.select(*HOME), self.streets)
+        return skew_join(households.with_zone(homes, self.lookup), self.zone_measures, "taz")
 
     def place(self, records: DataFrame, zones: DataFrame) -> DataFrame:
         """Those of the household `records` that live in one of `zones`, with its columns."""
-        return households.with_zone(records, self.lookup, zones, self.crowded)
-
-    def locate(self, records: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
-        """Model inputs of those of the household `records` that live in the region."""
-        self.build("zone_measures", "crowded", "streets", "lookup")
-        lookup = self.lookup if lookup is None else lookup
-        return households.locate(
-            records, lookup, self.streets, self.zone_measures, self.settings, self.crowded
-        )
+        blocks = skew_join(self.lookup, zones, "taz")
+        return salted_join(records, blocks, "block_id", self.crowded_by("block_id"))
+
+    def locate(self, records: DataFrame) -> DataFrame:
+        """Model inputs of those that live in the region, among `records` of the `households`."""
+        return households.locate(records, self.places, self.settings, self.crowded)
 
     def score(self, records: DataFrame) -> DataFrame:
-        """Predictions for those of the household `records` that live in the region."""
+        """Predictions for those that live in the region, among `records` of the `households`."""
         return scoring.score(self.locate(records), self.settings)
 
     @cached_property
     def blank_rows(self) -> DataFrame:
         """The measures of the region's zones that have no households."""
-        return households.empty_zones(self.zone_measures, self.households, self.lookup)
+        return households.empty_zones(self.zone_measures, self.homes, self.lookup)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -263,37 +305,62 @@ class Study:
         """The zero-filled model inputs with their predicted vehicles."""
         return scoring.score(self.features, self.settings)
 
-    def split(self, scored: DataFrame, crowded: CrowdedKeys | None = None) -> DataFrame:
-        """One row per scored row and piece of its block, with weighted counts."""
-        pieces = allocation.fragments(scored, self.crosswalk, self.settings.zone_from, crowded)
-        return allocation.weigh(pieces, self.settings.counted_columns)
+    @cached_property
+    def has_block_zero(self) -> bool:
+        """Whether a block has the id 0 that blank rows are filled with, so that they are split.
+
+        Hardly any data has one, and knowing that spares the split a search for empty zones.
+        """
+        return not self.crosswalk.where(F.col("block_id") == "0").isEmpty()
+
+    def fragments(self, crosswalk: DataFrame) -> DataFrame:
+        """The scored rows, once for each piece that `crosswalk` has of their block.
+
+        The pieces are attached to the homes, so they cost the households no further join.
+        """
+        self._build_with_geography("homes", "has_block_zero")
+        pieces = allocation.packed_pieces(crosswalk, self.settings.zone_from)
+        places = skew_join(self.places, pieces, "block_id")
+        inputs = households.locate(self.households, places, self.settings, self.crowded)
+        if self.has_block_zero:
+            block_zero = F.lit(0).cast(pieces.schema["block_id"].dataType)
+            blank = self.blank_rows.withColumn("block_id", block_zero)
+            inputs = union_parts([inputs, skew_join(materialize(blank), pieces, "block_id")])
+        return allocation.unpack_pieces(scoring.score(inputs, self.settings))
 
     @cached_property
     def results(self) -> DataFrame:
         """The household results: the scored model inputs, split by area."""
-        return self.split(self.scored, self.crowded)
+        return allocation.weigh(self.fragments(self.crosswalk), self.settings.counted_columns)
+
+    def split(self, scored: DataFrame, crowded: CrowdedKeys | None = None) -> DataFrame:
+        """The same for any scored rows, whose `crowded` blocks are salted."""
+        pieces = allocation.fragments(scored, self.crosswalk, self.settings.zone_from, crowded)
+        return allocation.weigh(pieces, self.settings.counted_columns)
+
+    # Totals, from cohorts of like households
 
     @cached_property
-    def has_block_zero(self) -> bool:
-        """Whether a block has the id 0 that blank rows are filled with, so that they are split.
+    def cohorts(self) -> DataFrame:
+        """The households that the model cannot tell apart, counted and stored on first use."""
+        return materialize(households.cohorts(self.households, self.settings))
 
-        Hardly any data has one, and knowing that spares the totals a search for empty zones.
-        """
-        return not self.crosswalk.where(F.col("block_id") == "0").isEmpty()
+    @cached_property
+    def grouped(self) -> Study:
+        """The study with the cohorts in place of the households. It reads no person again."""
+        self._build_with_geography("cohorts", "has_block_zero")
+        cohorts, crowded = self.cohorts, {}
+        if households.distinguishing_columns(cohorts, self.settings):
+            crowded = crowded_keys(cohorts, households.home_key())
+        homes = landuse.population_by(cohorts, HOME, F.col(COHORT_SIZE))
+        return self._same_geography(households=cohorts, homes=homes, crowded=crowded)
 
     @cached_property
     def weighted(self) -> DataFrame:
-        """Scored rows with the `area_fct` that they have in their zone, for sums over fragments.
-
-        Fragments that stay in their household's zone need not be made: the block's summed
-        factor travels with the lookup, which also saves a join of the households.
-        """
-        if self.settings.zone_from == "crosswalk" or self.has_block_zero:
-            pieces = allocation.summed_factors(self.crosswalk, ["block_id", "taz"])
-            return allocation.fragments(self.scored, pieces, self.settings.zone_from, self.crowded)
-        weights = allocation.summed_factors(self.crosswalk, ["block_id"])
-        located = self.locate(self.households, self.lookup.join(weights, "block_id"))
-        return scoring.score(located, self.settings)
+        """Scored cohorts, whose `area_fct` is the number of households that they give a zone."""
+        by = ["block_id", "taz"] if self.settings.zone_from == "crosswalk" else ["block_id"]
+        pieces = self.grouped.fragments(allocation.summed_factors(self.crosswalk, by))
+        return _times_size(pieces, ["area_fct"])
 
     def add_up(self, scored: DataFrame) -> DataFrame:
         """The unrounded totals of scored rows. Blocks are summed first and then split."""
@@ -304,9 +371,27 @@ class Study:
     @cached_property
     def sums(self) -> DataFrame:
         """The unrounded totals."""
-        return self.add_up(self.scored if self.has_block_zero else self.score(self.households))
+        grouped = self.grouped
+        scored = grouped.scored if self.has_block_zero else grouped.score(self.cohorts)
+        return self.add_up(_times_size(scored, self.settings.counted_columns))
 
     @cached_property
     def totals(self) -> DataFrame:
         """Rounded household counts by size, workers, income and vehicles."""
         return allocation.round_totals(self.sums, self.settings.counted_columns)
+
+    def _build_with_geography(self, *steps: str) -> None:
+        """Prepare the geography while `steps` make their pass over the households."""
+        measuring = () if "zone_measures" in vars(self) else ("accessibility", "zone_attributes")
+        self.build(*steps, "streets", "lookup", *measuring)
+
+    def _same_geography(self, **steps: Any) -> Study:
+        built = {name: vars(self)[name] for name in _GEOGRAPHY if name in vars(self)}
+        return self.using(**built, **steps)
+
+
+def _times_size(cohorts: DataFrame, names: list[str]) -> DataFrame:
+    """Multiply columns by the size of the cohort. A blank row has none, and counts once."""
+    allocation.require_columns(cohorts, names)
+    size = F.greatest(COHORT_SIZE, F.lit(1))
+    return cohorts.withColumns({name: column(name) * size for name in names})

@@ -23,11 +23,6 @@ TUNING_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The plan is described anew after every adaptive stage; the short form is much cheaper.
     "spark.sql.ui.explainMode": "simple",
-    # Streams remember every household or zone pair, which is more than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

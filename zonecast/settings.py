@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import astuple, dataclass, field, fields, replace
 from itertools import pairwise
 from numbers import Real
 from typing import Any
@@ -17,6 +17,9 @@ from zonecast.specification import DEFAULT_SPECIFICATION, Specification
 OPTIONAL_IN_FILES = frozenset(
     {
         "files",
+        "outputs",
+        "core_names",
+        "composite_names",
         "column_types",
         "missing_times",
         "direction",
@@ -27,6 +30,44 @@ OPTIONAL_IN_FILES = frozenset(
     }
 )
 
+
+@dataclass(frozen=True)
+class OutputFiles:
+    """The names of a run's files within its output folder.
+
+    The composites are written as CSV if their names end in `.csv`, and else as Parquet.
+    """
+
+    road_composite: str = "road_composite.parquet"
+    transit_composite: str = "transit_composite.parquet"
+    accessibility: str = "employment_accessibility.csv"
+    density: str = "activity_density.csv"
+    streets: str = "intersection_density.csv"
+    model_inputs: str = "model_inputs.csv"
+    results: str = "household_results.csv"
+    totals: str = "zone_totals.csv"
+
+    def __post_init__(self) -> None:
+        names = astuple(self)
+        named = all(isinstance(name, str) and name.strip("./") for name in names)
+        if not named or len(set(names)) < len(names):
+            raise SettingsError("every output needs a name of its own")
+
+    def of_forecast(self, forecast: str) -> OutputFiles:
+        """The names for one of several populations that share a folder.
+
+        In the files that depend on the population, `forecast` replaces "{forecast}" or, where
+        that is absent, is put in front.
+        """
+
+        def own(name: str) -> str:
+            pattern = name if "{forecast}" in name else "{forecast}_" + name
+            return pattern.replace("{forecast}", forecast)
+
+        kinds = ("density", "model_inputs", "results", "totals")
+        return replace(self, **{kind: own(getattr(self, kind)) for kind in kinds})
+
+
 _COLUMN_TYPES = ("int", "bigint", "double", "string", "boolean")
 _CHOICES = {
     "missing_times": ("zero", "propagate"),
@@ -38,6 +79,9 @@ _VALUE_TYPES = {
     "region": str,
     "state": int,
     "files": Mapping,
+    "outputs": OutputFiles,
+    "core_names": Mapping,
+    "composite_names": Mapping,
     "column_types": Mapping,
     "low_income_cutoff": Real,
     "specification": Specification,
@@ -67,7 +111,11 @@ class Settings:
         scenario: Network scenario whose skims are used.
         region: Planning region (`zones.rpa`) that is modelled.
         state: State (`block_groups.sfips`) whose street statistics are used.
-        files: Path of each input that is not stored under its table name.
+        files: Path of each input that is not stored under its table name. A mode's skims may
+            also be given as a file per peak (`road_am`, `road_pm`) or ready (`road_composite`).
+        outputs: Name of each file that a run writes.
+        core_names: Header of each skim core, such as `congtime`, that has another in the files.
+        composite_names: The same for the columns of the composites, written or ready.
         column_types: Other types for input columns, such as "double" for fractional job counts
             or "string" for ids that are not numbers.
         missing_times: Whether a missing peak time counts as "zero" in the average or is left
@@ -97,6 +145,9 @@ class Settings:
     region: str = "METRO"
     state: int = 25
     files: Mapping[str, str] = field(default_factory=dict)
+    outputs: OutputFiles = OutputFiles()
+    core_names: Mapping[str, str] = field(default_factory=dict)
+    composite_names: Mapping[str, str] = field(default_factory=dict)
     column_types: Mapping[str, str] = field(default_factory=dict)
 
     missing_times: str = "zero"
@@ -140,6 +191,10 @@ class Settings:
         values = {k: tuple(v) if isinstance(v, list) else v for k, v in given.items()}
         if isinstance(values["specification"], Mapping):
             values["specification"] = Specification.from_document(values["specification"])
+        if isinstance(outputs := values.get("outputs"), Mapping):
+            if unknown := sorted(outputs.keys() - {kind.name for kind in fields(OutputFiles)}):
+                raise SettingsError(f"unknown outputs: {unknown}")
+            values["outputs"] = OutputFiles(**outputs)
         return cls(**values)
 
     @property

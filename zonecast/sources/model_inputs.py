@@ -41,7 +41,7 @@ def read_model_inputs(
     source = CsvFiles(spark, path)
     declared = model_input_types(settings)
     numbers = [*settings.specification.columns, *settings.totals_columns]
-    spellings = {name.lower(): name for name in (*numbers, *required, *declared)}
+    spellings = {name.lower(): name for name in (*numbers, settings.totals_key, *declared)}
     present = [h if h in numbers else spellings.get(h.lower(), h) for h in source.shared_columns]
     wanted = dict.fromkeys([*present, *required])
     further = {name: "double" if name in numbers else "string" for name in wanted}

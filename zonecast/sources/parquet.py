@@ -1,12 +1,14 @@
 """Parquet tables, whole or in parts that can be read and replaced alone."""
 
+import hashlib
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonecast.sources.files import is_complete
+from zonecast.sources.files import child, is_complete
 
 _LABEL = "part"
 # Some clusters turn the `_SUCCESS` marker off, but restarts rely on it.
@@ -24,21 +26,24 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return spark.read.parquet(path) if is_complete(spark, path) else write_table(build(), path)
 
 
-def write_parts(rows: DataFrame, path: str, by: str, keep_others: bool = False) -> DataFrame:
-    """Store each value of the text column `by` in a folder of its own; returns the whole table.
-
-    With `keep_others`, only the parts that occur in `rows` are replaced.
-    """
+def write_parts(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Store each value of the text column `by` in a folder of its own; returns the whole table."""
     (
         rows.withColumn(_LABEL, _label(F.col(by)))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(_LABEL)
         .parquet(path)
     )
     return read_parts(rows.sparkSession, path, schema=rows.schema)
 
 
+def part_path(path: str, name: str) -> str:
+    """The folder of one part. Writing a table there replaces the part, even by no rows."""
+    readable = re.sub("[^A-Za-z0-9]", "_", name)[:40]
+    return child(path, f"{_LABEL}={readable}_{hashlib.sha256(name.encode()).hexdigest()[:16]}")
+
+
 def read_parts(
     spark: SparkSession, path: str, name: str | None = None, schema: StructType | None = None
 ) -> DataFrame:

@@ -3,11 +3,17 @@
 Each batch writes its tables beside the current ones and then a receipt. Readers follow the
 newest receipt, so a batch that stops midway leaves no trace and is simply done again. A few
 folders are used in turn, which bounds the space taken.
+
+A table that is too large to rewrite for each batch is kept as a log instead. A batch adds a
+layer to it, and layers merge like the digits of a binary counter: after n batches there are at
+most log n layers, and a row has been rewritten at most log n times.
 """
 
+import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +37,7 @@ class Snapshot:
     number: int
     notes: dict[str, Any]
     schemas: dict[str, Any] = field(default_factory=dict)
+    logs: dict[str, dict[str, Any]] = field(default_factory=dict)
 
     def read(self, table: str) -> DataFrame:
         """One of the snapshot's tables."""
@@ -43,6 +50,27 @@ class Snapshot:
         self.schemas[table] = rows.schema.jsonValue()
         return self.read(table)
 
+    def layers(self, log: str) -> list[DataFrame]:
+        """The layers of a log, newest first; none if nothing was appended to it."""
+        if log not in self.logs:
+            return []
+        batches, schema = self.logs[log]["batches"], StructType.fromJson(self.logs[log]["schema"])
+        levels = [level for level in range(batches.bit_length()) if batches >> level & 1]
+        return [self.spark.read.schema(schema).parquet(self._layer(log, batches, n)) for n in levels]
+
+    def append(self, log: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]) -> None:
+        """Add a batch to a log. `compact` reduces the rows of layers that merge."""
+        batches = self.logs.get(log, {}).get("batches", 0) + 1
+        level = (batches & -batches).bit_length() - 1
+        layer = compact(reduce(DataFrame.unionByName, self.layers(log)[:level], rows))
+        layer.write.mode("overwrite").parquet(self._layer(log, batches, level))
+        self.logs = {**self.logs, log: {"batches": batches, "schema": layer.schema.jsonValue()}}
+
+    def _layer(self, log: str, batches: int, level: int) -> str:
+        """Each level uses two folders in turn, so earlier snapshots stay readable."""
+        turn = batches >> (level + 1) & 1
+        return child(posixpath.dirname(self.folder), log, f"level-{level}-{turn}")
+
 
 # Takes a batch of rows and the previous snapshot, and writes the tables of the next one.
 BatchStep = Callable[[DataFrame, Snapshot, Snapshot], None]
@@ -72,7 +100,8 @@ class SnapshotStore:
     def draft(self, previous: Snapshot | None, **notes: Any) -> Iterator[Snapshot]:
         """The successor of `previous`, which becomes current if the block ends without error."""
         number = previous.number + 1 if previous else 0
-        snapshot = Snapshot(self.spark, self._slots[number % KEPT_SNAPSHOTS], number, notes)
+        slot, logs = self._slots[number % KEPT_SNAPSHOTS], previous.logs if previous else {}
+        snapshot = Snapshot(self.spark, slot, number, notes, logs=logs)
         yield snapshot
-        receipt = {"number": number, "notes": snapshot.notes, "schemas": snapshot.schemas}
+        receipt = {name: getattr(snapshot, name) for name in ("number", "notes", "schemas", "logs")}
         write_document(self.spark, child(snapshot.folder, _RECEIPT), receipt)

@@ -1,5 +1,6 @@
 """Running a stream so that every micro-batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.basics import column
+from zonecast.session import with_defaults
 from zonecast.sources.files import child
 from zonecast.sources.snapshots import BatchStep, SnapshotStore
 
+# Streams remember every household or zone pair, which is more than a heap should hold.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 def batch_stamp() -> Column:
     """A value that differs from batch to batch and is the same when a batch is replayed."""
@@ -42,16 +53,19 @@ def for_each_batch(
     """Start a stream that hands each batch to `action`, which must tolerate a replay.
 
     With an `interval`, such as "1 minute", the stream runs until it is stopped. Without one,
-    it works off what has arrived and ends.
+    it works off what has arrived and ends. Its state is kept on disk unless the session has
+    chosen a state store itself.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", child(out_dir, "checkpoint"))
         .trigger(**trigger)
         .foreachBatch(action)
-        .start()
     )
+    # A stream copies the session's options as it starts.
+    with _STARTING, with_defaults(stream.sparkSession, STATE_ON_DISK):
+        return writer.start()
 
 
 def fold_into(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.operators import allocation
-from zonecast.operators.households import household_records
+from zonecast.operators.households import cohorts, household_records
 from zonecast.operators.relational import add_up, empty_table, union_parts
 from zonecast.operators.scoring import score
 from zonecast.plans.deliveries import PersonStore
@@ -14,7 +14,7 @@ from zonecast.session import together
 from zonecast.sources.files import child, exists
 from zonecast.sources.model_inputs import counted_types, model_input_types
 from zonecast.sources.parquet import write_once
-from zonecast.sources.schemas import BLOCK_TABLES
+from zonecast.sources.schemas import GEOGRAPHY_TABLES, SKIM_TABLES
 from zonecast.sources.scratch import materialize
 from zonecast.sources.snapshots import Snapshot, SnapshotStore
 from zonecast.streaming.batches import first_arrivals, fold_into, for_each_batch
@@ -50,7 +50,8 @@ def score_households(
         # the batch gets it again, and with it the choice of joins by measured size.
         staged = child(out_dir, "latest_batch")
         households.write.mode("overwrite").parquet(staged)
-        scored = fixed.score(study.spark.read.schema(households.schema).parquet(staged))
+        batch = study.spark.read.schema(households.schema).parquet(staged)
+        scored = fixed.unstored(batch).score(batch)
         target = child(out_dir, SCORES, f"batch={batch_id}")
         scored.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(target)
 
@@ -82,8 +83,10 @@ def keep_zone_totals(
             publish(first, _starting_sums(fixed))
 
     def add(households: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
-        sums = [previous.read(_SUMS), fixed.add_up(fixed.score(households))]
-        publish(draft, add_up(sums, settings.totals_key))
+        arrived = draft.write("batch_cohorts", cohorts(households, settings))
+        # Blank rows are in the starting sums, so no batch adds them again.
+        added = fixed.using(cohorts=arrived, has_block_zero=False).sums
+        publish(draft, add_up([previous.read(_SUMS), added], settings.totals_key))
 
     return fold_into(store, household_records(persons), add, interval)
 
@@ -101,7 +104,7 @@ def _with_fixed_measures(study: Study, out_dir: str) -> Study:
     """The study with its location measures stored, so that a restart scores by the same ones."""
     spark = study.spark
     study.require_model_columns()
-    hold_fixed(study, out_dir, *BLOCK_TABLES)
+    hold_fixed(study, out_dir, *SKIM_TABLES, *GEOGRAPHY_TABLES)
     zone_measures, streets = together(
         spark,
         lambda: write_once(spark, child(out_dir, "zone_measures"), study.measure_zones),

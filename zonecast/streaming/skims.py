@@ -35,7 +35,7 @@ def keep_accessibility(
     counted on one peak alone are thus withdrawn if the other peak lifts the average too high.
     """
     settings = study.settings
-    hold_fixed(study, store.folder)
+    hold_fixed(study, store.folder, "zones", "employment")
     jobs = write_once(study.spark, child(store.folder, "zone_jobs"), lambda: study.jobs)
 
     def publish(draft: Snapshot, reached: DataFrame) -> None:

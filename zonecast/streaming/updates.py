@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.operators.joins import skew_join
-from zonecast.operators.landuse import block_population, zone_population
-from zonecast.operators.relational import add_up, empty_table, replace_rows
+from zonecast.operators.landuse import block_population, population_by, zone_population
+from zonecast.operators.relational import add_up, empty_table, replace_rows, union_parts
 from zonecast.operators.updates import daily_counts
 from zonecast.plans.household_store import HouseholdStore
+from zonecast.sources.files import child
+from zonecast.sources.parquet import write_once
 from zonecast.sources.snapshots import Snapshot, SnapshotStore
 from zonecast.streaming.batches import first_arrivals, fold_into
 
 POPULATION = "zone_population"
 DAILY_COUNTS = "daily_counts"
 
-_BLOCKS = "block_population"
+_MOVES = "block_changes"
 
 
 def keep_zone_population(
@@ -24,21 +26,24 @@ def keep_zone_population(
     """Keep each zone's households, people and workers current.
 
     Blocks are counted in whole numbers, so withdrawing a household leaves no rounding residue.
-    The zones of changed blocks are then allocated afresh.
+    A batch logs its changes to them, and the zones of changed blocks are allocated afresh.
     """
+    spark, path = store.snapshots.spark, child(store.snapshots.folder, "starting_blocks")
+    starting = write_once(spark, path, lambda: population_by(store.starting, ["block_id"]))
     if store.snapshots.latest() is None:
         with store.snapshots.draft(None) as first:
-            starting = first.write(_BLOCKS, block_population(store.starting))
             first.write(POPULATION, zone_population(starting, crosswalk))
 
     def move(batch: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
         store.merge(batch, previous, draft)
-        moves = block_population(store.changes(previous, draft), F.col("sign"))
-        moves = draft.write("block_changes", moves)
-        blocks = add_up([previous.read(_BLOCKS), moves], "block_id").where(F.col("households") > 0)
+        moves = population_by(store.changes(previous, draft), ["block_id"], F.col("sign"))
+        moves = draft.write(_MOVES, moves)
+        draft.append(_MOVES, moves, block_population)
         zones = skew_join(crosswalk, moves, "block_id", "left_semi").select("taz").distinct()
-        pieces = skew_join(crosswalk, zones, "taz", "left_semi")
-        fresh = zone_population(draft.write(_BLOCKS, blocks), pieces)
+        zones = draft.write("changed_zones", zones)
+        pieces = draft.write("pieces", skew_join(crosswalk, zones, "taz", "left_semi"))
+        counts = union_parts([starting, *draft.layers(_MOVES)]).join(pieces, "block_id", "left_semi")
+        fresh = zone_population(block_population(counts).where(F.col("households") > 0), pieces)
         draft.write(POPULATION, replace_rows(previous.read(POPULATION), fresh, zones))
 
     return fold_into(store.snapshots, updates, move, interval)
