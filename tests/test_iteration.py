@@ -1,4 +1,4 @@
-"""The iterative skim jobs, against plain loops."""
+"""The iterative skim jobs against plain loops, and iterations that are cut short."""
 
 import math
 from collections import Counter
@@ -7,6 +7,8 @@ from itertools import count
 import pytest
 
 from tests.support import frame, rows_of, run_sql
+from zonecast import ConvergenceError
+from zonecast.jobs import estimation
 from zonecast.jobs.landuse_sql import ZONE_POPULATION
 from zonecast.jobs.skims_sql import ROAD_SKIM_COMPOSITE
 from zonecast.operators.gap_fill import fill_gaps
@@ -75,3 +77,14 @@ def test_balanced_accessibility_equals_ten_plain_sweeps(run, tables):
 
     got = dict(rows_of(run.table))
     assert got == pytest.approx({zone: value / mean for zone, value in access.items()}, rel=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("module", "job"),
+    [("newton", estimation.fit_poisson_model), ("area_types", estimation.zone_area_types)],
+)
+def test_unfinished_work_is_an_error(spark, awkward, monkeypatch, module, job):
+    monkeypatch.setattr(f"zonecast.estimation.{module}.MAX_PASSES", 1)
+
+    with pytest.raises(ConvergenceError, match="after 1 passes"):
+        job(spark, awkward)

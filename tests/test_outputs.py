@@ -18,8 +18,8 @@ from zonecast import Settings
 from zonecast.jobs import landuse, ownership, reports, runs, specifications
 from zonecast.jobs.ownership_sql import ZONE_TOTALS
 from zonecast.plans.deliveries import PersonStore
-from zonecast.plans.forecasts import FORECAST_TOTALS_FILE
-from zonecast.plans.runs import TOTALS_FILE
+
+TOTALS_FILE, FORECAST_TOTALS_FILE = "zone_totals.csv", "forecast_zone_totals.csv"
 
 
 def test_totals_ascend_across_part_files_and_replace_earlier_ones(spark, prepared, tmp_path):

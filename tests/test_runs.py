@@ -8,12 +8,14 @@ import pytest
 from tests import samples
 from tests.support import arrow_table, assert_same_table, csv_rows, rows_of, run_sql, write_inputs
 from zonecast import InputError, Settings, SettingsError, Specification, SpecificationError, Study
+from zonecast.jobs import estimation, runs_sql
 from zonecast.jobs import runs as jobs
-from zonecast.jobs import runs_sql
 from zonecast.plans import forecasts, runs
+from zonecast.sources.documents import load_specification
 from zonecast.sources.parquet import read_parts
 from zonecast.sources.schemas import TABLES
 
+FILES = Settings().outputs
 ALWAYS_FOUR = Settings(specification=Specification(intercept=1.5))
 
 
@@ -29,15 +31,15 @@ def test_a_run_resumes_and_repeats_only_what_is_out_of_date(spark, village, tmp_
 
     assert runs.run_model(study, out) == ["model"]
     assert runs.run_model(study, out) == []
-    next((tmp_path / runs.MODEL_INPUTS_FILE).glob("part-*")).write_text("hid,blockgr")
+    next((tmp_path / FILES.model_inputs).glob("part-*")).write_text("hid,blockgr")
     assert runs.run_model(study, out) == ["preprocess", "model"]
     assert_same_table(runs.read_final_output(study, out), run_sql(village, runs_sql.OWNERSHIP_RUN))
 
     assert runs.run_model(Study.open(spark, village, ALWAYS_FOUR), out) == ["model"]
-    totals = [(row["taz"], row["hh_veh3p"]) for row in csv_rows(tmp_path / runs.TOTALS_FILE)]
+    totals = [(row["taz"], row["hh_veh3p"]) for row in csv_rows(tmp_path / FILES.totals)]
     assert totals == [("10", "3.0"), ("20", "3.0")]
-    assert [len(row) for row in csv_rows(tmp_path / runs.MODEL_INPUTS_FILE)] == [28] * 7
-    assert [len(row) for row in csv_rows(tmp_path / runs.RESULTS_FILE)] == [35] * 8
+    assert [len(row) for row in csv_rows(tmp_path / FILES.model_inputs)] == [28] * 7
+    assert [len(row) for row in csv_rows(tmp_path / FILES.results)] == [35] * 8
 
 
 def test_csv_inputs_give_the_same_totals_and_a_new_delivery_is_noticed(spark, village, tmp_path):
@@ -74,23 +76,26 @@ def test_stages_run_alone_and_aggregation_can_be_switched_off(spark, village, tm
         jobs.preprocess_run(spark, village, tmp_path / "inputs", skim_dir=str(tmp_path))
     runs.export_skims(Study.open(spark, village), str(tmp_path))
     jobs.preprocess_run(spark, village, tmp_path / "inputs", skim_dir=str(tmp_path))
-    stored = str(tmp_path / "inputs" / runs.MODEL_INPUTS_FILE)
+    stored = str(tmp_path / "inputs" / FILES.model_inputs)
     jobs.model_run(spark, village, tmp_path / "on", ALWAYS_FOUR, stored)
     jobs.model_run(spark, village, tmp_path / "off", replace(ALWAYS_FOUR, aggregate=False), stored)
 
-    on, off = (csv_rows(tmp_path / name / runs.RESULTS_FILE) for name in ("on", "off"))
+    on, off = (csv_rows(tmp_path / name / FILES.results) for name in ("on", "off"))
     assert sorted(map(str, on)) == sorted(map(str, off))
-    assert (tmp_path / "on" / runs.TOTALS_FILE).exists()
-    assert not (tmp_path / "off" / runs.TOTALS_FILE).exists()
+    assert (tmp_path / "on" / FILES.totals).exists()
+    assert not (tmp_path / "off" / FILES.totals).exists()
 
     own = replace(ALWAYS_FOUR, totals_key="blockgroup_id", totals_columns=("vehicles", "persons"))
     report = jobs.model_run(spark, village, tmp_path / "on", own, stored)
     assert rows_of(report) == [(1, 5, 3, 12), (2, 3, 3, 12)]
-    assert csv_rows(tmp_path / "on" / runs.TOTALS_FILE) == [
+    assert csv_rows(tmp_path / "on" / FILES.totals) == [
         {"blockgroup_id": "1", "vehicles": "12.0", "persons": "6.0"},
         {"blockgroup_id": "2", "vehicles": "12.0", "persons": "16.0"},
     ]
 
+    jobs.model_run(spark, village, tmp_path / "on", replace(ALWAYS_FOUR, aggregate=False), stored)
+    assert csv_rows(tmp_path / "on" / FILES.totals) == []
+
 
 def test_scenarios_resume_and_are_replaced_one_by_one(spark, tmp_path, monkeypatch):
     tables = samples.village()
@@ -119,6 +124,31 @@ def test_scenarios_resume_and_are_replaced_one_by_one(spark, tmp_path, monkeypat
         jobs.scenario_batch_run(spark, data, out, scenarios=["monorail"])
 
 
+def test_scenarios_follow_a_new_model_and_an_emptied_population(spark, tmp_path):
+    data, out = write_inputs(tmp_path / "in", **samples.village()), str(tmp_path / "out")
+    assert rows_of(jobs.scenario_batch_run(spark, data, out), "hh_veh3p") == [(0,), (1,)]
+    assert rows_of(jobs.scenario_batch_run(spark, data, out, ALWAYS_FOUR), "hh_veh3p") == [(3,), (3,)]
+
+    write_inputs(tmp_path / "in", **{**samples.village(), "person_records": []})
+    assert rows_of(jobs.scenario_batch_run(spark, data, out, scenarios=["base"])) == []
+    assert forecasts.run_scenarios(Study.open(spark, data), out, None, rerun=False, per_pass=4) == []
+
+
+def test_a_fitted_model_runs_unless_a_zone_without_area_gets_no_count(spark, tmp_path):
+    tables = samples.village()
+    answers = [(*row, 40, None, "own", 1 if row[0] < 4 else 3) for row in tables["person_records"]]
+    data = write_inputs(tmp_path / "in", **{**tables, "person_records": answers})
+    start = Settings(specification=Specification.from_coefficients({"k": 0, "actden": 0}))
+    estimation.fit_poisson_model(spark, data, tmp_path, start)
+    fitted = load_specification(spark, str(tmp_path / estimation.FITTED_SPECIFICATION_FILE))
+
+    report = jobs.model_run(spark, data, tmp_path, specification=fitted)
+    assert rows_of(report, "taz", "fleet") == [(10, 3), (20, 9)]
+    tables["zones"][1] = (20, "METRO", "Ash", 0)
+    with pytest.raises(SpecificationError, match=r"zone 20 by actden \(1 in all\)"):
+        jobs.model_run(spark, write_inputs(tmp_path / "in", **tables), specification=fitted)
+
+
 def test_each_region_can_be_read_alone(spark, village, tmp_path):
     jobs.all_regions_run(spark, village, tmp_path)
     other = read_parts(spark, str(tmp_path / forecasts.REGION_TABLE), "OTHER")

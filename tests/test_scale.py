@@ -6,14 +6,17 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from tests.event_log import recorded
 from tests.support import assert_same_table, frame, rows_of, run_sql, session_options
-from zonecast import Settings, Study
-from zonecast.jobs import accessibility, accessibility_sql, reports, reports_sql
+from zonecast import Settings, Specification, Study
+from zonecast.jobs import accessibility, accessibility_sql, ownership, reports, reports_sql
 from zonecast.jobs.skims_sql import ROAD_SKIM_COMPOSITE
 from zonecast.modes import ROAD
 from zonecast.operators import allocation
 from zonecast.operators.joins import crowded_keys, salted_join, skew_join
 from zonecast.operators.ranking import numbered, running_total
+from zonecast.plans import runs
+from zonecast.sources.csv_files import write_csv
 
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,9 +71,11 @@ def test_crowded_and_null_keys_are_salted_without_adaptive_execution(cluster):
 
 
 def test_a_region_too_large_to_broadcast_gives_the_same_results(cluster, awkward, monkeypatch):
+    while_small = Study.open(cluster, awkward).travel_times
     monkeypatch.setattr("zonecast.plans.study.MAX_BROADCAST_ZONES", 3)
     study = Study.open(cluster, awkward)
 
+    assert_same_table(study.travel_times, while_small)
     assert_same_table(study.composite(ROAD), run_sql(awkward, ROAD_SKIM_COMPOSITE))
     expected = run_sql(awkward, accessibility_sql.EMPLOYMENT_ACCESSIBILITY)
     assert_same_table(study.accessibility, expected)
@@ -146,9 +151,51 @@ def test_more_thresholds_need_no_more_scans(spark, village, plan_of):
     assert plan.count("EqualTo(scenario,base)") == 2
 
 
-def test_totals_read_few_person_columns_and_stay_in_the_jvm(spark, village, plan_of):
-    plan = plan_of(Study.open(spark, village).totals)
+def test_totals_read_few_person_columns_once_and_stay_in_the_jvm(cluster, village, tmp_path):
+    with recorded(cluster, tmp_path / "log") as log:
+        ownership.zone_totals(cluster, village, tmp_path)
 
-    assert plan.count("person_records.parquet") == 1
-    assert "EqualTo(person_num,1)" in plan and "tenure" not in plan
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+    assert log.row_shuffles("person_num") == log.row_shuffles("EqualTo(person_num,1)") == [0]
+    assert not re.search("tenure|Python|Arrow|Cartesian|NestedLoop", str(log.plans))
+
+
+@pytest.mark.parametrize("job", [ownership.household_features, ownership.split_households])
+def test_households_are_read_twice_and_shuffled_once(cluster, village, tmp_path, job):
+    with recorded(cluster, tmp_path / "log") as log:
+        job(cluster, village, tmp_path)
+
+    assert log.row_shuffles("person_num") == [0, 1]
+
+
+def test_salts_follow_a_keys_share_and_the_partitions(cluster):
+    rows = frame(cluster, "key int, n int", [(0, 320), (1, 60), *((k, 10) for k in range(2, 64))])
+
+    assert sorted(crowded_keys(rows, "key", F.col("n")).values()) == [2, 11]
+    with session_options(cluster, {"spark.sql.shuffle.partitions": "40"}):
+        assert sorted(crowded_keys(rows, "key", F.col("n")).values()) == [5, 26]
+
+
+@pytest.mark.parametrize("terms", [{"dum_income": -1, "persons": 0.2}, {"hh_inc": 1e-5}], ids=str)
+def test_totals_of_cohorts_equal_those_of_single_households(spark, awkward, terms):
+    settings = Settings(specification=Specification.from_coefficients({"k": 0, **terms}))
+    study = Study.open(spark, awkward, settings)
+    study = study.using(households=study.households.where("hh_inc IS NULL OR hh_inc < 1e6"))
+
+    assert study.has_block_zero
+    assert_same_table(study.sums, allocation.sum_by(study.results, ["taz"], settings.counted_columns))
+
+
+def test_a_given_model_input_file_is_parsed_once_and_its_crowded_block_spread(
+    cluster, village, tmp_path
+):
+    inputs = cluster.range(8000).selectExpr("id AS hid", "1002 AS block_id", "10 AS taz")
+    write_csv(inputs, str(tmp_path / "inputs.csv"))
+    settings = Settings(specification=Specification(intercept=0), totals_columns=("vehicles",))
+    study = Study.open(cluster, village, settings)
+    unassisted = {"spark.sql.adaptive.skewJoin.enabled": "false"}
+    with session_options(cluster, unassisted), recorded(cluster, tmp_path / "log") as log:
+        runs.apply_model(study, str(tmp_path / "inputs.csv"), str(tmp_path))
+
+    sizes = [part.stat().st_size for part in (tmp_path / study.settings.outputs.results).glob("part*")]
+    assert len(log.scans("FileScan csv")) == 1
+    assert max(sizes) < 0.2 * sum(sizes)

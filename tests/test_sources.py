@@ -1,19 +1,20 @@
 """Readers and writers. All file contents here, the corrupt ones included, are made up."""
 
 import gzip
+import math
 from types import SimpleNamespace
 
 import pytest
 
 from tests.samples import INF, PERSON_HEADER
 from tests.support import assert_same_table, frame, rows_of, run_sql
-from zonecast import InputError, Settings, SettingsError, Specification, SpecificationError
+from zonecast import InputError, Settings, SettingsError, Specification, SpecificationError, Study
 from zonecast.jobs import landuse, ownership, skims
 from zonecast.jobs.skims_sql import BOTH_COMPOSITES
 from zonecast.sources import person_files, scratch
 from zonecast.sources.csv_files import CsvFiles, write_csv
 from zonecast.sources.inputs import InputFolder
-from zonecast.sources.parquet import read_parts, write_parts
+from zonecast.sources.parquet import part_path, read_parts, write_parts, write_table
 from zonecast.sources.snapshots import KEPT_SNAPSHOTS, SnapshotStore
 
 LONG_ID = 2**63 - 1
@@ -186,7 +187,11 @@ def test_parts_keep_any_name_apart_and_are_read_alone(spark, tmp_path):
     write_parts(table, str(tmp_path / "t"), "name")
     again = frame(spark, "name string, n int", [("a", 2)])
 
-    stored = write_parts(again, str(tmp_path / "t"), "name", keep_others=True)
+    assert {part_path(str(tmp_path / "t"), name) for name in names} == {
+        str(part) for part in (tmp_path / "t").glob("part=*")
+    }
+    write_table(again, part_path(str(tmp_path / "t"), "a"))
+    stored = read_parts(spark, str(tmp_path / "t"))
     assert dict(rows_of(stored)) == {**dict.fromkeys(names, 1), "a": 2}
     assert rows_of(read_parts(spark, str(tmp_path / "t"), "a ")) == [("a ", 1)]
 
@@ -211,8 +216,54 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert stored and all(folder in path for path in stored)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_checkpoint_folder_scratch_tables_go_to_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    options = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+
+    folder = scratch.shared_folder(SimpleNamespace(conf=options, sparkContext=context))
+    assert folder == "hdfs:///warehouse"
+
+
+def test_a_log_keeps_few_layers_and_earlier_snapshots_readable(spark, tmp_path):
+    store, drafts = SnapshotStore(spark, str(tmp_path)), []
+    for number in range(7):
+        with store.draft(store.latest()) as draft:
+            draft.append("numbers", spark.range(number, number + 1, 1, 1), lambda rows: rows)
+        drafts.append(draft)
+
+    assert [len(draft.layers("numbers")) for draft in drafts] == [1, 1, 2, 1, 2, 2, 3]
+    for draft in [*drafts[-KEPT_SNAPSHOTS:-1], store.latest()]:
+        held = [row for layer in draft.layers("numbers") for row in rows_of(layer)]
+        assert sorted(held) == [(number,) for number in range(draft.number + 1)]
+
+
+def test_household_and_state_filters_reach_the_csv_scan(spark, tmp_path, capsys):
+    files = {
+        "person_records.csv": f"{PERSON_HEADER}\n1,1.0,1,1,2,1,9\n1,2,1,1,2,1,9\n",
+        "block_groups.csv": "geoid10,sfips,d3bao,d3bmm3,d3bmm4,d3bpo3,d3bpo4\n1,25,1,1,1,1,1\n",
+    }
+    study = Study.open(spark, write_files(tmp_path, files))
+    study.households.explain("formatted")
+    study.streets.explain("formatted")
+    plans = capsys.readouterr().out
+
+    assert "EqualTo(person_num,1.0)" in plans and "EqualTo(sfips,25.0)" in plans
+    assert rows_of(study.households) == [(1, 1, 1, 2, 1, 9)]
+
+
+def test_the_headers_of_many_files_are_read_in_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("zonecast.sources.files.first_line")
+    files = {f"é {n}%.csv": f"\na,b\n{n},0\n" if n % 2 else f"B,A\n0,{n}\n" for n in range(20)}
+    source = CsvFiles(spark, write_files(tmp_path, {**files, "empty.csv": ""}))
+
+    assert rows_of(source.read({"a": "int", "b": "int"})) == [(n, 0) for n in range(20)]
+
+
+def test_a_fraction_in_parquet_is_not_cut_off(spark, tmp_path):
+    jobs = frame(spark, "id double, tot_emp double", [(1, 0.9), (2, 3), (3, math.nan)])
+    write_table(jobs, str(tmp_path / "employment.parquet"))
 
-    with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    with pytest.raises(Exception, match="0.9; column_types"):
+        Study.open(spark, tmp_path).employment.collect()
+    fractional = Study.open(spark, tmp_path, Settings(column_types={"tot_emp": "double"}))
+    assert rows_of(fractional.employment.dropna()) == [(1, 0.9), (2, 3)]

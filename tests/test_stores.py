@@ -1,18 +1,28 @@
 """Stored tables that take in deliveries and updates: repeats, order and restarts."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
 from tests.samples import PERSON_HEADER, day
-from tests.support import assert_same_table, frame, rows_of, run_sql, session_options, write_inputs
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    frame,
+    rows_of,
+    run_sql,
+    session_options,
+    write_inputs,
+)
 from zonecast import Settings, SettingsError, Study
-from zonecast.jobs import households, ownership
+from zonecast.jobs import households, ownership, streams
 from zonecast.jobs.households_sql import HOUSEHOLD_UPDATES_MERGE
 from zonecast.jobs.ownership_sql import ZONE_TOTALS_REFRESH
 from zonecast.plans import refresh
 from zonecast.plans.deliveries import PersonStore
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.sources import person_files
+from zonecast.sources.schemas import TABLES
 from zonecast.sources.snapshots import SnapshotStore
 
 
@@ -100,3 +110,45 @@ def test_refresh_survives_a_stop_rescores_neighbours_and_drops_emptied_zones(
     assert_same_table(totals, run_sql(data, ZONE_TOTALS_REFRESH))
     with pytest.raises(SettingsError, match="started with other .'low_income_cutoff'."):
         ownership.zone_totals_refresh(spark, data, out, Settings(low_income_cutoff=1))
+
+
+@pytest.mark.parametrize(
+    ("job", "fixed"),
+    [
+        (households.household_updates_merge, "person_records"),
+        (ownership.zone_totals_refresh, "person_records"),
+        (streams.stream_zone_population, "person_records"),
+        (streams.stream_update_counts, "block_lookup"),
+        (streams.stream_accessibility, "employment"),
+        (streams.stream_zone_totals, "road_skims"),
+    ],
+)
+def test_a_store_refuses_to_go_on_from_a_changed_input(spark, tmp_path, job, fixed):
+    data = write_inputs(tmp_path / "in", **samples.village())
+    job(spark, data, tmp_path / "out")
+    path = tmp_path / "in" / f"{fixed}.parquet"
+    pq.write_table(pq.read_table(path)[:1], path)
+
+    with pytest.raises(SettingsError, match="started with other .'input files'."):
+        job(spark, data, tmp_path / "out")
+
+
+@pytest.mark.parametrize("job", [ownership.zone_totals_refresh, streams.stream_zone_population])
+def test_a_small_batch_rewrites_no_table_the_size_of_the_population(spark, tmp_path, job):
+    tables = samples.village()
+    tables["person_records"] += [(n, 1, 3, 3000 + n, 1, 1, 1) for n in range(100, 400)]
+    tables["block_lookup"] += [(3000 + n, 30) for n in range(100, 400)]
+    tables["block_crosswalk"] += [(3000 + n, 30, 1) for n in range(100, 400)]
+    data, feed, out = write_inputs(tmp_path / "in", **tables), tmp_path / "feed", tmp_path / "out"
+    feed.mkdir()
+
+    def written_after(number, hids):
+        updates = [(1000 * number + n, n, day(number), day(number), True) for n in hids]
+        pq.write_table(arrow_table(TABLES["household_updates"], updates), feed / f"{number}.parquet")
+        job(spark, data, out, Settings(files={"household_updates": str(feed)}))
+        return set(out.rglob("part-*.parquet"))
+
+    written_after(1, range(100, 250))
+    before = written_after(2, [1])
+    rewritten = written_after(3, [4]) - before
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in rewritten) < 30

@@ -131,3 +131,10 @@ def test_an_endless_stream_picks_up_later_files(spark, awkward, tmp_path):
         query.stop()
 
     assert_same_table(store.ledger(), run_sql(awkward, streams_sql.STREAM_PERSON_FILES))
+
+
+def test_state_stays_off_the_heap_on_a_plain_session(spark, awkward, tmp_path):
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    streams.stream_update_counts(spark, awkward, tmp_path)
+
+    assert "RocksDBStateStoreProvider" in next(tmp_path.rglob("offsets/0")).read_text()
