@@ -55,6 +55,11 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "A&B <p> bold it! next\né😀"
 
 
+def test_a_layout_class_does_not_hide_the_main_element():
+    page = f"<div class='sidebar-left'><main><p>{FIRST}</main><div>{TALK}</div></div>"
+    assert main_text(page) == FIRST
+
+
 def test_a_form_around_the_whole_page_is_no_form():
     assert main_text(f"<form>{LINKS}<p>{FIRST}</p></form>") == FIRST
 

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
+from tests.support import session_options
 from zonecast.llm.byte_bpe import BytePairCodec
 from zonecast.llm.support.tables import Workspace
 
@@ -37,6 +38,15 @@ def test_every_decision_reaches_the_tokens(spark, folder):
     assert sorted(texts)[:80] == list(range(80)) and len(texts) == 80 + 4 * 20
 
 
+def test_the_mixed_order_survives_storing_and_encoding(spark, folder):
+    docs = documents(spark, [(n, prose(n, n), "en", f"s{n % 3}") for n in range(90)])
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = Workspace(spark).store(corpus_pipeline.balance_sources(spark, docs, folder))
+    tokens = corpus_pipeline.encode(spark, mixed, folder).orderBy("shard", "position").collect()
+    assert tokens[-1].shard > 0
+    assert [row.source for row in tokens[:84]] == (["s0"] * 4 + ["s1"] * 4 + ["s2"] * 4) * 7
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_no_rows(spark, folder, name, stage):
     rows = [(None, text, None, None) for text in ODD_TEXTS[:3]]

@@ -180,7 +180,8 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
         link=parent.link or tag == "a" and "href" in values,
         heading=parent.heading or tag in HEADINGS,
         article=parent.article or article,
-        chrome=parent.chrome or chrome,
+        # The main element is never part of the chrome, whatever its wrappers are called.
+        chrome=chrome or parent.chrome and not declared,
         header=parent.header or tag == "header" or "header" in names or "site-header" in names,
         form=tag == "form" or parent.form and not article,
     )
