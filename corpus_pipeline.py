@@ -4,7 +4,8 @@ Every stage is a function of `(spark, docs, sf_dir)`. Its result is written as P
 again by the next, so a lost executor costs no more than the stage that is running.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.byte_bpe import BytePairCodec
@@ -56,10 +57,29 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, none if it is null. Rows keep their order in a file."""
-    encoded = BytePairCodec(spark).encode(docs.select(COLUMNS))
+    """Replace each text by its `token_ids`, none if it is null.
+
+    Sorting by `shard` and `position` gives the mixed order, in which `docs` was stored.
+    """
+    placed = docs.select(*COLUMNS, *_stored_order(docs))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids")
+    encoded = BytePairCodec(spark).encode(placed)
+    return encoded.select("doc_id", "lang", "source", "shard", "position", n_tokens, "token_ids")
+
+
+def _stored_order(docs: DataFrame) -> list[Column]:
+    """Each row's part file and its place in it, or its partition and place if it has no file.
+
+    Spark reads files largest first, so the order of a stored table is not that of its scan.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        shard, position = F.spark_partition_id(), F.monotonically_increasing_id()
+    else:
+        shard = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("int")
+        position = stored["row_index"]
+    return [shard.alias("shard"), position.alias("position")]
 
 
 STAGES = [
