@@ -18,7 +18,7 @@ DOCUMENT = {
 # Names that the operators use for their own working columns.
 CLASHING = ("digest", "key", "count", "size", "first", "piece", "set", "start", "a.b", "_join_key")
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a b \x1c c", "İ ß Σς 😀 中文 ﻿", "\x00 \x00"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a\u00a0b \x1c c", "İ ß Σς 😀 中文 \ufeff", "\x00 \x00"]
 
 
 def prose(seed: int, length: int) -> str:
@@ -41,7 +41,7 @@ def edited(text: str, seed: int, changes: int) -> str:
 
 
 def documents(spark, rows: Iterable[Sequence], partitions: int = 3):
-    """A table of (doc_id, text[, lang[, source]]) rows, with a `row` number and clashing columns."""
+    """Rows of (doc_id, text[, lang[, source]]), with a `row` number and clashing columns."""
     full = []
     for number, (doc_id, text, *more) in enumerate(rows):
         lang, source = [*more, *["en", "web"][len(more) :]]

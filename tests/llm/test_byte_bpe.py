@@ -25,8 +25,10 @@ def library():
 @pytest.mark.parametrize("chunk_chars", [1, 7, 16384])
 def test_chunks_change_no_token(spark, library, chunk_chars):
     draw = random.Random(chunk_chars)
-    pieces = [" ", " ", "\n", "\t", " ", "\x85", "\x1c", "'", "s", "ll", "é", "12", "!", "😀", "the"]
-    texts = [*ODD_TEXTS, "<|endoftext|>", prose(1, 20_000), "a" * 50_000, "x" + "\n" * 40_001 + "y  "]
+    pieces = [" ", " ", "\n", "\t", "\u00a0", "\x85", "\x1c"]
+    pieces += ["'", "s", "ll", "é", "12", "!", "😀", "the"]
+    texts = [*ODD_TEXTS, "<|endoftext|>", prose(1, 20_000)]
+    texts += ["a" * 50_000, "x" + "\n" * 40_001 + "y  "]
     texts += ["".join(draw.choices(pieces, k=n % 40)) for n in range(800)]
     codec = BytePairCodec(spark, chunk_chars=chunk_chars)
     docs = documents(spark, [(n // 2 or None, text) for n, text in enumerate(texts)])
@@ -61,5 +63,6 @@ def test_job(spark, prepared, library):
         contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
         return len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
-    found = by_id(jobs.token_round_trip(spark, prepared), "n_tokens", "ids_sha256", "decoded_sha256")
+    result = jobs.token_round_trip(spark, prepared)
+    found = by_id(result, "n_tokens", "ids_sha256", "decoded_sha256")
     assert found == {doc_id: expected(text) for doc_id, text in prepared_rows(prepared)}

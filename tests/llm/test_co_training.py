@@ -29,7 +29,8 @@ def test_held_out_accuracy(spark):
 
 def test_the_metadata_teaches_the_content_view_a_fault_that_no_label_shows(spark):
     def digits(seed):
-        return " ".join(w if n % 2 else f"{n}{w[2:]}7" for n, w in enumerate(prose(seed, 80).split(" ")))
+        words = enumerate(prose(seed, 80).split(" "))
+        return " ".join(word if n % 2 else f"{n}{word[2:]}7" for n, word in words)
 
     def titled(text):
         return f"A title\n{text}"
@@ -61,7 +62,9 @@ def test_odd_rows_and_labels(spark):
     assert all(0 <= row["quality_score"] <= 1 for row in found)
 
 
-@pytest.mark.parametrize(("labels", "kept"), [([], True), ([(0, 1), (1, 1)], True), ([(0, 0)], False)])
+@pytest.mark.parametrize(
+    ("labels", "kept"), [([], True), ([(0, 1), (1, 1)], True), ([(0, 0)], False)]
+)
 def test_too_few_labels_give_the_prior(spark, labels, kept):
     docs = documents(spark, [(n, prose(n, 40)) for n in range(6)])
     classifier = co_train(docs, labels_table(spark, labels), CoTraining(rounds=1))

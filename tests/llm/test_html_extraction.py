@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from zonecast.llm import jobs
 from zonecast.llm.html_extraction import extract_main_text, main_text
 
-FIRST = " ".join(["The ferry was late on the day of the storm, and it is still in the harbour."] * 3)
+FIRST = " ".join(["The ferry was late on the day of the storm, and it is still in port."] * 3)
 SECOND = " ".join(["It will be repaired by the yard that built it, as the owners have said."] * 3)
 TALK = " ".join(["This is what a reader or the site has to say, and it is not the story."] * 4)
 LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>News and weather</a></ul>"
+MARKUP_PIECES = [*"<>/='\"& \n!-x", "p", "li", "a href", "article", "&#", "&nbsp;"]
 
 SURROUNDINGS = [
     f"<nav>{LINKS}</nav>",
@@ -41,7 +42,8 @@ def test_surroundings_go_wherever_they_stand(wrapper, other):
 
 
 def test_short_blocks_follow_their_decided_neighbours():
-    page = f"{LINKS}<div>Log in</div>{LINKS}<p>{FIRST}<p>Why?<p>{SECOND}<div>Print</div>{LINKS}© Site"
+    page = f"{LINKS}<div>Log in</div>{LINKS}<p>{FIRST}<p>Why?<p>{SECOND}"
+    page += f"<div>Print</div>{LINKS}© Site"
     assert main_text(page) == f"{FIRST}\nWhy?\n{SECOND}"
 
 
@@ -51,7 +53,8 @@ def test_stop_words_tell_prose_from_keywords():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> A&amp;B &lt;p&gt;\n\t<b>bo</b>ld <a href=x>it</a>&#33;<br>next<br> <br>é&#x1F600;"
+    page = "<article><p> A&amp;B &lt;p&gt;\n\t<b>bo</b>ld <a href=x>it</a>&#33;"
+    page += "<br>next<br> <br>é&#x1F600;"
     assert main_text(page) == "A&B <p> bold it! next\né😀"
 
 
@@ -64,13 +67,15 @@ def test_a_form_around_the_whole_page_is_no_form():
     assert main_text(f"<form>{LINKS}<p>{FIRST}</p></form>") == FIRST
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<div>", "</p>", "<script>", "&#1", "9"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<!--", "<div>", "</p>", "<script>", "&#1", "9"]
+)
 def test_long_broken_markup_takes_one_pass(piece):
     assert main_text(f"<p>{FIRST}</p>&#" + piece * 50_000).startswith(FIRST)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/='\"& \n!-x", "p", "li", "a href", "article", "&#", "&nbsp;"])))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("<main>" + "".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -5,7 +5,15 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.corpus import by_id, documents, edited, in_order, prepared_rows, prose, repetitive_rows
+from tests.llm.corpus import (
+    by_id,
+    documents,
+    edited,
+    in_order,
+    prepared_rows,
+    prose,
+    repetitive_rows,
+)
 from zonecast.llm import jaccard_join, jobs
 from zonecast.llm.jaccard_join import SelfJoin, drop_near_duplicates, similarity_classes
 from zonecast.llm.shingle_sets import Similarity
@@ -45,7 +53,8 @@ def drifting_rows():
 
 
 @pytest.mark.parametrize(
-    ("build", "similarity"), [(repetitive_rows, Similarity(3, 90)), (drifting_rows, Similarity(1, 70))]
+    ("build", "similarity"),
+    [(repetitive_rows, Similarity(3, 90)), (drifting_rows, Similarity(1, 70))],
 )
 def test_classes_and_link_counts(spark, monkeypatch, build, similarity):
     monkeypatch.setattr(jaccard_join, "GROUP_SETS", 4)
@@ -83,7 +92,8 @@ def test_components_of_paths_and_stars(spark):
     path = random.Random(1).sample(range(10, 60), 50)
     links = [*zip(path, path[1:]), *((100, n) for n in range(70, 99)), (5, 5), (3, 4), (4, 3)]
     roots = connected_components(spark.createDataFrame(links), Workspace(spark))
-    expected = {4: 3, **dict.fromkeys(range(11, 60), 10), **dict.fromkeys([*range(71, 99), 100], 70)}
+    expected = {4: 3, **dict.fromkeys(range(11, 60), 10)}
+    expected |= dict.fromkeys([*range(71, 99), 100], 70)
     assert sorted(roots.collect()) == sorted(expected.items())
 
 

@@ -63,7 +63,7 @@ def test_given_weights_hold_until_a_source_runs_out(spark):
 
 def test_a_dominant_source_is_cut_and_a_tiny_one_ends_nothing(spark):
     sizes = {"big": 400, "tiny": 1, **{f"s{n}": 25 for n in range(8)}}
-    rows = [(n, f"{source} {n}", "en", source) for source, size in sizes.items() for n in range(size)]
+    rows = [(n, f"{name} {n}", "en", name) for name, size in sizes.items() for n in range(size)]
     found = in_order(mix_sources(documents(spark, rows), block_size=1))
     assert Counter(row["source"] for row in found if row["selected"]) == {**sizes, "big": 181}
     assert_fair(selected_blocks(found), {**sizes, "big": 181})
@@ -75,7 +75,7 @@ def test_blocks_can_be_measured_in_characters(spark):
     mixed = mix_sources(documents(spark, rows), {"a": 1, "b": 1}, 100, size=F.col("n_chars"))
     for source in "ab":
         own = [row for row in in_order(mixed) if row["source"] == source]
-        laid = sorted((100 * row["block"] + row["block_offset"], row["n_chars"] or 0) for row in own)
+        laid = sorted((100 * r["block"] + r["block_offset"], r["n_chars"] or 0) for r in own)
         assert [start for start, _ in laid] == [0, *map(sum, laid[:-1])]
 
 

@@ -21,16 +21,17 @@ def folder(spark, tmp_path_factory):
     rows += [(400, rows[0][1], "en", "s0"), (401, edited(rows[1][1], 1, 1), "en", "s1")]
     # The address is made up for the test.
     rows += [(500, f"{prose(500, 150)} kim@example.org", "en", "s2")]
-    labels = [(n, int(n < 300)) for n in range(0, 330, 2)]
+    labels = spark.range(0, 330, 2).selectExpr("id AS doc_id", "int(id < 300) AS quality")
     path = tmp_path_factory.mktemp("corpus")
     documents(spark, rows).write.parquet(str(path / "documents.parquet"))
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(path / "labels.parquet"))
+    labels.write.parquet(str(path / "labels.parquet"))
     return str(path)
 
 
 def test_every_decision_reaches_the_tokens(spark, folder):
     tokens = corpus_pipeline.run(spark, folder)
-    texts = {row.doc_id: row.decoded.decode() for row in BytePairCodec(spark).decode(tokens).collect()}
+    decoded = BytePairCodec(spark).decode(tokens).collect()
+    texts = {row.doc_id: row.decoded.decode() for row in decoded}
     assert len(texts) == tokens.count()
     assert texts.pop(500) == f"{prose(500, 150)} [EMAIL]"
     assert all(text == prose(doc_id, 150) for doc_id, text in texts.items())

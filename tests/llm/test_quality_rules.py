@@ -35,7 +35,8 @@ def plain_counts(text):
 
 def test_counts_of_odd_rows(spark):
     draw = random.Random(1)
-    texts = [*ODD_TEXTS, prose(1, 50_000) + " " + prose(1, 500), "a b c d e " * 2, "x\n\nx\n \n \nx\r\n"]
+    texts = [*ODD_TEXTS, prose(1, 50_000) + " " + prose(1, 500)]
+    texts += ["a b c d e " * 2, "x\n\nx\n \n \nx\r\n"]
     texts += ["".join(draw.choices(["a ", "b\n", "#", "😀 "], k=n)) for n in range(120)]
     rows = [(n // 2 or None, text, *draw.choices([None, "x"], k=2)) for n, text in enumerate(texts)]
     found = in_order(apply_quality_rules(documents(spark, rows + rows[-3:])))
@@ -61,7 +62,8 @@ def test_limits_follow_the_group_and_small_groups_borrow_theirs(spark):
 def test_merged_sketches_give_the_quantiles_of_the_whole(spark):
     draw = random.Random(2)
     values = [0.0] * 300 + [draw.lognormvariate(0, 3) for _ in range(1700)]
-    rows = spark.createDataFrame([("all", n % 7, v) for n, v in enumerate(values)], ["g", "part", "v"])
+    dealt = [("all", n % 7, value) for n, value in enumerate(values)]
+    rows = spark.createDataFrame(dealt, ["g", "part", "v"])
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, F.col("v"), ["g", "part"]), ["g"])
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     found = quantile_sketch.quantiles(merged, ["g"], shares).first()

@@ -67,7 +67,7 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch):
     texts = [
         "😀 write Quill of Marrow: kim@example.org",
         "Marrow, Quill <Kim@Example.org> write" + " ." * 200 + " Quill",
-        "﻿kim@example.org once Quill Marrow",
+        "\ufeffkim@example.org once Quill Marrow",
         "Marrow is a clean text",
         *["Copied name bo@example.org"] * 3,
         "a" * 500_000,
@@ -79,7 +79,7 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch):
     assert [row["sanitised"] for row in found] == [
         "😀 write  of [NAME]: [EMAIL]",
         "[NAME],  <[EMAIL]> write" + " ." * 200 + " ",
-        "﻿[EMAIL] once  [NAME]",
+        "\ufeff[EMAIL] once  [NAME]",
         texts[3],
         *["Copied name [EMAIL]"] * 3,
         *texts[7:9],

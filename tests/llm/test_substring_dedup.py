@@ -36,7 +36,11 @@ def outcome(result):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=12), st.integers(0, 90))
+@given(
+    st.lists(st.text("abc", max_size=12), max_size=4),
+    st.text("abcd", max_size=12),
+    st.integers(0, 90),
+)
 def test_matching_statistics_are_the_longest_earlier_matches(references, query, start):
     def words(text):
         return [letter.encode() for letter in text]

@@ -9,7 +9,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 from zonecast.llm.syncmers import CHARACTERS, Syncmers, alignment, likeness, with_fingerprints
 
 
-@pytest.mark.parametrize("scheme", [Syncmers(), Syncmers(12, 3, CHARACTERS), Syncmers(3, 1), Syncmers(2, 1)])
+@pytest.mark.parametrize(
+    "scheme", [Syncmers(), Syncmers(12, 3, CHARACTERS), Syncmers(3, 1), Syncmers(2, 1)]
+)
 def test_anchors_are_the_kmers_with_their_least_substring_at_an_edge(spark, scheme):
     text, k, s = prose(1, 300) + " ab" * 20, scheme.k, scheme.s
     symbols = list(text) if scheme.alphabet == CHARACTERS else text.split()
@@ -20,7 +22,7 @@ def test_anchors_are_the_kmers_with_their_least_substring_at_an_edge(spark, sche
         for start in range(len(symbols) - k + 1)
         if min(ranks[start : start + k - s + 1]) in (ranks[start], ranks[start + k - s])
     ]
-    found = spark.createDataFrame([(text,)], "text string").select(scheme.anchors("text")).first()[0]
+    found = documents(spark, [(1, text)]).select(scheme.anchors("text")).first()[0]
     positions = [anchor.position for anchor in found]
     assert [at for at in positions if k - 1 <= at < len(symbols)] == expected
     assert positions[0] == 0 and positions[-1] == len(symbols) + k - 2

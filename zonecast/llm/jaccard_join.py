@@ -125,9 +125,9 @@ class SelfJoin:
                     yield [members.field("set"), linked.T @ rows]
 
         opened = self._open(self._group_pairs(None), within=True)
-        partners = map_partitions(opened, count, "set long, partners long").groupBy("set").sum()
-        counted = self._sets.join(partners.select("set", "sum(partners)"), "set", "left")
-        return counted.select("key", (or_zero("sum(partners)") + F.col("rows") - 1).alias("n_links"))
+        partners = map_partitions(opened, count, "set long, partners long").groupBy("set")
+        counted = self._sets.join(partners.agg(F.sum("partners").alias("partners")), "set", "left")
+        return counted.select("key", (or_zero("partners") + F.col("rows") - 1).alias("n_links"))
 
     def _describe(self, docs: DataFrame) -> DataFrame:
         similarity = self._similarity

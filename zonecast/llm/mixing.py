@@ -123,7 +123,8 @@ class Schedule:
         for name, share in self.shares.items():
             rows.append((name, share, first_turn))
             first_turn += share
-        return literal_table(spark, rows, {"source": "string", "share": "long", "first_turn": "long"})
+        columns = {"source": "string", "share": "long", "first_turn": "long"}
+        return literal_table(spark, rows, columns)
 
     def turns_table(self, spark: SparkSession) -> DataFrame:
         """The slots of the first period, source after source."""

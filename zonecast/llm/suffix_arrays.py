@@ -110,7 +110,8 @@ class SuffixIndex:
         slices = F.ceil(F.count("*") / SLICE_PLACES).alias("slices")
         crowded = places.groupBy("key").agg(slices).where(F.col("slices") > 1)
         listed = F.collect_list(F.struct("key", "slices", "first", "strings")).alias("places")
-        wanted = space.store(skew_join(places, crowded, "key", "left").groupBy("digest").agg(listed))
+        by_text = skew_join(places, crowded, "key", "left").groupBy("digest")
+        wanted = space.store(by_text.agg(listed))
         found = space.store(
             _compare(fetch_texts(union_parts(self._texts), wanted), self.min_length)
         )
@@ -161,8 +162,8 @@ def _chosen_suffixes(texts: DataFrame, length: int) -> DataFrame:
         runs = minimizer_runs(data, bounds, length, depth)
         heads = np.lib.stride_tricks.sliding_window_view(data, depth)[runs.anchor]
         runs, heads = runs.folded(heads.view(f"V{depth}").ravel())
-        digests = block["digest"].take(runs.row)
-        return [heads.tolist(), runs.occurrences, digests, runs.first - bounds[runs.row], runs.windows]
+        place = block["digest"].take(runs.row), runs.first - bounds[runs.row], runs.windows
+        return [heads.tolist(), runs.occurrences, *place]
 
     chosen = map_texts(
         texts.select(digest("text").alias("digest"), "text"),

@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
+"""Connected components by large-star and small-star steps (Kiveris and others, 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
