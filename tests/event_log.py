@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,7 @@ class Recording:
         self.plans: dict[int, dict] = {}
 
     def scans(self, marker: str) -> list[list[str]]:
-        """For each file scan whose description has `marker`, the operators above it, nearest first."""
+        """For each file scan described with `marker`, the operators above it, nearest first."""
 
         def search(node: dict, above: list[str]) -> Iterator[list[str]]:
             if node["nodeName"].startswith("Scan") and marker in node["simpleString"]:
@@ -28,7 +29,8 @@ class Recording:
 
     def row_shuffles(self, marker: str) -> list[int]:
         """For each such scan, how often its rows are shuffled before anything is aggregated."""
-        return sorted(" ".join(p).split("Aggregate")[0].split().count("Exchange") for p in self.scans(marker))
+        paths = (takewhile(lambda name: "Aggregate" not in name, p) for p in self.scans(marker))
+        return sorted(list(path).count("Exchange") for path in paths)
 
 
 @contextmanager

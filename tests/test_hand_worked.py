@@ -181,7 +181,12 @@ WORKED = {
         (40, T, F, T, T, T, T, T, T, T),
         (99, F, F, F, F, F, T, F, F, T),
     ),
-    "household_roster_audit": (3, (9, 2, 0, T, F, F, T), (10, 1, 1, F, T, F, F), (11, 1, 0, F, F, T, F)),
+    "household_roster_audit": (
+        3,
+        (9, 2, 0, T, F, F, T),
+        (10, 1, 1, F, T, F, F),
+        (11, 1, 0, F, F, T, F),
+    ),
     "household_rebuild": (
         12,
         (6, 2, 2001, 7, 2, -500),

@@ -75,7 +75,7 @@ def test_a_file_per_peak_and_then_ready_composites_give_the_same_totals(spark, v
     data, tables, files = without_skims(village, tmp_path / "in"), samples.village(), {}
     for mode, cores in (("road", "Drive"), ("transit", "Ride,Wait")):
         for peak in ("AM", "PM"):
-            cells = [(*times, d, o) for o, d, _, at, *times in tables[f"{mode}_skims"] if at == peak]
+            cells = [(*t, d, o) for o, d, _, at, *t in tables[f"{mode}_skims"] if at == peak]
             files[f"{mode}_{peak.lower()}"] = f"{peak} {mode}.csv"
             write_lines(data / f"{peak} {mode}.csv", f"{cores},destination,origin", cells)
     settings = Settings(
@@ -88,8 +88,9 @@ def test_a_file_per_peak_and_then_ready_composites_give_the_same_totals(spark, v
 
     with pytest.raises(InputError, match="congtime"):
         jobs.ownership_run(spark, data, out, replace(settings, core_names={}))
+    incomplete = {**files, "road_pm": "absent.csv"}
     with pytest.raises(InputError, match="absent.csv"):
-        jobs.ownership_run(spark, data, out, replace(settings, files={**files, "road_pm": "absent.csv"}))
+        jobs.ownership_run(spark, data, out, replace(settings, files=incomplete))
     assert_same_table(jobs.ownership_run(spark, data, out, settings), expected)
     assert list(csv_rows(out / "car.csv")[0])[2:] == ["am_congtime", "pm_congtime", "Mean"]
 
@@ -108,7 +109,8 @@ def test_further_columns_reach_the_results_and_can_be_totalled(spark, village, t
         totals_key="town",
         totals_columns=("persons", "bikes", "vehicles"),
     )
-    jobs.model_run(spark, village, tmp_path, settings, str(tmp_path / "own.csv"))
+    path = str(tmp_path / "own.csv")
+    jobs.model_run(spark, village, tmp_path, settings, path)
 
     results = csv_rows(tmp_path / settings.outputs.results)
     assert sorted((r["hid"], r["bikes"], r["note"]) for r in results) == [
@@ -122,7 +124,7 @@ def test_further_columns_reach_the_results_and_can_be_totalled(spark, village, t
     ]
     for fault in ({"totals_key": "county"}, {"totals_columns": ("county",)}):
         with pytest.raises(SettingsError, match="county"):
-            jobs.model_run(spark, village, tmp_path, replace(settings, **fault), str(tmp_path / "own.csv"))
+            jobs.model_run(spark, village, tmp_path, replace(settings, **fault), path)
 
 
 def test_outputs_need_names_of_their_own():

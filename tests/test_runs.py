@@ -127,11 +127,12 @@ def test_scenarios_resume_and_are_replaced_one_by_one(spark, tmp_path, monkeypat
 def test_scenarios_follow_a_new_model_and_an_emptied_population(spark, tmp_path):
     data, out = write_inputs(tmp_path / "in", **samples.village()), str(tmp_path / "out")
     assert rows_of(jobs.scenario_batch_run(spark, data, out), "hh_veh3p") == [(0,), (1,)]
-    assert rows_of(jobs.scenario_batch_run(spark, data, out, ALWAYS_FOUR), "hh_veh3p") == [(3,), (3,)]
+    remodelled = jobs.scenario_batch_run(spark, data, out, ALWAYS_FOUR)
+    assert rows_of(remodelled, "hh_veh3p") == [(3,), (3,)]
 
     write_inputs(tmp_path / "in", **{**samples.village(), "person_records": []})
     assert rows_of(jobs.scenario_batch_run(spark, data, out, scenarios=["base"])) == []
-    assert forecasts.run_scenarios(Study.open(spark, data), out, None, rerun=False, per_pass=4) == []
+    assert not forecasts.run_scenarios(Study.open(spark, data), out, None, rerun=False, per_pass=4)
 
 
 def test_a_fitted_model_runs_unless_a_zone_without_area_gets_no_count(spark, tmp_path):

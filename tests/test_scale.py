@@ -182,7 +182,8 @@ def test_totals_of_cohorts_equal_those_of_single_households(spark, awkward, term
     study = study.using(households=study.households.where("hh_inc IS NULL OR hh_inc < 1e6"))
 
     assert study.has_block_zero
-    assert_same_table(study.sums, allocation.sum_by(study.results, ["taz"], settings.counted_columns))
+    one_by_one = allocation.sum_by(study.results, ["taz"], settings.counted_columns)
+    assert_same_table(study.sums, one_by_one)
 
 
 def test_a_given_model_input_file_is_parsed_once_and_its_crowded_block_spread(
@@ -196,6 +197,6 @@ def test_a_given_model_input_file_is_parsed_once_and_its_crowded_block_spread(
     with session_options(cluster, unassisted), recorded(cluster, tmp_path / "log") as log:
         runs.apply_model(study, str(tmp_path / "inputs.csv"), str(tmp_path))
 
-    sizes = [part.stat().st_size for part in (tmp_path / study.settings.outputs.results).glob("part*")]
+    sizes = [part.stat().st_size for part in (tmp_path / settings.outputs.results).glob("part*")]
     assert len(log.scans("FileScan csv")) == 1
     assert max(sizes) < 0.2 * sum(sizes)

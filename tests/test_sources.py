@@ -8,7 +8,7 @@ import pytest
 
 from tests.samples import INF, PERSON_HEADER
 from tests.support import assert_same_table, frame, rows_of, run_sql
-from zonecast import InputError, Settings, SettingsError, Specification, SpecificationError, Study
+from zonecast import InputError, Settings, Specification, SpecificationError, Study
 from zonecast.jobs import landuse, ownership, skims
 from zonecast.jobs.skims_sql import BOTH_COMPOSITES
 from zonecast.sources import person_files, scratch
@@ -39,7 +39,7 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
 
 def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
     files = {
-        "a.csv": f"﻿ID,n,x\r\n{LONG_ID}.0,2.0,inf\r\n5,,NA\r\n",
+        "a.csv": f"\ufeffID,n,x\r\n{LONG_ID}.0,2.0,inf\r\n5,,NA\r\n",
         "b.csv": 'x,"other",n,id\n-inf,words,NaN,6\nNaN,,3,\n',
         "empty.csv": "",
     }

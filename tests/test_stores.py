@@ -144,7 +144,8 @@ def test_a_small_batch_rewrites_no_table_the_size_of_the_population(spark, tmp_p
 
     def written_after(number, hids):
         updates = [(1000 * number + n, n, day(number), day(number), True) for n in hids]
-        pq.write_table(arrow_table(TABLES["household_updates"], updates), feed / f"{number}.parquet")
+        delivery = arrow_table(TABLES["household_updates"], updates)
+        pq.write_table(delivery, feed / f"{number}.parquet")
         job(spark, data, out, Settings(files={"household_updates": str(feed)}))
         return set(out.rglob("part-*.parquet"))
 

@@ -77,7 +77,8 @@ FLEET_CHANGE_CAUSES = f"""
 WITH compared AS MATERIALIZED (
     SELECT CASE WHEN b.hid IS NULL THEN 'added' WHEN a.hid IS NULL THEN 'removed'
                 WHEN b.taz IS DISTINCT FROM a.taz THEN 'moved'
-                WHEN b.record IS DISTINCT FROM a.record THEN 'revised' ELSE 'unchanged' END AS cause,
+                WHEN b.record IS DISTINCT FROM a.record THEN 'revised'
+                ELSE 'unchanged' END AS cause,
            b.taz AS old_taz, a.taz AS new_taz, b.vehicles AS had, a.vehicles AS has
     FROM ({_zoned_and_scored(merged_with("false"))}) b
     FULL JOIN ({_zoned_and_scored(merged_with("true"))}) a ON a.hid = b.hid

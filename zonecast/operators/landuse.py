@@ -18,7 +18,9 @@ from zonecast.operators.joins import skew_join
 POPULATION_COUNTS = ("households", "hh_pop", "hh_workers")
 
 
-def population_by(households: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
+def population_by(
+    households: DataFrame, keys: Sequence[str], weight: Column | int = 1
+) -> DataFrame:
     """Households, people and workers per group. A `weight` of -1 withdraws a household."""
     amounts = (F.lit(1), F.col("persons"), F.col("workers"))
     sums = [total(a.cast("bigint") * weight).alias(n) for n, a in zip(POPULATION_COUNTS, amounts)]

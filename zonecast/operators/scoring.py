@@ -79,8 +79,9 @@ def unscorable(inputs: DataFrame, specification: Specification) -> DataFrame:
     """Each `taz` with rows that get no vehicle count, and the `term` that adds most to them."""
     effects = [(F.lit(specification.intercept), "intercept")]
     effects += [(column(term.column) * term.coefficient, term.name) for term in specification.terms]
-    named = [F.struct(effect.alias("effect"), F.lit(name).alias("term")) for effect, name in effects]
-    failing = fill_missing(inputs).where(try_vehicle_count(linear_predictor(specification)).isNull())
+    named = [F.struct(added.alias("added"), F.lit(name).alias("term")) for added, name in effects]
+    count = try_vehicle_count(linear_predictor(specification))
+    failing = fill_missing(inputs).where(count.isNull())
     return failing.select("taz", F.array_max(F.array(*named))["term"].alias("term")).distinct()
 
 

@@ -55,12 +55,13 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
 
     def refresh(updates: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
         store.merge(updates, previous, draft)
-        moves = draft.write(_MOVES, cohorts(store.changes(previous, draft), settings, F.col("sign")))
+        changes = store.changes(previous, draft)
+        moves = draft.write(_MOVES, cohorts(changes, settings, F.col("sign")))
         draft.append(_MOVES, moves, netted)
         zones = draft.write(CHANGED_ZONES, _tied(ties, moves.select("block_id"), "block_id", "taz"))
-        blocks = _tied(ties, zones, "taz", "block_id")
+        blocks = draft.write("blocks", _tied(ties, zones, "taz", "block_id"))
         everyone = union_parts([starting, *draft.layers(_MOVES)])
-        residents = netted(skew_join(everyone, draft.write("blocks", blocks), "block_id", "left_semi"))
+        residents = netted(skew_join(everyone, blocks, "block_id", "left_semi"))
         affected = fixed.using(
             cohorts=draft.write("affected_cohorts", residents),
             accessibility=accessibility.join(zones, "taz", "left_semi"),

@@ -153,7 +153,8 @@ class Study:
         region = F.broadcast(self.region) if self.region_is_small else self.region
         if any(mode.composite_file in self.settings.files for mode in modes):
             if len(modes) > 1:
-                return reduce(lambda a, b: a.join(b, list(PAIR), "full"), map(self.composite, modes))
+                side_by_side = partial(DataFrame.join, on=list(PAIR), how="full")
+                return reduce(side_by_side, map(self.composite, modes))
             path = self.inputs.path(modes[0].composite_file)
             ready = skim_files.read_composite(self.spark, path, modes[0], self.settings)
             return skims.within_zones(ready, region)

@@ -71,11 +71,12 @@ def year_report(study: Study, forecast: str, out_dir: str) -> DataFrame:
     households = stored(names.model_inputs, hid="bigint").groupBy("taz")
     fragments = stored(names.results, vehicles="double", area_fct="double").groupBy("taz")
     fleet = total(F.col("vehicles") * F.col("area_fct"))
+    classes = map(column, settings.vehicle_flags)
     return (
         stored(names.totals, **dict.fromkeys(settings.vehicle_flags, "double"))
         .join(households.agg(F.count("hid").alias("households")), "taz", "left")
         .join(fragments.agg(fleet.alias("fleet")), "taz", "left")
         .join(stored(names.density, actden="double"), "taz", "left")
         .withColumn("forecast", F.lit(forecast))
-        .select("forecast", "taz", "actden", "households", "fleet", *map(column, settings.vehicle_flags))
+        .select("forecast", "taz", "actden", "households", "fleet", *classes)
     )

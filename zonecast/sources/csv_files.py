@@ -89,7 +89,8 @@ class CsvFiles:
         options = {"multiLine": multiline, "nullValue": "" if exact_text else "NA"}
         parts = []
         for header, paths in self._layouts.items():
-            fields = self._fields(header, locate_columns(header, columns, paths[0]), columns, options)
+            positions = locate_columns(header, columns, paths[0])
+            fields = self._fields(header, positions, columns, options)
             for name, value in (where or {}).items():
                 fields = fields.where(column(name) == value)
             parts.append(_typed(fields, columns))
@@ -101,7 +102,8 @@ class CsvFiles:
         for header, paths in self._layouts.items():
             if len(header) < len(columns):
                 raise InputError(f"{paths[0]} has fewer than {len(columns)} columns")
-            parts.append(_typed(self._fields(header, range(len(columns)), columns, options), columns))
+            fields = self._fields(header, range(len(columns)), columns, options)
+            parts.append(_typed(fields, columns))
         return reduce(DataFrame.unionByName, parts)
 
     def _fields(
@@ -178,7 +180,7 @@ def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header,
 
 
 def _first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
-    """Each file's first non-blank line. Of many files, each is opened by a task that stops early."""
+    """Each file's first non-blank line. Many files are opened by tasks, which stop early."""
     if len(paths) <= _FEW_FILES:
         return [files.first_line(spark, path) for path in paths]
     session = spark.newSession()

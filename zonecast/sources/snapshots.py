@@ -56,7 +56,8 @@ class Snapshot:
             return []
         batches, schema = self.logs[log]["batches"], StructType.fromJson(self.logs[log]["schema"])
         levels = [level for level in range(batches.bit_length()) if batches >> level & 1]
-        return [self.spark.read.schema(schema).parquet(self._layer(log, batches, n)) for n in levels]
+        reader = self.spark.read.schema(schema)
+        return [reader.parquet(self._layer(log, batches, level)) for level in levels]
 
     def append(self, log: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]) -> None:
         """Add a batch to a log. `compact` reduces the rows of layers that merge."""

@@ -42,8 +42,9 @@ def keep_zone_population(
         zones = skew_join(crosswalk, moves, "block_id", "left_semi").select("taz").distinct()
         zones = draft.write("changed_zones", zones)
         pieces = draft.write("pieces", skew_join(crosswalk, zones, "taz", "left_semi"))
-        counts = union_parts([starting, *draft.layers(_MOVES)]).join(pieces, "block_id", "left_semi")
-        fresh = zone_population(block_population(counts).where(F.col("households") > 0), pieces)
+        counts = union_parts([starting, *draft.layers(_MOVES)])
+        blocks = block_population(counts.join(pieces, "block_id", "left_semi"))
+        fresh = zone_population(blocks.where(F.col("households") > 0), pieces)
         draft.write(POPULATION, replace_rows(previous.read(POPULATION), fresh, zones))
 
     return fold_into(store.snapshots, updates, move, interval)
