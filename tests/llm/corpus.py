@@ -18,7 +18,8 @@ DOCUMENT = {
 # Names that the operators use for their own working columns.
 CLASHING = ("digest", "key", "count", "size", "first", "piece", "set", "start", "a.b", "_join_key")
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a\u00a0b \x1c c", "İ ß Σς 😀 中文 \ufeff", "\x00 \x00"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a\u00a0b \x1c c", "\x00 \x00"]
+ODD_TEXTS += ["İ ß Σς 😀 中文 \ufeff"]
 
 
 def prose(seed: int, length: int) -> str:

@@ -35,8 +35,9 @@ def test_the_metadata_teaches_the_content_view_a_fault_that_no_label_shows(spark
     def titled(text):
         return f"A title\n{text}"
 
+    # All three kinds of page have the same size and layout, so only the source tells the farm.
     rows = [(n, titled(prose(n, 80)), "en", "library") for n in range(300)]
-    rows += [(n, titled(shouting(n)), "en", "farm") for n in range(300, 400)]
+    rows += [(n, titled(prose(n, 80).upper()), "en", "farm") for n in range(300, 400)]
     rows += [(n, titled(digits(n)), "en", "farm") for n in range(400, 600)]
     labels = labels_table(spark, [(n, int(n < 300)) for n in range(200, 400)])
     docs = documents(spark, rows)
