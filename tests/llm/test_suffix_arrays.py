@@ -54,6 +54,8 @@ def test_levels_merge_like_a_binary_counter_and_results_follow_each_batch(spark)
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
 
     large, small = (level.suffixes for level in index.levels)
+    assert large.count() == len({bytes(row.suffix) for row in large.collect()})
+    assert len(large.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     scan = large.hint("merge").join(small, "suffix", "left_semi")
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan

@@ -12,6 +12,7 @@ then compared, by 64-bit fingerprint, to find exactly which strings repeat.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
+from zonecast.functions.basics import or_zero
 from zonecast.llm.support.arrays import RollingHash, flat_bytes, minimizer_runs, ranges
 from zonecast.llm.support.expressions import (
     SPANS,
@@ -78,7 +80,9 @@ class SuffixIndex:
         """Index a batch, and record its matches within itself and with all earlier batches."""
         texts = docs.select("text").where(F.octet_length("text") >= self.min_length)
         chosen = self._space.store(_chosen_suffixes(texts, self.min_length))
-        array = self._sorted(chosen)
+        summary = F.sum("count").alias("count"), F.min("place").alias("place")
+        distinct = chosen.groupBy("suffix").agg(*summary)
+        array = self._sorted(distinct.repartition(self._buckets, "suffix"))
 
         # All levels are bucketed and sorted alike, so these scans need no shuffle.
         met = [old.suffixes.hint("merge").join(array, "suffix", "left_semi") for old in self.levels]
@@ -95,7 +99,7 @@ class SuffixIndex:
             merging.append(self.levels.pop().suffixes)
             size *= 2
         if len(merging) > 1:
-            array = self._sorted(union_parts(merging))
+            array = self._sorted(reduce(_merged, merging))
             self._space.release(*merging)
         self.levels.append(Level(size, array))
 
@@ -147,10 +151,14 @@ class SuffixIndex:
         return found.withColumns(results).drop(name)
 
     def _sorted(self, suffixes: DataFrame) -> DataFrame:
-        distinct = suffixes.groupBy("suffix").agg(
-            F.sum("count").alias("count"), F.min("place").alias("place")
-        )
-        return self._space.store_sorted(distinct, "suffix", self._buckets)
+        return self._space.store_sorted(suffixes, "suffix", self._buckets)
+
+
+def _merged(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Merge two suffix arrays bucket by bucket."""
+    both = one.hint("merge").join(other.toDF("suffix", "more", "elsewhere"), "suffix", "full")
+    count = or_zero("count") + or_zero("more")
+    return both.select("suffix", count, F.coalesce("place", "elsewhere")).toDF(*one.columns)
 
 
 def _chosen_suffixes(texts: DataFrame, length: int) -> DataFrame:

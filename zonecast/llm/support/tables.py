@@ -37,13 +37,13 @@ class Workspace:
         return self._own(self.spark.read.schema(rows.schema).parquet(folder), folder)
 
     def store_sorted(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
-        """Store one sorted file per hash bucket of `key`.
+        """Store `rows`, which should come in one partition per hash bucket of `key`, sorted.
 
         Spark merges two such tables on `key` without a shuffle. The catalog entry only serves
         to tell it the layout, and dropping the entry leaves the files.
         """
         folder, name = fresh_folder(self.spark, "scratch"), f"zonecast_{uuid.uuid4().hex}"
-        writer = _writer(rows.repartition(buckets, key)).bucketBy(buckets, key).sortBy(key)
+        writer = _writer(rows).bucketBy(buckets, key).sortBy(key)
         with with_defaults(self.spark, _DROP_SHUFFLES):
             writer.saveAsTable(name, path=folder)
         table = self.spark.table(name)
