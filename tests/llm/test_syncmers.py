@@ -5,7 +5,8 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prepared_rows, prose
+from zonecast.llm.__main__ import main
 from zonecast.llm.syncmers import CHARACTERS, Syncmers, alignment, likeness, with_fingerprints
 
 
@@ -56,3 +57,12 @@ def test_likeness_and_alignment(spark):
     assert (same.shift, same.first, same.last) == (0, 0, 506)
     assert moved.shift == 400 and 107 <= moved.first < 114 and 593 < moved.last < 600
     assert unrelated == [None, None, None]
+
+
+def test_job_from_the_command_line(spark, prepared, tmp_path, monkeypatch):
+    out = str(tmp_path / "fingerprints")
+    monkeypatch.setattr("sys.argv", ["", "document_fingerprints", "--data", prepared, "--out", out])
+    main()
+    prints, rows = dict(spark.read.parquet(out).collect()), prepared_rows(prepared)
+    pairs = {(tuple(text.split()), prints[doc_id]) for doc_id, text in rows}
+    assert len(pairs) == len(dict(pairs)) == len(set(prints.values()))

@@ -145,8 +145,9 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     describe = column_function(
         docs.sparkSession, lambda *columns: _as_lists(views(*columns)), "array<float>"
     )
+    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     described = docs.where(F.col("text").rlike(WORD)).select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("draw"), describe(*_inputs()).alias("features")
+        "doc_id", draw.alias("draw"), describe(*_inputs()).alias("features")
     )
     votes = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("share"))
     decided = votes.where(F.col("share") != 0.5).select("doc_id", F.round("share").alias("label"))
@@ -154,9 +155,10 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _labelled_sample(examples: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The labelled examples with the least draws. Only about twice as many leave their tasks."""
     labelled = examples.where(F.col("label").isNotNull())
-    last = labelled.select("draw").orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
-    sample = labelled.where(F.col("draw") <= F.lit(last)).orderBy("draw").limit(size).toArrow()
+    likely = labelled.where(F.col("draw") * labelled.count() <= 2 * size + 100)
+    sample = likely.orderBy("draw").limit(size).toArrow()
     return _as_matrix(sample["features"].combine_chunks()), sample["label"].to_numpy()
 
 

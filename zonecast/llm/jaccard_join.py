@@ -52,6 +52,7 @@ def similarity_classes(
     if count_links:
         found = skew_join(found, join.link_counts(), "key")
         results["n_links"] = or_zero(row["n_links"])
+    found = join.finish(found)
     return look_up(docs, found, {"digest": digest("text")}, name).withColumns(results).drop(name)
 
 
@@ -61,13 +62,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows without words are classes of their own, and all stay.
     """
     name = private_name()
-    classes = SelfJoin(docs, similarity).classes()
-    leaders = classes.where(F.col("digest") == F.col("leader.digest"))
+    join = SelfJoin(docs, similarity)
+    leaders = join.finish(join.classes().where("digest = leader.digest").select("leader"))
     has_words = holds(F.col("text").rlike(WORD))
     return (
         docs.where(has_words)
         .withColumn(name, _seniority(F.col("doc_id"), digest("text")))
-        .join(leaders.select(F.col("leader").alias(name)), name, "left_semi")
+        .join(leaders.toDF(name), name, "left_semi")
         .dropDuplicates([name])
         .drop(name)
         .unionByName(docs.where(~has_words))
@@ -129,6 +130,12 @@ class SelfJoin:
         counted = self._sets.join(partners.agg(F.sum("partners").alias("partners")), "set", "left")
         return counted.select("key", (or_zero("partners") + F.col("rows") - 1).alias("n_links"))
 
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Store a result of the searches, and free the space of the matrix."""
+        stored = Workspace(result.sparkSession).store(result)
+        self._space.release_all()
+        return stored
+
     def _describe(self, docs: DataFrame) -> DataFrame:
         similarity = self._similarity
 

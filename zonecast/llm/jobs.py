@@ -19,6 +19,7 @@ from zonecast.llm.shingle_sets import Similarity
 from zonecast.llm.substring_dedup import remove_repeated_passages
 from zonecast.llm.suffix_arrays import remove_repeated_strings
 from zonecast.llm.support.expressions import or_empty
+from zonecast.llm.syncmers import with_fingerprints
 from zonecast.sources.files import child
 
 
@@ -125,3 +126,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(codec.packed(), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document by its closed syncmers."""
+    return with_fingerprints(read_table(spark, data_dir)).select("doc_id", "fingerprint")

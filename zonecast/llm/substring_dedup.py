@@ -22,7 +22,13 @@ from zonecast.functions.basics import total
 from zonecast.llm.suffix_automaton import SuffixAutomaton, maximal_matches
 from zonecast.llm.support.arrays import RollingHash, find_words, flat_bytes, minimizer_runs
 from zonecast.llm.support.expressions import SPANS, digest, merged_spans, or_empty, private_name
-from zonecast.llm.support.tables import Workspace, broadcast_if_small, fetch_texts, look_up
+from zonecast.llm.support.tables import (
+    Workspace,
+    broadcast_if_small,
+    distinct_texts,
+    fetch_texts,
+    look_up,
+)
 from zonecast.llm.support.tasks import column_function, map_partitions, map_texts
 from zonecast.operators.joins import skew_join
 
@@ -53,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     findings = catalog.join(spans, "text_no", "left")
     findings = findings.where(F.col("spans").isNotNull() | (F.col("rows") > 1))
     findings = space.store(findings.select("digest", "first_id", "spans"))
-    space.release(catalog, *routed)
+    space.release(catalog, spans, *routed)
 
     name = private_name()
     found = F.col(name)
@@ -85,7 +91,8 @@ def _route(
     through the shard of its home, and is part of that shard too if it is a `reference`.
     """
     whole = catalog.select("digest", "text_no", F.lit(0).alias("offset"))
-    anchors = space.store(_anchors(fetch_texts(docs, whole), window, max(2 * window // 5, 1)))
+    texts = distinct_texts(docs).join(whole, "digest")
+    anchors = space.store(_anchors(texts, window, max(2 * window // 5, 1)))
     marks = space.store(_marks(anchors, exact=False).join(whole, ["text_no", "offset"]))
     space.release(anchors)
     first = space.store(_passages(fetch_texts(docs, marks), window))

@@ -55,6 +55,10 @@ class Workspace:
         for table in tables:
             delete_own(self.spark, self._folders.pop(table))
 
+    def release_all(self) -> None:
+        """Release every table that is still held."""
+        self.release(*self._folders)
+
     def _own(self, table: DataFrame, folder: str) -> DataFrame:
         delete_at_exit(self.spark, folder)
         self._folders[table] = folder
@@ -76,16 +80,22 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(stored) if is_small(stored, row_bytes) else stored
 
 
-def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the `text` and its number of `copies` to a stored table with one row per `digest`.
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each `text` once, with its `digest` and number of `copies`.
 
     Copies collapse before the shuffle, so any number of them is harmless.
     """
-    texts = docs.select(digest("text").alias("digest"), or_empty("text").alias("text"))
+    copies = docs.groupBy(digest("text").alias("digest"))
+    return copies.agg(F.first(or_empty("text")).alias("text"), F.count("*").alias("copies"))
+
+
+def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the columns of `distinct_texts` to a stored table with one row per `digest`."""
+    texts = docs.select("text")
     if is_small(wanted, 48):
-        texts = texts.join(F.broadcast(wanted.select("digest")), "digest", "left_semi")
-    texts = texts.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    return texts.join(wanted, "digest")
+        listed = F.broadcast(wanted.select("digest"))
+        texts = texts.join(listed, digest("text") == F.col("digest"), "left_semi")
+    return distinct_texts(texts).join(wanted, "digest")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], name: str) -> DataFrame:
