@@ -4,10 +4,13 @@ Every stage is a function of `(spark, docs, sf_dir)`. Its result is written as P
 again by the next, so a lost executor costs no more than the stage that is running.
 """
 
+import argparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast import start_session
 from zonecast.llm.byte_bpe import BytePairCodec
 from zonecast.llm.co_training import co_train
 from zonecast.llm.jaccard_join import drop_near_duplicates
@@ -100,3 +103,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if used is not raw:
             space.release(used)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its tokens."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--out", required=True, help="new Parquet table for the tokens")
+    options = parser.parse_args()
+    run(start_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
