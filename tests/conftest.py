@@ -17,6 +17,10 @@ TEST_OPTIONS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
+    # The tests' queries end long before the optimising compiler would pay for itself.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
 }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.event_log import recorded
 from tests.support import assert_same_table, frame, rows_of, run_sql, session_options
-from zonecast import Settings, Specification, Study
+from zonecast import InputError, Settings, Specification, Study
 from zonecast.jobs import accessibility, accessibility_sql, ownership, reports, reports_sql
 from zonecast.jobs.skims_sql import ROAD_SKIM_COMPOSITE
 from zonecast.modes import ROAD
@@ -81,6 +81,13 @@ def test_a_region_too_large_to_broadcast_gives_the_same_results(cluster, awkward
     assert_same_table(study.accessibility, expected)
 
 
+def test_an_overlong_list_of_scenarios_is_refused_instead_of_fetched(spark, awkward, monkeypatch):
+    monkeypatch.setattr("zonecast.operators.relational.MOST_LISTED", 3)
+
+    with pytest.raises(InputError, match="more than 3 scenarios"):
+        Study.open(spark, awkward).scenario_names()
+
+
 def test_text_keys_join_and_null_keys_never_match(spark):
     homes = frame(spark, "block string, hid int", [("a", 1), (None, 2), ("A", 3)])
     lookup = frame(spark, "id string, taz int", [("a", 10), (None, 20)])

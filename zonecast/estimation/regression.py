@@ -18,7 +18,7 @@ from zonecast.estimation import newton
 from zonecast.estimation.likelihoods import poisson
 from zonecast.functions.basics import array_literal, column, is_finite
 from zonecast.operators.joins import skew_join
-from zonecast.operators.relational import literal_table
+from zonecast.operators.relational import listed, literal_table
 from zonecast.sources.scratch import materialize
 from zonecast.specification import Specification, Term
 
@@ -46,11 +46,11 @@ def fit_by_region(training: DataFrame, terms: Sequence[str], min_rows: int) -> D
     """One row of coefficients per `rpa` with enough rows and a reported vehicle among them."""
     spark = training.sparkSession
     rows = _stored(training, terms, "rpa")
-    regions = (
+    regions = listed(
         rows.groupBy("rpa")
         .agg(F.count("*").alias("rows"), F.avg("survey_vehicles").alias("mean"))
-        .where((F.col("rows") >= min_rows) & (F.col("mean") > 0))
-        .collect()
+        .where((F.col("rows") >= min_rows) & (F.col("mean") > 0)),
+        "planning regions with enough surveyed households",
     )
     numbers = literal_table(
         spark, enumerate(region.rpa for region in regions), {"model": "int", "rpa": "string"}

@@ -5,12 +5,15 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.errors import InputError
 from zonecast.functions.basics import totals
 from zonecast.sources.schemas import ddl
 
+MOST_LISTED = 10_000
+
 
 def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats. Columns that a part lacks are null."""
@@ -37,6 +40,14 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return literal_table(spark, [], columns)
 
 
+def listed(rows: DataFrame, what: str) -> list[Row]:
+    """Fetch a list that shapes a query, such as the scenarios. An overlong one is an error."""
+    found = rows.limit(MOST_LISTED + 1).collect()
+    if len(found) > MOST_LISTED:
+        raise InputError(f"the inputs have more than {MOST_LISTED} {what}")
+    return found
+
+
 def replace_rows(stored: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFrame:
     """`stored` with the rows of `keys` replaced by `fresh`; keys without a fresh row vanish."""
     return stored.join(keys, keys.columns, "left_anti").unionByName(fresh)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import holds, is_finite, nan_to_null
 from zonecast.functions.categories import capped_class
 from zonecast.functions.poisson import linear_predictor, try_vehicle_count
-from zonecast.operators.relational import fan_out
+from zonecast.operators.relational import fan_out, listed
 from zonecast.specification import Specification, Term
 
 SOUND_STATUSES = ("intercept", "ok")
@@ -50,7 +50,8 @@ def usable_specifications(bound: DataFrame) -> dict[str, Specification]:
 
     They are configuration that people write, and do not grow with the population.
     """
-    rows = sorted(bound.where("usable").collect(), key=lambda row: (row.spec_name, row.term_no))
+    terms = listed(bound.where("usable"), "terms in usable specifications")
+    rows = sorted(terms, key=lambda row: (row.spec_name, row.term_no))
     specifications = {}
     for name, (intercept, *others) in groupby(rows, lambda row: row.spec_name):
         terms = tuple(Term(row.term, row.bound_column, row.coefficient) for row in others)

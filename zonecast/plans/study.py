@@ -14,7 +14,7 @@ from zonecast.modes import MODES, PAIR, Mode
 from zonecast.operators import accessibility, allocation, households, landuse, scoring, skims
 from zonecast.operators.households import COHORT_SIZE, HOME
 from zonecast.operators.joins import CrowdedKeys, crowded_keys, salted_join, skew_join
-from zonecast.operators.relational import union_parts
+from zonecast.operators.relational import listed, union_parts
 from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources import skim_files
@@ -132,7 +132,7 @@ class Study:
     def scenario_names(self) -> list[str]:
         """The name of every network scenario that has cells."""
         names = self.cells(*MODES).select("scenario").dropna().distinct()
-        return sorted(row.scenario for row in names.collect())
+        return sorted(row.scenario for row in listed(names, "scenarios"))
 
     def average_times(self, *modes: Mode) -> DataFrame:
         """Peak-averaged times of the modes between all zones."""
