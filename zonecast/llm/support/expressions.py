@@ -15,7 +15,7 @@ _SCAN_BLOCK = 64
 
 def or_empty(text: Column | str) -> Column:
     """The empty string in place of null."""
-    return F.coalesce(column(text), F.lit(""))
+    return F.coalesce(column(text).cast("string"), F.lit(""))
 
 
 def matches(text: Column, pattern: str) -> Column:
