@@ -2,7 +2,8 @@
 
 import csv
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -98,6 +99,16 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             assert got.equals(wanted), f"values of {name} differ"
 
 
+def side_by_side(cases: Mapping[str, Callable[[], object]]) -> Callable[[str], object]:
+    """Run named cases at once, since on small tables they mostly wait.
+
+    Returns a function that gives a case's result, or raises its error.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        runs = {name: pool.submit(case) for name, case in cases.items()}
+    return lambda name: runs[name].result()
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Change session options for the length of a block."""

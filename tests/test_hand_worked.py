@@ -1,13 +1,12 @@
 """Reports and audits on the village, with one oddity for each rule, worked out by hand."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import samples
 from tests.samples import NAN
-from tests.support import rows_of, write_inputs
+from tests.support import rows_of, side_by_side, write_inputs
 from zonecast.cli import JOBS
 
 T, F = True, False
@@ -297,9 +296,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def rows(spark, folder):
-    with ThreadPoolExecutor(6) as pool:
-        runs = {n: pool.submit(lambda n=n: rows_of(JOBS[n](spark, folder))) for n in WORKED}
-    return lambda name: runs[name].result()
+    return side_by_side({name: lambda n=name: rows_of(JOBS[n](spark, folder)) for name in WORKED})
 
 
 @pytest.mark.parametrize("name", WORKED)

@@ -1,5 +1,7 @@
 """Stored tables that take in deliveries and updates: repeats, order and restarts."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,9 +14,11 @@ from tests.support import (
     rows_of,
     run_sql,
     session_options,
+    side_by_side,
     write_inputs,
 )
 from zonecast import Settings, SettingsError, Study
+from zonecast.cli import JOBS
 from zonecast.jobs import households, ownership, streams
 from zonecast.jobs.households_sql import HOUSEHOLD_UPDATES_MERGE
 from zonecast.jobs.ownership_sql import ZONE_TOTALS_REFRESH
@@ -72,8 +76,11 @@ def test_batches_can_be_merged_in_any_order_and_again(spark, awkward, tmp_path):
 
 
 def test_a_later_run_takes_in_only_a_feed_that_has_grown(spark, tmp_path):
+    data = write_inputs(tmp_path / "in", **samples.village())
+
     def merged(*updates):
-        data = write_inputs(tmp_path / "in", **samples.village(), household_updates=updates)
+        feed = arrow_table(TABLES["household_updates"], updates)
+        pq.write_table(feed, tmp_path / "in" / "household_updates.parquet")
         table = households.household_updates_merge(spark, data, tmp_path / "out", batches=1)
         return dict(rows_of(table, "hid", "last_update_id"))
 
@@ -112,25 +119,34 @@ def test_refresh_survives_a_stop_rescores_neighbours_and_drops_emptied_zones(
         ownership.zone_totals_refresh(spark, data, out, Settings(low_income_cutoff=1))
 
 
-@pytest.mark.parametrize(
-    ("job", "fixed"),
-    [
-        (households.household_updates_merge, "person_records"),
-        (ownership.zone_totals_refresh, "person_records"),
-        (streams.stream_zone_population, "person_records"),
-        (streams.stream_update_counts, "block_lookup"),
-        (streams.stream_accessibility, "employment"),
-        (streams.stream_zone_totals, "road_skims"),
-    ],
-)
-def test_a_store_refuses_to_go_on_from_a_changed_input(spark, tmp_path, job, fixed):
-    data = write_inputs(tmp_path / "in", **samples.village())
-    job(spark, data, tmp_path / "out")
-    path = tmp_path / "in" / f"{fixed}.parquet"
+FIXED_INPUTS = {
+    "household_updates_merge": "person_records",
+    "zone_totals_refresh": "person_records",
+    "stream_zone_population": "person_records",
+    "stream_update_counts": "block_lookup",
+    "stream_accessibility": "employment",
+    "stream_zone_totals": "road_skims",
+    "stream_score_households": "block_groups",
+}
+
+
+@pytest.fixture(scope="module")
+def started(spark, tmp_path_factory):
+    def start(name, folder):
+        JOBS[name](spark, write_inputs(folder / "in", **samples.village()), folder / "out")
+        return folder
+
+    return side_by_side({n: partial(start, n, tmp_path_factory.mktemp(n)) for n in FIXED_INPUTS})
+
+
+@pytest.mark.parametrize("name", FIXED_INPUTS)
+def test_a_store_refuses_to_go_on_from_a_changed_input(spark, started, name):
+    folder = started(name)
+    path = folder / "in" / f"{FIXED_INPUTS[name]}.parquet"
     pq.write_table(pq.read_table(path)[:1], path)
 
     with pytest.raises(SettingsError, match="started with other .'input files'."):
-        job(spark, data, tmp_path / "out")
+        JOBS[name](spark, folder / "in", folder / "out")
 
 
 @pytest.mark.parametrize("job", [ownership.zone_totals_refresh, streams.stream_zone_population])

@@ -141,7 +141,7 @@ def zone_measures(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """List every zone of the region with a column per mode and threshold, and its density."""
-    return Study.open(spark, data_dir, settings).measure_zones()
+    return Study.open(spark, data_dir, settings).zone_measures
 
 
 # Land use

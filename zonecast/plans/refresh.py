@@ -20,7 +20,7 @@ TOTALS = "zone_totals"
 CHANGED_ZONES = "changed_zones"
 
 _MOVES = "cohort_changes"
-_SHARED_BY_BATCHES = ("zone_attributes", "streets", "crosswalk", "has_block_zero")
+_SHARED_BY_BATCHES = ("zone_attributes", "streets", "lookup", "crosswalk", "has_block_zero")
 
 
 def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) -> DataFrame:

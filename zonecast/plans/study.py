@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property, partial, reduce
 from typing import Any
 
@@ -25,16 +26,15 @@ from zonecast.sources.scratch import materialize
 
 MAX_BROADCAST_ZONES = 1_000_000
 
-# Steps that no household has any effect on.
-_GEOGRAPHY = (
-    "accessibility",
-    "crosswalk",
-    "has_block_zero",
-    "lookup",
-    "region",
-    "streets",
-    "zone_attributes",
-)
+
+class step(cached_property):
+    """A part of a study that is built once, even if several threads need it at the same time."""
+
+    def __get__(self, study: Study | None, owner: type | None = None) -> Any:
+        if study is None:
+            return self
+        with study._building.setdefault(self.attrname, threading.Lock()):
+            return super().__get__(study, owner)
 
 
 class Study:
@@ -49,6 +49,7 @@ class Study:
         self.inputs = inputs
         self.settings = settings
         self._replaced: dict[str, Any] = {}
+        self._building: dict[str, threading.Lock] = {}
 
     @classmethod
     def open(
@@ -62,7 +63,7 @@ class Study:
     def using(self, **steps: Any) -> Study:
         """A study in which the named steps are the given tables and later steps follow suit."""
         for name in steps:
-            if not isinstance(getattr(Study, name, None), cached_property):
+            if not isinstance(getattr(Study, name, None), step):
                 raise TypeError(f"{name!r} is not a step of a study")
         other = Study(self.inputs, self.settings)
         other._replaced = {**self._replaced, **steps}
@@ -71,7 +72,7 @@ class Study:
 
     def build(self, *steps: str) -> dict[str, Any]:
         """Build steps side by side, which also opens and checks the inputs behind them."""
-        built = together(self.spark, *(partial(getattr, self, step) for step in steps))
+        built = together(self.spark, *(partial(getattr, self, name) for name in steps))
         return dict(zip(steps, built))
 
     def require_model_columns(self) -> None:
@@ -88,32 +89,32 @@ class Study:
         """All zones, as `taz`, with the named attributes."""
         return self.inputs.read("zones", "id", *columns).withColumnRenamed("id", "taz")
 
-    @cached_property
+    @step
     def region(self) -> DataFrame:
         """The zones of the study region."""
         return skims.region_zones(self.inputs.read("zones", "id", "rpa"), self.settings.region)
 
-    @cached_property
+    @step
     def employment(self) -> DataFrame:
         """Jobs (`emp`) per zone, as delivered."""
         return self.inputs.zone_values("employment", "emp")
 
-    @cached_property
+    @step
     def jobs(self) -> DataFrame:
         """Jobs (`emp`) of every zone of the region."""
         return accessibility.zone_jobs(self.region, self.employment)
 
-    @cached_property
+    @step
     def group_quarters(self) -> DataFrame:
         """People living outside households (`gq_pop`) per zone."""
         return self.inputs.zone_values("group_quarters", "gq_pop")
 
-    @cached_property
+    @step
     def lookup(self) -> DataFrame:
         """The zone to which each block is assigned whole."""
         return self.inputs.read("block_lookup")
 
-    @cached_property
+    @step
     def crosswalk(self) -> DataFrame:
         """The pieces of each block; the configured split factor is called `area_fct` here."""
         pieces = self.inputs.read("block_crosswalk", "block_id", "taz", self.settings.split_factor)
@@ -138,7 +139,7 @@ class Study:
         """Peak-averaged times of the modes between all zones."""
         return skims.composite(self.scenario_cells(*modes), modes, self.settings.missing_times)
 
-    @cached_property
+    @step
     def region_is_small(self) -> bool:
         """Whether the ids of the region's zones may be broadcast."""
         return self.region.count() <= MAX_BROADCAST_ZONES
@@ -163,12 +164,12 @@ class Study:
         cells = skims.within_zones(self.scenario_cells(*modes), region)
         return skims.composite(cells, modes, self.settings.missing_times)
 
-    @cached_property
+    @step
     def travel_times(self) -> DataFrame:
         """The times within the region that are behind the accessibility measures."""
         return self.composite(*MODES)
 
-    @cached_property
+    @step
     def accessibility(self) -> DataFrame:
         """The share of regional jobs within each threshold of every zone of the region."""
         return accessibility.employment_accessibility(
@@ -183,23 +184,23 @@ class Study:
         heads = self.inputs.read("person_records", *names, person_num=1)
         return households.household_records(heads)
 
-    @cached_property
+    @step
     def households(self) -> DataFrame:
         """One row per household record, statewide."""
         return self.households_with()
 
-    @cached_property
+    @step
     def surveyed(self) -> DataFrame:
         """Each household that reported its `survey_vehicles`, once."""
         asked = self.households_with("survey_vehicles").where(households.is_surveyed())
         return households.each_once(asked)
 
-    @cached_property
+    @step
     def person_files(self) -> DataFrame:
         """The delivered files of persons that a growth forecast adds."""
         return self.inputs.read("person_files", "file_id", "file_name", "csv_text")
 
-    @cached_property
+    @step
     def homes(self) -> DataFrame:
         """Households, people and workers per block and block group, stored on first use.
 
@@ -209,59 +210,60 @@ class Study:
 
     def unstored(self, records: DataFrame) -> Study:
         """The study of the household `records`, for a single use: it stores nothing of them."""
-        homes = landuse.population_by(records, HOME)
-        return self._same_geography(households=records, homes=homes)
+        homes, blocks = (landuse.population_by(records, keys) for keys in (HOME, ["block_id"]))
+        return self.using(households=records, homes=homes, blocks=blocks)
 
-    @cached_property
+    @step
     def blocks(self) -> DataFrame:
         """Households, people and workers per block."""
         return landuse.block_population(self.homes)
 
-    @cached_property
+    @step
     def population(self) -> DataFrame:
         """Households, people and workers per zone."""
         return landuse.zone_population(self.blocks, self.crosswalk)
 
-    @cached_property
+    @step
     def zone_attributes(self) -> DataFrame:
         """Jobs, group-quarters population and land area per zone."""
         land_area = self.inputs.land_area()
         return landuse.zone_attributes(self.employment, self.group_quarters, land_area)
 
-    @cached_property
+    @step
     def zone_activity(self) -> DataFrame:
         """Population and attributes of the zones that have both."""
         return self.population.join(self.zone_attributes, "taz")
 
-    @cached_property
+    @step
     def density(self) -> DataFrame:
         """Activity density and job-population balance per zone."""
         return landuse.with_density(self.zone_activity).select("taz", "actden", "jobpop")
 
-    @cached_property
+    @step
     def block_groups(self) -> DataFrame:
         """The street statistics of the study's state."""
         state = self.settings.state
         return landuse.in_state(self.inputs.read("block_groups", sfips=state), state)
 
-    @cached_property
+    @step
     def streets(self) -> DataFrame:
         """Street connectivity per block group."""
         return landuse.intersection_density(self.block_groups)
 
-    def measure_zones(self) -> DataFrame:
-        """Accessibility and density of the region's zones."""
-        self.build("accessibility", "density")
-        return self.accessibility.join(self.density, "taz", "left")
-
-    @cached_property
+    @step
     def zone_measures(self) -> DataFrame:
-        """`measure_zones`, stored on first use: it is small, but costs a pass over the inputs."""
-        return materialize(self.measure_zones())
+        """Accessibility and density of the region's zones.
+
+        Both are small but cost a pass over large inputs, so they are stored, side by side.
+        """
+        shares, density = together(
+            self.spark, lambda: materialize(self.accessibility), lambda: materialize(self.density)
+        )
+        return shares.join(density, "taz", "left")
 
     # Model inputs, scores and totals
 
-    @cached_property
+    @step
     def crowded(self) -> CrowdedKeys:
         """The homes whose households are salted in joins."""
         return crowded_keys(self.homes, households.home_key(), F.col("households"))
@@ -270,11 +272,10 @@ class Study:
         """The same for a join on the block or the block group alone."""
         return crowded_keys(self.homes, key, F.col("households"))
 
-    @cached_property
+    @step
     def places(self) -> DataFrame:
         """Every inhabited home in the region, with its zone and all its location measures."""
-        self._build_with_geography("homes")
-        self.build("zone_measures", "crowded")
+        self.build("zone_measures", "crowded", "streets", "lookup")
         homes = households.with_streets(self.homes.select(*HOME), self.streets)
         return skew_join(households.with_zone(homes, self.lookup), self.zone_measures, "taz")
 
@@ -291,22 +292,22 @@ class Study:
         """Predictions for those that live in the region, among `records` of the `households`."""
         return scoring.score(self.locate(records), self.settings)
 
-    @cached_property
+    @step
     def blank_rows(self) -> DataFrame:
         """The measures of the region's zones that have no households."""
         return households.empty_zones(self.zone_measures, self.homes, self.lookup)
 
-    @cached_property
+    @step
     def features(self) -> DataFrame:
         """The model inputs: the region's households, and a blank row for each zone without any."""
         return union_parts([self.locate(self.households), self.blank_rows])
 
-    @cached_property
+    @step
     def scored(self) -> DataFrame:
         """The zero-filled model inputs with their predicted vehicles."""
         return scoring.score(self.features, self.settings)
 
-    @cached_property
+    @step
     def has_block_zero(self) -> bool:
         """Whether a block has the id 0 that blank rows are filled with, so that they are split.
 
@@ -319,7 +320,7 @@ class Study:
 
         The pieces are attached to the homes, so they cost the households no further join.
         """
-        self._build_with_geography("homes", "has_block_zero")
+        self.build("places", "has_block_zero")
         pieces = allocation.packed_pieces(crosswalk, self.settings.zone_from)
         places = skew_join(self.places, pieces, "block_id")
         inputs = households.locate(self.households, places, self.settings, self.crowded)
@@ -329,7 +330,7 @@ class Study:
             inputs = union_parts([inputs, skew_join(materialize(blank), pieces, "block_id")])
         return allocation.unpack_pieces(scoring.score(inputs, self.settings))
 
-    @cached_property
+    @step
     def results(self) -> DataFrame:
         """The household results: the scored model inputs, split by area."""
         return allocation.weigh(self.fragments(self.crosswalk), self.settings.counted_columns)
@@ -341,22 +342,17 @@ class Study:
 
     # Totals, from cohorts of like households
 
-    @cached_property
+    @step
     def cohorts(self) -> DataFrame:
         """The households that the model cannot tell apart, counted and stored on first use."""
         return materialize(households.cohorts(self.households, self.settings))
 
-    @cached_property
+    @step
     def grouped(self) -> Study:
         """The study with the cohorts in place of the households. It reads no person again."""
-        self._build_with_geography("cohorts", "has_block_zero")
-        cohorts, crowded = self.cohorts, {}
-        if households.distinguishing_columns(cohorts, self.settings):
-            crowded = crowded_keys(cohorts, households.home_key())
-        homes = landuse.population_by(cohorts, HOME, F.col(COHORT_SIZE))
-        return self._same_geography(households=cohorts, homes=homes, crowded=crowded)
-
-    @cached_property
+        return _CohortStudy(self)
+
+    @step
     def weighted(self) -> DataFrame:
         """Scored cohorts, whose `area_fct` is the number of households that they give a zone."""
         by = ["block_id", "taz"] if self.settings.zone_from == "crosswalk" else ["block_id"]
@@ -369,26 +365,47 @@ class Study:
         blocks = allocation.sum_by(scored, list(dict.fromkeys(["block_id", key])), counted)
         return allocation.sum_by(self.split(blocks), [key], counted)
 
-    @cached_property
+    @step
     def sums(self) -> DataFrame:
         """The unrounded totals."""
         grouped = self.grouped
-        scored = grouped.scored if self.has_block_zero else grouped.score(self.cohorts)
-        return self.add_up(_times_size(scored, self.settings.counted_columns))
+        grouped.build("places", "has_block_zero")
+        scored = grouped.scored if grouped.has_block_zero else grouped.score(self.cohorts)
+        return grouped.add_up(_times_size(scored, self.settings.counted_columns))
 
-    @cached_property
+    @step
     def totals(self) -> DataFrame:
         """Rounded household counts by size, workers, income and vehicles."""
         return allocation.round_totals(self.sums, self.settings.counted_columns)
 
-    def _build_with_geography(self, *steps: str) -> None:
-        """Prepare the geography while `steps` make their pass over the households."""
-        measuring = () if "zone_measures" in vars(self) else ("accessibility", "zone_attributes")
-        self.build(*steps, "streets", "lookup", *measuring)
 
-    def _same_geography(self, **steps: Any) -> Study:
-        built = {name: vars(self)[name] for name in _GEOGRAPHY if name in vars(self)}
-        return self.using(**built, **steps)
+class _CohortStudy(Study):
+    """A study whose household records are the cohorts of another."""
+
+    def __init__(self, single: Study) -> None:
+        super().__init__(single.inputs, single.settings)
+        self._single = single
+        own = vars(_CohortStudy)
+        vars(self).update({name: v for name, v in single._replaced.items() if name not in own})
+
+    @step
+    def households(self) -> DataFrame:
+        return self._single.cohorts
+
+    @step
+    def homes(self) -> DataFrame:
+        return landuse.population_by(self.households, HOME, F.col(COHORT_SIZE))
+
+    @step
+    def blocks(self) -> DataFrame:
+        return landuse.population_by(self.households, ["block_id"], F.col(COHORT_SIZE))
+
+    @step
+    def crowded(self) -> CrowdedKeys:
+        """A home has few cohorts, unless the model reads a raw value such as the income."""
+        if households.distinguishing_columns(self.households, self.settings):
+            return crowded_keys(self.households, households.home_key())
+        return {}
 
 
 def _times_size(cohorts: DataFrame, names: list[str]) -> DataFrame:

@@ -107,7 +107,8 @@ def _with_fixed_measures(study: Study, out_dir: str) -> Study:
     hold_fixed(study, out_dir, *SKIM_TABLES, *GEOGRAPHY_TABLES)
     zone_measures, streets = together(
         spark,
-        lambda: write_once(spark, child(out_dir, "zone_measures"), study.measure_zones),
+        lambda: write_once(spark, child(out_dir, "zone_measures"), lambda: study.zone_measures),
         lambda: write_once(spark, child(out_dir, "street_measures"), lambda: study.streets),
     )
-    return study.using(zone_measures=zone_measures, streets=streets)
+    blocks = study.build("lookup", "crosswalk")
+    return study.using(zone_measures=zone_measures, streets=streets, **blocks)
