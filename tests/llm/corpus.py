@@ -65,9 +65,9 @@ def prepared_rows(folder) -> list[tuple]:
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
-def by_id(result, *names: str) -> dict:
-    """The named columns of a job's result per `doc_id`."""
-    return {row["doc_id"]: tuple(row[name] for name in names) for row in result.collect()}
+def by_id(rows, *names: str) -> dict:
+    """The named columns of a job's rows per `doc_id`."""
+    return {row["doc_id"]: tuple(row[name] for name in names) for row in rows}
 
 
 def repetitive_rows() -> list[tuple]:

@@ -11,7 +11,6 @@ import pytest
 import tiktoken
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, in_order, prepared_rows, prose
-from zonecast.llm import jobs
 from zonecast.llm.byte_bpe import DEFAULT_RANK_FILE, PATTERN, BytePairCodec
 
 
@@ -57,12 +56,12 @@ def test_no_rows_and_no_file(spark, tmp_path):
         BytePairCodec(spark, str(tmp_path / "absent.tiktoken"))
 
 
-def test_job(spark, prepared, library):
+def test_job(job_rows, prepared, library):
     def expected(text):
         ids = library.encode_ordinary(text)
         contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
         return len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
-    result = jobs.token_round_trip(spark, prepared)
+    result = job_rows("token_round_trip")
     found = by_id(result, "n_tokens", "ids_sha256", "decoded_sha256")
     assert found == {doc_id: expected(text) for doc_id, text in prepared_rows(prepared)}

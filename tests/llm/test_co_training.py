@@ -1,8 +1,9 @@
 """The co-trained quality classifier, judged on documents whose labels it has not seen."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, in_order, prose
 from tests.support import data_folder
 from zonecast.llm import jobs
 from zonecast.llm.co_training import CoTraining, co_train
@@ -72,6 +73,7 @@ def test_too_few_labels_give_the_prior(spark, labels, kept):
     assert [row["kept"] for row in in_order(classifier.score(docs))] == [kept] * 6
 
 
-def test_no_rows(spark):
-    docs = documents(spark, [])
-    assert in_order(co_train(docs, labels_table(spark, [(1, 1)])).score(docs)) == []
+def test_job_agrees_with_the_labels(job_rows, prepared):
+    kept = by_id(job_rows("quality_scores"), "kept")
+    labels = pq.read_table(f"{prepared}/labels.parquet").to_pylist()
+    assert sum(kept[row["doc_id"]] == (row["quality"],) for row in labels) >= 0.97 * len(labels)

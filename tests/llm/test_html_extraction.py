@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from zonecast.llm import jobs
 from zonecast.llm.html_extraction import extract_main_text, main_text
 
 FIRST = " ".join(["The ferry was late on the day of the storm, and it is still in port."] * 3)
@@ -91,7 +90,7 @@ def test_odd_rows(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_job(spark, prepared):
+def test_job(job_rows, prepared):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         plain = (html.unescape(re.sub("</?b>", "", b.replace("<br>", " "))).split() for b in blocks)
@@ -99,4 +98,4 @@ def test_job(spark, prepared):
 
     pages = pq.read_table(f"{prepared}/pages.parquet").to_pylist()
     expected = [(p["page_id"], p["url"], text := article(p["html"]), len(text)) for p in pages]
-    assert sorted(jobs.page_texts(spark, prepared).collect()) == sorted(expected)
+    assert sorted(job_rows("page_texts")) == sorted(expected)

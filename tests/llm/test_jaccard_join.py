@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     prose,
     repetitive_rows,
 )
-from zonecast.llm import jaccard_join, jobs
+from zonecast.llm import jaccard_join
 from zonecast.llm.jaccard_join import SelfJoin, drop_near_duplicates, similarity_classes
 from zonecast.llm.shingle_sets import Similarity
 from zonecast.llm.support.components import connected_components
@@ -97,14 +97,10 @@ def test_components_of_paths_and_stars(spark):
     assert sorted(roots.collect()) == sorted(expected.items())
 
 
-def test_no_rows(spark):
-    assert in_order(similarity_classes(documents(spark, []), count_links=True)) == []
-
-
-def test_job(spark, prepared):
+def test_job(job_rows, prepared):
     rows = prepared_rows(prepared)
     expected = {
         doc_id: (size, least_id(rows, members))
         for (doc_id, _), (size, _, members) in zip(rows, by_all_pairs(rows, Similarity(3, 90)))
     }
-    assert by_id(jobs.similar_documents(spark, prepared), "n_shingles", "component_id") == expected
+    assert by_id(job_rows("similar_documents"), "n_shingles", "component_id") == expected

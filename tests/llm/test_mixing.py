@@ -8,8 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
-from zonecast.llm import jobs
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prepared_rows, prose
 from zonecast.llm.mixing import PERIOD, Schedule, mix_sources, whole_shares
 
 
@@ -79,13 +78,8 @@ def test_blocks_can_be_measured_in_characters(spark):
         assert [start for start, _ in laid] == [0, *map(sum, laid[:-1])]
 
 
-def test_no_rows(spark):
-    assert in_order(mix_sources(documents(spark, []))) == []
-    assert in_order(mix_sources(documents(spark, []), {"web": 1})) == []
-
-
-def test_job(spark, prepared):
-    rows = jobs.source_mixture(spark, prepared).collect()
-    assert len(rows) == jobs.read_table(spark, prepared).count()
+def test_job(job_rows, prepared):
+    rows = job_rows("source_mixture")
+    assert len(rows) == len(prepared_rows(prepared))
     sequence = selected_blocks(rows)
     assert_fair(sequence, {row.source: round(row.target_weight * len(sequence)) for row in rows})

@@ -1,10 +1,12 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
-from tests.support import session_options
+from tests.support import session_options, side_by_side
 from zonecast.llm.byte_bpe import BytePairCodec
 from zonecast.llm.support.tables import Workspace
 
@@ -48,11 +50,26 @@ def test_the_mixed_order_survives_storing_and_encoding(spark, folder):
     assert [row.source for row in tokens[:84]] == (["s0"] * 4 + ["s1"] * 4 + ["s2"] * 4) * 7
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_stages_take_odd_rows_and_no_rows(spark, folder, name, stage):
-    rows = [(None, text, None, None) for text in ODD_TEXTS[:3]]
-    rows += [(2, prose(2, 150))] * 2 + [(4, prose(4, 30_000))]
-    result = Workspace(spark).store(stage(spark, documents(spark, rows), folder))
+@pytest.fixture(scope="module")
+def stage_results(spark, folder):
+    odd = [(None, text, None, None) for text in ODD_TEXTS[:3]]
+    odd += [(2, prose(2, 150))] * 2 + [(4, prose(4, 30_000))]
+
+    def apply(stage, rows):
+        return Workspace(spark).store(stage(spark, documents(spark, rows), folder))
+
+    return side_by_side(
+        {
+            f"{name} {kind}": partial(apply, stage, rows)
+            for name, stage in corpus_pipeline.STAGES
+            for kind, rows in (("odd", odd), ("empty", []))
+        }
+    )
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_stages_take_odd_rows_and_no_rows(stage_results, name):
+    result = stage_results(f"{name} odd")
     assert result.count() == {"quality_classifier": 3, "near_duplicates": 5}.get(name, 6)
     assert name == "byte_bpe" or result.columns == corpus_pipeline.COLUMNS
-    assert stage(spark, documents(spark, []), folder).collect() == []
+    assert stage_results(f"{name} empty").collect() == []

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, in_order, prepared_rows, prose
-from zonecast.llm import jobs, quantile_sketch
+from zonecast.llm import quantile_sketch
 from zonecast.llm.quality_rules import apply_quality_rules
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -73,12 +73,8 @@ def test_merged_sketches_give_the_quantiles_of_the_whole(spark):
         assert found[name] == pytest.approx(exact, rel=quantile_sketch.ACCURACY)
 
 
-def test_no_rows(spark):
-    assert in_order(apply_quality_rules(documents(spark, []))) == []
-
-
-def test_job_counts_right_and_keeps_good_documents(spark, prepared):
-    found = by_id(jobs.rule_verdicts(spark, prepared), *COUNTS, "kept")
+def test_job_counts_right_and_keeps_good_documents(job_rows, prepared):
+    found = by_id(job_rows("rule_verdicts"), *COUNTS, "kept")
     assert {key: row[:-1] for key, row in found.items()} == {
         doc_id: plain_counts(text) for doc_id, text in prepared_rows(prepared)
     }

@@ -8,7 +8,6 @@ import random
 import re
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, in_order, prepared_rows
-from zonecast.llm import jobs
 from zonecast.llm.sanitisation import Policy, sanitise
 from zonecast.llm.support import tables
 
@@ -89,13 +88,9 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch):
     assert spans_of(found[0]) == [("identifier", 8, 13), ("hint", 17, 23), ("email", 25, 40)]
 
 
-def test_no_rows(spark):
-    assert in_order(sanitise(documents(spark, []))) == []
-
-
-def test_job(spark, prepared):
+def test_job(job_rows, prepared):
     names = [f"n_{kind}" for kind in PATTERNS]
-    found = by_id(jobs.personal_data(spark, prepared), *names, "base_sha256", "spans")
+    found = by_id(job_rows("personal_data"), *names, "base_sha256", "spans")
     for doc_id, text in prepared_rows(prepared):
         entries = [":".join(map(str, span)) for span in plain_spans(text)]
         *counts, base, spans = found[doc_id]

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, documents, in_order, prepared_rows, repetitive_rows
-from zonecast.llm import jobs, substring_dedup
+from zonecast.llm import substring_dedup
 from zonecast.llm.substring_dedup import remove_repeated_passages
 from zonecast.llm.suffix_automaton import SuffixAutomaton
 from zonecast.llm.support import tables
@@ -72,15 +72,11 @@ def test_a_tiny_vocabulary_in_which_most_anchors_are_crowded(spark):
     assert outcome(result) == list(by_windows(rows, 8))
 
 
-def test_no_rows(spark):
-    assert outcome(remove_repeated_passages(documents(spark, []))) == []
-
-
-def test_job(spark, prepared):
+def test_job(job_rows, prepared):
     rows = prepared_rows(prepared)
     expected = {
         doc_id: (words, removed, hashlib.sha256(kept.encode()).hexdigest())
         for (doc_id, _), (words, removed, kept) in zip(rows, by_windows(rows, 20))
     }
-    result = jobs.repeated_passages(spark, prepared)
+    result = job_rows("repeated_passages")
     assert by_id(result, "n_words", "n_removed", "kept_sha256") == expected

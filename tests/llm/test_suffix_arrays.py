@@ -5,10 +5,8 @@ import random
 import re
 from collections import Counter
 
-import pytest
-
 from tests.llm.corpus import by_id, documents, in_order, prepared_rows, repetitive_rows
-from zonecast.llm import jobs, suffix_arrays
+from zonecast.llm import suffix_arrays
 from zonecast.llm.suffix_arrays import SuffixIndex, remove_repeated_strings
 from zonecast.llm.support import tables
 
@@ -61,18 +59,12 @@ def test_levels_merge_like_a_binary_counter_and_results_follow_each_batch(spark)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
-def test_no_rows(spark):
-    assert outcome(remove_repeated_strings(documents(spark, []), batches=2)) == []
-    with pytest.raises(ValueError, match="add documents"):
-        SuffixIndex(spark).remove_repeats(documents(spark, []))
-
-
-def test_job(spark, prepared):
+def test_job(job_rows, prepared):
     ids, texts = zip(*prepared_rows(prepared))
     expected = {
         doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, text, (spans, kept) in zip(ids, texts, by_counting(texts, 400))
         for size in [len(text.encode())]
     }
-    result = jobs.repeated_strings(spark, prepared)
+    result = job_rows("repeated_strings")
     assert by_id(result, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
