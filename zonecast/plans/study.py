@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
 from zonecast.functions.basics import column
+from zonecast.functions.landuse import INTERSECTION_KINDS
 from zonecast.modes import MODES, PAIR, Mode
 from zonecast.operators import accessibility, allocation, households, landuse, scoring, skims
 from zonecast.operators.households import COHORT_SIZE, HOME
@@ -242,8 +243,8 @@ class Study:
     @step
     def block_groups(self) -> DataFrame:
         """The street statistics of the study's state."""
-        state = self.settings.state
-        return landuse.in_state(self.inputs.read("block_groups", sfips=state), state)
+        state, columns = self.settings.state, ("geoid10", "sfips", *INTERSECTION_KINDS)
+        return landuse.in_state(self.inputs.read("block_groups", *columns, sfips=state), state)
 
     @step
     def streets(self) -> DataFrame:
@@ -388,6 +389,9 @@ class _CohortStudy(Study):
         own = vars(_CohortStudy)
         vars(self).update({name: v for name, v in single._replaced.items() if name not in own})
 
+    def using(self, **steps: Any) -> Study:
+        return self._single.using(**steps).grouped
+
     @step
     def households(self) -> DataFrame:
         return self._single.cohorts

@@ -67,6 +67,7 @@ TABLES = {
         "d3bmm4": "double",
         "d3bpo3": "double",
         "d3bpo4": "double",
+        "d3b": "double",
     },
     "model_specs": {
         "spec_name": "string",
