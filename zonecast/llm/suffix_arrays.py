@@ -32,6 +32,7 @@ from zonecast.llm.support.expressions import (
     merged_spans,
     or_empty,
     private_name,
+    span,
 )
 from zonecast.llm.support.tables import Workspace, broadcast_if_small, fetch_texts, look_up
 from zonecast.llm.support.tasks import map_partitions, map_texts, run_starts, whole_groups
@@ -40,7 +41,7 @@ from zonecast.operators.relational import union_parts
 from zonecast.session import shuffle_partitions
 
 # The places of a suffix are compared in slices of about this many.
-SLICE_PLACES = 512
+SLICE_PLACES = 256
 
 
 class Level(NamedTuple):
@@ -106,27 +107,28 @@ class SuffixIndex:
     def repeats(self) -> DataFrame:
         """Per `digest` of an indexed text with repeats, the maximal byte `spans` that they cover.
 
-        Copies of a text are compared once. The slices of a crowded suffix report each of their
-        distinct strings, and those that several slices report are repeats too.
+        Copies of a text are compared once. The slices of a crowded suffix may share strings, so
+        each passes its distinct strings on under much deeper suffixes, which few of them share.
+        Slices that are still crowded pass on whole strings, where to share is to be equal.
         """
-        space = self._space
+        space, length = self._space, self.min_length
         places = union_parts(self._matches).distinct()
-        slices = F.ceil(F.count("*") / SLICE_PLACES).alias("slices")
-        crowded = places.groupBy("key").agg(slices).where(F.col("slices") > 1)
+        crowded = _shared_keys(places).where(F.col("slices") > 1)
         listed = F.collect_list(F.struct("key", "slices", "first", "strings")).alias("places")
-        by_text = skew_join(places, crowded, "key", "left").groupBy("digest")
+        by_text = skew_join(places, crowded, "key", "left").fillna({"slices": 1}).groupBy("digest")
         wanted = space.store(by_text.agg(listed))
-        found = space.store(
-            _compare(fetch_texts(union_parts(self._texts), wanted), self.min_length)
-        )
-
-        reported = found.where(F.col("fingerprint").isNotNull())
-        several = reported.groupBy("key", "fingerprint").count().where(F.col("count") > 1)
-        across = skew_join(reported, several, ["key", "fingerprint"], "left_semi")
-        spans = found.where(F.col("fingerprint").isNull()).unionByName(across).groupBy("digest")
-        runs = merged_spans(F.collect_list(F.struct("start", "end")))
-        result = space.store(spans.agg(runs.alias("spans")))
-        space.release(wanted, found)
+
+        pieces, rounds = _surroundings(fetch_texts(union_parts(self._texts), wanted), length), []
+        for depth in (length - length // 16, length):
+            rounds.append(space.store(_compare(pieces, length, depth)))
+            passed_on = rounds[-1].where(F.col("key").isNotNull()).withColumn("copies", F.lit(1))
+            pieces = skew_join(passed_on, _shared_keys(passed_on), "key")
+
+        repeated = union_parts([pieces, *(found.where(F.col("key").isNull()) for found in rounds)])
+        covered = span(F.col("first"), F.col("first") + F.col("strings") + (length - 1))
+        runs = merged_spans(F.collect_list(covered)).alias("spans")
+        result = space.store(repeated.groupBy("digest").agg(runs))
+        space.release(wanted, *rounds)
         return result
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
@@ -186,58 +188,81 @@ def _places(suffixes: DataFrame) -> DataFrame:
     return suffixes.select(F.xxhash64("suffix").alias("key"), "place.*")
 
 
-def _compare(texts: DataFrame, length: int) -> DataFrame:
-    """Bring the bytes around the places of each suffix together, and find equal strings in them.
+def _shared_keys(places: DataFrame) -> DataFrame:
+    """The keys with several places, and in how many `slices` these are compared."""
+    counts = places.groupBy("key").count().where(F.col("count") > 1)
+    return counts.select("key", F.ceil(F.col("count") / SLICE_PLACES).alias("slices"))
 
-    Rows without a `fingerprint` are repeated spans; the others are a crowded slice's report.
-    """
 
-    def surroundings(raw: Column) -> Column:
+def _surroundings(texts: DataFrame, length: int) -> DataFrame:
+    """One row for each of a text's `places`, with the `bytes` of all its strings."""
+
+    def cut(raw: Column) -> Column:
         def around(place: Column) -> Column:
             piece = F.substring(raw, place["first"] + 1, place["strings"] + (length - 1))
             return place.withField("bytes", piece)
 
         return F.transform("places", around)
 
+    return texts.select("digest", "copies", F.inline(let(F.col("text").cast("binary"), cut)))
+
+
+def _compare(pieces: DataFrame, length: int, depth: int) -> DataFrame:
+    """Bring the pieces of each slice together, and find the equal strings in them.
+
+    Rows without a `key` are runs of repeated strings. The others are what crowded slices pass
+    on, keyed by suffixes of `depth` bytes.
+    """
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in whole_groups(batches, "slice"):
-            yield from _equal_strings(block, length)
+            yield _repeated_strings(block, length)
+            if (is_crowded := block["slices"].to_numpy() > 1).any():
+                yield _deeper_pieces(block.filter(is_crowded), length, depth)
 
-    pieces = let(F.col("text").cast("binary"), surroundings)
     part = F.pmod(F.xxhash64("digest", "first"), F.col("slices"))
+    sliced = pieces.withColumn("slice", F.xxhash64("key", part))
     return map_partitions(
-        texts.select("digest", "copies", F.inline(pieces))
-        .withColumn("slice", F.xxhash64("key", part))
-        .repartition("slice")
-        .sortWithinPartitions("slice"),
+        sliced.repartition("slice").sortWithinPartitions("slice"),
         compare,
-        "digest binary, start long, end long, key long, fingerprint long",
+        "digest binary, first int, strings int, key long, bytes binary",
     )
 
 
-def _equal_strings(block: pa.RecordBatch, length: int) -> Iterator[list]:
+def _repeated_strings(block: pa.RecordBatch, length: int) -> list:
     data, bounds = flat_bytes(block["bytes"])
     counts = block["strings"].to_numpy()
     row, at = np.repeat(np.arange(len(counts)), counts), ranges(bounds[:-1], counts)
-    shift = block["first"].to_numpy() - bounds[:-1]
-    fingerprints = RollingHash(data).between(at, at + length).view(np.int64)
+    fingerprints = RollingHash(data).between(at, at + length)
     order = np.argsort(fingerprints)
-    distinct = run_starts(fingerprints[order])
-    occurrences = np.diff(distinct, append=len(order))
+    occurrences = np.diff(run_starts(fingerprints[order]), append=len(order))
     repeated = (block["copies"].to_numpy() > 1)[row]
     repeated[order[np.repeat(occurrences > 1, occurrences)]] = True
 
-    def spans(firsts: np.ndarray, strings: np.ndarray | int) -> list:
-        starts = at[firsts] + shift[row[firsts]]
-        return [block["digest"].take(row[firsts]), starts, starts + strings + length - 1]
-
     hits = np.flatnonzero(repeated)
     heads = np.union1d(run_starts(hits - np.arange(len(hits))), run_starts(row[hits]))
-    yield spans(hits[heads], np.diff(heads, append=len(hits))) + [pa.nulls(len(heads))] * 2
+    place = _place_in_text(block, bounds, row[hits[heads]], at[hits[heads]])
+    return [*place, np.diff(heads, append=len(hits)), *[pa.nulls(len(heads))] * 2]
 
-    is_crowded = block["slices"].is_valid().to_numpy(zero_copy_only=False)
-    report = np.sort(order[distinct][is_crowded[row[order[distinct]]]])
-    yield spans(report, 1) + [block["key"].take(row[report]), fingerprints[report]]
+
+def _deeper_pieces(block: pa.RecordBatch, length: int, depth: int) -> list:
+    """Cut pieces anew by the deeper suffix that their strings choose. Equal pieces come once."""
+    data, bounds = flat_bytes(block["bytes"])
+    hashes = RollingHash(data)
+    runs = minimizer_runs(data, bounds, length, depth)
+    runs, keys = runs.folded(hashes.between(runs.anchor, runs.anchor + depth))
+    ends = runs.first + runs.windows + (length - 1)
+    kept = np.sort(np.unique(hashes.between(runs.first, ends), return_index=True)[1])
+    pieces = (data[start:end].tobytes() for start, end in zip(runs.first[kept], ends[kept]))
+    contents = list(pieces) if depth < length else pa.nulls(len(kept))
+    place = _place_in_text(block, bounds, runs.row[kept], runs.first[kept])
+    return [*place, runs.windows[kept], keys[kept].view(np.int64), contents]
+
+
+def _place_in_text(
+    block: pa.RecordBatch, bounds: np.ndarray, rows: np.ndarray, places: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    return block["digest"].take(rows), block["first"].to_numpy()[rows] + places - bounds[rows]
 
 
 def _without(raw: Column, spans: Column) -> Column:
