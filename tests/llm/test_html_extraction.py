@@ -46,6 +46,12 @@ def test_short_blocks_follow_their_decided_neighbours():
     assert main_text(page) == f"{FIRST}\nWhy?\n{SECOND}"
 
 
+def test_an_unmarked_article_ends_with_the_container_of_its_headline():
+    story = f"<div><h1>Ferry late</h1><div><p>{FIRST}<p>{SECOND}<p>The end.</div></div>"
+    page = f"<div>{TALK}</div>{story}<div><div><p>{TALK}</div><div><p>{TALK}</div></div>"
+    assert main_text(page) == f"Ferry late\n{FIRST}\n{SECOND}\nThe end."
+
+
 def test_stop_words_tell_prose_from_keywords():
     keywords = "ferry storm harbour tickets cheap offers islands timetable " * 5
     assert main_text(f"<p>{FIRST}</p>{LINKS}<p>{keywords}</p>{LINKS}") == FIRST

@@ -2,6 +2,7 @@
 
 import html
 import re
+import sys
 from collections import Counter
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ BLOCK_TAGS = frozenset(
     ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that group blocks.
+CONTAINER_TAGS = frozenset("article div main section td".split())
 # Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is neither markup nor shown as text.
@@ -63,30 +66,42 @@ _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 
 class Block(NamedTuple):
-    """A paragraph, heading, list item or cell, with its white space collapsed."""
+    """A paragraph, heading, list item or cell, with its white space collapsed.
+
+    `heading` is its level, or 0. `container` numbers the innermost container around it.
+    """
 
     text: str
     link_density: float
-    heading: bool
+    heading: int
+    container: int
     in_article: bool
     in_chrome: bool
     in_form: bool
 
 
+class Page(NamedTuple):
+    """The non-empty blocks in order, and the range of them that each container holds."""
+
+    blocks: list[Block]
+    containers: list[range]
+
+
 class _Element(NamedTuple):
     """An open element, with the marks that it has or inherits."""
 
     tag: str = ""
     link: bool = False
-    heading: bool = False
+    heading: int = 0
+    container: int = 0
     article: bool = False
     chrome: bool = False
     header: bool = False
     form: bool = False
 
 
-def page_blocks(page: str) -> list[Block]:
-    """The non-empty blocks of a page in order. Any markup is accepted, however broken."""
+def parse_page(page: str) -> Page:
+    """Cut a page into blocks. Any markup is accepted, however broken."""
     reader, place = _BlockReader(), 0
     while markup := _MARKUP.search(page, place):
         reader.read(page[place : markup.start()])
@@ -99,12 +114,13 @@ def page_blocks(page: str) -> list[Block]:
             reader.open(tag, markup["attributes"])
     reader.read(page[place:])
     reader.end_block()
-    return reader.blocks
+    return Page(reader.blocks, reader.containers)
 
 
 class _BlockReader:
     def __init__(self):
         self.blocks: list[Block] = []
+        self.containers = [range(sys.maxsize)]
         self._stack = [_Element()]
         self._open = Counter()
         self._pieces: list[tuple[str, _Element]] = []
@@ -126,16 +142,23 @@ class _BlockReader:
         while tag in ENDED_BY.get(self._stack[-1].tag, ()):
             self.close(self._stack[-1].tag)
         if tag not in VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
-            self._stack.append(_element(tag, attributes, self._stack[-1]))
+            element = _element(tag, attributes, self._stack[-1])
+            if tag in CONTAINER_TAGS:
+                element = element._replace(container=len(self.containers))
+                self.containers.append(range(len(self.blocks), sys.maxsize))
+            self._stack.append(element)
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         while self._open[tag]:
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
+            closed = self._stack.pop()
+            self._open[closed.tag] -= 1
+            if closed.tag in CONTAINER_TAGS:
+                first = self.containers[closed.container].start
+                self.containers[closed.container] = range(first, len(self.blocks))
+            if closed.tag == tag:
                 break
 
     def end_block(self) -> None:
@@ -151,6 +174,7 @@ class _BlockReader:
                 text=" ".join("".join(text for text, _ in pieces).split()),
                 link_density=sum(n for n, e in shown if e.link) / sum(n for n, _ in shown),
                 heading=first.heading,
+                container=first.container,
                 in_article=first.article,
                 # Of all headers, only the headline inside an article belongs to it.
                 in_chrome=first.chrome or first.header and not (first.article and first.heading),
@@ -178,7 +202,8 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     return _Element(
         tag,
         link=parent.link or tag == "a" and "href" in values,
-        heading=parent.heading or tag in HEADINGS,
+        heading=int(tag[1]) if tag in HEADINGS else parent.heading,
+        container=parent.container,
         article=parent.article or article,
         # The main element is never part of the chrome, whatever its wrappers are called.
         chrome=chrome or parent.chrome and not declared,

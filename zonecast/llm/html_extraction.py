@@ -4,6 +4,7 @@ The first pass judges each block alone, by its length, link density and stop-wor
 second lets the blocks that this leaves open follow their nearest decided neighbours.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -11,7 +12,7 @@ from enum import Enum, auto
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from zonecast.llm.html_blocks import Block, page_blocks
+from zonecast.llm.html_blocks import Block, parse_page
 from zonecast.llm.stop_words import STOP_WORDS
 from zonecast.llm.support.expressions import or_empty
 from zonecast.llm.support.tasks import column_function
@@ -83,7 +84,10 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of one page that both passes keep."""
-    blocks = _without_surroundings(page_blocks(page), rules)
+    blocks, containers = parse_page(page)
+    blocks = _without_surroundings(blocks, rules)
+    if not any(block.in_article and not block.in_chrome for block in blocks):
+        blocks = _with_inferred_article(blocks, containers, rules)
     labels = _seeded([rules.first_label(block) for block in blocks], blocks)
     kept = inherit_labels(labels, blocks)
     return "\n".join(block.text for block, label in zip(blocks, kept) if label is Label.GOOD)
@@ -136,6 +140,34 @@ def _without_surroundings(blocks: list[Block], rules: BlockRules) -> list[Block]
     ]
 
 
+def _with_inferred_article(
+    blocks: list[Block], containers: Sequence[range], rules: BlockRules
+) -> list[Block]:
+    """Mark the container with the most good text as the article, if a headline leads up to it.
+
+    What lies outside the smallest container around both is chrome, however much like prose it is.
+    """
+    good, last = Counter(), {}
+    for place, block in enumerate(blocks):
+        if rules.first_label(block) is Label.GOOD:
+            good[block.container] += len(block.text)
+            last[block.container] = place
+    body = max(good, key=good.get, default=None)
+    leading = enumerate(blocks[: last.get(body, 0)])
+    headlines = [place for place, block in leading if block.heading == 1 and not block.in_chrome]
+    if not headlines:
+        return blocks
+    around = min((c for c in containers if headlines[0] in c and last[body] in c), key=len)
+    # Text directly in the page's body has no container that sets it apart from the rest.
+    return [
+        block._replace(
+            in_article=block.container == body != 0,
+            in_chrome=block.in_chrome or place not in around,
+        )
+        for place, block in enumerate(blocks)
+    ]
+
+
 def _seeded(labels: list[Label], blocks: Sequence[Block]) -> list[Label]:
     """Where no block is good by itself, as in a brief note, the longest likely one is."""
     likely = [place for place, label in enumerate(labels) if label is Label.NEAR_GOOD]
