@@ -53,7 +53,7 @@ def test_unusable_specifications_are_reported_and_give_no_rows(spark, tmp_path,
     assert specifications.custom_specification(spark, data, tmp_path).count() == 0
     (reported,) = csv_rows(tmp_path / specifications.OFFENDING_TERMS_FILE)
     assert (reported["term"], reported["status"]) == ("parking", "no_column")
-    assert "'mine'" in caplog.text
+    assert specifications.OFFENDING_TERMS_FILE in caplog.text
 
 
 def test_a_forecast_writes_both_totals_and_its_quarantine(spark, tmp_path):

@@ -16,7 +16,9 @@ _PRIOR_HOUSEHOLDS = {"worker_group": 0, "size_group": 25, "blockgroup_id": 25}
 _LOG_LIMIT = math.floor(math.log(sys.float_info.max)) - 1
 
 
-def predict_income(households: DataFrame, may_train: Column, crowded: CrowdedKeys) -> DataFrame:
+def predict_income(
+    households: DataFrame, may_train: Column, crowded: CrowdedKeys | None = None
+) -> DataFrame:
     """Add `predicted_inc`, learnt from the positive incomes of the rows where `may_train` holds.
 
     Log income is the overall mean plus effects of workers, size and block group, each fitted
@@ -41,7 +43,7 @@ def predict_income(households: DataFrame, may_train: Column, crowded: CrowdedKey
         if key in classes:
             effects = F.broadcast(effects)
         groups = _shift(skew_join(groups, effects, key, "left"), "residual", -F.col("size"))
-        salts = {} if key in classes else crowded
+        salts = None if key in classes else crowded
         rows = _shift(salted_join(rows, effects, key, salts, "left"), "log_income", F.lit(1))
 
     log_income = F.col("log_income")

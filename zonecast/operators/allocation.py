@@ -46,7 +46,7 @@ def fragments(
 ) -> DataFrame:
     """One row per household and piece of its block, with the piece's `area_fct`."""
     pieces = packed_pieces(crosswalk, zone_from)
-    return unpack_pieces(salted_join(scored, pieces, "block_id", crowded or {}))
+    return unpack_pieces(salted_join(scored, pieces, "block_id", crowded))
 
 
 def weigh(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -58,7 +58,11 @@ def crowded_keys(rows: DataFrame, key: Column | str, weight: Column | int = 1) -
 
 
 def salted_join(
-    households: DataFrame, dimension: DataFrame, key: str, crowded: CrowdedKeys, how: str = "inner"
+    households: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    crowded: CrowdedKeys | None,
+    how: str = "inner",
 ) -> DataFrame:
     """A `skew_join` that also deals the households of `crowded` keys out over many tasks.
 
