@@ -69,6 +69,11 @@ def test_a_dominant_source_is_cut_and_a_tiny_one_ends_nothing(spark):
     assert found == in_order(mix_sources(documents(spark, rows, partitions=7), block_size=1))
 
 
+def test_a_long_tail_of_sources_cuts_no_ordinary_one(spark):
+    rows = [(n, "text", "en", f"s{n % 10}" if n < 500 else f"tail{n}") for n in range(1000)]
+    assert all(row["selected"] for row in in_order(mix_sources(documents(spark, rows))))
+
+
 def test_blocks_can_be_measured_in_characters(spark):
     rows = [(n, "x" * (n % 30), "en", "ab"[n % 2]) for n in range(200)] + [(200, None, "en", "a")]
     mixed = mix_sources(documents(spark, rows), {"a": 1, "b": 1}, 100, size=F.col("n_chars"))

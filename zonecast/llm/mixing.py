@@ -26,6 +26,8 @@ from zonecast.session import shuffle_partitions
 # Weights are rounded to this many shares, or as many more as there are sources.
 PERIOD = 1 << 16
 MAX_SOURCES = PERIOD
+# Beside a long tail of tiny sources, every ordinary one would otherwise count as dominant.
+LEAST_DOMINANT_SHARE = 0.1
 
 
 def mix_sources(
@@ -45,8 +47,8 @@ def mix_sources(
     within the first `slots` slots. By default these end where a source first runs out; a source
     that runs out earlier leaves its slots empty. Nothing is repeated, and no row is dropped.
 
-    Without `weights`, a source weighs as much as it has blocks, but no more than `dominance`
-    times the mean source, and the mixture is as long as these weights together.
+    Without `weights`, a source weighs as much as it has blocks, up to `dominance` times the mean
+    source or a tenth of the corpus, whichever is more, and so many of its blocks are selected.
 
     A null `source` is the source "". A source without a positive weight has null slots and is
     not selected. Equal deadlines go to the source whose name sorts first. Repeated rows take
@@ -64,10 +66,12 @@ def mix_sources(
 
     totals = pieces if weights is None else pieces.where(F.col("source").isin(list(weights)))
     blocks = _blocks_by_source(totals, block_size)
+    most = math.inf
     if weights is None:
-        most = math.ceil(dominance * sum(blocks.values()) / max(len(blocks), 1))
+        whole = sum(blocks.values())
+        most = math.ceil(max(dominance * whole / max(len(blocks), 1), LEAST_DOMINANT_SHARE * whole))
         weights = {name: min(count, most) for name, count in blocks.items()}
-        slots = sum(weights.values()) if slots is None else slots
+        slots = math.inf if slots is None else slots
     schedule = Schedule(weights)
     if slots is None:
         slots = schedule.first_gap(blocks)
@@ -95,7 +99,7 @@ def mix_sources(
             "deadline": _quotient((block + 1) * period + share - 1, share),
             "slot": slot,
             "block_offset": F.col(start) % block_size,
-            "selected": holds(slot < slots),
+            "selected": holds((slot < slots) & (block < most)),
         }
     ).drop(start, turn, step)
 
