@@ -61,11 +61,13 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = 400, batches: int
     index = SuffixIndex(docs.sparkSession, min_length)
     for batch in range(batches):
         index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-    return index.remove_repeats(docs)
+    cleaned = index.remove_repeats(docs)
+    index.clear()
+    return cleaned
 
 
 class SuffixIndex:
-    """An index that grows batch by batch. Its tables last as long as the application."""
+    """An index that grows batch by batch. Its tables last as long as the application at most."""
 
     def __init__(self, spark: SparkSession, min_length: int = 400):
         if min_length < 1:
@@ -152,6 +154,11 @@ class SuffixIndex:
         found = look_up(docs, repeats, {"digest": digest("text")}, name)
         return found.withColumns(results).drop(name)
 
+    def clear(self) -> None:
+        """Forget all batches and free their space. Results obtained so far stay valid."""
+        self._space.release(*(level.suffixes for level in self.levels), *self._matches)
+        self.levels, self._texts, self._matches = [], [], []
+
     def _sorted(self, suffixes: DataFrame) -> DataFrame:
         return self._space.store_sorted(suffixes, "suffix", self._buckets)
 
