@@ -20,10 +20,20 @@ from zonecast.sources.files import delete_at_exit, qualified, write_bytes
 from zonecast.sources.scratch import fresh_folder
 
 BLOCK_BYTES = 1 << 18
+# A worker holds several copies of a batch, so Spark's 64 MB of text at a time is too much.
+BATCH_BYTES = 4 << 20
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the session's tasks, and limit their batches unless it has a limit."""
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, BATCH_BYTES)
+    _ship_library(spark)
 
 
 @functools.cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make zonecast importable in the session's tasks, wherever the application was started."""
     package = Path(zonecast.__file__).parent
     if not package.is_dir():
@@ -42,7 +52,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields one list or array per column of `schema`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +81,7 @@ def column_function(
     spark: SparkSession, work: Callable[..., Sequence], kind: str
 ) -> Callable[..., Column]:
     """A column function that hands `work` Arrow arrays and expects one value per row."""
-    ship_library(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     def run(*columns: pa.Array) -> pa.Array:
