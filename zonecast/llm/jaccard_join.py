@@ -103,9 +103,9 @@ class SelfJoin:
         roots = connected_components(self._spanning_links(self._open(tried, within=True)), space)
 
         remaining = self._group_pairs(roots).join(tried, ["group", "other"], "left_anti")
-        more = space.store(self._spanning_links(self._open(remaining, within=False)))
-        if not more.isEmpty():
-            roots = _merged(roots, more, space)
+        opened = self._open(self._with_known_roots(remaining, roots), within=False)
+        above = connected_components(self._spanning_links(opened), space)
+        roots = _relabel(roots, "root", above).unionByName(above)
 
         sets = _relabel(self._sets.select("set", "key", "size", "first"), "set", roots)
         leaders = sets.groupBy("set").agg(F.min("first").alias("leader"))
@@ -238,10 +238,21 @@ class SelfJoin:
             skew_join(meetings, index.select("token", "met", "other"), ["token", "met"])
         )
 
+    def _with_known_roots(self, pairs: DataFrame, roots: DataFrame) -> DataFrame:
+        """Add `known`: the rows of `roots` for the members of both groups of each pair."""
+        members = self.groups.select("group", F.explode("members.set").alias("node"))
+        rooted = members.join(roots, "node").groupBy("group")
+        listed = rooted.agg(F.collect_list(F.struct("node", "root")))
+        for end in ("group", "other"):
+            pairs = skew_join(pairs, listed.toDF(end, f"of_{end}"), end, "left")
+        known = F.flatten(F.array_compact(F.array("of_group", "of_other")))
+        return pairs.select("group", "other", known.alias("known"))
+
     def _open(self, pairs: DataFrame, within: bool) -> DataFrame:
         """The `queries` of each pair whose bound qualifies, beside the other group's `members`.
 
-        With `within`, every group is opened for its own members as well.
+        Further columns of `pairs` are kept. With `within`, every group is opened for its own
+        members as well.
         """
 
         def qualifies(query: Column) -> Column:
@@ -251,25 +262,32 @@ class SelfJoin:
         members, unions = (self.groups.select("group", name) for name in ("members", "union"))
         bounded = skew_join(skew_join(pairs, unions, {"other": "group"}), members, "group")
         passed = F.explode(F.array(F.filter("members", qualifies))).alias("queries")
-        queries = bounded.select("other", passed).where(F.size("queries") > 0)
+        further = pairs.columns[2:]
+        queries = bounded.select("other", *further, passed).where(F.size("queries") > 0)
         opened = skew_join(queries, members, {"other": "group"})
-        opened = opened.select("queries", "members", F.lit(False).alias("within"))
+        opened = opened.select("queries", "members", F.lit(False).alias("within"), *further)
         if not within:
             return opened
         several = self.groups.where(F.size("members") > 1)
         return opened.union(several.select("members", "members", F.lit(True)))
 
     def _spanning_links(self, opened: DataFrame) -> DataFrame:
-        """At most one link per set and opening, which connect whatever all its links would."""
+        """A few links per opening that connect whatever all its links would.
+
+        A set with a `known` root is replaced by it, so what is connected already gives no link.
+        """
         similarity = self._similarity
 
         def span(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for batch in batches:
-                stars = [
-                    _stars(queries.field("set").to_numpy(), members.field("set").to_numpy(), linked)
-                    for queries, members, _, linked in _compared([batch], similarity)
-                ]
-                yield list(np.concatenate(stars, axis=1))
+                links = set()
+                for row, (queries, members, _, linked) in enumerate(_compared([batch], similarity)):
+                    if linked.any():
+                        roots = _known_roots(batch, row)
+                        sets = (side.field("set").to_pylist() for side in (queries, members))
+                        left, right = ([roots.get(s, s) for s in side] for side in sets)
+                        links.update(_stars(left, right, linked))
+                yield list(zip(*sorted(links)))
 
         return map_partitions(opened, span, "node long, root long")
 
@@ -312,10 +330,10 @@ def _relabel(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     return known.withColumn(name, F.coalesce("label", name)).drop("label")
 
 
-def _merged(roots: DataFrame, links: DataFrame, space: Workspace) -> DataFrame:
-    """The components that further links make of those in `roots`."""
-    above = connected_components(_relabel(_relabel(links, "node", roots), "root", roots), space)
-    return space.store(_relabel(roots, "root", above).unionByName(above))
+def _known_roots(batch: pa.RecordBatch, row: int) -> dict[int, int]:
+    if "known" not in batch.column_names:
+        return {}
+    return dict(zip(*(field.to_pylist() for field in batch["known"][row].values.flatten())))
 
 
 def _token_arrays(members: pa.StructArray) -> list[np.ndarray]:
@@ -337,18 +355,19 @@ def _prefixes(
 
 def _compared(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
     for batch in batches:
-        for queries, members, within in zip(*batch.columns):
+        for queries, members, within in zip(batch["queries"], batch["members"], batch["within"]):
             linked = similarity.links(_token_arrays(queries.values), _token_arrays(members.values))
             yield queries.values, members.values, within.as_py(), linked
 
 
-def _stars(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """Two rows: the nodes of a small bipartite graph, and the least node that each can reach."""
+def _stars(left: list[int], right: list[int], linked: np.ndarray) -> set[tuple[int, int]]:
+    """Link the nodes of a small bipartite graph to the least other node that each can reach."""
     far = np.iinfo(np.int64).max
-    low_left, low_right = left, right
+    low_left, low_right = np.array(left), np.array(right)
     while True:
         low_right = np.minimum(low_right, np.where(linked, low_left[:, None], far).min(axis=0))
         lower = np.minimum(low_left, np.where(linked, low_right, far).min(axis=1))
         if np.array_equal(lower, low_left):
-            return np.array([np.concatenate([left, right]), np.concatenate([lower, low_right])])
+            reached = zip(left + right, lower.tolist() + low_right.tolist())
+            return {(node, least) for node, least in reached if node != least}
         low_left = lower
