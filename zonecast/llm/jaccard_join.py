@@ -81,9 +81,13 @@ class SelfJoin:
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self._similarity = similarity
         self._space = space = Workspace(docs.sparkSession)
-        self._texts = space.store(self._describe(docs))
-        self._sets = space.store(self._distinct_sets())
-        candidates = space.store(self._with_possible_partner())
+        texts = space.store(self._describe(docs))
+        sets = space.store(_distinct_sets(texts))
+        candidates = space.store(_with_possible_partner(sets))
+        # Only the screen needs the prefixes, which are most of both tables.
+        self._texts = space.store(texts.select("digest", "key"))
+        self._sets = space.store(sets.drop("prefix"))
+        space.release(texts, sets)
         members = space.store(self._tokens(fetch_texts(docs, candidates)))
         self.groups = space.store(_grouped(members))
         space.release(candidates, members)
@@ -151,30 +155,6 @@ class SelfJoin:
         described = map_texts(rows, describe, f"doc_id {rows.dtypes[0][1]}, {schema}")
         return described.where(F.col("size") > 0)
 
-    def _distinct_sets(self) -> DataFrame:
-        """Number the sets. Sorting first gives a retried task the same numbers."""
-        sets = self._texts.groupBy("key", "size", "needed").agg(
-            F.min(_seniority(F.col("doc_id"), F.col("digest"))).alias("first"),
-            F.count("*").alias("rows"),
-            F.first("prefix").alias("prefix"),
-        )
-        return sets.sortWithinPartitions("key").withColumn("set", F.monotonically_increasing_id())
-
-    def _with_possible_partner(self) -> DataFrame:
-        """Count each set's unshared tokens, so that a common token is never joined with."""
-        unshared = (
-            self._sets.select("set", F.explode("prefix").alias("token"))
-            .groupBy("token")
-            .agg(F.count("*").alias("sets"), F.min("set").alias("set"))
-            .where(F.col("sets") == 1)
-            .groupBy("set")
-            .count()
-        )
-        spare = (F.size("prefix") - F.col("needed")).alias("spare")
-        sets = self._sets.select("set", "rows", "first.digest", spare)
-        possible = sets.join(unshared, "set", "left").where(or_zero("count") <= F.col("spare"))
-        return possible.select("set", "rows", "digest")
-
     def _tokens(self, texts: DataFrame) -> DataFrame:
         similarity = self._similarity
 
@@ -299,6 +279,32 @@ def _seniority(doc_id: Column, text_digest: Column) -> Column:
     )
 
 
+def _distinct_sets(texts: DataFrame) -> DataFrame:
+    """Number the sets. Sorting first gives a retried task the same numbers."""
+    sets = texts.groupBy("key", "size", "needed").agg(
+        F.min(_seniority(F.col("doc_id"), F.col("digest"))).alias("first"),
+        F.count("*").alias("rows"),
+        F.first("prefix").alias("prefix"),
+    )
+    return sets.sortWithinPartitions("key").withColumn("set", F.monotonically_increasing_id())
+
+
+def _with_possible_partner(sets: DataFrame) -> DataFrame:
+    """Count each set's unshared tokens, so that a common token is never joined with."""
+    unshared = (
+        sets.select("set", F.explode("prefix").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("sets"), F.min("set").alias("set"))
+        .where(F.col("sets") == 1)
+        .groupBy("set")
+        .count()
+    )
+    spare = (F.size("prefix") - F.col("needed")).alias("spare")
+    narrow = sets.select("set", "rows", "first.digest", spare)
+    possible = narrow.join(unshared, "set", "left").where(or_zero("count") <= F.col("spare"))
+    return possible.select("set", "rows", "digest")
+
+
 def _grouped(members: DataFrame) -> DataFrame:
     """Group sets of equal min-hash and like size, and deal a large family out over many groups."""
     parts = F.ceil(F.greatest(F.count("*") / GROUP_SETS, F.sum("size") / GROUP_TOKENS))
