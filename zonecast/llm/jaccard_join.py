@@ -5,7 +5,8 @@
 2. The other sets are partitioned into small groups of similar ones, and each group is stored
    with the union of its tokens: a row of the matrix.
 3. The matrix's columns tell how rare each token is. Similar sets share one of their rarest
-   tokens, so a query meets only the groups that such a token leads to.
+   tokens, so a query meets only the groups that such a token leads to, and only if enough
+   tokens follow it on both sides.
 4. A query's overlap with a group's union bounds its overlap with every member. Only groups for
    which that bound reaches the threshold are opened and compared member by member.
 
@@ -96,12 +97,13 @@ class SelfJoin:
     def classes(self) -> DataFrame:
         """Per `digest` of a text with words: its set's `key` and `size`, and its class's `leader`.
 
-        A first search pairs each group with just the first group of each token. That connects
-        a family of near copies in linear work. The second search is complete, but need not look
-        at sets that are connected already.
+        A first search pairs each group with just one hub per token, the group whose set has the
+        most room for partners. That connects a family of near copies in linear work. The second
+        search is complete, but need not look at sets that are connected already.
         """
         space = self._space
-        hubs = self._prefixes.groupBy("token").agg(F.min("group").alias("other"))
+        roomiest = F.min(F.struct(F.col("size") - F.col("reach"), "group"))["group"]
+        hubs = self._prefixes.groupBy("token").agg(roomiest.alias("other"))
         spokes = skew_join(self._prefixes.select("token", "group").distinct(), hubs, "token")
         tried = space.store(_unordered(spokes))
         roots = connected_components(self._spanning_links(self._open(tried, within=True)), space)
@@ -186,7 +188,7 @@ class SelfJoin:
         return map_partitions(
             shared.join(self.groups.select("group", "members"), "group"),
             prefixes,
-            "token long, group long, set long, size int, indexed boolean",
+            "token long, group long, set long, size long, reach long",
         )
 
     def _group_pairs(self, roots: DataFrame | None) -> DataFrame:
@@ -200,23 +202,18 @@ class SelfJoin:
             clan = F.coalesce("root", clan)
         entries = self._space.store(
             entries.groupBy("token", clan.alias("clan"), "group").agg(
-                F.max("indexed").alias("indexed"),
-                F.min("size").cast("long").alias("least"),
-                F.max("size").cast("long").alias("most"),
+                F.min("size").alias("size"), F.max("reach").alias("reach")
             )
         )
-        index = entries.where("indexed").withColumnsRenamed({"clan": "met", "group": "other"})
+        # The smaller of two similar sets reaches at least its own size.
+        index = entries.where("reach >= size").toDF("token", "met", "other", "least", "most")
         clans = index.groupBy("token", "met").agg(
-            F.min("least").alias("met_least"), F.max("most").alias("met_most")
-        )
-        meetings = skew_join(entries, clans, "token").where(
-            (F.col("clan") != F.col("met"))
-            & (F.col("met_least") <= F.col("most"))
-            & (100 * F.col("met_most") >= self._similarity.percent * F.col("least"))
-        )
-        return _unordered(
-            skew_join(meetings, index.select("token", "met", "other"), ["token", "met"])
+            F.min("least").alias("least"), F.max("most").alias("most")
         )
+        in_reach = "least <= reach AND size <= most"
+        meetings = skew_join(entries, clans, "token").where("clan != met").where(in_reach)
+        pairs = skew_join(meetings.drop("least", "most"), index, ["token", "met"])
+        return _unordered(pairs.where(in_reach))
 
     def _with_known_roots(self, pairs: DataFrame, roots: DataFrame) -> DataFrame:
         """Add `known`: the rows of `roots` for the members of both groups of each pair."""
@@ -354,9 +351,9 @@ def _prefixes(
         size, places = len(tokens), np.searchsorted(known[:-1], tokens)
         spread = np.where(known[places] == tokens, counts[places], 1)
         rarest = np.argsort(spread, kind="stable")[: similarity.probe_length(size)]
-        own, indexed = int((spread == 1).sum()), similarity.index_length(size)
+        own = int((spread == 1).sum())
         for rank, token in enumerate(tokens[rarest[own:]].tolist(), own):
-            yield token, group, number, size, rank < indexed
+            yield token, group, number, size, similarity.reach(size, rank)
 
 
 def _compared(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:

@@ -63,9 +63,9 @@ class Similarity:
         """How many of a set's first tokens hold the first that it shares with a similar one."""
         return size - self.least_overlap(size) + 1
 
-    def index_length(self, size: int) -> int:
-        """The same for similar sets that are no smaller."""
-        return size + (-2 * self.percent * size // (100 + self.percent)) + 1
+    def reach(self, size: int, rank: int) -> int:
+        """The largest set that can be similar if it shares none of the first `rank` tokens."""
+        return (size - rank) * (100 + self.percent) // self.percent - size
 
     def screen(self, size: int) -> tuple[int, int]:
         """A longer prefix, and how many of its tokens are in that of any similar set too."""
