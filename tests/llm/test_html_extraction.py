@@ -68,6 +68,25 @@ def test_a_layout_class_does_not_hide_the_main_element():
     assert main_text(page) == FIRST
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<table><tr><td class=sidebar><font size=1>Links<td>",
+        "<table><tr class=menu><td><b><i>Links<tr><td>",
+        "<table><thead class=menu><tr><th>Links<tbody><tr><td>",
+        "<ul><li><a href=/>Home<li>",
+        "<dl><dt class=ad><span>Buy now<dd>",
+    ],
+)
+def test_an_unclosed_cell_or_item_ends_with_all_that_is_open_in_it(opening):
+    assert main_text(f"{opening}<p>{FIRST}<p>{SECOND}") == f"{FIRST}\n{SECOND}"
+
+
+def test_a_nested_table_does_not_end_the_cell_around_it():
+    sidebar = f"<td class=sidebar><b><table><tr><td>{TALK}<td>{TALK}</table>"
+    assert main_text(f"<table><tr>{sidebar}<td>{FIRST}") == FIRST
+
+
 def test_a_form_around_the_whole_page_is_no_form():
     assert main_text(f"<form>{LINKS}<p>{FIRST}</p></form>") == FIRST
 

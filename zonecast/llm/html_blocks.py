@@ -19,16 +19,18 @@ CONTAINER_TAGS = frozenset("article div main section td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is neither markup nor shown as text.
 RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split()
-# Elements that a sibling of the listed kinds ends without an end tag.
+# Blocks that a sibling of the listed kinds ends without an end tag.
 ENDED_BY = {
     "p": BLOCK_TAGS,
     "li": {"li"},
     "dd": {"dd", "dt"},
     "dt": {"dd", "dt"},
-    "td": {"td", "th", "tr"},
-    "th": {"td", "th", "tr"},
-    "tr": {"tr"},
-    "a": {"a"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"},
+    "th": {"td", "th", "tr", "tbody", "tfoot"},
+    "tr": {"tr", "tbody", "tfoot"},
+    "thead": {"tbody", "tfoot"},
+    "tbody": {"tbody", "tfoot"},
+    "tfoot": {"tbody"},
 }
 
 # Elements, roles and words in a class or id by which authors mark what surrounds the article.
@@ -88,9 +90,10 @@ class Page(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with the marks that it has or inherits."""
+    """An open element, with the marks that it has or inherits and the tag of its `block`."""
 
     tag: str = ""
+    block: str = ""
     link: bool = False
     heading: int = 0
     container: int = 0
@@ -137,10 +140,10 @@ class _BlockReader:
         if tag == "br":
             self.read(" ")
             self._after_break = True
-        if tag in BLOCK_TAGS:
-            self.close("p")
-        while tag in ENDED_BY.get(self._stack[-1].tag, ()):
-            self.close(self._stack[-1].tag)
+        if tag == self._stack[-1].tag == "a":
+            self.close("a")
+        while tag in ENDED_BY.get(self._stack[-1].block, ()):
+            self.close(self._stack[-1].block)
         if tag not in VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
             element = _element(tag, attributes, self._stack[-1])
             if tag in CONTAINER_TAGS:
@@ -201,6 +204,7 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     )
     return _Element(
         tag,
+        block=tag if tag in BLOCK_TAGS else parent.block,
         link=parent.link or tag == "a" and "href" in values,
         heading=int(tag[1]) if tag in HEADINGS else parent.heading,
         container=parent.container,
