@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.errors import SettingsError
 from zonecast.llm.quality_views import CONTENT_SIZE, METADATA_SIZE, views
 from zonecast.llm.support.expressions import WORD, or_empty, private_name
 from zonecast.llm.support.tables import Workspace
@@ -43,6 +44,14 @@ class CoTraining:
     pseudo_weight: float = 0.25
     max_labelled: int = 10_000
 
+    def __post_init__(self):
+        if not (self.rounds >= 0 and self.pseudo_weight >= 0):
+            raise SettingsError("rounds and pseudo_weight must not be negative")
+        if not 0.5 < self.confidence <= 1:
+            raise SettingsError("confidence must be above 0.5 and 1 at most")
+        if self.max_labelled < 1:
+            raise SettingsError("max_labelled must be positive")
+
 
 class View(NamedTuple):
     """The classifier of one view: weights of its columns, and the line that calibrates them."""

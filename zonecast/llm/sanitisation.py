@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.errors import SettingsError
 from zonecast.llm.personal_data import KINDS, entity_mentions, located, rewritten
 from zonecast.llm.support.expressions import (
     digest,
@@ -45,6 +46,12 @@ class Policy:
     context: int = 100
     least_support: int = 2
 
+    def __post_init__(self):
+        if self.context < 1 or self.least_support < 1:
+            raise SettingsError("context and least_support must be positive")
+        if not self.generalise_from <= self.remove_from:
+            raise SettingsError("generalise_from must be a number no greater than remove_from")
+
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add the `spans` to hide, as `kind`, `start` and `end`, and the `sanitised` text.
