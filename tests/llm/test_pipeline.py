@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
+import re
 from functools import partial
 
 import pytest
@@ -35,7 +36,12 @@ def test_every_decision_reaches_the_tokens(spark, folder):
     decoded = BytePairCodec(spark).decode(tokens).collect()
     texts = {row.doc_id: row.decoded.decode() for row in decoded}
     assert len(texts) == tokens.count()
-    assert texts.pop(500) == f"{prose(500, 150)} [EMAIL]"
+    # Among 281 documents, a word discloses the address enough only if no other has it.
+    common = {word for n in range(280) for word in re.findall(r"\w+", prose(n, 150))}
+    own = prose(500, 150)
+    near = len(own) + 1 - 100
+    hidden = re.sub(r"\w+", lambda m: m[0] if m[0] in common or m.start() < near else "[TERM]", own)
+    assert texts.pop(500) == f"{hidden} [EMAIL]"
     assert all(text == prose(doc_id, 150) for doc_id, text in texts.items())
     # 71 blocks of 4 over 11 sources: the big one is cut from 50 blocks to ceil(3 * 71 / 11).
     assert sorted(texts)[:80] == list(range(80)) and len(texts) == 80 + 4 * 20

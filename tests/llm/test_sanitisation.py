@@ -63,6 +63,7 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
     # The address is in 3 of 400 documents, so its information is ln(400 / 3) = 4.89. Quill is
     # nowhere else (disclosure 1), Marrow in one more (0.94), and "write" in 393 (0.004).
+    # A single text leaves doubt: "of" and "once" have p = 1/2 (0.86), copied words 3/4 (0.94).
     texts = [
         "😀 write Quill of Marrow: kim@example.org",
         "Marrow, Quill <Kim@Example.org> write" + " ." * 200 + " Quill",
@@ -76,16 +77,26 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch):
     ]
     found = in_order(sanitise(documents(spark, enumerate(texts))))
     assert [row["sanitised"] for row in found] == [
-        "😀 write  of [NAME]: [EMAIL]",
+        "😀 write  [TERM] [NAME]: [EMAIL]",
         "[NAME],  <[EMAIL]> write" + " ." * 200 + " ",
-        "\ufeff[EMAIL] once  [NAME]",
+        "\ufeff[EMAIL] [TERM]  [NAME]",
         texts[3],
-        *["Copied name [EMAIL]"] * 3,
+        *["[NAME] [TERM] [EMAIL]"] * 3,
         *texts[7:9],
         "[EMAIL]",
         *texts[10:],
     ]
-    assert spans_of(found[0]) == [("identifier", 8, 13), ("hint", 17, 23), ("email", 25, 40)]
+    terms = [("identifier", 8, 13), ("hint", 14, 16), ("hint", 17, 23)]
+    assert spans_of(found[0]) == [*terms, ("email", 25, 40)]
+
+
+def test_an_entity_in_a_single_text_has_its_terms_scored(spark):
+    # Quill has p = 1/2 and disclosure 1 - ln 2 / ln 400 = 0.88, Marrow 100/101 and 0.99.
+    texts = ["write Quill 4111111111111111", *["write Marrow bo@example.org"] * 100]
+    texts += ["write"] * 299
+    found = in_order(sanitise(documents(spark, enumerate(texts))))
+    expected = ["write [NAME] [CARD]", *["write  [EMAIL]"] * 100, *texts[101:]]
+    assert [row["sanitised"] for row in found] == expected
 
 
 def test_job(job_rows, prepared):

@@ -36,9 +36,10 @@ class Policy:
     """When a term discloses too much.
 
     From `generalise_from` on it is replaced by its class, and from `remove_from` on it is
-    removed. It is near an entity within `context` characters. One meeting proves nothing, since
-    every word that occurs once would identify its neighbour, so the two must meet in
-    `least_support` different texts.
+    removed. It is near an entity within `context` characters. One meeting may be chance, so if
+    the two meet in fewer than `least_support` different texts, each missing one counts as a
+    document that has the term without the entity. A word that occurs once then has
+    p(e | t) = 1/2, which generalises it in a corpus of 102 documents or more.
     """
 
     generalise_from: float = 0.85
@@ -63,10 +64,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     space = Workspace(docs.sparkSession)
     texts = space.store(_texts_with_entities(docs))
-    mentions = space.store(_recurring_mentions(texts, policy))
-    terms = space.store(_terms(texts.join(mentions, "digest", "left_semi")))
+    mentions = space.store(_counted_mentions(texts))
+    terms = space.store(_terms(texts))
     meetings = space.store(_meetings(mentions, terms, policy))
-    risky = _disclosure(meetings, docs).where(F.col("disclosure") >= policy.generalise_from)
+    risky = _disclosure(meetings, docs, policy).where(F.col("disclosure") >= policy.generalise_from)
 
     spans = _entity_spans(texts).unionByName(_term_spans(terms, risky, mentions, policy))
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "replacement")))
@@ -99,16 +100,15 @@ def _texts_with_entities(docs: DataFrame) -> DataFrame:
     )
 
 
-def _recurring_mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The mentions of entities that are in enough texts to meet a term often enough."""
+def _counted_mentions(texts: DataFrame) -> DataFrame:
+    """Every mention, with the number of documents that have its entity."""
     mentions = texts.select("digest", "copies", F.inline("mentions"))
     entities = (
         texts.select("copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
         .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("support"))
-        .where(F.col("support") >= policy.least_support)
+        .agg(F.sum("copies").alias("with_entity"))
     )
-    return skew_join(mentions, entities.drop("support"), "entity")
+    return skew_join(mentions, entities, "entity")
 
 
 def _terms(texts: DataFrame) -> DataFrame:
@@ -146,18 +146,18 @@ def _meetings(mentions: DataFrame, terms: DataFrame, policy: Policy) -> DataFram
         .distinct()
         .groupBy("entity", "with_entity", "term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
-        .where(F.col("support") >= policy.least_support)
     )
 
 
-def _disclosure(meetings: DataFrame, docs: DataFrame) -> DataFrame:
+def _disclosure(meetings: DataFrame, docs: DataFrame, policy: Policy) -> DataFrame:
     """How much each term discloses of each entity that it meets, by its use in all documents."""
     uses = docs.select(F.explode(F.array_distinct(matches(or_empty("text"), TERM))).alias("term"))
     if is_small(meetings, 32 + F.octet_length("term")):
         uses = uses.join(F.broadcast(meetings.select("term")), "term", "left_semi")
     counted = skew_join(meetings, uses.groupBy("term").agg(F.count("*").alias("with_term")), "term")
     information = F.log(docs.count() / F.col("with_entity"))
-    mutual = F.log(F.col("with_both") / F.col("with_term")) + information
+    doubt = F.greatest(policy.least_support - F.col("support"), F.lit(0))
+    mutual = F.log(F.col("with_both") / (F.col("with_term") + doubt)) + information
     return counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
 
 
