@@ -38,9 +38,7 @@ def test_every_decision_reaches_the_tokens(spark, folder):
     assert len(texts) == tokens.count()
     # Among 281 documents, a word discloses the address enough only if no other has it.
     common = {word for n in range(280) for word in re.findall(r"\w+", prose(n, 150))}
-    own = prose(500, 150)
-    near = len(own) + 1 - 100
-    hidden = re.sub(r"\w+", lambda m: m[0] if m[0] in common or m.start() < near else "[TERM]", own)
+    hidden = re.sub(r"\w+", lambda m: m[0] if m[0] in common else "[TERM]", prose(500, 150))
     assert texts.pop(500) == f"{hidden} [EMAIL]"
     assert all(text == prose(doc_id, 150) for doc_id, text in texts.items())
     # 71 blocks of 4 over 11 sources: the big one is cut from 50 blocks to ceil(3 * 71 / 11).

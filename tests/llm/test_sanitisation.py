@@ -99,6 +99,23 @@ def test_an_entity_in_a_single_text_has_its_terms_scored(spark):
     assert [row["sanitised"] for row in found] == expected
 
 
+def test_a_term_meets_an_entity_anywhere_in_a_document(spark):
+    gap = " write" * 50
+    texts = [f"Quill{gap} kim@example.org", f"Quill{gap} write kim@example.org"]
+    texts += ["Marrow bo@example.org 10.0.0.1", f"Marrow{gap} bo@example.org 10.0.0.1"]
+    texts += ["Quill@example.org", "Tansy4111111111111111", *["write"] * 394]
+    found = in_order(sanitise(documents(spark, enumerate(texts))))
+    assert [row["sanitised"] for row in found] == [
+        f"{gap} [EMAIL]",
+        f"{gap} write [EMAIL]",
+        " [EMAIL] [IP]",
+        f"{gap} [EMAIL] [IP]",
+        "[EMAIL]",
+        "[NAME][CARD]",
+        *texts[6:],
+    ]
+
+
 def test_job(job_rows, prepared):
     names = [f"n_{kind}" for kind in PATTERNS]
     found = by_id(job_rows("personal_data"), *names, "base_sha256", "spans")

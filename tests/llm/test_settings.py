@@ -10,7 +10,6 @@ from zonecast.llm.sanitisation import Policy
 @pytest.mark.parametrize(
     ("settings", "name", "value"),
     [
-        (Policy, "context", 0),
         (Policy, "least_support", 0),
         (Policy, "generalise_from", float("nan")),
         (Policy, "remove_from", 0.5),

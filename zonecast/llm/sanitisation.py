@@ -6,8 +6,8 @@ much a term t reveals of a protected entity e:
     disclosure = PMI(e; t) / IC(e) = log(p(e | t) / p(e)) / -log p(e)
 
 That is 0 for a term that says nothing about the entity and 1 for a term that identifies it.
-Probabilities are shares of all documents, and p(e | t) is the share of those with t in which
-it stands near e.
+Probabilities are shares of all documents, and p(e | t) is the share of those with t that also
+have e, however far apart. What stands inside an entity is not a term.
 """
 
 from dataclasses import dataclass
@@ -25,7 +25,7 @@ from zonecast.llm.support.expressions import (
     private_name,
     with_fields,
 )
-from zonecast.llm.support.tables import Workspace, broadcast_if_small, is_small, look_up
+from zonecast.llm.support.tables import Workspace, broadcast_if_small, look_up
 from zonecast.operators.joins import skew_join
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -36,20 +36,19 @@ class Policy:
     """When a term discloses too much.
 
     From `generalise_from` on it is replaced by its class, and from `remove_from` on it is
-    removed. It is near an entity within `context` characters. One meeting may be chance, so if
-    the two meet in fewer than `least_support` different texts, each missing one counts as a
-    document that has the term without the entity. A word that occurs once then has
-    p(e | t) = 1/2, which generalises it in a corpus of 102 documents or more.
+    removed. One meeting may be chance, so if a term and an entity share fewer than
+    `least_support` different texts, each missing one counts as a document that has the term
+    without the entity. A word that occurs once then has p(e | t) = 1/2, which generalises it in
+    a corpus of 102 documents or more.
     """
 
     generalise_from: float = 0.85
     remove_from: float = 0.97
-    context: int = 100
     least_support: int = 2
 
     def __post_init__(self):
-        if self.context < 1 or self.least_support < 1:
-            raise SettingsError("context and least_support must be positive")
+        if self.least_support < 1:
+            raise SettingsError("least_support must be positive")
         if not self.generalise_from <= self.remove_from:
             raise SettingsError("generalise_from must be a number no greater than remove_from")
 
@@ -64,15 +63,18 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     space = Workspace(docs.sparkSession)
     texts = space.store(_texts_with_entities(docs))
-    mentions = space.store(_counted_mentions(texts))
+    entities = space.store(_entities(texts))
     terms = space.store(_terms(texts))
-    meetings = space.store(_meetings(mentions, terms, policy))
-    risky = _disclosure(meetings, docs, policy).where(F.col("disclosure") >= policy.generalise_from)
+    frequencies = space.store(_frequencies(terms, texts, docs))
+    total = docs.count()
+    meetings = space.store(_meetings(entities, terms, frequencies, total, policy))
+    risky = space.store(_risky_terms(meetings, total, policy))
+    space.release(entities, terms, frequencies, meetings)
 
-    spans = _entity_spans(texts).unionByName(_term_spans(terms, risky, mentions, policy))
+    spans = _entity_spans(texts).unionByName(_term_spans(texts, risky, policy))
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "replacement")))
     findings = space.store(spans.groupBy("digest").agg(ordered.alias("spans")))
-    space.release(texts, mentions, terms, meetings)
+    space.release(texts, risky)
 
     name = private_name()
     findings = broadcast_if_small(findings, 48 + 96 * F.size("spans"))
@@ -100,65 +102,83 @@ def _texts_with_entities(docs: DataFrame) -> DataFrame:
     )
 
 
-def _counted_mentions(texts: DataFrame) -> DataFrame:
-    """Every mention, with the number of documents that have its entity."""
-    mentions = texts.select("digest", "copies", F.inline("mentions"))
-    entities = (
-        texts.select("copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
+def _entities(texts: DataFrame) -> DataFrame:
+    """The entities of each text, and how many documents have them.
+
+    Entities in the very same texts score alike, so one stands for them all. That keeps a long
+    list of names and addresses from pairing each name with each address.
+    """
+    listed = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    held = texts.select("digest", "copies", listed)
+    places = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
+    distinct = (
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), places.alias("places"))
+        .groupBy("with_entity", "places")
+        .agg(F.min("entity").alias("entity"))
     )
-    return skew_join(mentions, entities, "entity")
+    return skew_join(held.drop("copies"), distinct.drop("places"), "entity")
 
 
-def _terms(texts: DataFrame) -> DataFrame:
-    """Every term outside the entities, with its place."""
-    blanked = rewritten(
+def _outside_entities() -> Column:
+    """The text with blanks in place of its entities."""
+    return rewritten(
         F.col("text"), F.col("mentions"), lambda _, length: F.repeat(F.lit(" "), length.cast("int"))
     )
-    found = let(blanked, lambda text: located(text, TERM))
-    return texts.select("digest", F.inline(found)).withColumnRenamed("value", "term")
 
 
-def _meetings(mentions: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
-    """In how many documents each term starts near each entity.
+def _each_term(text: Column) -> Column:
+    return F.explode(F.array_distinct(matches(text, TERM))).alias("term")
 
-    Both are joined by stretch of text, so a long list of addresses costs linear work.
-    """
 
-    def stretch(place: Column) -> Column:
-        return F.floor(place / policy.context)
+def _terms(texts: DataFrame) -> DataFrame:
+    """The different terms of each text."""
+    return texts.select("digest", "copies", _each_term(_outside_entities()))
+
 
-    low, high = F.col("start") - policy.context, F.col("end") + policy.context
-    around = mentions.select(
-        "digest",
-        "copies",
-        "entity",
-        "with_entity",
-        low.alias("low"),
-        high.alias("high"),
-        F.explode(F.sequence(stretch(low), stretch(high))).alias("stretch"),
-    )
-    return (
-        around.join(terms.withColumn("stretch", stretch(F.col("start"))), ["digest", "stretch"])
-        .where(F.col("start").between(F.col("low"), F.col("high")))
-        .select("digest", "copies", "entity", "with_entity", "term")
-        .distinct()
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
+def _frequencies(terms: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """How many documents have each term outside their entities.
+
+    All are counted as they stand and `texts` are then corrected, to search for entities only once.
+    """
+    uses = (
+        docs.select(F.lit(1).alias("copies"), _each_term(or_empty("text")))
+        .union(texts.select(-F.col("copies"), _each_term(F.col("text"))))
+        .union(terms.select("copies", "term"))
     )
+    return uses.groupBy("term").agg(F.sum("copies").alias("with_term"))
+
 
+def _disclosure(with_both: Column, with_term: Column, total: int) -> Column:
+    """Null for an entity that all `total` documents have, of which nothing can be disclosed."""
+    information = F.log(total / F.col("with_entity"))
+    return F.try_divide(F.log(F.try_divide(with_both, with_term)) + information, information)
 
-def _disclosure(meetings: DataFrame, docs: DataFrame, policy: Policy) -> DataFrame:
-    """How much each term discloses of each entity that it meets, by its use in all documents."""
-    uses = docs.select(F.explode(F.array_distinct(matches(or_empty("text"), TERM))).alias("term"))
-    if is_small(meetings, 32 + F.octet_length("term")):
-        uses = uses.join(F.broadcast(meetings.select("term")), "term", "left_semi")
-    counted = skew_join(meetings, uses.groupBy("term").agg(F.count("*").alias("with_term")), "term")
-    information = F.log(docs.count() / F.col("with_entity"))
-    doubt = F.greatest(policy.least_support - F.col("support"), F.lit(0))
-    mutual = F.log(F.col("with_both") / (F.col("with_term") + doubt)) + information
-    return counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
+
+def _meetings(
+    entities: DataFrame, terms: DataFrame, frequencies: DataFrame, total: int, policy: Policy
+) -> DataFrame:
+    """The pairs of an entity and a term in each text.
+
+    A term is left out if it is too common to disclose the entity even by being in all its texts.
+    """
+    at_most = _disclosure(F.col("with_entity"), F.col("with_term"), total)
+    pairs = skew_join(skew_join(terms, frequencies, "term"), entities, "digest")
+    return pairs.where(at_most >= policy.generalise_from)
+
+
+def _risky_terms(meetings: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """The terms to hide in each text, with the most that they disclose of one of its entities."""
+    doubt = F.greatest(policy.least_support - F.count("*"), F.lit(0))
+    disclosure = _disclosure(F.sum("copies"), F.col("with_term") + doubt, total)
+    scores = (
+        meetings.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(disclosure.alias("disclosure"))
+        .where(F.col("disclosure") >= policy.generalise_from)
+        .select("entity", "term", "disclosure")
+    )
+    scored = skew_join(meetings, scores, ["entity", "term"])
+    return scored.groupBy("digest", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _entity_spans(texts: DataFrame) -> DataFrame:
@@ -166,15 +186,10 @@ def _entity_spans(texts: DataFrame) -> DataFrame:
     return spans.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
 
 
-def _term_spans(
-    terms: DataFrame, risky: DataFrame, mentions: DataFrame, policy: Policy
-) -> DataFrame:
-    worst = (
-        skew_join(terms, risky, "term")
-        .join(mentions.select("digest", "entity"), ["digest", "entity"], "left_semi")
-        .groupBy("digest", "start", "end", "term")
-        .agg(F.max("disclosure").alias("disclosure"))
-    )
+def _term_spans(texts: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
+    found = let(_outside_entities(), lambda text: located(text, TERM))
+    places = texts.join(risky, "digest", "left_semi").select("digest", F.inline(found))
+    worst = skew_join(places.withColumnRenamed("value", "term"), risky, ["digest", "term"])
     removed, term = F.col("disclosure") >= policy.remove_from, F.col("term")
     return worst.select(
         "digest",
