@@ -74,6 +74,20 @@ def test_a_long_tail_of_sources_cuts_no_ordinary_one(spark):
     assert all(row["selected"] for row in in_order(mix_sources(documents(spark, rows))))
 
 
+def test_a_large_corpus_keeps_to_its_unrounded_weights(spark):
+    total = 2 * PERIOD + 9001
+    source = "CASE WHEN id < 500 THEN id WHEN id % 3 = 0 THEN -9 ELSE -1 - id % 8 END"
+    docs = spark.range(total).selectExpr("id doc_id", "'' text", f"string({source}) source")
+    names = ["source", "block", "release", "slot", "deadline", "target_weight"]
+    found = mix_sources(docs, block_size=1, dominance=500).select(names).toArrow().to_pylist()
+    assert sorted(row["slot"] for row in found) == list(range(total))
+    counts = Counter(row["source"] for row in found)
+    for name, block, release, slot, deadline, weight in (row.values() for row in found):
+        assert weight == counts[name] / total
+        assert block * total // counts[name] == release <= slot
+        assert slot < deadline == -(-(block + 1) * total // counts[name])
+
+
 def test_blocks_can_be_measured_in_characters(spark):
     rows = [(n, "x" * (n % 30), "en", "ab"[n % 2]) for n in range(200)] + [(200, None, "en", "a")]
     mixed = mix_sources(documents(spark, rows), {"a": 1, "b": 1}, 100, size=F.col("n_chars"))

@@ -6,13 +6,16 @@ takes the released block with the earliest deadline. After any number of slots,
 then less than one block away from its target.
 
 Weights are whole shares of a period, after which the schedule repeats. So only one period is
-worked out, and every block finds its slot by arithmetic and a lookup.
+worked out, and every block finds its slot by arithmetic and a lookup. A period may be as long as
+the corpus, so tasks list it in stretches, whose starting states come from one walk through it.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +23,11 @@ from zonecast.errors import SettingsError
 from zonecast.functions.basics import holds, or_zero
 from zonecast.llm.support.expressions import or_empty, private_name
 from zonecast.llm.support.tables import Workspace, broadcast_if_small, look_up
+from zonecast.llm.support.tasks import map_partitions
 from zonecast.operators.relational import literal_table
 from zonecast.session import shuffle_partitions
 
-# Weights are rounded to this many shares, or as many more as there are sources.
+# A period may have this many slots, or as many as the corpus has blocks if that is more.
 PERIOD = 1 << 16
 MAX_SOURCES = PERIOD
 # Beside a long tail of tiny sources, every ordinary one would otherwise count as dominant.
@@ -49,6 +53,8 @@ def mix_sources(
 
     Without `weights`, a source weighs as much as it has blocks, up to `dominance` times the mean
     source or a tenth of the corpus, whichever is more, and so many of its blocks are selected.
+    These weights are exact at any size. Given ones are rounded to one share per block of the
+    corpus, or `PERIOD` shares if that is more, unless they fit so many as they are.
 
     A null `source` is the source "". A source without a positive weight has null slots and is
     not selected. Equal deadlines go to the source whose name sorts first. Repeated rows take
@@ -66,13 +72,12 @@ def mix_sources(
 
     totals = pieces if weights is None else pieces.where(F.col("source").isin(list(weights)))
     blocks = _blocks_by_source(totals, block_size)
-    most = math.inf
+    whole, most = sum(blocks.values()), math.inf
     if weights is None:
-        whole = sum(blocks.values())
         most = math.ceil(max(dominance * whole / max(len(blocks), 1), LEAST_DOMINANT_SHARE * whole))
         weights = {name: min(count, most) for name, count in blocks.items()}
         slots = math.inf if slots is None else slots
-    schedule = Schedule(weights)
+    schedule = Schedule(weights, max(whole, PERIOD))
     if slots is None:
         slots = schedule.first_gap(blocks)
 
@@ -84,12 +89,13 @@ def mix_sources(
     rows = rows.withColumn(start, F.col(start)["offset"] + within)
     block = _quotient(F.col(start), F.lit(block_size))
 
-    # Both tables of the schedule are bounded by its period.
+    # There are `MAX_SOURCES` shares at most, but the turns grow with the period.
     rows = look_up(rows, F.broadcast(schedule.shares_table(spark)), {"source": source}, turn)
     share, period = F.col(turn)["share"], schedule.period
     step = private_name()
     keys = {"turn": F.col(turn)["first_turn"] + block % share}
-    rows = look_up(rows, F.broadcast(schedule.turns_table(spark)), keys, step)
+    turns = Workspace(spark).store(schedule.turns_table(spark))
+    rows = look_up(rows, broadcast_if_small(turns, 32), keys, step)
     slot = _quotient(block, share) * period + F.col(step)["slot"]
     return rows.withColumns(
         {
@@ -107,19 +113,18 @@ def mix_sources(
 class Schedule:
     """One period of the earliest-deadline-first schedule for the given weights."""
 
-    def __init__(self, weights: Mapping[str, float]):
-        self.shares = whole_shares(weights)
+    def __init__(self, weights: Mapping[str, float], longest: int = PERIOD):
+        self.shares = whole_shares(weights, longest)
         self.period = sum(self.shares.values())
-        self.slots = dict(zip(self.shares, _earliest_deadline_first(list(self.shares.values()))))
 
     def slot(self, source: str, block: int) -> int:
         """The slot of any block of a source."""
-        periods, turn = divmod(block, self.shares[source])
-        return periods * self.period + self.slots[source][turn]
+        return self._first_slot({source: block})
 
     def first_gap(self, blocks: Mapping[str, int]) -> int:
         """The first slot that stays empty, if each source has so many blocks."""
-        return min((self.slot(name, blocks.get(name, 0)) for name in self.shares), default=0)
+        missing = {name: blocks.get(name, 0) for name in self.shares}
+        return self._first_slot(missing) if missing else 0
 
     def shares_table(self, spark: SparkSession) -> DataFrame:
         """Each source's share, and where its turns begin in `turns_table`."""
@@ -132,35 +137,70 @@ class Schedule:
 
     def turns_table(self, spark: SparkSession) -> DataFrame:
         """The slots of the first period, source after source."""
-        slots = (slot for taken in self.slots.values() for slot in taken)
-        return literal_table(spark, enumerate(slots), {"turn": "long", "slot": "long"})
-
-
-def whole_shares(weights: Mapping[str, float]) -> dict[str, int]:
-    """The positive weights as whole numbers, by name: exact if they fit `PERIOD`, else rounded."""
+        shares = list(self.shares.values())
+        first_turns = [0, *accumulate(shares)]
+        length = max(-(-self.period // shuffle_partitions(spark)), PERIOD)
+        states = _starting_states(shares, length)
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for stretch in (number for batch in batches for number in batch["id"].to_pylist()):
+                walk = islice(_earliest_deadline_first(shares, states[stretch]), length)
+                turns = ((first_turns[source] + block, slot) for slot, source, block in walk)
+                while rows := list(islice(turns, PERIOD)):
+                    yield list(zip(*rows))
+
+        stretches = spark.range(len(states), numPartitions=len(states))
+        return map_partitions(stretches, listed, "turn long, slot long")
+
+    def _first_slot(self, blocks: Mapping[str, int]) -> int:
+        """The earliest of the slots of one block each of some sources."""
+        places = {name: divmod(block, self.shares[name]) for name, block in blocks.items()}
+        periods, _ = min(places.values())
+        wanted = [places.get(name) for name in self.shares]
+        walk = _earliest_deadline_first(list(self.shares.values()), [0] * len(wanted))
+        first = next(slot for slot, source, block in walk if wanted[source] == (periods, block))
+        return periods * self.period + first
+
+
+def whole_shares(weights: Mapping[str, float], longest: int = PERIOD) -> dict[str, int]:
+    """The positive weights as whole numbers, by name: exact if they fit `longest`, else rounded."""
     if len(weights) > MAX_SOURCES or not all(0 <= w < math.inf for w in weights.values()):
         raise SettingsError(f"weights must be finite and not negative, and {MAX_SOURCES} at most")
     used = {name: weight for name, weight in sorted(weights.items()) if weight > 0}
     whole = sum(used.values())
     for scale in (1, 10, 100, 1000, 10000):
         exact = all(math.isclose(w * scale, round(w * scale)) for w in used.values())
-        if exact and whole * scale <= PERIOD:
+        if exact and whole * scale <= longest:
             return {name: round(weight * scale) for name, weight in used.items()}
-    return {name: max(round(PERIOD * weight / whole), 1) for name, weight in used.items()}
+    return {name: max(round(longest * weight / whole), 1) for name, weight in used.items()}
 
 
-def _earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
+def _earliest_deadline_first(shares: Sequence[int], taken: Sequence[int]) -> Iterator[tuple]:
+    """The period's further slots with their source and block, once so many blocks are `taken`."""
     period = sum(shares)
-    released = [[] for _ in range(period)]
-    for source, share in enumerate(shares):
-        for block in range(share):
-            released[block * period // share].append((-(-(block + 1) * period // share), source))
-    waiting, taken = [], [[] for _ in shares]
-    for slot, arrivals in enumerate(released):
-        for arrival in arrivals:
-            heapq.heappush(waiting, arrival)
-        taken[heapq.heappop(waiting)[1]].append(slot)
-    return taken
+
+    def window(source: int, block: int) -> tuple:
+        share = shares[source]
+        return block * period // share, -(-(block + 1) * period // share), source, block
+
+    coming, waiting = sorted(window(*each) for each in enumerate(taken)), []
+    for slot in range(sum(taken), period):
+        while coming and coming[0][0] <= slot:
+            heapq.heappush(waiting, heapq.heappop(coming)[1:])
+        _, source, block = heapq.heappop(waiting)
+        heapq.heappush(coming, window(source, block + 1))
+        yield slot, source, block
+
+
+def _starting_states(shares: Sequence[int], length: int) -> list[list[int]]:
+    """How many blocks each source has taken before each stretch of `length` slots."""
+    states = [[0] * len(shares)]
+    for _ in range(length, sum(shares), length):
+        taken = list(states[-1])
+        for _, source, _ in islice(_earliest_deadline_first(shares, states[-1]), length):
+            taken[source] += 1
+        states.append(taken)
+    return states
 
 
 def _piece_offsets(docs: DataFrame, source: Column, piece: Column, amount: Column) -> DataFrame:
