@@ -15,7 +15,7 @@ from zonecast.llm.byte_bpe import BytePairCodec
 from zonecast.llm.co_training import co_train
 from zonecast.llm.jaccard_join import drop_near_duplicates
 from zonecast.llm.jobs import read_table
-from zonecast.llm.mixing import mix_sources
+from zonecast.llm.mixing import mix_by_temperature
 from zonecast.llm.sanitisation import sanitise
 from zonecast.llm.support.tables import Workspace
 
@@ -53,9 +53,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut dominant sources down to their weight, and sort the documents into the mixed order.
 
-    Null sources form one source, and repeated rows count as separate documents.
+    Weights follow the square root of a source's size. Null sources form one source, and repeated
+    rows count as separate documents.
     """
-    mixture = mix_sources(docs.select(COLUMNS)).where("selected")
+    mixture = mix_by_temperature(docs.select(COLUMNS), temperature=2).where("selected")
     return mixture.orderBy("slot", "block_offset").select(COLUMNS)
 
 

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prepared_rows, prose
-from zonecast.llm.mixing import PERIOD, Schedule, mix_sources, whole_shares
+from zonecast.llm.jobs import source_mixture
+from zonecast.llm.mixing import PERIOD, Schedule, mix_sources, tempered_weights, whole_shares
 
 
 def assert_fair(sequence, weights):
@@ -97,6 +98,21 @@ def test_blocks_can_be_measured_in_characters(spark):
         assert [start for start, _ in laid] == [0, *map(sum, laid[:-1])]
 
 
+def test_tempered_weights_cut_nothing_for_a_long_tail():
+    blocks = {f"s{n}": 500 if n < 10 else 1 for n in range(1000)}
+    assert tempered_weights(blocks, 2) == blocks
+
+
+def test_the_job_reweights_the_largest_of_few_sources(spark, tmp_path):
+    # The roots are 8, 4 and 4, so the big source gets half of the 96 blocks.
+    blocks = {"big": 64, "a": 16, "b": 16}
+    rows = [(n, "text", "en", name) for name, count in blocks.items() for n in range(4 * count)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    sequence = selected_blocks(source_mixture(spark, tmp_path).collect())
+    assert Counter(sequence) == {**blocks, "big": 48}
+    assert_fair(sequence, {**blocks, "big": 48})
+
+
 def test_job(job_rows, prepared):
     rows = job_rows("source_mixture")
     assert len(rows) == len(prepared_rows(prepared))

@@ -41,8 +41,8 @@ def test_every_decision_reaches_the_tokens(spark, folder):
     hidden = re.sub(r"\w+", lambda m: m[0] if m[0] in common else "[TERM]", prose(500, 150))
     assert texts.pop(500) == f"{hidden} [EMAIL]"
     assert all(text == prose(doc_id, 150) for doc_id, text in texts.items())
-    # 71 blocks of 4 over 11 sources: the big one is cut from 50 blocks to ceil(3 * 71 / 11).
-    assert sorted(texts)[:80] == list(range(80)) and len(texts) == 80 + 4 * 20
+    # 71 blocks of 4 over 11 sources: the big one is cut from 50 to ceil(71 √50 / (√50 + 9 √2 + √3)).
+    assert sorted(texts)[:80] == list(range(80)) and len(texts) == 80 + 4 * 24
 
 
 def test_the_mixed_order_survives_storing_and_encoding(spark, folder):

@@ -11,7 +11,7 @@ from zonecast.llm.byte_bpe import BytePairCodec
 from zonecast.llm.co_training import co_train
 from zonecast.llm.html_extraction import extract_main_text
 from zonecast.llm.jaccard_join import similarity_classes
-from zonecast.llm.mixing import mix_sources
+from zonecast.llm.mixing import mix_by_temperature
 from zonecast.llm.personal_data import KINDS
 from zonecast.llm.quality_rules import apply_quality_rules
 from zonecast.llm.sanitisation import sanitise
@@ -29,8 +29,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schedule every document in a mixture that no source dominates."""
-    return mix_sources(read_table(spark, data_dir)).select(
+    """Schedule every document in a mixture that weighs sources by the root of their size."""
+    return mix_by_temperature(read_table(spark, data_dir), temperature=2).select(
         "doc_id",
         "source",
         "target_weight",

@@ -110,6 +110,29 @@ def mix_sources(
     ).drop(start, turn, step)
 
 
+def mix_by_temperature(docs: DataFrame, temperature: float = 2.0, block_size: int = 4) -> DataFrame:
+    """`mix_sources` at the `tempered_weights` of the sources, selecting so many blocks of each."""
+    if block_size < 1 or not temperature >= 1:
+        raise SettingsError("block_size and temperature must be at least 1")
+    amounts = docs.select(or_empty("source").alias("source"), F.lit(1).alias("amount"))
+    weights = tempered_weights(_blocks_by_source(amounts, block_size), temperature)
+    return mix_sources(docs, weights, block_size, slots=sum(weights.values()))
+
+
+def tempered_weights(blocks: Mapping[str, int], temperature: float) -> dict[str, int]:
+    """The corpus's blocks, shared out in proportion to `blocks ** (1 / temperature)`.
+
+    Nothing is repeated, so a source gets no more than it has, and a tiny one does not end the
+    mixture early. None is cut below a tenth of the corpus.
+    """
+    powers = {name: count ** (1 / temperature) for name, count in blocks.items()}
+    whole, scale = sum(blocks.values()), math.fsum(powers.values())
+    return {
+        name: min(blocks[name], math.ceil(whole * max(power / scale, LEAST_DOMINANT_SHARE)))
+        for name, power in powers.items()
+    }
+
+
 class Schedule:
     """One period of the earliest-deadline-first schedule for the given weights."""
 
