@@ -100,7 +100,7 @@ def test_components_of_paths_and_stars(spark):
 def test_job(job_rows, prepared):
     rows = prepared_rows(prepared)
     expected = {
-        doc_id: (size, least_id(rows, members))
-        for (doc_id, _), (size, _, members) in zip(rows, by_all_pairs(rows, Similarity(3, 90)))
+        doc_id: (size, links, least_id(rows, members))
+        for (doc_id, _), (size, links, members) in zip(rows, by_all_pairs(rows, Similarity(3, 90)))
     }
-    assert by_id(job_rows("similar_documents"), "n_shingles", "component_id") == expected
+    assert by_id(job_rows("similar_documents"), "n_shingles", "n_links", "component_id") == expected

@@ -91,9 +91,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connect the documents that share 90% of their three-word shingles."""
-    classes = similarity_classes(read_table(spark, data_dir), Similarity(words=3, percent=90))
-    return classes.select("doc_id", "n_shingles", "component_id")
+    """Connect the documents that share 90% of their three-word shingles, and count their links."""
+    docs = read_table(spark, data_dir)
+    classes = similarity_classes(docs, Similarity(words=3, percent=90), count_links=True)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
