@@ -14,9 +14,12 @@ JOBS = {
         jobs.similar_documents,
         jobs.repeated_passages,
         jobs.repeated_strings,
+        jobs.periodic_runs,
+        jobs.word_forms,
         jobs.document_fingerprints,
         jobs.personal_data,
         jobs.source_mixture,
+        jobs.token_counts,
         jobs.token_round_trip,
     )
 }

@@ -12,14 +12,17 @@ from zonecast.llm.co_training import co_train
 from zonecast.llm.html_extraction import extract_main_text
 from zonecast.llm.jaccard_join import similarity_classes
 from zonecast.llm.mixing import mix_by_temperature
+from zonecast.llm.periodic_runs import collapse_runs, longest_run
 from zonecast.llm.personal_data import KINDS
 from zonecast.llm.quality_rules import apply_quality_rules
 from zonecast.llm.sanitisation import sanitise
 from zonecast.llm.shingle_sets import Similarity
+from zonecast.llm.spelling_variants import spelling_variants
 from zonecast.llm.substring_dedup import remove_repeated_passages
 from zonecast.llm.suffix_arrays import remove_repeated_strings
 from zonecast.llm.support.expressions import or_empty
 from zonecast.llm.syncmers import with_fingerprints
+from zonecast.llm.token_counts import TokenCounter
 from zonecast.sources.files import child
 
 
@@ -132,3 +135,48 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document by its closed syncmers."""
     return with_fingerprints(read_table(spark, data_dir)).select("doc_id", "fingerprint")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find in every document the stretches of 12 words or more that repeat with a period."""
+    return run_report(read_table(spark, data_dir))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the longest, and digests of all runs and of the rest."""
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+    )
+    return (
+        collapse_runs(docs.select("doc_id", "text"))
+        .withColumn("longest", longest_run())
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+            F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+            "n_words",
+            "n_dropped",
+        )
+    )
+
+
+def word_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead every word of the corpus to the much more frequent spelling one edit away, if any."""
+    return spelling_variants(read_table(spark, data_dir))
+
+
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """Count every document's tokens, and mark those that overflow a context of `limit`."""
+    return (
+        TokenCounter(spark)
+        .count(read_table(spark, data_dir))
+        .select(
+            "doc_id",
+            F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
+            "n_tokens",
+            (F.col("n_tokens") > limit).alias("over_limit"),
+        )
+    )
