@@ -1,12 +1,19 @@
 """Small file operations on any file system that the Spark session can reach."""
 
 import posixpath
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from contextlib import closing
+from urllib.parse import unquote
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+_PART_NUMBER = re.compile(r"part-\d+(?=-[0-9a-f-]{36}[^/]*$)")
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def child(folder: str, *names: str) -> str:
     """A path below `folder`."""
@@ -48,6 +55,19 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(target)]
 
 
+def by_writer(uris: Iterable[str]) -> list[list[str]]:
+    """The paths of files, grouped by the Spark job that wrote them and so gave them one layout."""
+    groups = defaultdict(list)
+    for uri in sorted(uris):
+        groups[_PART_NUMBER.sub("part", uri)].append(unquote(uri))
+    return list(groups.values())
+
+
+def identity(uri: str, encoded: bool = True) -> str:
+    """What all of Spark's spellings of one file's URI have in common."""
+    return re.sub("/+", "/", unquote(uri) if encoded else uri)
+
+
 def signature(spark: SparkSession, paths: Sequence[str]) -> int | None:
     """A digest of the names, sizes and times of all files at `paths`; no content is read."""
     if not paths:
@@ -87,6 +107,31 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def concatenate(spark: SparkSession, path: str, head: str, parts: Iterable[str]) -> None:
+    """Create a file of `head` and the bytes of `parts`, streamed through a buffer unparsed.
+
+    It gets no checksum file beside it, so other programs may edit it.
+    """
+    system, target = _locate(spark, path)
+    context = spark.sparkContext
+    if is_instance_of(context._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        system = system.getRawFileSystem()
+    copy = context._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    with closing(system.create(target, False)) as joined:
+        joined.write(head.encode())
+        for part in parts:
+            with closing(system.open(_locate(spark, part)[1])) as stream:
+                copy(stream, joined, _COPY_BUFFER_BYTES)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path at which there is nothing."""
+    system, target = _locate(spark, destination)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(_locate(spark, source)[1], target):
+        raise OSError(f"cannot rename {source} to {destination}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as a URI that names its file system."""
     system, target = _locate(spark, path)

@@ -4,17 +4,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.errors import SettingsError
 from zonecast.sources.files import child, delete_at_exit
 from zonecast.sources.parquet import write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, if it names none, its warehouse, which is shared too."""
-    return (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The session's checkpoint folder or, if it names none, its warehouse.
+
+    The default warehouse is a folder of the driver's machine, and is refused on a cluster.
+    """
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    is_default = warehouse.startswith("file:") and warehouse.rstrip("/").endswith("spark-warehouse")
+    if is_default and not context.master.startswith("local"):
+        raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,13 +40,14 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return child(output_folder(spark, out_dir), name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder that lasts as long as the run.
 
     Later steps then survive the loss of executors without recomputing it, and Spark knows
-    its true size when it decides whether to broadcast it.
+    its true size when it decides whether to broadcast it. With `spark`, the table belongs to
+    that session instead of the one that computes it.
     """
-    own_table = fresh_folder(rows.sparkSession, "scratch")
+    own_table = fresh_folder(spark or rows.sparkSession, "scratch")
     stored = write_table(rows, own_table)
     delete_at_exit(rows.sparkSession, own_table)
-    return stored
+    return spark.read.schema(stored.schema).parquet(own_table) if spark else stored
