@@ -14,6 +14,7 @@ class Recording:
 
     def __init__(self) -> None:
         self.plans: dict[int, dict] = {}
+        self.shuffled_rows = 0
 
     def scans(self, marker: str) -> list[list[str]]:
         """For each file scan described with `marker`, the operators above it, nearest first."""
@@ -56,3 +57,5 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Recording]:
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         if "sparkPlanInfo" in event:
             recording.plans[event["executionId"]] = event["sparkPlanInfo"]
+        if metrics := event.get("Task Metrics"):
+            recording.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

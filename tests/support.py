@@ -1,6 +1,7 @@
 """Helpers for building small inputs and for comparing results."""
 
 import csv
+import io
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -57,10 +58,15 @@ def write_inputs(folder: Path, **tables: Sequence[Sequence]) -> str:
     return str(folder)
 
 
-def csv_rows(folder: Path) -> list[dict[str, str]]:
-    """The lines of a written CSV table, in the order of its part files."""
-    parts = sorted(folder.glob("part-*"))
-    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+def csv_files(path: Path) -> list[Path]:
+    """A written CSV table's one file, or its part files in order."""
+    return [path] if path.is_file() else sorted(path.glob("part-*"))
+
+
+def csv_rows(path: Path) -> list[dict[str, str]]:
+    """The records of a written CSV table in order, as a plain CSV reader finds them."""
+    texts = (io.StringIO(part.read_bytes().decode(), newline="") for part in csv_files(path))
+    return [row for text in texts for row in csv.DictReader(text)]
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:

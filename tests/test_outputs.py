@@ -27,7 +27,7 @@ def test_totals_ascend_across_part_files_and_replace_earlier_ones(spark, prepare
     folder.mkdir()
     (folder / "part-stale.csv").write_text("taz\n1\n")
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        totals = ownership.zone_totals(spark, prepared, tmp_path)
+        totals = ownership.zone_totals(spark, prepared, tmp_path, Settings(single_files="none"))
 
     assert len(list(folder.glob("part-*"))) > 1
     assert [(int(row["taz"]),) for row in csv_rows(folder)] == rows_of(totals, "taz")

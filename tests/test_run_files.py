@@ -7,7 +7,7 @@ import pytest
 
 from tests import samples
 from tests.samples import PERSON_HEADER
-from tests.support import assert_same_table, csv_rows, rows_of, run_sql, write_inputs
+from tests.support import assert_same_table, csv_files, csv_rows, rows_of, run_sql, write_inputs
 from zonecast import InputError, OutputFiles, Settings, SettingsError, Specification, Study
 from zonecast.jobs import ownership, runs_sql
 from zonecast.jobs import runs as jobs
@@ -24,7 +24,8 @@ def without_skims(source, folder):
 
 
 def stamps(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.glob("*.csv/part-*")}
+    tables = folder.glob("*.csv")
+    return {(table.name, p.name): p.stat().st_mtime_ns for table in tables for p in csv_files(table)}
 
 
 def test_years_share_a_folder_and_one_runs_again_without_skims(spark, tmp_path):
@@ -42,7 +43,7 @@ def test_years_share_a_folder_and_one_runs_again_without_skims(spark, tmp_path):
     data = without_skims(data, tmp_path / "no_skims")
     report = jobs.forecast_years_run(spark, data, out, settings, populations, only=["2040"])
     assert rows_of(report, *shown) == [("2020", 10, 3, 6), ("2020", 20, 3, 1), ("2040", 20, 1, 0)]
-    assert {path.parent.name for path, _ in stamps(out).items() - before.items()} == {
+    assert {table for (table, _), _ in stamps(out).items() - before.items()} == {
         "2040_activity_density.csv",
         "2040_model_inputs.csv",
         "2040_household_results.csv",

@@ -26,7 +26,7 @@ def stop(*_):
 def test_a_run_resumes_and_repeats_only_what_is_out_of_date(spark, village, tmp_path, monkeypatch):
     study, out = Study.open(spark, village), str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(runs, "write_totals", stop)
+        patch.setattr(runs, "ordered_totals", stop)
         runs.run_model(study, out)
 
     assert runs.run_model(study, out) == ["model"]

@@ -8,7 +8,7 @@ import pytest
 
 from tests.samples import INF, PERSON_HEADER
 from tests.support import assert_same_table, frame, rows_of, run_sql
-from zonecast import InputError, Settings, Specification, SpecificationError, Study
+from zonecast import InputError, Settings, SettingsError, Specification, SpecificationError, Study
 from zonecast.jobs import landuse, ownership, skims
 from zonecast.jobs.skims_sql import BOTH_COMPOSITES
 from zonecast.sources import person_files, scratch
@@ -224,6 +224,17 @@ def test_without_a_checkpoint_folder_scratch_tables_go_to_the_warehouse():
     assert folder == "hdfs:///warehouse"
 
 
+def test_a_cluster_may_not_keep_scratch_tables_on_the_drivers_disk():
+    def session(master):
+        context = SimpleNamespace(getCheckpointDir=lambda: None, master=master)
+        options = {"spark.sql.warehouse.dir": "file:/home/planner/spark-warehouse"}
+        return SimpleNamespace(conf=options, sparkContext=context)
+
+    assert scratch.shared_folder(session("local[2]")).endswith("spark-warehouse")
+    with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session("yarn"))
+
+
 def test_a_log_keeps_few_layers_and_earlier_snapshots_readable(spark, tmp_path):
     store, drafts = SnapshotStore(spark, str(tmp_path)), []
     for number in range(7):

@@ -17,5 +17,9 @@ class InputError(ZonecastError):
     """An input is absent, lacks columns or is malformed."""
 
 
+class NoTrainingRows(InputError):
+    """No household can train the model that is to be fitted."""
+
+
 class ConvergenceError(ZonecastError):
     """A fit or clustering was still changing when its passes were used up."""

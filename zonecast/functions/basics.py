@@ -4,9 +4,11 @@ import json
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_UNITS_IN_ONE = 2**62
+
 
 def quoted(name: str) -> str:
     """A column name in backticks, so that dots and spaces are taken literally."""
@@ -62,3 +64,23 @@ def total(value: Column | str) -> Column:
 def totals(names: Iterable[str]) -> list[Column]:
     """The `total` of each named column under its own name, in one JVM call each."""
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in map(quoted, names)]
+
+
+def exact_total(name: str) -> Column:
+    """The `total` of a column of doubles, the same to the last bit however its rows are divided.
+
+    Adding doubles rounds at every step, so their order decides whether 25 times 0.1 rounds to 2
+    or to 3. Here each value is cut into a whole number and a remainder in units of 2^-62, which
+    holds all its digits unless it is below 0.001. Both add up without rounding while the values'
+    sizes total less than 2^53. Null and NaN are skipped, and infinities stay.
+    """
+    value = f"nanvl({quoted(name)}, NULL)"
+    units = f"try_cast(nanvl({value} - rint({value}), 0) * {_UNITS_IN_ONE}D AS BIGINT)"
+    rest = f"double(sum(CAST({units} AS DECIMAL(28, 0)))) / {_UNITS_IN_ONE}D"
+    return F.expr(f"coalesce(sum(rint({value})) + {rest}, 0) AS {quoted(name)}")
+
+
+def reproducible_totals(rows: DataFrame, names: Iterable[str]) -> list[Column]:
+    """`totals` that no partitioning changes: those of doubles are `exact_total`s."""
+    floats = {name for name, kind in rows.dtypes if kind in ("double", "float")}
+    return [exact_total(name) if name in floats else totals([name])[0] for name in names]

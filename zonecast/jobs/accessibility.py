@@ -10,10 +10,11 @@ from zonecast.functions.travel import peak_time
 from zonecast.modes import MODES, PAIR, PEAKS, ROAD
 from zonecast.operators import accessibility, competition, proximity, skims
 from zonecast.operators.relational import fan_out
+from zonecast.plans import runs
+from zonecast.plans.outputs import write_output
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
-from zonecast.sources.csv_files import write_csv
-from zonecast.sources.scratch import materialize, output_path
+from zonecast.sources.scratch import materialize, output_folder
 
 SECTOR_COLUMNS = {"service": "srv_emp", "retail": "ret_emp", "basic": "bas_emp"}
 
@@ -25,8 +26,27 @@ def employment_accessibility(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write each zone's share of regional jobs within the road and transit thresholds."""
-    shares = Study.open(spark, data_dir, settings).accessibility
-    return write_csv(shares, output_path(spark, out_dir, settings.outputs.accessibility))
+    study = Study.open(spark, data_dir, settings)
+    return write_output(study, "accessibility", study.accessibility, out_dir)
+
+
+def tiled_accessibility(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    skim_dir: str | None = None,
+) -> DataFrame:
+    """Write the same shares from composites stored as dense tiles, shuffling only zone sums.
+
+    This suits trying many job forecasts or thresholds on one network. The tiles are read from
+    `skim_dir`; without one they are exported first.
+    """
+    study, folder = Study.open(spark, data_dir, settings.tiled), output_folder(spark, out_dir)
+    if skim_dir is None:
+        runs.export_skims(study, folder)
+    shares = runs.stored_accessibility(study, str(skim_dir or folder))
+    return write_output(study, "accessibility", shares, folder)
 
 
 def outbound_accessibility(

@@ -199,3 +199,5 @@ INTRAZONAL_TIMES = f"""
 SELECT * EXCLUDE (pctemp30t)
 FROM ({_INTRAZONAL_MINUTES}) JOIN ({shares_of(_MENDED_ROAD_TIMES)}) USING (taz)
 """
+
+TILED_ACCESSIBILITY = EMPLOYMENT_ACCESSIBILITY

@@ -1,25 +1,35 @@
 """Fitting and calibrating models on the region's own data."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.errors import NoTrainingRows
 from zonecast.estimation import calibration, raking, regression, uncertainty
 from zonecast.estimation.area_types import area_types
 from zonecast.estimation.choice import ChoiceModel
 from zonecast.estimation.income import predict_income
+from zonecast.estimation.ml_stages import VehicleClassEstimator
+from zonecast.estimation.saved_models import UNSCORED, ModelRule, load_model, save_model
 from zonecast.functions.categories import below_flag, flagged_class
 from zonecast.operators.households import category_flags, each_once, is_surveyed
 from zonecast.operators.relational import empty_table, literal_table
 from zonecast.operators.scoring import prepare
+from zonecast.plans import runs
+from zonecast.plans.outputs import run_outputs
 from zonecast.plans.study import Study
+from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.documents import write_document
-from zonecast.sources.scratch import output_path
+from zonecast.sources.files import child, resolve
+from zonecast.sources.model_inputs import counted_types, model_input_types
+from zonecast.sources.scratch import materialize, output_folder, output_path
 
 FITTED_SPECIFICATION_FILE = "fitted_specification.json"
 CHOICE_MODEL_FILE = "vehicle_class_model.json"
+SAVED_MODEL_FOLDER = "vehicle_model"
 
 REGIONAL_TERMS = ("persons", "workers", "dum_income", "actden")
 
@@ -107,6 +117,57 @@ def fit_vehicle_class_model(
     return model.with_probabilities(everyone, names).select("hid", "taz", *names)
 
 
+def apply_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    model: str = SAVED_MODEL_FOLDER,
+    population: str | DataFrame | None = None,
+) -> DataFrame:
+    """Score a population with a saved Spark ML model, and write its results and unrounded totals.
+
+    `model` is a path or a name among the inputs; `ModelRule` says what it may be. `population` is
+    a person file or a table of households, by default the study's. Nothing is fitted, and no survey
+    answer is read. Besides the vehicle classes, the totals count all `households` and the
+    `unscored` ones.
+    """
+    study = Study.open(spark, data_dir, _counting_classes(settings))
+    if population is not None:
+        is_table = isinstance(population, DataFrame)
+        study = study.using(households=population if is_table else study.households_in(population))
+    return _score_with(study, resolve(str(data_dir), str(model)), output_folder(spark, out_dir))
+
+
+def saved_model_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Fit and save the vehicle class model, then load it and apply it to the updated households.
+
+    Returns the totals of `apply_saved_model`, or no rows if no household can train the model.
+    """
+    study = Study.open(spark, data_dir, _counting_classes(settings))
+    folder = output_folder(spark, out_dir)
+    shares, later = together(
+        spark, lambda: materialize(study.accessibility), lambda: study.households_after(F.lit(True))
+    )
+    study = study.using(accessibility=shares)
+    estimator = VehicleClassEstimator(
+        inputCols=list(settings.specification.columns),
+        outputCols=list(settings.vehicle_flags),
+        labelCol="survey_vehicles",
+    )
+    try:
+        model = estimator.fit(_model_rows(study, study.surveyed))
+    except NoTrainingRows:
+        return empty_table(spark, counted_types(study.settings, [settings.totals_key]))
+    save_model(spark, model, child(folder, SAVED_MODEL_FOLDER))
+    return _score_with(study.using(households=later), child(folder, SAVED_MODEL_FOLDER), folder)
+
+
 def zone_totals_uncertainty(
     spark: SparkSession,
     data_dir: str,
@@ -191,3 +252,20 @@ def _model_rows(study: Study, households: DataFrame) -> DataFrame:
     specification = study.settings.specification
     inputs = prepare(study.locate(households), specification)
     return regression.with_finite_terms(inputs, specification.columns)
+
+
+def _counting_classes(settings: Settings) -> Settings:
+    summed = ("households", UNSCORED, *settings.vehicle_flags)
+    return replace(settings, aggregate=True, totals_columns=summed)
+
+
+def _score_with(study: Study, model: str, out_dir: str) -> DataFrame:
+    """Publish the results and totals of the region's households under a saved model."""
+    spark, settings = study.spark, study.settings
+    rule = ModelRule(load_model(spark, model, settings))
+    # On a table without rows, a term without a column shows before any input is read.
+    rule(empty_table(spark, model_input_types(settings)), settings)
+    features = study.locate(study.households).withColumn("households", F.lit(1))
+    with run_outputs(study, out_dir) as outputs:
+        runs.write_results(study, features, outputs, rule, rounded=False)
+    return outputs.read("totals")

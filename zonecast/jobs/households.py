@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import is_finite
+from zonecast.functions.basics import is_finite, nan_to_null
 from zonecast.operators import profiling, rosters
 from zonecast.operators.households import category_totals
 from zonecast.plans.deliveries import PERSON_STORE, PersonStore
@@ -15,10 +15,11 @@ from zonecast.plans.provenance import hold_fixed
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.files import child
-from zonecast.sources.parquet import write_table
+from zonecast.sources.parquet import publish_table, write_table
 from zonecast.sources.schemas import PERSON
 from zonecast.sources.scratch import output_folder, output_path
 
+LOADED_TABLE = "loaded_persons.parquet"
 REBUILT_TABLE = "rebuilt_households.parquet"
 MERGED_TABLE = "merged_households.parquet"
 MERGE_STORE = "household_store"
@@ -33,6 +34,24 @@ FINER_CATEGORIES = replace(
 )
 
 
+def load_person_parts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    optional: Sequence[str] = ("tenure",),
+) -> DataFrame:
+    """Write a population whose parts differ in column order and types as one typed table.
+
+    Every row stays, NaN becomes null, and a part may lack the `optional` columns. Any other missing
+    column, or a value that its declared type cannot hold, fails the load by name and leaves the
+    former table as it was.
+    """
+    persons = Study.open(spark, data_dir, settings).inputs.read("person_records", optional=optional)
+    numbers = {name: nan_to_null(name) for name, kind in persons.dtypes if kind == "double"}
+    return publish_table(persons.withColumns(numbers), output_path(spark, out_dir, LOADED_TABLE))
+
+
 def person_files_ingest(
     spark: SparkSession,
     data_dir: str,

@@ -152,3 +152,9 @@ SELECT taz, count(*) AS households,
 FROM ({HOUSEHOLD_RECORDS}) JOIN block_lookup USING (block_id)
 WHERE taz IS NOT NULL GROUP BY taz
 """
+
+LOAD_PERSON_PARTS = f"""
+SELECT hid, person_num, blockgroup_id, block_id, persons, workers, {no_nan("hh_inc")} AS hh_inc,
+       age, is_worker, tenure, survey_vehicles
+FROM person_records
+"""

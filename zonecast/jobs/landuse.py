@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import is_positive
 from zonecast.modes import MODES, PAIR
 from zonecast.operators import crosswalk, profiling
+from zonecast.plans.outputs import write_output
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
-from zonecast.sources.csv_files import write_csv
 from zonecast.sources.files import child
 from zonecast.sources.parquet import write_table
 from zonecast.sources.scratch import output_folder, output_path
@@ -26,8 +26,7 @@ def activity_density(
 ) -> DataFrame:
     """Write each zone's people plus jobs per unit of land, and its job-population balance."""
     study = Study.open(spark, data_dir, settings)
-    density = study.unstored(study.households).density
-    return write_csv(density, output_path(spark, out_dir, settings.outputs.density))
+    return write_output(study, "density", study.unstored(study.households).density, out_dir)
 
 
 def intersection_density(
@@ -37,8 +36,8 @@ def intersection_density(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write the street connectivity of the block groups of one state."""
-    streets = Study.open(spark, data_dir, settings).streets
-    return write_csv(streets, output_path(spark, out_dir, settings.outputs.streets))
+    study = Study.open(spark, data_dir, settings)
+    return write_output(study, "streets", study.streets, out_dir)
 
 
 def zone_population(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.operators import allocation, scoring
 from zonecast.operators.households import household_records
 from zonecast.plans import refresh, runs
+from zonecast.plans.outputs import run_outputs, write_output
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
-from zonecast.sources.csv_files import write_csv
 from zonecast.sources.files import resolve
 from zonecast.sources.model_inputs import read_measures, read_model_inputs
 from zonecast.sources.schemas import PERSON
@@ -27,8 +27,8 @@ def household_features(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write the model inputs: each household with its zone, flags and location measures."""
-    features = Study.open(spark, data_dir, settings).features
-    return write_csv(features, output_path(spark, out_dir, settings.outputs.model_inputs))
+    study = Study.open(spark, data_dir, settings)
+    return write_output(study, "model_inputs", study.features, out_dir)
 
 
 def assemble_model_inputs(
@@ -54,7 +54,9 @@ def assemble_model_inputs(
         study = study.using(households=records)
     if lookup is not None:
         study = study.using(lookup=lookup.select("block_id", "taz"))
-    return runs.assemble(study, *measures, output_path(spark, out_dir, names.model_inputs))
+    with run_outputs(study, output_folder(spark, out_dir)) as outputs:
+        runs.assemble(study, *measures, outputs)
+    return outputs.read("model_inputs")
 
 
 def load_model_inputs(
@@ -86,7 +88,7 @@ def split_households(
 ) -> DataFrame:
     """Write the household results: one row per block piece, with counts weighted by its area."""
     study = Study.open(spark, data_dir, settings)
-    return write_csv(study.results, output_path(spark, out_dir, settings.outputs.results))
+    return write_output(study, "results", study.results, out_dir)
 
 
 def zone_totals(
@@ -145,7 +147,9 @@ def custom_model_totals(
     """Write results and totals under another scoring rule, by default class probabilities."""
     scoring.require_rule(rule)
     study = Study.open(spark, data_dir, replace(settings, aggregate=True))
-    return runs.write_results(study, study.features, output_folder(spark, out_dir), rule).totals
+    with run_outputs(study, output_folder(spark, out_dir)) as outputs:
+        runs.write_results(study, study.features, outputs, rule)
+    return outputs.read("totals")
 
 
 def controlled_rounding(

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
 from zonecast.functions.basics import column, total
-from zonecast.operators import updates
-from zonecast.operators.households import each_once
+from zonecast.operators import scoring
 from zonecast.operators.relational import union_parts
-from zonecast.plans import forecasts, runs, years
+from zonecast.plans import forecasts, handover, runs, years
+from zonecast.plans.outputs import RunOutputs, run_outputs
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
-from zonecast.sources.csv_files import write_csv
-from zonecast.sources.files import child
-from zonecast.sources.scratch import materialize, output_folder
+from zonecast.sources.scratch import output_folder
 from zonecast.specification import Specification
 
 
@@ -38,6 +36,22 @@ def ownership_run(
     return runs.read_final_output(study, folder)
 
 
+def published_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Hand a run's six CSV outputs to the travel model, all or nothing, and return their receipt.
+
+    The `outputs` setting names the files, and `single_files` says which are one plain file. A run
+    that fails anywhere leaves the former files and their receipt as they were.
+    """
+    study = Study.open(spark, data_dir, settings)
+    with_totals = Study(study.inputs, replace(settings, aggregate=True))
+    return handover.hand_over(with_totals, output_folder(spark, out_dir))
+
+
 def preprocess_run(
     spark: SparkSession,
     data_dir: str,
@@ -53,13 +67,16 @@ def preprocess_run(
     runs.require_land_use_inputs(study)
     if skim_dir is None:
         runs.export_skims(study, folder)
-    stored = runs.preprocess(study, skim_dir or folder, folder)
-    households = stored.features.groupBy("taz").agg(
+    accessibility = runs.stored_accessibility(study, skim_dir or folder)
+    with run_outputs(study, folder) as outputs:
+        runs.preprocess(study, lambda: accessibility, outputs)
+    households = outputs.read("model_inputs").groupBy("taz").agg(
         F.count("hid").alias("households"),
         F.avg("intden").alias("mean_intden"),
         F.avg("pct4way").alias("mean_pct4way"),
     )
-    return stored.accessibility.join(stored.density, "taz", "left").join(households, "taz", "left")
+    measures = outputs.read("accessibility").join(outputs.read("density"), "taz", "left")
+    return measures.join(households, "taz", "left")
 
 
 def model_run(
@@ -69,21 +86,26 @@ def model_run(
     settings: Settings = DEFAULT_SETTINGS,
     model_inputs: str | None = None,
     specification: Specification | None = None,
+    rule: scoring.ScoringRule = scoring.rounded_mean_rule,
 ) -> DataFrame:
     """Apply a specification to a stored model-input file and report the outputs per zone.
 
     The file is read from `model_inputs`; without that path it is assembled and stored first.
     All its columns reach the household results, and any of them can be the key or be summed.
-    The specification is that of the settings unless another is given.
+    The specification is that of the settings unless another is given. A `rule` of your own gets
+    the file's further columns as numbers or text, and must set `vehicles` and their flags. All
+    outputs are replaced together, or none is.
     """
     if specification is not None:
         settings = replace(settings, specification=specification)
     study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
-    if model_inputs is None:
-        study.require_model_columns()
-        features = write_csv(study.features, child(folder, settings.outputs.model_inputs))
-        return _report_results(runs.write_results(study, features, folder), settings)
-    return _report_results(runs.apply_model(study, model_inputs, folder), settings)
+    if model_inputs is not None:
+        return _report_results(runs.apply_model(study, model_inputs, folder, rule), settings)
+    study.require_model_columns()
+    with run_outputs(study, folder) as outputs:
+        outputs.write("model_inputs", study.features)
+        runs.write_results(study, outputs.read("model_inputs"), outputs, rule)
+    return _report_results(outputs, settings)
 
 
 def forecast_years_run(
@@ -99,7 +121,8 @@ def forecast_years_run(
 
     `populations` names each year's person file. By default the years are the households before
     any update ("start"), with the changes before `midpoint` ("middle") and with all ("end").
-    `only` runs just some years again. The report covers every year that the folder then holds.
+    `only` runs just some years again. The report covers every year that the folder then holds
+    whole, and made from the shared measures that are now in it.
     """
     by_zone = replace(settings, aggregate=True, totals_key="taz", totals_columns=())
     study, folder = Study.open(spark, data_dir, by_zone), output_folder(spark, out_dir)
@@ -111,11 +134,8 @@ def forecast_years_run(
 
     def households(forecast: str) -> DataFrame:
         if populations:
-            own = {**settings.files, "person_records": populations[forecast]}
-            return Study.open(spark, data_dir, replace(settings, files=own)).households
-        feed = study.inputs.read("household_updates").where(changes[forecast])
-        merged = updates.apply_updates(each_once(study.households), updates.winning_updates(feed))
-        return materialize(merged.drop("last_update_id"))
+            return study.households_in(populations[forecast])
+        return study.households_after(changes[forecast])
 
     known = list(populations or changes)
     chosen = list(dict.fromkeys(only or known))
@@ -123,7 +143,7 @@ def forecast_years_run(
         raise SettingsError(f"there are no forecast years named {unknown}")
     records = together(spark, *(partial(households, forecast) for forecast in chosen))
     years.run_years(study, dict(zip(chosen, records)), folder)
-    stored = [forecast for forecast in known if years.is_stored(study, forecast, folder)]
+    stored = [year for year in known if year in chosen or years.is_stored(study, year, folder)]
     return union_parts(years.year_report(study, forecast, folder) for forecast in stored)
 
 
@@ -170,15 +190,15 @@ def all_regions_run(
     return forecasts.run_all_regions(study, output_folder(spark, out_dir))
 
 
-def _report_results(results: runs.ModelResults, settings: Settings) -> DataFrame:
+def _report_results(outputs: RunOutputs, settings: Settings) -> DataFrame:
     key, counted = settings.totals_key, settings.counted_columns
     weight_still_due = 1 if "vehicles" in counted else F.col("area_fct")
-    report = results.households.groupBy(key).agg(
+    report = outputs.read("results").groupBy(key).agg(
         F.count("*").alias("result_rows"),
         F.count_distinct("hid").alias("households"),
         total(F.col("vehicles") * weight_still_due).alias("fleet"),
     )
-    if results.totals is None:
+    if not settings.aggregate:
         return report
     classes = [column(name) for name in settings.vehicle_flags if name in counted]
-    return report.join(results.totals.select(key, *classes), key)
+    return report.join(outputs.read("totals").select(key, *classes), key)

@@ -1,7 +1,8 @@
 """What the whole runs return under the default settings, in DuckDB's SQL."""
 
-from zonecast.jobs.accessibility_sql import SCENARIO_SHARES
+from zonecast.jobs.accessibility_sql import EMPLOYMENT_ACCESSIBILITY, SCENARIO_SHARES
 from zonecast.jobs.households_sql import FORECAST_PERSONS, HOUSEHOLD_RECORDS, merged_with
+from zonecast.jobs.landuse_sql import ACTIVITY_DENSITY, INTERSECTION_DENSITY, ZONE_POPULATION
 from zonecast.jobs.numbers_sql import half_even, no_nan
 from zonecast.jobs.ownership_sql import (
     HOUSEHOLD_FEATURES,
@@ -33,6 +34,53 @@ FROM (
 """
 
 
+def _receipt_row(name: str, key: str, source: str, lost: str) -> str:
+    """One output, named like its table, with the rows that it comes from and which are lost."""
+    return f"""
+    SELECT '{name}' AS output_name,
+           (SELECT count(*) FROM {source}) AS rows_in,
+           (SELECT count(*) FROM {source} s WHERE {lost}) AS rows_lost,
+           count(*) AS rows_out, coalesce(sum(gaps), 0)::BIGINT AS empty_fields,
+           coalesce(sum(measures), 0) AS control_total
+    FROM (
+        SELECT len(fields) - list_count(fields) AS gaps,
+               list_sum([x FOR x IN numbers IF isfinite(x)]) AS measures
+        FROM (
+            SELECT list_value(*COLUMNS(*)) AS fields,
+                   list_value(*COLUMNS(* EXCLUDE ({key}))) AS numbers
+            FROM {name}
+        )
+    )"""
+
+
+def _without(output: str, match: str) -> str:
+    return f"NOT EXISTS (FROM {output} o WHERE {match})"
+
+
+_IDS = "hid, blockgroup_id, block_id, taz"
+_RECEIPT_ROWS = (
+    ("employment_accessibility", "taz", "zones", "rpa IS DISTINCT FROM 'METRO'"),
+    ("activity_density", "taz", "population", _without("activity_density", "o.taz = s.taz")),
+    ("intersection_density", "blockgroup_id", "block_groups", "sfips IS DISTINCT FROM 25"),
+    ("household_features", _IDS, "records", _without("household_features", "o.hid = s.hid")),
+    ("split_households", _IDS, "scores", _without("block_crosswalk", "o.block_id = s.block_id")),
+    ("zone_totals", "taz", "split_households", "area_fct IS NULL"),
+)
+
+PUBLISHED_RUN = f"""
+WITH employment_accessibility AS MATERIALIZED ({EMPLOYMENT_ACCESSIBILITY}),
+     population AS MATERIALIZED ({ZONE_POPULATION}),
+     activity_density AS MATERIALIZED ({ACTIVITY_DENSITY}),
+     intersection_density AS MATERIALIZED ({INTERSECTION_DENSITY}),
+     records AS MATERIALIZED ({HOUSEHOLD_RECORDS}),
+     household_features AS MATERIALIZED ({HOUSEHOLD_FEATURES}),
+     scores AS MATERIALIZED ({scores_of("FROM household_features")}),
+     split_households AS MATERIALIZED ({fragments_of("FROM scores")}),
+     zone_totals AS MATERIALIZED ({totals_of("FROM split_households")})
+{" UNION ALL ".join(_receipt_row(*row) for row in _RECEIPT_ROWS)}
+"""
+
+
 def _forecast_year(name: str, updates: str) -> str:
     return f"""(
     WITH inputs AS MATERIALIZED ({features_of(merged_with(updates))}),

@@ -52,6 +52,16 @@ def composite_skims(
     return union_parts(skims.by_mode(cells, [mode]) for cells, mode in zip(stored, MODES))
 
 
+def skim_tile_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Export both composites as dense tiles, and list the averaged times that the tiles hold."""
+    return composite_skims(spark, data_dir, out_dir, settings.tiled)
+
+
 def strict_skim_composite(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

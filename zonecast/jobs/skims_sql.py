@@ -110,3 +110,5 @@ JOIN trip ba ON ab.travel_mode = ba.travel_mode
 WHERE ab.origin < ab.destination
   AND greatest(ab.minutes, ba.minutes) > 1.5 * least(ab.minutes, ba.minutes)
 """
+
+SKIM_TILE_EXPORT = f"FROM ({COMPOSITE_SKIMS}) WHERE minutes IS NOT NULL"

@@ -16,7 +16,7 @@ from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources import person_files
 from zonecast.sources.csv_files import write_csv
-from zonecast.sources.parquet import write_table
+from zonecast.sources.parquet import publish_table
 from zonecast.sources.schemas import PERSON
 from zonecast.sources.scratch import materialize, output_path
 
@@ -75,7 +75,7 @@ def export_travel_times(
 ) -> DataFrame:
     """Write the peak and average times of both modes, statewide, as one table of cells."""
     times = Study.open(spark, data_dir, settings).average_times(*MODES)
-    return write_table(times, output_path(spark, out_dir, "travel_times.parquet"))
+    return publish_table(times, output_path(spark, out_dir, "travel_times.parquet"))
 
 
 # From travel times to accessibility

@@ -11,12 +11,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import column, or_zero, total
+from zonecast.functions.basics import column, or_zero, reproducible_totals, total, totals
 from zonecast.functions.travel import decay_weight, is_within, reach_flags
-from zonecast.modes import MODES, PAIR, Metric
+from zonecast.modes import MODES, PAIR, Metric, Mode
 from zonecast.operators.joins import skew_join
 from zonecast.operators.relational import fan_out
 from zonecast.operators.skims import by_mode
+from zonecast.operators.tiles import TiledMatrix
 
 # For each direction: the end of a cell that holds the jobs, and the end that is measured.
 _ENDS = {"inbound": ("origin", "destination"), "outbound": ("destination", "origin")}
@@ -39,7 +40,7 @@ def zone_jobs(zones: DataFrame, employment: DataFrame) -> DataFrame:
 
 def regional_jobs(jobs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The sum of `emp` over the zones, as `regional_jobs`."""
-    return jobs.groupBy(*by).agg(total("emp").alias("regional_jobs"))
+    return jobs.groupBy(*by).agg(*reproducible_totals(jobs, ["emp"])).toDF(*by, "regional_jobs")
 
 
 def cells_with_jobs(times: DataFrame, jobs: DataFrame, direction: str = "inbound") -> DataFrame:
@@ -65,11 +66,13 @@ def reachable_jobs(
     zones = jobs.drop("emp")
     for name, values in layers.items():
         zones = zones.withColumn(name, F.explode(F.lit(list(values))))
-    reached = (
-        cells_with_jobs(_counting(times, weights), jobs, direction)
-        .groupBy(*zones.columns)
-        .agg(*(F.sum(weight * F.col("emp")).alias(name) for name, weight in weights.items()))
+    terms = cells_with_jobs(_counting(times, weights), jobs, direction).select(
+        *zones.columns, *((weight * F.col("emp")).alias(name) for name, weight in weights.items())
     )
+    # Fractional jobs reach the totals through the shares, so their sums must be reproducible too.
+    fractional = dict(jobs.dtypes)["emp"] == "double"
+    sums = reproducible_totals(terms, weights) if fractional else totals(weights)
+    reached = terms.groupBy(*zones.columns).agg(*sums)
     return zones.join(reached, zones.columns, "left").withColumns(
         {name: or_zero(name) for name in weights}
     )
@@ -100,6 +103,22 @@ def employment_accessibility(
     return job_shares(reached, jobs, metrics)
 
 
+def tiled_accessibility(
+    matrices: Mapping[Mode, TiledMatrix],
+    jobs: DataFrame,
+    metrics: Sequence[Metric],
+    direction: str = "inbound",
+) -> DataFrame:
+    """`employment_accessibility` from each mode's dense matrix, by a product with the jobs."""
+    reached = jobs.select("taz")
+    for mode, matrix in matrices.items():
+        if flags := reach_flags([metric for metric in metrics if metric.mode == mode]):
+            sums = matrix.multiply(jobs.select("taz", "emp"), flags, along=_ENDS[direction][0])
+            reached = reached.join(sums, "taz", "left")
+    filled = reached.select("taz", *(or_zero(metric.name).alias(metric.name) for metric in metrics))
+    return job_shares(filled, jobs, metrics)
+
+
 def accessibility_curve(
     times: DataFrame, jobs: DataFrame, thresholds: Sequence[int], direction: str = "inbound"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
-from zonecast.functions.basics import column, flag, nan_to_null, quoted, total
+from zonecast.functions.basics import column, exact_total, flag, nan_to_null, quoted
 from zonecast.operators.crosswalk import zone_shares
 from zonecast.operators.joins import CrowdedKeys, salted_join, skew_join
 from zonecast.operators.ranking import numbered, running_total
@@ -18,7 +18,7 @@ _UNITS_PER_BLOCK = 2.0**52
 
 def summed_factors(crosswalk: DataFrame, by: Sequence[str]) -> DataFrame:
     """The crosswalk with the pieces that agree in `by` merged into one."""
-    return crosswalk.groupBy(*by).agg(total(nan_to_null("area_fct")).alias("area_fct"))
+    return crosswalk.groupBy(*by).agg(exact_total("area_fct"))
 
 
 def packed_pieces(crosswalk: DataFrame, zone_from: str = "household") -> DataFrame:
@@ -43,10 +43,11 @@ def fragments(
     crosswalk: DataFrame,
     zone_from: str = "household",
     crowded: CrowdedKeys | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """One row per household and piece of its block, with the piece's `area_fct`."""
     pieces = packed_pieces(crosswalk, zone_from)
-    return unpack_pieces(salted_join(scored, pieces, "block_id", crowded))
+    return unpack_pieces(salted_join(scored, pieces, "block_id", crowded, how))
 
 
 def weigh(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -57,10 +58,19 @@ def weigh(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Unrounded sums of the measures, skipping null and NaN. Rows with a null key are left out."""
+    """Unrounded sums of the measures, skipping null and NaN. Rows with a null key are left out.
+
+    The sums are doubles, and the same to the last bit however the rows are ordered or divided.
+    """
     require_columns(rows, [*keys, *measures])
-    sums = [F.expr(f"coalesce(sum(nanvl({m}, NULL)), 0) AS {m}") for m in map(quoted, measures)]
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*sums)
+    whole = {name for name, kind in rows.dtypes if kind.endswith("int")}
+
+    def summed(name: str) -> Column:
+        if name not in whole:
+            return exact_total(name)
+        return F.expr(f"coalesce(sum(double({quoted(name)})), 0) AS {quoted(name)}")
+
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*map(summed, measures))
 
 
 def round_totals(sums: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.basics import column, holds, nan_to_null, totals
 from zonecast.functions.categories import band_flags, below_flag, count_flags, flagged_class
-from zonecast.operators.joins import CrowdedKeys, salted_join, skew_join
+from zonecast.operators.joins import MATCHED, CrowdedKeys, salted_join, skew_join
 from zonecast.settings import Settings
 
 # Households that agree in these columns have all their location measures in common.
@@ -44,16 +44,17 @@ def with_streets(homes: DataFrame, streets: DataFrame) -> DataFrame:
     return skew_join(homes, streets, "blockgroup_id", "left")
 
 
-def at_home(households: DataFrame, places: DataFrame, crowded: CrowdedKeys) -> DataFrame:
+def at_home(
+    households: DataFrame, places: DataFrame, crowded: CrowdedKeys, how: str = "inner"
+) -> DataFrame:
     """Each household with every row that `places` has for its home.
 
     Whatever depends on the location is attached to the homes first, so that the households, by
     far the largest table, meet this one join.
     """
     keyed = places.withColumn("_home", home_key()).drop(*HOME)
-    return salted_join(households.withColumn("_home", home_key()), keyed, "_home", crowded).drop(
-        "_home"
-    )
+    housed = households.withColumn("_home", home_key())
+    return salted_join(housed, keyed, "_home", crowded, how).drop("_home")
 
 
 def income_band(settings: Settings) -> Column:
@@ -73,12 +74,17 @@ def category_flags(settings: Settings) -> dict[str, Column]:
 
 
 def locate(
-    households: DataFrame, places: DataFrame, settings: Settings, crowded: CrowdedKeys
+    households: DataFrame,
+    places: DataFrame,
+    settings: Settings,
+    crowded: CrowdedKeys,
+    how: str = "inner",
 ) -> DataFrame:
     """Model inputs of the households whose home is among `places`, with all columns of both."""
     flags = category_flags(settings)
-    names = dict.fromkeys([*households.columns, "taz", *flags, *places.columns])
-    return at_home(households, places, crowded).select(
+    marks = [MATCHED] if how == "marked" else []
+    names = dict.fromkeys([*households.columns, "taz", *flags, *places.columns, *marks])
+    return at_home(households, places, crowded, how).select(
         [flags[name].alias(name) if name in flags else column(name) for name in names]
     )
 

@@ -12,6 +12,9 @@ from zonecast.session import shuffle_partitions
 # A salted key is cut into parts of at most this share of a mean task.
 PART_OF_A_TASK = 0.5
 
+# The column that a "marked" join adds: true where a row found a partner, else null.
+MATCHED = "_matched"
+
 # The number of salts of each crowded key, by the key's hash.
 CrowdedKeys = Mapping[int, int]
 
@@ -26,6 +29,7 @@ def skew_join(
 
     `on` names the key columns, or maps those of `facts` to those of `dimension`. The result
     has the columns of `facts`, then the other columns of `dimension`. Null keys never match.
+    Besides Spark's kinds, `how` may be "marked": a left join that adds the column `MATCHED`.
 
     Nothing is broadcast by hint: Spark broadcasts a side that it finds small enough. Otherwise
     adaptive execution cuts a crowded key's partition into as many tasks as its size calls for,
@@ -33,6 +37,8 @@ def skew_join(
     the join runs on private copies of the keys, which the optimizer cannot trace to the
     originals.
     """
+    if how == "marked":
+        return skew_join(facts, dimension.withColumn(MATCHED, F.lit(True)), on, "left")
     names = [on] if isinstance(on, str) else list(on)
     partners = list(on.values()) if isinstance(on, Mapping) else names
     copies = [f"_join_{name}" for name in names]

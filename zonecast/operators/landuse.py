@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import nan_to_null, total, totals
+from zonecast.functions.basics import exact_total, nan_to_null, total, totals
 from zonecast.functions.landuse import (
     FOUR_WAY_KINDS,
     INTERSECTION_KINDS,
@@ -46,7 +46,8 @@ def population_pieces(blocks: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def zone_population(blocks: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Block populations allocated to zones by area share, unrounded."""
-    return population_pieces(blocks, crosswalk).groupBy("taz").agg(*totals(POPULATION_COUNTS))
+    zones = population_pieces(blocks, crosswalk).groupBy("taz")
+    return zones.agg(*map(exact_total, POPULATION_COUNTS))
 
 
 def zone_attributes(

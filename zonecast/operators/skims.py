@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import nan_to_null
+from zonecast.functions.basics import column, nan_to_null
 from zonecast.functions.travel import peak_average
 from zonecast.modes import MODES, PAIR, PEAKS, Mode
 from zonecast.operators.joins import skew_join
+from zonecast.operators.key_filter import KeyFilter
 from zonecast.operators.ranking import numbered
 from zonecast.operators.relational import fan_out
 
@@ -27,6 +28,25 @@ def within_zones(cells: DataFrame, zones: DataFrame) -> DataFrame:
     return cells
 
 
+def zone_filter(zones: DataFrame) -> KeyFilter:
+    """A filter of bounded size for any number of zones; see `probably_within`."""
+    return KeyFilter.of(zones, _zone_hash(zones, "taz"))
+
+
+def probably_within(cells: DataFrame, zones: KeyFilter) -> DataFrame:
+    """All cells `within_zones` and a few others, chosen as they are read and without a join."""
+    return cells.where(zones.passes(cells.sparkSession, *(_zone_hash(cells, end) for end in PAIR)))
+
+
+def _zone_hash(rows: DataFrame, name: str) -> Column:
+    """The same for ids that a join takes as equal, also if one is text and the other a number."""
+    number = F.col(name).try_cast("bigint")
+    if dict(rows.dtypes)[name] != "string":
+        return F.xxhash64(number)
+    is_number = F.col(name).rlike(r"^\s*[+-]?[0-9]+\s*$")
+    return F.when(is_number, F.xxhash64(number)).otherwise(F.xxhash64(name))
+
+
 def peak_times(modes: Sequence[Mode]) -> list[Column]:
     """Aggregates that pick each peak and core out of a pair's stored cells."""
     return [
@@ -96,4 +116,4 @@ def _translate(
     for axis, translated in axes.items():
         labels = index.select(*by, F.col(old).alias(axis), F.col(new).alias(translated))
         cells = skew_join(cells, labels, [*by, axis])
-    return cells.select(*axes.values(), *values)
+    return cells.select(*axes.values(), *map(column, values))

@@ -5,19 +5,22 @@ import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonecast.errors import InputError, SpecificationError
-from zonecast.functions.basics import column
+from zonecast.functions.basics import column, total
 from zonecast.functions.poisson import NO_COUNT
 from zonecast.modes import MODES, Mode
 from zonecast.operators import allocation, scoring
-from zonecast.operators.joins import crowded_keys
+from zonecast.operators.accessibility import tiled_accessibility
+from zonecast.operators.joins import MATCHED, crowded_keys
 from zonecast.operators.relational import empty_table, union_parts
+from zonecast.plans.ledger import Ledger
+from zonecast.plans.outputs import RunOutputs, run_outputs
 from zonecast.plans.provenance import RESULT_SETTINGS, basis
 from zonecast.plans.study import Study
 from zonecast.session import together
@@ -28,7 +31,8 @@ from zonecast.sources.files import child
 from zonecast.sources.model_inputs import counted_types, model_input_types, read_model_inputs
 from zonecast.sources.schemas import GEOGRAPHY_TABLES, SKIM_TABLES
 from zonecast.sources.scratch import materialize
-from zonecast.sources.skim_files import read_composite, write_composite
+from zonecast.sources.skim_files import read_composite, read_tiled_composite
+from zonecast.sources.tile_files import is_tiled
 
 log = logging.getLogger(__name__)
 
@@ -45,28 +49,12 @@ _MODEL_ONLY_SETTINGS = (
 PREPROCESS_SETTINGS = tuple(name for name in RESULT_SETTINGS if name not in _MODEL_ONLY_SETTINGS)
 
 
-class Preprocessed(NamedTuple):
-    """The four preprocessing tables, as stored."""
-
-    accessibility: DataFrame
-    density: DataFrame
-    streets: DataFrame
-    features: DataFrame
-
-
-class ModelResults(NamedTuple):
-    """The household results and, if aggregation is on, the totals, as stored."""
-
-    households: DataFrame
-    totals: DataFrame | None
-
-
 @dataclass(frozen=True)
 class Stage:
     """A part of the run with everything that its outputs depend on."""
 
     name: str
-    run: Callable[[], object]
+    run: Callable[[RunOutputs], None]
     settings: Sequence[str]
     inputs: Sequence[str]
     outputs: Sequence[str]
@@ -84,17 +72,31 @@ def stored_composite(study: Study, folder: str, mode: Mode) -> DataFrame:
     return read_composite(study.spark, composite_path(study, folder, mode), mode, study.settings)
 
 
+def stored_accessibility(study: Study, folder: str) -> DataFrame:
+    """Accessibility from the composites at `composite_path`. Tiles are used as they are."""
+    settings, paths = study.settings, {mode: composite_path(study, folder, mode) for mode in MODES}
+    if all(map(is_tiled, paths.values())):
+        matrices = {m: read_tiled_composite(study.spark, paths[m], m, settings) for m in MODES}
+        return tiled_accessibility(matrices, study.jobs, settings.metrics, settings.direction)
+    times = union_parts(stored_composite(study, folder, mode) for mode in MODES)
+    return study.using(travel_times=times, jobs=study.jobs).accessibility
+
+
 def export_skims(study: Study, out_dir: str, modes: Sequence[Mode] = MODES) -> list[DataFrame]:
-    """Write the region's peak-averaged skim of each mode. A ready one is left where it is."""
+    """Publish the region's peak-averaged skim of each mode. A ready one is left where it is."""
+    averaged = [mode for mode in modes if mode in _modes_to_average(study)]
+    with run_outputs(study, out_dir) as outputs:
+        write_skims(study, averaged, outputs)
+    return [outputs.read(m.composite_file) if m in averaged else study.composite(m) for m in modes]
+
+
+def write_skims(study: Study, modes: Sequence[Mode], outputs: RunOutputs) -> None:
+    """Stage the composites of the modes, side by side."""
 
-    def export(mode: Mode) -> DataFrame:
-        if mode not in _modes_to_average(study):
-            return study.composite(mode)
-        path = composite_path(study, out_dir, mode)
-        return write_composite(study.composite(mode), path, study.settings)
+    def write(mode: Mode) -> None:
+        outputs.write_composite(mode, study.composite(mode), study.region)
 
-    study.build("region_is_small")
-    return together(study.spark, *(partial(export, mode) for mode in modes))
+    together(study.spark, *(partial(write, mode) for mode in modes))
 
 
 def require_skim_inputs(study: Study) -> None:
@@ -111,35 +113,53 @@ def require_land_use_inputs(study: Study) -> None:
     study.build("jobs", "zone_attributes", "households", "crosswalk", "streets", "lookup")
 
 
-def preprocess(study: Study, skim_dir: str, out_dir: str) -> Preprocessed:
-    """Write the location measures and the model inputs, from the composites in `skim_dir`."""
-    names = study.settings.outputs
-    times = union_parts(stored_composite(study, skim_dir, mode) for mode in MODES)
-    reach = study.using(travel_times=times, jobs=study.jobs)
-    measures = together(
+def preprocess(study: Study, accessibility: Callable[[], DataFrame], outputs: RunOutputs) -> None:
+    """Stage the three location measures, side by side, and the model inputs made from them."""
+    counted, *_ = together(
         study.spark,
-        lambda: write_csv(reach.accessibility, child(out_dir, names.accessibility)),
-        lambda: write_csv(study.density, child(out_dir, names.density)),
-        lambda: write_csv(study.streets, child(out_dir, names.streets)),
+        lambda: write_density(study, outputs),
+        lambda: outputs.write("accessibility", accessibility()),
+        lambda: outputs.write("streets", study.streets),
     )
-    return Preprocessed(*measures, assemble(study, *measures, child(out_dir, names.model_inputs)))
+    assemble(counted, *map(outputs.read, ("accessibility", "density", "streets")), outputs)
+
+
+def write_density(study: Study, outputs: RunOutputs) -> Study:
+    """Stage the density, counting the inhabited zones that lack an attribute as lost.
+
+    Returns the study with its homes stored. Storing them has counted the households.
+    """
+    ledger, homes = outputs.ledger, study.unstored(study.households).homes
+    homes = materialize(ledger.count("model_inputs", homes, rows_in=total("households")))
+    study = study.using(homes=homes)
+    zones = study.population.join(_as_matched(study.zone_attributes), "taz", "left")
+    activity = ledger.matched("density", zones, rows_in=F.count("*"))
+    outputs.write("density", study.using(zone_activity=activity).density)
+    return study
 
 
 def assemble(
-    study: Study, accessibility: DataFrame, density: DataFrame, streets: DataFrame, path: str
-) -> DataFrame:
-    """Write the model inputs from stored measures, whose own further columns come last.
+    study: Study,
+    accessibility: DataFrame,
+    density: DataFrame,
+    streets: DataFrame,
+    outputs: RunOutputs,
+) -> None:
+    """Stage the model inputs from stored measures, whose own further columns come last.
 
     Of the study's inputs only the households and the lookup are read. The zones of
-    `accessibility` are the region.
+    `accessibility` are the region, and households outside it are counted as lost.
     """
     measured = [name.lower() for rows in (accessibility, density, streets) for name in rows.columns]
     if repeated := sorted({name for name in measured if measured.count(name) > 1} - {"taz"}):
         raise InputError(f"more than one measure file has the columns {repeated}")
     zone_measures = accessibility.join(density, "taz", "left")
-    features = study.using(homes=study.homes, zone_measures=zone_measures, streets=streets).features
+    study = study.using(homes=study.homes, zone_measures=zone_measures, streets=streets)
+    rows = union_parts([study.locate(study.households, "marked"), _as_matched(study.blank_rows)])
+    features = outputs.ledger.matched("model_inputs", rows)
     usual = [name for name in model_input_types(study.settings) if name in features.columns]
-    return write_csv(features.select(*map(column, dict.fromkeys(usual + features.columns))), path)
+    ordered = map(column, dict.fromkeys(usual + features.columns))
+    outputs.write("model_inputs", features.select(*ordered))
 
 
 def apply_model(
@@ -147,42 +167,59 @@ def apply_model(
     model_inputs: str,
     out_dir: str,
     rule: scoring.ScoringRule = scoring.rounded_mean_rule,
-) -> ModelResults:
-    """Score the stored model-input CSV and write the results. Needs no input but the crosswalk."""
+) -> RunOutputs:
+    """Score a stored model-input CSV and publish the results. Needs no input but the crosswalk."""
+    scoring.require_rule(rule)
     required = ("hid", "block_id", "taz")
     features = read_model_inputs(study.spark, model_inputs, study.settings, required)
-    return write_results(study, scoring.fill_missing_text(features), out_dir, rule)
+    with run_outputs(study, out_dir) as outputs:
+        write_results(study, scoring.fill_missing_text(features), outputs, rule)
+    return outputs
 
 
 def write_results(
     study: Study,
     features: DataFrame,
-    out_dir: str,
+    outputs: RunOutputs,
     rule: scoring.ScoringRule = scoring.rounded_mean_rule,
-) -> ModelResults:
-    """Score model inputs once, and write them split by area and, if asked for, as totals.
+    rounded: bool = True,
+) -> None:
+    """Score model inputs once, and stage them split by area and, if asked for, as totals.
 
-    With aggregation off, the totals of an earlier run are replaced by a table without rows.
+    Rows whose block has no piece are lost to the results, and fragments without a factor or a key
+    to the totals. With aggregation off, earlier totals are replaced by a table without rows.
     """
-    spark, settings = study.spark, study.settings
-    scored = _stored_scores(study, features, rule)
+    spark, settings, ledger = study.spark, study.settings, outputs.ledger
+    scored = _stored_scores(study, features, rule, ledger)
+    # One pass over the scores gives both the totals and the crowded blocks.
+    blocks = materialize(study.block_sums(scored.withColumn("_rows", F.lit(1)), "_rows"))
+
+    def write_split() -> None:
+        crowded = crowded_keys(blocks, "block_id", F.col("_rows"))
+        results = ledger.matched("results", study.split(scored, crowded, "marked"))
+        if settings.aggregate:
+            lost = F.count_if(F.isnull("area_fct") | column(settings.totals_key).isNull())
+            results = ledger.count("totals", results, rows_in=F.count("*"), rows_lost=lost)
+        outputs.write("results", results)
+
+    def write_sums() -> None:
+        if settings.aggregate:
+            outputs.write("totals", ordered_totals(study.using(sums=study.spread(blocks)), rounded))
+        elif files.exists(spark, outputs.path("totals")):
+            columns = counted_types(settings, [settings.totals_key])
+            outputs.write("totals", empty_table(spark, columns))
+
+    together(spark, write_split, write_sums)
 
-    def split() -> DataFrame:
-        results = study.split(scored, crowded_keys(scored, "block_id"))
-        return write_csv(results, child(out_dir, settings.outputs.results))
 
-    totals_path = child(out_dir, settings.outputs.totals)
-    if settings.aggregate:
-        totals = partial(write_totals, study.using(sums=study.add_up(scored)), totals_path)
-        return ModelResults(*together(spark, split, totals))
-    if files.exists(spark, totals_path):
-        write_csv(empty_table(spark, counted_types(settings, [settings.totals_key])), totals_path)
-    return ModelResults(split(), None)
+def ordered_totals(study: Study, rounded: bool = True) -> DataFrame:
+    """The study's totals in ascending order of their key."""
+    return (study.totals if rounded else study.sums).orderBy(study.settings.totals_key)
 
 
 def write_totals(study: Study, path: str) -> DataFrame:
-    """Write the study's totals as CSV, in ascending order of their key."""
-    return write_csv(study.totals.orderBy(study.settings.totals_key), path)
+    """Publish the `ordered_totals` alone, as CSV, and return what is stored."""
+    return write_csv(ordered_totals(study), path, study.settings.is_one_file("totals"))
 
 
 def run_model(study: Study, out_dir: str) -> list[str]:
@@ -190,7 +227,8 @@ def run_model(study: Study, out_dir: str) -> list[str]:
 
     A finished stage leaves a receipt of its settings and of the files that it read and wrote.
     It is reused only while all of these are unchanged, so half-written output never is, and a
-    new specification repeats the last stage alone. A failing stage ends the run with its error.
+    new specification repeats the last stage alone. A failing stage ends the run with its error,
+    and leaves its former outputs as they were.
     """
     study.require_model_columns()
     require_land_use_inputs(study)
@@ -207,36 +245,59 @@ def read_final_output(study: Study, out_dir: str) -> DataFrame:
 
 
 def update(study: Study, stage: Stage, out_dir: str) -> bool:
-    """Run a stage unless its receipt still holds; returns whether it ran.
-
-    Runs that share a folder under other file names have receipts of their own.
-    """
-    spark = study.spark
-    names = zlib.crc32("\n".join(stage.outputs).encode())
-    receipt_path = child(out_dir, "receipts", f"{stage.name}-{names:08x}.json")
-    receipt = read_receipt(spark, receipt_path)
-    made_from = basis(study, stage.settings, stage.inputs)
-    if (
-        receipt.get("basis") == made_from
-        and all(files.exists(spark, path) for path in stage.outputs)
-        and receipt["outputs"] == files.signature(spark, stage.outputs)
-    ):
+    """Run a stage unless its receipt still holds; returns whether it ran."""
+    if is_current(study, stage, out_dir):
         log.info("stage %s is up to date", stage.name)
         return False
-    log.info("running stage %s", stage.name)
-    stage.run()
-    outputs = files.signature(spark, stage.outputs)
-    write_document(spark, receipt_path, {"basis": made_from, "outputs": outputs})
+    run_stage(study, stage, out_dir)
     return True
 
 
+def is_current(study: Study, stage: Stage, out_dir: str) -> bool:
+    """Whether a stage's settings, inputs and outputs are those of its receipt."""
+    spark, receipt = study.spark, stage_receipt(study, stage, out_dir)
+    return (
+        bool(receipt)
+        and all(files.exists(spark, path) for path in (*stage.inputs, *stage.outputs))
+        and receipt["basis"] == basis(study, stage.settings, stage.inputs)
+        and receipt["outputs"] == files.signature(spark, stage.outputs)
+    )
+
+
+def run_stage(study: Study, stage: Stage, out_dir: str) -> None:
+    """Publish a stage's outputs together, and then its receipt with the rows in, lost and out."""
+    log.info("running stage %s", stage.name)
+    receipt = {"basis": basis(study, stage.settings, stage.inputs)}
+    with run_outputs(study, out_dir) as outputs:
+        stage.run(outputs)
+        receipt["rows"] = outputs.ledger.entries()
+    log.info("rows of stage %s: %s", stage.name, receipt["rows"])
+    receipt["outputs"] = files.signature(study.spark, stage.outputs)
+    write_document(study.spark, _receipt_path(stage, out_dir), receipt)
+
+
+def stage_receipt(study: Study, stage: Stage, out_dir: str) -> dict:
+    """What a stage noted when it last finished in `out_dir`; empty if it never did."""
+    return read_receipt(study.spark, _receipt_path(stage, out_dir))
+
+
+def _receipt_path(stage: Stage, out_dir: str) -> str:
+    """Runs that share a folder under other file names have receipts of their own."""
+    names = zlib.crc32("\n".join(stage.outputs).encode())
+    return child(out_dir, "receipts", f"{stage.name}-{names:08x}.json")
+
+
+def _as_matched(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MATCHED, F.lit(True))
+
+
 def _stages(study: Study, out_dir: str) -> list[Stage]:
     def stored(*names: str) -> list[str]:
         return [child(out_dir, name) for name in names]
 
-    def score_and_write() -> None:
+    def score_and_write(outputs: RunOutputs) -> None:
         features = read_written_csv(study.spark, model_inputs, model_input_types(study.settings))
-        write_results(study, features, out_dir)
+        write_results(study, features, outputs)
 
     names, averaged = study.settings.outputs, _modes_to_average(study)
     composites = {mode: composite_path(study, out_dir, mode) for mode in MODES}
@@ -245,14 +306,14 @@ def _stages(study: Study, out_dir: str) -> list[Stage]:
     stages = [
         Stage(
             "skims",
-            lambda: export_skims(study, out_dir, averaged),
+            partial(write_skims, study, averaged),
             settings=_SKIM_SETTINGS,
             inputs=study.inputs.paths("zones", *SKIM_TABLES),
             outputs=[composites[mode] for mode in averaged],
         ),
         Stage(
             "preprocess",
-            lambda: preprocess(study, out_dir, out_dir),
+            partial(preprocess, study, partial(stored_accessibility, study, out_dir)),
             settings=PREPROCESS_SETTINGS,
             inputs=[*composites.values(), *study.inputs.paths("person_records", *GEOGRAPHY_TABLES)],
             outputs=stored(names.accessibility, names.density, names.streets, names.model_inputs),
@@ -272,13 +333,15 @@ def _modes_to_average(study: Study) -> list[Mode]:
     return [mode for mode in MODES if mode.composite_file not in study.settings.files]
 
 
-def _stored_scores(study: Study, features: DataFrame, rule: scoring.ScoringRule) -> DataFrame:
+def _stored_scores(
+    study: Study, features: DataFrame, rule: scoring.ScoringRule, ledger: Ledger
+) -> DataFrame:
     """Score into a scratch table. If rows get no vehicle count, say where they are and why."""
     settings = study.settings
     scored = scoring.score(features, settings, rule)
     allocation.require_columns(scored, [settings.totals_key, *settings.counted_columns])
     try:
-        return materialize(scored)
+        return materialize(ledger.count("results", scored, rows_in=F.count("*")))
     except (PySparkException, Py4JJavaError) as error:
         if NO_COUNT not in str(error):
             raise

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import threading
+from dataclasses import replace
 from functools import cached_property, partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
@@ -16,7 +17,9 @@ from zonecast.modes import MODES, PAIR, Mode
 from zonecast.operators import accessibility, allocation, households, landuse, scoring, skims
 from zonecast.operators.households import COHORT_SIZE, HOME
 from zonecast.operators.joins import CrowdedKeys, crowded_keys, salted_join, skew_join
+from zonecast.operators.key_filter import KeyFilter
 from zonecast.operators.relational import listed, union_parts
+from zonecast.operators.updates import apply_updates, winning_updates
 from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources import skim_files
@@ -145,25 +148,36 @@ class Study:
         """Whether the ids of the region's zones may be broadcast."""
         return self.region.count() <= MAX_BROADCAST_ZONES
 
+    @step
+    def region_filter(self) -> KeyFilter:
+        """What is broadcast in their place if they are too many."""
+        return skims.zone_filter(self.region)
+
     def composite(self, *modes: Mode) -> DataFrame:
         """Peak-averaged times within the region.
 
-        A small region is cut out of the stored cells as they are read. A large one takes
-        shuffles to cut out, which are cheaper on the fewer averaged rows. The rows are the same
-        either way. A ready composite that the settings name is used instead of the peaks.
+        A small region is cut out of the stored cells as they are read. For a large one a filter
+        drops nearly all other cells there, and the exact joins follow on the fewer averaged rows.
+        The rows are the same either way. A ready composite that the settings name is used instead
+        of the peaks.
         """
-        region = F.broadcast(self.region) if self.region_is_small else self.region
         if any(mode.composite_file in self.settings.files for mode in modes):
             if len(modes) > 1:
                 side_by_side = partial(DataFrame.join, on=list(PAIR), how="full")
                 return reduce(side_by_side, map(self.composite, modes))
             path = self.inputs.path(modes[0].composite_file)
             ready = skim_files.read_composite(self.spark, path, modes[0], self.settings)
-            return skims.within_zones(ready, region)
-        if not self.region_is_small:
-            return skims.within_zones(self.average_times(*modes), region)
-        cells = skims.within_zones(self.scenario_cells(*modes), region)
-        return skims.composite(cells, modes, self.settings.missing_times)
+            return self._cut_exactly(self._cut_while_reading(ready))
+        cells = self._cut_while_reading(self.scenario_cells(*modes))
+        return self._cut_exactly(skims.composite(cells, modes, self.settings.missing_times))
+
+    def _cut_while_reading(self, cells: DataFrame) -> DataFrame:
+        if self.region_is_small:
+            return skims.within_zones(cells, F.broadcast(self.region))
+        return skims.probably_within(cells, self.region_filter)
+
+    def _cut_exactly(self, cells: DataFrame) -> DataFrame:
+        return cells if self.region_is_small else skims.within_zones(cells, self.region)
 
     @step
     def travel_times(self) -> DataFrame:
@@ -190,6 +204,18 @@ class Study:
         """One row per household record, statewide."""
         return self.households_with()
 
+    def households_in(self, person_file: str) -> DataFrame:
+        """The households of another person file, by its path or its name among the inputs."""
+        own = {**self.settings.files, "person_records": person_file}
+        other = Study.open(self.spark, self.inputs.folder, replace(self.settings, files=own))
+        return other.households
+
+    def households_after(self, updates: Column) -> DataFrame:
+        """Each household once, stored, after those of the `updates` that meet a condition."""
+        feed = self.inputs.read("household_updates").where(updates)
+        merged = apply_updates(households.each_once(self.households), winning_updates(feed))
+        return materialize(merged.drop("last_update_id"))
+
     @step
     def surveyed(self) -> DataFrame:
         """Each household that reported its `survey_vehicles`, once."""
@@ -285,9 +311,9 @@ class Study:
         blocks = skew_join(self.lookup, zones, "taz")
         return salted_join(records, blocks, "block_id", self.crowded_by("block_id"))
 
-    def locate(self, records: DataFrame) -> DataFrame:
+    def locate(self, records: DataFrame, how: str = "inner") -> DataFrame:
         """Model inputs of those that live in the region, among `records` of the `households`."""
-        return households.locate(records, self.places, self.settings, self.crowded)
+        return households.locate(records, self.places, self.settings, self.crowded, how)
 
     def score(self, records: DataFrame) -> DataFrame:
         """Predictions for those that live in the region, among `records` of the `households`."""
@@ -336,9 +362,11 @@ class Study:
         """The household results: the scored model inputs, split by area."""
         return allocation.weigh(self.fragments(self.crosswalk), self.settings.counted_columns)
 
-    def split(self, scored: DataFrame, crowded: CrowdedKeys | None = None) -> DataFrame:
+    def split(
+        self, scored: DataFrame, crowded: CrowdedKeys | None = None, how: str = "inner"
+    ) -> DataFrame:
         """The same for any scored rows, whose `crowded` blocks are salted."""
-        pieces = allocation.fragments(scored, self.crosswalk, self.settings.zone_from, crowded)
+        pieces = allocation.fragments(scored, self.crosswalk, self.settings.zone_from, crowded, how)
         return allocation.weigh(pieces, self.settings.counted_columns)
 
     # Totals, from cohorts of like households
@@ -360,11 +388,19 @@ class Study:
         pieces = self.grouped.fragments(allocation.summed_factors(self.crosswalk, by))
         return _times_size(pieces, ["area_fct"])
 
+    def block_sums(self, scored: DataFrame, *further: str) -> DataFrame:
+        """The counted and any `further` columns of scored rows, summed per block and totals key."""
+        keys = list(dict.fromkeys(["block_id", self.settings.totals_key]))
+        return allocation.sum_by(scored, keys, [*self.settings.counted_columns, *further])
+
+    def spread(self, block_sums: DataFrame) -> DataFrame:
+        """The unrounded totals: `block_sums` split by area and added up."""
+        key, counted = self.settings.totals_key, self.settings.counted_columns
+        return allocation.sum_by(self.split(block_sums), [key], counted)
+
     def add_up(self, scored: DataFrame) -> DataFrame:
         """The unrounded totals of scored rows. Blocks are summed first and then split."""
-        key, counted = self.settings.totals_key, self.settings.counted_columns
-        blocks = allocation.sum_by(scored, list(dict.fromkeys(["block_id", key])), counted)
-        return allocation.sum_by(self.split(blocks), [key], counted)
+        return self.spread(self.block_sums(scored))
 
     @step
     def sums(self) -> DataFrame:

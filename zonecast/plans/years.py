@@ -10,53 +10,48 @@ from pyspark.sql import functions as F
 from zonecast.errors import InputError
 from zonecast.functions.basics import column, total
 from zonecast.plans import runs
+from zonecast.plans.outputs import RunOutputs
 from zonecast.plans.study import Study
 from zonecast.session import together
-from zonecast.sources.csv_files import CsvFiles, write_csv
-from zonecast.sources.files import child, is_complete
+from zonecast.sources.csv_files import CsvFiles
+from zonecast.sources.files import child, exists
 from zonecast.sources.model_inputs import read_measures
 from zonecast.sources.schemas import SKIM_TABLES
 
 
 def run_years(study: Study, populations: Mapping[str, DataFrame], out_dir: str) -> None:
-    """Write the density, model inputs, results and totals of each year's households.
+    """Publish the density, model inputs, results and totals of each year's households together.
 
     Accessibility and street measures are written once, and again only when their inputs change.
     Where the study has no skims, those in the folder are used as they are.
     """
-    spark, settings = study.spark, study.settings
-    paths = [child(out_dir, n) for n in (settings.outputs.accessibility, settings.outputs.streets)]
+    spark, shared = study.spark, _shared_paths(study, out_dir)
 
-    def write_shared() -> None:
-        tables = study.accessibility, study.streets
-        together(spark, *(partial(write_csv, *output) for output in zip(tables, paths)))
+    def write_shared(outputs: RunOutputs) -> None:
+        together(
+            spark,
+            lambda: outputs.write("accessibility", study.accessibility),
+            lambda: outputs.write("streets", study.streets),
+        )
+
+    def run(forecast: str) -> None:
+        year = _year(study, forecast).using(households=populations[forecast])
+        runs.run_stage(year, _year_stage(year, out_dir), out_dir)
 
     study.require_model_columns()
     if study.inputs.paths(*SKIM_TABLES):
         inputs = study.inputs.paths("zones", "employment", "block_groups", *SKIM_TABLES)
-        stage = runs.Stage("measures", write_shared, runs.PREPROCESS_SETTINGS, inputs, paths)
+        stage = runs.Stage("measures", write_shared, runs.PREPROCESS_SETTINGS, inputs, shared)
         runs.update(study, stage, out_dir)
-    elif not all(is_complete(spark, path) for path in paths):
-        raise InputError(f"there are neither skims nor the stored measures {paths}")
-    accessibility = read_measures(spark, paths[0], "taz", settings)
-    streets = read_measures(spark, paths[1], "blockgroup_id", settings)
-
-    def run(forecast: str) -> None:
-        names = settings.outputs.of_forecast(forecast)
-        year = Study(study.inputs, replace(settings, outputs=names))
-        year = year.using(households=populations[forecast])
-        density = write_csv(year.density, child(out_dir, names.density))
-        model_inputs = child(out_dir, names.model_inputs)
-        features = runs.assemble(year, accessibility, density, streets, model_inputs)
-        runs.write_results(year, features, out_dir)
-
+    elif not all(exists(spark, path) for path in shared):
+        raise InputError(f"there are neither skims nor the stored measures {shared}")
     together(spark, *(partial(run, forecast) for forecast in populations))
 
 
 def is_stored(study: Study, forecast: str, out_dir: str) -> bool:
-    """Whether the folder holds the finished results and totals of a year."""
-    names = study.settings.outputs.of_forecast(forecast)
-    return all(is_complete(study.spark, child(out_dir, n)) for n in (names.results, names.totals))
+    """Whether the folder holds a year's files as one run made them, from the measures now there."""
+    year = _year(study, forecast)
+    return runs.is_current(year, _year_stage(year, out_dir), out_dir)
 
 
 def year_report(study: Study, forecast: str, out_dir: str) -> DataFrame:
@@ -80,3 +75,29 @@ def year_report(study: Study, forecast: str, out_dir: str) -> DataFrame:
         .withColumn("forecast", F.lit(forecast))
         .select("forecast", "taz", "actden", "households", "fleet", *classes)
     )
+
+
+def _year(study: Study, forecast: str) -> Study:
+    names = study.settings.outputs.of_forecast(forecast)
+    return Study(study.inputs, replace(study.settings, outputs=names))
+
+
+def _shared_paths(study: Study, out_dir: str) -> list[str]:
+    names = study.settings.outputs
+    return [child(out_dir, names.accessibility), child(out_dir, names.streets)]
+
+
+def _year_stage(year: Study, out_dir: str) -> runs.Stage:
+    shared, names = _shared_paths(year, out_dir), year.settings.outputs
+
+    def write(outputs: RunOutputs) -> None:
+        accessibility, streets = (
+            read_measures(year.spark, path, key, year.settings)
+            for path, key in zip(shared, ("taz", "blockgroup_id"))
+        )
+        counted = runs.write_density(year, outputs)
+        runs.assemble(counted, accessibility, outputs.read("density"), streets, outputs)
+        runs.write_results(year, outputs.read("model_inputs"), outputs)
+
+    own = (names.density, names.model_inputs, names.results, names.totals)
+    return runs.Stage("year", write, (), shared, [child(out_dir, name) for name in own])

@@ -67,6 +67,6 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     Results come in the order of `actions`. If any fails, the first error is raised after all
     of them have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import astuple, dataclass, field, fields, replace
@@ -10,7 +11,7 @@ from numbers import Real
 from typing import Any
 
 from zonecast.errors import SettingsError
-from zonecast.modes import ROAD, TRANSIT, Metric
+from zonecast.modes import MODES, ROAD, TRANSIT, Metric
 from zonecast.specification import DEFAULT_SPECIFICATION, Specification
 
 # A settings file must state everything else, so that no run rests on an unseen default.
@@ -18,6 +19,7 @@ OPTIONAL_IN_FILES = frozenset(
     {
         "files",
         "outputs",
+        "single_files",
         "core_names",
         "composite_names",
         "column_types",
@@ -35,7 +37,8 @@ OPTIONAL_IN_FILES = frozenset(
 class OutputFiles:
     """The names of a run's files within its output folder.
 
-    The composites are written as CSV if their names end in `.csv`, and else as Parquet.
+    The composites are written as CSV if their names end in `.csv`, as dense tiles if they end
+    in `.tiles`, and else as Parquet.
     """
 
     road_composite: str = "road_composite.parquet"
@@ -46,6 +49,7 @@ class OutputFiles:
     model_inputs: str = "model_inputs.csv"
     results: str = "household_results.csv"
     totals: str = "zone_totals.csv"
+    receipt: str = "receipt.csv"
 
     def __post_init__(self) -> None:
         names = astuple(self)
@@ -69,7 +73,9 @@ class OutputFiles:
 
 
 _COLUMN_TYPES = ("int", "bigint", "double", "string", "boolean")
+_HOUSEHOLD_OUTPUTS = ("model_inputs", "results")
 _CHOICES = {
+    "single_files": ("zones", "all", "none"),
     "missing_times": ("zero", "propagate"),
     "direction": ("inbound", "outbound"),
     "zone_from": ("household", "crosswalk"),
@@ -114,6 +120,8 @@ class Settings:
         files: Path of each input that is not stored under its table name. A mode's skims may
             also be given as a file per peak (`road_am`, `road_pm`) or ready (`road_composite`).
         outputs: Name of each file that a run writes.
+        single_files: Which CSV outputs are one plain file instead of a folder of parts: those of
+            "zones" and block groups, "all", or "none". Joining the parts is a serial copy.
         core_names: Header of each skim core, such as `congtime`, that has another in the files.
         composite_names: The same for the columns of the composites, written or ready.
         column_types: Other types for input columns, such as "double" for fractional job counts
@@ -146,6 +154,7 @@ class Settings:
     state: int = 25
     files: Mapping[str, str] = field(default_factory=dict)
     outputs: OutputFiles = OutputFiles()
+    single_files: str = "zones"
     core_names: Mapping[str, str] = field(default_factory=dict)
     composite_names: Mapping[str, str] = field(default_factory=dict)
     column_types: Mapping[str, str] = field(default_factory=dict)
@@ -218,6 +227,18 @@ class Settings:
         """The vehicle count from which on households fall in the last, open-ended class."""
         return len(self.vehicle_flags) - 1
 
+    @property
+    def tiled(self) -> Settings:
+        """These settings with both composites named as dense tiles."""
+        kinds = [mode.composite_file for mode in MODES]
+        names = {k: posixpath.splitext(getattr(self.outputs, k))[0] + ".tiles" for k in kinds}
+        return replace(self, outputs=replace(self.outputs, **names))
+
+    def is_one_file(self, output: str) -> bool:
+        """Whether the CSV output that is this field of `OutputFiles` is one plain file."""
+        joined_under = ("all",) if output in _HOUSEHOLD_OUTPUTS else ("all", "zones")
+        return output == "receipt" or self.single_files in joined_under
+
     def retyped(self, columns: Mapping[str, str]) -> dict[str, str]:
         """Declared columns with the types that `column_types` gives them."""
         return {name: self.column_types.get(name, kind) for name, kind in columns.items()}

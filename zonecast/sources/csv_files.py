@@ -1,22 +1,25 @@
 """CSV files with a header line."""
 
 import csv
+import io
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import cached_property, reduce
 from itertools import islice
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import InputError
 from zonecast.functions.basics import column, nan_to_null, quoted
-from zonecast.sources import files
+from zonecast.sources import csv_records, files
+from zonecast.sources.conversion import locate_columns
+from zonecast.sources.publication import replacing
 from zonecast.sources.schemas import ddl
 
-_DIALECT = {"header": True, "escape": '"'}
+_DIALECT = {"escape": '"'}
+_VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _SPELLINGS = {"nanValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
 # Spark's reader rejects `17.0` as a whole number. A double holds any int exactly; an id needs text.
 _READ_AS = {"int": "double", "bigint": "string", "boolean": "string"}
@@ -24,27 +27,55 @@ _MOST_CHECKS_SPELT_OUT = 3
 # Opening this many files costs less than starting a job to do it.
 _FEW_FILES = 16
 _ONE_TASK_PER_FILE = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
-_PART_NUMBER = re.compile(r"part-\d+(?=-[0-9a-f-]{36}[^/]*$)")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# The types that are inferred, narrowest first, and how their values are spelt.
+_INFERRED = ("bigint", "decimal(38,0)", "double", "string")
+_WHOLE = r"\A[+-]?[0-9]++(\.0)?\z"
+_NUMBER = r"\A([+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|-?inf|[+-]?Infinity)\z"
 
 Header = tuple[str, ...]
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write or replace a folder of CSV files and return what is stored.
+def write_csv(rows: DataFrame, path: str, one_file: bool = False) -> DataFrame:
+    """Publish a table as `store_csv` writes it, and return what is stored.
 
-    Nulls become empty fields; ids, doubles and infinities come back exactly. If `rows` is
-    sorted, so are the part files, taken in the order of their names.
+    It replaces what is at `path` only when it is complete, so a failure leaves that as it was.
     """
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.csv(path, mode="overwrite", **_DIALECT, **untrimmed)
+    with replacing(rows.sparkSession, path) as staged:
+        store_csv(rows, staged, one_file)
     return read_written_csv(rows.sparkSession, path, dict(rows.dtypes))
 
 
+def store_csv(rows: DataFrame, path: str, one_file: bool = False) -> None:
+    """Write a new folder of CSV files with headers, or `one_file`.
+
+    Nulls become empty fields; ids, doubles and infinities come back exactly. If `rows` is sorted,
+    so is the file, or the parts in the order of their names. For one file too, tasks sort and
+    format the rows. Only joining their bytes is serial, which suits tables of zones.
+    """
+    spark, writer = rows.sparkSession, rows.write.options(**_DIALECT, **_VERBATIM)
+    if not one_file:
+        writer.csv(path, header=True)
+        return
+    own_parts = f"{path}.parts"
+    writer.csv(own_parts, compression="none")
+    names = [name for name in files.entries(spark, own_parts) if name.startswith("part-")]
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    parts = [files.child(own_parts, name) for name in sorted(names, key=_numbers_in)]
+    files.concatenate(spark, path, header.getvalue(), parts)
+    files.delete_own(spark, own_parts)
+
+
 def read_written_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read what `write_csv` stored with just these columns; about twice as fast as `CsvFiles`."""
+    """Read what `store_csv` wrote with just these columns; about twice as fast as `CsvFiles`.
+
+    A part with text is read by one task, as one task wrote it.
+    """
     has_text = "string" in columns.values()
-    checks = {"mode": "FAILFAST", "enforceSchema": False}
+    if has_text and files.is_file(spark, path):
+        return CsvFiles(spark, path).read(columns, multiline=True, exact_text=True)
+    checks = {"mode": "FAILFAST", "enforceSchema": False, "header": True}
     return spark.read.csv(path, ddl(columns), multiLine=has_text, **checks, **_DIALECT)
 
 
@@ -73,41 +104,75 @@ class CsvFiles:
         first = next(iter(self._layouts))
         return [name for name in first if name and all(name.lower() in names for names in folded)]
 
+    def infer_types(self, names: Sequence[str]) -> dict[str, str]:
+        """The narrowest type that holds every field of each named column, from one whole scan.
+
+        Empty fields fit any type. Whole numbers keep every digit, as decimals beyond 64 bits and
+        as text beyond 38 digits. Anything else that is not a plain number makes a column text.
+        """
+        if not names:
+            return {}
+        texts = self.read(dict.fromkeys(names, "string"), multiline=True, exact_text=True)
+        widest = texts.agg(*(F.max(_narrowest_type(column(name))) for name in names)).first()
+        return {name: _INFERRED[rank or 0] for name, rank in zip(names, widest)}
+
     def read(
         self,
         columns: Mapping[str, str],
         multiline: bool = False,
         where: Mapping[str, int] | None = None,
         exact_text: bool = False,
+        optional: Collection[str] = (),
     ) -> DataFrame:
         """The named columns with the given types, bound by each file's own header in any case.
 
-        `multiline` allows line breaks in quoted text, at the price of one task per file. `where`
-        gives columns the value that rows must have; the scan skips other rows before it converts
-        their fields. With `exact_text`, `NA` in a text column is text.
+        `multiline` allows line breaks in quoted text, at the price of a scan that looks for them;
+        files are read by many tasks either way. `where` gives columns the value that rows must
+        have; the scan skips other rows before it converts their fields. With `exact_text`, `NA`
+        in a text column is text. An `optional` column is null in files that lack it.
         """
-        options = {"multiLine": multiline, "nullValue": "" if exact_text else "NA"}
         parts = []
         for header, paths in self._layouts.items():
-            positions = locate_columns(header, columns, paths[0])
-            fields = self._fields(header, positions, columns, options)
+            held = {name.lower() for name in header}
+            absent = {n: F.lit(None).cast(columns[n]) for n in optional if n.lower() not in held}
+            present = {name: kind for name, kind in columns.items() if name not in absent}
+            positions = locate_columns(header, present, paths[0])
+            fields = self._fields(header, positions, present, multiline, "" if exact_text else "NA")
             for name, value in (where or {}).items():
                 fields = fields.where(column(name) == value)
-            parts.append(_typed(fields, columns))
+            typed = _typed(fields, present)
+            parts.append(typed.withColumns(absent).select(*map(column, columns)) if absent else typed)
         return reduce(DataFrame.unionByName, parts)
 
     def read_leading(self, columns: Mapping[str, str]) -> DataFrame:
         """The first columns as `columns`, whatever their headers say and whatever follows."""
-        parts, options = [], {"multiLine": True, "nullValue": "NA"}
+        parts = []
         for header, paths in self._layouts.items():
             if len(header) < len(columns):
                 raise InputError(f"{paths[0]} has fewer than {len(columns)} columns")
-            fields = self._fields(header, range(len(columns)), columns, options)
+            multiline = len(header) > len(columns) or "string" in columns.values()
+            fields = self._fields(header, range(len(columns)), columns, multiline, "NA")
             parts.append(_typed(fields, columns))
         return reduce(DataFrame.unionByName, parts)
 
+    @cached_property
+    def _by_line_breaks(self) -> dict[Header, tuple[list[str], DataFrame | None]]:
+        """Per header: the files whose lines are records, and the records of the others."""
+        everything = [path for paths in self._layouts.values() for path in paths]
+        broken, divided = set(csv_records.with_line_breaks(self._spark, everything)), {}
+        for header, paths in self._layouts.items():
+            own = [path for path in paths if path in broken]
+            records = csv_records.whole_records(self._spark, own) if own else None
+            divided[header] = [path for path in paths if path not in broken], records
+        return divided
+
     def _fields(
-        self, header: Header, positions: Iterable[int], columns: Mapping[str, str], options: dict
+        self,
+        header: Header,
+        positions: Iterable[int],
+        columns: Mapping[str, str],
+        multiline: bool,
+        gap: str,
     ) -> DataFrame:
         kinds = dict(zip(positions, columns.values(), strict=True))
         read_as = {at: _READ_AS.get(kind, kind) for at, kind in kinds.items()}
@@ -115,20 +180,26 @@ class CsvFiles:
         if len({name.lower() for name in header if name}) < len(header):
             names = [f"field{at}" for at in range(len(header))]
         schema = ", ".join(f"{name} {read_as.get(at, 'string')}" for at, name in enumerate(names))
-        options = {**_DIALECT, **_SPELLINGS, "mode": "FAILFAST", **options}
-        fields = self._spark.read.csv(self._layouts[header], schema, **options)
-        return fields.select([names[at] for at in kinds]).toDF(*columns)
+        options = {**_DIALECT, **_SPELLINGS, "mode": "FAILFAST", "nullValue": gap}
+        paths, records = self._by_line_breaks[header] if multiline else (self._layouts[header], None)
+        parts = [self._spark.read.csv(paths, schema, header=True, **options)] if paths else []
+        if records is not None:
+            parts.append(records.select(F.inline(F.array(F.from_csv("text", schema, options)))))
+        return reduce(DataFrame.union, parts).select([names[at] for at in kinds]).toDF(*columns)
+
 
+def _numbers_in(name: str) -> list[int]:
+    return [int(digits) for digits in re.findall("[0-9]+", name)]
 
-def locate_columns(header: Sequence[str], wanted: Iterable[str], source: str) -> list[int]:
-    """The position of each wanted column. As everywhere in Spark, case does not matter."""
-    names = [name.lower() for name in header]
-    uses = {name: names.count(name.lower()) for name in wanted}
-    if missing := [name for name, count in uses.items() if count == 0]:
-        raise InputError(f"{source} lacks the columns {missing}")
-    if repeated := [name for name, count in uses.items() if count > 1]:
-        raise InputError(f"{source} repeats the columns {repeated}")
-    return [names.index(name.lower()) for name in uses]
+
+def _narrowest_type(text: Column) -> Column:
+    """The place in `_INFERRED` of the first type that holds a field; null for an empty one."""
+    whole = (
+        F.when(_without_point(text).try_cast(_INFERRED[0]).isNotNull(), 0)
+        .when(text.try_cast(_INFERRED[1]).isNotNull(), 1)
+        .otherwise(3)
+    )
+    return F.when(text.rlike(_WHOLE), whole).when(text.rlike(_NUMBER), 2).when(text != "", 3)
 
 
 def _typed(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -157,8 +228,12 @@ def _exact_int(number: Column, name: Column) -> Column:
 
 
 def _exact_bigint(text: Column, name: Column) -> Column:
-    digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-    return F.when(text != "NA", F.coalesce(digits.try_cast("bigint"), _fault(text, name)))
+    whole = _without_point(text).try_cast("bigint")
+    return F.when(text != "NA", F.coalesce(whole, _fault(text, name)))
+
+
+def _without_point(text: Column) -> Column:
+    return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
 
 
 def _fault(value: Column, name: Column) -> Column:
@@ -167,12 +242,10 @@ def _fault(value: Column, name: Column) -> Column:
 
 def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header, list[str]]:
     """The parts that one Spark job wrote share a header, so only one of them is opened."""
-    by_writer = defaultdict(list)
-    for uri in sorted(spark.read.text(list(paths)).inputFiles()):
-        by_writer[_PART_NUMBER.sub("part", uri)].append(unquote(uri))
-    lines = _first_lines(spark, [members[0] for members in by_writer.values()])
+    by_writer = files.by_writer(spark.read.text(list(paths)).inputFiles())
+    lines = _first_lines(spark, [members[0] for members in by_writer])
     by_header = defaultdict(list)
-    for members, line in zip(by_writer.values(), lines):
+    for members, line in zip(by_writer, lines):
         if line:
             header = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
             by_header[tuple(header)] += members
@@ -189,9 +262,5 @@ def _first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
     lines = session.read.text(list(paths)).where(F.col("value").rlike(r"\S"))
     lines = lines.select("_metadata.file_path", "value")
     heads = lines.mapInArrow(lambda batches: (b[:1] for b in islice(batches, 1)), lines.schema)
-
-    def plain(path: str) -> str:
-        return re.sub("/+", "/", path)
-
-    found = {plain(unquote(uri)): line for uri, line in heads.collect()}
-    return [found.get(plain(path)) for path in paths]
+    found = {files.identity(uri): line for uri, line in heads.collect()}
+    return [found.get(files.identity(path, encoded=False)) for path in paths]

@@ -1,16 +1,15 @@
 """The folder of input tables, each stored as Parquet or CSV."""
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.errors import InputError, SettingsError
-from zonecast.functions.basics import column, nan_to_null, quoted
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources import files
-from zonecast.sources.csv_files import CsvFiles, locate_columns
+from zonecast.sources.csv_files import CsvFiles
+from zonecast.sources.parquet_files import ParquetFiles
 from zonecast.sources.schemas import SKIM_FILES, TABLES, ddl, declared_types
 
 _CSV_ENDINGS = (".csv", ".csv.gz")
@@ -31,7 +30,7 @@ class InputFolder:
         self.folder = str(folder)
         self._locations = settings.files
         self._retyped = settings.retyped
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, CsvFiles | ParquetFiles] = {}
         if unknown := sorted(self._locations.keys() - {*TABLES, *SKIM_FILES}):
             raise SettingsError(f"files are given for unknown tables: {unknown}")
 
@@ -56,21 +55,18 @@ class InputFolder:
         """Where those of the tables that exist are stored."""
         return [path for path in map(self.find, tables) if path]
 
-    def read(self, table: str, *columns: str, **where: int) -> DataFrame:
-        """The named columns of a table, or all declared ones.
+    def read(
+        self, table: str, *columns: str, optional: Collection[str] = (), **where: int
+    ) -> DataFrame:
+        """The named columns of a table, or all declared ones, however its parts store them.
 
-        `where` gives columns the value that rows must have. It reaches the scan in both formats.
+        An `optional` column is null in the parts that lack it. `where` gives columns the value
+        that rows must have. It reaches the scan in both formats.
         """
-        types = self._retyped(declared_types(table, columns))
-        if table not in self._opened:
-            path = self.path(table)
-            if is_csv(path):
-                return CsvFiles(self.spark, path).read(types, table in _FREE_TEXT_TABLES, where)
-            self._opened[table] = self.spark.read.parquet(path)
-        rows = with_types(self._opened[table], types, table)
-        for name, value in where.items():
-            rows = rows.where(column(name) == value)
-        return rows
+        types, source = self._retyped(declared_types(table, columns)), self._open(table)
+        if isinstance(source, ParquetFiles):
+            return source.read(types, where, optional)
+        return source.read(types, table in _FREE_TEXT_TABLES, where, optional=optional)
 
     def zone_values(self, table: str, name: str) -> DataFrame:
         """The zone and the main value of a zone table, as `taz` and `name`.
@@ -78,9 +74,8 @@ class InputFolder:
         In a CSV file these are the first two columns, whatever their headers.
         """
         leading = self._retyped(dict(list(TABLES[table].items())[:2]))
-        path = self.path(table)
-        if is_csv(path):
-            return CsvFiles(self.spark, path).read_leading(leading).toDF("taz", name)
+        if isinstance(source := self._open(table), CsvFiles):
+            return source.read_leading(leading).toDF("taz", name)
         return self.read(table, *leading).toDF("taz", name)
 
     def land_area(self) -> DataFrame:
@@ -105,23 +100,13 @@ class InputFolder:
         reader = self.spark.readStream.schema(ddl(types))
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
+    def _open(self, table: str) -> CsvFiles | ParquetFiles:
+        if table not in self._opened:
+            path = self.path(table)
+            self._opened[table] = (CsvFiles if is_csv(path) else ParquetFiles)(self.spark, path)
+        return self._opened[table]
+
 
 def is_csv(path: str) -> bool:
     """Whether a table's name says that it is stored as CSV rather than Parquet."""
     return path.lower().rstrip("/").endswith(_CSV_ENDINGS)
-
-
-def with_types(stored: DataFrame, types: Mapping[str, str], source: str) -> DataFrame:
-    """The named columns in their declared types. A fraction in a whole number fails the job."""
-    held = [stored.dtypes[at][1] for at in locate_columns(stored.columns, types, source)]
-    return stored.select(*map(_converted, types, held, types.values()))
-
-
-def _converted(name: str, held: str, kind: str) -> Column:
-    if kind not in ("int", "bigint") or not held.startswith(("double", "float", "decimal")):
-        return F.expr(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}")
-    number = column(name) if held.startswith("decimal") else nan_to_null(name)
-    complaint = "%s holds a value that does not fit: %s; column_types can give it another type"
-    fault = F.raise_error(F.format_string(complaint, F.lit(name), number))
-    whole = number.try_cast(kind)
-    return F.when(whole.eqNullSafe(number), whole).otherwise(fault).alias(name)

@@ -36,7 +36,8 @@ def read_model_inputs(
 
     Headers match in any case. Columns that the file lacks are left out unless `required`, so
     that a file need hold only what its model uses. All its further columns follow: as doubles
-    if the model or the totals compute with them, and else as exact text.
+    if the model or the totals compute with them, and else as numbers or exact text according to
+    their values in the whole file. `column_types` overrides that, as for codes like "007".
     """
     source = CsvFiles(spark, path)
     declared = model_input_types(settings)
@@ -44,9 +45,10 @@ def read_model_inputs(
     spellings = {name.lower(): name for name in (*numbers, settings.totals_key, *declared)}
     present = [h if h in numbers else spellings.get(h.lower(), h) for h in source.shared_columns]
     wanted = dict.fromkeys([*present, *required])
-    further = {name: "double" if name in numbers else "string" for name in wanted}
+    further = {name: "double" if name in numbers else None for name in wanted}
     types = {name: kind for name, kind in declared.items() if name in wanted}
     types |= {name: kind for name, kind in settings.retyped(further).items() if name not in types}
+    types |= source.infer_types([name for name, kind in types.items() if kind is None])
     return source.read(types, multiline="string" in types.values(), exact_text=True)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonecast.sources.files import child, is_complete
+from zonecast.sources.publication import replacing
 
 _LABEL = "part"
 # Some clusters turn the `_SUCCESS` marker off, but restarts rely on it.
@@ -21,6 +22,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """The same for a table that others read: a failure leaves the former one as it was."""
+    with replacing(rows.sparkSession, path) as staged:
+        write_table(rows, staged)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table at `path`, built and written first unless an earlier run completed it."""
     return spark.read.parquet(path) if is_complete(spark, path) else write_table(build(), path)

@@ -1,18 +1,23 @@
 """Skims as the network model delivers them, under the file and core names of the settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import InputError
 from zonecast.modes import MATRIX, PAIR, Mode
+from zonecast.operators.tiles import PLACE, TiledMatrix
 from zonecast.settings import Settings
 from zonecast.sources import files
-from zonecast.sources.csv_files import CsvFiles, write_csv
-from zonecast.sources.inputs import InputFolder, is_csv, with_types
+from zonecast.sources.conversion import with_types
+from zonecast.sources.csv_files import CsvFiles, store_csv
+from zonecast.sources.inputs import InputFolder, is_csv
 from zonecast.sources.parquet import write_table
+from zonecast.sources.parquet_files import ParquetFiles
 from zonecast.sources.schemas import declared_types
+from zonecast.sources.tile_files import is_tiled, read_tiles, store_tiles
 
 
 def read_cells(inputs: InputFolder, mode: Mode, settings: Settings) -> DataFrame:
@@ -23,7 +28,7 @@ def read_cells(inputs: InputFolder, mode: Mode, settings: Settings) -> DataFrame
 
     def read(table: str, *keys: str) -> DataFrame:
         types = settings.retyped(declared_types(mode.table, [*keys, *mode.cores]))
-        return _read(inputs.spark, inputs.path(table), types, settings.core_names)
+        return read_matrix(inputs.spark, inputs.path(table), types, settings.core_names)
 
     if settings.files.keys().isdisjoint(mode.peak_files.values()):
         return read(mode.table, *PAIR, *MATRIX)
@@ -35,11 +40,22 @@ def read_cells(inputs: InputFolder, mode: Mode, settings: Settings) -> DataFrame
     return morning.unionByName(evening)
 
 
-def write_composite(cells: DataFrame, path: str, settings: Settings) -> DataFrame:
-    """Write a composite as CSV or Parquet, as its name says, and return what is stored."""
-    write = write_csv if is_csv(path) else write_table
-    headers = [settings.composite_names.get(name, name) for name in cells.columns]
-    return write(cells.toDF(*headers), path).toDF(*cells.columns)
+def store_composite(
+    cells: DataFrame,
+    zones: DataFrame,
+    path: str,
+    settings: Settings,
+    watch: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Write a new composite over `zones` as CSV, tiles or Parquet, as its name says.
+
+    `watch` sees the rows as they are written.
+    """
+    named = cells.toDF(*(settings.composite_names.get(name, name) for name in cells.columns))
+    if is_tiled(path):
+        store_tiles(named, zones, path, watch=watch)
+    else:
+        (store_csv if is_csv(path) else write_table)(watch(named), path)
 
 
 def read_composite(spark: SparkSession, path: str, mode: Mode, settings: Settings) -> DataFrame:
@@ -47,13 +63,27 @@ def read_composite(spark: SparkSession, path: str, mode: Mode, settings: Setting
     if not files.exists(spark, path) or files.is_half_written(spark, path):
         raise InputError(f"no composite skim has been completed at {path}")
     types = settings.retyped(declared_types(mode.table, [*PAIR, mode.time]))
-    return _read(spark, path, types, settings.composite_names)
+    return read_matrix(spark, path, types, settings.composite_names)
+
+
+def read_tiled_composite(
+    spark: SparkSession, path: str, mode: Mode, settings: Settings
+) -> TiledMatrix:
+    """The same for one that is stored as tiles, without unpacking them."""
+    matrix = read_tiles(spark, path, [settings.composite_names.get(mode.time, mode.time)])
+    return replace(matrix, tiles=matrix.tiles.toDF(*PLACE, mode.time))
 
 
-def _read(
+def read_matrix(
     spark: SparkSession, path: str, types: Mapping[str, str], headers: Mapping[str, str]
 ) -> DataFrame:
+    """The named columns of the cells of a matrix in any format; `headers` has their other names."""
     stored = {headers.get(name, name): kind for name, kind in types.items()}
     if is_csv(path):
-        return CsvFiles(spark, path).read(stored).toDF(*types)
-    return with_types(spark.read.parquet(path), stored, path).toDF(*types)
+        cells = CsvFiles(spark, path).read(stored)
+    elif is_tiled(path):
+        cores = [name for name in stored if name not in PAIR]
+        cells = with_types(read_tiles(spark, path, cores).cells(), stored, path)
+    else:
+        cells = ParquetFiles(spark, path).read(stored)
+    return cells.toDF(*types)
