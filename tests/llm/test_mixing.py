@@ -1,86 +1,151 @@
-"""The Pfair guarantees, of the schedule alone and of mixed tables."""
+"""The Pfair guarantees, of the schedule alone and of mixed tables, against a plain scheduler."""
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from fractions import Fraction
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prepared_rows, prose
+from tests.support import side_by_side
+from zonecast.llm import mixing, pfair
 from zonecast.llm.jobs import source_mixture
-from zonecast.llm.mixing import PERIOD, Schedule, mix_sources, tempered_weights, whole_shares
+from zonecast.llm.mixing import WHEN_EXHAUSTED, mix_sources
+from zonecast.llm.pfair import Schedule
+
+WEIGHTS = {"web": 5, "books": 3, "": 2}
+
+
+def plain_schedule(weights, slots):
+    """The source of every slot, found by looking at all sources for each."""
+    exact = {source: Fraction(repr(weight)) for source, weight in weights.items()}
+    shares, taken = {s: weight / sum(exact.values()) for s, weight in exact.items()}, Counter()
+    for slot in range(slots):
+        released = [s for s in shares if math.floor(taken[s] / shares[s]) <= slot]
+        source = min(released, key=lambda s: (math.ceil((taken[s] + 1) / shares[s]), -shares[s], s))
+        taken[source] += 1
+        yield source
+
+
+def frame_by_frame(schedule):
+    """The schedule's rows, with every frame started from the surveys alone."""
+    least, lows = [], defaultdict(dict)
+    for frame in range(schedule.frames):
+        lowest, open_turns = schedule.survey(frame)
+        least.append(lowest)
+        for tier, low, last in open_turns:
+            for later in range(frame + 1, last + 1):
+                lows[later][tier] = low
+    return [r for f in range(schedule.frames) for r in schedule.walk(f, lows[f], np.array(least))]
 
 
 def assert_fair(sequence, weights):
     """After every slot, each source is less than one block from its target."""
-    whole, seen = sum(weights.values()), Counter()
+    exact = {source: Fraction(repr(weight)) for source, weight in weights.items()}
+    whole, seen = sum(exact.values()), Counter()
     for slots, source in enumerate(sequence, 1):
         seen[source] += 1
-        assert all(abs(seen[s] - Fraction(w * slots, whole)) < 1 for s, w in weights.items())
+        assert all(abs(seen[s] - weight * slots / whole) < 1 for s, weight in exact.items())
+
+
+def slots_of(rows):
+    return sorted({(row["slot"], row["source"] or "") for row in rows if row["selected"]})
 
 
 def selected_blocks(rows):
-    sources = {(row["slot"], row["source"] or "") for row in rows if row["selected"]}
-    slots, sequence = zip(*sorted(sources))
+    slots, sequence = zip(*slots_of(rows))
     assert slots == tuple(range(len(slots)))
-    return sequence
+    return list(sequence)
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
-def test_any_weights_stay_within_one_block(numbers):
-    weights = {f"s{place}": weight for place, weight in enumerate(numbers)}
-    schedule = Schedule(weights)
-    slots = {schedule.slot(s, block): s for s, w in weights.items() for block in range(2 * w)}
-    assert_fair([slots[slot] for slot in range(2 * sum(numbers))], weights)
+def uneven_rows():
+    sizes = {"web": 300, "books": 41, None: 30, "unwanted": 5}
+    rows = [(n, f"text {n}", None, source) for source, size in sizes.items() for n in range(size)]
+    return rows + [(None, text, "en", "web") for text in [*ODD_TEXTS, *ODD_TEXTS, prose(1, 60_000)]]
 
 
-def test_shares():
-    assert whole_shares({"b": 0.25, "a": 0.7, "c": 0}) == {"a": 70, "b": 25}
-    assert whole_shares({"a": 1, "b": 1e-12}) == {"a": PERIOD, "b": 1}
-    with pytest.raises(ValueError, match="not negative"):
-        whole_shares({"a": float("nan")})
+@pytest.fixture(scope="module")
+def mixed(spark):
+    def mix(policy, partitions=3):
+        docs = documents(spark, uneven_rows(), partitions).withColumn("slot", F.lit("old"))
+        return in_order(mix_sources(docs, WEIGHTS, block_size=2, when_exhausted=policy))
 
+    with patch.object(pfair, "FRAME_SLOTS", 17):
+        cases = {policy: lambda policy=policy: mix(policy) for policy in WHEN_EXHAUSTED}
+        return side_by_side({**cases, "divided otherwise": lambda: mix("stop", 7)})
 
-def test_given_weights_hold_until_a_source_runs_out(spark):
-    sizes = {"web": 300, "books": 41, None: 30, "unwanted": 5}
-    rows = [(n, f"text {n}", None, source) for source, size in sizes.items() for n in range(size)]
-    rows += [(None, text, "en", "web") for text in [*ODD_TEXTS, *ODD_TEXTS, prose(1, 60_000)]]
-    weights = {"web": 5, "books": 3, "": 2}
-    found = in_order(mix_sources(documents(spark, rows), weights, block_size=2))
-    assert len(found) == len(rows)
-    sequence = selected_blocks(found)
+
+@settings(deadline=None, database=None, max_examples=150)
+@given(
+    st.lists(st.integers(1, 9) | st.floats(0.01, 99), min_size=1, max_size=12), st.integers(1, 40)
+)
+def test_frames_of_any_length_give_the_plain_schedule(numbers, frame_slots):
+    weights = {(w, numbers[: place + 1].count(w)): w for place, w in enumerate(numbers)}
+    with patch.object(pfair, "FRAME_SLOTS", frame_slots):
+        sequence = [row[:2] for row in frame_by_frame(Schedule(Counter(numbers), 150))]
+
+    assert sequence == list(plain_schedule(weights, 150))
     assert_fair(sequence, weights)
+
+
+def test_a_frame_beyond_a_trillion_slots_keeps_its_shares():
+    schedule, frame = Schedule({0.9: 1, 0.05: 2}, 10**13), 5_000_000
+    rows = list(schedule.walk(frame, {}, np.zeros(frame, int)))
+
+    assert rows[0][2] * 10 == rows[0][-1] * 9 == frame * pfair.FRAME_SLOTS * 9
+    assert all(release <= slot < deadline for *_, release, deadline, slot in rows)
+
+
+def test_given_weights_hold_until_a_source_runs_out(mixed):
+    found = mixed("stop")
+    assert len(found) == len(uneven_rows()) and found == mixed("divided otherwise")
+    sequence = selected_blocks(found)
+    assert [*sequence, "books"] == list(plain_schedule(WEIGHTS, len(sequence) + 1))
+    assert_fair(sequence, WEIGHTS)
     assert Counter(sequence)["books"] == 21
-    placed = [row for row in found if row["source"] != "unwanted"]
+    placed = [row for row in found if row["selected"]]
     assert len({(row["slot"], row["block_offset"]) for row in placed}) == len(placed)
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in placed)
-    unwanted = {(r["slot"], r["selected"], r["target_weight"]) for r in found if r not in placed}
-    assert unwanted == {(None, False, 0)}
+    unwanted = [row for row in found if row["source"] == "unwanted"]
+    assert {(r["slot"], r["selected"], r["target_weight"]) for r in unwanted} == {(None, False, 0)}
 
 
-def test_a_dominant_source_is_cut_and_a_tiny_one_ends_nothing(spark):
-    sizes = {"big": 400, "tiny": 1, **{f"s{n}": 25 for n in range(8)}}
-    rows = [(n, f"{name} {n}", "en", name) for name, size in sizes.items() for n in range(size)]
-    found = in_order(mix_sources(documents(spark, rows), block_size=1))
-    assert Counter(row["source"] for row in found if row["selected"]) == {**sizes, "big": 181}
-    assert_fair(selected_blocks(found), {**sizes, "big": 181})
-    assert found == in_order(mix_sources(documents(spark, rows, partitions=7), block_size=1))
+def test_a_source_that_runs_out_can_be_repeated_or_skipped(mixed):
+    # There are 158 + 21 + 15 blocks, and the 21 of the books get 58 of their slots.
+    plain = list(plain_schedule(WEIGHTS, 194))
+    epochs = {(r["epoch"], r["block"]) for r in mixed("repeat") if r["source"] == "books"}
 
+    assert selected_blocks(mixed("repeat")) == plain
+    assert epochs == {divmod(turn, 21) for turn in range(58)}
+    assert {row["row"] for row in mixed("repeat")} == set(range(len(uneven_rows())))
+    assert mixed("skip") == [row for row in mixed("repeat") if not row["epoch"]]
 
-def test_a_long_tail_of_sources_cuts_no_ordinary_one(spark):
-    rows = [(n, "text", "en", f"s{n % 10}" if n < 500 else f"tail{n}") for n in range(1000)]
-    assert all(row["selected"] for row in in_order(mix_sources(documents(spark, rows))))
 
+def test_a_weight_stays_exact_beside_very_many_sources(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "FRAME_SLOTS", 30_000)
+    source = "if(id < 70000, string(id), 'main') source"
+    docs = spark.range(160_000).selectExpr("id doc_id", "'' text", source)
+    weights = {"main": 630_000, **dict.fromkeys(map(str, range(70_000)), 1)}
+    found = mix_sources(docs, weights, block_size=1).where("selected").sort("slot").toPandas()
 
-def test_a_large_corpus_keeps_to_its_unrounded_weights(spark):
-    total = 2 * PERIOD + 9001
+    assert found.slot.tolist() == list(range(100_000))
+    is_main = found.source == "main"
+    assert set(found.target_weight[is_main]) == {0.9} and found.source[~is_main].is_unique
+    assert (abs(10 * is_main.cumsum() - 9 * (found.slot + 1)) < 10).all()
+
+
+def test_a_large_corpus_keeps_to_its_unrounded_weights(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "FRAME_SLOTS", 20_000)
+    total = 140_073
     source = "CASE WHEN id < 500 THEN id WHEN id % 3 = 0 THEN -9 ELSE -1 - id % 8 END"
     docs = spark.range(total).selectExpr("id doc_id", "'' text", f"string({source}) source")
     names = ["source", "block", "release", "slot", "deadline", "target_weight"]
-    found = mix_sources(docs, block_size=1, dominance=500).select(names).toArrow().to_pylist()
+    found = mix_sources(docs, block_size=1).select(names).toArrow().to_pylist()
     assert sorted(row["slot"] for row in found) == list(range(total))
     counts = Counter(row["source"] for row in found)
     for name, block, release, slot, deadline, weight in (row.values() for row in found):
@@ -89,18 +154,32 @@ def test_a_large_corpus_keeps_to_its_unrounded_weights(spark):
         assert slot < deadline == -(-(block + 1) * total // counts[name])
 
 
+def test_a_flood_of_one_row_takes_consecutive_places(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_COPIES_PER_TASK", 7)
+    docs = spark.range(100).selectExpr("least(id, 40) doc_id", "'same' text", "'web' source")
+    found = mix_sources(docs).sort("slot", "block_offset").collect()
+    places = [place for place, row in enumerate(found) if row.doc_id == 40]
+
+    assert [4 * row.slot + row.block_offset for row in found] == list(range(100))
+    assert places == list(range(places[0], places[0] + 60))
+
+
 def test_blocks_can_be_measured_in_characters(spark):
     rows = [(n, "x" * (n % 30), "en", "ab"[n % 2]) for n in range(200)] + [(200, None, "en", "a")]
-    mixed = mix_sources(documents(spark, rows), {"a": 1, "b": 1}, 100, size=F.col("n_chars"))
+    found = in_order(mix_sources(documents(spark, rows), {"a": 1, "b": 1}, 100, F.col("n_chars")))
     for source in "ab":
-        own = [row for row in in_order(mixed) if row["source"] == source]
+        own = [row for row in found if row["source"] == source]
         laid = sorted((100 * r["block"] + r["block_offset"], r["n_chars"] or 0) for r in own)
         assert [start for start, _ in laid] == [0, *map(sum, laid[:-1])]
 
 
-def test_tempered_weights_cut_nothing_for_a_long_tail():
-    blocks = {f"s{n}": 500 if n < 10 else 1 for n in range(1000)}
-    assert tempered_weights(blocks, 2) == blocks
+@pytest.mark.parametrize(
+    "options",
+    [{"weights": {"a": math.nan}}, {"temperature": 0}, {"slots": -1}, {"when_exhausted": "wait"}],
+)
+def test_senseless_options_are_refused(spark, options):
+    with pytest.raises(ValueError, match=next(iter(options))):
+        mix_sources(documents(spark, []), **options)
 
 
 def test_the_job_reweights_the_largest_of_few_sources(spark, tmp_path):
@@ -109,12 +188,15 @@ def test_the_job_reweights_the_largest_of_few_sources(spark, tmp_path):
     rows = [(n, "text", "en", name) for name, count in blocks.items() for n in range(4 * count)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     sequence = selected_blocks(source_mixture(spark, tmp_path).collect())
-    assert Counter(sequence) == {**blocks, "big": 48}
-    assert_fair(sequence, {**blocks, "big": 48})
+    assert Counter(sequence) == {"big": 48, "a": 24, "b": 24}
+    assert_fair(sequence, {"big": 8, "a": 4, "b": 4})
 
 
 def test_job(job_rows, prepared):
     rows = job_rows("source_mixture")
-    assert len(rows) == len(prepared_rows(prepared))
-    sequence = selected_blocks(rows)
-    assert_fair(sequence, {row.source: round(row.target_weight * len(sequence)) for row in rows})
+    sizes = Counter(row.source for row in rows if not row.epoch)
+    blocks = {source: -(-size // 4) for source, size in sizes.items()}
+    weights = {source: math.sqrt(count) for source, count in blocks.items()}
+
+    assert sizes.total() == len(prepared_rows(prepared))
+    assert selected_blocks(rows) == list(plain_schedule(weights, sum(blocks.values())))

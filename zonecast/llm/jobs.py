@@ -11,7 +11,7 @@ from zonecast.llm.byte_bpe import BytePairCodec
 from zonecast.llm.co_training import co_train
 from zonecast.llm.html_extraction import extract_main_text
 from zonecast.llm.jaccard_join import similarity_classes
-from zonecast.llm.mixing import mix_by_temperature
+from zonecast.llm.mixing import PLACE, mix_sources
 from zonecast.llm.periodic_runs import collapse_runs, longest_run
 from zonecast.llm.personal_data import KINDS
 from zonecast.llm.quality_rules import apply_quality_rules
@@ -32,18 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schedule every document in a mixture that weighs sources by the root of their size."""
-    return mix_by_temperature(read_table(spark, data_dir), temperature=2).select(
-        "doc_id",
-        "source",
-        "target_weight",
-        "block",
-        "release",
-        "deadline",
-        "slot",
-        "block_offset",
-        "selected",
-    )
+    """Schedule a mixture of the corpus's size that weighs sources by the root of their size.
+
+    Large sources are cut short and small ones repeated, with a row for each time.
+    """
+    mixture = mix_sources(read_table(spark, data_dir), temperature=2, when_exhausted="repeat")
+    return mixture.select("doc_id", "source", *PLACE, "selected")
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +138,10 @@ def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report(docs: DataFrame) -> DataFrame:
     """Per document: its number of runs, the longest, and digests of all runs and of the rest."""
-    lines = F.transform(
-        "runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
-    )
+
+    def line(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+
     return (
         collapse_runs(docs.select("doc_id", "text"))
         .withColumn("longest", longest_run())
@@ -155,7 +150,7 @@ def run_report(docs: DataFrame) -> DataFrame:
             F.size("runs").cast("long").alias("n_runs"),
             "longest.*",
             F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
-            F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+            F.sha2(F.concat_ws("", F.transform("runs", line)), 256).alias("runs_sha256"),
             F.sha2("collapsed", 256).alias("collapsed_sha256"),
             "n_words",
             "n_dropped",

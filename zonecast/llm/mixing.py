@@ -1,37 +1,33 @@
-"""Interleaving sources at target weights by Pfair scheduling (Baruah and others, 1996).
+"""Interleaving sources at target weights, each within one block of its target at every point.
 
-Each source's documents are shuffled and cut into blocks. Block j (from 0) of a source with
-weight w is released at slot floor(j / w) and due before slot ceil((j + 1) / w), and every slot
-takes the released block with the earliest deadline. After any number of slots, every source is
-then less than one block away from its target.
-
-Weights are whole shares of a period, after which the schedule repeats. So only one period is
-worked out, and every block finds its slot by arithmetic and a lookup. A period may be as long as
-the corpus, so tasks list it in stretches, whose starting states come from one walk through it.
+Each source's documents are shuffled and cut into blocks, which take the source's turns in a Pfair
+schedule. All that is done on narrow rows, and the documents meet it in a single join. The sources
+stay in a table. The driver learns only their different weights, and where those follow from the
+sources' sizes, n blocks allow at most sqrt(2n) of them.
 """
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate, islice
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
-from zonecast.functions.basics import holds, or_zero
-from zonecast.llm.support.expressions import or_empty, private_name
-from zonecast.llm.support.tables import Workspace, broadcast_if_small, look_up
-from zonecast.llm.support.tasks import map_partitions
+from zonecast.functions.basics import column, or_zero, total
+from zonecast.llm.pfair import Schedule
+from zonecast.llm.support.expressions import digest, or_empty, private_name
+from zonecast.llm.support.tables import Workspace
+from zonecast.operators.joins import crowded_keys, salted_join, skew_join
+from zonecast.operators.ranking import numbered, running_total
 from zonecast.operators.relational import literal_table
 from zonecast.session import shuffle_partitions
 
-# A period may have this many slots, or as many as the corpus has blocks if that is more.
-PERIOD = 1 << 16
-MAX_SOURCES = PERIOD
-# Beside a long tail of tiny sources, every ordinary one would otherwise count as dominant.
-LEAST_DOMINANT_SHARE = 0.1
+PLACE = ("target_weight", "block", "epoch", "release", "deadline", "slot", "block_offset")
+WHEN_EXHAUSTED = ("stop", "repeat", "skip")
+
+_COPIES_PER_TASK = 1 << 16
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timestampFormat": _MICROSECONDS + "XXX", "timestampNTZFormat": _MICROSECONDS}
 
 
 def mix_sources(
@@ -40,205 +36,100 @@ def mix_sources(
     block_size: int = 4,
     size: Column | None = None,
     slots: int | None = None,
-    dominance: float = 3.0,
+    temperature: float = 1.0,
+    when_exhausted: str = "stop",
     seed: int = 0,
 ) -> DataFrame:
-    """Give every document its place in the mixture: sort by `slot`, then `block_offset`.
+    """Give documents their places in the mixture: sort the `selected` by `slot`, `block_offset`.
 
     A block holds `block_size` documents, or that much of `size`, such as a token count (null or
-    negative: 0); a document then belongs to the block in which it starts. Also added are the
-    source's `target_weight`, the `block` with its `release` and `deadline`, and `selected`: true
-    within the first `slots` slots. By default these end where a source first runs out; a source
-    that runs out earlier leaves its slots empty. Nothing is repeated, and no row is dropped.
-
-    Without `weights`, a source weighs as much as it has blocks, up to `dominance` times the mean
-    source or a tenth of the corpus, whichever is more, and so many of its blocks are selected.
-    These weights are exact at any size. Given ones are rounded to one share per block of the
-    corpus, or `PERIOD` shares if that is more, unless they fit so many as they are.
-
-    A null `source` is the source "". A source without a positive weight has null slots and is
-    not selected. Equal deadlines go to the source whose name sorts first. Repeated rows take
-    consecutive places.
+    negative: 0); a document then belongs to the block in which it starts. Without `weights`, a
+    source weighs its number of blocks to the power of 1 / `temperature`. The mixture has `slots`
+    slots, by default as many as there are blocks. When a source has no block left, the mixture will
+
+    * "stop", so that it keeps to the weights and repeats nothing; or
+    * "repeat" the source, whose documents then have a further row for each `epoch` after 0; or
+    * "skip" the source's slots, while the others go on in their proportions to each other.
+
+    Also added are the source's `target_weight`, the `block`, and its `release` and `deadline`. No
+    row is dropped: one that gets no slot, as in a source without a positive weight, has nulls there
+    and is not selected. A null `source` is the source "". Equal deadlines go to the heavier source,
+    then to the name that sorts first. Repeated rows take consecutive places. Texts only seed the
+    shuffle, so they may be null or of any length. No rows give no rows.
     """
-    if block_size < 1 or dominance <= 0:
-        raise SettingsError("block_size and dominance must be positive")
-    spark = docs.sparkSession
-    source = or_empty("source")
+    if block_size < 1 or not temperature > 0 or (slots or 0) < 0:
+        raise SettingsError("block_size and temperature must be positive, and slots not negative")
+    if when_exhausted not in WHEN_EXHAUSTED:
+        raise SettingsError(f"when_exhausted must be one of {WHEN_EXHAUSTED}")
+    if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
+        raise SettingsError("weights must be finite and not negative")
+    space, key = Workspace(docs.sparkSession), private_name()
+    whole_row = F.to_json(F.struct(*map(column, docs.columns)), _EXACT_TIMES)
+    keyed = docs.withColumn(key, digest(whole_row))
+
+    laid_out = space.store(_laid_out(keyed, key, size, block_size, seed))
+    sources = space.store(_sources(laid_out, weights, temperature))
+    tiers = sources.groupBy("weight").agg(F.count("*"), total("blocks")).collect()
+    slots = sum(blocks for *_, blocks in tiers) if slots is None else slots
+    schedule = Schedule({weight: count for weight, count, _ in tiers}, slots)
+    turns = space.store(skew_join(schedule.table(space), sources, ["weight", "rank"]))
+
+    shares = sources.select("source", (F.col("weight") / schedule.total_weight).alias("share"))
+    placed = skew_join(laid_out, _filled(turns, when_exhausted), ["source", "block"], "left")
+    placed = skew_join(placed, shares, "source", "left").withColumn(PLACE[0], or_zero("share"))
+    places = Workspace(docs.sparkSession).store(placed.select(key, *PLACE))
+    space.release_all()
+
+    rows, floods = keyed.drop(*PLACE).dropDuplicates([key]), crowded_keys(places, key)
+    mixed = salted_join(places, rows, key, floods) if floods else places.join(rows, key)
+    in_order = mixed.select(*map(column, rows.columns), *PLACE).drop(key)
+    return in_order.withColumn("selected", F.col("slot").isNotNull())
+
+
+def _laid_out(
+    docs: DataFrame, key: str, size: Column | None, block_size: int, seed: int
+) -> DataFrame:
+    """Per row: its key, `source`, `block`, `block_offset`, and the `blocks` up to its end."""
     amount = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))
-    shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
-    # A source is numbered in slices of its shuffled order, so a large one spreads over all tasks.
-    piece = F.shiftright(shuffled, 63 - (4 * shuffle_partitions(spark)).bit_length())
-    pieces = Workspace(spark).store(_piece_offsets(docs, source, piece, amount))
-
-    totals = pieces if weights is None else pieces.where(F.col("source").isin(list(weights)))
-    blocks = _blocks_by_source(totals, block_size)
-    whole, most = sum(blocks.values()), math.inf
+    shuffled = F.xxhash64(F.lit(seed), "doc_id", "text")
+    distinct = docs.groupBy(key, or_empty("source"), shuffled, amount.cast("long")).count()
+    distinct = distinct.toDF(key, "source", "shuffled", "amount", "copies")
+    copies, amount = F.col("copies"), F.col("amount")
+    ordered = running_total(distinct, amount * copies, order=["shuffled", key], by=["source"])
+
+    # The copies of one row are listed in two steps, so that a flood of them takes many tasks.
+    firsts = F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_TASK)))
+    spread = ordered.withColumn("first", firsts)
+    spread = spread.repartition(shuffle_partitions(docs.sparkSession), key, "first")
+    last = F.least(F.col("first") + (_COPIES_PER_TASK - 1), copies)
+    return spread.withColumn("copy", F.explode(F.sequence("first", last))).selectExpr(
+        key,
+        "source",
+        f"(running - copy * amount) DIV {block_size} AS block",
+        f"(running - copy * amount) % {block_size} AS block_offset",
+        f"(running - least(amount, 1)) DIV {block_size} + 1 AS blocks",
+    )
+
+
+def _sources(rows: DataFrame, weights: Mapping[str, float] | None, temperature: float) -> DataFrame:
+    """The sources with a positive `weight`: their `blocks`, and their `rank` in that weight."""
+    sources = rows.groupBy("source").agg(F.max("blocks").alias("blocks"))
     if weights is None:
-        most = math.ceil(max(dominance * whole / max(len(blocks), 1), LEAST_DOMINANT_SHARE * whole))
-        weights = {name: min(count, most) for name, count in blocks.items()}
-        slots = math.inf if slots is None else slots
-    schedule = Schedule(weights, max(whole, PERIOD))
-    if slots is None:
-        slots = schedule.first_gap(blocks)
-
-    start, turn = private_name(), private_name()
-    offsets = broadcast_if_small(pieces.drop("amount"), F.octet_length("source") + 40)
-    rows = look_up(docs, offsets, {"source": source, "piece": piece}, start)
-    order = Window.partitionBy(source, piece).orderBy(shuffled, "doc_id", amount)
-    within = F.sum(amount).over(order.rowsBetween(Window.unboundedPreceding, 0)) - amount
-    rows = rows.withColumn(start, F.col(start)["offset"] + within)
-    block = _quotient(F.col(start), F.lit(block_size))
-
-    # There are `MAX_SOURCES` shares at most, but the turns grow with the period.
-    rows = look_up(rows, F.broadcast(schedule.shares_table(spark)), {"source": source}, turn)
-    share, period = F.col(turn)["share"], schedule.period
-    step = private_name()
-    keys = {"turn": F.col(turn)["first_turn"] + block % share}
-    turns = Workspace(spark).store(schedule.turns_table(spark))
-    rows = look_up(rows, broadcast_if_small(turns, 32), keys, step)
-    slot = _quotient(block, share) * period + F.col(step)["slot"]
-    return rows.withColumns(
-        {
-            "target_weight": or_zero(F.try_divide(share, F.lit(period))),
-            "block": block,
-            "release": _quotient(block * period, share),
-            "deadline": _quotient((block + 1) * period + share - 1, share),
-            "slot": slot,
-            "block_offset": F.col(start) % block_size,
-            "selected": holds((slot < slots) & (block < most)),
-        }
-    ).drop(start, turn, step)
-
-
-def mix_by_temperature(docs: DataFrame, temperature: float = 2.0, block_size: int = 4) -> DataFrame:
-    """`mix_sources` at the `tempered_weights` of the sources, selecting so many blocks of each."""
-    if block_size < 1 or not temperature >= 1:
-        raise SettingsError("block_size and temperature must be at least 1")
-    amounts = docs.select(or_empty("source").alias("source"), F.lit(1).alias("amount"))
-    weights = tempered_weights(_blocks_by_source(amounts, block_size), temperature)
-    return mix_sources(docs, weights, block_size, slots=sum(weights.values()))
-
-
-def tempered_weights(blocks: Mapping[str, int], temperature: float) -> dict[str, int]:
-    """The corpus's blocks, shared out in proportion to `blocks ** (1 / temperature)`.
-
-    Nothing is repeated, so a source gets no more than it has, and a tiny one does not end the
-    mixture early. None is cut below a tenth of the corpus.
-    """
-    powers = {name: count ** (1 / temperature) for name, count in blocks.items()}
-    whole, scale = sum(blocks.values()), math.fsum(powers.values())
-    return {
-        name: min(blocks[name], math.ceil(whole * max(power / scale, LEAST_DOMINANT_SHARE)))
-        for name, power in powers.items()
-    }
-
-
-class Schedule:
-    """One period of the earliest-deadline-first schedule for the given weights."""
-
-    def __init__(self, weights: Mapping[str, float], longest: int = PERIOD):
-        self.shares = whole_shares(weights, longest)
-        self.period = sum(self.shares.values())
-
-    def slot(self, source: str, block: int) -> int:
-        """The slot of any block of a source."""
-        return self._first_slot({source: block})
-
-    def first_gap(self, blocks: Mapping[str, int]) -> int:
-        """The first slot that stays empty, if each source has so many blocks."""
-        missing = {name: blocks.get(name, 0) for name in self.shares}
-        return self._first_slot(missing) if missing else 0
-
-    def shares_table(self, spark: SparkSession) -> DataFrame:
-        """Each source's share, and where its turns begin in `turns_table`."""
-        rows, first_turn = [], 0
-        for name, share in self.shares.items():
-            rows.append((name, share, first_turn))
-            first_turn += share
-        columns = {"source": "string", "share": "long", "first_turn": "long"}
-        return literal_table(spark, rows, columns)
-
-    def turns_table(self, spark: SparkSession) -> DataFrame:
-        """The slots of the first period, source after source."""
-        shares = list(self.shares.values())
-        first_turns = [0, *accumulate(shares)]
-        length = max(-(-self.period // shuffle_partitions(spark)), PERIOD)
-        states = _starting_states(shares, length)
-
-        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for stretch in (number for batch in batches for number in batch["id"].to_pylist()):
-                walk = islice(_earliest_deadline_first(shares, states[stretch]), length)
-                turns = ((first_turns[source] + block, slot) for slot, source, block in walk)
-                while rows := list(islice(turns, PERIOD)):
-                    yield list(zip(*rows))
-
-        stretches = spark.range(len(states), numPartitions=len(states))
-        return map_partitions(stretches, listed, "turn long, slot long")
-
-    def _first_slot(self, blocks: Mapping[str, int]) -> int:
-        """The earliest of the slots of one block each of some sources."""
-        places = {name: divmod(block, self.shares[name]) for name, block in blocks.items()}
-        periods, _ = min(places.values())
-        wanted = [places.get(name) for name in self.shares]
-        walk = _earliest_deadline_first(list(self.shares.values()), [0] * len(wanted))
-        first = next(slot for slot, source, block in walk if wanted[source] == (periods, block))
-        return periods * self.period + first
-
-
-def whole_shares(weights: Mapping[str, float], longest: int = PERIOD) -> dict[str, int]:
-    """The positive weights as whole numbers, by name: exact if they fit `longest`, else rounded."""
-    if len(weights) > MAX_SOURCES or not all(0 <= w < math.inf for w in weights.values()):
-        raise SettingsError(f"weights must be finite and not negative, and {MAX_SOURCES} at most")
-    used = {name: weight for name, weight in sorted(weights.items()) if weight > 0}
-    whole = sum(used.values())
-    for scale in (1, 10, 100, 1000, 10000):
-        exact = all(math.isclose(w * scale, round(w * scale)) for w in used.values())
-        if exact and whole * scale <= longest:
-            return {name: round(weight * scale) for name, weight in used.items()}
-    return {name: max(round(longest * weight / whole), 1) for name, weight in used.items()}
-
-
-def _earliest_deadline_first(shares: Sequence[int], taken: Sequence[int]) -> Iterator[tuple]:
-    """The period's further slots with their source and block, once so many blocks are `taken`."""
-    period = sum(shares)
-
-    def window(source: int, block: int) -> tuple:
-        share = shares[source]
-        return block * period // share, -(-(block + 1) * period // share), source, block
-
-    coming, waiting = sorted(window(*each) for each in enumerate(taken)), []
-    for slot in range(sum(taken), period):
-        while coming and coming[0][0] <= slot:
-            heapq.heappush(waiting, heapq.heappop(coming)[1:])
-        _, source, block = heapq.heappop(waiting)
-        heapq.heappush(coming, window(source, block + 1))
-        yield slot, source, block
-
-
-def _starting_states(shares: Sequence[int], length: int) -> list[list[int]]:
-    """How many blocks each source has taken before each stretch of `length` slots."""
-    states = [[0] * len(shares)]
-    for _ in range(length, sum(shares), length):
-        taken = list(states[-1])
-        for _, source, _ in islice(_earliest_deadline_first(shares, states[-1]), length):
-            taken[source] += 1
-        states.append(taken)
-    return states
-
-
-def _piece_offsets(docs: DataFrame, source: Column, piece: Column, amount: Column) -> DataFrame:
-    """How much each slice of a source holds, and how much lies before it."""
-    pieces = docs.groupBy(source.alias("source"), piece.alias("piece"))
-    running = F.sum("amount").over(Window.partitionBy("source").orderBy("piece"))
-    return pieces.agg(F.sum(amount).alias("amount")).withColumn("offset", running - F.col("amount"))
-
-
-def _blocks_by_source(pieces: DataFrame, block_size: int) -> dict[str, int]:
-    totals = pieces.groupBy("source").sum("amount").take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise SettingsError(f"cannot mix more than {MAX_SOURCES} sources; group them first")
-    return {name: -(-amount // block_size) for name, amount in totals}
-
-
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+        sources = sources.withColumn("weight", F.pow("blocks", 1 / temperature))
+    else:
+        positive = [(name, float(weight)) for name, weight in weights.items() if weight > 0]
+        given = literal_table(rows.sparkSession, positive, {"source": "string", "weight": "double"})
+        sources = given.join(sources, "source", "left").fillna({"blocks": 0})
+    return numbered(sources, order=["source"], by=["weight"]).drop("group_size")
+
+
+def _filled(turns: DataFrame, when_exhausted: str) -> DataFrame:
+    """The turns that get a `block`, and its `epoch`."""
+    exhausted = F.col("turn") >= F.col("blocks")
+    if when_exhausted == "stop":
+        (end,) = turns.where(exhausted).agg(F.min("slot")).first()
+        turns = turns if end is None else turns.where(F.col("slot") < end)
+    turns = turns.where(F.col("blocks") > 0 if when_exhausted == "repeat" else ~exhausted)
+    return turns.selectExpr(
+        "source", "turn % blocks AS block", "turn DIV blocks AS epoch", "release", "deadline", "slot"
+    )
