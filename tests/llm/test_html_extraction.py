@@ -8,13 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from zonecast.llm.html_extraction import extract_main_text, main_text
+from zonecast.llm.html_extraction import BlockRules, extract_main_text, main_text
 
 FIRST = " ".join(["The ferry was late on the day of the storm, and it is still in port."] * 3)
 SECOND = " ".join(["It will be repaired by the yard that built it, as the owners have said."] * 3)
 TALK = " ".join(["This is what a reader or the site has to say, and it is not the story."] * 4)
 LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>News and weather</a></ul>"
 MARKUP_PIECES = [*"<>/='\"& \n!-x", "p", "li", "a href", "article", "&#", "&nbsp;"]
+MARKUP_PIECES += ["<span class=story>", "</span>", "<h1>", "<nav>", "<div id=ad>", "</div>", FIRST]
 
 SURROUNDINGS = [
     f"<nav>{LINKS}</nav>",
@@ -40,6 +41,75 @@ def test_surroundings_go_wherever_they_stand(wrapper, other):
     assert main_text(page) == f"Ferry late\n{FIRST}\n{SECOND}"
 
 
+STORY = f"<h1>Ferry late</h1><p>{FIRST}</p><p>{SECOND}</p>"
+TEASER = "<article><h3>Also today</h3><p>The bridge is to be shut for a week in May.</p></article>"
+MISLEADING = {
+    "wrapper named after the sidebar": "<div class='content-sidebar-wrap'><article>{}</article>",
+    "unmarked story in such a wrapper": "<div class='sidebar-left'><div>{}</div></div>",
+    "state of the comments": "<article class='post comments-open'>{}</article>",
+    "teaser as the only article": f"{TEASER}<div>{{}}</div>{TEASER}",
+    "unnamed replies": f"<main><article>{{}}</article>{f'<div><p>{TALK}</p></div>' * 9}</main>",
+    "slash in a script's path": f"<article><script src=/a/b/>var x = '{TALK}'</script>{{}}",
+    "slash in a script's tag": f"<article><script src='a'/>var x = '{TALK}'</script>{{}}",
+    "script closed by its slash": "<script src='a'/><article>{}</article>",
+}
+
+
+@pytest.mark.parametrize("case", MISLEADING)
+@pytest.mark.parametrize("headline", ["Ferry late", ""])
+def test_prose_outweighs_misleading_markup(case, headline):
+    page = MISLEADING[case].format(STORY.replace("Ferry late", headline))
+    assert main_text(page) == f"{headline}\n{FIRST}\n{SECOND}".strip()
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("name", ["related-work", "social-history"])
+def test_a_word_in_a_name_costs_the_article_no_section(wrapper, name):
+    page = f"<{wrapper}>{STORY}<section id='{name}'><h2>Before</h2><p>It sank.</section></{wrapper}>"
+    assert main_text(page) == f"Ferry late\n{FIRST}\n{SECOND}\nBefore\nIt sank."
+
+
+def test_comments_in_code_stay_and_buttons_in_sentences_go():
+    code = "<pre>x = 1 <span class='hljs-comment'># one</span> <i class=comment># two</i></pre>"
+    page = f"<article>{STORY}{code}<p>The <button>Copy</button>end.</article>"
+    assert main_text(page).endswith("\nx = 1 # one # two\nThe end.")
+
+
+def test_only_the_headline_of_an_articles_header_stays():
+    header = "<header><h1>Ferry late</h1><p>By the desk</p></header>"
+    page = f"<article>{header}<div class=entry-content><p>{FIRST}</div></article>"
+    assert main_text(page) == f"Ferry late\n{FIRST}"
+
+
+@pytest.mark.parametrize("other", [s for s in SURROUNDINGS if not re.match("<form|<section", s)])
+def test_a_page_of_surroundings_alone_has_no_text(other):
+    assert main_text(other) == ""
+
+
+@pytest.mark.parametrize(
+    "without",
+    [
+        {"max_link_density": 1},
+        {"low_stop_density": 0, "high_stop_density": 0},
+        {"short_length": 0, "long_length": 0},
+    ],
+    ids=["links", "stop words", "length"],
+)
+def test_each_rule_is_needed(without):
+    keywords = "ferry storm harbour tickets cheap offers islands timetable " * 5
+    blocks = [FIRST, f"<a href=/>{TALK}</a>", keywords, "Log in to the site"]
+    page = "".join(f"<p>{block}</p>{LINKS}" for block in blocks)
+    assert main_text(page) == FIRST != main_text(page, BlockRules(**without))
+
+
+def test_the_rules_decide_the_prepared_pages_with_or_without_their_marks(prepared):
+    pages = pq.read_table(f"{prepared}/pages.parquet")["html"].to_pylist()
+    no_rules = BlockRules(0, 0, 0, 0, 1, 1)
+    for page in pages:
+        bare = re.sub(r"<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page)
+        assert main_text(bare) == main_text(page) != main_text(page, no_rules)
+
+
 def test_short_blocks_follow_their_decided_neighbours():
     page = f"{LINKS}<div>Log in</div>{LINKS}<p>{FIRST}<p>Why?<p>{SECOND}"
     page += f"<div>Print</div>{LINKS}© Site"

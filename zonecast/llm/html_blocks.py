@@ -1,11 +1,12 @@
-"""Cutting a web page into blocks of text, with what the markup says about each."""
+"""Cutting a web page into blocks of text, and the elements that group or mark them."""
 
 import html
 import re
-import sys
 from collections import Counter
 from typing import NamedTuple
 
+from zonecast.llm.html_marks import Claim, Doubt, attributes_of, marks_of
+
 # Elements that start a new block of text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -33,25 +34,6 @@ ENDED_BY = {
     "tfoot": {"tbody"},
 }
 
-# Elements, roles and words in a class or id by which authors mark what surrounds the article.
-CHROME_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
-CHROME_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-CHROME_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar""".split()
-)
-# Words with which a class describes the state or topic of an element instead of its purpose.
-QUALIFIERS = frozenset("category has no tag with without".split())
-# Whole class names and ids by which authors mark the article itself.
-ARTICLE_NAMES = frozenset(
-    """article article-body article-content article-text entry-content main-content post-body
-    post-content story story-body""".split()
-)
-
 # Every alternative ends at the end of the page at the latest, so broken markup costs one pass.
 _MARKUP = re.compile(
     r"""<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)
@@ -60,70 +42,82 @@ _MARKUP = re.compile(
       | <[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TAGS}
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The slash that ends an unquoted value, as in `src=/a/b/`, closes nothing.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 
 class Block(NamedTuple):
     """A paragraph, heading, list item or cell, with its white space collapsed.
 
-    `heading` is its level, or 0. `container` numbers the innermost container around it.
+    `heading` is its level, or 0. `region` numbers the innermost region around it.
     """
 
     text: str
     link_density: float
     heading: int
-    container: int
-    in_article: bool
-    in_chrome: bool
-    in_form: bool
+    region: int
+
+
+class Region(NamedTuple):
+    """An element that groups `blocks` or has marks. Its `parent` comes before it; 0 is the page."""
+
+    parent: int
+    blocks: range
+    is_container: bool = True
+    doubt: Doubt | None = None
+    claim: Claim | None = None
 
 
 class Page(NamedTuple):
-    """The non-empty blocks in order, and the range of them that each container holds."""
+    """The non-empty blocks and the regions, each in the order in which they start."""
 
     blocks: list[Block]
-    containers: list[range]
+    regions: list[Region]
 
 
 class _Element(NamedTuple):
-    """An open element, with the marks that it has or inherits and the tag of its `block`."""
+    """An open element with what it inherits, such as the tag of its `block`.
+
+    It is `inset` within an inline element that is no part of the sentence around it, like a button.
+    """
 
     tag: str = ""
     block: str = ""
     link: bool = False
     heading: int = 0
-    container: int = 0
-    article: bool = False
-    chrome: bool = False
-    header: bool = False
-    form: bool = False
+    region: int = 0
+    in_code: bool = False
+    inset: bool = False
 
 
 def parse_page(page: str) -> Page:
     """Cut a page into blocks. Any markup is accepted, however broken."""
-    reader, place = _BlockReader(), 0
+    reader, place, never_ended = _BlockReader(), 0, set()
     while markup := _MARKUP.search(page, place):
         reader.read(page[place : markup.start()])
         place, tag = markup.end(), (markup["tag"] or "").lower()
         if markup["end"]:
             reader.close(tag)
-        elif tag in _RAW_END and not markup["attributes"].endswith("/"):
-            place = _RAW_END[tag].search(page, place).start()
-        elif tag:
+        elif tag and tag not in _RAW_END:
             reader.open(tag, markup["attributes"])
+        elif tag and not _SELF_CLOSING.search(markup["attributes"]):
+            place = _RAW_END[tag].search(page, place).start()
+        elif tag in {"script", "style"} - never_ended:
+            # Browsers ignore the slash of these two, so it counts only if no end tag follows.
+            if (end := _RAW_END[tag].search(page, place).start()) < len(page):
+                place = end
+            else:
+                never_ended.add(tag)
     reader.read(page[place:])
-    reader.end_block()
-    return Page(reader.blocks, reader.containers)
+    return reader.finish()
 
 
 class _BlockReader:
     def __init__(self):
-        self.blocks: list[Block] = []
-        self.containers = [range(sys.maxsize)]
+        self._blocks: list[Block] = []
+        self._regions = [Region(0, range(0))]
         self._stack = [_Element()]
         self._open = Counter()
         self._pieces: list[tuple[str, _Element]] = []
@@ -136,7 +130,7 @@ class _BlockReader:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS or tag == "br" and self._after_break:
-            self.end_block()
+            self._end_block()
         if tag == "br":
             self.read(" ")
             self._after_break = True
@@ -144,81 +138,65 @@ class _BlockReader:
             self.close("a")
         while tag in ENDED_BY.get(self._stack[-1].block, ()):
             self.close(self._stack[-1].block)
-        if tag not in VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
-            element = _element(tag, attributes, self._stack[-1])
-            if tag in CONTAINER_TAGS:
-                element = element._replace(container=len(self.containers))
-                self.containers.append(range(len(self.blocks), sys.maxsize))
-            self._stack.append(element)
-            self._open[tag] += 1
+        if tag not in VOID_TAGS and not _SELF_CLOSING.search(attributes):
+            self._push(tag, attributes_of(attributes))
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
-            self.end_block()
-        while self._open[tag]:
-            closed = self._stack.pop()
-            self._open[closed.tag] -= 1
-            if closed.tag in CONTAINER_TAGS:
-                first = self.containers[closed.container].start
-                self.containers[closed.container] = range(first, len(self.blocks))
-            if closed.tag == tag:
-                break
-
-    def end_block(self) -> None:
-        pieces, self._pieces = self._pieces, []
-        if any(not element.chrome and text.strip() for text, element in pieces):
-            pieces = [(text, element) for text, element in pieces if not element.chrome]
-        shown = [(size, element) for text, element in pieces if (size := len(text.strip()))]
-        if not shown:
-            return
-        first = shown[0][1]
-        self.blocks.append(
-            Block(
-                text=" ".join("".join(text for text, _ in pieces).split()),
-                link_density=sum(n for n, e in shown if e.link) / sum(n for n, _ in shown),
-                heading=first.heading,
-                container=first.container,
-                in_article=first.article,
-                # Of all headers, only the headline inside an article belongs to it.
-                in_chrome=first.chrome or first.header and not (first.article and first.heading),
-                in_form=first.form,
+            self._end_block()
+        while self._open[tag] and self._pop() != tag:
+            pass
+
+    def finish(self) -> Page:
+        self._end_block()
+        while len(self._stack) > 1:
+            self._pop()
+        self._end_region(0)
+        return Page(self._blocks, self._regions)
+
+    def _push(self, tag: str, attributes: dict[str, str]) -> None:
+        parent, is_block = self._stack[-1], tag in BLOCK_TAGS
+        doubt, claim = marks_of(tag, attributes, parent.in_code)
+        region = parent.region
+        if doubt or claim or tag in CONTAINER_TAGS:
+            region, blocks = len(self._regions), range(len(self._blocks), 0)
+            self._regions.append(Region(parent.region, blocks, is_block, doubt, claim))
+        self._stack.append(
+            _Element(
+                tag,
+                block=tag if is_block else parent.block,
+                link=parent.link or tag == "a" and "href" in attributes,
+                heading=int(tag[1]) if tag in HEADINGS else parent.heading,
+                region=region,
+                in_code=parent.in_code or tag in ("pre", "code"),
+                inset=not is_block and (parent.inset or doubt not in (None, Doubt.HINT)),
             )
         )
-
-
-def _element(tag: str, attributes: str, parent: _Element) -> _Element:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    role = values.get("role", "").lower()
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    if tag in ("html", "body"):
-        names = []
-    declared = tag == "main" or role == "main" or values.get("itemprop") == "articleBody"
-    article = declared or tag == "article" or not ARTICLE_NAMES.isdisjoint(names)
-    chrome = (
-        tag in CHROME_TAGS
-        or role in CHROME_ROLES
-        or "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or bool(_INVISIBLE.search(values.get("style", "")))
-        or (not declared and any(map(_names_chrome, names)))
-    )
-    return _Element(
-        tag,
-        block=tag if tag in BLOCK_TAGS else parent.block,
-        link=parent.link or tag == "a" and "href" in values,
-        heading=int(tag[1]) if tag in HEADINGS else parent.heading,
-        container=parent.container,
-        article=parent.article or article,
-        # The main element is never part of the chrome, whatever its wrappers are called.
-        chrome=chrome or parent.chrome and not declared,
-        header=parent.header or tag == "header" or "header" in names or "site-header" in names,
-        form=tag == "form" or parent.form and not article,
-    )
-
-
-def _names_chrome(name: str) -> bool:
-    parts = {part.lower() for part in _NAME_PART.findall(name)}
-    return bool(parts & CHROME_NAMES) and not parts & QUALIFIERS
+        self._open[tag] += 1
+
+    def _pop(self) -> str:
+        closed = self._stack.pop()
+        self._open[closed.tag] -= 1
+        if closed.region != self._stack[-1].region:
+            self._end_region(closed.region)
+        return closed.tag
+
+    def _end_region(self, number: int) -> None:
+        """An inline element ends within its last block, which has not been added yet."""
+        region = self._regions[number]
+        within_block = bool(self._pieces and self._pieces[-1][0].strip())
+        end = len(self._blocks) + within_block
+        self._regions[number] = region._replace(blocks=range(region.blocks.start, end))
+
+    def _end_block(self) -> None:
+        pieces, self._pieces = self._pieces, []
+        if any(not element.inset and text.strip() for text, element in pieces):
+            pieces = [(text, element) for text, element in pieces if not element.inset]
+        shown = [(size, element) for text, element in pieces if (size := len(text.strip()))]
+        if shown:
+            text, first = " ".join("".join(text for text, _ in pieces).split()), shown[0][1]
+            link_density = sum(n for n, e in shown if e.link) / sum(n for n, _ in shown)
+            self._blocks.append(Block(text, link_density, first.heading, first.region))
 
 
 def _decoded(raw: str) -> str:

@@ -2,9 +2,11 @@
 
 The first pass judges each block alone, by its length, link density and stop-word density. The
 second lets the blocks that this leaves open follow their nearest decided neighbours.
+
+Markup labels no block. It only moves the limits of the first pass, and only after `html_context`
+has held it against what the rules find in the bare text.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -13,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from zonecast.llm.html_blocks import Block, parse_page
+from zonecast.llm.html_context import Context, contexts
 from zonecast.llm.stop_words import STOP_WORDS
 from zonecast.llm.support.expressions import or_empty
 from zonecast.llm.support.tasks import column_function
@@ -27,6 +30,10 @@ class Label(Enum):
     SHORT = auto()
 
 
+# How much of a block's length counts as prose.
+_PROSE = {Label.GOOD: 1, Label.NEAR_GOOD: 0.5, Label.SHORT: 0.25, Label.BAD: 0}
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The limits of the first pass. Lengths are in characters, densities are shares."""
@@ -37,28 +44,34 @@ class BlockRules:
     high_stop_density: float = 0.20
     max_link_density: float = 0.35
     max_article_link_density: float = 0.7
+    length_per_doubt: float = 5
     stop_words: frozenset[str] = STOP_WORDS
 
-    def first_label(self, block: Block) -> Label:
-        """Judge a block without its context.
+    def first_label(self, block: Block, context: Context = Context()) -> Label:
+        """Judge a block without its neighbours.
 
-        Inside an element that is marked as the article, more links are allowed and a lack of
-        stop words is no fault: tables, code and unlisted languages belong to it too.
+        In the article more links are allowed and a lack of stop words is no fault: tables, code
+        and unlisted languages belong to it too. A doubted block must be `length_per_doubt` times
+        as long for each unit of doubt, and even then needs a good neighbour.
         """
-        most_links = self.max_article_link_density if block.in_article else self.max_link_density
-        if block.in_chrome or block.link_density > most_links:
+        doubt, in_article = context
+        most_links = self.max_article_link_density if in_article else self.max_link_density
+        if block.link_density > most_links:
             return Label.BAD
-        long = len(block.text) >= self.long_length
-        if "©" in block.text and not (long or block.in_article):
+        long = len(block.text) >= self.long_length * self.length_per_doubt**doubt
+        if doubt:
+            is_prose = long and self.stop_density(block.text) >= self.high_stop_density
+            return Label.NEAR_GOOD if is_prose else Label.BAD
+        if "©" in block.text and not (long or in_article):
             return Label.BAD
         if len(block.text) < self.short_length:
-            return Label.NEAR_GOOD if block.heading or block.in_article else Label.SHORT
-        if long and block.in_article:
+            return Label.NEAR_GOOD if block.heading or in_article else Label.SHORT
+        if long and in_article:
             return Label.GOOD
         density = self.stop_density(block.text)
-        if density >= self.high_stop_density and (long or block.in_article):
+        if density >= self.high_stop_density and (long or in_article):
             return Label.GOOD
-        if density >= self.low_stop_density or long or block.in_article or block.heading:
+        if density >= self.low_stop_density or long or in_article or block.heading:
             return Label.NEAR_GOOD
         return Label.SHORT
 
@@ -84,16 +97,17 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of one page that both passes keep."""
-    blocks, containers = parse_page(page)
-    blocks = _without_surroundings(blocks, rules)
-    if not any(block.in_article and not block.in_chrome for block in blocks):
-        blocks = _with_inferred_article(blocks, containers, rules)
-    labels = _seeded([rules.first_label(block) for block in blocks], blocks)
-    kept = inherit_labels(labels, blocks)
+    parsed = parse_page(page)
+    blocks = parsed.blocks
+    alone = [rules.first_label(block) for block in blocks]
+    prose = [len(block.text) * _PROSE[label] for block, label in zip(blocks, alone)]
+    settings = contexts(parsed, prose, [label is Label.GOOD for label in alone])
+    labels = _seeded(list(map(rules.first_label, blocks, settings)), blocks, settings)
+    kept = inherit_labels(labels, settings)
     return "\n".join(block.text for block, label in zip(blocks, kept) if label is Label.GOOD)
 
 
-def inherit_labels(labels: Sequence[Label], blocks: Sequence[Block]) -> list[Label]:
+def inherit_labels(labels: Sequence[Label], settings: Sequence[Context]) -> list[Label]:
     """The second pass. The edges of the page count as bad.
 
     A near-good block is good if the nearest decided block on either side is. Then a short block
@@ -103,8 +117,8 @@ def inherit_labels(labels: Sequence[Label], blocks: Sequence[Block]) -> list[Lab
 
     def settle(labels: Sequence[Label], open_label: Label, agree) -> list[Label]:
         decided = [
-            None if label is Label.BAD and block.in_article else label
-            for label, block in zip(labels, blocks)
+            None if label is Label.BAD and context.in_article else label
+            for label, context in zip(labels, settings)
         ]
         before, after = _good_so_far(decided), _good_so_far(decided[::-1])[::-1]
         return [
@@ -124,53 +138,10 @@ def _good_so_far(labels: Sequence[Label | None]) -> list[bool]:
     return found
 
 
-def _without_surroundings(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """Count as chrome what lies outside a marked article, and forms that do not wrap the page."""
-    content = [block for block in blocks if not block.in_chrome and block.link_density < 1]
-    size = sum(len(block.text) for block in content)
-    in_forms = sum(len(block.text) for block in content if block.in_form)
-    in_article = sum(len(block.text) for block in content if block.in_article)
-    form_is_page = in_forms >= max(0.9 * size, rules.long_length) and not in_article
-    article_is_marked = in_article >= min(0.1 * size, rules.long_length)
-    return [
-        block._replace(in_chrome=True)
-        if block.in_form and not form_is_page or article_is_marked and not block.in_article
-        else block
-        for block in blocks
-    ]
-
-
-def _with_inferred_article(
-    blocks: list[Block], containers: Sequence[range], rules: BlockRules
-) -> list[Block]:
-    """Mark the container with the most good text as the article, if a headline leads up to it.
-
-    What lies outside the smallest container around both is chrome, however much like prose it is.
-    """
-    good, last = Counter(), {}
-    for place, block in enumerate(blocks):
-        if rules.first_label(block) is Label.GOOD:
-            good[block.container] += len(block.text)
-            last[block.container] = place
-    body = max(good, key=good.get, default=None)
-    leading = enumerate(blocks[: last.get(body, 0)])
-    headlines = [place for place, block in leading if block.heading == 1 and not block.in_chrome]
-    if not headlines:
-        return blocks
-    around = min((c for c in containers if headlines[0] in c and last[body] in c), key=len)
-    # Text directly in the page's body has no container that sets it apart from the rest.
-    return [
-        block._replace(
-            in_article=block.container == body != 0,
-            in_chrome=block.in_chrome or place not in around,
-        )
-        for place, block in enumerate(blocks)
-    ]
-
-
-def _seeded(labels: list[Label], blocks: Sequence[Block]) -> list[Label]:
+def _seeded(labels: list[Label], blocks: Sequence[Block], settings: list[Context]) -> list[Label]:
     """Where no block is good by itself, as in a brief note, the longest likely one is."""
-    likely = [place for place, label in enumerate(labels) if label is Label.NEAR_GOOD]
+    near_good = (place for place, label in enumerate(labels) if label is Label.NEAR_GOOD)
+    likely = [place for place in near_good if not settings[place].doubt]
     if Label.GOOD in labels or not likely:
         return labels
     seed = max(likely, key=lambda place: len(blocks[place].text))
