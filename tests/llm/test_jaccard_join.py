@@ -14,9 +14,11 @@ from tests.llm.corpus import (
     prose,
     repetitive_rows,
 )
+from tests.support import session_options
 from zonecast.llm import jaccard_join
 from zonecast.llm.jaccard_join import SelfJoin, drop_near_duplicates, similarity_classes
 from zonecast.llm.shingle_sets import Similarity
+from zonecast.llm.support import tables
 from zonecast.llm.support.components import connected_components
 from zonecast.llm.support.tables import Workspace
 
@@ -74,7 +76,27 @@ def test_one_row_of_each_class_stays(spark):
     assert all(row["doc_id"] == least_id(rows, classes[row["row"]]) for row in kept)
 
 
-def test_a_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+def test_a_core_with_borderline_members_and_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GROUP_SETS", 4)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+    family = [edited(prose(1, 200), n, 1 + n % 4) for n in range(90)]
+    # A Thue-Morse word and its complement have the same polynomial hash modulo 2^64.
+    twins = ["".join(pair[n.bit_count() % 2] for n in range(1024)) for pair in ("ab", "ba")]
+    rows, similarity = list(enumerate([*family, *family[:9], *twins])), Similarity(3, 90)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = in_order(similarity_classes(documents(spark, rows), similarity, count_links=True))
+    assert [(row["n_links"], row["component_id"]) for row in found] == [
+        (links, least_id(rows, members)) for _, links, members in by_all_pairs(rows, similarity)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("size", "similarity", "count_links"),
+    [(600, Similarity(), False), (600, Similarity(3, 90), True), (2400, Similarity(3, 90), True)],
+)
+def test_a_family_of_near_copies_is_not_compared_pair_by_pair(
+    spark, monkeypatch, size, similarity, count_links
+):
     monkeypatch.setattr(jaccard_join, "GROUP_SETS", 4)
     opened, original = [], SelfJoin._open
 
@@ -83,9 +105,11 @@ def test_a_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch
         return original(join, pairs, within)
 
     monkeypatch.setattr(SelfJoin, "_open", counting)
-    docs = documents(spark, [(n, edited(prose(1, 200), n, 1)) for n in range(600)])
-    assert {row["component_id"] for row in in_order(similarity_classes(docs))} == {0}
-    assert sum(opened) < 1500
+    docs = documents(spark, [(n, edited(prose(1, 200), n, 1)) for n in range(size)])
+    found = in_order(similarity_classes(docs, similarity, count_links))
+    assert {row["component_id"] for row in found} == {0}
+    assert not count_links or {row["n_links"] for row in found} == {size - 1}
+    assert sum(opened) < 2.5 * size
 
 
 def test_components_of_paths_and_stars(spark):

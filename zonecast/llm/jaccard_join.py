@@ -9,11 +9,14 @@
    tokens follow it on both sides.
 4. A query's overlap with a group's union bounds its overlap with every member. Only groups for
    which that bound reaches the threshold are opened and compared member by member.
+5. To count links, the sets of a large class that are so close to its centre that any two must be
+   similar form its core. They are grouped apart, and only the other sets are compared with them.
 
 No step loses a link. Shingles are compared by their length and a 56-bit hash.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +42,8 @@ def similarity_classes(
     """Add `n_shingles` and `component_id`, the least `doc_id` that links lead to, own included.
 
     A text without words is linked with nothing. Null ids are ignored in a class that has others.
-    With `count_links`, `n_links` is the number of other rows that are similar. Counting must
-    compare all members of a large family of near copies, which finding the classes avoids.
+    With `count_links`, `n_links` is the number of other rows that are similar. The work for a family
+    of near copies is linear in its size, times the number of groups of borderline members.
     """
     join = SelfJoin(docs, similarity)
     found = join.classes().select("digest", "key", "size", F.col("leader.doc_id").alias("leader"))
@@ -90,12 +93,54 @@ class SelfJoin:
         self._sets = space.store(sets.drop("prefix"))
         space.release(texts, sets)
         members = space.store(self._tokens(fetch_texts(docs, candidates)))
-        self.groups = space.store(_grouped(members))
-        space.release(candidates, members)
-        self._prefixes = space.store(self._rarest_tokens())
+        space.release(candidates)
+        self._build_matrix(members)
 
     def classes(self) -> DataFrame:
-        """Per `digest` of a text with words: its set's `key` and `size`, and its class's `leader`.
+        """Per `digest` of a text with words: its set's `key` and `size`, and its class's `leader`."""
+        sets = _relabel(self._sets.select("set", "key", "size", "first"), "set", self._roots)
+        leaders = sets.groupBy("set").agg(F.min("first").alias("leader"))
+        classes = skew_join(sets, leaders, "set").select("key", "size", "leader")
+        return skew_join(self._texts.select("digest", "key").distinct(), classes, "key")
+
+    def link_counts(self) -> DataFrame:
+        """Per `key` of a set, `n_links`: how many other rows are similar to a row that has it.
+
+        The sets of a core are all linked, so they are counted and never compared with each other.
+        """
+        similarity, cores = self._similarity, self._regroup_by_cores()
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for queries, members, within, linked in _compared(batches, similarity):
+                own, other = (side.field("core").to_numpy() for side in (queries, members))
+                linked &= own[:, None] != other
+                yield [queries.field("set"), linked @ members.field("rows").to_numpy()]
+                if not within:
+                    yield [members.field("set"), linked.T @ queries.field("rows").to_numpy()]
+
+        opened = self._open(self._group_pairs(cores), within=True)
+        partners = map_partitions(opened, count, "set long, partners long").groupBy("set")
+        partners = partners.agg(F.sum("partners").alias("partners"))
+        sets = _relabel(self._sets.selectExpr("set", "key", "rows", "set AS core"), "core", cores)
+        sets = skew_join(sets, sets.groupBy("core").agg(F.sum("rows").alias("alike")), "core")
+        n_links = or_zero("partners") + F.col("alike") - 1
+        return sets.join(partners, "set", "left").select("key", n_links.alias("n_links"))
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Store a result of the searches, and free the space of the matrix."""
+        stored = Workspace(result.sparkSession).store(result)
+        self._space.release_all()
+        return stored
+
+    def _build_matrix(self, members: DataFrame) -> None:
+        """Turn a stored table of sets, which is then released, into groups and prefixes."""
+        self.groups = self._space.store(_grouped(members))
+        self._space.release(members)
+        self._prefixes = self._space.store(self._rarest_tokens())
+
+    @cached_property
+    def _roots(self) -> DataFrame:
+        """Each linked set as a `node`, with the least set of its class as its `root`.
 
         A first search pairs each group with just one hub per token, the group whose set has the
         most room for partners. That connects a family of near copies in linear work. The second
@@ -111,36 +156,31 @@ class SelfJoin:
         remaining = self._group_pairs(roots).join(tried, ["group", "other"], "left_anti")
         opened = self._open(self._with_known_roots(remaining, roots), within=False)
         above = connected_components(self._spanning_links(opened), space)
-        roots = _relabel(roots, "root", above).unionByName(above)
+        return _relabel(roots, "root", above).unionByName(above)
 
-        sets = _relabel(self._sets.select("set", "key", "size", "first"), "set", roots)
-        leaders = sets.groupBy("set").agg(F.min("first").alias("leader"))
-        classes = skew_join(sets, leaders, "set").select("key", "size", "leader")
-        return skew_join(self._texts.select("digest", "key").distinct(), classes, "key")
-
-    def link_counts(self) -> DataFrame:
-        """Per `key` of a set, `n_links`: how many other rows are similar to a row that has it."""
-        similarity = self._similarity
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for queries, members, within, linked in _compared(batches, similarity):
-                ids, rows = (queries.field(name).to_numpy() for name in ("set", "rows"))
-                if within:
-                    yield [ids, linked @ rows - rows]
-                else:
-                    yield [ids, linked @ members.field("rows").to_numpy()]
-                    yield [members.field("set"), linked.T @ rows]
-
-        opened = self._open(self._group_pairs(None), within=True)
-        partners = map_partitions(opened, count, "set long, partners long").groupBy("set")
-        counted = self._sets.join(partners.agg(F.sum("partners").alias("partners")), "set", "left")
-        return counted.select("key", (or_zero("partners") + F.col("rows") - 1).alias("n_links"))
+    def _regroup_by_cores(self) -> DataFrame:
+        """Each set of a core as a `node`, with the core's least set as its `root`.
 
-    def finish(self, result: DataFrame) -> DataFrame:
-        """Store a result of the searches, and free the space of the matrix."""
-        stored = Workspace(result.sparkSession).store(result)
-        self._space.release_all()
-        return stored
+        If there are any, the matrix is built anew with each core in groups of its own.
+        """
+        space, roots = self._space, self._roots
+        sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("sets"))
+        large = space.store(sizes.where(F.col("sets") > GROUP_SETS))
+        if large.isEmpty():
+            return roots.limit(0)
+        sets = self.groups.select("family", F.inline("members"))
+        rooted = _relabel(sets.selectExpr("set", "tokens", "set AS root"), "root", roots)
+        in_large = space.store(skew_join(rooted, large, "root"))
+        central = space.store(_central_sets(in_large, self._similarity))
+        firsts = central.groupBy("root").agg(F.min("set").alias("first"))
+        cores = space.store(skew_join(central, firsts, "root").selectExpr("set node", "first root"))
+
+        labels = {name: F.coalesce("root", name) for name in ("core", "family")}
+        members = skew_join(sets, cores, {"set": "node"}, "left").withColumns(labels)
+        members = space.store(members.withColumn("size", F.size("tokens")))
+        space.release(in_large, central, self.groups, self._prefixes)
+        self._build_matrix(members)
+        return cores
 
     def _describe(self, docs: DataFrame) -> DataFrame:
         similarity = self._similarity
@@ -166,7 +206,8 @@ class SelfJoin:
             return [block["set"], block["rows"], families, list(map(len, sets)), sets]
 
         schema = "set long, rows long, family long, size int, tokens array<long>"
-        return map_texts(texts.select("set", "rows", "text"), tokens, schema)
+        sets = map_texts(texts.select("set", "rows", "text"), tokens, schema)
+        return sets.withColumn("core", F.col("set"))
 
     def _rarest_tokens(self) -> DataFrame:
         """Each set's prefix in order of rarity, without the tokens that no other group has."""
@@ -191,15 +232,13 @@ class SelfJoin:
             "token long, group long, set long, size long, reach long",
         )
 
-    def _group_pairs(self, roots: DataFrame | None) -> DataFrame:
+    def _group_pairs(self, roots: DataFrame) -> DataFrame:
         """All pairs of groups in which sets that `roots` does not connect share a prefix token.
 
         A token's groups are reached by way of its clans, so the groups of one clan never meet.
         """
-        entries, clan = self._prefixes, -1 - F.col("group")
-        if roots is not None:
-            entries = skew_join(entries, roots, {"set": "node"}, "left")
-            clan = F.coalesce("root", clan)
+        entries = skew_join(self._prefixes, roots, {"set": "node"}, "left")
+        clan = F.coalesce("root", -1 - F.col("group"))
         entries = self._space.store(
             entries.groupBy("token", clan.alias("clan"), "group").agg(
                 F.min("size").alias("size"), F.max("reach").alias("reach")
@@ -311,12 +350,29 @@ def _grouped(members: DataFrame) -> DataFrame:
         .groupBy("family", F.pmod(F.xxhash64("set"), F.col("parts")))
         .agg(
             F.min("set").alias("group"),
-            F.collect_list(F.struct("set", "rows", "tokens")).alias("members"),
+            F.collect_list(F.struct("set", "rows", "core", "tokens")).alias("members"),
         )
-        .select("group", "members", F.array_distinct(F.flatten("members.tokens")).alias("union"))
+        .select("group", "family", "members")
+        .withColumn("union", F.array_distinct(F.flatten("members.tokens")))
     )
 
 
+def _central_sets(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets of each class that are certain to be similar to each other, with its `root`.
+
+    The centre holds the tokens that most of the class's `sets` have. Two sets share all of it but
+    what either lacks. So they are similar if each would be similar to a set of its own size that
+    lacks as many other tokens.
+    """
+    votes = members.select("root", "sets", F.explode("tokens").alias("token"))
+    usual = votes.groupBy("root", "sets", "token").count().where("2 * count > sets")
+    centres = usual.groupBy("root").agg(F.collect_list("token").alias("centre"))
+    held = F.size(F.array_intersect("tokens", "centre")).cast("long")
+    overlap, size = 2 * held - F.size("centre"), F.size("tokens").cast("long")
+    is_central = 100 * overlap >= similarity.percent * (2 * size - overlap)
+    return skew_join(members, centres, "root").where(is_central).select("set", "root")
+
+
 def _unordered(pairs: DataFrame) -> DataFrame:
     return (
         pairs.where(F.col("group") != F.col("other"))

@@ -8,14 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from zonecast.llm.support.arrays import flat_bytes, mix
+from zonecast.llm.support.arrays import LOW_BYTES, eight_bytes, flat_bytes, mix
 
 # A key is held whole in two 64-bit words, whose last byte is its size.
 LONGEST_KEY = 15
 SLOT_BYTES = 17
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-
 
 @dataclass(frozen=True)
 class LengthTable:
@@ -59,10 +57,9 @@ def _packed(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The two words of each key. One that is too long gets a size that no stored key has."""
     data, bounds = flat_bytes(keys)
     starts, sizes = bounds[:-1], np.minimum(np.diff(bounds), LONGEST_KEY + 1)
-    padded = np.concatenate([data, np.zeros(16, np.uint8)])
-    words = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
-    heads = words[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
-    tails = words[starts + 8] & _LOW_BYTES[np.clip(sizes - 8, 0, 7)]
+    words = eight_bytes(data)
+    heads = words[starts] & LOW_BYTES[np.minimum(sizes, 8)]
+    tails = words[starts + 8] & LOW_BYTES[np.clip(sizes - 8, 0, 7)]
     return heads, tails | (sizes.astype(np.uint64) << 56)
 
 

@@ -14,6 +14,7 @@ from zonecast.llm.support.arrays import (
     bounds_of,
     find_words,
     flat_bytes,
+    hash_ranges,
     lower_ascii,
     ranges,
 )
@@ -43,7 +44,7 @@ class Similarity:
         """
         data, bounds = flat_bytes(texts)
         found = find_words(data, bounds)
-        hashes = RollingHash(lower_ascii(data)).between(found.starts, found.ends)
+        hashes = hash_ranges(lower_ascii(data), found.starts, found.ends)
         lengths = np.diff(found.bounds)
         widths = np.minimum(lengths, self.words)
         counts = np.where(lengths > 0, lengths - widths + 1, 0)

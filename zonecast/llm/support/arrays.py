@@ -12,6 +12,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # The multipliers of the SplitMix64 finalizer.
 _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# For 0 to 8, the mask of so many of the first bytes of a little-endian word.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -85,8 +87,31 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number; up to eight places beyond the end."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    return np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ranges of bytes, in which every eight are scrambled with their place.
+
+    Unlike a polynomial, this has no families of patterns that collide.
+    """
+    counts = (ends - starts + 7) // 8
+    bounds, owner = bounds_of(counts), np.repeat(np.arange(len(counts)), counts)
+    at = starts[owner] + 8 * (np.arange(bounds[-1]) - bounds[owner])
+    left = ends[owner] - at
+    chunks = eight_bytes(data)[at] & LOW_BYTES[np.minimum(left, 8)]
+    terms = mix(mix(chunks) + left.view(np.uint64) * np.uint64(_BASE))
+    return mix(np.diff(bounds_of(terms.view(np.int64))[bounds]).view(np.uint64))
+
+
 class RollingHash:
-    """64-bit polynomial hashes of any ranges of a sequence, the same wherever a range stands."""
+    """64-bit polynomial hashes of any ranges of a sequence, the same wherever a range stands.
+
+    Certain patterns of a thousand symbols or more collide, such as Thue-Morse words.
+    """
 
     def __init__(self, symbols: np.ndarray):
         size = len(symbols)
