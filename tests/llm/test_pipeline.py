@@ -1,13 +1,13 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
-import re
+from collections import Counter
 from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
-from tests.support import session_options, side_by_side
+from tests.support import rows_of, session_options, side_by_side
 from zonecast.llm.byte_bpe import BytePairCodec
 from zonecast.llm.support.tables import Workspace
 
@@ -22,8 +22,8 @@ def folder(spark, tmp_path_factory):
     rows = [(n, prose(n, 150), "en", f"s{n % 10}" if n < 80 else "big") for n in range(280)]
     rows += [(n, junk(n), "en", f"s{n % 10}") for n in range(300, 330)]
     rows += [(400, rows[0][1], "en", "s0"), (401, edited(rows[1][1], 1, 1), "en", "s1")]
-    # The address is made up for the test.
-    rows += [(500, f"{prose(500, 150)} kim@example.org", "en", "s2")]
+    # The name and address are made up for the test.
+    rows += [(500, f"{prose(500, 150)} Kimsey kim@example.org", "en", "s2")]
     labels = spark.range(0, 330, 2).selectExpr("id AS doc_id", "int(id < 300) AS quality")
     path = tmp_path_factory.mktemp("corpus")
     documents(spark, rows).write.parquet(str(path / "documents.parquet"))
@@ -35,14 +35,13 @@ def test_every_decision_reaches_the_tokens(spark, folder):
     tokens = corpus_pipeline.run(spark, folder)
     decoded = BytePairCodec(spark).decode(tokens).collect()
     texts = {row.doc_id: row.decoded.decode() for row in decoded}
-    assert len(texts) == tokens.count()
-    # Among 281 documents, a word discloses the address enough only if no other has it.
-    common = {word for n in range(280) for word in re.findall(r"\w+", prose(n, 150))}
-    hidden = re.sub(r"\w+", lambda m: m[0] if m[0] in common else "[TERM]", prose(500, 150))
-    assert texts.pop(500) == f"{hidden} [EMAIL]"
+    assert texts.pop(500) == f"{prose(500, 150)} [NAME] [EMAIL]"
     assert all(text == prose(doc_id, 150) for doc_id, text in texts.items())
-    # 71 blocks of 4 over 11 sources: the big one is cut from 50 to ceil(71 √50 / (√50 + 9 √2 + √3)).
-    assert sorted(texts)[:80] == list(range(80)) and len(texts) == 80 + 4 * 24
+    # Of 71 blocks of 4, the big source is due 71 √50 / (√50 + 9 √2 + √3) = 23.3 and not its 50.
+    # Sources of 2 blocks are due 4.7, and so come round two or three times.
+    assert sorted(texts)[:80] == list(range(80)) and len(texts) in (80 + 4 * 23, 80 + 4 * 24)
+    uses = Counter(row.doc_id for row in decoded if row.source != "s2")
+    assert all(count in ((2, 3) if doc_id < 80 else (1,)) for doc_id, count in uses.items())
 
 
 def test_the_mixed_order_survives_storing_and_encoding(spark, folder):
@@ -54,11 +53,14 @@ def test_the_mixed_order_survives_storing_and_encoding(spark, folder):
     assert [row.source for row in tokens[:84]] == (["s0"] * 4 + ["s1"] * 4 + ["s2"] * 4) * 7
 
 
+def odd_rows():
+    """Three without an id, words or metadata; one row twice; and a very long one."""
+    blank = [(None, text, None, None) for text in ODD_TEXTS[:3]]
+    return blank + [(2, prose(2, 150), "en", "web")] * 2 + [(4, prose(4, 30_000), "en", "web")]
+
+
 @pytest.fixture(scope="module")
 def stage_results(spark, folder):
-    odd = [(None, text, None, None) for text in ODD_TEXTS[:3]]
-    odd += [(2, prose(2, 150))] * 2 + [(4, prose(4, 30_000))]
-
     def apply(stage, rows):
         return Workspace(spark).store(stage(spark, documents(spark, rows), folder))
 
@@ -66,14 +68,20 @@ def stage_results(spark, folder):
         {
             f"{name} {kind}": partial(apply, stage, rows)
             for name, stage in corpus_pipeline.STAGES
-            for kind, rows in (("odd", odd), ("empty", []))
+            for kind, rows in (("odd", odd_rows()), ("empty", []))
         }
     )
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_stages_take_odd_rows_and_no_rows(stage_results, name):
+def test_stages_take_odd_rows_and_no_rows(spark, stage_results, name):
     result = stage_results(f"{name} odd")
-    assert result.count() == {"quality_classifier": 3, "near_duplicates": 5}.get(name, 6)
-    assert name == "byte_bpe" or result.columns == corpus_pipeline.COLUMNS
+    kept = {"quality_classifier": [3, 4, 5], "near_duplicates": [0, 1, 2, 3, 5]}.get(name, range(6))
+    expected = [odd_rows()[number] for number in kept]
+    if name == "byte_bpe":
+        decoded = rows_of(BytePairCodec(spark).decode(result), "doc_id", "decoded")
+        assert decoded == [(doc_id, (text or "").encode()) for doc_id, text, *_ in expected]
+    else:
+        assert result.columns == corpus_pipeline.COLUMNS
+        assert rows_of(result, *result.columns[:4]) == expected
     assert stage_results(f"{name} empty").collect() == []

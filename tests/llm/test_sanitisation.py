@@ -4,10 +4,16 @@ All names, addresses and numbers in this file are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
+
+import pytest
+import regex
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, in_order, prepared_rows
+from zonecast.llm import sanitisation
 from zonecast.llm.sanitisation import Policy, sanitise
 from zonecast.llm.support import tables
 
@@ -43,6 +49,79 @@ def spans_of(row):
     return [tuple(span.values()) for span in row["spans"]]
 
 
+def by_all_pairs(texts, policy=Policy()):
+    """All spans of each text, from the score of every entity with every term."""
+    copies, terms, entities = Counter(texts), {}, {}
+    with_term, with_entity = defaultdict(set), defaultdict(set)
+    for text in copies:
+        rest, entities[text] = list(text), set()
+        for kind, start, end in plain_spans(text):
+            rest[start:end] = " " * (end - start)
+            value = text[start:end].lower()
+            entities[text].add((kind, value if kind in ("email", "ip") else re.sub(r"\D", "", value)))
+        terms[text] = list(regex.finditer(sanitisation.TERM, "".join(rest)))
+        for term in terms[text]:
+            with_term[term[0]].add(text)
+        for entity in entities[text]:
+            with_entity[entity].add(text)
+
+    def documents_of(different):
+        return sum(copies[text] for text in different)
+
+    def disclosure(entity, term):
+        both = with_entity[entity] & with_term[term]
+        doubt = max(policy.least_support - len(both), 0)
+        if doubt and term[0].islower() and not any(map(str.isnumeric, term)):
+            return 0
+        chance = documents_of(both) / (documents_of(with_term[term]) + doubt)
+        return 1 + math.log(chance) / math.log(len(texts) / documents_of(with_entity[entity]))
+
+    for text in texts:
+        spans = plain_spans(text)
+        for term in terms[text] if spans else ():
+            worst = max(disclosure(entity, term[0]) for entity in entities[text])
+            if worst >= policy.generalise_from:
+                spans.append(("identifier" if worst >= policy.remove_from else "hint", *term.span()))
+        yield sorted(spans, key=lambda span: span[1])
+
+
+def directory(people):
+    return " ".join(f"Person{n} p{n}@example.org" for n in people)
+
+
+@pytest.mark.parametrize("few", [2, 1000])
+def test_added_spans_are_those_of_scoring_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(sanitisation, "FEW_ENTITIES", few)
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdeF", k=3)) for _ in range(150)]
+
+    def page(people):
+        return " ".join([directory(people), *draw.sample(words, 4)])
+
+    texts = [page(range(40)), page(range(40)), page(range(25, 60)), page(range(0, 60, 7))]
+    texts += [page(draw.sample(range(70), draw.choice((0, 1, 1, 2, 3)))) for _ in range(90)]
+    texts += [*draw.sample(texts, 20), *["plain"] * 300]
+    found = in_order(sanitise(documents(spark, enumerate(texts))))
+    assert list(map(spans_of, found)) == list(by_all_pairs(texts))
+    assert {"[NAME]", "[NUMBER]", "[TERM]"} <= {w for row in found for w in row["sanitised"].split()}
+
+
+@pytest.mark.parametrize("size", [300, 3000])
+def test_directories_of_people_with_pages_of_their_own_take_linear_work(spark, monkeypatch, size):
+    stored, score = [], sanitisation._risky_terms
+
+    def counting(meetings, *arguments):
+        stored.append(meetings.count())
+        return score(meetings, *arguments)
+
+    monkeypatch.setattr(sanitisation, "_risky_terms", counting)
+    people = range(size)
+    texts = [directory(people), directory(people[::-1]), *(directory([n]) for n in people)]
+    found = in_order(sanitise(documents(spark, enumerate(texts))))
+    assert [row["sanitised"].split() for row in found[:3]] == [["[EMAIL]"] * size] * 2 + [["[EMAIL]"]]
+    assert stored[0] <= 5 * size
+
+
 def test_entities_are_those_of_the_plain_patterns(spark):
     draw = random.Random(1)
     pieces = ["a", "_", "@", ".", "-", " ", "+", "(", "1", "25", "256", "😀", "b@c.d", "1.2.3.4"]
@@ -63,7 +142,7 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
     # The address is in 3 of 400 documents, so its information is ln(400 / 3) = 4.89. Quill is
     # nowhere else (disclosure 1), Marrow in one more (0.94), and "write" in 393 (0.004).
-    # A single text leaves doubt: "of" and "once" have p = 1/2 (0.86), copied words 3/4 (0.94).
+    # A single text leaves doubt: "Copied" has p = 3/4 (0.94), and lower-case words do not count.
     texts = [
         "😀 write Quill of Marrow: kim@example.org",
         "Marrow, Quill <Kim@Example.org> write" + " ." * 200 + " Quill",
@@ -77,16 +156,16 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch):
     ]
     found = in_order(sanitise(documents(spark, enumerate(texts))))
     assert [row["sanitised"] for row in found] == [
-        "😀 write  [TERM] [NAME]: [EMAIL]",
+        "😀 write  of [NAME]: [EMAIL]",
         "[NAME],  <[EMAIL]> write" + " ." * 200 + " ",
-        "\ufeff[EMAIL] [TERM]  [NAME]",
+        "\ufeff[EMAIL] once  [NAME]",
         texts[3],
-        *["[NAME] [TERM] [EMAIL]"] * 3,
+        *["[NAME] name [EMAIL]"] * 3,
         *texts[7:9],
         "[EMAIL]",
         *texts[10:],
     ]
-    terms = [("identifier", 8, 13), ("hint", 14, 16), ("hint", 17, 23)]
+    terms = [("identifier", 8, 13), ("hint", 17, 23)]
     assert spans_of(found[0]) == [*terms, ("email", 25, 40)]
 
 
@@ -119,9 +198,10 @@ def test_a_term_meets_an_entity_anywhere_in_a_document(spark):
 def test_job(job_rows, prepared):
     names = [f"n_{kind}" for kind in PATTERNS]
     found = by_id(job_rows("personal_data"), *names, "base_sha256", "spans")
-    for doc_id, text in prepared_rows(prepared):
+    ids, texts = zip(*prepared_rows(prepared))
+    for doc_id, text, expected in zip(ids, texts, by_all_pairs(texts)):
         entries = [":".join(map(str, span)) for span in plain_spans(text)]
         *counts, base, spans = found[doc_id]
         assert counts == [sum(entry.startswith(kind) for entry in entries) for kind in PATTERNS]
         assert base == hashlib.sha256(",".join(entries).encode()).hexdigest()
-        assert set(entries) <= set(spans.split(",")) and bool(entries) == bool(spans)
+        assert spans == ",".join(":".join(map(str, span)) for span in expected)

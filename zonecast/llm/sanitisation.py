@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
+from zonecast.functions.basics import holds
 from zonecast.llm.personal_data import KINDS, entity_mentions, located, rewritten
 from zonecast.llm.support.expressions import (
     digest,
@@ -26,9 +27,14 @@ from zonecast.llm.support.expressions import (
     with_fields,
 )
 from zonecast.llm.support.tables import Workspace, broadcast_if_small, look_up
-from zonecast.operators.joins import skew_join
+from zonecast.operators.joins import MATCHED, skew_join
+from zonecast.session import shuffle_partitions
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
+# A term that could be a name or a number: it has a digit, or does not start in lower case.
+NAME_OR_NUMBER = r"^\P{Ll}|\p{N}"
+# Up to so many entities of a text are simply paired with all its terms.
+FEW_ENTITIES = 16
 
 
 @dataclass(frozen=True)
@@ -38,8 +44,8 @@ class Policy:
     From `generalise_from` on it is replaced by its class, and from `remove_from` on it is
     removed. One meeting may be chance, so if a term and an entity share fewer than
     `least_support` different texts, each missing one counts as a document that has the term
-    without the entity. A word that occurs once then has p(e | t) = 1/2, which generalises it in
-    a corpus of 102 documents or more.
+    without the entity, and the term must have the shape of a name or a number. A name that occurs
+    once then has p(e | t) = 1/2, which generalises it in a corpus of 102 documents or more.
     """
 
     generalise_from: float = 0.85
@@ -67,7 +73,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     terms = space.store(_terms(texts))
     frequencies = space.store(_frequencies(terms, texts, docs))
     total = docs.count()
-    meetings = space.store(_meetings(entities, terms, frequencies, total, policy))
+    meetings = _meetings(entities, terms, frequencies, total, policy, space)
     risky = space.store(_risky_terms(meetings, total, policy))
     space.release(entities, terms, frequencies, meetings)
 
@@ -110,7 +116,7 @@ def _entities(texts: DataFrame) -> DataFrame:
     """
     listed = F.explode(F.array_distinct("mentions.entity")).alias("entity")
     held = texts.select("digest", "copies", listed)
-    places = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
+    places = _identity_of_texts(F.lit(True))
     distinct = (
         held.groupBy("entity")
         .agg(F.sum("copies").alias("with_entity"), places.alias("places"))
@@ -120,6 +126,12 @@ def _entities(texts: DataFrame) -> DataFrame:
     return skew_join(held.drop("copies"), distinct.drop("places"), "entity")
 
 
+def _identity_of_texts(counted: Column) -> Column:
+    """An aggregate of 128 bits that is equal for groups in which the same texts are `counted`."""
+    hashes = (F.when(counted, F.xxhash64(F.lit(seed), "digest")) for seed in range(2))
+    return F.struct(*(F.bit_xor(value).alias(f"h{n}") for n, value in enumerate(hashes)))
+
+
 def _outside_entities() -> Column:
     """The text with blanks in place of its entities."""
     return rewritten(
@@ -156,24 +168,80 @@ def _disclosure(with_both: Column, with_term: Column, total: int) -> Column:
 
 
 def _meetings(
-    entities: DataFrame, terms: DataFrame, frequencies: DataFrame, total: int, policy: Policy
+    entities: DataFrame,
+    terms: DataFrame,
+    frequencies: DataFrame,
+    total: int,
+    policy: Policy,
+    space: Workspace,
 ) -> DataFrame:
-    """The pairs of an entity and a term in each text.
+    """The pairs of an entity and a term in each text that can decide a term's fate there, stored.
 
     A term is left out if it is too common to disclose the entity even by being in all its texts.
+    An entity that is `spared` a listing is only looked up there with the terms it met elsewhere.
     """
     at_most = _disclosure(F.col("with_entity"), F.col("with_term"), total)
-    pairs = skew_join(skew_join(terms, frequencies, "term"), entities, "digest")
-    return pairs.where(at_most >= policy.generalise_from)
+    mentions = space.store(_mentions(entities, terms))
+    paired, spared = (mentions.where(test).drop("spared") for test in ("NOT spared", "spared"))
+    terms = skew_join(terms, frequencies, "term")
+    met = space.store(_all_pairs(paired, terms).where(at_most >= policy.generalise_from))
+    if spared.isEmpty():
+        space.release(mentions)
+        return met
+    sought = skew_join(met.select("entity", "term"), spared, "entity").distinct()
+    complete = space.store(met.unionByName(skew_join(sought, terms, ["digest", "term"])))
+    space.release(mentions, met)
+    return complete
+
+
+def _mentions(entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """The entities of each text, and whether they are `spared` being paired with all its terms.
+
+    A listing is a text with many entities, such as a directory. Entities in the same listings meet
+    any term equally often there, and the rarest of them then scores highest. So the others matter
+    only for terms that they also meet elsewhere, and are spared if looking those up is cheaper.
+    """
+    sizes = [rows.groupBy("digest").count() for rows in (entities, terms)]
+    sizes = sizes[0].join(sizes[1], "digest").toDF("digest", "n_entities", "n_terms")
+    held, listing = skew_join(entities, sizes, "digest"), F.col("n_entities") > FEW_ENTITIES
+    elsewhere = F.sum(F.when(listing, 0.0).otherwise(F.col("n_terms")))
+    listed = held.groupBy("entity", "with_entity").agg(
+        _identity_of_texts(listing).alias("listings"),
+        F.sum(F.when(listing, F.col("n_terms"))).alias("pairs"),
+        (elsewhere * F.count_if(listing)).alias("seeks"),
+    )
+    listed = listed.where(F.col("pairs").isNotNull())
+    rarest = F.min(F.struct("with_entity", "entity"))["entity"].alias("rarest")
+    listed = skew_join(listed, listed.groupBy("listings").agg(rarest), "listings")
+    spared = listed.where("entity != rarest AND seeks < pairs").select("entity")
+    marked = skew_join(held, spared, "entity", "marked")
+    return marked.select(*entities.columns, holds(listing & F.col(MATCHED)).alias("spared"))
+
+
+def _all_pairs(entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each entity with each term of its text. A text with many is dealt out over many tasks."""
+    slices = entities.groupBy("digest").agg(F.ceil(F.count("*") / FEW_ENTITIES).alias("slices"))
+    slices = slices.where(F.col("slices") > 1)
+    if slices.isEmpty():
+        return skew_join(terms, entities, "digest")
+    count, tasks = F.coalesce("slices", F.lit(1)), shuffle_partitions(terms.sparkSession)
+
+    def sliced(rows: DataFrame, number: Column) -> DataFrame:
+        rows = skew_join(rows, slices, "digest", "left").withColumn("slice", number)
+        return rows.drop("slices").repartition(tasks, "digest", "slice")
+
+    own, every = F.pmod(F.xxhash64("entity"), count), F.explode(F.sequence(F.lit(0), count - 1))
+    return sliced(terms, every).join(sliced(entities, own), ["digest", "slice"]).drop("slice")
 
 
 def _risky_terms(meetings: DataFrame, total: int, policy: Policy) -> DataFrame:
     """The terms to hide in each text, with the most that they disclose of one of its entities."""
     doubt = F.greatest(policy.least_support - F.count("*"), F.lit(0))
     disclosure = _disclosure(F.sum("copies"), F.col("with_term") + doubt, total)
+    is_credible = (doubt == 0) | F.col("term").rlike(NAME_OR_NUMBER)
     scores = (
         meetings.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(disclosure.alias("disclosure"))
+        .agg(F.when(is_credible, disclosure).alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalise_from)
         .select("entity", "term", "disclosure")
     )
