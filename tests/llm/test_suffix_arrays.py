@@ -5,8 +5,9 @@ import random
 import re
 from collections import Counter
 
+from tests.event_log import recorded
 from tests.llm.corpus import by_id, documents, in_order, prepared_rows, repetitive_rows
-from zonecast.llm import suffix_arrays
+from zonecast.llm import jobs, suffix_arrays
 from zonecast.llm.suffix_arrays import SuffixIndex, remove_repeated_strings
 from zonecast.llm.support import tables
 
@@ -59,6 +60,12 @@ def test_levels_merge_like_a_binary_counter_and_results_follow_each_batch(spark)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_the_texts_are_read_three_times_for_any_number_of_batches(spark, prepared, tmp_path):
+    with recorded(spark, tmp_path / "log") as log:
+        remove_repeated_strings(jobs.read_table(spark, prepared), batches=5).collect()
+    assert len(log.scans("text#")) == 3
+
+
 def test_job(job_rows, prepared):
     ids, texts = zip(*prepared_rows(prepared))
     expected = {

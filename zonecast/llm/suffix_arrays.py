@@ -55,12 +55,12 @@ class Level(NamedTuple):
 
 
 def remove_repeated_strings(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
-    """Index a whole table in so many batches, and `SuffixIndex.remove_repeats` from it."""
-    if batches < 1:
-        raise SettingsError("batches must be positive")
+    """Index a whole table in so many batches, and `SuffixIndex.remove_repeats` from it.
+
+    The texts are read three times: to choose suffixes, to compare around matches, and to cut.
+    """
     index = SuffixIndex(docs.sparkSession, min_length)
-    for batch in range(batches):
-        index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
+    index.add(docs, batches)
     cleaned = index.remove_repeats(docs)
     index.clear()
     return cleaned
@@ -79,10 +79,21 @@ class SuffixIndex:
         self._texts: list[DataFrame] = []
         self._matches: list[DataFrame] = []
 
-    def add(self, docs: DataFrame) -> None:
-        """Index a batch, and record its matches within itself and with all earlier batches."""
+    def add(self, docs: DataFrame, batches: int = 1) -> None:
+        """Index documents as so many batches, from one reading of their texts."""
+        if batches < 1:
+            raise SettingsError("batches must be positive")
         texts = docs.select("text").where(F.octet_length("text") >= self.min_length)
-        chosen = self._space.store(_chosen_suffixes(texts, self.min_length))
+        batch = F.pmod(F.hash("place.digest"), F.lit(batches))
+        chosen = _chosen_suffixes(texts, self.min_length).withColumn("batch", batch)
+        chosen = self._space.store(chosen, "batch")
+        for number in range(batches):
+            self._add_batch(chosen.where(F.col("batch") == number))
+        self._texts.append(texts)
+        self._space.release(chosen)
+
+    def _add_batch(self, chosen: DataFrame) -> None:
+        """Index suffixes, and record their matches among themselves and with earlier batches."""
         summary = F.sum("count").alias("count"), F.min("place").alias("place")
         distinct = chosen.groupBy("suffix").agg(*summary)
         array = self._sorted(distinct.repartition(self._buckets, "suffix"))
@@ -94,8 +105,7 @@ class SuffixIndex:
         keys = broadcast_if_small(known.select("key"), 16)
         fresh = skew_join(_places(chosen), keys, "key", "left_semi")
         self._matches.append(self._space.store(fresh.unionByName(known)))
-        self._texts.append(texts)
-        self._space.release(chosen, shared)
+        self._space.release(shared)
 
         size, merging = 1, [array]
         while self.levels and self.levels[-1].batches == size:

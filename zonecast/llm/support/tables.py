@@ -29,11 +29,11 @@ class Workspace:
         self.spark = spark
         self._folders: dict[DataFrame, str] = {}
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once and return what is stored."""
+    def store(self, rows: DataFrame, *apart_by: str) -> DataFrame:
+        """Compute `rows` once and return what is stored. Filters on `apart_by` skip whole files."""
         folder = fresh_folder(self.spark, "scratch")
         with with_defaults(self.spark, _DROP_SHUFFLES):
-            _writer(rows).save(folder)
+            _writer(rows).save(folder, partitionBy=list(apart_by) or None)
         return self._own(self.spark.read.schema(rows.schema).parquet(folder), folder)
 
     def store_sorted(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
