@@ -2,6 +2,8 @@
 
 Every stage is a function of `(spark, docs, sf_dir)`. Its result is written as Parquet and read
 again by the next, so a lost executor costs no more than the stage that is running.
+
+All stages read texts whole, drop columns other than `COLUMNS`, and give no rows for no rows.
 """
 
 import argparse
@@ -15,7 +17,7 @@ from zonecast.llm.byte_bpe import BytePairCodec
 from zonecast.llm.co_training import co_train
 from zonecast.llm.jaccard_join import drop_near_duplicates
 from zonecast.llm.jobs import read_table
-from zonecast.llm.mixing import mix_by_temperature
+from zonecast.llm.mixing import mix_sources
 from zonecast.llm.sanitisation import sanitise
 from zonecast.llm.support.tables import Workspace
 
@@ -25,7 +27,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier co-trained on `labels` rejects, which includes texts without words.
 
-    Repeated rows are judged alike, and null metadata counts as empty.
+    Repeated rows are judged alike, and null metadata counts as empty. A long text is judged whole,
+    further columns are dropped, and no rows give no rows.
     """
     classifier = co_train(docs, read_table(spark, sf_dir, "labels"))
     return classifier.score(docs.select(COLUMNS)).where("kept").select(COLUMNS)
@@ -34,7 +37,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents connected by 80% of their five-word shingles, keep that with the least id.
 
-    One of several repeated rows stays, null ids come last, and texts without words all stay.
+    One of several repeated rows stays, null ids come last, and texts without words all stay. Long
+    texts are compared whole, further columns are dropped, and no rows give no rows.
     """
     return drop_near_duplicates(docs.select(COLUMNS))
 
@@ -42,7 +46,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask protected entities and the terms that disclose them, and update `n_chars`.
 
-    No row is dropped, and one without entities, null text included, is unchanged.
+    No row is dropped, and one without entities, null text included, is unchanged. Repeated rows
+    are masked alike, long texts to their end. Further columns are dropped; no rows give no rows.
     """
     length = F.length("sanitised").cast(docs.schema["n_chars"].dataType)
     n_chars = F.when(F.size("spans") > 0, length).otherwise(F.col("n_chars"))
@@ -51,19 +56,21 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut dominant sources down to their weight, and sort the documents into the mixed order.
+    """Mix the sources at weights that follow the root of their size, and sort into that order.
 
-    Weights follow the square root of a source's size. Null sources form one source, and repeated
-    rows count as separate documents.
+    The mixture has as many blocks as the corpus, so large sources are cut short and small ones
+    repeated. Null sources form one source, and repeated rows count as separate documents. Texts
+    stay as they are, null or long. Further columns are dropped, and no rows give no rows.
     """
-    mixture = mix_by_temperature(docs.select(COLUMNS), temperature=2).where("selected")
-    return mixture.orderBy("slot", "block_offset").select(COLUMNS)
+    mixture = mix_sources(docs.select(COLUMNS), temperature=2, when_exhausted="repeat")
+    return mixture.where("selected").orderBy("slot", "block_offset").select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, none if it is null.
 
-    Sorting by `shard` and `position` gives the mixed order, in which `docs` was stored.
+    Sorting by `shard` and `position` gives the mixed order, in which `docs` was stored. Every row,
+    repeated or without an id, gets all its tokens. Further columns go; no rows give no rows.
     """
     placed = docs.select(*COLUMNS, *_stored_order(docs))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
