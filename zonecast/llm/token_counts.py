@@ -31,7 +31,6 @@ from zonecast.sources.files import child, exists, read_text
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_SAMPLING_TASKS = 8
 _CACHE_ENTRIES = 1 << 18
 _LONGEST_CACHED = 128
 _COUNTS = ("n_tokens", "n_pre_tokens", "n_table_hits")
@@ -68,22 +67,24 @@ class TokenCounter:
         return with_fields(docs, column_function(self._spark, work, kind)(or_empty("text")))
 
     def frequent_table(
-        self, docs: DataFrame, table_bytes: int = 8 << 20, sample_bytes: int = 32 << 20
+        self,
+        docs: DataFrame,
+        table_bytes: int = 8 << 20,
+        sample_rows: int = 20_000,
+        sample_bytes: int = 32 << 20,
     ) -> LengthTable:
         """The lengths of the commonest pre-tokens; it can serve for other documents too.
 
-        Pre-tokens are ranked on `sample_bytes` of text, which a few tasks take from different
-        parts of the table. That bounds what reaches the driver, and affects only the speed.
+        Pre-tokens are ranked on the first `sample_rows` or `sample_bytes`, whichever is less. That
+        bounds what is read twice and what reaches the driver, and affects only the speed.
         """
         if not SLOT_BYTES <= table_bytes <= MAX_BROADCAST_BYTES:
             raise SettingsError(f"table_bytes must be from {SLOT_BYTES} to {MAX_BROADCAST_BYTES}")
-        texts = docs.select(or_empty("text").alias("text")).coalesce(_SAMPLING_TASKS)
-        tally = functools.partial(_tally, quota=sample_bytes // _SAMPLING_TASKS)
-        seen = map_partitions(texts, tally, "piece binary, uses long").toArrow()
-        ranked = seen.group_by("piece").aggregate([("uses", "sum")])
-        ranked = ranked.sort_by([("uses_sum", "descending"), ("piece", "ascending")])
-        slots = min(table_bytes // SLOT_BYTES, 4 * len(ranked) + 1)
-        pieces = ranked["piece"][: slots // 2].combine_chunks()
+        slots = table_bytes // SLOT_BYTES
+        sample = docs.select(or_empty("text").alias("text")).coalesce(1).limit(sample_rows)
+        rank = functools.partial(_commonest, quota=sample_bytes, count=slots // 2)
+        pieces = map_partitions(sample, rank, "piece binary").toArrow()["piece"].combine_chunks()
+        slots = min(slots, 4 * len(pieces) + 1)
         return LengthTable.of(pieces, _Encoder(self._definition.value).lengths(pieces), slots)
 
 
@@ -135,8 +136,8 @@ def _count(texts: pa.Array, table: LengthTable, encoder: _Encoder) -> np.ndarray
     return np.stack([np.diff(bounds_of(lengths)[bounds]) + specials, np.diff(bounds), hits])
 
 
-def _tally(batches: Iterator[pa.RecordBatch], quota: int) -> Iterator[list]:
-    """The short pre-tokens in a task's first `quota` bytes, and their uses. It reads no further."""
+def _commonest(batches: Iterator[pa.RecordBatch], quota: int, count: int) -> Iterator[list]:
+    """So many of the short pre-tokens in the first `quota` bytes, most frequent first."""
     taken = []
     for texts in (batch["text"][rows] for batch in batches for rows in text_blocks(batch["text"])):
         pieces = pre_tokens(texts)
@@ -144,7 +145,8 @@ def _tally(batches: Iterator[pa.RecordBatch], quota: int) -> Iterator[list]:
         taken.append(pieces.filter((bounds[1:] <= quota) & (np.diff(bounds) <= LONGEST_KEY)))
         if (quota := quota - bounds[-1]) <= 0:
             break
-    yield pa.chunked_array(taken, pa.large_binary()).value_counts().flatten()
+    distinct, uses = pa.chunked_array(taken, pa.large_binary()).value_counts().flatten()
+    yield [distinct.take(pc.array_sort_indices(uses, order="descending")[:count])]
 
 
 def _bytes(pieces: pa.Array) -> list[bytes]:
