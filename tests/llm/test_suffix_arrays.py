@@ -32,8 +32,9 @@ def outcome(result):
     ]
 
 
-def test_odd_rows_with_crowded_suffixes_and_no_broadcast(spark, monkeypatch):
+def test_odd_rows_in_small_pieces_with_crowded_suffixes_and_no_broadcast(spark, monkeypatch):
     monkeypatch.setattr(suffix_arrays, "SLICE_PLACES", 4)
+    monkeypatch.setattr(suffix_arrays, "PIECE_BYTES", 1000)
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
     rows = repetitive_rows()
     result = remove_repeated_strings(documents(spark, rows), batches=3)

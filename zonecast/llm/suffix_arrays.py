@@ -35,13 +35,15 @@ from zonecast.llm.support.expressions import (
     span,
 )
 from zonecast.llm.support.tables import Workspace, broadcast_if_small, fetch_texts, look_up
-from zonecast.llm.support.tasks import map_partitions, map_texts, run_starts, whole_groups
+from zonecast.llm.support.tasks import map_partitions, run_starts, text_blocks, whole_groups
 from zonecast.operators.joins import skew_join
 from zonecast.operators.relational import union_parts
 from zonecast.session import shuffle_partitions
 
 # The places of a suffix are compared in slices of about this many.
 SLICE_PLACES = 256
+# Suffixes are chosen for so many bytes at a time.
+PIECE_BYTES = 1 << 19
 
 
 class Level(NamedTuple):
@@ -181,18 +183,28 @@ def _merged(one: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def _chosen_suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """Each chosen `suffix`, and as its `place` the run of strings that chose it."""
-    depth = -(-length // 4)
+    """Each chosen `suffix`, and as its `place` the run of strings that chose it.
 
-    def choose(block: pa.RecordBatch) -> list:
-        data, bounds = flat_bytes(block["text"])
-        runs = minimizer_runs(data, bounds, length, depth)
-        heads = np.lib.stride_tricks.sliding_window_view(data, depth)[runs.anchor]
-        runs, heads = runs.folded(heads.view(f"V{depth}").ravel())
-        place = block["digest"].take(runs.row), runs.first - bounds[runs.row], runs.windows
-        return [heads.tolist(), runs.occurrences, *place]
+    A long text is worked through in pieces that overlap so that every string lies in just one.
+    """
+    depth, step = -(-length // 4), max(PIECE_BYTES, length)
 
-    chosen = map_texts(
+    def in_pieces(block: pa.RecordBatch) -> Iterator[list]:
+        data, bounds = flat_bytes(block["text"])
+        for start in range(0, len(data) - length + 1, step):
+            piece, edges = data[start : start + step + length - 1], bounds - start
+            runs = minimizer_runs(piece, edges.clip(0, len(piece)), length, depth)
+            heads = np.lib.stride_tricks.sliding_window_view(piece, depth)[runs.anchor]
+            runs, heads = runs.folded(heads.view(f"V{depth}").ravel())
+            place = block["digest"].take(runs.row), runs.first - edges[runs.row], runs.windows
+            yield [heads.tolist(), runs.occurrences, *place]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for rows in text_blocks(batch["text"]):
+                yield from in_pieces(batch[rows])
+
+    chosen = map_partitions(
         texts.select(digest("text").alias("digest"), "text"),
         choose,
         "suffix binary, count long, digest binary, first int, strings int",
