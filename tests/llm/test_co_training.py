@@ -1,12 +1,15 @@
 """The co-trained quality classifier, judged on documents whose labels it has not seen."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, in_order, prose
 from tests.support import data_folder
 from zonecast.llm import jobs
 from zonecast.llm.co_training import CoTraining, co_train
+from zonecast.llm.quality_views import CONTENT_SIZE, views
 
 
 def labels_table(spark, rows):
@@ -18,6 +21,59 @@ def shouting(seed):
     return prose(seed, 80).upper().replace(" ", "!! ")
 
 
+def plain_scores(features, labels, plan):
+    """Co-training on one machine, document by document. Unlabelled documents have NaN."""
+    known = ~np.isnan(labels)
+    targets, good = labels[known], labels[known].sum()
+    smoothed = np.where(targets, (good + 1) / (good + 2), 1 / (len(targets) - good + 2))
+
+    def with_one(values):
+        return np.column_stack([values, np.ones(len(values))])
+
+    def chance(log_odds):
+        return 1 / (1 + np.exp(-log_odds))
+
+    def fit(design, wanted, curvature=0, pull=0):
+        weights, penalty = np.zeros(design.shape[1]), 0.03 * np.eye(design.shape[1]) + curvature
+        for _ in range(60):
+            p = chance(design @ weights)
+            slope = design.T @ (p - wanted) + penalty @ weights - pull
+            weights -= np.linalg.solve(design.T * (p - p * p) @ design + penalty, slope) / 2
+        return weights
+
+    def train(design, pseudo_labels):
+        share = min(1, plan.pseudo_weight * len(targets) / max(len(pseudo_labels), 1))
+        curvature = sum(np.outer(x, x) * np.tanh(m / 2) / (2 * m) for x, m, _ in pseudo_labels)
+        lesson = share * curvature, share * sum(x * sign / 2 for x, _, sign in pseudo_labels)
+        own, folds = design[known], np.arange(len(targets)) % 3
+        without = [fit(own[folds != fold], targets[folds != fold], *lesson) for fold in range(3)]
+        held_out = with_one([x @ without[fold] for x, fold in zip(own, folds)])
+        margins, line = design @ fit(own, targets, *lesson), fit(held_out, smoothed)
+        return margins, with_one(margins) @ line, held_out @ line
+
+    def taught(design, student, teacher):
+        sure = np.flatnonzero(~known & (chance(abs(teacher[1])) >= plan.confidence))
+        return train(design, [(design[n], student[0][n], np.sign(teacher[1][n])) for n in sure])
+
+    designs = with_one(features[:, :CONTENT_SIZE]), with_one(features[:, CONTENT_SIZE:])
+    fits = [train(design, []) for design in designs]
+    for _ in range(plan.rounds):
+        fits = list(map(taught, designs, fits, fits[::-1]))
+    _, odds, held_out = (with_one(np.column_stack(both)) for both in zip(*fits))
+    return chance(odds @ fit(held_out, smoothed)), chance(odds[:, 0])
+
+
+def test_scores_are_those_of_co_training_on_one_machine(spark):
+    folder, plan = data_folder("sf0.01"), CoTraining(rounds=2)
+    docs, labels = jobs.read_table(spark, folder), jobs.read_table(spark, folder, "labels")
+    scored = co_train(docs.repartition(5), labels, plan).score(docs).join(labels, "doc_id", "left")
+    table = scored.orderBy(F.xxhash64("doc_id", "text")).toArrow()
+    features = views(*(table[n].combine_chunks() for n in ("text", "source", "lang", "n_chars")))
+    expected = plain_scores(features, table["quality"].to_numpy(), plan)
+    found = [table["quality_score"], table["content_score"]]
+    np.testing.assert_allclose(found, expected, atol=0.01)
+
+
 def test_held_out_accuracy(spark):
     folder = data_folder("sf0.01")
     docs, labels = jobs.read_table(spark, folder), jobs.read_table(spark, folder, "labels")

@@ -65,7 +65,8 @@ def test_prose_outweighs_misleading_markup(case, headline):
 @pytest.mark.parametrize("wrapper", ["article", "div"])
 @pytest.mark.parametrize("name", ["related-work", "social-history"])
 def test_a_word_in_a_name_costs_the_article_no_section(wrapper, name):
-    page = f"<{wrapper}>{STORY}<section id='{name}'><h2>Before</h2><p>It sank.</section></{wrapper}>"
+    section = f"<section id='{name}'><h2>Before</h2><p>It sank.</section>"
+    page = f"<{wrapper}>{STORY}{section}</{wrapper}>"
     assert main_text(page) == f"Ferry late\n{FIRST}\n{SECOND}\nBefore\nIt sank."
 
 

@@ -3,15 +3,16 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, in_order, prepared_rows, prose
-from zonecast.llm import quantile_sketch
-from zonecast.llm.quality_rules import apply_quality_rules
+from tests.support import data_folder
+from zonecast.llm import jobs, quantile_sketch
+from zonecast.llm.quality_rules import RULES, apply_quality_rules
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -33,6 +34,38 @@ def plain_counts(text):
     )
 
 
+def plain_verdicts(docs, least_group):
+    """Whether each document is kept, by the exact quartiles of its group."""
+
+    def groups(doc):
+        return (doc["lang"] or "", doc["source"] or ""), (doc["lang"] or "",), ()
+
+    def within(doc, rule):
+        peers = next(members[g] for g in groups(doc) if len(members[g]) >= least_group or not g)
+        values = sorted(peer[rule.count] / peer[rule.per] for peer in peers)
+        lower, upper = (values[math.ceil(share * len(values)) - 1] for share in (0.25, 0.75))
+        margin = rule.reach * max(upper - lower, rule.least_spread)
+        low = (lower - margin) * doc[rule.per] if rule.two_sided else 0
+        high = (upper + margin) * doc[rule.per]
+        return low - rule.allowance <= doc[rule.count] <= high + rule.allowance
+
+    members = defaultdict(list)
+    for doc in docs:
+        doc.update(zip(COUNTS, plain_counts(doc["text"])))
+        doc["n_capitals"] = sum(map(str.isupper, doc["text"]))
+        doc["n_lines"] = sum(bool(line.split()) for line in doc["text"].encode().split(b"\n"))
+        for group in () if doc["base_failed"] else groups(doc):
+            members[group].append(doc)
+    return {d["doc_id"]: (not d["base_failed"] and all(within(d, r) for r in RULES),) for d in docs}
+
+
+def test_verdicts_are_those_of_exact_quartiles(spark):
+    docs = jobs.read_table(spark, data_folder("sf0.01"))
+    found = apply_quality_rules(docs, least_group=20, keep_text=False).collect()
+    assert by_id(found, "kept") == plain_verdicts(docs.toArrow().to_pylist(), 20)
+    assert any(row.failed_rules and not row.base_failed for row in found)
+
+
 def test_counts_of_odd_rows(spark):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, prose(1, 50_000) + " " + prose(1, 500)]

@@ -58,7 +58,8 @@ def by_all_pairs(texts, policy=Policy()):
         for kind, start, end in plain_spans(text):
             rest[start:end] = " " * (end - start)
             value = text[start:end].lower()
-            entities[text].add((kind, value if kind in ("email", "ip") else re.sub(r"\D", "", value)))
+            key = value if kind in ("email", "ip") else re.sub(r"\D", "", value)
+            entities[text].add((kind, key))
         terms[text] = list(regex.finditer(sanitisation.TERM, "".join(rest)))
         for term in terms[text]:
             with_term[term[0]].add(text)
@@ -81,7 +82,8 @@ def by_all_pairs(texts, policy=Policy()):
         for term in terms[text] if spans else ():
             worst = max(disclosure(entity, term[0]) for entity in entities[text])
             if worst >= policy.generalise_from:
-                spans.append(("identifier" if worst >= policy.remove_from else "hint", *term.span()))
+                kind = "identifier" if worst >= policy.remove_from else "hint"
+                spans.append((kind, *term.span()))
         yield sorted(spans, key=lambda span: span[1])
 
 
@@ -103,7 +105,8 @@ def test_added_spans_are_those_of_scoring_all_pairs(spark, monkeypatch, few):
     texts += [*draw.sample(texts, 20), *["plain"] * 300]
     found = in_order(sanitise(documents(spark, enumerate(texts))))
     assert list(map(spans_of, found)) == list(by_all_pairs(texts))
-    assert {"[NAME]", "[NUMBER]", "[TERM]"} <= {w for row in found for w in row["sanitised"].split()}
+    shown = {word for row in found for word in row["sanitised"].split()}
+    assert {"[NAME]", "[NUMBER]", "[TERM]"} <= shown
 
 
 @pytest.mark.parametrize("size", [300, 3000])
@@ -118,7 +121,7 @@ def test_directories_of_people_with_pages_of_their_own_take_linear_work(spark, m
     people = range(size)
     texts = [directory(people), directory(people[::-1]), *(directory([n]) for n in people)]
     found = in_order(sanitise(documents(spark, enumerate(texts))))
-    assert [row["sanitised"].split() for row in found[:3]] == [["[EMAIL]"] * size] * 2 + [["[EMAIL]"]]
+    assert all(row["sanitised"].split() == ["[EMAIL]"] * row["text"].count("@") for row in found)
     assert stored[0] <= 5 * size
 
 

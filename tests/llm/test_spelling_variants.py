@@ -83,7 +83,7 @@ def test_the_generated_neighbourhood_is_the_full_one():
 
     assert len(spelt) == len(words)
     assert {pair for pair in found if len(pair[0]) < 5} == {
-        (word, other) for word in words for other in words if len(word) < 5 and one_edit(word, other)
+        pair for pair in itertools.product(words, words) if len(pair[0]) < 5 and one_edit(*pair)
     }
 
 

@@ -18,7 +18,7 @@ from zonecast.llm.length_table import LengthTable
 from zonecast.llm.pre_tokens import pre_tokens
 from zonecast.llm.token_counts import DEFAULT_TOKENIZER_FILE, TokenCounter
 
-FRAGMENTS = [*"'''   \n\t\r\x00\x1c\x85\xa0 　᠎​́.-<1½٣stdmSé中😀"]
+FRAGMENTS = [*"'''   \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u180e\u200b\u0301.-<1½٣stdmSé中😀"]
 FRAGMENTS += ["re", "ve", "ll", "'s", "<|endoftext|>", "<|endoftext"]
 
 
@@ -112,7 +112,7 @@ def test_other_tokenizers_and_oversized_tables_are_refused(spark, counter):
 def test_the_job_counts_every_document_without_a_shuffle(spark, prepared, tokenizer, tmp_path):
     with recorded(spark, tmp_path / "log") as log:
         rows = jobs.token_counts(spark, prepared).collect()
-    counts = {i: (text or "", library_count(tokenizer, text)) for i, text in prepared_rows(prepared)}
+    counts = {i: (text, library_count(tokenizer, text)) for i, text in prepared_rows(prepared)}
 
     assert by_id(rows, "n_bytes", "n_tokens", "over_limit") == {
         doc_id: (len(text.encode()), count, count > 512) for doc_id, (text, count) in counts.items()

@@ -57,7 +57,9 @@ def attributes_of(source: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
 
 
-def marks_of(tag: str, attributes: dict[str, str], in_code: bool) -> tuple[Doubt | None, Claim | None]:
+def marks_of(
+    tag: str, attributes: dict[str, str], in_code: bool
+) -> tuple[Doubt | None, Claim | None]:
     """An element's strongest doubt and its claim. In code, names only choose colours."""
     role = attributes.get("role", "").lower()
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()

@@ -42,8 +42,8 @@ def similarity_classes(
     """Add `n_shingles` and `component_id`, the least `doc_id` that links lead to, own included.
 
     A text without words is linked with nothing. Null ids are ignored in a class that has others.
-    With `count_links`, `n_links` is the number of other rows that are similar. The work for a family
-    of near copies is linear in its size, times the number of groups of borderline members.
+    With `count_links`, `n_links` is the number of other rows that are similar. The work for a
+    family of near copies is linear in its size, times the number of groups of borderline members.
     """
     join = SelfJoin(docs, similarity)
     found = join.classes().select("digest", "key", "size", F.col("leader.doc_id").alias("leader"))
@@ -97,7 +97,7 @@ class SelfJoin:
         self._build_matrix(members)
 
     def classes(self) -> DataFrame:
-        """Per `digest` of a text with words: its set's `key` and `size`, and its class's `leader`."""
+        """Per `digest` of a text with words: its set's `key` and `size`, and its `leader`."""
         sets = _relabel(self._sets.select("set", "key", "size", "first"), "set", self._roots)
         leaders = sets.groupBy("set").agg(F.min("first").alias("leader"))
         classes = skew_join(sets, leaders, "set").select("key", "size", "leader")

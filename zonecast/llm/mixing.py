@@ -130,6 +130,5 @@ def _filled(turns: DataFrame, when_exhausted: str) -> DataFrame:
         (end,) = turns.where(exhausted).agg(F.min("slot")).first()
         turns = turns if end is None else turns.where(F.col("slot") < end)
     turns = turns.where(F.col("blocks") > 0 if when_exhausted == "repeat" else ~exhausted)
-    return turns.selectExpr(
-        "source", "turn % blocks AS block", "turn DIV blocks AS epoch", "release", "deadline", "slot"
-    )
+    place = "turn % blocks AS block", "turn DIV blocks AS epoch"
+    return turns.selectExpr("source", *place, "release", "deadline", "slot")

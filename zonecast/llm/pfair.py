@@ -51,7 +51,7 @@ class Schedule:
         self.frames = -(-self._slots // self._length)
 
     def table(self, space: Workspace) -> DataFrame:
-        """Per `slot`: the `weight` and `rank` of its source, its `turn`, `release` and `deadline`."""
+        """Per `slot`: its source's `weight` and `rank`, its `turn`, `release` and `deadline`."""
 
         def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for frame in (frame for batch in batches for frame in batch["id"].to_pylist()):
@@ -69,7 +69,8 @@ class Schedule:
         least = np.array([low for _, low in sorted(surveyed.select("frame", "least").collect())])
         reached = F.explode(F.sequence(F.col("frame") + 1, "last")).alias("id")
         carried = surveyed.select("frame", F.inline("open")).select(reached, "tier", "low")
-        lows = carried.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("tier", "low"))))
+        by_tier = F.map_from_entries(F.collect_list(F.struct("tier", "low")))
+        lows = carried.groupBy("id").agg(by_tier)
         starts = frames.join(lows, "id", "left").repartition(max(self.frames, 1), "id")
         return map_partitions(starts, walk, _TURN)
 
@@ -126,8 +127,8 @@ class Schedule:
                 counts[last], chosen = counts[last] + more, chosen + more
                 if counts[last] == self._sizes[last]:
                     heapq.heappop(latest)
-        turns = ((tier, released[tier] - 1, self._sizes[tier] - n + 1) for tier, n in counts.items())
-        return sorted((self._deadline(*turn[:2]), *turn) for turn in turns if counts[turn[0]])
+        turns = ((t, released[t] - 1, self._sizes[t] - n + 1) for t, n in counts.items() if n)
+        return sorted((self._deadline(tier, turn), tier, turn, rank) for tier, turn, rank in turns)
 
     def _bounds(self, frame: int) -> tuple[int, int]:
         return frame * self._length, min((frame + 1) * self._length, self._slots)

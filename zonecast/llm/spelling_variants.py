@@ -79,7 +79,7 @@ def word_counts(docs: DataFrame, spelling: Spelling = Spelling()) -> DataFrame:
 
 
 def group_variants(counts: DataFrame, spelling: Spelling = Spelling()) -> DataFrame:
-    """Give each distinct `word` with a positive count `n` its `n_near`, `form`, `form_n` and `root`.
+    """Give each distinct `word` with a positive `n` its `n_near`, `form`, `form_n` and `root`.
 
     Near words differ by one inserted, deleted or replaced code point. A word's form is the most
     frequent of them, of several the first in code-point order, if that is `ratio` times as
