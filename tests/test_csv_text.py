@@ -8,9 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import INF
+from tests.samples import INF, PERSON_HEADER
 from tests.support import csv_rows, frame, rows_of, session_options
-from zonecast import InputError, Settings, Specification
+from zonecast import InputError, Settings, Specification, Study
 from zonecast.functions.categories import count_flags
 from zonecast.jobs import runs
 from zonecast.sources.csv_files import CsvFiles, write_csv
@@ -18,7 +18,8 @@ from zonecast.sources.csv_records import with_line_breaks
 from zonecast.sources.model_inputs import read_model_inputs
 
 COLUMNS = {"id": "bigint", "note": "string", "more": "string"}
-PIECES = ["\n", "\n", "\n\n", "\r\n", "\r", '"', '""', ",", '","', " ", "é", "7,x,y", "\\", "NA", "#"]
+PIECES = ["\n", "\n", "\n\n", "\r\n", "\r", '"', '""', ",", '","']
+PIECES += [" ", "é", "7,x,y", "\\", "NA", "#"]
 
 
 def splits_of(size):
@@ -61,7 +62,6 @@ def test_line_breaks_come_back_exactly_wherever_a_file_is_split(spark, tmp_path,
     across_many_splits = [(300, "line\n" * 1500, '"q"\n,' * 900), (301, "x" * 5000, "\n")]
     records = awkward_records(300, 1) + across_many_splits
     content = as_csv(list(COLUMNS), random.Random(2).sample(records, len(records)), ending)
-    (tmp_path / "a.csv").write_bytes(f"﻿{ending}".encode() + content.removesuffix(b"\n"))
     (tmp_path / "a.csv").write_bytes(ending.encode() + content.removesuffix(ending.encode()))
 
     with session_options(spark, splits_of(1500)):
@@ -114,6 +114,14 @@ def test_one_large_model_input_file_is_read_by_many_tasks(spark, tmp_path, remar
         assert largest_task_share(inputs) < 0.15
 
 
+def test_an_unused_column_of_an_input_table_may_hold_line_breaks(spark, tmp_path):
+    records = [(1, number, 1, 1001, 2, 1, 9, "was\n2,1,1,1001,1,0,5,") for number in (1, 2)]
+    header = [*PERSON_HEADER.split(","), "history"]
+    (tmp_path / "person_records.csv").write_bytes(as_csv(header, records))
+
+    assert rows_of(Study.open(spark, tmp_path).households) == [(1, 1, 1001, 2, 1, 9)]
+
+
 def test_types_follow_from_every_field_of_the_file(spark, tmp_path):
     fields = {
         "count": ("3", "", "-4.0", "bigint", [-4, 3]),
@@ -152,7 +160,8 @@ def test_an_own_rule_computes_with_columns_that_no_setting_names(spark, village,
         counted = inputs.withColumn("vehicles", F.expr("licences + int(miles > 9)"))
         return counted.withColumns(count_flags("vehicles", settings.vehicle_flags, start=0))
 
-    report = runs.model_run(spark, village, tmp_path, settings, str(tmp_path / "own.csv"), rule=rule)
+    path = str(tmp_path / "own.csv")
+    report = runs.model_run(spark, village, tmp_path, settings, path, rule=rule)
     results = csv_rows(tmp_path / settings.outputs.results)
 
     assert rows_of(report, "taz", "hh_veh0", "hh_veh3p") == [(10, 0, 1), (20, 1, 0)]

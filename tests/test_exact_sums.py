@@ -37,7 +37,8 @@ def test_sums_are_as_close_as_a_correctly_rounded_one(spark):
     tables = divisions(spark, "name string, x double", rows)
     sums = dict(only_result(allocation.sum_by(table, ["name"], ["x"]) for table in tables))
 
-    assert sums == pytest.approx({name: math.fsum(v) for name, v in groups.items()}, rel=3e-16, abs=0)
+    expected = {name: math.fsum(values) for name, values in groups.items()}
+    assert sums == pytest.approx(expected, rel=3e-16, abs=0)
     assert sums["tenths"] == 2.5
 
 
@@ -62,7 +63,8 @@ def test_the_measures_behind_the_scores_are_reproducible_too(spark):
     def shares(jobs):
         return accessibility.employment_accessibility(times, jobs, [Metric(ROAD, 10)])
 
-    (zone,) = only_result(map(population, divisions(spark, "block_id int, area_fct double", values)))
+    pieces = divisions(spark, "block_id int, area_fct double", values)
+    (zone,) = only_result(map(population, pieces))
     reached = only_result(map(shares, divisions(spark, "taz bigint, emp double", values)))
     everything, even = (math.fsum(value for _, value in values[::step]) for step in (1, 2))
     assert zone[2] == pytest.approx(7 * everything, rel=1e-15)

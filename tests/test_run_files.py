@@ -24,8 +24,8 @@ def without_skims(source, folder):
 
 
 def stamps(folder):
-    tables = folder.glob("*.csv")
-    return {(table.name, p.name): p.stat().st_mtime_ns for table in tables for p in csv_files(table)}
+    parts = ((table, part) for table in folder.glob("*.csv") for part in csv_files(table))
+    return {(table.name, part.name): part.stat().st_mtime_ns for table, part in parts}
 
 
 def test_years_share_a_folder_and_one_runs_again_without_skims(spark, tmp_path):

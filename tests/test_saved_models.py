@@ -29,16 +29,18 @@ def test_the_updated_households_get_the_saved_models_probabilities(spark, run, t
     pieces = run_sql(tables, sql).to_pandas()
 
     terms = pieces[model.getInputCols()].to_numpy(float)
-    finite, coefficients = np.isfinite(terms).all(axis=1), np.array(model.getOrDefault("coefficients"))
+    finite = np.isfinite(terms).all(axis=1)
+    coefficients = np.array(model.getOrDefault("coefficients"))
     utilities = coefficients[:, 0] + terms[finite] @ coefficients[:, 1:].T
     odds = np.exp(utilities - utilities.max(axis=1, keepdims=True))
-    counted = pieces[["taz"]].assign(households=1.0, unscored=~finite, **dict.fromkeys(CLASSES, 0.0))
+    counted = pieces[["taz"]].assign(households=1.0, unscored=~finite)
+    counted[CLASSES] = 0.0
     seen = [CLASSES[count] for count in model.getOrDefault("classes")]
     counted.loc[finite, seen] = odds / odds.sum(axis=1, keepdims=True)
     expected = counted.set_index("taz").mul(pieces.area_fct.to_numpy(), axis=0).groupby("taz").sum()
 
     assert run.table.column_names == ["taz", *expected.columns]
-    np.testing.assert_allclose(rows_of(run.table), expected.reset_index().to_numpy(float), atol=1e-9)
+    np.testing.assert_allclose(rows_of(run.table), expected.reset_index().astype(float), atol=1e-9)
     assert len(csv_rows(run.out_dir / SETTINGS.outputs.results)) == len(pieces)
 
 
@@ -58,7 +60,7 @@ def test_saving_and_loading_changes_no_probability(spark, tmp_path):
         estimator.fit(survey.where("cars < 0"))
 
 
-def test_the_default_specification_as_a_saved_model_gives_the_usual_totals(spark, village, tmp_path):
+def test_the_saved_default_specification_gives_the_usual_totals(spark, village, tmp_path):
     save_model(spark, PoissonMeanModel.of(SETTINGS.specification), str(tmp_path / "model"))
     with recorded(spark, tmp_path / "log") as log:
         totals = estimation.apply_saved_model(spark, village, tmp_path, model=tmp_path / "model")
@@ -69,7 +71,7 @@ def test_the_default_specification_as_a_saved_model_gives_the_usual_totals(spark
 
 
 def test_a_stock_classifier_scores_another_population(spark, tmp_path):
-    one_per_worker = spark.range(6).selectExpr("id AS workers", "0D AS actden", "double(id) AS label")
+    one_per_worker = spark.range(6).selectExpr("id workers", "0D actden", "double(id) label")
     assembler = VectorAssembler(inputCols=["workers", "actden"], outputCol="features")
     model = Pipeline(stages=[assembler, DecisionTreeClassifier()]).fit(one_per_worker)
     tables = samples.village()
@@ -95,7 +97,7 @@ def test_faulty_models_are_rejected_before_anything_is_written(spark, village, t
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize(("term", "complaint"), [("parking", "parking"), ("id", "no probabilities")])
+@pytest.mark.parametrize(("term", "complaint"), [("parking", "parking"), ("id", "no prediction")])
 def test_a_pipeline_must_fit_its_inputs_and_predict_something(spark, term, complaint):
     rule = ModelRule(VectorAssembler(inputCols=[term], outputCol="features"))
 

@@ -13,7 +13,7 @@ from zonecast.jobs import accessibility_sql, runs_sql
 from zonecast.modes import ROAD, Metric
 from zonecast.operators.accessibility import tiled_accessibility
 from zonecast.plans import runs
-from zonecast.sources.tile_files import read_tiles, store_tiles
+from zonecast.sources.tile_files import TileFiles, store_tiles
 
 ZONES = 300
 METRICS = [Metric(ROAD, 10), Metric(ROAD, 30)]
@@ -26,7 +26,8 @@ def dense(spark, tmp_path_factory):
     draw, path = np.random.default_rng(1), str(tmp_path_factory.mktemp("dense") / "road.tiles")
     ids, jobs = 7 * np.arange(ZONES) - 40, draw.integers(0, 900, ZONES)
     times = draw.integers(-2, 60, (ZONES, ZONES)).astype(float)
-    cells = {"origin": ids.repeat(ZONES), "destination": np.tile(ids, ZONES), "congtime": times.ravel()}
+    cells = {"origin": ids.repeat(ZONES), "destination": np.tile(ids, ZONES)}
+    cells["congtime"] = times.ravel()
     zones = spark.createDataFrame(pa.table({"taz": ids}))
     store_tiles(spark.createDataFrame(pa.table(cells)), zones, path, size=64)
     return ids, jobs, times, path
@@ -37,7 +38,7 @@ def dense(spark, tmp_path_factory):
 def test_the_product_equals_numpys(spark, dense, tmp_path, monkeypatch, direction, broadcast):
     ids, jobs, times, path = dense
     monkeypatch.setattr("zonecast.operators.tiles.MAX_BROADCAST_VECTOR", ZONES - (not broadcast))
-    matrices = {ROAD: read_tiles(spark, path, ["congtime"])}
+    matrices = {ROAD: TileFiles(spark, path).matrix(["congtime"])}
     employment = spark.createDataFrame(pa.table({"taz": ids, "emp": jobs}))
     no_other_broadcast = session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with no_other_broadcast, recorded(spark, tmp_path / "log") as log:
@@ -54,10 +55,11 @@ def test_sparse_cells_come_back_from_their_tiles(spark, tmp_path):
     kept = [(1, 1, 0.0, None), (1, 9, None, 2.5), (9, 2, -99.0, np.inf), (5, 4, 7.0, 8.0)]
     cells = frame(spark, CELL, [*kept, (2, 2, None, None), (1, 77, 3.0, 3.0)])
     store_tiles(cells, spark.range(1, 10).toDF("taz"), str(tmp_path), size=4)
+    stored = TileFiles(spark, str(tmp_path))
 
-    assert rows_of(read_tiles(spark, str(tmp_path), ["congtime", "a.b"]).cells()) == sorted(kept)
+    assert rows_of(stored.matrix(["congtime", "a.b"]).cells()) == sorted(kept)
     with pytest.raises(InputError, match="totaltime"):
-        read_tiles(spark, str(tmp_path), ["totaltime"])
+        stored.matrix(["totaltime"])
 
 
 def test_a_repeated_cell_fails_and_leaves_no_matrix(spark, tmp_path):
@@ -66,7 +68,7 @@ def test_a_repeated_cell_fails_and_leaves_no_matrix(spark, tmp_path):
     with pytest.raises(Exception, match="is repeated"):
         store_tiles(cells, spark.range(3).toDF("taz"), str(tmp_path))
     with pytest.raises(InputError, match="no tiled matrix"):
-        read_tiles(spark, str(tmp_path), ["congtime"])
+        TileFiles(spark, str(tmp_path)).matrix(["congtime"])
 
 
 def test_a_run_goes_through_tiles_and_another_takes_them_ready(spark, awkward, tmp_path):

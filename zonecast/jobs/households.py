@@ -15,7 +15,7 @@ from zonecast.plans.provenance import hold_fixed
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.files import child
-from zonecast.sources.parquet import publish_table, write_table
+from zonecast.sources.parquet import publish_table
 from zonecast.sources.schemas import PERSON
 from zonecast.sources.scratch import output_folder, output_path
 
@@ -89,7 +89,7 @@ def household_rebuild(
     """Write exactly one record per household, also where person 1 is missing or repeated."""
     inputs = Study.open(spark, data_dir, settings).inputs
     rebuilt = rosters.rebuild_households(inputs.read("person_records", *PERSON, "is_worker"))
-    return write_table(rebuilt, output_path(spark, out_dir, REBUILT_TABLE))
+    return publish_table(rebuilt, output_path(spark, out_dir, REBUILT_TABLE))
 
 
 def household_attrition(
@@ -114,7 +114,7 @@ def household_updates_merge(
     hold_fixed(study, child(folder, MERGE_STORE), "person_records")
     store = HouseholdStore(study.households, child(folder, MERGE_STORE))
     store.take_in(study.inputs.read("household_updates"), batches)
-    return write_table(store.households(store.snapshots.latest()), child(folder, MERGED_TABLE))
+    return publish_table(store.households(store.snapshots.latest()), child(folder, MERGED_TABLE))
 
 
 def custom_category_totals(

@@ -10,9 +10,9 @@ from zonecast.plans.outputs import write_output
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
-from zonecast.sources.files import child
-from zonecast.sources.parquet import write_table
-from zonecast.sources.scratch import output_folder, output_path
+from zonecast.sources.parquet import read_like, write_table
+from zonecast.sources.publication import publishing
+from zonecast.sources.scratch import output_folder
 
 REPAIRED_TABLE = "repaired_crosswalk.parquet"
 UNUSABLE_TABLE = "unusable_pieces.parquet"
@@ -73,12 +73,13 @@ def crosswalk_repair(
     study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
     checked = crosswalk.check_pieces(study.crosswalk, study.zones())
     repaired = crosswalk.repair(checked, study.lookup, study.zones())
-    stored, _ = together(
-        spark,
-        lambda: write_table(repaired, child(folder, REPAIRED_TABLE)),
-        lambda: write_table(checked.dropna(subset="reason"), child(folder, UNUSABLE_TABLE)),
-    )
-    return stored
+    with publishing(spark, folder) as both:
+        together(
+            spark,
+            lambda: write_table(repaired, both.stage(REPAIRED_TABLE)),
+            lambda: write_table(checked.dropna(subset="reason"), both.stage(UNUSABLE_TABLE)),
+        )
+    return read_like(repaired, both.path(REPAIRED_TABLE))
 
 
 def dominant_zone_lookup(

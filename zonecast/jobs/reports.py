@@ -10,7 +10,7 @@ from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources.model_inputs import model_input_types
-from zonecast.sources.parquet import write_table
+from zonecast.sources.parquet import publish_table
 from zonecast.sources.scratch import materialize, output_path
 
 SEGMENT_TABLE = "market_segments.parquet"
@@ -34,7 +34,7 @@ def market_segments(
 ) -> DataFrame:
     """Write the joint table of size, workers, income and vehicles that trip generation needs."""
     segments = reports.market_segments(Study.open(spark, data_dir, settings).weighted, settings)
-    return write_table(segments, output_path(spark, out_dir, SEGMENT_TABLE))
+    return publish_table(segments, output_path(spark, out_dir, SEGMENT_TABLE))
 
 
 def vehicle_sufficiency(
@@ -54,7 +54,7 @@ def person_results(
     study = Study.open(spark, data_dir, settings)
     persons = study.inputs.read("person_records", "hid", "person_num", "age", "is_worker")
     residents = reports.residents(persons, study.score(each_once(study.households)))
-    stored = write_table(residents, output_path(spark, out_dir, PERSON_TABLE))
+    stored = publish_table(residents, output_path(spark, out_dir, PERSON_TABLE))
     return reports.carless_residents(stored)
 
 
@@ -165,5 +165,5 @@ def sampled_vehicle_shares(
     study = Study.open(spark, data_dir, settings)
     population = study.place(each_once(study.households), study.region)
     drawn = sampling.draw_sample(population, one_in, seed).drop("taz")
-    sample = write_table(study.score(drawn), output_path(spark, out_dir, SAMPLE_TABLE))
+    sample = publish_table(study.score(drawn), output_path(spark, out_dir, SAMPLE_TABLE))
     return sampling.expanded_shares(sample, settings.top_vehicle_class)

@@ -12,7 +12,8 @@ from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
 from zonecast.sources import grids
 from zonecast.sources.files import child, resolve
-from zonecast.sources.parquet import write_table
+from zonecast.sources.parquet import read_like, write_table
+from zonecast.sources.publication import publishing
 from zonecast.sources.scratch import output_folder
 
 ZONE_INDEX_TABLE = "zone_index.parquet"
@@ -58,7 +59,10 @@ def skim_tile_export(
     out_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Export both composites as dense tiles, and list the averaged times that the tiles hold."""
+    """Export both composites as dense tiles, and list the averaged times that the tiles hold.
+
+    A tile cannot tell a cell without any time from an absent one, so neither is listed.
+    """
     return composite_skims(spark, data_dir, out_dir, settings.tiled)
 
 
@@ -78,8 +82,10 @@ def skim_positional_export(
     """Export both composites by matrix position, with the zone index for matrix software."""
     study, folder = Study.open(spark, data_dir, settings), output_folder(spark, out_dir)
     times = study.travel_times.select(*PAIR, *(mode.time for mode in MODES))
-    index = write_table(skims.zone_index(study.region), child(folder, ZONE_INDEX_TABLE))
-    return write_table(skims.to_positions(times, index), child(folder, POSITIONAL_TABLE))
+    with publishing(spark, folder) as both:
+        index = write_table(skims.zone_index(study.region), both.stage(ZONE_INDEX_TABLE))
+        cells = write_table(skims.to_positions(times, index), both.stage(POSITIONAL_TABLE))
+    return read_like(cells, both.path(POSITIONAL_TABLE))
 
 
 def import_positional_skims(spark: SparkSession, data_dir: str) -> DataFrame:

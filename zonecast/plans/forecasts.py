@@ -16,12 +16,14 @@ from zonecast.operators.joins import skew_join
 from zonecast.operators.relational import empty_table, union_parts
 from zonecast.plans.deliveries import PersonStore
 from zonecast.plans.provenance import RESULT_SETTINGS, basis
-from zonecast.plans.runs import write_totals
+from zonecast.plans.runs import ordered_totals
 from zonecast.plans.study import Study
 from zonecast.session import together
+from zonecast.sources.csv_files import read_written_csv, store_csv
 from zonecast.sources.documents import read_receipt, write_document
 from zonecast.sources.files import child, entries
 from zonecast.sources.parquet import part_path, write_parts, write_table
+from zonecast.sources.publication import publishing
 from zonecast.sources.schemas import GEOGRAPHY_TABLES, PERSON, SKIM_TABLES, ddl
 from zonecast.sources.scratch import materialize
 
@@ -48,12 +50,17 @@ def forecast_growth(study: Study, delivered: DataFrame, out_dir: str) -> DataFra
     grown = base.using(households=union_parts([study.households, household_records(added)]))
 
     key, flags = study.settings.totals_key, study.settings.vehicle_flags
-    names = study.settings.outputs
-    before, after = together(
-        study.spark,
-        lambda: write_totals(base, child(out_dir, names.totals)),
-        lambda: write_totals(grown, child(out_dir, names.of_forecast("forecast").totals)),
-    )
+    spark, outputs = study.spark, study.settings.outputs
+    years = {outputs.totals: base, outputs.of_forecast("forecast").totals: grown}
+
+    def write(name: str) -> dict[str, str]:
+        totals = ordered_totals(years[name])
+        store_csv(totals, both.stage(name), study.settings.is_one_file("totals"))
+        return dict(totals.dtypes)
+
+    with publishing(spark, out_dir) as both:
+        columns, _ = together(spark, *(partial(write, name) for name in years))
+    before, after = (read_written_csv(spark, both.path(name), columns) for name in years)
     before = before.select(key, F.struct(*map(column, flags)).alias("before"))
     changes = [
         (column(name) - or_zero(F.col("before")[name])).alias("change_" + name.removeprefix("hh_"))

@@ -42,10 +42,11 @@ class Ledger:
         return counted.where(MATCHED).drop(MATCHED)
 
     def written(self, output: str, rows: DataFrame) -> DataFrame:
-        """Enter `rows_out`, and as controls the `empty_fields` and the sum of all finite measures."""
+        """Enter `rows_out`, and as controls the `empty_fields` and the sum of finite measures."""
         if not self._controls:
             return self.count(output, rows, rows_out=F.count("*"))
-        measures = [quoted(n) for n, kind in rows.dtypes if is_number(kind) and n not in IDENTIFIERS]
+        numbers = (name for name, kind in rows.dtypes if is_number(kind))
+        measures = [quoted(name) for name in numbers if name not in IDENTIFIERS]
         finite = [f"if(abs(double({name})) < double('inf'), {name}, 0D)" for name in measures]
         gaps = [f"int({quoted(name)} IS NULL)" for name in rows.columns]
         return self.count(

@@ -11,6 +11,7 @@ from zonecast.plans.ledger import Ledger
 from zonecast.plans.study import Study
 from zonecast.sources import skim_files
 from zonecast.sources.csv_files import read_written_csv, store_csv, write_csv
+from zonecast.sources.inputs import open_table
 from zonecast.sources.publication import Publication, publishing
 from zonecast.sources.scratch import output_path
 
@@ -35,11 +36,8 @@ class RunOutputs:
         path = self._publication.stage(self._name(kind))
         counted = partial(self.ledger.written, kind)
         skim_files.store_composite(cells, zones, path, settings, counted)
-        self._readers[kind] = partial(
-            skim_files.read_matrix,
-            self._spark,
-            types=dict(cells.dtypes),
-            headers=settings.composite_names,
+        self._readers[kind] = lambda stored: skim_files.read_matrix(
+            open_table(self._spark, stored), dict(cells.dtypes), settings.composite_names
         )
 
     def path(self, kind: str) -> str:

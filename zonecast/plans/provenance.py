@@ -26,7 +26,8 @@ def hold_fixed(study: Study, folder: str, *tables: str) -> None:
     A store that adds to its earlier results would otherwise mix two models without a sign.
     """
     path = files.child(folder, "basis.json")
-    current = basis(study, RESULT_SETTINGS, study.inputs.paths(*tables))
+    settings = [name for name in RESULT_SETTINGS if name != "single_files"]
+    current = basis(study, settings, study.inputs.paths(*tables))
     if not (noted := read_receipt(study.spark, path)):
         write_document(study.spark, path, current)
     elif changed := [name for name in current if current[name] != noted.get(name)]:

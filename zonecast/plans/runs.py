@@ -241,7 +241,8 @@ def read_final_output(study: Study, out_dir: str) -> DataFrame:
     settings = study.settings
     keys = [settings.totals_key] if settings.aggregate else ["hid", settings.totals_key]
     name = settings.outputs.totals if settings.aggregate else settings.outputs.results
-    return CsvFiles(study.spark, child(out_dir, name)).read(counted_types(settings, keys))
+    stored = CsvFiles(study.spark, child(out_dir, name))
+    return stored.read(counted_types(settings, keys), multiline=bool(settings.extra_columns))
 
 
 def update(study: Study, stage: Stage, out_dir: str) -> bool:

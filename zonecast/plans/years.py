@@ -57,11 +57,11 @@ def is_stored(study: Study, forecast: str, out_dir: str) -> bool:
 def year_report(study: Study, forecast: str, out_dir: str) -> DataFrame:
     """What a year's four files hold about each zone of its totals."""
     settings = study.settings
-    names = settings.outputs.of_forecast(forecast)
+    names, multiline = settings.outputs.of_forecast(forecast), bool(settings.extra_columns)
 
     def stored(name: str, **types: str) -> DataFrame:
         columns = settings.retyped({"taz": "bigint", **types})
-        return CsvFiles(study.spark, child(out_dir, name)).read(columns)
+        return CsvFiles(study.spark, child(out_dir, name)).read(columns, multiline)
 
     households = stored(names.model_inputs, hid="bigint").groupBy("taz")
     fragments = stored(names.results, vehicles="double", area_fct="double").groupBy("taz")

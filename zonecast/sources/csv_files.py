@@ -2,7 +2,9 @@
 
 import csv
 import io
+import posixpath
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property, reduce
@@ -57,14 +59,16 @@ def store_csv(rows: DataFrame, path: str, one_file: bool = False) -> None:
     if not one_file:
         writer.csv(path, header=True)
         return
-    own_parts = f"{path}.parts"
-    writer.csv(own_parts, compression="none")
-    names = [name for name in files.entries(spark, own_parts) if name.startswith("part-")]
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(rows.columns)
-    parts = [files.child(own_parts, name) for name in sorted(names, key=_numbers_in)]
-    files.concatenate(spark, path, header.getvalue(), parts)
-    files.delete_own(spark, own_parts)
+    own_parts = files.child(posixpath.dirname(path), f"_parts-{uuid.uuid4().hex}")
+    try:
+        writer.csv(own_parts, compression="none")
+        names = [name for name in files.entries(spark, own_parts) if name.startswith("part-")]
+        parts = [files.child(own_parts, name) for name in sorted(names, key=_numbers_in)]
+        files.concatenate(spark, path, header.getvalue(), parts)
+    finally:
+        files.delete_own(spark, own_parts)
 
 
 def read_written_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -104,6 +108,11 @@ class CsvFiles:
         first = next(iter(self._layouts))
         return [name for name in first if name and all(name.lower() in names for names in folded)]
 
+    def may_hold_text(self, declared: Mapping[str, str]) -> bool:
+        """Whether any file has a column that is `declared` as text, or not declared at all."""
+        plain = {name.lower() for name, kind in declared.items() if kind != "string"}
+        return any(name.lower() not in plain for header in self._layouts for name in header)
+
     def infer_types(self, names: Sequence[str]) -> dict[str, str]:
         """The narrowest type that holds every field of each named column, from one whole scan.
 
@@ -141,7 +150,9 @@ class CsvFiles:
             for name, value in (where or {}).items():
                 fields = fields.where(column(name) == value)
             typed = _typed(fields, present)
-            parts.append(typed.withColumns(absent).select(*map(column, columns)) if absent else typed)
+            if absent:
+                typed = typed.withColumns(absent).select(*map(column, columns))
+            parts.append(typed)
         return reduce(DataFrame.unionByName, parts)
 
     def read_leading(self, columns: Mapping[str, str]) -> DataFrame:
@@ -181,7 +192,9 @@ class CsvFiles:
             names = [f"field{at}" for at in range(len(header))]
         schema = ", ".join(f"{name} {read_as.get(at, 'string')}" for at, name in enumerate(names))
         options = {**_DIALECT, **_SPELLINGS, "mode": "FAILFAST", "nullValue": gap}
-        paths, records = self._by_line_breaks[header] if multiline else (self._layouts[header], None)
+        paths, records = self._layouts[header], None
+        if multiline:
+            paths, records = self._by_line_breaks[header]
         parts = [self._spark.read.csv(paths, schema, header=True, **options)] if paths else []
         if records is not None:
             parts.append(records.select(F.inline(F.array(F.from_csv("text", schema, options)))))

@@ -11,9 +11,11 @@ from zonecast.sources import files
 from zonecast.sources.csv_files import CsvFiles
 from zonecast.sources.parquet_files import ParquetFiles
 from zonecast.sources.schemas import SKIM_FILES, TABLES, ddl, declared_types
+from zonecast.sources.tile_files import TileFiles, is_tiled
 
 _CSV_ENDINGS = (".csv", ".csv.gz")
-_FREE_TEXT_TABLES = ("zones", "person_files", "model_specs")
+
+StoredTable = CsvFiles | ParquetFiles | TileFiles
 
 
 class InputFolder:
@@ -30,7 +32,7 @@ class InputFolder:
         self.folder = str(folder)
         self._locations = settings.files
         self._retyped = settings.retyped
-        self._opened: dict[str, CsvFiles | ParquetFiles] = {}
+        self._opened: dict[str, StoredTable] = {}
         if unknown := sorted(self._locations.keys() - {*TABLES, *SKIM_FILES}):
             raise SettingsError(f"files are given for unknown tables: {unknown}")
 
@@ -55,6 +57,12 @@ class InputFolder:
         """Where those of the tables that exist are stored."""
         return [path for path in map(self.find, tables) if path]
 
+    def open(self, table: str) -> StoredTable:
+        """The files of a table. Their headers or footers are looked at only once."""
+        if table not in self._opened:
+            self._opened[table] = open_table(self.spark, self.path(table))
+        return self._opened[table]
+
     def read(
         self, table: str, *columns: str, optional: Collection[str] = (), **where: int
     ) -> DataFrame:
@@ -63,10 +71,13 @@ class InputFolder:
         An `optional` column is null in the parts that lack it. `where` gives columns the value
         that rows must have. It reaches the scan in both formats.
         """
-        types, source = self._retyped(declared_types(table, columns)), self._open(table)
+        types, source = self._retyped(declared_types(table, columns)), self.open(table)
+        if isinstance(source, TileFiles):
+            raise InputError(f"only a matrix can be stored as tiles, not {table}")
         if isinstance(source, ParquetFiles):
             return source.read(types, where, optional)
-        return source.read(types, table in _FREE_TEXT_TABLES, where, optional=optional)
+        multiline = source.may_hold_text(self._retyped(TABLES[table]) | types)
+        return source.read(types, multiline, where, optional=optional)
 
     def zone_values(self, table: str, name: str) -> DataFrame:
         """The zone and the main value of a zone table, as `taz` and `name`.
@@ -74,7 +85,7 @@ class InputFolder:
         In a CSV file these are the first two columns, whatever their headers.
         """
         leading = self._retyped(dict(list(TABLES[table].items())[:2]))
-        if isinstance(source := self._open(table), CsvFiles):
+        if isinstance(source := self.open(table), CsvFiles):
             return source.read_leading(leading).toDF("taz", name)
         return self.read(table, *leading).toDF("taz", name)
 
@@ -100,13 +111,14 @@ class InputFolder:
         reader = self.spark.readStream.schema(ddl(types))
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
-    def _open(self, table: str) -> CsvFiles | ParquetFiles:
-        if table not in self._opened:
-            path = self.path(table)
-            self._opened[table] = (CsvFiles if is_csv(path) else ParquetFiles)(self.spark, path)
-        return self._opened[table]
-
 
 def is_csv(path: str) -> bool:
     """Whether a table's name says that it is stored as CSV rather than Parquet."""
     return path.lower().rstrip("/").endswith(_CSV_ENDINGS)
+
+
+def open_table(spark: SparkSession, path: str) -> StoredTable:
+    """The files at a path, in the format that its name says."""
+    if is_tiled(path):
+        return TileFiles(spark, path)
+    return CsvFiles(spark, path) if is_csv(path) else ParquetFiles(spark, path)

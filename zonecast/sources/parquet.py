@@ -19,13 +19,18 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write or replace a table and return what is stored."""
     rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_like(rows, path)
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """The same for a table that others read: a failure leaves the former one as it was."""
     with replacing(rows.sparkSession, path) as staged:
         write_table(rows, staged)
+    return read_like(rows, path)
+
+
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """The table at `path`, which is known to have the columns of `rows`."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -35,14 +40,10 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
 
 
 def write_parts(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """Store each value of the text column `by` in a folder of its own; returns the whole table."""
-    (
-        rows.withColumn(_LABEL, _label(F.col(by)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(_LABEL)
-        .parquet(path)
-    )
+    """Publish a table with a folder for each value of the text column `by`, and return it."""
+    with replacing(rows.sparkSession, path) as staged:
+        writer = rows.withColumn(_LABEL, _label(F.col(by))).write.partitionBy(_LABEL)
+        writer.option("partitionOverwriteMode", "static").parquet(staged)
     return read_parts(rows.sparkSession, path, schema=rows.schema)
 
 

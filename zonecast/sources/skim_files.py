@@ -11,13 +11,11 @@ from zonecast.modes import MATRIX, PAIR, Mode
 from zonecast.operators.tiles import PLACE, TiledMatrix
 from zonecast.settings import Settings
 from zonecast.sources import files
-from zonecast.sources.conversion import with_types
-from zonecast.sources.csv_files import CsvFiles, store_csv
-from zonecast.sources.inputs import InputFolder, is_csv
+from zonecast.sources.csv_files import store_csv
+from zonecast.sources.inputs import InputFolder, StoredTable, is_csv, open_table
 from zonecast.sources.parquet import write_table
-from zonecast.sources.parquet_files import ParquetFiles
 from zonecast.sources.schemas import declared_types
-from zonecast.sources.tile_files import is_tiled, read_tiles, store_tiles
+from zonecast.sources.tile_files import TileFiles, is_tiled, store_tiles
 
 
 def read_cells(inputs: InputFolder, mode: Mode, settings: Settings) -> DataFrame:
@@ -28,7 +26,7 @@ def read_cells(inputs: InputFolder, mode: Mode, settings: Settings) -> DataFrame
 
     def read(table: str, *keys: str) -> DataFrame:
         types = settings.retyped(declared_types(mode.table, [*keys, *mode.cores]))
-        return read_matrix(inputs.spark, inputs.path(table), types, settings.core_names)
+        return read_matrix(inputs.open(table), types, settings.core_names)
 
     if settings.files.keys().isdisjoint(mode.peak_files.values()):
         return read(mode.table, *PAIR, *MATRIX)
@@ -63,27 +61,19 @@ def read_composite(spark: SparkSession, path: str, mode: Mode, settings: Setting
     if not files.exists(spark, path) or files.is_half_written(spark, path):
         raise InputError(f"no composite skim has been completed at {path}")
     types = settings.retyped(declared_types(mode.table, [*PAIR, mode.time]))
-    return read_matrix(spark, path, types, settings.composite_names)
+    return read_matrix(open_table(spark, path), types, settings.composite_names)
 
 
 def read_tiled_composite(
     spark: SparkSession, path: str, mode: Mode, settings: Settings
 ) -> TiledMatrix:
     """The same for one that is stored as tiles, without unpacking them."""
-    matrix = read_tiles(spark, path, [settings.composite_names.get(mode.time, mode.time)])
+    matrix = TileFiles(spark, path).matrix([settings.composite_names.get(mode.time, mode.time)])
     return replace(matrix, tiles=matrix.tiles.toDF(*PLACE, mode.time))
 
 
 def read_matrix(
-    spark: SparkSession, path: str, types: Mapping[str, str], headers: Mapping[str, str]
+    source: StoredTable, types: Mapping[str, str], headers: Mapping[str, str]
 ) -> DataFrame:
-    """The named columns of the cells of a matrix in any format; `headers` has their other names."""
-    stored = {headers.get(name, name): kind for name, kind in types.items()}
-    if is_csv(path):
-        cells = CsvFiles(spark, path).read(stored)
-    elif is_tiled(path):
-        cores = [name for name in stored if name not in PAIR]
-        cells = with_types(read_tiles(spark, path, cores).cells(), stored, path)
-    else:
-        cells = ParquetFiles(spark, path).read(stored)
-    return cells.toDF(*types)
+    """The named columns of a matrix's cells; `headers` has the other names they are stored by."""
+    return source.read({headers.get(name, name): kind for name, kind in types.items()}).toDF(*types)

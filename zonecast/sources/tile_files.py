@@ -1,14 +1,15 @@
 """A tiled matrix as a folder named `*.tiles`: its arrays, its zone index and their layout."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.errors import InputError
 from zonecast.functions.basics import column
+from zonecast.modes import PAIR
 from zonecast.operators.skims import zone_index
 from zonecast.operators.tiles import PLACE, TILE_SIZE, TiledMatrix
-from zonecast.sources.conversion import locate_columns
+from zonecast.sources.conversion import locate_columns, with_types
 from zonecast.sources.documents import read_receipt, write_document
 from zonecast.sources.files import child
 from zonecast.sources.parquet import write_table
@@ -28,17 +29,29 @@ def store_tiles(
     size: int = TILE_SIZE,
     watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Write the cells between `zones` to a new folder. `watch` sees the rows as they are written."""
+    """Write the cells between `zones` to a new folder. `watch` sees the rows that are written."""
     matrix = TiledMatrix.of(cells, write_table(zone_index(zones), child(path, _INDEX)), size)
     write_table(watch(matrix.tiles), child(path, _TILES))
     layout = {"zone_count": matrix.zone_count, "size": size}
     write_document(cells.sparkSession, child(path, _LAYOUT), layout)
 
 
-def read_tiles(spark: SparkSession, path: str, cores: Sequence[str]) -> TiledMatrix:
-    """A stored matrix with the named cores; the arrays of others are not read."""
-    if not (layout := read_receipt(spark, child(path, _LAYOUT))):
-        raise InputError(f"no tiled matrix has been completed at {path}")
-    tiles, index = (spark.read.parquet(child(path, name)) for name in (_TILES, _INDEX))
-    locate_columns(tiles.columns, cores, path)
-    return TiledMatrix(tiles.select(*PLACE, *map(column, cores)), index, **layout)
+class TileFiles:
+    """A folder that `store_tiles` completed. Only the arrays of the cores asked for are read."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path, self._layout = path, read_receipt(spark, child(path, _LAYOUT))
+        if not self._layout:
+            raise InputError(f"no tiled matrix has been completed at {path}")
+        self._tiles, self._index = (spark.read.parquet(child(path, n)) for n in (_TILES, _INDEX))
+
+    def matrix(self, cores: Sequence[str]) -> TiledMatrix:
+        """The matrix as it is stored."""
+        locate_columns(self._tiles.columns, cores, self._path)
+        tiles = self._tiles.select(*PLACE, *map(column, cores))
+        return TiledMatrix(tiles, self._index, **self._layout)
+
+    def read(self, columns: Mapping[str, str]) -> DataFrame:
+        """The named columns of its cells, with the given types."""
+        cells = self.matrix([name for name in columns if name not in PAIR]).cells()
+        return with_types(cells, columns, self._path)
