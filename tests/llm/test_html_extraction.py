@@ -70,6 +70,31 @@ def test_a_word_in_a_name_costs_the_article_no_section(wrapper, name):
     assert main_text(page) == f"Ferry late\n{FIRST}\n{SECOND}\nBefore\nIt sank."
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_a_word_in_a_name_does_count_against_an_inset_without_prose(wrapper):
+    inset = "<div class='ad-leaderboard'>Cheap tickets!</div>"
+    page = f"<{wrapper}>{STORY.replace('</p>', '</p>' + inset)}</{wrapper}>"
+    assert main_text(page) == f"Ferry late\n{FIRST}\n{SECOND}"
+
+
+def test_an_unmarked_story_does_not_take_in_the_boxes_at_its_edges():
+    page = f"<div><div>Log in</div>{STORY}<div>© Site</div></div>"
+    assert main_text(page) == f"Ferry late\n{FIRST}\n{SECOND}"
+
+
+def test_a_brief_story_is_found_by_its_headline_and_a_lesser_heading_will_do():
+    replies = f"<div><div><p>{TALK}</div><div><p>{TALK}</div></div>"
+    brief = "<div><h1>Ferry late</h1><div><p>It is in port, and will be for a week.</div></div>"
+    assert main_text(brief + replies) == "Ferry late\nIt is in port, and will be for a week."
+    page = f"{LINKS}<div><h2>Ferry late</h2><p>{FIRST}<p>The end.</div><div>Print</div>"
+    assert main_text(page) == f"Ferry late\n{FIRST}\nThe end."
+
+
+def test_the_name_of_a_site_does_not_displace_a_story_without_a_heading():
+    page = f"<div><h1>Gazette</h1><p>All the news</p></div>{LINKS}<div><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
 def test_comments_in_code_stay_and_buttons_in_sentences_go():
     code = "<pre>x = 1 <span class='hljs-comment'># one</span> <i class=comment># two</i></pre>"
     page = f"<article>{STORY}{code}<p>The <button>Copy</button>end.</article>"

@@ -7,6 +7,7 @@ tip that balance. Doubts about the elements around the story are then dropped.
 
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from zonecast.llm.html_blocks import Page
@@ -23,7 +24,7 @@ _WEIGHTS = {
 }
 # In the search for the story, prose counts so many times less per unit of doubt, or more.
 _PER_DOUBT, _HINTED = 20, 2
-_CLAIMED, _HEADED, _CLAIMED_WITH_ALL_HEADLINES = 3, 4, 25
+_CLAIMED, _HEADED, _UNRIVALLED = 3, 4, 10
 
 
 class Context(NamedTuple):
@@ -38,6 +39,7 @@ class _Inherited(NamedTuple):
 
     doubt: int = 0
     hinted: bool = False
+    hinted_without_heading: bool = False
     claimed: bool = False
     in_article_header: bool = False
 
@@ -48,14 +50,17 @@ def contexts(page: Page, prose: Sequence[float], is_good: Sequence[bool]) -> lis
         return [Context()] * len(page.blocks)
     story = _story(page, prose)
     marks = _inherited(page, _wrappers(page, story, prose, is_good))
-    headlines = [at for at in _headlines(page, prose) if not _doubt(page, marks, at)]
-    extent, own = _extent(page, story, headlines), page.regions[story].blocks if story else ()
+    own = _body(page, story)
+    opening = [at for at in own[:1] if page.blocks[at].heading]
+    extent = _extent(page, story, _headlines(page, prose, marks, most_doubt=0) or opening)
     is_claimed = marks[story].claimed
 
     def context(place: int) -> Context:
         around = marks[page.blocks[place].region]
         apart = around.claimed if extent is None else place not in extent
-        hinted = around.hinted and place not in (extent or own)
+        # Within the story, a word in a name counts only against what is no section and no prose.
+        is_inset = around.hinted_without_heading and not is_good[place]
+        hinted = is_inset if place in (extent or own) else around.hinted
         in_article = place in (extent or ()) and (around.claimed if is_claimed else place in own)
         return Context(_doubt(page, marks, place) + apart + hinted, in_article)
 
@@ -79,13 +84,15 @@ def _story(page: Page, prose: Sequence[float]) -> int:
     for place, block in enumerate(page.blocks):
         discount = _PER_DOUBT ** _doubt(page, marks, place) * _HINTED ** marks[block.region].hinted
         amounts[owners[block.region]] += prose[place] / discount
-    headlines = [at for at in _headlines(page, prose) if _doubt(page, marks, at) <= 1]
+    headlines = _headlines(page, prose, marks, most_doubt=1)
     headed = Counter(owners[page.blocks[at].region] for at in headlines)
+    led = {owners[block.region] for at in headlines for block in page.blocks[at : at + 2]}
+    is_only_heading = len(_headings(page, prose, marks, most_doubt=0)) == len(headlines) == 1
 
     def score(owner: int) -> float:
-        if owner in claiming and headed[owner] == len(headlines) > 0:
-            return amounts[owner] * _CLAIMED * _HEADED * _CLAIMED_WITH_ALL_HEADLINES
-        return amounts[owner] * _CLAIMED ** (owner in claiming) * _HEADED ** (owner in headed)
+        is_claimed, is_led = owner in claiming, owner in led
+        unrivalled = is_led and (is_only_heading or is_claimed and headed[owner] == len(headlines))
+        return amounts[owner] * _CLAIMED**is_claimed * _HEADED**is_led * _UNRIVALLED**unrivalled
 
     return max(amounts, key=score)
 
@@ -94,7 +101,7 @@ def _wrappers(page: Page, story: int, prose: Sequence[float], is_good: Sequence[
     """The regions around the story whose doubts its text outweighs."""
     region, path = page.regions[story], list(_outwards(page, story))
     good = sum(is_good[place] for place in region.blocks)
-    headed = any(place in region.blocks for place in _headlines(page, prose))
+    headed = any(page.blocks[place].heading == 1 and prose[place] for place in region.blocks)
     claimed = any(page.regions[number].claim for number in path)
     outweighed = {
         Doubt.HINT: True,
@@ -117,16 +124,30 @@ def _extent(page: Page, story: int, headlines: Sequence[int]) -> range | None:
     return next((region.blocks for region in path if region.claim), None)
 
 
+def _body(page: Page, story: int) -> range:
+    """From the story's first to its last block that is its own or belongs to a section of it.
+
+    Text directly in the page has no container that sets it apart from the rest.
+    """
+    blocks = {at: page.blocks[at] for at in page.regions[story].blocks if story}
+    sections = {story, *(block.region for block in blocks.values() if block.heading)}
+    places = [at for at, block in blocks.items() if block.region in sections]
+    return range(places[0], places[-1] + 1) if places else range(0)
+
+
 def _inherited(page: Page, dropped: Collection[int]) -> list[_Inherited]:
-    marks = [_Inherited()]
+    marks, headings = [_Inherited()], [0, *accumulate(block.heading for block in page.blocks)]
     for number, region in enumerate(page.regions[1:], 1):
         above = _Inherited() if region.claim is Claim.MAIN else marks[region.parent]
         doubt = None if number in dropped else region.doubt
         own_header = doubt is Doubt.HEADER and above.claimed
+        hint = doubt is Doubt.HINT and region.is_container
+        has_heading = headings[region.blocks.stop] > headings[region.blocks.start]
         marks.append(
             _Inherited(
                 min(above.doubt + (0 if own_header else _WEIGHTS[doubt]), _WEIGHTS[Doubt.HIDDEN]),
-                above.hinted or doubt is Doubt.HINT,
+                above.hinted or hint,
+                above.hinted_without_heading or hint and not has_heading,
                 above.claimed or bool(region.claim),
                 above.in_article_header or own_header,
             )
@@ -141,8 +162,17 @@ def _doubt(page: Page, marks: Sequence[_Inherited], place: int) -> int:
     return marks[block.region].doubt + _WEIGHTS[Doubt.HEADER] * beside_heading
 
 
-def _headlines(page: Page, prose: Sequence[float]) -> list[int]:
-    return [place for place, block in enumerate(page.blocks) if block.heading == 1 and prose[place]]
+def _headings(
+    page: Page, prose: Sequence[float], marks: Sequence[_Inherited], most_doubt: int
+) -> list[int]:
+    credible = (at for at, block in enumerate(page.blocks) if block.heading and prose[at])
+    return [at for at in credible if _doubt(page, marks, at) <= most_doubt]
+
+
+def _headlines(
+    page: Page, prose: Sequence[float], marks: Sequence[_Inherited], most_doubt: int
+) -> list[int]:
+    return [at for at in _headings(page, prose, marks, most_doubt) if page.blocks[at].heading == 1]
 
 
 def _outwards(page: Page, number: int) -> Iterator[int]:
