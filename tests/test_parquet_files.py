@@ -14,6 +14,7 @@ from zonecast.jobs import households, ownership, ownership_sql
 from zonecast.sources import parquet_files
 from zonecast.sources.conversion import with_types
 from zonecast.sources.parquet_files import ParquetFiles
+from zonecast.sources.peeking import peek, schema_digest
 
 LONG_ID = 2**63 - 1
 JOBS = {"id": "bigint", "tot_emp": "bigint"}
@@ -83,12 +84,14 @@ def test_each_layout_is_one_scan_with_the_filter_pushed_into_it(spark, tmp_path,
     assert "Exchange" not in plan and "note" not in plan
 
 
-def test_footers_are_compared_in_tasks_or_else_left_to_spark(spark, tmp_path):
-    write_parts(tmp_path, {"id": [1]}, {"id": [2]}, {"id": [3.0]})
-    paths = [*(f"file://{path}" for path in sorted(tmp_path.iterdir())), "unknown://host/a.parquet"]
-    first, second, third, foreign = parquet_files._footer_digests(spark, paths)
+def test_footers_are_compared_in_tasks_or_else_left_to_spark(spark, tmp_path, monkeypatch):
+    folder = write_parts(tmp_path, *({"id": [n if n != 2 else 2.0]} for n in range(18)))
+    paths = [*(f"file://{folder}/é {n}%.parquet" for n in range(3)), "unknown://host/a.parquet"]
+    first, second, third, foreign = peek(spark, paths, schema_digest)
+    assert first == second != third and foreign is None
 
-    assert first == second != third and foreign == paths[-1]
+    monkeypatch.setattr(parquet_files, "peek", lambda _, paths, look: [None] * len(paths))
+    assert rows_of(ParquetFiles(spark, folder).read({"id": "bigint"})) == [(n,) for n in range(18)]
 
 
 def test_columns_in_folder_names_survive_drift(spark, tmp_path):

@@ -8,7 +8,6 @@ import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property, reduce
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from zonecast.errors import InputError
 from zonecast.functions.basics import column, nan_to_null, quoted
 from zonecast.sources import csv_records, files
 from zonecast.sources.conversion import locate_columns
+from zonecast.sources.peeking import FEW_FILES, first_line, peek
 from zonecast.sources.publication import replacing
 from zonecast.sources.schemas import ddl
 
@@ -26,9 +26,6 @@ _SPELLINGS = {"nanValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
 # Spark's reader rejects `17.0` as a whole number. A double holds any int exactly; an id needs text.
 _READ_AS = {"int": "double", "bigint": "string", "boolean": "string"}
 _MOST_CHECKS_SPELT_OUT = 3
-# Opening this many files costs less than starting a job to do it.
-_FEW_FILES = 16
-_ONE_TASK_PER_FILE = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The types that are inferred, narrowest first, and how their values are spelt.
 _INFERRED = ("bigint", "decimal(38,0)", "double", "string")
@@ -266,14 +263,6 @@ def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header,
 
 
 def _first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
-    """Each file's first non-blank line. Many files are opened by tasks, which stop early."""
-    if len(paths) <= _FEW_FILES:
-        return [files.first_line(spark, path) for path in paths]
-    session = spark.newSession()
-    for option in _ONE_TASK_PER_FILE:
-        session.conf.set(option, 1 << 40)
-    lines = session.read.text(list(paths)).where(F.col("value").rlike(r"\S"))
-    lines = lines.select("_metadata.file_path", "value")
-    heads = lines.mapInArrow(lambda batches: (b[:1] for b in islice(batches, 1)), lines.schema)
-    found = {files.identity(uri): line for uri, line in heads.collect()}
-    return [found.get(files.identity(path, encoded=False)) for path in paths]
+    """Each file's first non-blank line. Many files are opened by tasks, as far as those can."""
+    found = peek(spark, paths, first_line) if len(paths) > FEW_FILES else [None] * len(paths)
+    return [files.first_line(spark, p) if line is None else line for p, line in zip(paths, found)]

@@ -1,14 +1,9 @@
 """Parquet tables whose parts were written by different tools, and so differ in their columns."""
 
-import hashlib
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
-from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +12,7 @@ from zonecast.functions.basics import column
 from zonecast.session import together
 from zonecast.sources import files
 from zonecast.sources.conversion import is_number, with_types
-
-# So many footers are read side by side, each by a Spark job of its own.
-_FEW_FILES = 16
+from zonecast.sources.peeking import FEW_FILES, peek, schema_digest
 
 
 class ParquetFiles:
@@ -63,15 +56,20 @@ class ParquetFiles:
 
 
 def _by_layout(spark: SparkSession, folder: str, written: list[list[str]]) -> dict[str, DataFrame]:
-    """One scan for all parts with the same columns and types, under the name of the first."""
-    if len(written) > _FEW_FILES:
-        written = _merged(written, _footer_digests(spark, [paths[0] for paths in written]))
+    """One scan for all parts with the same columns and types, under the name of the first.
+
+    Tasks sort out the parts whose footers agree, and Spark then reads one footer of each sort.
+    """
+    if len(written) > FEW_FILES:
+        firsts = [paths[0] for paths in written]
+        digests = peek(spark, firsts, schema_digest)
+        written = _merged(written, [digest or path for digest, path in zip(digests, firsts)])
 
     def layout(path: str) -> tuple:
         return tuple(sorted(spark.read.parquet(path).dtypes))
 
     looks = [partial(layout, paths[0]) for paths in written]
-    turns = (looks[at : at + _FEW_FILES] for at in range(0, len(looks), _FEW_FILES))
+    turns = (looks[at : at + FEW_FILES] for at in range(0, len(looks), FEW_FILES))
     alike = _merged(written, [found for turn in turns for found in together(spark, *turn)])
     if len(alike) == 1:
         return {}
@@ -83,29 +81,3 @@ def _merged(groups: Sequence[list[str]], keys: Sequence) -> list[list[str]]:
     for key, paths in zip(keys, groups, strict=True):
         merged[key] += paths
     return list(merged.values())
-
-
-def _footer_digests(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """A digest of the columns in each file's footer, which tasks read.
-
-    A file that only Spark's own readers can open has its path as its digest, and so is looked at
-    by Spark.
-    """
-
-    def digest(path: str) -> str:
-        try:
-            system, place = FileSystem.from_uri(quote(path, safe=":/@"))
-            leaves = pq.read_metadata(place, filesystem=system).schema
-        except (pa.ArrowException, OSError):
-            return path
-        described = sorted((c.path, c.physical_type, str(c.logical_type)) for c in leaves)
-        return hashlib.sha256(repr(described).encode()).hexdigest()
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = pa.array(map(digest, batch["path"].to_pylist()), pa.string())
-            yield batch.append_column("digest", digests)
-
-    listed = spark.createDataFrame(pa.table({"path": paths}))
-    found = dict(listed.mapInArrow(describe, "path string, digest string").collect())
-    return [found[path] for path in paths]
