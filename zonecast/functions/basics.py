@@ -3,11 +3,12 @@
 import json
 import math
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_UNITS_IN_ONE = 2**62
+_DIGIT, _DIGITS = 2**21, 3
 
 
 def quoted(name: str) -> str:
@@ -70,14 +71,17 @@ def exact_total(name: str) -> Column:
     """The `total` of a column of doubles, the same to the last bit however its rows are divided.
 
     Adding doubles rounds at every step, so their order decides whether 25 times 0.1 rounds to 2
-    or to 3. Here each value is cut into a whole number and a remainder in units of 2^-62, which
-    holds all its digits unless it is below 0.001. Both add up without rounding while the values'
-    sizes total less than 2^53. Null and NaN are skipped, and infinities stay.
+    or to 3. Here each value is cut into a whole number and three digits of 21 bits after the point,
+    which hold all of it unless it is below 0.0005. These add up without rounding, for 2^42 rows
+    whose sizes total less than 2^53. Null and NaN are skipped, and infinities stay.
     """
-    value = f"nanvl({quoted(name)}, NULL)"
-    units = f"try_cast(nanvl({value} - rint({value}), 0) * {_UNITS_IN_ONE}D AS BIGINT)"
-    rest = f"double(sum(CAST({units} AS DECIMAL(28, 0)))) / {_UNITS_IN_ONE}D"
-    return F.expr(f"coalesce(sum(rint({value})) + {rest}, 0) AS {quoted(name)}")
+    value, fraction = quoted(name), "0"
+    scaled = [f"rint({value} * {_DIGIT**place}D)" for place in range(_DIGITS + 1)]
+    for finer, coarser in pairwise(reversed(scaled)):
+        digit = f"try_cast({finer} - {coarser} * {_DIGIT}D AS BIGINT)"
+        fraction = f"({fraction} + sum({digit})) / {_DIGIT}D"
+    whole = f"sum(nanvl(rint({value}), 0))"
+    return F.expr(f"coalesce({whole}, 0) + coalesce({fraction}, 0) AS {value}")
 
 
 def reproducible_totals(rows: DataFrame, names: Iterable[str]) -> list[Column]:
