@@ -90,6 +90,14 @@ def test_former_files_are_kept_aside_and_others_are_left_alone(spark, tmp_path):
     assert list(visible(aside).values()) == [b"old"] * 3
 
 
+def test_an_output_that_was_not_written_replaces_nothing(spark, tmp_path):
+    publish(spark, tmp_path, "old")
+    with pytest.raises(FileNotFoundError), publishing(spark, str(tmp_path)) as publication:
+        publication.stage(NAMES[0])
+
+    assert visible(tmp_path) == dict.fromkeys(NAMES, b"old")
+
+
 @pytest.mark.parametrize("one_file", [False, True])
 def test_a_csv_write_that_fails_in_its_last_row_changes_nothing(spark, tmp_path, one_file):
     path = str(tmp_path / "numbers.csv")

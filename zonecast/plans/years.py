@@ -16,6 +16,7 @@ from zonecast.session import together
 from zonecast.sources.csv_files import CsvFiles
 from zonecast.sources.files import child, exists
 from zonecast.sources.model_inputs import read_measures
+from zonecast.sources.publication import recover
 from zonecast.sources.schemas import SKIM_TABLES
 
 
@@ -39,6 +40,7 @@ def run_years(study: Study, populations: Mapping[str, DataFrame], out_dir: str)
         runs.run_stage(year, _year_stage(year, out_dir), out_dir)
 
     study.require_model_columns()
+    recover(spark, out_dir)
     if study.inputs.paths(*SKIM_TABLES):
         inputs = study.inputs.paths("zones", "employment", "block_groups", *SKIM_TABLES)
         stage = runs.Stage("measures", write_shared, runs.PREPROCESS_SETTINGS, inputs, shared)

@@ -60,7 +60,8 @@ def whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("start", "text")))["text"]
     sewn = pieces.dropna().groupBy("file", "seam").agg(F.array_join(in_order, "\n").alias("text"))
     records = pieces.where(F.isnull("seam")).select("text").union(sewn.select("text"))
-    return records.select(F.rtrim("text", F.lit("\r")).alias("text")).where(F.trim("text") != "")
+    bare = F.rtrim("text", F.lit("\r")).alias("text")
+    return records.where(F.col("text").rlike(r"\S")).select(bare)
 
 
 def _opens(line: Column) -> Column:

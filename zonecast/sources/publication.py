@@ -49,6 +49,8 @@ class Publication:
 
     def _commit(self) -> None:
         spark, aside = self._spark, files.child(self._folder, REPLACED, self._label)
+        if unwritten := [name for name, at in self._staged.items() if not files.exists(spark, at)]:
+            raise FileNotFoundError(f"the outputs {unwritten} were staged but not written")
         arrivals = [(path, files.child(self._folder, name)) for name, path in self._staged.items()]
         departures = [
             (target, files.child(aside, name.strip("/").replace("/", "_")))
