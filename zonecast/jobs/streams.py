@@ -4,18 +4,45 @@ Without an `interval` a job works off the files that have arrived and ends; run
 same `out_dir`, it goes on from there. With an `interval` such as "1 minute" it keeps running.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.errors import SettingsError
 from zonecast.modes import MODES
 from zonecast.plans.deliveries import PERSON_STORE, PersonStore
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.plans.provenance import hold_fixed
 from zonecast.plans.study import Study
 from zonecast.settings import DEFAULT_SETTINGS, Settings
-from zonecast.sources.schemas import PERSON
+from zonecast.sources.intake import Intake
+from zonecast.sources.schemas import PERSON, TABLES
 from zonecast.sources.scratch import output_path
 from zonecast.sources.snapshots import SnapshotStore
-from zonecast.streaming import persons, skims, updates
+from zonecast.streaming import parts, persons, skims, updates
+
+
+def stream_parts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    interval: str | None = None,
+    table: str = "person_records",
+    optional: Sequence[str] = ("tenure",),
+) -> DataFrame:
+    """Load a table's Parquet parts as they arrive, whatever their layouts, into one typed table.
+
+    A faulty part is noted in a ledger and holds up no other. The result is stored as
+    `<table>_intake/rows.parquet`, which the `files` setting can make the input of any other job.
+    """
+    if table not in TABLES:
+        raise SettingsError(f"{table!r} is none of the tables {sorted(TABLES)}")
+    path = Study.open(spark, data_dir, settings).inputs.path(table)
+    folder = output_path(spark, out_dir, f"{table}_intake")
+    intake = Intake(spark, folder, settings.retyped(TABLES[table]), optional)
+    parts.take_in_parts(path, intake, settings.files_per_batch, interval).awaitTermination()
+    return intake.table()
 
 
 def stream_person_files(

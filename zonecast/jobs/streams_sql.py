@@ -1,10 +1,12 @@
 """What the streams hold in the end under the default settings, in DuckDB's SQL."""
 
 from zonecast.jobs.accessibility_sql import EMPLOYMENT_ACCESSIBILITY
-from zonecast.jobs.households_sql import HOUSEHOLD_UPDATES_MERGE, CHECKED_LINES
+from zonecast.jobs.households_sql import CHECKED_LINES, HOUSEHOLD_UPDATES_MERGE, LOAD_PERSON_PARTS
 from zonecast.jobs.landuse_sql import population_of
 from zonecast.jobs.ownership_sql import RESIDENT_SCORES, ZONE_TOTALS
 
+STREAM_PARTS = LOAD_PERSON_PARTS
+
 STREAM_PERSON_FILES = f"""
 SELECT file_id, file_name, count(line_no) - count(reason) AS loaded_rows,
        count(reason) AS rejected_rows,

@@ -69,16 +69,35 @@ def with_types(
     return stored.select(*map(converted, types, types.values()))
 
 
+def first_misfit(stored: DataFrame, types: Mapping[str, str]) -> Column:
+    """For each row, what `with_types` would fail on; null if all its values fit."""
+    held = {name.lower(): _family(kind) for name, kind in stored.dtypes}
+    faults = [F.lit(None).cast("string")]
+    for name, kind in types.items():
+        family = held.get(name.lower())
+        if family in _MAY_FIT.get(kind, ()) and family not in (kind, *_ALWAYS_FIT.get(kind, ())):
+            value, result = _attempt(name, family, kind)
+            faults.append(F.when(value.isNotNull() & result.isNull(), _complaint(name, value)))
+    return F.coalesce(*faults)
+
+
 def _checked(name: str, held: str, kind: str) -> Column:
+    value, result = _attempt(name, held, kind)
+    return F.when(value.isNotNull(), F.coalesce(result, F.raise_error(_complaint(name, value))))
+
+
+def _attempt(name: str, held: str, kind: str) -> tuple[Column, Column]:
+    """The stored value with null for a gap, and the same in the declared type if it fits."""
     value = nan_to_null(name) if held in _FLOATS else column(name)
-    if held == "string":
-        value = F.when(~value.isin(*_GAPS), value)
-        result = _from_text(value, kind)
-    else:
-        result = _from_number(value, held, kind)
-    complaint = "%s holds a value that does not fit: %s; column_types can give it another type"
-    fault = F.raise_error(F.format_string(complaint, F.lit(name), value))
-    return F.when(value.isNotNull(), F.coalesce(result, fault))
+    if held != "string":
+        return value, _from_number(value, held, kind)
+    value = F.when(~value.isin(*_GAPS), value)
+    return value, _from_text(value, kind)
+
+
+def _complaint(name: str, value: Column) -> Column:
+    wording = "%s holds a value that does not fit: %.80s; column_types can give it another type"
+    return F.format_string(wording, F.lit(name), value)
 
 
 def _from_text(text: Column, kind: str) -> Column:

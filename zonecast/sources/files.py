@@ -25,6 +25,11 @@ def resolve(folder: str, location: str) -> str:
     return location if ":/" in location else child(folder, location)
 
 
+def literal_pattern(path: str) -> str:
+    """What Spark's readers, which expand wildcards, take to mean just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, target = _locate(spark, path)

@@ -96,20 +96,29 @@ class InputFolder:
         return self.read("zones", "id", "land_area").toDF("taz", "land_area")
 
     def stream(self, table: str, *columns: str, files_per_batch: int) -> DataFrame:
-        """A Parquet table as a stream of the files that arrive in it, with declared types."""
+        """A Parquet table as a stream of the files that arrive in it, with declared types.
+
+        The files must store those types. Pass others through an `Intake` first.
+        """
         path = self.path(table)
-        if is_csv(path):
-            raise InputError(f"only Parquet tables can be read as a stream: {path}")
-        types = self._retyped(declared_types(table, columns))
-        if any(not name.startswith((".", "_")) for name in files.entries(self.spark, path)):
+        pattern, types = watched(self.spark, path), self._retyped(declared_types(table, columns))
+        names = [n for n in files.entries(self.spark, path) if not n.startswith((".", "_"))]
+        if odd := [name for name in names if files.literal_pattern(name) != name]:
+            # The file source would read the other files of their batch twice.
+            raise InputError(f"a stream cannot take the wildcard in the name of {odd[0]!r}")
+        if names:
             # A declared schema would read a missing column as null; the first files can tell.
             self.read(table, *columns)
-        if files.is_file(self.spark, path):
-            # The file source watches a folder or a pattern, never a plain file name.
-            folder, name = posixpath.split(path)
-            path = files.child(folder, "{" + name + "}")
         reader = self.spark.readStream.schema(ddl(types))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+def watched(spark: SparkSession, path: str) -> str:
+    """A Parquet table as the file source takes it: a folder or a pattern, never a file's name."""
+    if is_csv(path):
+        raise InputError(f"only Parquet tables can be read as a stream: {path}")
+    folder, name = posixpath.split(path)
+    return files.child(folder, "{" + name + "}") if files.is_file(spark, path) else path
 
 
 def is_csv(path: str) -> bool:

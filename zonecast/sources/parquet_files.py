@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from zonecast.sources import files
 from zonecast.sources.conversion import is_number, with_types
 from zonecast.sources.peeking import FEW_FILES, peek, schema_digest
 
+_NO_FOOTER = "CANNOT_READ_FILE_FOOTER"
+
 
 class ParquetFiles:
     """A Parquet file, or a folder of parts that need not agree in column order, case or type.
@@ -29,8 +32,10 @@ class ParquetFiles:
         except AnalysisException as error:
             raise InputError(f"no Parquet table at {path}: {error.getCondition()}") from error
         written = files.by_writer(whole.inputFiles())
-        self._layouts = _by_layout(spark, path, written) if len(written) > 1 else {}
-        if len(self._layouts) <= 1:
+        alike = alike_parts(spark, written) if len(written) > 1 else written
+        if len(alike) > 1:
+            self._layouts = {paths[0]: open_parts(spark, paths, path) for paths in alike}
+        else:
             self._layouts = {path: whole}
 
     def read(
@@ -55,25 +60,37 @@ class ParquetFiles:
         return reduce(DataFrame.unionByName, parts)
 
 
-def _by_layout(spark: SparkSession, folder: str, written: list[list[str]]) -> dict[str, DataFrame]:
-    """One scan for all parts with the same columns and types, under the name of the first.
+def open_parts(spark: SparkSession, paths: Sequence[str], folder: str | None = None) -> DataFrame:
+    """One scan of parts with the same layout. Subfolders of `folder` such as `peak=AM` count."""
+    reader = spark.read.option("basePath", folder) if folder else spark.read
+    try:
+        return reader.parquet(*map(files.literal_pattern, paths))
+    except Py4JJavaError as error:
+        if _NO_FOOTER not in str(error):
+            raise
+        raise InputError(f"{paths[0]} is cut off or is no Parquet file") from error
+
 
-    Tasks sort out the parts whose footers agree, and Spark then reads one footer of each sort.
+def alike_parts(spark: SparkSession, groups: list[list[str]]) -> list[list[str]]:
+    """Merge the groups of paths whose first parts have the same columns and types.
+
+    Tasks sort out the parts whose footers agree, and Spark then reads one footer of each sort. A
+    group without a readable footer stays alone, and fails when it is opened.
     """
-    if len(written) > FEW_FILES:
-        firsts = [paths[0] for paths in written]
+    if len(groups) > FEW_FILES:
+        firsts = [paths[0] for paths in groups]
         digests = peek(spark, firsts, schema_digest)
-        written = _merged(written, [digest or path for digest, path in zip(digests, firsts)])
+        groups = _merged(groups, [digest or path for digest, path in zip(digests, firsts)])
 
-    def layout(path: str) -> tuple:
-        return tuple(sorted(spark.read.parquet(path).dtypes))
+    def layout(path: str) -> tuple | str:
+        try:
+            return tuple(sorted(open_parts(spark, [path]).dtypes))
+        except InputError:
+            return path
 
-    looks = [partial(layout, paths[0]) for paths in written]
+    looks = [partial(layout, paths[0]) for paths in groups]
     turns = (looks[at : at + FEW_FILES] for at in range(0, len(looks), FEW_FILES))
-    alike = _merged(written, [found for turn in turns for found in together(spark, *turn)])
-    if len(alike) == 1:
-        return {}
-    return {paths[0]: spark.read.option("basePath", folder).parquet(*paths) for paths in alike}
+    return _merged(groups, [found for turn in turns for found in together(spark, *turn)])
 
 
 def _merged(groups: Sequence[list[str]], keys: Sequence) -> list[list[str]]:
