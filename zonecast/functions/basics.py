@@ -76,12 +76,27 @@ def exact_total(name: str) -> Column:
     whose sizes total less than 2^53. Null and NaN are skipped, and infinities stay.
     """
     value, fraction = quoted(name), "0"
-    scaled = [f"rint({value} * {_DIGIT**place}D)" for place in range(_DIGITS + 1)]
-    for finer, coarser in pairwise(reversed(scaled)):
-        digit = f"try_cast({finer} - {coarser} * {_DIGIT}D AS BIGINT)"
+    whole, *digits = _digits(name)
+    for digit in reversed(digits):
         fraction = f"({fraction} + sum({digit})) / {_DIGIT}D"
-    whole = f"sum(nanvl(rint({value}), 0))"
-    return F.expr(f"coalesce({whole}, 0) + coalesce({fraction}, 0) AS {value}")
+    return F.expr(f"coalesce(sum({whole}), 0) + coalesce({fraction}, 0) AS {value}")
+
+
+def exact_parts(name: str) -> Column:
+    """An array of the whole number and the digits, at their place values, that `exact_total` adds.
+
+    Parts of the same place can be added and withdrawn as plain doubles, for 2^32 rows, without
+    rounding. The `exact_total` of such running sums is that of the values still in them.
+    """
+    parts = (f"{digit} / {_DIGIT**place}D" for place, digit in enumerate(_digits(name)))
+    return F.expr(f"array({', '.join(parts)})")
+
+
+def _digits(name: str) -> list[str]:
+    """SQL for the whole number nearest to a value, and for each signed digit of what is left."""
+    scaled = [f"rint({quoted(name)} * {_DIGIT**place}D)" for place in range(_DIGITS + 1)]
+    rests = (f"{finer} - {coarser} * {_DIGIT}D" for coarser, finer in pairwise(scaled))
+    return [f"nanvl(rint({quoted(name)}), 0)", *(f"try_cast({rest} AS BIGINT)" for rest in rests)]
 
 
 def reproducible_totals(rows: DataFrame, names: Iterable[str]) -> list[Column]:

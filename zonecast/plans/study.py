@@ -29,6 +29,7 @@ from zonecast.sources.schemas import PERSON
 from zonecast.sources.scratch import materialize
 
 MAX_BROADCAST_ZONES = 1_000_000
+STREET_COLUMNS = ("geoid10", "sfips", *INTERSECTION_KINDS)
 
 
 class step(cached_property):
@@ -74,6 +75,10 @@ class Study:
         vars(other).update(other._replaced)
         return other
 
+    def replaces(self, *steps: str) -> bool:
+        """Whether `using` has swapped any of the steps."""
+        return not self._replaced.keys().isdisjoint(steps)
+
     def build(self, *steps: str) -> dict[str, Any]:
         """Build steps side by side, which also opens and checks the inputs behind them."""
         built = together(self.spark, *(partial(getattr, self, name) for name in steps))
@@ -269,7 +274,7 @@ class Study:
     @step
     def block_groups(self) -> DataFrame:
         """The street statistics of the study's state."""
-        state, columns = self.settings.state, ("geoid10", "sfips", *INTERSECTION_KINDS)
+        state, columns = self.settings.state, STREET_COLUMNS
         return landuse.in_state(self.inputs.read("block_groups", *columns, sfips=state), state)
 
     @step
@@ -403,12 +408,17 @@ class Study:
         return self.spread(self.block_sums(scored))
 
     @step
-    def sums(self) -> DataFrame:
-        """The unrounded totals."""
+    def scored_blocks(self) -> DataFrame:
+        """The `block_sums` of all model inputs, from their cohorts."""
         grouped = self.grouped
         grouped.build("places", "has_block_zero")
         scored = grouped.scored if grouped.has_block_zero else grouped.score(self.cohorts)
-        return grouped.add_up(_times_size(scored, self.settings.counted_columns))
+        return self.block_sums(_times_size(scored, self.settings.counted_columns))
+
+    @step
+    def sums(self) -> DataFrame:
+        """The unrounded totals."""
+        return self.spread(self.scored_blocks)
 
     @step
     def totals(self) -> DataFrame:

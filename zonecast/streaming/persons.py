@@ -3,28 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.operators import allocation
 from zonecast.operators.households import cohorts, household_records
-from zonecast.operators.relational import add_up, empty_table, union_parts
+from zonecast.operators.relational import empty_table, union_parts
 from zonecast.operators.scoring import score
+from zonecast.plans import running_totals
 from zonecast.plans.deliveries import PersonStore
 from zonecast.plans.provenance import hold_fixed
+from zonecast.plans.running_totals import add_blocks
 from zonecast.plans.study import Study
 from zonecast.session import together
 from zonecast.sources.files import child, exists
-from zonecast.sources.model_inputs import counted_types, model_input_types
+from zonecast.sources.model_inputs import model_input_types
 from zonecast.sources.parquet import write_once
 from zonecast.sources.schemas import GEOGRAPHY_TABLES, SKIM_TABLES
 from zonecast.sources.scratch import materialize
 from zonecast.sources.snapshots import Snapshot, SnapshotStore
 from zonecast.streaming.batches import first_arrivals, fold_into, for_each_batch
 
-TOTALS = "zone_totals"
+TOTALS = running_totals.TOTALS
 SCORES = "household_scores"
 SCORE_COLUMNS = {"hid": "bigint", "taz": "bigint", "log_veh": "double", "vehicles": "bigint"}
 
-_SUMS = "running_sums"
-
 
 def load_files(
     delivered: DataFrame, store: PersonStore, interval: str | None = None
@@ -70,34 +69,27 @@ def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 def keep_zone_totals(
     persons: DataFrame, study: Study, store: SnapshotStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch of persons to unrounded running sums, and publish them rounded."""
+    """Keep the totals equal to those of one run over all persons so far; see `add_blocks`."""
     fixed = _with_fixed_measures(study, store.folder)
-    settings = study.settings
-
-    def publish(draft: Snapshot, sums: DataFrame) -> None:
-        stored = draft.write(_SUMS, sums)
-        draft.write(TOTALS, allocation.round_totals(stored, settings.counted_columns))
-
     if store.latest() is None:
         with store.draft(None) as first:
-            publish(first, _starting_sums(fixed))
+            add_blocks(fixed, _starting_blocks(fixed), None, first)
 
     def add(households: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
-        arrived = draft.write("batch_cohorts", cohorts(households, settings))
-        # Blank rows are in the starting sums, so no batch adds them again.
-        added = fixed.using(cohorts=arrived, has_block_zero=False).sums
-        publish(draft, add_up([previous.read(_SUMS), added], settings.totals_key))
+        arrived = draft.write("batch_cohorts", cohorts(households, study.settings))
+        # Blank rows are among the starting blocks, so no batch adds them again.
+        batch = fixed.using(cohorts=arrived, has_block_zero=False)
+        add_blocks(fixed, batch.scored_blocks, previous, draft)
 
     return fold_into(store, household_records(persons), add, interval)
 
 
-def _starting_sums(study: Study) -> DataFrame:
-    """What the totals hold without any household: nothing, unless blank rows count."""
-    settings = study.settings
-    if not study.has_block_zero:
-        return empty_table(study.spark, counted_types(settings, [settings.totals_key]))
-    blank = union_parts([empty_table(study.spark, model_input_types(settings)), study.blank_rows])
-    return study.add_up(score(materialize(blank), settings))
+def _starting_blocks(study: Study) -> DataFrame:
+    """What the blocks hold without any household: nothing, unless blank rows count."""
+    inputs = empty_table(study.spark, model_input_types(study.settings))
+    if study.has_block_zero:
+        inputs = materialize(union_parts([inputs, study.blank_rows]))
+    return study.block_sums(score(inputs, study.settings))
 
 
 def _with_fixed_measures(study: Study, out_dir: str) -> Study:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.basics import column
+from zonecast.functions.basics import column, exact_parts, reproducible_totals
 from zonecast.functions.travel import peak_average, reach_flags
 from zonecast.modes import MODES, PAIR, PEAKS, Mode
 from zonecast.operators.accessibility import job_shares, reachable_jobs
@@ -31,27 +31,32 @@ def keep_accessibility(
     """Keep accessibility equal to that over all cells seen so far, whatever their order.
 
     The stream's state holds the peak times of each pair. A batch passes on only the pairs that
-    it touches, and corrects whole-number job counts by the difference that they make. Jobs
-    counted on one peak alone are thus withdrawn if the other peak lifts the average too high.
+    it touches, and corrects the job counts by the difference that they make. Jobs counted on one
+    peak alone are thus withdrawn if the other peak lifts the average too high. Fractional jobs
+    are counted in their `exact_parts`, so that a withdrawal leaves no residue.
     """
-    settings = study.settings
+    settings, names = study.settings, [metric.name for metric in study.settings.metrics]
     hold_fixed(study, store.folder, "zones", "employment")
-    jobs = write_once(study.spark, child(store.folder, "zone_jobs"), lambda: study.jobs)
+    jobs = counted = write_once(study.spark, child(store.folder, "zone_jobs"), lambda: study.jobs)
+    if dict(jobs.dtypes)["emp"] == "double":
+        counted = jobs.select("taz", F.posexplode(exact_parts("emp")).alias("place", "emp"))
+    keys = counted.drop("emp").columns
 
     def publish(draft: Snapshot, reached: DataFrame) -> None:
         stored = draft.write(_REACHED, reached)
-        draft.write(ACCESSIBILITY, job_shares(stored, jobs, settings.metrics))
+        whole = stored.groupBy("taz").agg(*reproducible_totals(stored, names))
+        draft.write(ACCESSIBILITY, job_shares(whole, jobs, settings.metrics))
 
     if store.latest() is None:
         with store.draft(None) as first:
-            none = [F.lit(0).cast("bigint").alias(metric.name) for metric in settings.metrics]
-            publish(first, jobs.select("taz", *none))
+            none = [F.lit(0).cast("bigint").alias(name) for name in names]
+            publish(first, counted.select(*keys, *none))
 
     def correct(pairs: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
         changes = draft.write("changed_pairs", pairs)
-        weights = {metric.name: column(metric.name) for metric in settings.metrics}
-        gained = reachable_jobs(changes, jobs, weights, settings.direction)
-        publish(draft, add_up([previous.read(_REACHED), gained], "taz"))
+        weights = {name: column(name) for name in names}
+        gained = reachable_jobs(changes, counted, weights, settings.direction)
+        publish(draft, add_up([previous.read(_REACHED), gained], *keys))
 
     return fold_into(store, _reach_changes(cells, settings), correct, interval, "update")
 
