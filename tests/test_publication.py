@@ -17,6 +17,7 @@ from zonecast import OutputFiles, Settings, Specification, SpecificationError, S
 from zonecast.jobs import ownership
 from zonecast.jobs import runs as jobs
 from zonecast.plans import runs
+from zonecast.plans.handover import hand_over
 from zonecast.sources import files
 from zonecast.sources.csv_files import write_csv
 from zonecast.sources.publication import REPLACED, publishing, recover
@@ -189,17 +190,32 @@ def test_stage_receipts_count_lost_rows_without_another_scan(spark, tmp_path):
     assert {kind: rows for receipt in receipts for kind, rows in receipt["rows"].items()} == {
         "road_composite": {"rows_out": 9},
         "transit_composite": {"rows_out": 9},
-        "accessibility": {"rows_out": 3},
-        "streets": {"rows_out": 2},
+        "accessibility": {"rows_in": 4, "rows_lost": 1, "rows_out": 3},
+        "streets": {"rows_in": 3, "rows_lost": 1, "rows_out": 2},
         "density": {"rows_in": 4, "rows_lost": 1, "rows_out": 3},
         "model_inputs": {"rows_in": 8, "rows_lost": 2, "rows_out": 7},
         "results": {"rows_in": 7, "rows_lost": 2, "rows_out": 10},
         "totals": {"rows_in": 10, "rows_lost": 3, "rows_out": 2},
     }
-    needed = {"person_num": 2, "gq_pop": 1, "area_fct": 3, "FileScan csv [hid": 1}
+    needed = {"person_num": 2, "gq_pop": 1, "area_fct": 3, "sfips": 1, "FileScan csv [hid": 1}
     assert {marker: len(log.scans(marker)) for marker in needed} == needed
 
 
+def test_a_published_run_reads_nothing_just_to_count_it(spark, village, tmp_path):
+    with recorded(spark, tmp_path / "log") as log:
+        jobs.published_run(spark, village, tmp_path / "out")
+
+    assert [len(log.scans(marker)) for marker in ("rpa#", "geoid10#")] == [1, 1]
+
+
+def test_a_callers_own_region_and_streets_are_used_and_left_uncounted(spark, village, tmp_path):
+    study = Study.open(spark, village)
+    own = study.using(region=study.region.where("taz = 10"), streets=study.streets.where("false"))
+    counts = rows_of(hand_over(own, str(tmp_path)), "output_name", "rows_in", "rows_out")
+
+    assert {("employment_accessibility", None, 1), ("intersection_density", None, 0)} <= {*counts}
+
+
 def test_a_failed_model_run_leaves_all_former_outputs(spark, village, tmp_path):
     jobs.model_run(spark, village, tmp_path)
     before = visible(tmp_path)

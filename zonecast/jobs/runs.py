@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
 from zonecast.functions.basics import column, total
+from zonecast.modes import MODES
 from zonecast.operators import scoring
 from zonecast.operators.relational import union_parts
 from zonecast.plans import forecasts, handover, runs, years
@@ -67,9 +68,12 @@ def preprocess_run(
     runs.require_land_use_inputs(study)
     if skim_dir is None:
         runs.export_skims(study, folder)
-    accessibility = runs.stored_accessibility(study, skim_dir or folder)
+    else:
+        for mode in MODES:
+            runs.stored_composite(study, skim_dir, mode)
+    accessibility = partial(runs.stored_accessibility, folder=skim_dir or folder)
     with run_outputs(study, folder) as outputs:
-        runs.preprocess(study, lambda: accessibility, outputs)
+        runs.preprocess(study, accessibility, outputs)
     households = outputs.read("model_inputs").groupBy("taz").agg(
         F.count("hid").alias("households"),
         F.avg("intden").alias("mean_intden"),

@@ -6,7 +6,6 @@ from zonecast.operators.relational import literal_table
 from zonecast.plans import runs
 from zonecast.plans.outputs import run_outputs
 from zonecast.plans.study import Study
-from zonecast.session import together
 
 # What the receipt calls each kind of output, in the order in which they are made.
 OUTPUT_NAMES = {
@@ -37,19 +36,9 @@ def hand_over(study: Study, out_dir: str) -> DataFrame:
     runs.require_land_use_inputs(study)
     runs.require_skim_inputs(study)
     with run_outputs(study, out_dir, controls=True) as outputs:
-        # These two are cut by filters that reach their scans, where no count sees the other rows.
-        zones, block_groups, _ = together(
-            study.spark,
-            study.zones().count,
-            study.inputs.read("block_groups", "geoid10").count,
-            lambda: runs.preprocess(study, lambda: study.accessibility, outputs),
-        )
+        runs.preprocess(study, runs.from_peaks, outputs)
         runs.write_results(study, outputs.read("model_inputs"), outputs)
-
         entries = outputs.ledger.entries()
-        for kind, rows_in in (("accessibility", zones), ("streets", block_groups)):
-            if "rows_out" in entries[kind]:
-                entries[kind].update(rows_in=rows_in, rows_lost=rows_in - entries[kind]["rows_out"])
         rows = [(name, *map(entries[kind].get, COUNTS)) for kind, name in OUTPUT_NAMES.items()]
         receipt = literal_table(study.spark, rows, {"output_name": "string", **COUNTS})
         outputs.write("receipt", receipt)

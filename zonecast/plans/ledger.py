@@ -41,6 +41,14 @@ class Ledger:
         counted = self.count(output, joined, **tallies, rows_lost=F.count_if(F.isnull(MATCHED)))
         return counted.where(MATCHED).drop(MATCHED)
 
+    def kept(self, output: str, rows: DataFrame, condition: Column) -> DataFrame:
+        """The rows that meet a condition. All are entered as `rows_in`, and the others as lost.
+
+        The condition then no longer reaches the scan, which suits tables of places.
+        """
+        marked = rows.withColumn(MATCHED, F.when(condition, True))
+        return self.matched(output, marked, rows_in=F.count("*"))
+
     def written(self, output: str, rows: DataFrame) -> DataFrame:
         """Enter `rows_out`, and as controls the `empty_fields` and the sum of finite measures."""
         if not self._controls:

@@ -22,7 +22,7 @@ from zonecast.operators.relational import empty_table, union_parts
 from zonecast.plans.ledger import Ledger
 from zonecast.plans.outputs import RunOutputs, run_outputs
 from zonecast.plans.provenance import RESULT_SETTINGS, basis
-from zonecast.plans.study import Study
+from zonecast.plans.study import STREET_COLUMNS, Study
 from zonecast.session import together
 from zonecast.sources import files
 from zonecast.sources.csv_files import CsvFiles, read_written_csv, write_csv
@@ -48,6 +48,8 @@ _MODEL_ONLY_SETTINGS = (
 )
 PREPROCESS_SETTINGS = tuple(name for name in RESULT_SETTINGS if name not in _MODEL_ONLY_SETTINGS)
 
+Measure = Callable[[Study], DataFrame]
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -113,17 +115,43 @@ def require_land_use_inputs(study: Study) -> None:
     study.build("jobs", "zone_attributes", "households", "crosswalk", "streets", "lookup")
 
 
-def preprocess(study: Study, accessibility: Callable[[], DataFrame], outputs: RunOutputs) -> None:
+def preprocess(study: Study, accessibility: Measure, outputs: RunOutputs) -> None:
     """Stage the three location measures, side by side, and the model inputs made from them."""
     counted, *_ = together(
         study.spark,
         lambda: write_density(study, outputs),
-        lambda: outputs.write("accessibility", accessibility()),
-        lambda: outputs.write("streets", study.streets),
+        lambda: write_accessibility(study, accessibility, outputs),
+        lambda: write_streets(study, outputs),
     )
     assemble(counted, *map(outputs.read, ("accessibility", "density", "streets")), outputs)
 
 
+def from_peaks(study: Study) -> DataFrame:
+    """Accessibility straight from the skim inputs, where no composite is stored on the way."""
+    return study.accessibility
+
+
+def write_accessibility(study: Study, measure: Measure, outputs: RunOutputs) -> None:
+    """Stage the accessibility, counting the zones outside the region as lost.
+
+    They are counted as the region is stored, and `measure` reads the zone table no more.
+    """
+    if not study.replaces("region", "jobs", "accessibility"):
+        in_region = F.col("rpa") == study.settings.region
+        region = outputs.ledger.kept("accessibility", study.zones("rpa"), in_region)
+        study = study.using(region=materialize(region.select("taz")))
+    outputs.write("accessibility", measure(study))
+
+
+def write_streets(study: Study, outputs: RunOutputs) -> None:
+    """Stage the street measures, counting the block groups of other states as lost."""
+    if not study.replaces("block_groups", "streets"):
+        delivered = study.inputs.read("block_groups", *STREET_COLUMNS)
+        in_state = F.col("sfips") == study.settings.state
+        study = study.using(block_groups=outputs.ledger.kept("streets", delivered, in_state))
+    outputs.write("streets", study.streets)
+
+
 def write_density(study: Study, outputs: RunOutputs) -> Study:
     """Stage the density, counting the inhabited zones that lack an attribute as lost.
 
@@ -314,7 +342,7 @@ def _stages(study: Study, out_dir: str) -> list[Stage]:
         ),
         Stage(
             "preprocess",
-            partial(preprocess, study, partial(stored_accessibility, study, out_dir)),
+            partial(preprocess, study, partial(stored_accessibility, folder=out_dir)),
             settings=PREPROCESS_SETTINGS,
             inputs=[*composites.values(), *study.inputs.paths("person_records", *GEOGRAPHY_TABLES)],
             outputs=stored(names.accessibility, names.density, names.streets, names.model_inputs),

@@ -31,8 +31,8 @@ def run_years(study: Study, populations: Mapping[str, DataFrame], out_dir: str)
     def write_shared(outputs: RunOutputs) -> None:
         together(
             spark,
-            lambda: outputs.write("accessibility", study.accessibility),
-            lambda: outputs.write("streets", study.streets),
+            lambda: runs.write_accessibility(study, runs.from_peaks, outputs),
+            lambda: runs.write_streets(study, outputs),
         )
 
     def run(forecast: str) -> None:
