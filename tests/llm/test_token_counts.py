@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, in_order, prepared_row
 from zonecast import InputError, SettingsError
 from zonecast.llm import jobs
 from zonecast.llm.length_table import LengthTable
-from zonecast.llm.pre_tokens import pre_tokens
+from zonecast.llm.pre_tokens import WINDOW_BYTES, pre_token_blocks, pre_tokens
 from zonecast.llm.token_counts import DEFAULT_TOKENIZER_FILE, TokenCounter
 
 FRAGMENTS = [*"'''   \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u180e\u200b\u0301.-<1½٣stdmSé中😀"]
@@ -51,6 +51,26 @@ def test_pre_tokens_are_those_of_the_library(tokenizer, texts):
     assert pre_tokens(pa.array(texts)).to_pylist() == library_pieces(tokenizer, texts)
 
 
+@settings(deadline=None, max_examples=1000)
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), min_size=1),
+    st.integers(1, 24),
+)
+def test_windows_may_end_anywhere(tokenizer, texts, size):
+    blocks = pa.chunked_array(pre_token_blocks(pa.array(texts), size))
+
+    assert blocks.to_pylist() == library_pieces(tokenizer, texts)
+
+
+@pytest.mark.parametrize("unit", ["we're  here\n", "中文，没有空格。"])
+def test_no_window_grows_with_a_long_text(unit):
+    texts = pa.array(["short", unit * 200_000, ""])
+    blocks = list(pre_token_blocks(texts))
+
+    assert pa.concat_arrays(blocks).equals(pre_tokens(texts))
+    assert max(block.total_values_length for block in blocks) <= WINDOW_BYTES
+
+
 def test_characters_of_all_scripts_are_cut_as_the_library_cuts_them(tokenizer):
     points = [point for point in range(0x20000) if not 0xD800 <= point < 0xE000]
     texts = ["".join(map(chr, random.Random(1).sample(points, len(points))))]
@@ -75,6 +95,7 @@ def test_counts_are_the_librarys_whatever_the_table_holds(spark, counter, tokeni
         "<|endoftext|>",
         "one  <|endoftext|><|endoftext|>'s end ",
         prose(1, 100_000),
+        "they'll  say 中文<|endoftext|>" * 40_000,
         "x" * 50_000 + " " * 50_000 + "." * 50_000,
     ]
     rows = [*enumerate(texts), (None, "no id"), *[(7, "twice over")] * 2]

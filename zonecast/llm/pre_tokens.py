@@ -5,6 +5,7 @@ signs with at most one space in front. No token reaches across two of them.
 """
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from zonecast.llm.support.arrays import flat_bytes
 
+WINDOW_BYTES = 1 << 19
+
+# What follows a text can change its last two pre-tokens, as when "'r" goes on with "e".
+_UNSETTLED = 2
 _LETTER, _DIGIT, _SIGN, _BLANK = range(4)
 # What may follow the apostrophe of a contraction.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -19,7 +24,31 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 def pre_tokens(texts: pa.Array) -> pa.LargeBinaryArray:
     """The pre-tokens of texts without nulls, end to end. They share the memory of the texts."""
+    return _cut(*flat_bytes(texts))
+
+
+def pre_token_blocks(texts: pa.Array, size: int = WINDOW_BYTES) -> Iterator[pa.LargeBinaryArray]:
+    """The same `pre_tokens`, found in windows of `size` bytes to bound the memory for long texts.
+
+    A window hands its unsettled end on to the next. It widens only to hold a longer pre-token.
+    """
     data, bounds = flat_bytes(texts)
+    width = size
+    while len(data) > width:
+        end = width
+        while _continues(data[end]):
+            end -= 1
+        pieces = _cut(data[:end], bounds.clip(0, end))
+        if len(pieces) <= _UNSETTLED:
+            width *= 2
+            continue
+        yield (settled := pieces[:-_UNSETTLED])
+        done = flat_bytes(settled)[1][-1]
+        data, bounds, width = data[done:], bounds - done, size
+    yield _cut(data, bounds.clip(0))
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     kinds = _kinds(data)
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True

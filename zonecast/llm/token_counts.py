@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from zonecast.errors import InputError, SettingsError
 from zonecast.llm.length_table import LONGEST_KEY, SLOT_BYTES, LengthTable
-from zonecast.llm.pre_tokens import pre_tokens
+from zonecast.llm.pre_tokens import pre_token_blocks
 from zonecast.llm.support.arrays import bounds_of, flat_bytes
 from zonecast.llm.support.expressions import or_empty, with_fields
 from zonecast.llm.support.tables import MAX_BROADCAST_BYTES
@@ -53,7 +53,8 @@ class TokenCounter:
 
         `n_table_hits` of the latter were in `table`, which defaults to the `frequent_table` of
         these documents. A null or empty text gives three zeros. Every row is counted alone, so
-        repeated rows and null ids stay, and no rows give no rows.
+        repeated rows and null ids stay, and no rows give no rows. A long text is worked through in
+        windows, so beyond the text itself a task's memory grows only with its longest pre-token.
         """
         definition = self._definition
         frequent = self._spark.sparkContext.broadcast(table or self.frequent_table(docs))
@@ -126,21 +127,25 @@ def _encoder(definition: str) -> _Encoder:
 def _count(texts: pa.Array, table: LengthTable, encoder: _Encoder) -> np.ndarray:
     """The three `_COUNTS` of a block of texts, one row each."""
     parts, part_bounds = encoder.between_specials(texts)
-    pieces = pre_tokens(parts)
-    bounds = np.searchsorted(flat_bytes(pieces)[1], flat_bytes(parts)[1][part_bounds])
-    lengths = table.look_up(pieces)
-    missed = np.flatnonzero(lengths == 0)
-    lengths[missed] = encoder.lengths(pieces.take(missed))
-    specials = np.diff(part_bounds) - 1
-    hits = np.diff(bounds - np.searchsorted(missed, bounds))
-    return np.stack([np.diff(bounds_of(lengths)[bounds]) + specials, np.diff(bounds), hits])
+    text_bounds = flat_bytes(parts)[1][part_bounds]
+    counts = np.zeros((len(_COUNTS), len(texts)), np.int64)
+    counts[0] = np.diff(part_bounds) - 1
+    for pieces in pre_token_blocks(parts):
+        edges = flat_bytes(pieces)[1]
+        bounds = np.searchsorted(edges, text_bounds.clip(0, edges[-1]))
+        lengths = table.look_up(pieces)
+        missed = np.flatnonzero(lengths == 0)
+        lengths[missed] = encoder.lengths(pieces.take(missed))
+        hits = bounds - np.searchsorted(missed, bounds)
+        counts += np.diff([bounds_of(lengths)[bounds], bounds, hits])
+        text_bounds = text_bounds - edges[-1]
+    return counts
 
 
 def _commonest(batches: Iterator[pa.RecordBatch], quota: int, count: int) -> Iterator[list]:
     """So many of the short pre-tokens in the first `quota` bytes, most frequent first."""
     taken = []
-    for texts in (batch["text"][rows] for batch in batches for rows in text_blocks(batch["text"])):
-        pieces = pre_tokens(texts)
+    for pieces in (block for batch in batches for block in pre_token_blocks(batch["text"])):
         bounds = flat_bytes(pieces)[1]
         taken.append(pieces.filter((bounds[1:] <= quota) & (np.diff(bounds) <= LONGEST_KEY)))
         if (quota := quota - bounds[-1]) <= 0:
