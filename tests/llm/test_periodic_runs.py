@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -74,6 +75,18 @@ def test_the_automaton_finds_overlapping_and_nested_runs(pieces):
     assert maximal_runs(symbols, 5) == brute_force_runs(symbols, 5)
 
 
+def test_a_long_loop_takes_few_bytes_per_symbol():
+    size = 20_000
+    tracemalloc.start()
+    try:
+        runs = maximal_runs(place % 50 for place in range(size))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert runs == [(0, size, 50)] and peak < 50 * size
+
+
 @pytest.mark.parametrize("least", [2, 7, 12])
 def test_runs_and_collapsed_texts_equal_brute_force(spark, least):
     loop = prose(1, 7)

@@ -8,9 +8,11 @@ have the period `distance`. They hold a square if `distance <= length`, and no s
 or the string would have ended later. A sequence of n symbols takes O(n log n) steps.
 """
 
+from array import array
 from collections.abc import Hashable, Iterable
 
 _NONE, _ROOT = 0, 1
+_NO_SYMBOL = object()
 
 
 class LastOccurrences:
@@ -18,12 +20,17 @@ class LastOccurrences:
 
     Every segment is a splay tree of states, shortest strings leftmost, whose top holds its colour.
     The `_up` of a top is the state that the segment hangs from.
+
+    States are places in flat arrays. In a periodic sequence nearly all have a single move, so the
+    first is held there too, as a `_symbol` and its `_target`, and only further ones in a dict.
     """
 
     def __init__(self) -> None:
-        self._moves: list[dict] = [{}, {}]
-        self._length, self._link, self._colour = [0, 0], [_NONE, _NONE], [0, 0]
-        self._left, self._right, self._up = [_NONE, _NONE], [_NONE, _NONE], [_NONE, _NONE]
+        self._fields = [array("i", [_NONE, _NONE]) for _ in range(7)]
+        self._length, self._link, self._target, self._colour = self._fields[:4]
+        self._left, self._right, self._up = self._fields[4:]
+        self._symbol: list = [_NO_SYMBOL, _NO_SYMBOL]
+        self._further: dict[int, dict] = {}
         self._whole = _ROOT
 
     def append(self, symbol: Hashable) -> list[tuple[int, int]]:
@@ -47,25 +54,41 @@ class LastOccurrences:
 
     def _extend(self, symbol: Hashable) -> int:
         """Add the state of the whole sequence, as a segment of its own."""
-        moves, length, link = self._moves, self._length, self._link
+        length, link = self._length, self._link
         state = self._whole
-        whole = self._whole = self._new_state(length[state] + 1, {})
-        while state and symbol not in moves[state]:
-            moves[state][symbol] = whole
+        whole = self._whole = self._new_state(length[state] + 1)
+        self._symbol[state] = symbol
+        while state and not (suffix := self._move(state, symbol)):
+            self._set_move(state, symbol, whole)
             state = link[state]
-        suffix = moves[state][symbol] if state else _ROOT
-        if state and length[suffix] > length[state] + 1:
+        if not state:
+            suffix = _ROOT
+        elif length[suffix] > length[state] + 1:
             longer, suffix = suffix, self._split(suffix, length[state] + 1)
-            while state and moves[state][symbol] == longer:
-                moves[state][symbol] = suffix
+            while state and self._move(state, symbol) == longer:
+                self._set_move(state, symbol, suffix)
                 state = link[state]
         link[whole] = self._up[whole] = suffix
         return whole
 
+    def _move(self, state: int, symbol: Hashable) -> int:
+        if self._symbol[state] == symbol:
+            return self._target[state]
+        return self._further[state].get(symbol, _NONE) if state in self._further else _NONE
+
+    def _set_move(self, state: int, symbol: Hashable, target: int) -> None:
+        if self._symbol[state] == symbol:
+            self._target[state] = target
+        else:
+            self._further.setdefault(state, {})[symbol] = target
+
     def _split(self, state: int, length: int) -> int:
         """Give the strings of up to `length` symbols a state just above, in the same segment."""
         left, up, link = self._left, self._up, self._link
-        shorter = self._new_state(length, self._moves[state].copy())
+        shorter = self._new_state(length)
+        self._symbol[shorter], self._target[shorter] = self._symbol[state], self._target[state]
+        if state in self._further:
+            self._further[shorter] = self._further[state].copy()
         link[shorter], link[state] = link[state], shorter
         self._splay(state)
         left[shorter] = left[state]
@@ -73,12 +96,12 @@ class LastOccurrences:
         up[shorter] = state
         return shorter
 
-    def _new_state(self, length: int, moves: dict) -> int:
-        self._moves.append(moves)
-        self._length.append(length)
-        for field in (self._link, self._colour, self._left, self._right, self._up):
+    def _new_state(self, length: int) -> int:
+        for field in self._fields:
             field.append(_NONE)
-        return len(self._moves) - 1
+        self._length[-1] = length
+        self._symbol.append(_NO_SYMBOL)
+        return len(self._symbol) - 1
 
     def _splay(self, state: int) -> None:
         """Make `state` the top of its segment, and hand it the colour."""
@@ -116,7 +139,7 @@ def maximal_runs(symbols: Iterable[Hashable], min_length: int = 2) -> list[tuple
     """
     automaton, ends = LastOccurrences(), {}
     for end, symbol in enumerate(symbols, start=1):
-        for square in automaton.append(symbol):
-            ends[square] = end
-    runs = ((start, end - start, period) for (start, period), end in sorted(ends.items()))
-    return [run for run in runs if run[1] >= min_length]
+        for start, period in automaton.append(symbol):
+            if end - start >= min_length:
+                ends[start, period] = end
+    return [(start, end - start, period) for (start, period), end in sorted(ends.items())]

@@ -38,7 +38,8 @@ def collapse_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
 
     A null, empty or blank text has no runs and collapses to "". Rows are judged alone, so repeated
     rows and null ids stay, and no rows give no rows. A long text is searched whole: a task needs
-    about 100 bytes per word of it, and 600 per word of its longest repetitive stretch.
+    about 100 bytes per word of it, also if it is one loop. A repetitive stretch that is not
+    periodic takes several hundred.
     """
     if min_words < 2:
         raise SettingsError("a run has at least two words")
@@ -61,7 +62,7 @@ def _collapse(texts: pa.Array, min_words: int) -> pa.StructArray:
     found = [
         (first + start, length, period)
         for first, end in _repetitive_stretches(symbols, bounds, min_words)
-        for start, length, period in maximal_runs(symbols[first:end].tolist(), min_words)
+        for start, length, period in maximal_runs(symbols[first:end].data, min_words)
     ]
     starts, lengths, periods = np.array(found, np.int64).reshape(-1, 3).T
     run_bounds = np.searchsorted(starts, bounds)
