@@ -4,12 +4,17 @@ import hashlib
 import random
 import re
 from collections import Counter
+from string import ascii_letters
+
+import numpy as np
+import pytest
 
 from tests.event_log import recorded
 from tests.llm.corpus import by_id, documents, in_order, prepared_rows, repetitive_rows
 from zonecast.llm import jobs, suffix_arrays
 from zonecast.llm.suffix_arrays import SuffixIndex, remove_repeated_strings
 from zonecast.llm.support import tables
+from zonecast.llm.support.arrays import RollingHash, hash_windows
 
 
 def by_counting(texts, length):
@@ -41,6 +46,30 @@ def test_odd_rows_in_small_pieces_with_crowded_suffixes_and_no_broadcast(spark,
     assert outcome(result) == list(by_counting([text for _, text in rows], 400))
 
 
+def test_strings_with_the_same_polynomial_hash_are_not_taken_for_repeats(spark, monkeypatch):
+    # Made-up letters that differ by the product of all (1 - x^n) up to 23, a multiple of 2^64.
+    difference = np.ones(1, int)
+    for power in range(1, 24):
+        difference = np.convolve(difference, [1, *[0] * (power - 1), -1])
+    twins = [(ord("m") + change).astype(np.uint8) for change in (difference, 0 * difference)]
+    assert len({RollingHash(twin).sliding(len(twin))[0] for twin in twins}) == 1
+
+    monkeypatch.setattr(suffix_arrays, "SLICE_PLACES", 1)
+    frames = ["".join(random.Random(seed).choices(ascii_letters, k=300)) for seed in range(40)]
+    texts = [f[:150] + twin.tobytes().decode() + f[150:] for f in frames for twin in twins]
+    result = remove_repeated_strings(documents(spark, enumerate(texts)), batches=1)
+    assert outcome(result) == [([], text.encode()) for text in texts]
+
+
+@pytest.mark.parametrize("width", [1, 7, 8, 9, 400, 1024, 5000])
+def test_windows_have_equal_hashes_only_if_they_are_equal(width):
+    thue_morse = bytes(place.bit_count() % 2 for place in range(4096))
+    windows = [thue_morse[at : at + width] for at in range(len(thue_morse) - width + 1)]
+    hashes = hash_windows(np.frombuffer(thue_morse, np.uint8), width).tolist()
+
+    assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
+
+
 def test_levels_merge_like_a_binary_counter_and_results_follow_each_batch(spark):
     draw = random.Random(3)
     texts = ["".join(draw.choices("ab", k=draw.randint(0, 60))) for _ in range(50)]

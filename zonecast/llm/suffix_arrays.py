@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
 from zonecast.functions.basics import or_zero
-from zonecast.llm.support.arrays import RollingHash, flat_bytes, minimizer_runs, ranges
+from zonecast.llm.support.arrays import (
+    RollingHash,
+    flat_bytes,
+    hash_windows,
+    minimizer_runs,
+    mix,
+    ranges,
+)
 from zonecast.llm.support.expressions import (
     SPANS,
     array_sum,
@@ -262,7 +269,7 @@ def _repeated_strings(block: pa.RecordBatch, length: int) -> list:
     data, bounds = flat_bytes(block["bytes"])
     counts = block["strings"].to_numpy()
     row, at = np.repeat(np.arange(len(counts)), counts), ranges(bounds[:-1], counts)
-    fingerprints = RollingHash(data).between(at, at + length)
+    fingerprints = hash_windows(data, length)[at]
     order = np.argsort(fingerprints)
     occurrences = np.diff(run_starts(fingerprints[order]), append=len(order))
     repeated = (block["copies"].to_numpy() > 1)[row]
@@ -277,11 +284,12 @@ def _repeated_strings(block: pa.RecordBatch, length: int) -> list:
 def _deeper_pieces(block: pa.RecordBatch, length: int, depth: int) -> list:
     """Cut pieces anew by the deeper suffix that their strings choose. Equal pieces come once."""
     data, bounds = flat_bytes(block["bytes"])
-    hashes = RollingHash(data)
+    hashes = mix(hash_windows(data, depth))
     runs = minimizer_runs(data, bounds, length, depth)
-    runs, keys = runs.folded(hashes.between(runs.anchor, runs.anchor + depth))
+    runs, keys = runs.folded(hashes[runs.anchor])
     ends = runs.first + runs.windows + (length - 1)
-    kept = np.sort(np.unique(hashes.between(runs.first, ends), return_index=True)[1])
+    whole = RollingHash(hashes).between(runs.first, ends - (depth - 1))
+    kept = np.sort(np.unique(whole, return_index=True)[1])
     pieces = (data[start:end].tobytes() for start, end in zip(runs.first[kept], ends[kept]))
     contents = list(pieces) if depth < length else pa.nulls(len(kept))
     place = _place_in_text(block, bounds, runs.row[kept], runs.first[kept])

@@ -107,10 +107,24 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(np.diff(bounds_of(terms.view(np.int64))[bounds]).view(np.uint64))
 
 
+def hash_windows(data: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of the `width` bytes from each place on, likewise without such families.
+
+    A window's hash is made of those of its two halves, so all of them take log `width` passes.
+    """
+    reach = min(width, 8)
+    hashes = eight_bytes(data)[: max(len(data) - reach + 1, 0)] & LOW_BYTES[reach]
+    while reach < width:
+        step = min(reach, width - reach)
+        hashes = mix(hashes[:-step] + np.uint64(reach * _BASE % 2**64)) + hashes[step:]
+        reach += step
+    return hashes
+
+
 class RollingHash:
     """64-bit polynomial hashes of any ranges of a sequence, the same wherever a range stands.
 
-    Certain patterns of a thousand symbols or more collide, such as Thue-Morse words.
+    Certain patterns collide: Thue-Morse words of a thousand symbols, and a few hundred bytes.
     """
 
     def __init__(self, symbols: np.ndarray):
