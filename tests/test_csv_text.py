@@ -8,14 +8,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.event_log import recorded
 from tests.samples import INF, PERSON_HEADER
 from tests.support import csv_rows, frame, rows_of, session_options
 from zonecast import InputError, Settings, Specification, Study
 from zonecast.functions.categories import count_flags
 from zonecast.jobs import runs
+from zonecast.sources.compressed import ENOUGH_FILES, plain_copies
 from zonecast.sources.csv_files import CsvFiles, write_csv
 from zonecast.sources.csv_records import with_line_breaks
 from zonecast.sources.model_inputs import read_model_inputs
+from zonecast.sources.peeking import FEW_FILES
 
 COLUMNS = {"id": "bigint", "note": "string", "more": "string"}
 PIECES = ["\n", "\n", "\n\n", "\r\n", "\r", '"', '""', ",", '","']
@@ -179,3 +182,70 @@ def test_one_file_has_one_header_and_gives_back_its_rows(spark, tmp_path):
     assert [tuple(row) for row in csv_rows(tmp_path / "a.csv")] == [("id", 'a "b"', "c,d")] * 50
     assert write_csv(table.limit(0), str(tmp_path / "b.csv"), True).count() == 0
     assert sorted(path.name for path in tmp_path.iterdir()) == ["a.csv", "b.csv"]
+
+
+def test_a_name_that_looks_like_a_pattern_means_just_its_own_file(spark, tmp_path):
+    names = ["copy [2].csv", "copy 2.csv", "copy*.csv", "{a,b}.csv"]
+    records = [(1, "a", None), (2, "b", None), (3, "two\nlines", None), (4, "d", None)]
+    for name, record in zip(names, records):
+        (tmp_path / name).write_bytes(as_csv(list(COLUMNS), [record]))
+
+    assert rows_of(read(spark, tmp_path)) == records
+    assert rows_of(read(spark, tmp_path / names[0])) == records[:1]
+
+
+@pytest.mark.parametrize("count", [2, FEW_FILES + 1], ids=["few files", "many files"])
+def test_a_header_may_be_wrapped_over_lines(spark, tmp_path, count):
+    header, mark = ["zone\nnumber", 'all\n\n"jobs",' + "\n7,7" * 9], b"\xef\xbb\xbf"
+    for taz in range(count):
+        (tmp_path / f"{taz}.csv").write_bytes(mark + as_csv(header, [(taz, 5)], "\r\n"))
+    source = CsvFiles(spark, str(tmp_path))
+
+    assert source.shared_columns == header
+    with session_options(spark, splits_of(1500)):
+        jobs = source.read_leading({"taz": "bigint", "emp": "int"})
+        assert rows_of(jobs) == [(taz, 5) for taz in range(count)]
+
+
+@pytest.mark.parametrize("one_file", [True, False], ids=["one file", "parts"])
+def test_a_wrapped_name_is_written_and_read_back(spark, tmp_path, one_file):
+    table = spark.range(9, numPartitions=3).toDF("years\nhere")
+    stored = write_csv(table, str(tmp_path / "a.csv"), one_file)
+
+    assert stored.columns == table.columns and rows_of(stored) == rows_of(table)
+
+
+@pytest.mark.parametrize(("lines", "fault"), [(3, "never closed"), (200, "does not end")])
+def test_a_header_whose_quote_stays_open_is_refused(spark, tmp_path, lines, fault):
+    (tmp_path / "a.csv").write_text('taz,"jobs\n' + f"1,{'0' * 999}\n" * lines)
+
+    with pytest.raises(InputError, match=fault):
+        CsvFiles(spark, str(tmp_path)).read_leading({"taz": "bigint", "emp": "int"})
+
+
+@pytest.mark.parametrize("remark", ["plain, é", "two\r\n\nlines"], ids=["plain", "broken"])
+def test_a_large_compressed_file_is_unpacked_once_and_read_by_many_tasks(spark, tmp_path, remark):
+    records = [(hid, 1001, 10, hid % 90, f"{remark} {hid}") for hid in range(20_000)]
+    content = as_csv(["hid", "block_id", "taz", "age", "remark"], records, "\r\n")
+    (path := tmp_path / "own [1] 5%.csv.gz").write_bytes(gzip.compress(content))
+
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        with recorded(spark, tmp_path / "log") as log:
+            inputs = read_model_inputs(spark, str(path), Settings())
+            assert rows_of(inputs) == records
+        assert largest_task_share(inputs) < 0.15
+    writes = [plan["simpleString"] for plan in log.plans.values()]
+    assert sum("InsertInto" in write and "unpacked-" in write for write in writes) == 1
+
+
+def test_compressed_files_that_share_the_work_evenly_stay_packed(spark, tmp_path):
+    paths = [tmp_path / f"{number}.csv.gz" for number in range(ENOUGH_FILES + 1)]
+    for path in paths:
+        records = awkward_records(900 if path == paths[0] else 30, 5)
+        path.write_bytes(gzip.compress(as_csv(list(COLUMNS), records)))
+    uris = [path.as_uri() for path in paths]
+
+    assert not plain_copies(spark, uris)
+    with session_options(spark, splits_of(800)):
+        assert not plain_copies(spark, uris[1:])
+        assert list(plain_copies(spark, uris)) == uris[:1]

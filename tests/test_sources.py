@@ -263,7 +263,7 @@ def test_household_and_state_filters_reach_the_csv_scan(spark, tmp_path, capsys)
 
 
 def test_the_headers_of_many_files_are_read_in_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.delattr("zonecast.sources.files.first_line")
+    monkeypatch.delattr("zonecast.sources.files.opened_lines")
     files = {f"é {n}%.csv": f"\na,b\n{n},0\n" if n % 2 else f"B,A\n0,{n}\n" for n in range(20)}
     source = CsvFiles(spark, write_files(tmp_path, {**files, "empty.csv": ""}))
 

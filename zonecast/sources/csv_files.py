@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import posixpath
 import re
 import uuid
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from zonecast.errors import InputError
 from zonecast.functions.basics import column, nan_to_null, quoted
 from zonecast.sources import csv_records, files
+from zonecast.sources.compressed import plain_copies
 from zonecast.sources.conversion import locate_columns
-from zonecast.sources.peeking import FEW_FILES, first_line, peek
+from zonecast.sources.peeking import FEW_FILES, csv_header, header_names, peek
 from zonecast.sources.publication import replacing
 from zonecast.sources.schemas import ddl
 
@@ -26,7 +28,6 @@ _SPELLINGS = {"nanValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
 # Spark's reader rejects `17.0` as a whole number. A double holds any int exactly; an id needs text.
 _READ_AS = {"int": "double", "bigint": "string", "boolean": "string"}
 _MOST_CHECKS_SPELT_OUT = 3
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The types that are inferred, narrowest first, and how their values are spelt.
 _INFERRED = ("bigint", "decimal(38,0)", "double", "string")
 _WHOLE = r"\A[+-]?[0-9]++(\.0)?\z"
@@ -73,11 +74,12 @@ def read_written_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
 
     A part with text is read by one task, as one task wrote it.
     """
-    has_text = "string" in columns.values()
+    has_text = "string" in columns.values() or _spans_lines(columns)
     if has_text and files.is_file(spark, path):
         return CsvFiles(spark, path).read(columns, multiline=True, exact_text=True)
     checks = {"mode": "FAILFAST", "enforceSchema": False, "header": True}
-    return spark.read.csv(path, ddl(columns), multiLine=has_text, **checks, **_DIALECT)
+    literal = files.literal_patterns([path])
+    return spark.read.csv(literal, ddl(columns), multiLine=has_text, **checks, **_DIALECT)
 
 
 class CsvFiles:
@@ -85,7 +87,8 @@ class CsvFiles:
 
     Spark applies a schema by position, but files from other tools come in any column order, so
     the headers are looked at first. Whole numbers may end in `.0`. Empty fields, `NA` and `NaN`
-    are null; any other value that does not fit its type fails the job.
+    are null; any other value that does not fit its type fails the job. Paths hold no wildcards,
+    and a quoted name in a header may be wrapped over lines, as spreadsheets write it.
     """
 
     def __init__(self, spark: SparkSession, *paths: str) -> None:
@@ -163,12 +166,19 @@ class CsvFiles:
             parts.append(_typed(fields, columns))
         return reduce(DataFrame.unionByName, parts)
 
+    @cached_property
+    def _splittable(self) -> dict[Header, list[str]]:
+        """Per header: its files, with a plain copy in place of each large compressed one."""
+        everything = [path for paths in self._layouts.values() for path in paths]
+        plain = plain_copies(self._spark, everything)
+        return {header: [plain.get(p, p) for p in paths] for header, paths in self._layouts.items()}
+
     @cached_property
     def _by_line_breaks(self) -> dict[Header, tuple[list[str], DataFrame | None]]:
         """Per header: the files whose lines are records, and the records of the others."""
-        everything = [path for paths in self._layouts.values() for path in paths]
+        everything = [path for paths in self._splittable.values() for path in paths]
         broken, divided = set(csv_records.with_line_breaks(self._spark, everything)), {}
-        for header, paths in self._layouts.items():
+        for header, paths in self._splittable.items():
             own = [path for path in paths if path in broken]
             records = csv_records.whole_records(self._spark, own) if own else None
             divided[header] = [path for path in paths if path not in broken], records
@@ -189,10 +199,11 @@ class CsvFiles:
             names = [f"field{at}" for at in range(len(header))]
         schema = ", ".join(f"{name} {read_as.get(at, 'string')}" for at, name in enumerate(names))
         options = {**_DIALECT, **_SPELLINGS, "mode": "FAILFAST", "nullValue": gap}
-        paths, records = self._layouts[header], None
-        if multiline:
+        paths, records = self._splittable[header], None
+        if multiline or _spans_lines(header):
             paths, records = self._by_line_breaks[header]
-        parts = [self._spark.read.csv(paths, schema, header=True, **options)] if paths else []
+        literal = files.literal_patterns(paths)
+        parts = [self._spark.read.csv(literal, schema, header=True, **options)] if paths else []
         if records is not None:
             parts.append(records.select(F.inline(F.array(F.from_csv("text", schema, options)))))
         return reduce(DataFrame.union, parts).select([names[at] for at in kinds]).toDF(*columns)
@@ -250,19 +261,30 @@ def _fault(value: Column, name: Column) -> Column:
     return F.raise_error(F.format_string("%s holds a value that does not fit: %s", name, value))
 
 
+def _spans_lines(header: Iterable[str]) -> bool:
+    return any("\n" in name for name in header)
+
+
 def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header, list[str]]:
     """The parts that one Spark job wrote share a header, so only one of them is opened."""
-    by_writer = files.by_writer(spark.read.text(list(paths)).inputFiles())
-    lines = _first_lines(spark, [members[0] for members in by_writer])
+    by_writer = files.by_writer(spark.read.text(files.literal_patterns(paths)).inputFiles())
+    headers = _headers(spark, [members[0] for members in by_writer])
     by_header = defaultdict(list)
-    for members, line in zip(by_writer, lines):
-        if line:
-            header = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
+    for members, header in zip(by_writer, headers):
+        if header:
             by_header[tuple(header)] += members
     return dict(by_header)
 
 
-def _first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
-    """Each file's first non-blank line. Many files are opened by tasks, as far as those can."""
-    found = peek(spark, paths, first_line) if len(paths) > FEW_FILES else [None] * len(paths)
-    return [files.first_line(spark, p) if line is None else line for p, line in zip(paths, found)]
+def _headers(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The names in each file's header. Many files are opened by tasks, as far as those can."""
+
+    def opened(path: str) -> list[str]:
+        with files.opened_lines(spark, path) as lines:
+            try:
+                return header_names(lines)
+            except csv.Error as error:
+                raise InputError(f"the header of {path} does not end: {error}") from error
+
+    found = peek(spark, paths, csv_header) if len(paths) > FEW_FILES else [None] * len(paths)
+    return [json.loads(names) if names else opened(path) for path, names in zip(paths, found)]

@@ -4,6 +4,7 @@ A batch has the lines of one or more splits in order: their `file`, the `start`
 and whether they end inside quotes if they begin outside (`opens`) or inside (`stays`).
 """
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
@@ -75,13 +76,21 @@ def _inside_after(block: pa.RecordBatch, inside: bool) -> np.ndarray:
 
 
 def _without_header(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The header ends with the first non-blank line that ends outside quotes."""
+    header, inside = "", False
     for block in blocks:
-        header = pc.index(pc.match_substring_regex(block["text"], r"\S"), True).as_py()
-        if header >= 0:
-            if "\r" in block["text"][header].as_py().rstrip():
+        after = _inside_after(block, inside)
+        filled = pc.match_substring_regex(block["text"], r"\S").to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(filled & ~after)
+        taken = ends[0] + 1 if len(ends) else len(block)
+        header, inside = header + "".join(block["text"][:taken].to_pylist()), bool(after[taken - 1])
+        if len(ends):
+            if "\r" in re.sub('"[^"]*"', "", header).strip():
                 raise ValueError("records with line breaks in them must end in LF or CRLF, not CR")
-            yield from filter(len, [block[header + 1 :]])
+            yield from filter(len, [block[taken:]])
             break
+    if inside:
+        raise ValueError("a header must end within the first split of its file")
     yield from blocks
 
 

@@ -36,7 +36,7 @@ _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 def with_line_breaks(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Those of the files in which a line ends inside quotes, by one scan in many tasks."""
-    lines = spark.read.text(list(paths)).where(_opens(F.col("value")))
+    lines = spark.read.text(files.literal_patterns(paths)).where(_opens(F.col("value")))
     uris = lines.select("_metadata.file_path").distinct().collect()
     found = {files.identity(uri) for (uri,) in uris}
     return [path for path in paths if files.identity(path, encoded=False) in found]
@@ -45,7 +45,7 @@ def with_line_breaks(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 def whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The `text` of every record but the headers. Records end in LF or CRLF."""
     text = F.col("value")
-    lines = _with_fixed_splits(spark).read.text(list(paths), lineSep="\n")
+    lines = _with_fixed_splits(spark).read.text(files.literal_patterns(paths), lineSep="\n")
     lines = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),

@@ -3,8 +3,8 @@
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import is_instance_of
@@ -30,6 +30,11 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def literal_patterns(paths: Iterable[str]) -> list[str]:
+    """The `literal_pattern` of each path."""
+    return [literal_pattern(str(path)) for path in paths]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, target = _locate(spark, path)
@@ -77,12 +82,13 @@ def signature(spark: SparkSession, paths: Sequence[str]) -> int | None:
     """A digest of the names, sizes and times of all files at `paths`; no content is read."""
     if not paths:
         return None
-    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    listing = spark.read.load(literal_patterns(paths), "binaryFile", recursiveFileLookup=True)
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first non-blank line of a plain or compressed text file, if it has one."""
+@contextmanager
+def opened_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """The lines of a plain or compressed text file, fetched one by one; for its first few."""
     system, target = _locate(spark, path)
     jvm = spark.sparkContext._jvm
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
@@ -90,7 +96,7 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         codec = codecs.getCodec(target)
         stream = codec.createInputStream(raw) if codec else raw
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return next((line for line in iter(reader.readLine, None) if line.strip()), None)
+        yield iter(reader.readLine, None)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,9 +1,12 @@
 """Looking at the header or footer of very many files, in tasks that read nothing else of them."""
 
+import csv
 import hashlib
 import io
+import json
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import dropwhile
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Opening so many files one by one costs less than starting Python workers to do it.
 FEW_FILES = 16
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 Look = Callable[[FileSystem, str], str]
 
 
@@ -27,7 +32,7 @@ def peek(spark: SparkSession, paths: Sequence[str], look: Look) -> list[str | No
     def attempt(path: str) -> str | None:
         try:
             return look(*FileSystem.from_uri(quote(path, safe=":/@")))
-        except (pa.ArrowException, OSError, UnicodeDecodeError):
+        except (pa.ArrowException, OSError, UnicodeDecodeError, csv.Error):
             return None
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,10 +45,16 @@ def peek(spark: SparkSession, paths: Sequence[str], look: Look) -> list[str | No
     return [found[path] for path in paths]
 
 
-def first_line(system: FileSystem, path: str) -> str:
-    """The first non-blank line of a plain or compressed text file; empty if it has none."""
+def csv_header(system: FileSystem, path: str) -> str:
+    """The `header_names` of a plain or compressed CSV file, as a JSON list."""
     with io.TextIOWrapper(system.open_input_stream(path), "utf-8") as lines:
-        return next((line.rstrip("\n") for line in lines if line.strip()), "")
+        return json.dumps(header_names(line.rstrip("\n") for line in lines))
+
+
+def header_names(lines: Iterable[str]) -> list[str]:
+    """The fields of the first non-blank record, if there is one. A quoted one may span lines."""
+    bare = (line.removeprefix(_BYTE_ORDER_MARK) + "\n" for line in lines)
+    return next(csv.reader(dropwhile(str.isspace, bare)), [])
 
 
 def schema_digest(system: FileSystem, path: str) -> str:
