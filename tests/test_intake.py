@@ -138,3 +138,49 @@ def test_the_job_takes_any_table_in_the_types_of_the_settings(spark, tmp_path):
     assert rows_of(loaded) == [(10, 1.5)]
     with pytest.raises(SettingsError, match="quarters"):
         streams.stream_parts(spark, tmp_path, table="quarters")
+
+
+def damage(path, row_group, column):
+    """Overwrite the start of a column's pages in one row group, and leave the footer sound."""
+    at = pq.read_metadata(path).row_group(row_group).column(column).data_page_offset
+    with open(path, "r+b") as part:
+        part.seek(at)
+        part.write(b"\xff" * 24)
+
+
+@pytest.mark.parametrize("column", [1, 2], ids=["a converted column", "a copied column"])
+def test_a_part_with_damaged_pages_gives_no_row_and_holds_up_no_other(spark, tmp_path, column):
+    arriving = tmp_path / "in"
+    deliver(arriving, "sound", taz=[1], jobs=[2.0], area=[0.5], remark=["a"])
+    many = pa.table({"taz": [7] * 9, "jobs": [1.0] * 9, "area": [1.0] * 9, "remark": ["b"] * 9})
+    for name, place in {"early": (0, column), "late [1]": (2, column), "unused": (1, 3)}.items():
+        pq.write_table(many, arriving / name, row_group_size=3)
+        damage(arriving / name, *place)
+    (arriving / "cut off").write_bytes(b"PAR1")
+    store = Intake(spark, str(tmp_path / "out"), COLUMNS)
+    take_in_parts(str(arriving), store, files_per_batch=9).awaitTermination()
+
+    assert rows_of(store.table()) == [(1, 2, 0.5), *[(7, 1, 1.0)] * 9]
+    found = outcomes(store)
+    assert (found["sound"], found["unused"]) == ((1, None), (9, None))
+    assert found["early"] == found["late [1]"] == (0, "the part has pages that cannot be decoded")
+    assert "is no Parquet file" in found["cut off"][1]
+
+
+def test_a_part_that_fails_only_for_a_while_is_loaded_by_the_replay(spark, tmp_path, monkeypatch):
+    arriving = tmp_path / "in"
+    parts = [deliver(arriving, "a", taz=[1], jobs=[2], area=[0.5])]
+    content, look_for_damage = (arriving / "a").read_bytes(), intake.damaged_parts
+    damage(arriving / "a", 0, 2)
+
+    def after_recovery(*arguments):
+        (arriving / "a").write_bytes(content)
+        return look_for_damage(*arguments)
+
+    monkeypatch.setattr(intake, "damaged_parts", after_recovery)
+    store = Intake(spark, str(tmp_path / "out"), COLUMNS)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.load(parts, 0, str(arriving))
+    store.load(parts, 0, str(arriving))
+
+    assert rows_of(store.table()) == [(1, 2, 0.5)] and outcomes(store) == {"a": (1, None)}

@@ -3,9 +3,12 @@
 import posixpath
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +20,15 @@ from zonecast.sources import files
 from zonecast.sources.conversion import first_misfit, with_types
 from zonecast.sources.documents import read_receipt, write_document
 from zonecast.sources.files import child
-from zonecast.sources.parquet_files import alike_parts, open_parts
+from zonecast.sources.parquet_files import alike_parts, damaged_parts, open_parts
 from zonecast.sources.schemas import ddl
 
 ROWS, LEDGER = "rows.parquet", "ledger.parquet"
 LEDGER_COLUMNS = {"part": "string", "loaded_rows": "bigint", "fault": "string", "batch": "bigint"}
 
 _START = -1
+_UNREADABLE = "FAILED_READ_FILE"
+_DAMAGED = "the part has pages that cannot be decoded"
 
 
 class Entry(NamedTuple):
@@ -39,8 +44,9 @@ class Intake:
 
     Every file of the table has the declared `columns`, with null for NaN, and appears complete by
     a rename, so streams can watch `table_path`. A part is loaded whole or not at all. One that is
-    no Parquet file, lacks a column other than the `optional` ones, or holds a value that its type
-    cannot take stays where it is, and the ledger says why. Deliver it again under a new name.
+    no Parquet file, has damaged pages, lacks a column other than the `optional` ones, or holds a
+    value that its type cannot take stays where it is, and the ledger says why. Deliver it again
+    under a new name.
     """
 
     def __init__(
@@ -75,14 +81,29 @@ class Intake:
                 raise SettingsError(f"{self.folder} has taken in other {changed}; use a new folder")
             self._reveal(child(self.folder, receipt["staging"]))
             return
-        own_staging = child(self.folder, f"_staging-{uuid.uuid4().hex}")
-        self._stage(parts, batch, source, own_staging)
+        try:
+            own_staging = self._staged(parts, [], batch, source)
+        except (Py4JJavaError, PySparkException) as error:
+            # Damage is rare, so it is looked for only after a scan has failed.
+            if _UNREADABLE not in str(error) or not (damaged := self._damaged(parts, source)):
+                raise
+            own_staging = self._staged(sorted({*parts} - {*damaged}), damaged, batch, source)
         write_document(spark, path, {**basis, "staging": posixpath.basename(own_staging)})
         self._reveal(own_staging)
         files.delete_own(spark, own_staging)
 
-    def _stage(self, parts: Sequence[str], batch: int, source: str, staging: str) -> None:
-        spark, tables, entries = self.spark, [empty_table(self.spark, self._columns)], []
+    def _damaged(self, parts: Sequence[str], source: str) -> list[str]:
+        found = []
+        for paths in alike_parts(self.spark, [[part] for part in parts]):
+            # A part without a footer gets its entry when it is staged.
+            with suppress(InputError):
+                found += damaged_parts(self.spark, paths, self._columns, source)
+        return found
+
+    def _staged(self, parts: Sequence[str], damaged: Sequence[str], batch: int, source: str) -> str:
+        """A new folder with the rows of `parts`, and the ledger of these and the `damaged` ones."""
+        spark, tables = self.spark, [empty_table(self.spark, self._columns)]
+        entries = [Entry(part, fault=_DAMAGED) for part in damaged]
         for paths in alike_parts(spark, [[part] for part in parts]):
             try:
                 rows, found = self._sound_rows(open_parts(spark, paths, source), paths)
@@ -94,11 +115,17 @@ class Intake:
         gaps = {name: nan_to_null(name) for name, kind in self._columns.items() if kind == "double"}
         table = union_parts(tables).withColumns(gaps)
         ledger = literal_table(spark, [(*entry, batch) for entry in entries], LEDGER_COLUMNS)
-        together(
-            spark,
-            partial(table.write.parquet, child(staging, ROWS)),
-            partial(ledger.coalesce(1).write.parquet, child(staging, LEDGER)),
-        )
+        own_staging = child(self.folder, f"_staging-{uuid.uuid4().hex}")
+        try:
+            together(
+                spark,
+                partial(table.write.parquet, child(own_staging, ROWS)),
+                partial(ledger.coalesce(1).write.parquet, child(own_staging, LEDGER)),
+            )
+        except BaseException:
+            files.delete_own(spark, own_staging)
+            raise
+        return own_staging
 
     def _sound_rows(self, stored: DataFrame, paths: Sequence[str]) -> tuple[DataFrame, list[Entry]]:
         """The typed rows of the faultless parts of one layout, and an entry for each of its parts.

@@ -6,7 +6,8 @@ from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.errors import InputError
 from zonecast.functions.basics import column
@@ -28,7 +29,7 @@ class ParquetFiles:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         try:
-            whole = spark.read.parquet(path)
+            whole = spark.read.parquet(*files.literal_patterns([path]))
         except AnalysisException as error:
             raise InputError(f"no Parquet table at {path}: {error.getCondition()}") from error
         written = files.by_writer(whole.inputFiles())
@@ -62,15 +63,43 @@ class ParquetFiles:
 
 def open_parts(spark: SparkSession, paths: Sequence[str], folder: str | None = None) -> DataFrame:
     """One scan of parts with the same layout. Subfolders of `folder` such as `peak=AM` count."""
-    reader = spark.read.option("basePath", folder) if folder else spark.read
     try:
-        return reader.parquet(*map(files.literal_pattern, paths))
+        return _below(spark.read, folder).parquet(*files.literal_patterns(paths))
     except Py4JJavaError as error:
         if _NO_FOOTER not in str(error):
             raise
         raise InputError(f"{paths[0]} is cut off or is no Parquet file") from error
 
 
+def damaged_parts(
+    spark: SparkSession, paths: Sequence[str], columns: Collection[str], folder: str | None = None
+) -> list[str]:
+    """Those of the parts of one layout whose `columns` give fewer rows than their footers promise.
+
+    A passing fault of the storage can cut a scan short too. So the suspects are read a second time,
+    and only those that lose just as many rows again count as damaged.
+    """
+
+    def rows_by_part(rows: DataFrame, *further: Column) -> dict[str, int]:
+        uri = rows.metadataColumn("_metadata")["file_path"]
+        found = rows.groupBy(uri).agg(F.count("*"), *further).collect()
+        return {files.identity(row[0]): row[1] for row in found}
+
+    def shortfalls(suspects: Sequence[str]) -> dict[str, int]:
+        footers = open_parts(spark, suspects, folder)
+        reader = spark.read.schema(footers.schema).option("ignoreCorruptFiles", True)
+        pages = _below(reader, folder).parquet(*files.literal_patterns(suspects))
+        values = [column(name) for name in pages.columns if name.lower() in wanted]
+        decoded = rows_by_part(pages, F.bit_xor(F.xxhash64(F.lit(0), *values)))
+        lost = {at: rows - decoded.get(at, 0) for at, rows in rows_by_part(footers).items()}
+        return {p: rows for p in suspects if (rows := lost.get(files.identity(p, encoded=False)))}
+
+    wanted = {name.lower() for name in columns}
+    first = shortfalls(paths)
+    again = shortfalls(list(first)) if first else {}
+    return [path for path, rows in again.items() if rows == first[path]]
+
+
 def alike_parts(spark: SparkSession, groups: list[list[str]]) -> list[list[str]]:
     """Merge the groups of paths whose first parts have the same columns and types.
 
@@ -93,6 +122,10 @@ def alike_parts(spark: SparkSession, groups: list[list[str]]) -> list[list[str]]
     return _merged(groups, [found for turn in turns for found in together(spark, *turn)])
 
 
+def _below(reader: DataFrameReader, folder: str | None) -> DataFrameReader:
+    return reader.option("basePath", folder) if folder else reader
+
+
 def _merged(groups: Sequence[list[str]], keys: Sequence) -> list[list[str]]:
     merged = defaultdict(list)
     for key, paths in zip(keys, groups, strict=True):
