@@ -3,12 +3,14 @@
 import json
 import math
 from collections.abc import Iterable
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIGIT, _DIGITS = 2**21, 3
+PARTS = _DIGITS + 1
 
 
 def quoted(name: str) -> str:
@@ -67,36 +69,45 @@ def totals(names: Iterable[str]) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in map(quoted, names)]
 
 
-def exact_total(name: str) -> Column:
+def exact_total(name: str, times: str | None = None) -> Column:
     """The `total` of a column of doubles, the same to the last bit however its rows are divided.
 
     Adding doubles rounds at every step, so their order decides whether 25 times 0.1 rounds to 2
     or to 3. Here each value is cut into a whole number and three digits of 21 bits after the point,
     which hold all of it unless it is below 0.0005. These add up without rounding, for 2^42 rows
     whose sizes total less than 2^53. Null and NaN are skipped, and infinities stay.
+
+    With `times`, a column of whole numbers, each row counts just as so many copies of it would.
     """
     value, fraction = quoted(name), "0"
-    whole, *digits = _digits(name)
+    whole, *digits = _digits(name, times)
     for digit in reversed(digits):
         fraction = f"({fraction} + sum({digit})) / {_DIGIT}D"
     return F.expr(f"coalesce(sum({whole}), 0) + coalesce({fraction}, 0) AS {value}")
 
 
-def exact_parts(name: str) -> Column:
+def exact_parts(name: str, times: str | None = None) -> Column:
     """An array of the whole number and the digits, at their place values, that `exact_total` adds.
 
     Parts of the same place can be added and withdrawn as plain doubles, for 2^32 rows, without
-    rounding. The `exact_total` of such running sums is that of the values still in them.
+    rounding. `total_of_parts` joins such running sums again.
     """
-    parts = (f"{digit} / {_DIGIT**place}D" for place, digit in enumerate(_digits(name)))
+    parts = (f"{digit} / {_DIGIT**place}D" for place, digit in enumerate(_digits(name, times)))
     return F.expr(f"array({', '.join(parts)})")
 
 
-def _digits(name: str) -> list[str]:
+def total_of_parts(name: str, place: str) -> Column:
+    """From sums of `exact_parts` by their `place`, the very `exact_total` of the values in them."""
+    whole, *digits = (total(F.when(column(place) == at, column(name))) for at in range(PARTS))
+    return (whole + reduce(Column.__add__, reversed(digits))).alias(name)
+
+
+def _digits(name: str, times: str | None) -> list[str]:
     """SQL for the whole number nearest to a value, and for each signed digit of what is left."""
     scaled = [f"rint({quoted(name)} * {_DIGIT**place}D)" for place in range(_DIGITS + 1)]
     rests = (f"{finer} - {coarser} * {_DIGIT}D" for coarser, finer in pairwise(scaled))
-    return [f"nanvl(rint({quoted(name)}), 0)", *(f"try_cast({rest} AS BIGINT)" for rest in rests)]
+    digits = [f"nanvl(rint({quoted(name)}), 0)", *(f"try_cast({rest} AS BIGINT)" for rest in rests)]
+    return [f"{digit} * {quoted(times)}" for digit in digits] if times else digits
 
 
 def reproducible_totals(rows: DataFrame, names: Iterable[str]) -> list[Column]:

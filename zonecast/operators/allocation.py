@@ -6,12 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
-from zonecast.functions.basics import column, exact_total, flag, nan_to_null, quoted
+from zonecast.functions.basics import (
+    PARTS,
+    column,
+    exact_parts,
+    exact_total,
+    flag,
+    nan_to_null,
+    quoted,
+    total_of_parts,
+    totals,
+)
 from zonecast.operators.crosswalk import zone_shares
 from zonecast.operators.joins import CrowdedKeys, salted_join, skew_join
 from zonecast.operators.ranking import numbered, running_total
 from zonecast.operators.relational import fan_out
 
+_PLACE = "_place"
 _RANKS_PER_PAGE = 1024
 _UNITS_PER_BLOCK = 2.0**52
 
@@ -57,22 +68,54 @@ def weigh(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: column(name) * factor for name in measures})
 
 
-def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def sum_by(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], times: str | None = None
+) -> DataFrame:
     """Unrounded sums of the measures, skipping null and NaN. Rows with a null key are left out.
 
     The sums are doubles, and the same to the last bit however the rows are ordered or divided.
+    `times` names a column that says how many like rows each one stands for.
     """
     require_columns(rows, [*keys, *measures])
-    whole = {name for name, kind in rows.dtypes if kind.endswith("int")}
+    whole, factor = _whole_columns(rows), f" * {quoted(times)}" if times else ""
 
     def summed(name: str) -> Column:
         if name not in whole:
-            return exact_total(name)
-        return F.expr(f"coalesce(sum(double({quoted(name)})), 0) AS {quoted(name)}")
+            return exact_total(name, times)
+        return F.expr(f"coalesce(sum(double({quoted(name)}){factor}), 0) AS {quoted(name)}")
 
     return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*map(summed, measures))
 
 
+def open_sums(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], times: str | None = None
+) -> DataFrame:
+    """The sums of `sum_by` in a form to which others can be added later without any rounding.
+
+    A key has one row for whole numbers and, if a measure is fractional, one for each further digit.
+    """
+    require_columns(rows, [*keys, *measures])
+    if _whole_columns(rows).issuperset(measures):
+        return sum_by(rows, keys, measures, times).withColumn(_PLACE, F.lit(0))
+    places = rows.dropna(subset=list(keys)).withColumn(_PLACE, F.explode(F.lit([*range(PARTS)])))
+    parts = places.withColumns({name: F.get(exact_parts(name, times), _PLACE) for name in measures})
+    return merged_sums(parts, keys, measures)
+
+
+def merged_sums(sums: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The rows of any number of `open_sums`, as those of one."""
+    return sums.groupBy(*keys, _PLACE).agg(*totals(measures))
+
+
+def closed_sums(sums: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """From any number of `open_sums`, what `sum_by` gives for all their rows together."""
+    return sums.groupBy(*keys).agg(*(total_of_parts(name, _PLACE) for name in measures))
+
+
+def _whole_columns(rows: DataFrame) -> set[str]:
+    return {name for name, kind in rows.dtypes if kind.endswith("int")}
+
+
 def round_totals(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Round each sum on its own, halves to even."""
     return sums.withColumns({name: F.bround(column(name)) for name in measures})

@@ -1,5 +1,7 @@
 """Totals that grow batch by batch, and do not depend on where the batches were cut."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from zonecast.errors import SettingsError
@@ -12,28 +14,36 @@ from zonecast.sources.snapshots import Snapshot
 TOTALS = "zone_totals"
 SUMS = "running_sums"
 
-_BLOCKS = "block_sums"
+_BLOCKS = "open_block_sums"
 
 
-def add_blocks(study: Study, added: DataFrame, previous: Snapshot | None, draft: Snapshot) -> None:
-    """Add a batch's `Study.block_sums`, and store the unrounded `SUMS` and the `TOTALS`.
+def add_blocks(
+    study: Study,
+    scored: DataFrame,
+    previous: Snapshot | None,
+    draft: Snapshot,
+    times: str | None = None,
+) -> None:
+    """Add a batch of scored rows, each `times` over, and store the unrounded `SUMS` and `TOTALS`.
 
     Splitting each batch by area and adding the outcomes would round at every batch, and so move
-    a total that lies on a half. Instead the blocks' counts are logged as whole numbers, and the
-    totals that a batch adds to are split afresh. They then equal those of one run over all
-    households to the last bit. A measure with fractions of its own, such as income, is rounded
-    once more whenever the log's layers merge.
+    a total that lies on a half. Instead the blocks' sums are logged as `open_sums`, and the totals
+    that a batch adds to are split afresh. They then equal those of one run over all households to
+    the last bit, also for a measure with fractions of its own, such as income.
     """
     if previous and not previous.layers(_BLOCKS):
-        raise SettingsError(f"{previous.folder} has no counts per block; use a new output folder")
-    settings, added = study.settings, draft.write(_BLOCKS, added)
-    draft.append(_BLOCKS, added, study.block_sums)
+        raise SettingsError(f"{previous.folder} has no sums per block; use a new output folder")
+    settings = study.settings
+    columns = {"keys": study.block_keys, "measures": settings.counted_columns}
+    added = draft.write(_BLOCKS, allocation.open_sums(scored, **columns, times=times))
+    draft.append(_BLOCKS, added, partial(allocation.merged_sums, **columns))
     if previous is None:
-        sums = study.spread(added)
+        sums = study.spread(allocation.closed_sums(added, **columns))
     else:
         key = settings.totals_key
         changed = draft.write("changed_totals", study.split(added).select(key).dropna().distinct())
-        blocks = study.block_sums(_behind(study, changed, union_parts(draft.layers(_BLOCKS))))
+        logged = _behind(study, changed, union_parts(draft.layers(_BLOCKS)))
+        blocks = allocation.closed_sums(logged, **columns)
         fresh = study.spread(blocks).join(changed, key, "left_semi")
         sums = replace_rows(previous.read(SUMS), fresh, changed)
     draft.write(TOTALS, allocation.round_totals(draft.write(SUMS, sums), settings.counted_columns))

@@ -391,12 +391,17 @@ class Study:
         """Scored cohorts, whose `area_fct` is the number of households that they give a zone."""
         by = ["block_id", "taz"] if self.settings.zone_from == "crosswalk" else ["block_id"]
         pieces = self.grouped.fragments(allocation.summed_factors(self.crosswalk, by))
-        return _times_size(pieces, ["area_fct"])
+        return pieces.withColumn("area_fct", F.col("area_fct") * _cohort_size())
 
-    def block_sums(self, scored: DataFrame, *further: str) -> DataFrame:
-        """The counted and any `further` columns of scored rows, summed per block and totals key."""
-        keys = list(dict.fromkeys(["block_id", self.settings.totals_key]))
-        return allocation.sum_by(scored, keys, [*self.settings.counted_columns, *further])
+    @property
+    def block_keys(self) -> list[str]:
+        """What scored rows are summed by before they are split: the block and the totals' key."""
+        return list(dict.fromkeys(["block_id", self.settings.totals_key]))
+
+    def block_sums(self, scored: DataFrame, *further: str, times: str | None = None) -> DataFrame:
+        """The counted and any `further` columns of scored rows, summed by the `block_keys`."""
+        measures = [*self.settings.counted_columns, *further]
+        return allocation.sum_by(scored, self.block_keys, measures, times)
 
     def spread(self, block_sums: DataFrame) -> DataFrame:
         """The unrounded totals: `block_sums` split by area and added up."""
@@ -408,17 +413,17 @@ class Study:
         return self.spread(self.block_sums(scored))
 
     @step
-    def scored_blocks(self) -> DataFrame:
-        """The `block_sums` of all model inputs, from their cohorts."""
+    def scored_cohorts(self) -> DataFrame:
+        """The scored model inputs that can reach a total, each for `COHORT_SIZE` like ones."""
         grouped = self.grouped
         grouped.build("places", "has_block_zero")
         scored = grouped.scored if grouped.has_block_zero else grouped.score(self.cohorts)
-        return self.block_sums(_times_size(scored, self.settings.counted_columns))
+        return scored.withColumn(COHORT_SIZE, _cohort_size())
 
     @step
     def sums(self) -> DataFrame:
         """The unrounded totals."""
-        return self.spread(self.scored_blocks)
+        return self.spread(self.block_sums(self.scored_cohorts, times=COHORT_SIZE))
 
     @step
     def totals(self) -> DataFrame:
@@ -458,8 +463,6 @@ class _CohortStudy(Study):
         return {}
 
 
-def _times_size(cohorts: DataFrame, names: list[str]) -> DataFrame:
-    """Multiply columns by the size of the cohort. A blank row has none, and counts once."""
-    allocation.require_columns(cohorts, names)
-    size = F.greatest(COHORT_SIZE, F.lit(1))
-    return cohorts.withColumns({name: column(name) * size for name in names})
+def _cohort_size() -> Column:
+    """A blank row has no size, and counts once."""
+    return F.greatest(COHORT_SIZE, F.lit(1))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.operators.households import cohorts, household_records
+from zonecast.operators.households import COHORT_SIZE, cohorts, household_records
 from zonecast.operators.relational import empty_table, union_parts
 from zonecast.operators.scoring import score
 from zonecast.plans import running_totals
@@ -73,23 +73,23 @@ def keep_zone_totals(
     fixed = _with_fixed_measures(study, store.folder)
     if store.latest() is None:
         with store.draft(None) as first:
-            add_blocks(fixed, _starting_blocks(fixed), None, first)
+            add_blocks(fixed, _starting_rows(fixed), None, first)
 
     def add(households: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
         arrived = draft.write("batch_cohorts", cohorts(households, study.settings))
-        # Blank rows are among the starting blocks, so no batch adds them again.
+        # Blank rows are among the starting rows, so no batch adds them again.
         batch = fixed.using(cohorts=arrived, has_block_zero=False)
-        add_blocks(fixed, batch.scored_blocks, previous, draft)
+        add_blocks(fixed, batch.scored_cohorts, previous, draft, times=COHORT_SIZE)
 
     return fold_into(store, household_records(persons), add, interval)
 
 
-def _starting_blocks(study: Study) -> DataFrame:
+def _starting_rows(study: Study) -> DataFrame:
     """What the blocks hold without any household: nothing, unless blank rows count."""
     inputs = empty_table(study.spark, model_input_types(study.settings))
     if study.has_block_zero:
         inputs = materialize(union_parts([inputs, study.blank_rows]))
-    return study.block_sums(score(inputs, study.settings))
+    return score(inputs, study.settings)
 
 
 def _with_fixed_measures(study: Study, out_dir: str) -> Study:

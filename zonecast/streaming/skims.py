@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.basics import column, exact_parts, reproducible_totals
+from zonecast.functions.basics import column, exact_parts, total_of_parts
 from zonecast.functions.travel import peak_average, reach_flags
 from zonecast.modes import MODES, PAIR, PEAKS, Mode
 from zonecast.operators.accessibility import job_shares, reachable_jobs
@@ -43,8 +43,9 @@ def keep_accessibility(
     keys = counted.drop("emp").columns
 
     def publish(draft: Snapshot, reached: DataFrame) -> None:
-        stored = draft.write(_REACHED, reached)
-        whole = stored.groupBy("taz").agg(*reproducible_totals(stored, names))
+        whole = draft.write(_REACHED, reached)
+        if "place" in keys:
+            whole = whole.groupBy("taz").agg(*(total_of_parts(name, "place") for name in names))
         draft.write(ACCESSIBILITY, job_shares(whole, jobs, settings.metrics))
 
     if store.latest() is None:
