@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.event_log import recorded
-from tests.support import frame, rows_of, session_options
+from tests.support import assert_same_table, frame, rows_of, session_options
 from zonecast import SettingsError, Study
 from zonecast.modes import ROAD
 from zonecast.operators import skims
 from zonecast.operators.key_filter import KeyFilter
+from zonecast.plans.outputs import run_outputs
+from zonecast.plans.runs import write_skims
 
 
 @pytest.mark.parametrize(("size", "most_strangers"), [(1, 10_000), (1024, 200)])
@@ -51,3 +53,22 @@ def test_cells_outside_a_large_region_are_not_shuffled(spark, tmp_path, monkeypa
 
     assert pairs == [(origin, to) for origin in range(0, 300, 10) for to in range(0, 300, 10)]
     assert log.shuffled_rows < 4 * len(pairs)
+
+
+@pytest.mark.parametrize("most", [3, 1000], ids=["large region", "small region"])
+def test_cells_outside_are_counted_without_being_shuffled(spark, tmp_path, monkeypatch, most):
+    zones = spark.range(300).selectExpr("id", "if(id % 10 = 0, 'METRO', 'OTHER') AS rpa")
+    cells = spark.range(300 * 300).selectExpr(
+        "nullif(id DIV 300, 7) origin", "id % 300 destination", "'base' scenario", "'AM' peak"
+    )
+    zones.union(zones).write.parquet(str(tmp_path / "zones.parquet"))
+    cells.withColumn("congtime", F.lit(2.0)).write.parquet(str(tmp_path / "road_skims.parquet"))
+    monkeypatch.setattr("zonecast.plans.study.MAX_BROADCAST_ZONES", most)
+    study = Study.open(spark, tmp_path)
+    with recorded(spark, tmp_path / "log") as log, run_outputs(study, tmp_path / "out") as outputs:
+        write_skims(study, [ROAD], outputs, counted=True)
+
+    counts = {"rows_in": 300**2, "rows_lost": 300**2 - 30**2, "rows_out": 30**2}
+    assert outputs.ledger.entries() == {"road_composite": counts}
+    assert_same_table(outputs.read("road_composite"), study.composite(ROAD))
+    assert len(log.scans("scenario#")) == 1 and log.shuffled_rows < 4 * 30**2

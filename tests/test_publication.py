@@ -188,8 +188,8 @@ def test_stage_receipts_count_lost_rows_without_another_scan(spark, tmp_path):
     receipts = [json.loads(path.read_text()) for path in (out / "receipts").glob("*.json")]
 
     assert {kind: rows for receipt in receipts for kind, rows in receipt["rows"].items()} == {
-        "road_composite": {"rows_out": 9},
-        "transit_composite": {"rows_out": 9},
+        "road_composite": {"rows_in": 32, "rows_lost": 14, "rows_out": 9},
+        "transit_composite": {"rows_in": 32, "rows_lost": 14, "rows_out": 9},
         "accessibility": {"rows_in": 4, "rows_lost": 1, "rows_out": 3},
         "streets": {"rows_in": 3, "rows_lost": 1, "rows_out": 2},
         "density": {"rows_in": 4, "rows_lost": 1, "rows_out": 3},
@@ -198,6 +198,7 @@ def test_stage_receipts_count_lost_rows_without_another_scan(spark, tmp_path):
         "totals": {"rows_in": 10, "rows_lost": 3, "rows_out": 2},
     }
     needed = {"person_num": 2, "gq_pop": 1, "area_fct": 3, "sfips": 1, "FileScan csv [hid": 1}
+    needed |= {"scenario#": 2}
     assert {marker: len(log.scans(marker)) for marker in needed} == needed
 
 

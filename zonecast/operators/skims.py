@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from zonecast.functions.basics import column, nan_to_null
 from zonecast.functions.travel import peak_average
 from zonecast.modes import MODES, PAIR, PEAKS, Mode
-from zonecast.operators.joins import skew_join
+from zonecast.operators.joins import MATCHED, skew_join
 from zonecast.operators.key_filter import KeyFilter
 from zonecast.operators.ranking import numbered
 from zonecast.operators.relational import fan_out
 
 POSITIONS = ("row_pos", "col_pos")
+# In a `counted_composite`, the number of stored cells behind a row.
+CELLS = "_cells"
 
 
 def region_zones(zones: DataFrame, region: str) -> DataFrame:
@@ -28,6 +30,15 @@ def within_zones(cells: DataFrame, zones: DataFrame) -> DataFrame:
     return cells
 
 
+def mark_within(cells: DataFrame, zones: DataFrame) -> DataFrame:
+    """All cells, of which those `within_zones` are `MATCHED`. The zones must be distinct."""
+    for end in PAIR:
+        marked = skew_join(cells, zones.select("taz"), {end: "taz"}, "marked")
+        cells = marked.withColumnRenamed(MATCHED, MATCHED + end)
+    starts, ends = (MATCHED + end for end in PAIR)
+    return cells.withColumn(MATCHED, F.col(starts) & F.col(ends)).drop(starts, ends)
+
+
 def zone_filter(zones: DataFrame) -> KeyFilter:
     """A filter of bounded size for any number of zones; see `probably_within`."""
     return KeyFilter.of(zones, _zone_hash(zones, "taz"))
@@ -35,7 +46,12 @@ def zone_filter(zones: DataFrame) -> KeyFilter:
 
 def probably_within(cells: DataFrame, zones: KeyFilter) -> DataFrame:
     """All cells `within_zones` and a few others, chosen as they are read and without a join."""
-    return cells.where(zones.passes(cells.sparkSession, *(_zone_hash(cells, end) for end in PAIR)))
+    return cells.where(may_lie_within(cells, zones))
+
+
+def may_lie_within(cells: DataFrame, zones: KeyFilter) -> Column:
+    """The condition that `probably_within` applies."""
+    return zones.passes(cells.sparkSession, *(_zone_hash(cells, end) for end in PAIR))
 
 
 def _zone_hash(rows: DataFrame, name: str) -> Column:
@@ -74,6 +90,18 @@ def composite(
     return peaks_side_by_side(cells, modes, by).withColumns(averages)
 
 
+def counted_composite(cells: DataFrame, wanted: Column, mode: Mode, missing: str) -> DataFrame:
+    """The `composite` of the `wanted` cells, and one row without zones for all the others.
+
+    Every row has its number of `CELLS`. Tasks add up the unwanted ones before the shuffle, so
+    accounting for them costs one shuffled row per task.
+    """
+    pair = [F.when(wanted, F.col(end)).alias(end) for end in PAIR]
+    groups = cells.where(F.col("peak").isin(*PEAKS)).groupBy(*pair)
+    peaks = groups.agg(*peak_times([mode]), F.count("*").alias(CELLS))
+    return peaks.withColumn(mode.time, peak_average(mode, missing))
+
+
 def strict_times(composites: DataFrame, modes: Sequence[Mode] = MODES) -> DataFrame:
     """Averages of complete cells only, marking those that a lenient average would have filled."""
     strict = {mode: peak_average(mode, "propagate") for mode in modes}

@@ -11,7 +11,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from zonecast.functions.basics import exact_total, quoted
+from zonecast.functions.basics import exact_total, quoted, total
 from zonecast.operators.joins import MATCHED
 from zonecast.sources.conversion import is_number
 
@@ -41,6 +41,12 @@ class Ledger:
         counted = self.count(output, joined, **tallies, rows_lost=F.count_if(F.isnull(MATCHED)))
         return counted.where(MATCHED).drop(MATCHED)
 
+    def merged(self, output: str, groups: DataFrame, size: str) -> DataFrame:
+        """The same for marked rows that each stand for `size` of the rows taken in."""
+        lost = total(F.when(F.isnull(MATCHED), F.col(size)))
+        counted = self.count(output, groups, rows_in=total(size), rows_lost=lost)
+        return counted.where(MATCHED).drop(MATCHED, size)
+
     def kept(self, output: str, rows: DataFrame, condition: Column) -> DataFrame:
         """The rows that meet a condition. All are entered as `rows_in`, and the others as lost.
 

@@ -15,7 +15,7 @@ from zonecast.errors import InputError, SpecificationError
 from zonecast.functions.basics import column, total
 from zonecast.functions.poisson import NO_COUNT
 from zonecast.modes import MODES, Mode
-from zonecast.operators import allocation, scoring
+from zonecast.operators import allocation, scoring, skims
 from zonecast.operators.accessibility import tiled_accessibility
 from zonecast.operators.joins import MATCHED, crowded_keys
 from zonecast.operators.relational import empty_table, union_parts
@@ -92,11 +92,23 @@ def export_skims(study: Study, out_dir: str, modes: Sequence[Mode] = MODES) -> l
     return [outputs.read(m.composite_file) if m in averaged else study.composite(m) for m in modes]
 
 
-def write_skims(study: Study, modes: Sequence[Mode], outputs: RunOutputs) -> None:
-    """Stage the composites of the modes, side by side."""
+def write_skims(
+    study: Study, modes: Sequence[Mode], outputs: RunOutputs, counted: bool = False
+) -> None:
+    """Stage the composites of the modes, side by side.
+
+    If `counted`, the scenario's peak cells are entered as taken in, and those with an end outside
+    the region as lost. Tiles are shuffled after that point, where a task that is run again would
+    count twice, so they get only their rows out.
+    """
 
     def write(mode: Mode) -> None:
-        outputs.write_composite(mode, study.composite(mode), study.region)
+        kind = mode.composite_file
+        if counted and not is_tiled(outputs.path(kind)):
+            cells = outputs.ledger.merged(kind, study.counted_composite(mode), skims.CELLS)
+        else:
+            cells = study.composite(mode)
+        outputs.write_composite(mode, cells, study.region)
 
     together(study.spark, *(partial(write, mode) for mode in modes))
 
@@ -335,7 +347,7 @@ def _stages(study: Study, out_dir: str) -> list[Stage]:
     stages = [
         Stage(
             "skims",
-            partial(write_skims, study, averaged),
+            partial(write_skims, study, averaged, counted=True),
             settings=_SKIM_SETTINGS,
             inputs=study.inputs.paths("zones", *SKIM_TABLES),
             outputs=[composites[mode] for mode in averaged],

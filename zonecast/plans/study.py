@@ -16,7 +16,7 @@ from zonecast.functions.landuse import INTERSECTION_KINDS
 from zonecast.modes import MODES, PAIR, Mode
 from zonecast.operators import accessibility, allocation, households, landuse, scoring, skims
 from zonecast.operators.households import COHORT_SIZE, HOME
-from zonecast.operators.joins import CrowdedKeys, crowded_keys, salted_join, skew_join
+from zonecast.operators.joins import MATCHED, CrowdedKeys, crowded_keys, salted_join, skew_join
 from zonecast.operators.key_filter import KeyFilter
 from zonecast.operators.relational import listed, union_parts
 from zonecast.operators.updates import apply_updates, winning_updates
@@ -176,6 +176,16 @@ class Study:
         cells = self._cut_while_reading(self.scenario_cells(*modes))
         return self._cut_exactly(skims.composite(cells, modes, self.settings.missing_times))
 
+    def counted_composite(self, mode: Mode) -> DataFrame:
+        """The rows of a `composite` of peaks as `MATCHED`, and further rows that count the rest."""
+        cells, region = self.scenario_cells(mode), self.region.select("taz").distinct()
+        average = partial(skims.counted_composite, mode=mode, missing=self.settings.missing_times)
+        if self.region_is_small:
+            rows = average(skims.mark_within(cells, F.broadcast(region)), F.col(MATCHED))
+            return rows.withColumn(MATCHED, F.when(F.isnotnull(PAIR[0]), True))
+        rows = average(cells, skims.may_lie_within(cells, self.region_filter))
+        return skims.mark_within(rows, region)
+
     def _cut_while_reading(self, cells: DataFrame) -> DataFrame:
         if self.region_is_small:
             return skims.within_zones(cells, F.broadcast(self.region))
