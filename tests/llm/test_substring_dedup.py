@@ -11,6 +11,7 @@ from zonecast.llm import substring_dedup
 from zonecast.llm.substring_dedup import remove_repeated_passages
 from zonecast.llm.suffix_automaton import SuffixAutomaton
 from zonecast.llm.support import tables
+from zonecast.llm.support.arrays import PIECE_BYTES
 
 
 def by_windows(rows, window):
@@ -80,3 +81,13 @@ def test_job(job_rows, prepared):
     }
     result = job_rows("repeated_passages")
     assert by_id(result, "n_words", "n_removed", "kept_sha256") == expected
+
+
+def test_repeats_across_the_pieces_of_a_long_text(spark):
+    draw = random.Random(6)
+    words = [f"{draw.randrange(10**9):015d}" for _ in range(3 * PIECE_BYTES // 16)]
+    cut = PIECE_BYTES // 16
+    quotes = [words[cut - shift : cut - shift + 20] for shift in (41, 20, 19)]
+    words += words[2 * cut - 70 : 2 * cut + 30]
+    rows = list(enumerate(map(" ".join, [*quotes, words, words[cut - 9 : cut + 11]])))
+    assert outcome(remove_repeated_passages(documents(spark, rows))) == list(by_windows(rows, 20))

@@ -9,6 +9,7 @@ Rules that hold for every operator unless its docstring says otherwise:
 * Every row gets its own result, also where rows repeat or ids are null or shared. A table
   without rows gives a table without rows.
 * Other columns pass through untouched, except that one named like a result is replaced.
-* Texts are processed whole. A task holds its longest text, and may need up to fifty bytes of
-  memory for each byte of it.
+* Texts are processed whole, so a task holds its longest text and a multiple of that in working
+  memory. To keep the multiple small, the deduplicators, the classifier and the token counter
+  hash a long text in pieces.
 """

@@ -13,14 +13,16 @@ import pyarrow as pa
 
 from zonecast.llm.stop_words import STOP_WORDS
 from zonecast.llm.support.arrays import (
+    PIECE_BYTES,
     RollingHash,
-    find_words,
+    distinct,
     flat_bytes,
     lower_ascii,
     owners,
     ranges,
+    word_pieces,
 )
-from zonecast.llm.support.tasks import run_starts, text_blocks
+from zonecast.llm.support.tasks import text_blocks
 
 _CLASS_MEMBERS = (
     string.ascii_lowercase.encode() + bytes(range(128, 256)),
@@ -57,41 +59,46 @@ def views(
 
 
 def _content(texts: pa.Array) -> np.ndarray:
-    """Roots of shares among the words: shapes, lengths, hashed words, stop words and repeats."""
-    data, bounds = flat_bytes(texts)
-    words = find_words(data, bounds)
-    row, count = owners(words.bounds), len(texts)
-    hashes = RollingHash(lower_ascii(data)).between(words.starts, words.ends)
-    shapes = _CLASS_OF[data[words.starts]] * _CLASSES + _CLASS_OF[data[words.ends - 1]]
-    lengths = np.searchsorted(_LENGTH_EDGES, words.ends - words.starts, "right")
-    stop_words = _stop_word_hashes()
-    is_stop = stop_words[np.searchsorted(stop_words[:-1], hashes)] == hashes
-    doubled = (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])
-    whole = row[2:] == row[:-2]
-    counts = np.column_stack(
-        [
-            _histograms(row, shapes, count, _CLASSES**2),
-            _histograms(row, lengths, count, len(_LENGTH_EDGES) + 1),
-            _histograms(row, (hashes % _WORD_BUCKETS).astype(np.int64), count, _WORD_BUCKETS),
-            np.bincount(row[is_stop], minlength=count),
-            np.bincount(row[1:][doubled], minlength=count),
-            _repeats(row, hashes, count),
-            _repeats(row[2:][whole], RollingHash(hashes).sliding(3)[whole], count),
-        ]
-    )
-    return np.sqrt(counts / np.maximum(np.diff(words.bounds), 1)[:, None])
+    """Roots of shares among the words: shapes, lengths, hashed words, stop words and repeats.
+
+    A long text is counted piece by piece. Only its distinct words and triples are held whole.
+    """
+    count, stop_words = len(texts), _stop_word_hashes()
+    counts, words, triples = 0, _Repeats(count), _Repeats(count)
+    for data, found, own, _, _ in word_pieces(texts, 3):
+        row = owners(found.bounds)
+        hashes = RollingHash(lower_ascii(data)).between(found.starts, found.ends)
+        whole = row[2:] == row[:-2]
+        triples.add(row[2:][whole], RollingHash(hashes).sliding(3)[whole])
+        doubled = np.flatnonzero(((hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1]))[:own])
+
+        row, hashes, starts, ends = row[:own], hashes[:own], found.starts[:own], found.ends[:own]
+        words.add(row, hashes)
+        shapes = _CLASS_OF[data[starts]] * _CLASSES + _CLASS_OF[data[ends - 1]]
+        lengths = np.searchsorted(_LENGTH_EDGES, ends - starts, "right")
+        is_stop = stop_words[np.searchsorted(stop_words[:-1], hashes)] == hashes
+        counts += np.column_stack(
+            [
+                _histograms(row, shapes, count, _CLASSES**2),
+                _histograms(row, lengths, count, len(_LENGTH_EDGES) + 1),
+                _histograms(row, (hashes % _WORD_BUCKETS).astype(np.int64), count, _WORD_BUCKETS),
+                np.bincount(row[is_stop], minlength=count),
+                np.bincount(row[doubled], minlength=count),
+            ]
+        )
+    counts = np.column_stack([counts, words.repeated(), triples.repeated()])
+    return np.sqrt(counts / np.maximum(words.seen, 1)[:, None])
 
 
 def _metadata(
     texts: pa.Array, sources: pa.Array, languages: pa.Array, declared_chars: pa.Array
 ) -> np.ndarray:
     data, bounds = flat_bytes(texts)
-    count, size = len(texts), np.diff(bounds)
+    size = np.diff(bounds)
     breaks = np.append(np.flatnonzero(data == ord("\n")), len(data))
     first_break = np.searchsorted(breaks, bounds)
     title = np.minimum(breaks[first_break[:-1]], bounds[1:]) - bounds[:-1]
-    title_classes = _CLASS_OF[data[ranges(bounds[:-1], title)]]
-    title_look = _histograms(np.repeat(np.arange(count), title), title_classes, count, _CLASSES)
+    title_look = _byte_classes(data, bounds[:-1], bounds[:-1] + title)
     codec = pa.Codec("lz4_raw")
     stored = np.array([len(codec.compress(text)) for text in np.split(data, bounds[1:-1])])
     packing, scale = stored / (size + 8), np.log1p(size) / 8
@@ -115,11 +122,29 @@ def _histograms(row: np.ndarray, bins: np.ndarray, rows: int, width: int) -> np.
     return np.bincount(row * width + bins, minlength=rows * width).reshape(rows, width)
 
 
-def _repeats(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
-    """Per row, how many hashes equal an earlier one."""
-    keys = np.sort(row.astype(np.uint64) << 44 | hashes >> 20)
-    distinct = (keys[run_starts(keys)] >> 44).astype(np.int64)
-    return np.bincount(row, minlength=rows) - np.bincount(distinct, minlength=rows)
+def _byte_classes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many bytes of each class every range holds. One may be a whole long text."""
+    rows, counts = np.arange(len(starts)), np.zeros((len(starts), _CLASSES), np.int64)
+    for low in range(0, len(data), PIECE_BYTES):
+        first, last = (edges.clip(low, low + PIECE_BYTES) for edges in (starts, ends))
+        classes = _CLASS_OF[data[ranges(first, last - first)]]
+        counts += _histograms(np.repeat(rows, last - first), classes, len(rows), _CLASSES)
+    return counts
+
+
+class _Repeats:
+    """Per row, how many hashes were `seen`, and how many of them equal an earlier one."""
+
+    def __init__(self, rows: int) -> None:
+        self.seen, self._keys = np.zeros(rows, np.int64), []
+
+    def add(self, row: np.ndarray, hashes: np.ndarray) -> None:
+        self.seen += np.bincount(row, minlength=len(self.seen))
+        self._keys.append(distinct(row.astype(np.uint64) << 44 | hashes >> 20))
+
+    def repeated(self) -> np.ndarray:
+        edges = np.arange(len(self.seen) + 1, dtype=np.uint64) << 44
+        return self.seen - np.diff(np.searchsorted(distinct(np.concatenate(self._keys)), edges))
 
 
 def _one_hot(names: pa.Array, width: int) -> np.ndarray:

@@ -10,13 +10,14 @@ import pyarrow as pa
 
 from zonecast.errors import SettingsError
 from zonecast.llm.support.arrays import (
+    Piece,
     RollingHash,
     bounds_of,
-    find_words,
-    flat_bytes,
+    distinct,
     hash_ranges,
     lower_ascii,
     ranges,
+    word_pieces,
 )
 
 HASH_BITS = 56
@@ -40,21 +41,26 @@ class Similarity:
         """Each text's distinct tokens in ascending order.
 
         A token is a shingle's hash below its inverted length, so long shingles, which tend to be
-        rare, come first.
+        rare, come first. A long text is hashed piece by piece, and only its tokens are held whole.
         """
-        data, bounds = flat_bytes(texts)
-        found = find_words(data, bounds)
-        hashes = hash_ranges(lower_ascii(data), found.starts, found.ends)
+        pieces = [self._sets_within(piece) for piece in word_pieces(texts, self.words)]
+        if len(pieces) == 1:
+            return pieces[0]
+        return [distinct(np.concatenate(parts)) for parts in zip(*pieces)]
+
+    def _sets_within(self, piece: Piece) -> list[np.ndarray]:
+        found = piece.words
+        hashes = hash_ranges(lower_ascii(piece.data), found.starts, found.ends)
         lengths = np.diff(found.bounds)
-        widths = np.minimum(lengths, self.words)
-        counts = np.where(lengths > 0, lengths - widths + 1, 0)
+        widths = np.where(piece.complete, lengths.clip(1, self.words), self.words)
+        counts = np.maximum(lengths - widths + 1, 0)
         firsts = ranges(found.bounds[:-1], counts)
         ends = firsts + np.repeat(widths, counts)
         letters = bounds_of(found.ends - found.starts)
         shortness = np.maximum(_LONGEST - (letters[ends] - letters[firsts]), 0)
         shingles = RollingHash(hashes).between(firsts, ends) >> (64 - HASH_BITS)
         tokens = shortness << HASH_BITS | shingles.astype(np.int64)
-        return [_distinct(tokens[a:b]) for a, b in itertools.pairwise(bounds_of(counts).tolist())]
+        return [distinct(tokens[a:b]) for a, b in itertools.pairwise(bounds_of(counts).tolist())]
 
     def least_overlap(self, size: int) -> int:
         """What a set shares with any similar one."""
@@ -79,7 +85,7 @@ class Similarity:
     def links(self, left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
         """Which sets of `left` are similar to which of `right`, from one product of matrices."""
         common = np.intersect1d(
-            _distinct(np.concatenate(left)), _distinct(np.concatenate(right)), assume_unique=True
+            distinct(np.concatenate(left)), distinct(np.concatenate(right)), assume_unique=True
         )
         overlap = np.zeros((len(left), len(right)), np.int64)
         for start in range(0, len(common), _COLUMNS_AT_ONCE):
@@ -99,10 +105,5 @@ def min_hash(tokens: np.ndarray) -> int:
     return int((tokens & ((1 << HASH_BITS) - 1)).min())
 
 
-def _distinct(tokens: np.ndarray) -> np.ndarray:
-    ordered = np.sort(tokens)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
-
-
 def _incidence(sets: Sequence[np.ndarray], columns: np.ndarray) -> np.ndarray:
     return np.array([s[np.searchsorted(s[:-1], columns)] == columns for s in sets], np.float32)

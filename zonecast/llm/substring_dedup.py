@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from zonecast.errors import SettingsError
 from zonecast.functions.basics import total
 from zonecast.llm.suffix_automaton import SuffixAutomaton, maximal_matches
-from zonecast.llm.support.arrays import RollingHash, find_words, flat_bytes, minimizer_runs
+from zonecast.llm.support.arrays import Piece, RollingHash, minimizer_runs, word_pieces
 from zonecast.llm.support.expressions import SPANS, digest, merged_spans, or_empty, private_name
 from zonecast.llm.support.tables import (
     Workspace,
@@ -29,7 +29,7 @@ from zonecast.llm.support.tables import (
     fetch_texts,
     look_up,
 )
-from zonecast.llm.support.tasks import column_function, map_partitions, map_texts
+from zonecast.llm.support.tasks import column_function, map_partitions, map_texts, text_blocks
 from zonecast.operators.joins import skew_join
 
 # The mean number of words in a shard, and in a bundle of text that streams through one.
@@ -106,20 +106,27 @@ def _route(
 
 
 def _anchors(passages: DataFrame, window: int, size: int) -> DataFrame:
-    """Each run of `windows` windows from `first` on that choose the same anchor of `size` words."""
+    """Each run of `windows` windows from `first` on that choose the same anchor of `size` words.
 
-    def choose(block: pa.RecordBatch) -> list:
-        data, bounds = flat_bytes(block["text"])
-        words = find_words(data, bounds)
-        symbols = RollingHash(data).between(words.starts, words.ends)
+    A long text is hashed piece by piece. A run across two pieces counts as two occurrences, which
+    at worst routes a few windows that then match nothing.
+    """
+
+    def choose(block: pa.RecordBatch, piece: Piece) -> list:
+        words = piece.words
+        symbols = RollingHash(piece.data).between(words.starts, words.ends)
         runs = minimizer_runs(symbols, words.bounds, window, size)
         runs, keys = runs.folded(RollingHash(symbols).between(runs.anchor, runs.anchor + size))
         passage = [block[name].take(runs.row) for name in ("text_no", "offset")]
-        first = runs.first - words.bounds[runs.row]
+        first = runs.first - words.bounds[runs.row] + piece.skipped[runs.row]
         return [keys.view("int64"), *passage, first, runs.windows, runs.occurrences]
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block in (batch[rows] for batch in batches for rows in text_blocks(batch["text"])):
+            yield from (choose(block, piece) for piece in word_pieces(block["text"], window))
+
     schema = "anchor long, text_no long, offset int, first int, windows int, occurrences int"
-    return map_texts(passages.select("text_no", "offset", "text"), choose, schema)
+    return map_partitions(passages.select("text_no", "offset", "text"), work, schema)
 
 
 def _marks(anchors: DataFrame, exact: bool) -> DataFrame:

@@ -1,12 +1,16 @@
 """NumPy kernels over a block of texts laid end to end: words, rolling hashes and minimizers."""
 
 import functools
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from zonecast.llm.support.tasks import run_starts
+from zonecast.llm.support.tasks import BLOCK_BYTES, run_starts
+
+# Only a block that ends in a long text is larger than this.
+PIECE_BYTES = 2 * BLOCK_BYTES
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -24,6 +28,20 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+class Piece(NamedTuple):
+    """Consecutive `words` of a block of texts, as places in `data`.
+
+    The first `own` of them are in no later piece. For every text of the block, `skipped` counts
+    its words before the piece, and `complete` says whether it has none before or after.
+    """
+
+    data: np.ndarray
+    words: Words
+    own: int
+    skipped: np.ndarray
+    complete: np.ndarray
+
+
 class Runs(NamedTuple):
     """Stretches of consecutive windows that choose the same anchor. Places are block-wide."""
 
@@ -64,6 +82,37 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(starts, ends, np.searchsorted(starts, bounds))
 
 
+def word_pieces(texts: pa.Array, window: int) -> Iterator[Piece]:
+    """A block in overlapping pieces, so that each `window` of words lies in exactly one.
+
+    A piece exceeds `PIECE_BYTES` only where a single window does.
+    """
+    data, bounds = flat_bytes(texts)
+    skipped, width = np.zeros(len(texts), np.int64), PIECE_BYTES
+    while len(data) > width:
+        found = find_words(data[:width], bounds.clip(0, width))
+        # The last word may go on beyond the cut.
+        count = len(found.starts) - 1
+        if count < window:
+            width *= 2
+            continue
+        words = Words(found.starts[:count], found.ends[:count], found.bounds.clip(0, count))
+        own, end = count - window + 1, found.starts[count]
+        yield Piece(data[:end], words, own, skipped, (skipped == 0) & (bounds[1:] <= end))
+        skipped, done = skipped + np.diff(found.bounds.clip(0, own)), found.starts[own]
+        data, bounds, width = data[done:], bounds - done, PIECE_BYTES
+    words = find_words(data, bounds.clip(0))
+    yield Piece(data, words, len(words.starts), skipped, skipped == 0)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order."""
+    ordered = np.sort(values)
+    is_new = np.ones(len(ordered), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    return ordered[is_new]
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For each element, the number of the range in `bounds` that holds it."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
