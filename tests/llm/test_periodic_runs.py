@@ -3,14 +3,17 @@
 import hashlib
 import itertools
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, in_order, prepared_rows, prose
 from zonecast import SettingsError
+from zonecast.llm import periodic_runs
 from zonecast.llm.last_occurrences import maximal_runs
 from zonecast.llm.periodic_runs import collapse_runs, longest_run
 
@@ -147,3 +150,15 @@ def test_the_job_reports_every_prepared_document(job_rows, prepared):
     expected = {doc_id: expected_report(words_of(text)) for doc_id, text in prepared_rows(prepared)}
 
     assert by_id(job_rows("periodic_runs"), *REPORTED) == expected
+
+
+@settings(deadline=None, database=None, max_examples=400)
+@given(st.lists(st.text("abc", max_size=30), min_size=1), st.integers(2, 9), st.integers(1, 20))
+def test_no_run_is_lost_where_the_windows_are_hashed_in_pieces(letters, least, step):
+    with patch.object(periodic_runs, "_WINDOWS_AT_ONCE", step):
+        found = periodic_runs._collapse(pa.array(map(" ".join, letters)), least).to_pylist()
+
+    for words, row in zip(letters, found, strict=True):
+        runs = brute_force_runs(words, least)
+        assert as_tuples(row["runs"]) == runs
+        assert row["collapsed"] == " ".join(kept_words(words, runs))

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from zonecast.errors import SettingsError
 from zonecast.functions.basics import column
 from zonecast.llm.last_occurrences import maximal_runs
-from zonecast.llm.support.arrays import RollingHash, bounds_of, mix, owners
+from zonecast.llm.support.arrays import RollingHash, mix, owners
 from zonecast.llm.support.expressions import or_empty, with_fields
 from zonecast.llm.support.tasks import column_function, text_blocks
 
+_WINDOWS_AT_ONCE = 1 << 17
 _RUN_FIELDS = ("start", "length", "period")
 _RESULT = (
     "struct<runs: array<struct<start: long, length: long, period: long>>,"
@@ -37,9 +38,9 @@ def collapse_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
     others by one space.
 
     A null, empty or blank text has no runs and collapses to "". Rows are judged alone, so repeated
-    rows and null ids stay, and no rows give no rows. A long text is searched whole: a task needs
-    about 100 bytes per word of it, also if it is one loop. A repetitive stretch that is not
-    periodic takes several hundred.
+    rows and null ids stay, and no rows give no rows. A long text is searched whole: beside its words
+    a task needs about 20 bytes for each of them, and 100 for each word of a loop. A repetitive
+    stretch that is not periodic takes several hundred.
     """
     if min_words < 2:
         raise SettingsError("a run has at least two words")
@@ -70,7 +71,7 @@ def _collapse(texts: pa.Array, min_words: int) -> pa.StructArray:
     runs = pa.StructArray.from_arrays([own_starts, lengths, periods], _RUN_FIELDS)
 
     kept = ~_covered(starts + periods, starts + lengths, len(words))
-    kept_bounds = bounds_of(kept)[bounds]
+    kept_bounds = _bounds_among(kept, bounds)
     kept_words = pa.ListArray.from_arrays(kept_bounds, words.filter(kept))
     fields = {
         "runs": pa.ListArray.from_arrays(run_bounds, runs),
@@ -86,19 +87,18 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lists = pc.ascii_split_whitespace(texts)
     pieces = lists.flatten()
     is_word = pc.binary_length(pieces).to_numpy() > 0
-    return pieces.filter(is_word), bounds_of(is_word)[lists.offsets.to_numpy()]
+    return pieces.filter(is_word), _bounds_among(is_word, lists.offsets.to_numpy())
 
 
-def _repetitive_stretches(symbols: np.ndarray, bounds: np.ndarray, min_words: int) -> list:
-    """First and end of each stretch of one text that its repeated windows cover.
+def _bounds_among(kept: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where `bounds` come to lie when only the `kept` places remain."""
+    return bounds - np.searchsorted(np.flatnonzero(~kept), bounds)
 
-    Windows are compared by hash. A collision only makes a stretch longer than it need be.
-    """
-    width, rows = (min_words + 1) // 2, owners(bounds)
-    windows = RollingHash(mix(((rows << 32) + symbols).view(np.uint64))).sliding(width)
-    order = np.argsort(windows)
-    twins = np.flatnonzero(np.diff(windows[order]) == 0)
-    repeated = order[np.concatenate([twins, twins + 1])]
+
+def _repetitive_stretches(symbols: np.ndarray, bounds: np.ndarray, min_words: int) -> list:
+    """First and end of each stretch of one text that its repeated windows cover."""
+    width = (min_words + 1) // 2
+    repeated = _repeated_windows(symbols, bounds, width)
     inside = _covered(repeated, repeated + width, len(symbols))
 
     continues = np.zeros(len(symbols) + 1, bool)
@@ -109,7 +109,27 @@ def _repetitive_stretches(symbols: np.ndarray, bounds: np.ndarray, min_words: in
     return np.column_stack([firsts, ends])[ends - firsts >= min_words].tolist()
 
 
+def _repeated_windows(symbols: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The starts of the windows that their text has twice, in no order.
+
+    A window is one number, its hash above its start, so all are sorted where they lie. A collision
+    only adds windows, and so makes a stretch longer than it need be.
+    """
+    windows = np.arange(max(len(symbols) - width + 1, 0), dtype=np.uint64)
+    low_bits = np.uint64((1 << len(windows).bit_length()) - 1)
+    for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+        end = first + _WINDOWS_AT_ONCE + width - 1
+        in_texts = (owners(bounds.clip(first, end)) << 32) + symbols[first:end]
+        hashes = RollingHash(mix(in_texts.view(np.uint64))).sliding(width)
+        windows[first : first + _WINDOWS_AT_ONCE] |= hashes & ~low_bits
+    windows.sort()
+    has_twin = np.zeros(len(windows) + 1, bool)
+    has_twin[1:-1] = (windows[1:] ^ windows[:-1]) <= low_bits
+    return (windows[has_twin[:-1] | has_twin[1:]] & low_bits).view(np.int64)
+
+
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """For each of `size` places, whether any of the ranges holds it."""
-    changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(changes[:size]) > 0
+    changes = np.bincount(starts, minlength=size + 1)
+    np.subtract.at(changes, ends, 1)
+    return np.cumsum(changes, out=changes)[:size] > 0
