@@ -13,6 +13,7 @@ from zonecast.jobs import accessibility, accessibility_sql, ownership, reports,
 from zonecast.jobs.skims_sql import ROAD_SKIM_COMPOSITE
 from zonecast.modes import ROAD
 from zonecast.operators import allocation
+from zonecast.operators.households import at_home, home_key
 from zonecast.operators.joins import crowded_keys, salted_join, skew_join
 from zonecast.operators.ranking import numbered, running_total
 from zonecast.plans import runs
@@ -207,3 +208,17 @@ def test_a_given_model_input_file_is_parsed_once_and_its_crowded_block_spread(
     sizes = [part.stat().st_size for part in (tmp_path / settings.outputs.results).glob("part*")]
     assert len(log.scans("FileScan csv")) == 1
     assert max(sizes) < 0.2 * sum(sizes)
+
+
+def test_a_crowded_home_without_a_block_group_is_matched_in_many_tasks(cluster):
+    households = cluster.range(8000).selectExpr(
+        "id AS hid", "1001L AS block_id", "if(id = 0, 1L, NULL) AS blockgroup_id"
+    )
+    homes = [(1001, None, 10), (1001, 0, 20), (1001, 1, 30)]
+    places = frame(cluster, "block_id bigint, blockgroup_id bigint, taz bigint", homes)
+
+    with session_options(cluster, {"spark.sql.adaptive.enabled": "false"}):
+        housed = at_home(households, places, crowded_keys(households, home_key()))
+        found = housed.select("taz", F.spark_partition_id().alias("task")).toPandas()
+    assert found.taz.value_counts().to_dict() == {10: 7999, 30: 1}
+    assert found.task.value_counts(normalize=True).max() < 0.3

@@ -50,11 +50,10 @@ def at_home(
     """Each household with every row that `places` has for its home.
 
     Whatever depends on the location is attached to the homes first, so that the households, by
-    far the largest table, meet this one join.
+    far the largest table, meet this one join. It runs on the plain columns, because a struct of
+    them would be shuffled in addition and is slow to sort.
     """
-    keyed = places.withColumn("_home", home_key()).drop(*HOME)
-    housed = households.withColumn("_home", home_key())
-    return salted_join(housed, keyed, "_home", crowded, how).drop("_home")
+    return salted_join(households, places, HOME, crowded, how, nulls_match=True)
 
 
 def income_band(settings: Settings) -> Column:

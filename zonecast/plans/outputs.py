@@ -24,10 +24,10 @@ class RunOutputs:
         self._spark, self._settings, self._publication = study.spark, study.settings, publication
         self._readers: dict[str, Callable[[str], DataFrame]] = {}
 
-    def write(self, kind: str, rows: DataFrame) -> None:
-        """Stage an output as CSV, and count its rows."""
-        path = self._publication.stage(self._name(kind))
-        store_csv(self.ledger.written(kind, rows), path, self._settings.is_one_file(kind))
+    def write(self, kind: str, rows: DataFrame, compressed: bool = False) -> None:
+        """Stage an output as CSV, and count its rows. Only parts are ever `compressed`."""
+        path, one_file = self._publication.stage(self._name(kind)), self._settings.is_one_file(kind)
+        store_csv(self.ledger.written(kind, rows), path, one_file, compressed)
         self._readers[kind] = partial(read_written_csv, self._spark, columns=dict(rows.dtypes))
 
     def write_composite(self, mode: Mode, cells: DataFrame, zones: DataFrame) -> None:

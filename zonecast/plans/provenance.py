@@ -26,7 +26,7 @@ def hold_fixed(study: Study, folder: str, *tables: str) -> None:
     A store that adds to its earlier results would otherwise mix two models without a sign.
     """
     path = files.child(folder, "basis.json")
-    settings = [name for name in RESULT_SETTINGS if name != "single_files"]
+    settings = [name for name in RESULT_SETTINGS if name not in ("single_files", "compression")]
     current = basis(study, settings, study.inputs.paths(*tables))
     if not (noted := read_receipt(study.spark, path)):
         write_document(study.spark, path, current)

@@ -199,7 +199,8 @@ def assemble(
     features = outputs.ledger.matched("model_inputs", rows)
     usual = [name for name in model_input_types(study.settings) if name in features.columns]
     ordered = map(column, dict.fromkeys(usual + features.columns))
-    outputs.write("model_inputs", features.select(*ordered))
+    compressed = study.settings.compresses(study.household_count)
+    outputs.write("model_inputs", features.select(*ordered), compressed)
 
 
 def apply_model(
@@ -240,7 +241,7 @@ def write_results(
         if settings.aggregate:
             lost = F.count_if(F.isnull("area_fct") | column(settings.totals_key).isNull())
             results = ledger.count("totals", results, rows_in=F.count("*"), rows_lost=lost)
-        outputs.write("results", results)
+        outputs.write("results", results, settings.compresses(scored.count()))
 
     def write_sums() -> None:
         if settings.aggregate:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
-from zonecast.functions.basics import column
+from zonecast.functions.basics import column, total
 from zonecast.functions.landuse import INTERSECTION_KINDS
 from zonecast.modes import MODES, PAIR, Mode
 from zonecast.operators import accessibility, allocation, households, landuse, scoring, skims
@@ -250,6 +250,11 @@ class Study:
         """
         return materialize(landuse.population_by(self.households, HOME))
 
+    @step
+    def household_count(self) -> int:
+        """How many household records there are."""
+        return self.homes.agg(total("households")).first()[0]
+
     def unstored(self, records: DataFrame) -> Study:
         """The study of the household `records`, for a single use: it stores nothing of them."""
         homes, blocks = (landuse.population_by(records, keys) for keys in (HOME, ["block_id"]))

@@ -20,6 +20,7 @@ OPTIONAL_IN_FILES = frozenset(
         "files",
         "outputs",
         "single_files",
+        "compression",
         "core_names",
         "composite_names",
         "column_types",
@@ -72,10 +73,14 @@ class OutputFiles:
         return replace(self, **{kind: own(getattr(self, kind)) for kind in kinds})
 
 
+# A household takes over 500 bytes of plain text, nearly all of which its neighbours repeat.
+MOST_PLAIN_HOUSEHOLDS = 100_000
+
 _COLUMN_TYPES = ("int", "bigint", "double", "string", "boolean")
 _HOUSEHOLD_OUTPUTS = ("model_inputs", "results")
 _CHOICES = {
     "single_files": ("zones", "all", "none"),
+    "compression": ("auto", "gzip", "none"),
     "missing_times": ("zero", "propagate"),
     "direction": ("inbound", "outbound"),
     "zone_from": ("household", "crosswalk"),
@@ -122,6 +127,8 @@ class Settings:
         outputs: Name of each file that a run writes.
         single_files: Which CSV outputs are one plain file instead of a folder of parts: those of
             "zones" and block groups, "all", or "none". Joining the parts is a serial copy.
+        compression: Whether the parts of the model inputs and household results are "gzip" files
+            or have "none". With "auto" they are plain for up to `MOST_PLAIN_HOUSEHOLDS`.
         core_names: Header of each skim core, such as `congtime`, that has another in the files.
         composite_names: The same for the columns of the composites, written or ready.
         column_types: Other types for input columns, such as "double" for fractional job counts
@@ -155,6 +162,7 @@ class Settings:
     files: Mapping[str, str] = field(default_factory=dict)
     outputs: OutputFiles = OutputFiles()
     single_files: str = "zones"
+    compression: str = "auto"
     core_names: Mapping[str, str] = field(default_factory=dict)
     composite_names: Mapping[str, str] = field(default_factory=dict)
     column_types: Mapping[str, str] = field(default_factory=dict)
@@ -239,6 +247,12 @@ class Settings:
         joined_under = ("all",) if output in _HOUSEHOLD_OUTPUTS else ("all", "zones")
         return output == "receipt" or self.single_files in joined_under
 
+    def compresses(self, households: int) -> bool:
+        """Whether the parts of an output with the rows of so many households are gzip files."""
+        if self.compression == "auto":
+            return households > MOST_PLAIN_HOUSEHOLDS
+        return self.compression == "gzip"
+
     def retyped(self, columns: Mapping[str, str]) -> dict[str, str]:
         """Declared columns with the types that `column_types` gives them."""
         return {name: self.column_types.get(name, kind) for name, kind in columns.items()}

@@ -20,13 +20,16 @@ from zonecast.sources.scratch import fresh_folder
 _UNSPLITTABLE = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
 # So many files of one size keep enough tasks busy as they are.
 ENOUGH_FILES = 64
+# A table that was written in parts of at most this size is divided well enough already.
+SHORT_PART_BYTES = 16 << 20
 
 
 def plain_copies(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
     """For each of a table's files that would hold up its scans, the path of an unpacked copy.
 
     These are the ones that exceed both an eighth of a split, since text packs about so well, and
-    their share among `ENOUGH_FILES`. The copies last as long as the application.
+    their share among `ENOUGH_FILES`, unless they are short parts such as a run writes. The copies
+    last as long as the application.
     """
     packed = [path for path in paths if path.lower().endswith(_UNSPLITTABLE)]
     if not packed:
@@ -34,9 +37,11 @@ def plain_copies(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
     listing = spark.read.load(files.literal_patterns(packed), "binaryFile")
     share = listing.agg(F.sum("length") / ENOUGH_FILES).scalar()
     limit = F.greatest(share, F.lit(split_bytes(spark) // 8))
-    found = listing.where(F.col("length") > limit).select("path").collect()
+    found = listing.where(F.col("length") > limit).select("path", "length").collect()
     identity = partial(files.identity, encoded=False)
-    oversized = {identity(row.path) for row in found}
+    oversized = {
+        identity(path) for path, size in found if size > SHORT_PART_BYTES or not files.is_part(path)
+    }
     large = [path for path in packed if identity(path) in oversized]
     return dict(zip(large, together(spark, *(partial(_unpack, spark, path) for path in large))))
 

@@ -24,6 +24,8 @@ from zonecast.sources.schemas import ddl
 
 _DIALECT = {"escape": '"'}
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A gzip file is read by one task, so parts stay short. Higher levels cost far more than they save.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 250_000}
 _SPELLINGS = {"nanValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
 # Spark's reader rejects `17.0` as a whole number. A double holds any int exactly; an id needs text.
 _READ_AS = {"int": "double", "bigint": "string", "boolean": "string"}
@@ -36,18 +38,20 @@ _NUMBER = r"\A([+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|-?inf|[+-]?
 Header = tuple[str, ...]
 
 
-def write_csv(rows: DataFrame, path: str, one_file: bool = False) -> DataFrame:
+def write_csv(
+    rows: DataFrame, path: str, one_file: bool = False, compressed: bool = False
+) -> DataFrame:
     """Publish a table as `store_csv` writes it, and return what is stored.
 
     It replaces what is at `path` only when it is complete, so a failure leaves that as it was.
     """
     with replacing(rows.sparkSession, path) as staged:
-        store_csv(rows, staged, one_file)
+        store_csv(rows, staged, one_file, compressed)
     return read_written_csv(rows.sparkSession, path, dict(rows.dtypes))
 
 
-def store_csv(rows: DataFrame, path: str, one_file: bool = False) -> None:
-    """Write a new folder of CSV files with headers, or `one_file`.
+def store_csv(rows: DataFrame, path: str, one_file: bool = False, compressed: bool = False) -> None:
+    """Write a new folder of CSV files with headers, gzipped if `compressed`, or `one_file`, plain.
 
     Nulls become empty fields; ids, doubles and infinities come back exactly. If `rows` is sorted,
     so is the file, or the parts in the order of their names. For one file too, tasks sort and
@@ -55,7 +59,7 @@ def store_csv(rows: DataFrame, path: str, one_file: bool = False) -> None:
     """
     spark, writer = rows.sparkSession, rows.write.options(**_DIALECT, **_VERBATIM)
     if not one_file:
-        writer.csv(path, header=True)
+        writer.options(**(_COMPRESSED if compressed else {})).csv(path, header=True)
         return
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(rows.columns)
