@@ -107,7 +107,7 @@ def model_run(
         return _report_results(runs.apply_model(study, model_inputs, folder, rule), settings)
     study.require_model_columns()
     with run_outputs(study, folder) as outputs:
-        outputs.write("model_inputs", study.features)
+        outputs.write("model_inputs", study.features, settings.compresses(study.household_count))
         runs.write_results(study, outputs.read("model_inputs"), outputs, rule)
     return _report_results(outputs, settings)
 
