@@ -28,7 +28,8 @@ def household_features(
 ) -> DataFrame:
     """Write the model inputs: each household with its zone, flags and location measures."""
     study = Study.open(spark, data_dir, settings)
-    return write_output(study, "model_inputs", study.features, out_dir)
+    rows, compressed = study.features, settings.compresses(study.household_count)
+    return write_output(study, "model_inputs", rows, out_dir, compressed)
 
 
 def assemble_model_inputs(
@@ -88,7 +89,8 @@ def split_households(
 ) -> DataFrame:
     """Write the household results: one row per block piece, with counts weighted by its area."""
     study = Study.open(spark, data_dir, settings)
-    return write_output(study, "results", study.results, out_dir)
+    rows, compressed = study.results, settings.compresses(study.household_count)
+    return write_output(study, "results", rows, out_dir, compressed)
 
 
 def zone_totals(

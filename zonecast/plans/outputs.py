@@ -59,7 +59,9 @@ def run_outputs(study: Study, out_dir: str, controls: bool = False) -> Iterator[
         yield RunOutputs(study, publication, Ledger(controls))
 
 
-def write_output(study: Study, kind: str, rows: DataFrame, out_dir: str | None) -> DataFrame:
+def write_output(
+    study: Study, kind: str, rows: DataFrame, out_dir: str | None, compressed: bool = False
+) -> DataFrame:
     """Publish one CSV output alone, and return what is stored."""
     path = output_path(study.spark, out_dir, getattr(study.settings.outputs, kind))
-    return write_csv(rows, path, study.settings.is_one_file(kind))
+    return write_csv(rows, path, study.settings.is_one_file(kind), compressed)
