@@ -9,6 +9,7 @@ from zonecast.operators.relational import empty_table, union_parts
 from zonecast.sources.files import child
 from zonecast.sources.parquet import write_once
 from zonecast.sources.schemas import declared_types
+from zonecast.sources.scratch import materialize
 from zonecast.sources.snapshots import BatchStep, Snapshot, SnapshotStore
 
 _WINNERS = "winning_updates"
@@ -39,18 +40,26 @@ class HouseholdStore:
         winners = draft.write(_BATCH, revisions.winning_updates(updates))
         draft.append(_WINNERS, winners, revisions.winning_updates)
 
-    def changes(self, previous: Snapshot | None, draft: Snapshot) -> DataFrame:
+    def named_in(self, feed: DataFrame) -> DataFrame:
+        """The starting households that `feed` has an update for, stored."""
+        return materialize(self.starting.join(feed.select("hid"), "hid", "left_semi"))
+
+    def changes(
+        self, previous: Snapshot | None, draft: Snapshot, among: DataFrame | None = None
+    ) -> DataFrame:
         """The household records that left and entered by the merge into `draft`.
 
         The batch and the updates that took effect are stored first. Spark then knows when they
-        are few, and finds their households without shuffling the population or the log.
+        are few, and finds their households without shuffling the population or the log. Large
+        batches are spared that by looking only `among` the households `named_in` their feed.
         """
         batch = draft.read(_BATCH)
         before = revisions.winning_updates(self._log(previous).join(batch, "hid", "left_semi"))
         after = revisions.winning_updates(union_parts([before, batch]))
         effective = after.join(before, ["hid", "update_id"], "left_anti")
         stored = draft.write("effective_updates", effective)
-        return revisions.household_changes(self.starting, before, stored)
+        starting = self.starting if among is None else among
+        return revisions.household_changes(starting, before, stored)
 
     def take_in(self, feed: DataFrame, batches: int, step: BatchStep | None = None) -> None:
         """Work off what is new in `feed` in `batches` equal spans of `received_at`.

@@ -1,12 +1,17 @@
 """Keeping stored zone totals in step with household updates."""
 
+from functools import cache
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.errors import SettingsError
-from zonecast.operators.households import COHORT_SIZE, cohorts
+from zonecast.functions.poisson import NO_COUNT
+from zonecast.operators.households import COHORT_SIZE, HOME, cohorts
 from zonecast.operators.joins import skew_join
-from zonecast.operators.relational import replace_rows, union_parts
+from zonecast.operators.relational import add_up, replace_rows, union_parts
 from zonecast.plans.household_store import HouseholdStore
 from zonecast.plans.provenance import hold_fixed
 from zonecast.plans.study import Study
@@ -18,6 +23,7 @@ from zonecast.sources.snapshots import Snapshot
 
 TOTALS = "zone_totals"
 CHANGED_ZONES = "changed_zones"
+MAX_BROADCAST_BLOCKS = 100_000
 
 _MOVES = "cohort_changes"
 _SHARED_BY_BATCHES = ("zone_attributes", "streets", "lookup", "crosswalk", "has_block_zero")
@@ -30,6 +36,10 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
     batch recomputes just the zones tied in either way to a block that a household left or
     entered. It does so from cohorts: those at the start, and a log of signed changes to them.
     Totals and households advance in the same snapshot, so they never disagree.
+
+    A large batch reaches nearly every zone, so it passes over the cohorts only once. Densities
+    come from the far fewer homes, and the changes are scored beside the starting cohorts and
+    cancel in the sums.
     """
     if (study.settings.totals_key, study.settings.zone_from) != ("taz", "household"):
         raise SettingsError("only totals by the household's own zone can be refreshed")
@@ -46,27 +56,50 @@ def refresh_totals(study: Study, feed: DataFrame, out_dir: str, batches: int) ->
     fixed = study.using(accessibility=accessibility, **shared)
     settings, path = study.settings, child(out_dir, "starting_cohorts")
     starting = write_once(spark, path, lambda: cohorts(store.starting, settings))
+    at_start, path = fixed.using(cohorts=starting), child(out_dir, "starting_homes")
+    starting_homes = write_once(spark, path, lambda: at_start.cohort_homes)
     if store.snapshots.latest() is None:
         with store.snapshots.draft(None) as first:
-            first.write(TOTALS, fixed.using(cohorts=starting).totals)
+            first.write(TOTALS, at_start.using(cohort_homes=starting_homes).totals)
+
+    @cache
+    def updated_households() -> DataFrame:
+        return store.named_in(feed)
 
     def netted(parts: DataFrame) -> DataFrame:
         return cohorts(parts, settings, F.col(COHORT_SIZE))
 
     def refresh(updates: DataFrame, previous: Snapshot, draft: Snapshot) -> None:
         store.merge(updates, previous, draft)
-        changes = store.changes(previous, draft)
+        changes = store.changes(previous, draft, updated_households())
         moves = draft.write(_MOVES, cohorts(changes, settings, F.col("sign")))
         draft.append(_MOVES, moves, netted)
         zones = draft.write(CHANGED_ZONES, _tied(ties, moves.select("block_id"), "block_id", "taz"))
         blocks = draft.write("blocks", _tied(ties, zones, "taz", "block_id"))
-        everyone = union_parts([starting, *draft.layers(_MOVES)])
-        residents = netted(skew_join(everyone, blocks, "block_id", "left_semi"))
+        all_moves = union_parts(draft.layers(_MOVES))
+        homes = union_parts([starting_homes, fixed.using(cohorts=all_moves).cohort_homes])
+        homes = add_up([homes.join(blocks, "block_id", "left_semi")], *HOME)
         affected = fixed.using(
-            cohorts=draft.write("affected_cohorts", residents),
+            cohort_homes=draft.write("affected_homes", homes.where(F.col("households") != 0)),
             accessibility=accessibility.join(zones, "taz", "left_semi"),
         )
-        draft.write(TOTALS, replace_rows(previous.read(TOTALS), affected.totals, zones))
+        # If the blocks are many, the join with the affected homes drops the other cohorts.
+        signed = union_parts([starting, all_moves])
+        if blocks.count() <= MAX_BROADCAST_BLOCKS:
+            signed = skew_join(signed, F.broadcast(blocks), "block_id", "left_semi")
+
+        def write_totals(residents: DataFrame) -> None:
+            totals = affected.using(cohorts=residents).totals
+            draft.write(TOTALS, replace_rows(previous.read(TOTALS), totals, zones))
+
+        try:
+            # Unlike flags, other summed columns may be infinite, and would then not cancel.
+            write_totals(netted(signed) if settings.totals_columns else signed)
+        except (PySparkException, Py4JJavaError) as error:
+            if NO_COUNT not in str(error):
+                raise
+            # A cohort without a vehicle count is no fault if all its households have left.
+            write_totals(netted(signed))
 
     store.take_in(feed, batches, refresh)
     return store.snapshots.read(TOTALS)

@@ -396,6 +396,11 @@ class Study:
         """The households that the model cannot tell apart, counted and stored on first use."""
         return materialize(households.cohorts(self.households, self.settings))
 
+    @step
+    def cohort_homes(self) -> DataFrame:
+        """The rows of `homes`, from the cohorts."""
+        return landuse.population_by(self.cohorts, HOME, F.col(COHORT_SIZE))
+
     @step
     def grouped(self) -> Study:
         """The study with the cohorts in place of the households. It reads no person again."""
@@ -464,10 +469,12 @@ class _CohortStudy(Study):
 
     @step
     def homes(self) -> DataFrame:
-        return landuse.population_by(self.households, HOME, F.col(COHORT_SIZE))
+        return self._single.cohort_homes
 
     @step
     def blocks(self) -> DataFrame:
+        if self._single.replaces("cohort_homes"):
+            return landuse.block_population(self.homes)
         return landuse.population_by(self.households, ["block_id"], F.col(COHORT_SIZE))
 
     @step
@@ -479,5 +486,5 @@ class _CohortStudy(Study):
 
 
 def _cohort_size() -> Column:
-    """A blank row has no size, and counts once."""
-    return F.greatest(COHORT_SIZE, F.lit(1))
+    """A blank row has no size, and counts once. A negative size withdraws households."""
+    return F.when(F.col(COHORT_SIZE) != 0, F.col(COHORT_SIZE)).otherwise(1)
