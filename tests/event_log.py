@@ -1,6 +1,7 @@
 """What Spark did during a block of code, taken from its event log."""
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import takewhile
@@ -15,6 +16,7 @@ class Recording:
     def __init__(self) -> None:
         self.plans: dict[int, dict] = {}
         self.shuffled_rows = 0
+        self.metrics: Counter[int] = Counter()
 
     def scans(self, marker: str) -> list[list[str]]:
         """For each file scan described with `marker`, the operators above it, nearest first."""
@@ -33,6 +35,20 @@ class Recording:
         paths = (takewhile(lambda name: "Aggregate" not in name, p) for p in self.scans(marker))
         return sorted(list(path).count("Exchange") for path in paths)
 
+    def row_widths(self, least: int) -> list[float]:
+        """For each shuffle of at least so many rows, the bytes of a row before compression."""
+
+        def search(node: dict) -> Iterator[float]:
+            if node["nodeName"] == "Exchange":
+                found = {m["name"]: self.metrics[m["accumulatorId"]] for m in node["metrics"]}
+                if (rows := found["shuffle records written"]) >= least:
+                    yield found["data size"] / rows
+            if not node["nodeName"].startswith("Reused"):
+                for child in node["children"]:
+                    yield from search(child)
+
+        return sorted(width for plan in self.plans.values() for width in search(plan))
+
 
 @contextmanager
 def recorded(spark: SparkSession, folder: Path) -> Iterator[Recording]:
@@ -59,3 +75,6 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Recording]:
             recording.plans[event["executionId"]] = event["sparkPlanInfo"]
         if metrics := event.get("Task Metrics"):
             recording.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            for metric in event["Task Info"]["Accumulables"]:
+                if metric.get("Name") in ("data size", "shuffle records written"):
+                    recording.metrics[metric["ID"]] += int(metric["Update"])

@@ -1,6 +1,6 @@
 """From scored households to totals: splitting by area share, summing and rounding."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ _PLACE = "_place"
 _RANKS_PER_PAGE = 1024
 _UNITS_PER_BLOCK = 2.0**52
 
+# Turns a narrow form of scored rows into the rows themselves, and passes further columns on.
+Widen = Callable[[DataFrame], DataFrame]
+
 
 def summed_factors(crosswalk: DataFrame, by: Sequence[str]) -> DataFrame:
     """The crosswalk with the pieces that agree in `by` merged into one."""
@@ -55,10 +58,15 @@ def fragments(
     zone_from: str = "household",
     crowded: CrowdedKeys | None = None,
     how: str = "inner",
+    widen: Widen | None = None,
 ) -> DataFrame:
-    """One row per household and piece of its block, with the piece's `area_fct`."""
+    """One row per household and piece of its block, with the piece's `area_fct`.
+
+    With `widen`, the households come in a narrow form, which they keep until after the shuffle.
+    """
     pieces = packed_pieces(crosswalk, zone_from)
-    return unpack_pieces(salted_join(scored, pieces, "block_id", crowded, how))
+    paired = salted_join(scored, pieces, "block_id", crowded, how)
+    return unpack_pieces(widen(paired) if widen else paired)
 
 
 def weigh(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

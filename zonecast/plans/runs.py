@@ -17,7 +17,9 @@ from zonecast.functions.poisson import NO_COUNT
 from zonecast.modes import MODES, Mode
 from zonecast.operators import allocation, scoring, skims
 from zonecast.operators.accessibility import tiled_accessibility
+from zonecast.operators.households import category_flags
 from zonecast.operators.joins import MATCHED, crowded_keys
+from zonecast.operators.packing import FlagPacking
 from zonecast.operators.relational import empty_table, union_parts
 from zonecast.plans.ledger import Ledger
 from zonecast.plans.outputs import RunOutputs, run_outputs
@@ -231,17 +233,17 @@ def write_results(
     to the totals. With aggregation off, earlier totals are replaced by a table without rows.
     """
     spark, settings, ledger = study.spark, study.settings, outputs.ledger
-    scored = _stored_scores(study, features, rule, ledger)
+    stored, widen = _stored_scores(study, features, rule, ledger)
     # One pass over the scores gives both the totals and the crowded blocks.
-    blocks = materialize(study.block_sums(scored.withColumn("_rows", F.lit(1)), "_rows"))
+    blocks = materialize(study.block_sums(widen(stored).withColumn("_rows", F.lit(1)), "_rows"))
 
     def write_split() -> None:
         crowded = crowded_keys(blocks, "block_id", F.col("_rows"))
-        results = ledger.matched("results", study.split(scored, crowded, "marked"))
+        results = ledger.matched("results", study.split(stored, crowded, "marked", widen))
         if settings.aggregate:
             lost = F.count_if(F.isnull("area_fct") | column(settings.totals_key).isNull())
             results = ledger.count("totals", results, rows_in=F.count("*"), rows_lost=lost)
-        outputs.write("results", results, settings.compresses(scored.count()))
+        outputs.write("results", results, settings.compresses(stored.count()))
 
     def write_sums() -> None:
         if settings.aggregate:
@@ -377,13 +379,18 @@ def _modes_to_average(study: Study) -> list[Mode]:
 
 def _stored_scores(
     study: Study, features: DataFrame, rule: scoring.ScoringRule, ledger: Ledger
-) -> DataFrame:
-    """Score into a scratch table. If rows get no vehicle count, say where they are and why."""
+) -> tuple[DataFrame, allocation.Widen]:
+    """The scores as a narrow scratch table, and what gives its rows all their columns again.
+
+    If rows get no vehicle count, say where they are and why.
+    """
     settings = study.settings
     scored = scoring.score(features, settings, rule)
     allocation.require_columns(scored, [settings.totals_key, *settings.counted_columns])
+    packing = FlagPacking(scored, [*category_flags(settings), *settings.vehicle_flags])
+    counted = ledger.count("results", packing.pack(scored), rows_in=F.count("*"))
     try:
-        return materialize(ledger.count("results", scored, rows_in=F.count("*")))
+        return materialize(counted), packing.unpack
     except (PySparkException, Py4JJavaError) as error:
         if NO_COUNT not in str(error):
             raise

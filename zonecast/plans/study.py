@@ -383,10 +383,15 @@ class Study:
         return allocation.weigh(self.fragments(self.crosswalk), self.settings.counted_columns)
 
     def split(
-        self, scored: DataFrame, crowded: CrowdedKeys | None = None, how: str = "inner"
+        self,
+        scored: DataFrame,
+        crowded: CrowdedKeys | None = None,
+        how: str = "inner",
+        widen: allocation.Widen | None = None,
     ) -> DataFrame:
         """The same for any scored rows, whose `crowded` blocks are salted."""
-        pieces = allocation.fragments(scored, self.crosswalk, self.settings.zone_from, crowded, how)
+        zone_from = self.settings.zone_from
+        pieces = allocation.fragments(scored, self.crosswalk, zone_from, crowded, how, widen)
         return allocation.weigh(pieces, self.settings.counted_columns)
 
     # Totals, from cohorts of like households
