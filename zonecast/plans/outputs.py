@@ -30,12 +30,14 @@ class RunOutputs:
         store_csv(self.ledger.written(kind, rows), path, one_file, compressed)
         self._readers[kind] = partial(read_written_csv, self._spark, columns=dict(rows.dtypes))
 
-    def write_composite(self, mode: Mode, cells: DataFrame, zones: DataFrame) -> None:
+    def write_composite(
+        self, mode: Mode, cells: DataFrame, zones: DataFrame, compressed: bool = False
+    ) -> None:
         """Stage a mode's composite skim over `zones`, in the format that its name says."""
         kind, settings = mode.composite_file, self._settings
         path = self._publication.stage(self._name(kind))
         counted = partial(self.ledger.written, kind)
-        skim_files.store_composite(cells, zones, path, settings, counted)
+        skim_files.store_composite(cells, zones, path, settings, counted, compressed)
         self._readers[kind] = lambda stored: skim_files.read_matrix(
             open_table(self._spark, stored), dict(cells.dtypes), settings.composite_names
         )

@@ -30,6 +30,7 @@ from zonecast.sources import files
 from zonecast.sources.csv_files import CsvFiles, read_written_csv, write_csv
 from zonecast.sources.documents import read_receipt, write_document
 from zonecast.sources.files import child
+from zonecast.sources.inputs import is_csv
 from zonecast.sources.model_inputs import counted_types, model_input_types, read_model_inputs
 from zonecast.sources.schemas import GEOGRAPHY_TABLES, SKIM_TABLES
 from zonecast.sources.scratch import materialize
@@ -110,7 +111,8 @@ def write_skims(
             cells = outputs.ledger.merged(kind, study.counted_composite(mode), skims.CELLS)
         else:
             cells = study.composite(mode)
-        outputs.write_composite(mode, cells, study.region)
+        compressed = study.settings.compresses(study.zone_count**2)
+        outputs.write_composite(mode, cells, study.region, compressed)
 
     together(study.spark, *(partial(write, mode) for mode in modes))
 
@@ -347,11 +349,12 @@ def _stages(study: Study, out_dir: str) -> list[Stage]:
     composites = {mode: composite_path(study, out_dir, mode) for mode in MODES}
     model_inputs = child(out_dir, names.model_inputs)
     totals = [names.totals] if study.settings.aggregate else []
+    form = ["compression"] if any(is_csv(composites[mode]) for mode in averaged) else []
     stages = [
         Stage(
             "skims",
             partial(write_skims, study, averaged, counted=True),
-            settings=_SKIM_SETTINGS,
+            settings=(*_SKIM_SETTINGS, *form),
             inputs=study.inputs.paths("zones", *SKIM_TABLES),
             outputs=[composites[mode] for mode in averaged],
         ),

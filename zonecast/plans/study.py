@@ -148,10 +148,15 @@ class Study:
         """Peak-averaged times of the modes between all zones."""
         return skims.composite(self.scenario_cells(*modes), modes, self.settings.missing_times)
 
+    @step
+    def zone_count(self) -> int:
+        """How many zones the region has."""
+        return self.region.count()
+
     @step
     def region_is_small(self) -> bool:
         """Whether the ids of the region's zones may be broadcast."""
-        return self.region.count() <= MAX_BROADCAST_ZONES
+        return self.zone_count <= MAX_BROADCAST_ZONES
 
     @step
     def region_filter(self) -> KeyFilter:

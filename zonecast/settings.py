@@ -129,6 +129,7 @@ class Settings:
             "zones" and block groups, "all", or "none". Joining the parts is a serial copy.
         compression: Whether the parts of the model inputs and household results are "gzip" files
             or have "none". With "auto" they are plain for up to `MOST_PLAIN_HOUSEHOLDS`.
+            The same goes for composites written as CSV, by the region's pairs of zones.
         core_names: Header of each skim core, such as `congtime`, that has another in the files.
         composite_names: The same for the columns of the composites, written or ready.
         column_types: Other types for input columns, such as "double" for fractional job counts
@@ -247,10 +248,10 @@ class Settings:
         joined_under = ("all",) if output in _HOUSEHOLD_OUTPUTS else ("all", "zones")
         return output == "receipt" or self.single_files in joined_under
 
-    def compresses(self, households: int) -> bool:
-        """Whether the parts of an output with the rows of so many households are gzip files."""
+    def compresses(self, size: int) -> bool:
+        """Whether the parts of an output for so many households or zone pairs are gzip files."""
         if self.compression == "auto":
-            return households > MOST_PLAIN_HOUSEHOLDS
+            return size > MOST_PLAIN_HOUSEHOLDS
         return self.compression == "gzip"
 
     def retyped(self, columns: Mapping[str, str]) -> dict[str, str]:

@@ -44,16 +44,19 @@ def store_composite(
     path: str,
     settings: Settings,
     watch: Callable[[DataFrame], DataFrame],
+    compressed: bool = False,
 ) -> None:
     """Write a new composite over `zones` as CSV, tiles or Parquet, as its name says.
 
-    `watch` sees the rows as they are written.
+    `watch` sees the rows as they are written. CSV parts are gzip files if `compressed`.
     """
     named = cells.toDF(*(settings.composite_names.get(name, name) for name in cells.columns))
     if is_tiled(path):
         store_tiles(named, zones, path, watch=watch)
+    elif is_csv(path):
+        store_csv(watch(named), path, compressed=compressed)
     else:
-        (store_csv if is_csv(path) else write_table)(watch(named), path)
+        write_table(watch(named), path)
 
 
 def read_composite(spark: SparkSession, path: str, mode: Mode, settings: Settings) -> DataFrame:
