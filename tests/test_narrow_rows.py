@@ -5,8 +5,9 @@ import pytest
 from tests import samples
 from tests.event_log import recorded
 from tests.support import assert_same_table, frame, run_sql, session_options, write_inputs
-from zonecast import Settings, Study
-from zonecast.jobs import ownership_sql
+from zonecast import Settings, Specification, Study
+from zonecast.errors import SpecificationError
+from zonecast.jobs import ownership_sql, runs, runs_sql
 from zonecast.operators import scoring
 from zonecast.operators.packing import FlagPacking
 from zonecast.plans.runs import apply_model
@@ -60,3 +61,33 @@ def test_the_flags_of_an_input_file_are_shuffled_packed_under_any_rule(cluster,
     assert max(log.row_widths(NEWCOMERS)) <= 26 * WORD
     results = written.read("results").where("tenure = '0' AND age = 0").drop("tenure", "age")
     assert_same_table(results, run_sql(town, ownership_sql.SPLIT_HOUSEHOLDS))
+
+
+def test_a_whole_run_shuffles_no_predictions(cluster, town, tmp_path):
+    with recorded(cluster, tmp_path / "log") as log:
+        totals = runs.ownership_run(cluster, town, tmp_path)
+
+    assert max(log.row_widths(NEWCOMERS)) <= 20 * WORD
+    assert_same_table(totals, run_sql(town, runs_sql.OWNERSHIP_RUN))
+
+
+def test_a_fragment_that_changes_zone_is_scored_in_its_households_own(spark, village, tmp_path):
+    model = Specification.from_coefficients({"k": 0, "taz": 0.1})
+    settings = Settings(specification=model, zone_from="crosswalk", totals_columns=("vehicles",))
+    inputs = frame(spark, "hid bigint, block_id bigint, taz bigint", [(1, 1002, 10)])
+    write_csv(inputs, path := str(tmp_path / "inputs.csv"))
+
+    results = apply_model(Study.open(spark, village, settings), path, str(tmp_path)).read("results")
+    assert sorted(results.select("taz", "log_veh").collect()) == [(10, 1.0), (20, 1.0)]
+
+
+def test_a_row_without_a_count_is_named_even_if_it_reaches_no_output(spark, village, tmp_path):
+    model = Specification.from_coefficients({"k": 0, "persons": 1})
+    study = Study.open(spark, village, Settings(specification=model, totals_columns=("persons",)))
+    rows = [(1, 1001, 10, 1), (2, 9001, 30, 1000)]
+    inputs = frame(spark, "hid bigint, block_id bigint, taz bigint, persons int", rows)
+    write_csv(inputs, path := str(tmp_path / "inputs.csv"))
+
+    with pytest.raises(SpecificationError, match="zone 30 by persons"):
+        apply_model(study, path, str(tmp_path))
+    assert not (tmp_path / study.settings.outputs.totals).exists()

@@ -21,6 +21,20 @@ from zonecast.specification import Specification
 ScoringRule = Callable[[DataFrame, Settings], DataFrame]
 
 
+def row_formula(rule: ScoringRule) -> ScoringRule:
+    """Mark a rule as cheap, as judging each row alone, and as passing on all columns it is given.
+
+    A run then computes its predictions where they are needed, and neither stores nor shuffles them.
+    """
+    rule.is_row_formula = True
+    return rule
+
+
+def is_row_formula(rule: ScoringRule) -> bool:
+    """Whether a rule makes the promises of a `row_formula`."""
+    return getattr(rule, "is_row_formula", False)
+
+
 def fill_missing(inputs: DataFrame) -> DataFrame:
     """Replace every missing number by 0, ids included. Infinities stay."""
     return inputs.fillna(0)
@@ -44,6 +58,7 @@ def with_log_mean(inputs: DataFrame, specification: Specification) -> DataFrame:
     return inputs.withColumn("log_veh", linear_predictor(specification))
 
 
+@row_formula
 def rounded_mean_rule(inputs: DataFrame, settings: Settings) -> DataFrame:
     """The default rule: `vehicles` is the rounded Poisson mean, and its class flag is 1."""
     return (

@@ -2,7 +2,8 @@
 
 import logging
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -229,15 +230,16 @@ def write_results(
     rule: scoring.ScoringRule = scoring.rounded_mean_rule,
     rounded: bool = True,
 ) -> None:
-    """Score model inputs once, and stage them split by area and, if asked for, as totals.
+    """Score model inputs, read once, and stage them split by area and, if asked for, as totals.
 
     Rows whose block has no piece are lost to the results, and fragments without a factor or a key
     to the totals. With aggregation off, earlier totals are replaced by a table without rows.
     """
     spark, settings, ledger = study.spark, study.settings, outputs.ledger
-    stored, widen = _stored_scores(study, features, rule, ledger)
-    # One pass over the scores gives both the totals and the crowded blocks.
-    blocks = materialize(study.block_sums(widen(stored).withColumn("_rows", F.lit(1)), "_rows"))
+    with _naming_unscorable(study, features):
+        stored, widen = _stored_scores(study, features, rule, ledger)
+        # One pass over the scores gives both the totals and the crowded blocks.
+        blocks = materialize(study.block_sums(widen(stored).withColumn("_rows", F.lit(1)), "_rows"))
 
     def write_split() -> None:
         crowded = crowded_keys(blocks, "block_id", F.col("_rows"))
@@ -254,7 +256,8 @@ def write_results(
             columns = counted_types(settings, [settings.totals_key])
             outputs.write("totals", empty_table(spark, columns))
 
-    together(spark, write_split, write_sums)
+    with _naming_unscorable(study, features):
+        together(spark, write_split, write_sums)
 
 
 def ordered_totals(study: Study, rounded: bool = True) -> DataFrame:
@@ -385,19 +388,32 @@ def _stored_scores(
 ) -> tuple[DataFrame, allocation.Widen]:
     """The scores as a narrow scratch table, and what gives its rows all their columns again.
 
-    If rows get no vehicle count, say where they are and why.
+    Of a `row_formula` only the inputs are stored. Any other rule is applied once, beforehand.
     """
     settings = study.settings
     scored = scoring.score(features, settings, rule)
     allocation.require_columns(scored, [settings.totals_key, *settings.counted_columns])
-    packing = FlagPacking(scored, [*category_flags(settings), *settings.vehicle_flags])
-    counted = ledger.count("results", packing.pack(scored), rows_in=F.count("*"))
+    deferred = scoring.is_row_formula(rule)
+    kept = scoring.fill_missing(features) if deferred else scored
+    packing = FlagPacking(kept, [*category_flags(settings), *settings.vehicle_flags])
+
+    def widen(narrow: DataFrame) -> DataFrame:
+        rows = packing.unpack(narrow)
+        return rule(rows, settings) if deferred else rows
+
+    counted = ledger.count("results", packing.pack(kept), rows_in=F.count("*"))
+    return materialize(counted), widen
+
+
+@contextmanager
+def _naming_unscorable(study: Study, features: DataFrame) -> Iterator[None]:
+    """If the block fails because rows get no vehicle count, say where they are and why."""
     try:
-        return materialize(counted), packing.unpack
+        yield
     except (PySparkException, Py4JJavaError) as error:
         if NO_COUNT not in str(error):
             raise
-        faults = materialize(scoring.unscorable(features, settings.specification))
+        faults = materialize(scoring.unscorable(features, study.settings.specification))
         named = [f"zone {taz} by {term}" for taz, term in faults.sort("taz").take(_ZONES_NAMED)]
         raise SpecificationError(
             f"{NO_COUNT} for households in {', '.join(named)} ({faults.count()} in all)"
