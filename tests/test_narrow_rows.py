@@ -1,5 +1,6 @@
 """On their way to the results, households are stored and shuffled with few columns."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
@@ -11,6 +12,7 @@ from zonecast.jobs import ownership_sql, runs, runs_sql
 from zonecast.operators import scoring
 from zonecast.operators.packing import FlagPacking
 from zonecast.plans.runs import apply_model
+from zonecast.sources import scratch
 from zonecast.sources.csv_files import write_csv
 
 NEWCOMERS = 2000
@@ -31,6 +33,20 @@ def cluster(spark):
         yield spark
 
 
+@pytest.fixture
+def shared(tmp_path, monkeypatch):
+    """A shared folder that holds the scratch tables of one test alone."""
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
+def household_codecs(shared):
+    """How the scratch tables that have a row per household are compressed."""
+    parts = map(pq.read_metadata, shared.glob("*/scratch-*/*.parquet"))
+    held = (part for part in parts if part.num_rows and "hid" in part.schema.names)
+    return {part.row_group(0).column(0).compression for part in held}
+
+
 def test_packed_flags_come_back_whatever_they_hold(spark):
     values = [(0, "a", 1, 0.5), (1, None, 1, 1), (None, "", 1, 0), (-1, "b", 2**31 - 1, None)]
     rows = frame(spark, "flag.a int, note string, flag`b int, share double", values)
@@ -91,3 +107,10 @@ def test_a_row_without_a_count_is_named_even_if_it_reaches_no_output(spark, vill
     with pytest.raises(SpecificationError, match="zone 30 by persons"):
         apply_model(study, path, str(tmp_path))
     assert not (tmp_path / study.settings.outputs.totals).exists()
+
+
+def test_a_published_run_keeps_its_working_copy_of_the_households_compact(spark, town, shared):
+    receipt = runs.published_run(spark, town)
+
+    assert household_codecs(shared) == {"ZSTD"}
+    assert_same_table(receipt, run_sql(town, runs_sql.PUBLISHED_RUN))

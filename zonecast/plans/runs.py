@@ -402,7 +402,7 @@ def _stored_scores(
         return rule(rows, settings) if deferred else rows
 
     counted = ledger.count("results", packing.pack(kept), rows_in=F.count("*"))
-    return materialize(counted), widen
+    return materialize(counted, compact=True), widen
 
 
 @contextmanager

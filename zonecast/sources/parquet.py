@@ -16,9 +16,9 @@ _LABEL = "part"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write or replace a table and return what is stored."""
-    rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(path)
+def write_table(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+    """Write or replace a table, by default with the session's `codec`; return what is stored."""
+    rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(path, compression=codec)
     return read_like(rows, path)
 
 
