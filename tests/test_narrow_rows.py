@@ -8,8 +8,8 @@ from tests.event_log import recorded
 from tests.support import assert_same_table, frame, run_sql, session_options, write_inputs
 from zonecast import Settings, Specification, Study
 from zonecast.errors import SpecificationError
-from zonecast.jobs import ownership_sql, runs, runs_sql
-from zonecast.operators import scoring
+from zonecast.jobs import estimation, ownership_sql, runs, runs_sql
+from zonecast.operators import allocation, scoring
 from zonecast.operators.packing import FlagPacking
 from zonecast.plans.runs import apply_model
 from zonecast.sources import scratch
@@ -114,3 +114,27 @@ def test_a_published_run_keeps_its_working_copy_of_the_households_compact(spark,
 
     assert household_codecs(shared) == {"ZSTD"}
     assert_same_table(receipt, run_sql(town, runs_sql.PUBLISHED_RUN))
+
+
+@pytest.mark.parametrize("how", ["inner", "marked"])
+@pytest.mark.parametrize("zone_from", ["household", "crosswalk"])
+def test_rows_that_carry_their_pieces_are_split_as_by_a_join(spark, awkward, zone_from, how):
+    study = Study.open(spark, awkward)
+    carrying = allocation.with_pieces(study.households, study.crosswalk, zone_from)
+
+    assert carrying.count() == study.households.count()
+    assert_same_table(
+        allocation.fragments(carrying, study.crosswalk, zone_from, how=how),
+        allocation.fragments(study.households, study.crosswalk, zone_from, how=how),
+    )
+
+
+def test_a_saved_model_shuffles_its_population_once(cluster, awkward, town, shared, tmp_path):
+    estimation.saved_model_run(cluster, awkward, tmp_path)
+    model = tmp_path / estimation.SAVED_MODEL_FOLDER
+    with recorded(cluster, tmp_path / "log") as log:
+        totals = estimation.apply_saved_model(cluster, town, model=model)
+
+    assert len(log.row_widths(NEWCOMERS)) == 1
+    assert household_codecs(shared) == {"ZSTD"}
+    assert sorted(totals.select("taz", "households").collect()) == [(10, NEWCOMERS + 3), (20, 3)]

@@ -54,6 +54,11 @@ class ModelRule:
 
     model: Transformer
 
+    @property
+    def is_row_formula(self) -> bool:
+        """True of the vehicle class model. Other stages may be costly, or drop rows or columns."""
+        return all(type(stage) is VehicleClassModel for stage in _stages(self.model))
+
     def __call__(self, inputs: DataFrame, settings: Settings) -> DataFrame:
         names = settings.vehicle_flags
         inputs = inputs.drop(*names)

@@ -265,7 +265,7 @@ def _score_with(study: Study, model: str, out_dir: str) -> DataFrame:
     rule = ModelRule(load_model(spark, model, settings))
     # On a table without rows, a term without a column shows before any input is read.
     rule(empty_table(spark, model_input_types(settings)), settings)
-    features = study.locate(study.households).withColumn("households", F.lit(1))
+    features = study.for_splitting(rule).locate(study.households).withColumn("households", F.lit(1))
     with run_outputs(study, out_dir) as outputs:
         runs.write_results(study, features, outputs, rule, rounded=False)
     return outputs.read("totals")

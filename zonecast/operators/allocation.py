@@ -18,10 +18,11 @@ from zonecast.functions.basics import (
     totals,
 )
 from zonecast.operators.crosswalk import zone_shares
-from zonecast.operators.joins import CrowdedKeys, salted_join, skew_join
+from zonecast.operators.joins import MATCHED, CrowdedKeys, salted_join, skew_join
 from zonecast.operators.ranking import numbered, running_total
 from zonecast.operators.relational import fan_out
 
+_PIECES = "_pieces"
 _PLACE = "_place"
 _RANKS_PER_PAGE = 1024
 _UNITS_PER_BLOCK = 2.0**52
@@ -46,6 +47,18 @@ def packed_pieces(crosswalk: DataFrame, zone_from: str = "household") -> DataFra
     return crosswalk.select("block_id", piece.alias("_piece"))
 
 
+def with_pieces(rows: DataFrame, crosswalk: DataFrame, zone_from: str = "household") -> DataFrame:
+    """Each row once, carrying all `packed_pieces` of its block for `fragments` to split it by."""
+    pieces = packed_pieces(crosswalk, zone_from)
+    blocks = pieces.groupBy("block_id").agg(F.collect_list("_piece").alias(_PIECES))
+    return skew_join(rows, blocks, "block_id", "left")
+
+
+def has_pieces(rows: DataFrame) -> bool:
+    """Whether rows come `with_pieces`."""
+    return _PIECES in rows.columns
+
+
 def unpack_pieces(rows: DataFrame) -> DataFrame:
     """Give rows that carry one of the `packed_pieces` its factor and, if it has one, its zone."""
     fields = rows.schema["_piece"].dataType.names
@@ -63,12 +76,23 @@ def fragments(
     """One row per household and piece of its block, with the piece's `area_fct`.
 
     With `widen`, the households come in a narrow form, which they keep until after the shuffle.
+    Those that come `with_pieces` of the crosswalk are split where they are, without a shuffle.
     """
+    if has_pieces(scored):
+        return unpack_pieces(_by_own_pieces(widen(scored) if widen else scored, how))
     pieces = packed_pieces(crosswalk, zone_from)
     paired = salted_join(scored, pieces, "block_id", crowded, how)
     return unpack_pieces(widen(paired) if widen else paired)
 
 
+def _by_own_pieces(rows: DataFrame, how: str) -> DataFrame:
+    """What an inner, left or marked join with the pieces gives, for rows that carry them."""
+    if how == "marked":
+        rows = rows.withColumn(MATCHED, F.when(F.isnotnull(_PIECES), True))
+    each = F.explode if how == "inner" else F.explode_outer
+    return rows.withColumn("_piece", each(_PIECES)).drop(_PIECES)
+
+
 def weigh(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Multiply the measures by `area_fct`; all other columns keep their values."""
     require_columns(rows, measures)

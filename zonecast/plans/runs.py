@@ -395,7 +395,9 @@ def _stored_scores(
     allocation.require_columns(scored, [settings.totals_key, *settings.counted_columns])
     deferred = scoring.is_row_formula(rule)
     kept = scoring.fill_missing(features) if deferred else scored
-    packing = FlagPacking(kept, [*category_flags(settings), *settings.vehicle_flags])
+    flags = [*category_flags(settings), *settings.vehicle_flags]
+    # Packing pays in a shuffle, and rows that carry their pieces meet no further one.
+    packing = FlagPacking(kept, () if allocation.has_pieces(kept) else flags)
 
     def widen(narrow: DataFrame) -> DataFrame:
         rows = packing.unpack(narrow)

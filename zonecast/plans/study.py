@@ -234,7 +234,7 @@ class Study:
         """Each household once, stored, after those of the `updates` that meet a condition."""
         feed = self.inputs.read("household_updates").where(updates)
         merged = apply_updates(households.each_once(self.households), winning_updates(feed))
-        return materialize(merged.drop("last_update_id"))
+        return materialize(merged.drop("last_update_id"), compact=True)
 
     @step
     def surveyed(self) -> DataFrame:
@@ -382,6 +382,22 @@ class Study:
             inputs = union_parts([inputs, skew_join(materialize(blank), pieces, "block_id")])
         return allocation.unpack_pieces(scoring.score(inputs, self.settings))
 
+    def for_splitting(self, rule: scoring.ScoringRule) -> Study:
+        """The study whose model inputs carry the pieces of their blocks, if `rule` passes them on.
+
+        Households get them from their homes, so that `split` need not shuffle them a second time.
+        """
+        if not scoring.is_row_formula(rule):
+            return self
+        self.build("places", "has_block_zero")
+        zone_from, blank = self.settings.zone_from, self.blank_rows
+        if self.has_block_zero:
+            no_block = F.lit(None).cast(self.places.schema["block_id"].dataType)
+            filled = scoring.fill_missing(blank.withColumn("block_id", no_block))
+            blank = allocation.with_pieces(materialize(filled), self.crosswalk, zone_from)
+        places = allocation.with_pieces(self.places, self.crosswalk, zone_from)
+        return self.using(places=places, blank_rows=blank, crowded=self.crowded)
+
     @step
     def results(self) -> DataFrame:
         """The household results: the scored model inputs, split by area."""
