@@ -5,10 +5,10 @@ import pytest
 
 from tests import samples
 from tests.event_log import recorded
-from tests.support import assert_same_table, frame, run_sql, session_options, write_inputs
+from tests.support import assert_same_table, csv_rows, frame, run_sql, session_options, write_inputs
 from zonecast import Settings, Specification, Study
 from zonecast.errors import SpecificationError
-from zonecast.jobs import estimation, ownership_sql, runs, runs_sql
+from zonecast.jobs import estimation, ownership, ownership_sql, runs, runs_sql
 from zonecast.operators import allocation, scoring
 from zonecast.operators.packing import FlagPacking
 from zonecast.plans.runs import apply_model
@@ -138,3 +138,25 @@ def test_a_saved_model_shuffles_its_population_once(cluster, awkward, town, shar
     assert len(log.row_widths(NEWCOMERS)) == 1
     assert household_codecs(shared) == {"ZSTD"}
     assert sorted(totals.select("taz", "households").collect()) == [(10, NEWCOMERS + 3), (20, 3)]
+
+
+def test_class_probabilities_cost_the_households_one_shuffle(cluster, town, tmp_path):
+    with recorded(cluster, tmp_path / "log") as log:
+        totals = ownership.custom_model_totals(cluster, town, tmp_path)
+
+    assert len(log.row_widths(NEWCOMERS)) == 1
+    assert_same_table(totals, run_sql(town, ownership_sql.CUSTOM_MODEL_TOTALS))
+
+
+def test_a_rule_writes_the_same_files_whether_or_not_it_is_marked(spark, awkward, tmp_path):
+    def unmarked(inputs, settings):
+        assert not [name for name in inputs.columns if name.startswith("_")]
+        return scoring.probability_rule(inputs, settings)
+
+    def written(rule):
+        ownership.custom_model_totals(spark, awkward, tmp_path, rule=rule)
+        names = Settings().outputs
+        tables = (csv_rows(tmp_path / name) for name in (names.results, names.totals))
+        return [sorted(list(row.items()) for row in rows) for rows in tables]
+
+    assert written(scoring.probability_rule) == written(unmarked)

@@ -150,7 +150,7 @@ def custom_model_totals(
     scoring.require_rule(rule)
     study = Study.open(spark, data_dir, replace(settings, aggregate=True))
     with run_outputs(study, output_folder(spark, out_dir)) as outputs:
-        runs.write_results(study, study.features, outputs, rule)
+        runs.write_results(study, study.for_splitting(rule).features, outputs, rule)
     return outputs.read("totals")
 
 

@@ -68,6 +68,7 @@ def rounded_mean_rule(inputs: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+@row_formula
 def probability_rule(inputs: DataFrame, settings: Settings) -> DataFrame:
     """Spread each household over the vehicle classes by their Poisson probabilities."""
     chances = class_probabilities(F.exp("log_veh"), settings.vehicle_flags)
